@@ -1,0 +1,19 @@
+"""Using all cores on inputs too small for Spark to split."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_WORTH_A_TASK_BYTES = 256 * 1024
+_SPLIT_BY_SPARK_BYTES = 128 * 1024 * 1024
+
+
+def spread_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores, ahead of work that multiplies its rows.
+
+    A Parquet file is only split between row groups, so a few megabytes are read by a single task.
+    Inputs that Spark splits by itself are left as they are and never shuffled for this.
+    """
+    size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < _SPLIT_BY_SPARK_BYTES else rows
