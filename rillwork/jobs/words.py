@@ -56,6 +56,14 @@ def count_socket_words(spark: SparkSession, host: str, port: int, output: str, i
     return deliver_running_counts(job, lines)
 
 
+def keep_word_totals(spark: SparkSession, source: str, output: str, input_format: str = "text", pace: Pace = Pace()) -> DataFrame | None:
+    """Keep ``totals`` at each word's latest count, for readers that don't need every step."""
+    job = StreamJob(spark, output, "keep_word_totals", pace, source=source)
+    totals = job.keyed_table("totals", ["word"])
+    keep_up_to_date(job, word_counts(stream_lines(spark, source, input_format, pace.files_per_batch)), totals)
+    return totals.read()
+
+
 def count_words_per_window(
     spark: SparkSession, source: str, output: str, size: str = "10 minutes", pace: Pace = Pace()
 ) -> DataFrame | None:

@@ -12,26 +12,39 @@ from rillwork.operators.outliers import spikes
 from rillwork.operators.readings import measured, timed
 from rillwork.operators.tumbling import silences
 from rillwork.plans.slices import Slices
-from rillwork.queries.inputs import FINITE_SQL, TIMED_AND_MEASURED_SQL, TIMED_SQL, marked_sql, stored_readings, table_path
+from rillwork.queries.inputs import (
+    FINITE_SQL,
+    TIMED_AND_MEASURED_SQL,
+    TIMED_PARSED_SQL,
+    TIMED_SQL,
+    marked_sql,
+    parsed_once,
+    stored_readings,
+    table_path,
+)
 from rillwork.session import scratch_path
 
 _ON_TIME_SQL = f"(SELECT * FROM {marked_sql(TIMED_SQL, 'seq')} WHERE watermark_s IS NULL OR epoch_s >= watermark_s)"
 
 
-def _means_sql(rows: str, frame: str) -> str:
+def _means_sql(rows: str, frame: str, arrival: str = "seq") -> str:
     return f"""
-        SELECT seq, id, to_timestamp(epoch_s) AS ts, count(*) OVER w AS cnt, avg({FINITE_SQL}) OVER w AS avg_temp
+        SELECT {arrival}, id, to_timestamp(epoch_s) AS ts, count(*) OVER w AS cnt, avg({FINITE_SQL}) OVER w AS avg_temp
         FROM {rows} WINDOW w AS (PARTITION BY id ORDER BY {frame})"""
 
 
-def _in_event_time(readings: DataFrame) -> tuple[DataFrame, Slices]:
+def _in_event_time(readings: DataFrame, arrival: str = "seq") -> tuple[DataFrame, Slices]:
     readings = timed(readings)
-    return readings, Slices.plan(readings, ["id"], ["epoch_s", "seq"])
+    return readings, Slices.plan(readings, ["id"], ["epoch_s", arrival])
 
 
-def _means(framed: DataFrame, prefix: str = "") -> DataFrame:
+def _lines_in_event_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
+    return _in_event_time(parsed_once(spark, data_dir), "line_id")
+
+
+def _means(framed: DataFrame, prefix: str = "", arrival: str = "seq") -> DataFrame:
     measures = [F.col(f"{prefix}cnt").alias("cnt"), F.col(f"{prefix}mean").alias("avg_temp")]
-    return framed.select("seq", "id", event_time("epoch_s").alias("ts"), *measures)
+    return framed.select(arrival, "id", event_time("epoch_s").alias("ts"), *measures)
 
 
 def three_row_means(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
@@ -42,7 +55,7 @@ def three_row_means(spark: SparkSession, data_dir: str, preceding: int = 2) -> D
 THREE_ROW_MEANS_SQL = _means_sql(TIMED_SQL, "epoch_s, seq ROWS 2 PRECEDING")
 
 
-def three_row_means_in_sql(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
+def named_window_means(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
     """The same, with the frame written as a named SQL window over a view that keeps hot keys spread."""
     frames.register_sliced_view(*_in_event_time(stored_readings(spark, data_dir)), "sliced_readings", preceding)
     return spark.sql(
@@ -55,6 +68,9 @@ def three_row_means_in_sql(spark: SparkSession, data_dir: str, preceding: int =
     )
 
 
+NAMED_WINDOW_MEANS_SQL = THREE_ROW_MEANS_SQL
+
+
 def minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean over the last minute at each stored reading."""
     return _means(frames.moving_mean_by_time(*_in_event_time(stored_readings(spark, data_dir)), "temperature", 60))
@@ -79,6 +95,38 @@ def means_up_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
 MEANS_UP_TO_TIME_SQL = _means_sql(TIMED_SQL, "epoch_s RANGE UNBOUNDED PRECEDING")
 
 
+def line_means_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and mean over each valid sensor line and the ten before it."""
+    return _means(frames.moving_mean_by_rows(*_lines_in_event_time(spark, data_dir), "temperature", 10), arrival="line_id")
+
+
+LINE_MEANS_BY_ROWS_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s, line_id ROWS 10 PRECEDING", "line_id")
+
+
+def line_means_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and mean over the last minute at each valid sensor line."""
+    return _means(frames.moving_mean_by_time(*_lines_in_event_time(spark, data_dir), "temperature", 60), arrival="line_id")
+
+
+LINE_MEANS_BY_TIME_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s RANGE 60 PRECEDING", "line_id")
+
+
+def line_means_up_to_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and mean from each sensor's first valid line up to every one."""
+    return _means(frames.cumulative_mean(*_lines_in_event_time(spark, data_dir), "temperature"), "rows_", "line_id")
+
+
+LINE_MEANS_UP_TO_ROW_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s, line_id ROWS UNBOUNDED PRECEDING", "line_id")
+
+
+def line_means_up_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and mean from each sensor's first valid line up to every time, equal times together."""
+    return _means(frames.cumulative_mean(*_lines_in_event_time(spark, data_dir), "temperature"), "range_", "line_id")
+
+
+LINE_MEANS_UP_TO_TIME_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s RANGE UNBOUNDED PRECEDING", "line_id")
+
+
 def streamed_three_row_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean over each on-time reading of the stream and the two before it."""
     return jobs.stream_mean_by_rows(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "row-means"), end_of_input=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.operators.parsing import parse_lines
+from rillwork.plans.lineage import saved
 from rillwork.plans.parallelism import spread_small
 from rillwork.sources.tables import LINES, READINGS, SENT_LINES, read_parquet
 
@@ -30,6 +31,11 @@ def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(stored_sensor_lines(spark, data_dir).drop("file_name"))
 
 
+def parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, stored, for operators that look at their input before they run over it."""
+    return saved(parsed_readings(spark, data_dir), "readings")
+
+
 UNFILLED_SQL = "'-1.7976931348623157E308'::DOUBLE"
 IS_TIMED_SQL = "epoch_s BETWEEN 0 AND 4000000000"
 MEASURED_SQL = "(SELECT * FROM sensor_readings WHERE id IS NOT NULL AND isfinite(temperature))"

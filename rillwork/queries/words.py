@@ -37,6 +37,14 @@ RUNNING_WORD_COUNT_SQL = f"""
     SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt FROM {OCCURRENCES_SQL}"""
 
 
+def latest_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each word's total, after the whole stream."""
+    return jobs.keep_word_totals(spark, table_path(data_dir, "text_lines"), scratch_path(spark, "word-totals"), "parquet")
+
+
+LATEST_WORD_TOTALS_SQL = f"SELECT word, count(*) AS cnt FROM {OCCURRENCES_SQL} GROUP BY word"
+
+
 def window_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 10 minutes of sending time."""
     return jobs.count_words_per_window(spark, table_path(data_dir, "text_lines"), scratch_path(spark, "window-words"))

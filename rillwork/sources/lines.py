@@ -51,10 +51,9 @@ def socket_options(host: str, port: int) -> dict[str, str]:
 
 
 def from_connection(received: DataFrame, name: str) -> DataFrame:
-    """Lines from one connection, whose ``value`` column comes in one partition, in order."""
-    return received.select(
-        F.lit(0).alias("_modified"), F.lit(name).alias("file_name"), F.lit(0).alias("_block_start"), F.col("value").alias("line")
-    )
+    """Lines from one connection, whose ``value`` column is in order from partition to partition."""
+    block = (F.lit(0), F.lit(name), F.spark_partition_id())
+    return received.select(*[part.alias(column) for part, column in zip(block, _BLOCK)], F.col("value").alias("line"))
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -22,6 +22,18 @@ def append_files(job: StreamJob, stream: DataFrame, name: str, partition_by: Seq
     return job.spark.read.schema(stream.schema).parquet(path)
 
 
+def fan_out(job: StreamJob, stream: DataFrame, branches: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame | None]:
+    """Read a stream once and append each row-by-row branch of it to a table of its own."""
+
+    def step(batch: MicroBatch, rows: DataFrame) -> None:
+        batch.keep(rows)
+        for name, branch in branches.items():
+            batch.append(job.table(name), branch(rows))
+
+    job.run(stream, step)
+    return {name: job.table(name).read() for name in branches}
+
+
 def keep_up_to_date(job: StreamJob, aggregated: DataFrame, target: KeyedTable) -> None:
     """Upsert the groups that each batch changes into a table keyed like the aggregation."""
     job.run(aggregated, lambda batch, rows: batch.upsert(target, rows), output_mode="update", stateful=True)

@@ -49,7 +49,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
