@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from rillwork.functions.sql import quoted
 from rillwork.functions.text import (
     DEFAULT_HASH_FACTOR,
     LENGTH_LABEL,
     WORD_LABEL,
     pieces_sql,
-    quoted,
     scaled_hash_sql,
     utf16_length_sql,
 )

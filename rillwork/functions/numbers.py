@@ -1,4 +1,4 @@
-"""Numeric expressions, including sums that don't depend on how the rows were divided."""
+"""Numeric expressions over named columns, including sums that don't depend on how the rows were divided."""
 
 from __future__ import annotations
 
@@ -7,34 +7,45 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
+
 # What an unfilled rank holds: the lowest finite double, -1.7976931348623157E308.
 UNFILLED = -sys.float_info.max
 
-_UNITS_PER_ONE = 1e4
-_LARGEST_IN_UNITS = 1e11
+SUMMANDS = ("numbers", "units", "rest")
+
+_UNITS_PER_ONE = "1e4"
+_LARGEST_IN_UNITS = "1e11"
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def is_finite_sql(value: str) -> str:
+    return f"({value} >= {UNFILLED!r} AND {value} <= {sys.float_info.max!r})"
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(name: str) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
-    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
+    return F.expr(is_finite_sql(quoted(name)))
+
 
+def finite_or_null(name: str) -> Column:
+    return F.expr(f"if({is_finite_sql(quoted(name))}, {quoted(name)}, NULL)")
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), as_column(value))
 
+def rankable(name: str) -> Column:
+    """The value, or null for those that never take a rank: NaN and negative infinity."""
+    value = quoted(name)
+    return F.expr(f"if(NOT isnan({value}) AND {value} >= {UNFILLED!r}, {value}, NULL)")
 
-def band_low(value: Column | str, width: float) -> Column:
+
+def band_low(name: str, width: float) -> Column:
     """The largest multiple of ``width`` not above the value, for doubles of any size."""
-    value = as_column(value)
-    remainder = value % F.lit(float(width))
-    return value - remainder - F.when(remainder < 0, float(width)).otherwise(0.0)
+    if not width > 0:
+        raise ValueError(f"a band must have a positive width, not {width}")
+    remainder = f"{quoted(name)} % {float(width)!r}D"
+    return F.expr(f"{quoted(name)} - {remainder} - if({remainder} < 0, {float(width)!r}D, 0D)")
 
 
-def summands(value: Column | str) -> dict[str, Column]:
+def summands(name: str) -> dict[str, Column]:
     """Split a value into the three columns to add up for ``total_of`` and ``mean_of``.
 
     Adding doubles rounds, so a plain sum changes with partitioning and batch cuts. Here a value
@@ -42,24 +53,21 @@ def summands(value: Column | str) -> dict[str, Column]:
     over (``rest``), which is zero for measurements with up to four decimals. ``numbers`` counts
     the finite values; all others add nothing.
     """
-    value = as_column(value)
-    units = F.when(F.abs(value) < _LARGEST_IN_UNITS, F.rint(value * _UNITS_PER_ONE)).otherwise(0.0)
+    value = quoted(name)
+    units = f"if(abs({value}) < {_LARGEST_IN_UNITS}, rint({value} * {_UNITS_PER_ONE}), 0D)"
     return {
-        "numbers": F.when(is_finite(value), 1).otherwise(0).cast("bigint"),
-        "units": units,
-        "rest": F.when(is_finite(value), value - units / _UNITS_PER_ONE).otherwise(0.0),
+        "numbers": F.expr(f"if({is_finite_sql(value)}, 1L, 0L)"),
+        "units": F.expr(units),
+        "rest": F.expr(f"if({is_finite_sql(value)}, {value} - {units} / {_UNITS_PER_ONE}, 0D)"),
     }
 
 
-SUMMANDS = ("numbers", "units", "rest")
-
-
 def total_of(prefix: str = "") -> Column:
     """The sum, from added-up ``summands`` columns whose names start with ``prefix``."""
-    return F.col(f"{prefix}units") / _UNITS_PER_ONE + F.col(f"{prefix}rest")
+    return F.expr(f"{prefix}units / {_UNITS_PER_ONE} + {prefix}rest")
 
 
 def mean_of(prefix: str = "") -> Column:
     """The mean, from added-up ``summands`` columns; null when there was no finite value."""
-    numbers = F.col(f"{prefix}numbers")
-    return F.when(numbers > 0, F.col(f"{prefix}units") / (numbers * _UNITS_PER_ONE) + F.col(f"{prefix}rest") / numbers)
+    numbers = f"{prefix}numbers"
+    return F.expr(f"if({numbers} > 0, {prefix}units / ({numbers} * {_UNITS_PER_ONE}) + {prefix}rest / {numbers}, NULL)")

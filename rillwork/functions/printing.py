@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillwork.functions.numbers import as_column
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def double_text(value: Column | str) -> Column:
+def double_text(name: str) -> Column:
     """The shortest decimal that reads back as the same double: ``20.0``, ``1.5E-4``, ``NaN``.
 
     The JVM's own text is kept, except in exponent form, where older JVMs give needless digits
     (``1.9999999999999998E23`` for ``2.0E23``). There the fewest digits that read back are used.
     """
-    value = as_column(value)
+    value = F.col(name)
     text = value.cast("string")
     attempts = [F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16)]
     shortest = F.coalesce(*[F.when(attempt.try_cast("double") == value, attempt) for attempt in attempts])
@@ -27,9 +25,9 @@ def double_text(value: Column | str) -> Column:
     return F.when(text.contains("E") & (F.length(text) > 17), tidy).otherwise(text)
 
 
-def time_text(instant: Column | str) -> Column:
+def time_text(name: str) -> Column:
     """An instant in UTC with at least one fraction digit: ``2019-01-17 09:43:19.0``."""
-    return _with_fraction(F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), F.expr(_EPOCH)))
+    return _with_fraction(F.timestamp_add("MICROSECOND", F.unix_micros(name), F.expr(_EPOCH)))
 
 
 def _with_fraction(wall_clock: Column) -> Column:

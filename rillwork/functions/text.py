@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import as_column
+from rillwork.functions.sql import quoted, string_literal
 
 DEFAULT_HASH_FACTOR = 1.23
 
@@ -21,15 +21,6 @@ WORD_LABEL = "word_split"
 LENGTH_LABEL = "word_length="
 
 
-def quoted(name: str) -> str:
-    """A column, view or function name, safe to put in SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def pieces_sql(text: str, separator: str) -> str:
     cut = f"split({text}, {string_literal(separator)})"
     filled = f"array_remove({cut}, '')"
@@ -49,13 +40,12 @@ def pieces(text: str, separator: str) -> Column:
     return F.expr(pieces_sql(quoted(text), separator))
 
 
-def words(text: Column | str, separators: str = " ") -> Column:
-    """The non-empty pieces between any of the given characters."""
-    text = as_column(text)
-    for other in separators[1:]:
-        text = F.replace(text, F.lit(other), F.lit(separators[0]))
-    first = separators[0]
-    return F.array_remove(F.split(text, first if first == " " else f"\\Q{first}\\E"), "")
+def words(text: str, also_between: str = "") -> Column:
+    """The non-empty pieces of the named column between spaces, and between any further characters."""
+    spaced = quoted(text)
+    for character in also_between:
+        spaced = f"replace({spaced}, {string_literal(character)}, ' ')"
+    return F.expr(f"array_remove(split({spaced}, ' '), '')")
 
 
 def utf16_length_sql(text: str) -> str:
@@ -91,6 +81,6 @@ def scaled_hash(text: str, factor: float = DEFAULT_HASH_FACTOR) -> Column:
     return F.expr(scaled_hash_sql(quoted(text), factor))
 
 
-def decode_utf8(value: Column | str) -> Column:
+def decode_utf8(name: str) -> Column:
     """Bytes as text; each stray byte or cut-off character becomes one U+FFFD."""
-    return F.make_valid_utf8(as_column(value).cast("string"))
+    return F.expr(f"make_valid_utf8(string({quoted(name)}))")

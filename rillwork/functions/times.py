@@ -1,11 +1,11 @@
-"""Event time as epoch seconds. Nothing here depends on the session's time zone."""
+"""Event time as epoch seconds in a named column. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import as_column
+from rillwork.functions.sql import quoted
 
 TEN_SECONDS = 10
 TEN_MINUTES = 600
@@ -15,27 +15,29 @@ DAY = 86_400
 LATEST_EPOCH_S = 4_000_000_000
 
 
-def is_plausible(epoch_s: Column | str) -> Column:
-    return as_column(epoch_s).between(0, LATEST_EPOCH_S)
+def is_plausible(epoch_s: str) -> Column:
+    return F.expr(f"{quoted(epoch_s)} >= 0 AND {quoted(epoch_s)} <= {LATEST_EPOCH_S}")
 
 
 def event_time(epoch_s: Column | str) -> Column:
     """The instant that epoch seconds stand for."""
-    return F.timestamp_seconds(as_column(epoch_s))
+    return F.timestamp_seconds(epoch_s)
 
 
-def window_end_s(epoch_s: Column | str, size_s: int) -> Column:
-    """The exclusive end of the epoch-aligned window; a time on a boundary is in the later window."""
+def event_time_or_null(epoch_s: str) -> Column:
+    return F.when(is_plausible(epoch_s), event_time(epoch_s))
+
+
+def window_end_sql(epoch_s: str, size_s: int) -> str:
     if size_s <= 0:
         raise ValueError(f"a window must be at least one second long, not {size_s}")
-    epoch_s = as_column(epoch_s)
-    return epoch_s - F.pmod(epoch_s, F.lit(size_s)) + size_s
+    return f"({epoch_s} - pmod({epoch_s}, {size_s:d}) + {size_s:d})"
 
 
-def utc_date(epoch_s: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(as_column(epoch_s) / DAY).cast("int"))
+def window_end_s(epoch_s: str, size_s: int) -> Column:
+    """The exclusive end of the epoch-aligned window; a time on a boundary is in the later window."""
+    return F.expr(window_end_sql(quoted(epoch_s), size_s))
 
 
-def utc_wall_clock(epoch_s: Column | str) -> Column:
-    """The time that a UTC clock shows, as a TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", as_column(epoch_s), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+def utc_date(epoch_s: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({window_end_sql(quoted(epoch_s), DAY)} div {DAY}) - 1)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.printing import change_line, row_line
 from rillwork.functions.text import DEFAULT_HASH_FACTOR, scaled_hash
-from rillwork.functions.times import event_time, is_plausible
+from rillwork.functions.times import event_time_or_null
 from rillwork.operators.parsing import OK, accepted, check_lines, rejected
 from rillwork.operators.readings import identified
 from rillwork.plans.joins import join_on
@@ -96,7 +96,7 @@ def export_csv(spark: SparkSession, source: str, output: str, if_exists: str = "
 
 def reading_lines(readings: DataFrame, label: str | None = None) -> DataFrame:
     """``(seq, line)`` with each reading's id, time and temperature; an implausible time prints as null."""
-    timed = readings.withColumn("ts", F.when(is_plausible("epoch_s"), event_time("epoch_s")))
+    timed = readings.withColumn("ts", event_time_or_null("epoch_s"))
     return timed.select("seq", row_line(timed, ["id", "ts", "temperature"], label).alias("line"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import is_plausible, utc_date
+from rillwork.functions.times import event_time_or_null, is_plausible, utc_date
 from rillwork.operators import folds
 from rillwork.operators.aggregates import exponential_smoothing
 from rillwork.operators.changelog import max_changelog, to_changelog
@@ -173,8 +173,7 @@ def run_sql(
     bring it up to date. See ``streaming.native.deliver_changes`` for ``keys``.
     """
     job = StreamJob(spark, output, "run_sql", pace, source=source, statement=statement, keys=keys)
-    time = F.when(is_plausible("epoch_s"), F.timestamp_seconds("epoch_s"))
-    stream_readings(job, source).withColumn("ts", time).createOrReplaceTempView("readings")
+    stream_readings(job, source).withColumn("ts", event_time_or_null("epoch_s")).createOrReplaceTempView("readings")
     changes = job.table("changes")
     deliver_changes(job, spark.sql(statement), changes, keys)
     return changes.read_batches() if changes.versions() else None

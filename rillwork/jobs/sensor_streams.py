@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.catalog import register_scaled_hash, register_split
-from rillwork.functions.text import DEFAULT_HASH_FACTOR, quoted, scaled_hash
+from rillwork.functions.sql import quoted
+from rillwork.functions.text import DEFAULT_HASH_FACTOR, scaled_hash
 from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, event_time
 from rillwork.operators.changelog import max_changelog, mean_changelog, top_two_changelog
 from rillwork.operators.lateral import join_lateral, join_pieces

@@ -181,7 +181,7 @@ def estimate_active_sensors(spark: SparkSession, source: str, output: str, pace:
     if not sketches.exists():
         return None
     windows = sketches.read()
-    days = windows.groupBy(window_end_s(F.col("end_s") - 1, DAY).alias("end_s")).agg(
+    days = windows.withColumn("_last_s", F.col("end_s") - 1).groupBy(window_end_s("_last_s", DAY).alias("end_s")).agg(
         F.sum("readings").alias("readings"), F.hll_union_agg("sketch").alias("sketch")
     )
     grains = stacked(windows.withColumn("grain", F.lit("10m")), days.withColumn("grain", F.lit("1d")))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import SUMMANDS, UNFILLED, mean_of, summands, total_of
+from rillwork.functions.numbers import SUMMANDS, UNFILLED, mean_of, rankable, summands, total_of
+from rillwork.functions.sql import quoted
 from rillwork.operators.scans import Latest, Scanner, TopTwo, Totals, sums
 from rillwork.plans.slices import Slices
 
@@ -18,20 +19,16 @@ from rillwork.plans.slices import Slices
 MEAN_TOLERANCE = 1e-9
 
 
-def _changes(rows: DataFrame, slices: Slices, deleted: Column, inserted: Column) -> DataFrame:
-    """Turn two arrays of result rows, the old and the new, into changelog rows."""
-    listed = rows.withColumns({"_deleted": deleted, "_inserted": inserted}).select(
-        *slices.order,
-        *slices.keys,
-        F.size("_deleted").alias("_deletes"),
-        F.posexplode(F.concat("_deleted", "_inserted")).alias("_place", "_row"),
-    )
-    step, is_add = F.col("_place") + 1, F.col("_place") >= F.col("_deletes")
-    return listed.select(*slices.order, step.alias("step"), is_add.alias("is_add"), *slices.keys, "_row.*")
+def _changes(rows: DataFrame, slices: Slices, deleted: str, inserted: str) -> DataFrame:
+    """Turn two arrays of result rows, the old and the new, into changelog rows. Both are given as SQL."""
+    order, keys = map(quoted, slices.order), map(quoted, slices.keys)
+    listed = rows.selectExpr("*", f"{deleted} AS _deleted", f"{inserted} AS _inserted")
+    placed = listed.selectExpr("*", "size(_deleted) AS _deletes", "posexplode(concat(_deleted, _inserted)) AS (_place, _row)")
+    return placed.selectExpr(*order, "_place + 1 AS step", "_place >= _deletes AS is_add", *keys, "_row.*")
 
 
-def _only_if(condition: Column, results: Column) -> Column:
-    return F.when(condition, results).otherwise(F.array())
+def _row_if(condition: str, *fields: str) -> str:
+    return f"if({condition}, array(struct({', '.join(fields)})), array())"
 
 
 def to_changelog(
@@ -45,8 +42,8 @@ def to_changelog(
     current = updates.select(*slices.keys, *slices.order, results.alias("results"))
     steps = scanner.running(current, slices, Latest("results"))
     if not emit_unchanged:
-        steps = steps.where(~F.col("results").eqNullSafe(F.col("previous_results")))
-    return _changes(steps, slices, F.coalesce("previous_results", F.array()), F.col("results"))
+        steps = steps.where("results IS DISTINCT FROM previous_results")
+    return _changes(steps, slices, "coalesce(previous_results, array())", "results")
 
 
 def running_sum(rows: DataFrame, slices: Slices, value: str, scanner: Scanner = Scanner()) -> DataFrame:
@@ -59,9 +56,8 @@ def max_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scanne
     """The history of each key's maximum. A value that doesn't beat it, null and NaN emit nothing."""
     values = rows.where(~F.isnan(value) & F.col(value).isNotNull()).select(*slices.keys, *slices.order, F.col(value).alias("high"))
     scanned = scanner.running(values, slices, Totals(high=F.max))
-    records = scanned.where(~F.col("high").eqNullSafe(F.col("previous_high")))
-    old, new = (F.array(F.struct(F.col(column).alias(name))) for column in ("previous_high", "high"))
-    return _changes(records, slices, _only_if(F.col("previous_high").isNotNull(), old), new)
+    old, new = (_row_if(f"{column} IS NOT NULL", f"{column} AS {quoted(name)}") for column in ("previous_high", "high"))
+    return _changes(scanned.where("high IS DISTINCT FROM previous_high"), slices, old, new)
 
 
 def mean_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scanner: Scanner = Scanner()) -> DataFrame:
@@ -81,21 +77,18 @@ def top_two_changelog(
     By default every row deletes both ranks and inserts them again, changed or not, and an unfilled
     rank holds ``UNFILLED``. The ``minimal`` history has only the ranks that are filled and changed.
     """
-    usable = F.when(~F.isnan(value) & (F.col(value) >= UNFILLED), F.col(value))
-    values = rows.select(
-        *slices.keys, *slices.order, usable.alias("first"), F.lit(None).cast("double").alias("second")
-    )
-    if not minimal:
-        values = values.withColumn("first", F.coalesce("first", F.lit(UNFILLED)))
-    scanned = scanner.running(values, slices, TopTwo())
+    first = rankable(value) if minimal else F.coalesce(rankable(value), F.lit(UNFILLED))
+    values = rows.select(*slices.keys, *slices.order, first.alias("first"), F.expr("double(NULL) AS second"))
 
-    def ranks(prefix: str) -> Column:
+    def ranks(prefix: str) -> str:
         listed = []
         for rank, column in enumerate(TopTwo.columns, start=1):
-            held = F.col(prefix + column)
-            row = F.array(F.struct(F.coalesce(held, F.lit(UNFILLED)).alias(name), F.lit(rank).alias("rank")))
-            changed = ~F.col(column).eqNullSafe(F.col(f"previous_{column}"))
-            listed.append(_only_if(held.isNotNull() & changed if minimal else F.col(f"{prefix}first").isNotNull(), row))
-        return F.concat(*listed)
+            is_changed = f"{prefix}{column} IS NOT NULL AND {column} IS DISTINCT FROM previous_{column}"
+            held = f"coalesce({prefix}{column}, {UNFILLED!r}) AS {quoted(name)}"
+            listed.append(_row_if(is_changed if minimal else f"{prefix}first IS NOT NULL", held, f"{rank} AS rank"))
+        return f"concat({', '.join(listed)})"
 
+    scanned = scanner.running(values, slices, TopTwo())
+    if minimal:
+        scanned = scanned.where("first IS DISTINCT FROM previous_first OR second IS DISTINCT FROM previous_second")
     return _changes(scanned, slices, ranks("previous_"), ranks(""))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.plans.slices import count_at_most, literal_array
+from rillwork.functions.sql import quoted
+from rillwork.plans.search import array_sql, look_up
 
 _NEW_BINS_PER_PASS = 1024
 _MOST_SPLIT_PER_PASS = 64
@@ -43,12 +44,12 @@ def cluster_values(rows: DataFrame, value: str, k: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     starts, centres = _fit(rows, value, k)
-    cluster = _bin_number(value, starts[1:]) + 1
-    return rows.withColumn("cluster", cluster).withColumn("centre", F.get(literal_array(centres, "double"), F.col("cluster") - 1))
+    clustered = _binned(rows, value, starts, "cluster")
+    return clustered.withColumn("centre", F.expr(f"get({array_sql(centres, 'double')}, cluster - 1)"))
 
 
-def _bin_number(value: str, edges: list[float]) -> Column:
-    return count_at_most(literal_array(edges, "double"), len(edges), F.col(value))
+def _binned(rows: DataFrame, value: str, edges: list[float], name: str) -> DataFrame:
+    return look_up(rows, name, [quoted(value)], [(edge,) for edge in edges], "double")
 
 
 def _fit(rows: DataFrame, value: str, k: int) -> tuple[list[float], list[float]]:
@@ -56,7 +57,7 @@ def _fit(rows: DataFrame, value: str, k: int) -> tuple[list[float], list[float]]
     edges: list[float] = []
     while True:
         measures = [F.count("*"), F.avg(value), F.var_pop(value) * F.count("*"), F.min(value), F.max(value)]
-        found = sorted(rows.groupBy(_bin_number(value, edges)).agg(*measures).collect())
+        found = sorted(_binned(rows, value, edges, "_bin").groupBy("_bin").agg(*measures).collect())
         if not found:
             return [], []
         bins = _Bins(*np.array(found, dtype=float).T[1:])

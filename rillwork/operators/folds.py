@@ -33,15 +33,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from rillwork.operators.scans import Latest, hand_on
 from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
-from rillwork.plans.slices import SLICE, Slices, min_slice_rows
+from rillwork.plans.slices import SLICE, Slices
 from rillwork.session import scratch_path
 from rillwork.sinks.tables import Table
 
 STATE = "state"
 RESULTS = "results"
 
-# Slices that are folded in turn gain nothing from being many, so they are this much larger.
-_RELAY_SLICE_FACTOR = 16
+# Slices that are folded in turn gain nothing from being many. They hold an eighth of the rows,
+# until that is more than a task should have to repeat after a failure.
+_RELAY_SLICES = 8
+_RELAY_SLICE_ROWS = 20_000_000
+
 _MOST_GUESSES = 3
 
 
@@ -90,7 +93,8 @@ def plan_for(
     if aggregate.merge is None:
         if not order:
             raise ValueError("an aggregate without a merge rule needs an order")
-        return Slices.plan(rows, keys, order, row_count, _RELAY_SLICE_FACTOR * min_slice_rows(rows.sparkSession))
+        row_count = rows.count() if row_count is None else row_count
+        return Slices.plan(rows, keys, order, row_count, min_rows=min(row_count // _RELAY_SLICES, _RELAY_SLICE_ROWS))
     return Slices.plan(rows, keys, order, row_count) if order else Slices(tuple(keys), ())
 
 
@@ -144,7 +148,7 @@ def running_results(
     if slices.cuts and aggregate.merge is None:
         entries = _relay(_all_but_last(sliced, slices), slices, exits)
     elif slices.cuts:
-        merge = lambda earlier, later: cloudpickle.dumps(aggregate.merge(pickle.loads(earlier), pickle.loads(later)))
+        merge = lambda earlier, later: _pickled(aggregate.merge(pickle.loads(earlier), pickle.loads(later)))
         entries = hand_on(_reduce(merge, STATE, exits(sliced.where(slices.is_cut)), slices.keys, [SLICE]), slices)
 
     kept = [*slices.keys, *slices.order]
@@ -228,6 +232,14 @@ def _reduce(function: Callable, value: str, rows: DataFrame, groups: Sequence[st
     return _grouped(rows, groups, order).mapInArrow(partial(_reduce_runs, function, value, list(groups)), schema)
 
 
+def _pickled(state: Any) -> bytes:
+    """Plain values take the fast way; instances of classes that workers can't import take the other."""
+    try:
+        return pickle.dumps(state)
+    except (pickle.PicklingError, AttributeError):
+        return cloudpickle.dumps(state)
+
+
 def _runs(batches: Iterable[pa.RecordBatch], groups: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
     """Each batch, a mask of the rows that open a group, and the bounds of its runs of one group."""
     previous = None
@@ -266,7 +278,7 @@ def _fold_runs(aggregate: Aggregate, columns: list[str], groups: list[str], batc
         finished = []
         for start, end in runs:
             if opens[start] and held:
-                finished.append(cloudpickle.dumps(held.pop()))
+                finished.append(_pickled(held.pop()))
             first, last = rows_before[start], rows_before[end]
             for _ in range((end - start) - (last - first)):
                 held = [aggregate.merge(held[0], next(states)) if held else next(states)]
@@ -277,7 +289,7 @@ def _fold_runs(aggregate: Aggregate, columns: list[str], groups: list[str], batc
         open_key = keys.slice(len(finished))
         yield closed(keys.slice(0, len(finished)), finished)
     if held:
-        yield closed(open_key, [cloudpickle.dumps(held[0])])
+        yield closed(open_key, [_pickled(held[0])])
 
 
 def _result_steps(

@@ -7,17 +7,17 @@ are too far off to be believed. The weights minimise the absolute error.
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
 from rillwork.operators.frames import CONTEXT, with_context, without_context
-from rillwork.operators.scans import so_far
+from rillwork.operators.scans import so_far, throughout
 from rillwork.plans.joins import join_on
 from rillwork.plans.slices import Slices
 from rillwork.sinks.folders import Folder
@@ -37,13 +37,16 @@ class Model:
     weights: tuple[float, ...]
     believed_distance: float = 3.0
 
-    def distances(self) -> list[Column]:
+    def inputs_sql(self) -> list[str]:
         """The model's inputs, from the columns that ``with_history`` adds."""
-        distances = [F.col(f"lag_{lag}") - F.col("anchor") for lag in range(1, len(self.weights) + 1)]
-        return [F.when(F.abs(distance) <= self.believed_distance, distance).otherwise(0.0) for distance in distances]
+        distances = [f"(lag_{lag} - anchor)" for lag in range(1, len(self.weights) + 1)]
+        return [f"if(abs({distance}) <= {self.believed_distance!r}D, {distance}, 0D)" for distance in distances]
+
+    def weighted_sql(self, inputs: Sequence[str]) -> str:
+        return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(self.weights, inputs))
 
     def prediction(self) -> Column:
-        return reduce(operator.add, [weight * distance for weight, distance in zip(self.weights, self.distances())], F.col("anchor"))
+        return F.expr(f"anchor + {self.weighted_sql(self.inputs_sql())}")
 
     def save(self, spark: SparkSession, path: str) -> None:
         if not Folder(spark, path).publish_json(_MODEL_FILE, asdict(self)):
@@ -54,7 +57,7 @@ class Model:
         stored = Folder(spark, path).read_json(_MODEL_FILE)
         if stored is None:
             raise FileNotFoundError(f"no model has been saved to {path}")
-        return cls(tuple(stored["weights"]), stored["believed_distance"])
+        return cls(tuple(map(float, stored["weights"])), float(stored["believed_distance"]))
 
 
 def with_history(rows: DataFrame, slices: Slices, value: str, lags: int, one_in: int = 5) -> DataFrame:
@@ -63,7 +66,7 @@ def with_history(rows: DataFrame, slices: Slices, value: str, lags: int, one_in:
     The last ``n // one_in`` of a key's ``n`` rows are held out. A key's first row has no anchor.
     """
     own = F.when(~F.col(CONTEXT), 1)
-    counts = {"_place": F.count(own).over(so_far(slices.window)), "_size": F.count(own).over(slices.whole_slice)}
+    counts = {"_place": F.count(own).over(so_far(slices.window)), "_size": F.count(own).over(throughout(slices.window))}
     earlier = {f"lag_{lag}": F.lag(value, lag).over(slices.window) for lag in range(1, max(lags, 3) + 1)}
     framed = with_context(rows, slices, len(earlier)).withColumns({**earlier, **counts})
     if slices.cuts:
@@ -71,7 +74,7 @@ def with_history(rows: DataFrame, slices: Slices, value: str, lags: int, one_in:
         offsets = sizes.select(
             *slices.groups,
             (F.sum("_rows").over(so_far(slices.across)) - F.col("_rows")).alias("_before"),
-            F.sum("_rows").over(slices.whole_key).alias("_all"),
+            F.sum("_rows").over(throughout(slices.across)).alias("_all"),
         )
         # One row per slice of a cut key: as many as the session's settings allow, whatever the data.
         framed = join_on(framed, F.broadcast(offsets), slices.groups, "left").withColumns(
@@ -87,13 +90,12 @@ def fit(examples: DataFrame, value: str, lags: int, passes: int = 4) -> Model:
     """Least absolute error by reweighted least squares. Each pass is one aggregation of a few sums."""
     model = Model((0.0,) * lags)
     inputs = [f"x{index}" for index in range(lags)]
-    offsets = [distance.alias(name) for name, distance in zip(inputs, model.distances())]
-    design = examples.where(F.col("anchor").isNotNull()).select(*offsets, (F.col(value) - F.col("anchor")).alias("y"))
+    distances = [f"{distance} AS {name}" for name, distance in zip(inputs, model.inputs_sql())]
+    design = examples.where("anchor IS NOT NULL").selectExpr(*distances, f"{quoted(value)} - anchor AS y")
     pairs = list(combinations_with_replacement(range(lags), 2))
     products = [f"sum(w * x{row} * x{column})" for row, column in pairs] + [f"sum(w * y * {name})" for name in inputs]
     for _ in range(passes):
-        fitted = F.expr(" + ".join(f"{weight!r}D * {name}" for weight, name in zip(model.weights, inputs)))
-        weighed = design.withColumn("w", 1 / F.greatest(F.abs(F.col("y") - fitted), F.lit(_SMALLEST_ERROR)))
+        weighed = design.selectExpr("*", f"1 / greatest(abs(y - ({model.weighted_sql(inputs)})), {_SMALLEST_ERROR}D) AS w")
         totals = np.nan_to_num(np.array(weighed.selectExpr(*products).collect()[0], dtype=float))
         gram = np.zeros((lags, lags))
         for (row, column), total in zip(pairs, totals):

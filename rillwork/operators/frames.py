@@ -104,7 +104,7 @@ def _peers_in_later_slices(sliced: DataFrame, slices: Slices) -> DataFrame | Non
     if not slices.cuts:
         return None
     time = slices.order[0]
-    parts = TALLY.summarise(sliced.where(slices.is_at_cut), [*slices.groups, time], ())
+    parts = TALLY.summarise(sliced.where(slices.is_near_cut), [*slices.groups, time], ())
     beyond = Window.partitionBy(*slices.keys, time).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumns({CONTEXT: F.lit(True), **{name: F.sum(name).over(beyond) for name in TALLY.columns}})
 

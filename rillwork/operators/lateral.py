@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.udtf import UserDefinedTableFunction
 
-from rillwork.functions.text import LENGTH_LABEL, WORD_LABEL, pieces, quoted, utf16_length
+from rillwork.functions.sql import quoted
+from rillwork.functions.text import LENGTH_LABEL, WORD_LABEL, pieces, utf16_length
 
 TableFunction = str | UserDefinedTableFunction | Callable[[Column], Column]
 

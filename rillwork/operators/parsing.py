@@ -6,13 +6,15 @@ text field, and fields beyond the declared ones are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillwork.functions.numbers import is_finite
+from rillwork.functions.numbers import is_finite_sql
+from rillwork.functions.sql import quoted, string_literal
 
 OK = "ok"
+IS_OK = f"status = '{OK}'"
 
 READING = T.StructType().add("id", "string").add("epoch_s", "long").add("temperature", "double")
 
@@ -25,14 +27,25 @@ class InvalidLine(ValueError):
     """Strict mode met a line that doesn't fit the declared schema."""
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StringType):
+def _typed_sql(field: T.StructField) -> str:
+    text = quoted(field.name)
+    if isinstance(field.dataType, T.StringType):
         return text
-    if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-    if isinstance(data_type, T.DoubleType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
-    raise TypeError(f"a field must be a string, an integer or a double, not {data_type.simpleString()}")
+    if not isinstance(field.dataType, (T.IntegralType, T.DoubleType)):
+        raise TypeError(f"a field must be a string, an integer or a double, not {field.dataType.simpleString()}")
+    pattern = _DECIMAL if isinstance(field.dataType, T.DoubleType) else _INTEGER
+    return f"if({text} RLIKE {string_literal(pattern)}, try_cast({text} AS {field.dataType.simpleString()}), NULL)"
+
+
+def _status_sql(line: str, schema: T.StructType) -> str:
+    faults = {"no_value": f"{line} IS NULL"}
+    if len(schema) > 1:
+        faults["too_few_fields"] = f"substring_index({line}, ',', {len(schema) - 1}) = {line}"
+    for field in schema:
+        value = quoted(field.name)
+        is_unusable = f"{is_finite_sql(value)} IS NOT TRUE" if isinstance(field.dataType, T.DoubleType) else f"{value} IS NULL"
+        faults[f"bad_{field.name.removesuffix('_s')}"] = is_unusable
+    return f"CASE {' '.join(f'WHEN {test} THEN {string_literal(fault)}' for fault, test in faults.items())} ELSE '{OK}' END"
 
 
 def check_lines(lines: DataFrame, column: str = "line", schema: T.StructType = READING) -> DataFrame:
@@ -42,31 +55,27 @@ def check_lines(lines: DataFrame, column: str = "line", schema: T.StructType = R
     followed by the name of a field, less its unit: ``bad_epoch``, ``bad_temperature``. An integer
     has to fit its type, and a decimal has to have a finite nearest double.
     """
-    line = F.col(column)
+    line = quoted(column)
     texts = {
-        field.name: F.substring_index(F.substring_index(line, ",", place), ",", -1)
-        for place, field in enumerate(schema.fields, start=1)
+        name: F.expr(f"substring_index(substring_index({line}, ',', {place}), ',', -1)")
+        for place, name in enumerate(schema.names, start=1)
     }
-    typed = lines.withColumns(texts).withColumns({field.name: _typed(F.col(field.name), field.dataType) for field in schema})
-
-    status = F.when(line.isNull(), "no_value")
-    if len(schema) > 1:
-        status = status.when(F.substring_index(line, ",", len(schema) - 1) == line, "too_few_fields")
-    for field in schema:
-        usable = is_finite(field.name) if isinstance(field.dataType, T.DoubleType) else F.col(field.name).isNotNull()
-        status = status.when(~F.coalesce(usable, F.lit(False)), f"bad_{field.name.removesuffix('_s')}")
-    checked = typed.withColumn("status", status.otherwise(OK))
-    return checked.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in schema.names})
+    return (
+        lines.withColumns(texts)
+        .withColumns({field.name: F.expr(_typed_sql(field)) for field in schema})
+        .withColumn("status", F.expr(_status_sql(line, schema)))
+        .withColumns({name: F.expr(f"if({IS_OK}, {quoted(name)}, NULL)") for name in schema.names})
+    )
 
 
 def accepted(checked: DataFrame, *columns: str, schema: T.StructType = READING) -> DataFrame:
     """The records among checked lines, behind the given columns."""
-    return checked.where(F.col("status") == OK).select(*columns, *schema.names)
+    return checked.where(IS_OK).select(*columns, *schema.names)
 
 
 def rejected(checked: DataFrame, schema: T.StructType = READING) -> DataFrame:
     """The other lines, as they came, with their status."""
-    return checked.where(F.col("status") != OK).drop(*schema.names)
+    return checked.where(f"NOT {IS_OK}").drop(*schema.names)
 
 
 def parse_lines(lines: DataFrame, column: str = "line", schema: T.StructType = READING, strict: bool = False) -> DataFrame:
@@ -74,7 +83,7 @@ def parse_lines(lines: DataFrame, column: str = "line", schema: T.StructType = R
 
     Every line is judged on all its fields, whichever of them a later step selects or filters on.
     """
-    record = F.when(F.col("status") == OK, F.array(F.struct(*schema.names)))
+    record = F.when(F.expr(IS_OK), F.array(F.struct(*schema.names)))
     if strict:
         record = record.otherwise(F.raise_error(F.concat_ws(": ", F.lit("invalid line"), "status", column)))
     # A generator rather than a filter: Catalyst would copy the parsing into a filter, or prune it.

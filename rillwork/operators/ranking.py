@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import UNFILLED
+from rillwork.functions.numbers import UNFILLED, rankable
 
 _PRUNING_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -31,8 +31,7 @@ def top_values(rows: DataFrame, groups: Sequence[str], value: str, k: int = 2, p
     Null, NaN and negative infinity never take a rank. With ``pad`` every group has exactly ``k``
     rows, and a rank that nothing fills holds ``UNFILLED``.
     """
-    usable = F.when(~F.isnan(value) & (F.col(value) >= UNFILLED), F.col(value))
-    best = top_k(rows.select(*groups, usable.alias(value)), groups, [F.desc_nulls_last(value)], k)
+    best = top_k(rows.select(*groups, rankable(value).alias(value)), groups, [F.desc_nulls_last(value)], k)
     if not pad:
         return best.where(F.col(value).isNotNull()).select(*groups, "rank", value)
     ranks = best.groupBy(*groups).agg(F.sort_array(F.collect_list(value), asc=False).alias("_best"))

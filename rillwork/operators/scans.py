@@ -25,6 +25,10 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def last_rows(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """The last row of every partition of an ordered window."""
     return rows.withColumn("_last", F.lead(F.lit(False), 1, True).over(window)).where("_last").drop("_last")
@@ -53,7 +57,8 @@ class Totals(Scan):
         self.columns = tuple(combiners)
 
     def accumulate(self, rows, window):
-        return rows.withColumns({name: combine(name).over(so_far(window)) for name, combine in self.combiners.items()})
+        frame = so_far(window)
+        return rows.withColumns({name: combine(name).over(frame) for name, combine in self.combiners.items()})
 
     def summarise(self, rows, groups, order):
         return rows.groupBy(*groups).agg(*[combine(name).alias(name) for name, combine in self.combiners.items()])
@@ -84,7 +89,7 @@ class TopTwo(Scan):
 
     def accumulate(self, rows, window):
         leader = F.max("first").over(window.rowsBetween(Window.unboundedPreceding, -1))
-        beaten = F.when(F.col("_leader").isNotNull() & F.col("first").isNotNull(), F.least("_leader", "first"))
+        beaten = F.expr("if(_leader IS NULL OR first IS NULL, NULL, least(_leader, first))")
         return (
             rows.withColumn("_leader", leader)
             .withColumn("second", F.max(F.greatest("second", beaten)).over(so_far(window)))
@@ -95,7 +100,7 @@ class TopTwo(Scan):
     def summarise(self, rows, groups, order):
         values = rows.select(*groups, F.explode(F.array("first", "second")).alias("_value"))
         best = top_k(values, groups, [F.desc_nulls_last("_value")], 2)
-        second = F.max(F.when(F.col("rank") == 2, F.col("_value")))
+        second = F.expr("max(_value) FILTER (WHERE rank = 2)")
         return best.groupBy(*groups).agg(F.max("_value").alias("first"), second.alias("second"))
 
 
@@ -117,7 +122,7 @@ class Walk(Scan):
         return (
             self.summed.accumulate(rows, window)
             .withColumn("_reached", F.sum("level").over(so_far(window)))
-            .withColumn("low", F.min(F.col("_reached") - F.col("level") + F.col("low")).over(so_far(window)))
+            .withColumn("low", F.expr("min(_reached - level + low)").over(so_far(window)))
             .withColumn("level", F.col("_reached"))
             .drop("_reached")
         )
@@ -129,7 +134,7 @@ class Walk(Scan):
 
 def hand_on(per_slice: DataFrame, slices: Slices) -> DataFrame:
     """Address each slice's row to the key's next slice."""
-    return per_slice.withColumn(SLICE, F.lead(SLICE).over(slices.across)).where(F.col(SLICE).isNotNull())
+    return per_slice.withColumn(SLICE, F.lead(SLICE).over(slices.across)).where(f"{SLICE} IS NOT NULL")
 
 
 def slice_seeds(sliced: DataFrame, slices: Slices, scan: Scan) -> DataFrame | None:
@@ -148,7 +153,7 @@ def running(rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None
     sliced = slices.assign(stacked(rows, seeds))
     scanned = scan.accumulate(stacked(sliced, slice_seeds(sliced, slices, scan)), slices.window)
     previous = {f"previous_{name}": F.lag(name).over(slices.window) for name in scan.columns}
-    return scanned.withColumns(previous).where(F.col(slices.order[0]).isNotNull()).drop(SLICE)
+    return scanned.withColumns(previous).where(F.isnotnull(slices.order[0])).drop(SLICE)
 
 
 def final(rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None = None) -> DataFrame:

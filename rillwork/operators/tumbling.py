@@ -24,14 +24,13 @@ def peak_rates(rows: DataFrame, keys: Sequence[str], epoch_s: str, slot_s: int,
     """Roll counts per short slot up into windows: ``cnt``, ``active_slots``, and the earliest fullest slot."""
     if window_s % slot_s:
         raise ValueError(f"a window of {window_s} seconds is not made of whole slots of {slot_s}")
-    slots = rows.groupBy(*keys, window_end_s(epoch_s, slot_s).alias("_slot_end")).agg(F.count("*").alias("_rows"))
-    slot_start = F.col("_slot_end") - slot_s
-    fuller_then_earlier = F.col("_rows") * window_s - F.pmod(slot_start, F.lit(window_s))
-    return slots.groupBy(*keys, event_time(window_end_s(slot_start, window_s)).alias("window_end")).agg(
+    slots = rows.groupBy(*keys, (window_end_s(epoch_s, slot_s) - slot_s).alias("_start")).agg(F.count("*").alias("_rows"))
+    fuller_then_earlier = F.col("_rows") * window_s - F.pmod("_start", F.lit(window_s))
+    return with_window_end(slots, "_start", window_s).groupBy(*keys, "window_end").agg(
         F.sum("_rows").alias("cnt"),
         F.count("*").cast("int").alias("active_slots"),
         F.max("_rows").alias("peak_cnt"),
-        event_time(F.max_by("_slot_end", fuller_then_earlier)).alias("peak_end"),
+        event_time(F.max_by("_start", fuller_then_earlier) + slot_s).alias("peak_end"),
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, window_end_s
+from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, window_end_sql
 from rillwork.operators.scans import Totals, running
 from rillwork.plans.slices import Slices
 
@@ -30,13 +30,21 @@ def with_watermark(
     return scanned.select(*rows.columns, watermark.alias(WATERMARK))
 
 
-def is_late(further_delay_s: int = 0) -> Column:
-    return F.coalesce(F.col("epoch_s") < F.col(WATERMARK) - further_delay_s, F.lit(False))
+def _is_late_sql(further_delay_s: int) -> str:
+    return f"coalesce(epoch_s < {WATERMARK} - {further_delay_s:d}, false)"
 
 
-def misses_window(size_s: int, further_delay_s: int = 0) -> Column:
+def _misses_window_sql(size_s: int, further_delay_s: int) -> str:
+    return f"coalesce({window_end_sql('epoch_s', size_s)} <= {WATERMARK} - {further_delay_s:d}, false)"
+
+
+def is_late() -> Column:
+    return F.expr(_is_late_sql(0))
+
+
+def misses_window(size_s: int) -> Column:
     """Whether the row's tumbling window had closed when it arrived."""
-    return F.coalesce(window_end_s("epoch_s", size_s) <= F.col(WATERMARK) - further_delay_s, F.lit(False))
+    return F.expr(_misses_window_sql(size_s, 0))
 
 
 def late_rows(marked: DataFrame) -> DataFrame:
@@ -47,14 +55,10 @@ def late_rows(marked: DataFrame) -> DataFrame:
 def losses_by_delay(rows: DataFrame, arrival: str, delays_s: Sequence[int]) -> DataFrame:
     """One row per delay, with the numbers of rows that it would lose. All come from a single pass."""
     losses = [
-        F.struct(
-            F.lit(delay_s).cast("int").alias("delay_s"),
-            F.count("*").alias("readings"),
-            F.count_if(is_late(delay_s)).alias("late_rows"),
-            F.count_if(misses_window(TEN_SECONDS, delay_s)).alias("missed_10s"),
-            F.count_if(misses_window(TEN_MINUTES, delay_s)).alias("missed_10m"),
-        )
+        f"""struct({delay_s:d} AS delay_s, count(*) AS readings, count_if({_is_late_sql(delay_s)}) AS late_rows,
+            count_if({_misses_window_sql(TEN_SECONDS, delay_s)}) AS missed_10s,
+            count_if({_misses_window_sql(TEN_MINUTES, delay_s)}) AS missed_10m)"""
         for delay_s in delays_s
     ]
     marked = with_watermark(rows.select(arrival, "epoch_s"), arrival, 0)
-    return marked.agg(F.array(*losses).alias("_losses")).select(F.inline("_losses"))
+    return marked.selectExpr(f"array({', '.join(losses)}) AS losses").select(F.inline("losses"))

@@ -29,7 +29,7 @@ def document_word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Each text lists its words and then its distinct words, so one aggregation gives both counts.
     """
-    listed = documents.select(words(text, " \r\n").alias("_words")).select(
+    listed = documents.select(words(text, also_between="\r\n").alias("_words")).select(
         F.size("_words").alias("_size"), F.posexplode(F.concat("_words", F.array_distinct("_words"))).alias("_place", "word")
     )
     occurs = F.col("_place") < F.col("_size")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join on equally named columns, keeping the left ones."""
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

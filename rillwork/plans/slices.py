@@ -5,29 +5,36 @@ the data. Ordered operators therefore partition by ``(key, slice)``. A sample sh
 more than a fair share of the rows, and where to cut them. Every other key stays whole in slice 0.
 
 The sample only decides where the cuts lie, never what is computed. The cuts are then fixed in the
-plan as literals, so a task that is run again puts every row in the same slice. Their number is
-bounded by the session's shuffle partitions, not by the size of the data.
+plan as constants, so a task that is run again puts every row in the same slice. Both the sample and
+the cuts are bounded by the session's shuffle partitions, whatever the size of the data.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillwork.functions.sql import quoted
+from rillwork.plans.search import array_sql, is_among_sql, look_up
+
 SLICE = "_slice"
 
 MIN_ROWS_SETTING = "spark.rillwork.minSliceRows"
 DEFAULT_MIN_ROWS = 32_768
 
+# Slices are dealt to partitions by hash. Several to a partition even the loads out.
 _SLICES_PER_PARTITION = 8
+_MOST_SLICES = 65_536
 _SAMPLES_PER_SLICE = 32
-_LARGEST_LONG = 2**63 - 1
+_BEFORE_ALL = -(2**63)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -35,23 +42,15 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
-def literal_array(values: list, element_type: str) -> Column:
-    """A long list as one constant, rather than as one expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
-def count_at_most(ascending: Column, size: int, probe: Column) -> Column:
-    """How many elements of a sorted array are at most ``probe``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(size.bit_length()))]).cast("array<int>")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.try_element_at(ascending, found + stride) <= probe, found + stride).otherwise(found),
-    )
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+def _every_nth_of_each_key(sample: np.ndarray, stride: int) -> list[tuple[int, ...]]:
+    """From rows of ``(key hash, order values...)``, those that follow a multiple of ``stride`` others of their key."""
+    ordered = sample[np.lexsort(sample.T[::-1])]
+    place = np.arange(len(ordered)) - np.searchsorted(ordered[:, 0], ordered[:, 0])
+    return sorted(set(map(tuple, ordered[(place > 0) & (place % stride == 0)].tolist())))
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ class Slices:
     """Where the hot keys of a table are cut.
 
     ``cuts`` holds ``(key hash, order values...)`` for the first row of every slice but a key's
-    first. Two keys with the same hash are merely cut at the same places.
+    first, ascending. Two keys with the same hash are merely cut at the same places.
     """
 
     keys: tuple[str, ...]
@@ -73,101 +72,88 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
-        min_rows: int | None = None,
+        min_rows: int = 0,
     ) -> Slices:
         """Sample ``rows`` and choose the cuts. ``order`` names integer columns without nulls.
 
-        ``row_count`` saves a counting pass; a close upper bound will do.
+        ``row_count`` saves a counting pass; a close upper bound will do. ``min_rows`` asks for larger slices.
         """
         for name in order:
             if not isinstance(rows.schema[name].dataType, T.IntegralType):
                 raise TypeError(f"order column {name!r} must be an integer; convert times with unix_micros")
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
-        most_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(min_rows or min_slice_rows(spark), math.ceil(row_count / most_slices))
+        most_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES)
+        slice_rows = max(min_rows, min_slice_rows(spark), math.ceil(row_count / most_slices))
         if row_count <= slice_rows:
             return cls(tuple(keys), tuple(order))
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(_key_hash(keys).alias("_hash"), *order).sample(stride / slice_rows, seed=0)
-        place = F.row_number().over(Window.partitionBy("_hash").orderBy(*order)) - 1
-        chosen = sample.withColumn("_place", place).where(f"_place > 0 AND _place % {stride} = 0").drop("_place")
-        return cls(tuple(keys), tuple(order), tuple(sorted({tuple(cut) for cut in chosen.collect()})))
+        positions = [_key_hash_sql(keys), *[f"bigint({quoted(name)})" for name in order]]
+        sample = rows.sample(stride / slice_rows, seed=0).selectExpr(*positions).toArrow()
+        if any(column.null_count for column in sample.columns):
+            raise ValueError(f"the order columns {list(order)} hold nulls")
+        cuts = _every_nth_of_each_key(np.column_stack([column.to_numpy() for column in sample.columns]), stride)
+        return cls(tuple(keys), tuple(order), tuple(cuts))
 
     @property
     def groups(self) -> list[str]:
         """The columns that identify one slice of one key."""
         return [*self.keys, SLICE]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of one slice, in order. Rows with a null order come first."""
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
-    @property
-    def whole_slice(self) -> WindowSpec:
-        return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    @property
+    @cached_property
     def across(self) -> WindowSpec:
-        """The slices of one key, in order; meant for tables with one row per slice."""
+        """The slices of one key, in order; only for tables with one row per slice."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-    @property
-    def whole_key(self) -> WindowSpec:
-        return self.across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    @property
+    @cached_property
     def is_cut(self) -> Column:
         """Whether the row's key has more than one slice."""
-        hashes = sorted({cut[0] for cut in self.cuts})
-        return _key_hash(self.keys).isin(hashes) if hashes else F.lit(False)
+        return F.expr(self._is_cut_sql)
 
     @property
-    def most_per_key(self) -> int:
-        return max((number for number, _ in self._starts()), default=0) + 1
+    def is_near_cut(self) -> Column:
+        """Holds at least for the rows that share their key and first order value with a cut."""
+        return self.is_cut & F.expr(is_among_sql(quoted(self.order[0]), [cut[1] for cut in self.cuts]))
 
-    @property
+    @cached_property
     def last(self) -> Column:
         """The number of the last slice of the row's key."""
-        return self._number([F.lit(_LARGEST_LONG)] * len(self.order))
+        hashes, counts = list(self._cuts_per_key), list(self._cuts_per_key.values())
+        place = f"int(array_position({array_sql(hashes, 'bigint')}, {_key_hash_sql(self.keys)})) - 1"
+        return F.expr(f"if({self._is_cut_sql}, get({array_sql(counts, 'int')}, {place}), 0)")
 
     @property
-    def is_at_cut(self) -> Column:
-        """Whether the row's key has a cut at the row's value of the first order column."""
-        value = F.col(self.order[0])
-        end_of_value = [value, *[F.lit(_LARGEST_LONG)] * (len(self.order) - 1)]
-        return self._look_up([start[1] for _, start in self._starts()], "bigint", end_of_value) == value
+    def most_per_key(self) -> int:
+        return max(self._cuts_per_key.values(), default=0) + 1
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, counted from 0 within each key."""
-        return rows.withColumn(SLICE, self._number([F.col(name) for name in self.order]))
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        starts, numbers = [], [0]
+        for cut in self.cuts:
+            if not starts or starts[-1][0] != cut[0]:
+                starts.append((cut[0], *[_BEFORE_ALL] * len(self.order)))
+                numbers.append(0)
+            starts.append(cut)
+            numbers.append(numbers[-1] + 1)
+        position = [_key_hash_sql(self.keys), *[f"coalesce({quoted(name)}, {_BEFORE_ALL}L)" for name in self.order]]
+        return look_up(rows, SLICE, position, starts, "bigint", numbers, only_if=self._is_cut_sql)
 
     def spread(self, per_key: DataFrame) -> DataFrame:
         """Repeat each key's row once per slice, ready for a join on ``groups`` that has no hot key."""
         return per_key.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self.last)))
 
-    def _starts(self) -> list[tuple[int, tuple[int | None, ...]]]:
-        """Number and starting point of every slice of the cut keys, ascending."""
-        starts: list[tuple[int, tuple[int | None, ...]]] = []
-        for cut in self.cuts:
-            if not starts or starts[-1][1][0] != cut[0]:
-                starts.append((0, (cut[0], *[None] * len(self.order))))
-            starts.append((starts[-1][0] + 1, cut))
-        return starts
+    @cached_property
+    def _cuts_per_key(self) -> Counter:
+        return Counter(cut[0] for cut in self.cuts)
 
-    def _number(self, position: list[Column]) -> Column:
-        if not self.cuts:
-            return F.lit(0)
-        return F.coalesce(self._look_up([number for number, _ in self._starts()], "int", position), F.lit(0))
-
-    def _look_up(self, per_slice: list, element_type: str, position: list[Column]) -> Column:
-        """The entry of ``per_slice`` for the slice that holds ``position``; null for uncut keys."""
-        fields = [f"f{index}" for index in range(len(self.order) + 1)]
-        starts = [dict(zip(fields, start)) for _, start in self._starts()]
-        ascending = literal_array(starts, f"struct<{','.join(f'{field}:bigint' for field in fields)}>")
-        parts = [_key_hash(self.keys), *position]
-        probe = F.struct(*[part.cast("bigint").alias(field) for field, part in zip(fields, parts)])
-        found = count_at_most(ascending, len(starts), probe)
-        return F.when(self.is_cut, F.get(literal_array(per_slice, element_type), found - 1))
+    @cached_property
+    def _is_cut_sql(self) -> str:
+        return is_among_sql(_key_hash_sql(self.keys), self._cuts_per_key)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillwork.functions.text import decode_utf8
 from rillwork.jobs import topics as jobs
@@ -73,7 +72,7 @@ def relayed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last count published for each sensor and 10-minute window."""
     records = table_path(data_dir, "topic_messages")
     published = jobs.relay_window_counts(spark, scratch_path(spark, "relay"), "readings", "window_counts", records=records)
-    return published.select("topic", decode_utf8("msg_key").alias("msg_key"), decode_utf8(F.col("msg_value")).alias("message"))
+    return published.select("topic", decode_utf8("msg_key").alias("msg_key"), decode_utf8("msg_value").alias("message"))
 
 
 RELAYED_WINDOW_COUNTS_SQL = f"""

@@ -245,8 +245,7 @@ class StreamJob:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as a stream takes to start."""
-    chosen = spark.conf.getAll
-    missing = {name: value for name, value in settings.items() if name not in chosen}
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     for name, value in missing.items():
         spark.conf.set(name, value)
     try:
