@@ -35,7 +35,7 @@ from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
 from rillwork.plans.slices import SLICE, Slices
 from rillwork.session import scratch_path
-from rillwork.sinks.tables import Table
+from rillwork.sinks.tables import BATCH, Table, Version
 
 STATE = "state"
 RESULTS = "results"
@@ -217,7 +217,7 @@ def _relay(hot: DataFrame, slices: Slices, exits: Callable[[DataFrame], DataFram
     for turn in range(turns):
         rows = stacked(hot.where(F.col(SLICE) == turn), carried)
         entries.append(_entering_next(exits(rows)).where(F.col(SLICE) <= slices.last), turn)
-        carried = entries.read_batch(turn)
+        carried = entries.read_version(Version(turn, BATCH))
     return entries.read()
 
 

@@ -13,6 +13,7 @@ from rillwork.sinks.tables import SNAPSHOT, Table, Version
 _DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -39,6 +40,8 @@ class CsvTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if len(self.schema) < 2:
+            raise ValueError("a CSV table needs two columns: with one, a null is a blank line, which readers skip")
 
     def check(self, rows: DataFrame) -> None:
         found, declared = rows.schema.simpleString(), self.schema.simpleString()
@@ -75,7 +78,9 @@ class CsvTable(Table):
         return super()._publish(rows, version)
 
     def _save(self, rows: DataFrame, location: str) -> None:
-        rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+        # A line that would start with the comment character is quoted. Readers drop an unquoted
+        # byte order mark at the start of a file, so that is the character to protect.
+        rows.write.options(**_DIALECT, comment="\ufeff", maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
 
     def _load(self, locations: list[str]) -> DataFrame:
         # Spark reads whatever equals nullValue as null, even when quoted. A value that no field

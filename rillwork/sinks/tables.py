@@ -1,7 +1,7 @@
 """Stored tables that a retried or resumed job can write again without doubling anything.
 
 A table is a folder of numbered, immutable versions. ``batch=N`` adds to what came before, and
-``snapshot=N`` replaces it. Writing a version that exists does nothing, and a job can read a table
+``snapshot=N`` replaces it all, a batch of that number included. Writing a version that exists does nothing, and a job can read a table
 as it stood before its own version. Together these make every micro-batch safe to repeat.
 """
 
@@ -75,8 +75,8 @@ class Table:
         versions = self.current(before)
         return self._load([self.folder.location(version.name) for version in versions]) if versions else None
 
-    def read_batch(self, number: int) -> DataFrame:
-        return self._load([self.folder.location(Version(number, BATCH).name)])
+    def read_version(self, version: Version) -> DataFrame:
+        return self._load([self.folder.location(version.name)])
 
     def read_batches(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Appended rows, each with the number of its ``batch``."""
@@ -117,15 +117,21 @@ class KeyedTable:
         return self._table.next_number()
 
     def upsert(self, rows: DataFrame, number: int, removed: str | None = None) -> bool:
-        """Store ``rows`` as version ``number``. A row whose ``removed`` column is true deletes its key."""
+        """Store ``rows`` as version ``number``. A row whose ``removed`` column is true deletes its key.
+
+        ``rows`` is computed once, or not at all if that version exists; the result tells which.
+        """
         if any(version.number == number for version in self._table.versions()):
             return False
         self._table.folder.publish_json(_KEYS_FILE, {"keys": self.keys})
         changes = rows.withColumnRenamed(removed, _REMOVED) if removed else rows.withColumn(_REMOVED, F.lit(False))
         earlier = self._table.current(before=number)
-        if 0 < len(earlier) < self.compact_every:
-            return self._table.append(changes, number)
-        return self._table.replace(self._overlay(self._resolve(earlier), changes), number)
+        if not earlier:
+            return self._table.replace(changes.where(f"NOT {_REMOVED}"), number)
+        self._table.append(changes, number)
+        if len(earlier) >= self.compact_every:
+            self._table.replace(self._resolve([*earlier, Version(number, BATCH)]), number)
+        return True
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table's rows, or None if nothing has been written."""
@@ -141,16 +147,13 @@ class KeyedTable:
         if not versions:
             return None
         snapshot, *batches = versions
-        rows = self._table.read(before=snapshot.number + 1)
+        rows = self._table.read_version(snapshot)
         if not batches:
             return rows
         newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        changes = self._table.read_batches(batches).withColumn("_age", newest).where("_age = 1")
-        return self._overlay(rows, changes.drop("_age", BATCH))
-
-    def _overlay(self, rows: DataFrame | None, changes: DataFrame) -> DataFrame:
-        untouched = None if rows is None else join_on(rows, changes.select(*self.keys), self.keys, "anti")
-        return stacked(untouched, changes.where(~F.col(_REMOVED)))
+        changes = self._table.read_batches(batches)
+        untouched = join_on(rows, changes.select(*self.keys), self.keys, "anti")
+        return stacked(untouched, changes.withColumn("_age", newest).where(f"_age = 1 AND NOT {_REMOVED}").drop("_age", BATCH))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

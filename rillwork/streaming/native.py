@@ -1,6 +1,7 @@
 """Streams whose state Spark keeps itself.
 
 Built-in aggregates combine on each executor before the shuffle, so a hot key costs them nothing.
+That state advances when a batch's rows are computed, which therefore has to happen exactly once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,12 @@ from rillwork.sinks.tables import KeyedTable, Table
 from rillwork.streaming.runner import MicroBatch, StreamJob
 
 
+def _store(batch: MicroBatch, write: Callable[[DataFrame, int], bool], rows: DataFrame) -> None:
+    """Write a batch's rows. If an earlier attempt did, they are still computed, for the state's sake."""
+    if not write(rows, batch.number):
+        rows.write.format("noop").mode("append").save()
+
+
 def append_files(job: StreamJob, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream without state to Parquet files, exactly once, and return them."""
     path = job.folder.location(name)
@@ -36,7 +43,7 @@ def fan_out(job: StreamJob, stream: DataFrame, branches: dict[str, Callable[[Dat
 
 def keep_up_to_date(job: StreamJob, aggregated: DataFrame, target: KeyedTable) -> None:
     """Upsert the groups that each batch changes into a table keyed like the aggregation."""
-    job.run(aggregated, lambda batch, rows: batch.upsert(target, rows), output_mode="update", stateful=True)
+    job.run(aggregated, lambda batch, rows: _store(batch, target.upsert, rows), output_mode="update")
 
 
 def append_first_copies(job: StreamJob, stream: DataFrame, order: str, target: Table) -> None:
@@ -50,7 +57,7 @@ def append_first_copies(job: StreamJob, stream: DataFrame, order: str, target: T
         F.min(order).alias(order), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     )
     firsts = groups.where("_is_new").select(*stream.columns)
-    job.run(firsts, lambda batch, rows: batch.append(target, rows), output_mode="update", stateful=True)
+    job.run(firsts, lambda batch, rows: _store(batch, target.append, rows), output_mode="update")
 
 
 def append_closed_windows(
@@ -75,14 +82,14 @@ def append_closed_windows(
     aggregated = aggregated.agg(*[measure.alias(name) for name, measure in measures.items()])
 
     def deliver(batch: MicroBatch, windows: DataFrame) -> None:
-        batch.append(target, finish(windows.select(*keys, F.col("window.end").alias("window_end"), *measures)))
+        _store(batch, target.append, finish(windows.select(*keys, F.col("window.end").alias("window_end"), *measures)))
 
     def closing(batch: MicroBatch) -> None:
         still_open = batch.spark.read.format("statestore").load(job.checkpoint)
         values = F.col("value").cast(aggregated.select(*measures).schema.toNullable())
         deliver(batch, still_open.select("key.*", values.alias("value")).select(*keys, "window", "value.*"))
 
-    job.run(aggregated, deliver, stateful=True, closing=closing if end_of_input else None)
+    job.run(aggregated, deliver, closing=closing if end_of_input else None)
 
 
 def deliver_changes(job: StreamJob, result: DataFrame, target: Table, keys: Sequence[str] = ()) -> None:
@@ -96,7 +103,7 @@ def deliver_changes(job: StreamJob, result: DataFrame, target: Table, keys: Sequ
     def flagged(rows: DataFrame, is_add: bool) -> DataFrame:
         return rows.select(F.lit(2 if is_add else 1).alias("step"), F.lit(is_add).alias("is_add"), "*")
 
-    def difference(batch: MicroBatch, old: DataFrame | None, new: DataFrame) -> None:
+    def append_difference(batch: MicroBatch, old: DataFrame | None, new: DataFrame) -> None:
         if old is None:
             batch.append(target, flagged(new, True))
         else:
@@ -105,19 +112,21 @@ def deliver_changes(job: StreamJob, result: DataFrame, target: Table, keys: Sequ
 
     def on_update(batch: MicroBatch, rows: DataFrame) -> None:
         state = job.keyed_state("result", keys)
-        difference(batch, batch.look_up(state, rows), rows)
+        batch.keep(rows).count()
+        append_difference(batch, batch.look_up(state, rows), rows)
         batch.upsert(state, rows)
 
     def on_complete(batch: MicroBatch, rows: DataFrame) -> None:
-        difference(batch, batch.stored(job.state("result")), rows)
-        batch.replace(job.state("result"), rows)
+        state = job.state("result")
+        _store(batch, state.replace, rows)
+        append_difference(batch, batch.stored(state), state.read())
 
     if keys:
-        job.run(result, on_update, output_mode="update", stateful=True)
+        job.run(result, on_update, output_mode="update")
         return
     try:
-        job.run(result, lambda batch, rows: difference(batch, None, rows), stateful=True)
+        job.run(result, lambda batch, rows: _store(batch, target.append, flagged(rows, True)))
     except AnalysisException as refusal:
         if not (refusal.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
             raise
-        job.run(result, on_complete, output_mode="complete", stateful=True)
+        job.run(result, on_complete, output_mode="complete")

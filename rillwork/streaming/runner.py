@@ -172,10 +172,9 @@ class StreamJob:
         stream: DataFrame,
         step: Step,
         output_mode: str = "append",
-        stateful: bool = False,
         closing: Callable[[MicroBatch], None] | None = None,
     ) -> None:
-        """Call ``step`` for every micro-batch. ``stateful`` says that the stream uses Spark's own state.
+        """Call ``step`` for every micro-batch.
 
         ``closing`` declares that the input is complete once what has arrived is processed. It runs
         as a last batch, to release what was waiting, and later input is refused. A job that keeps
@@ -188,9 +187,6 @@ class StreamJob:
                 if self._own.has(_CLOSED_FILE):
                     raise StreamClosed(f"the input of {self.folder.path} was declared complete; start a new run")
                 with self._batch(rows.sparkSession, number) as batch:
-                    if stateful:
-                        # State is committed by computing the batch, which a repeated step may skip.
-                        batch.keep(rows).count()
                     step(batch, rows)
             except Exception as failure:
                 failures.append(failure)
