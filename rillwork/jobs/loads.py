@@ -11,7 +11,7 @@ from rillwork.functions.times import event_time_or_null
 from rillwork.operators.parsing import OK, accepted, check_lines, rejected
 from rillwork.operators.readings import identified
 from rillwork.plans.joins import join_on
-from rillwork.plans.lineage import cached
+from rillwork.plans.lineage import cached, saved
 from rillwork.plans.parallelism import spread_small
 from rillwork.plans.slices import Slices
 from rillwork.sinks.csv import CsvTable
@@ -78,7 +78,8 @@ def load_clean_files(spark: SparkSession, source: str, output: str, input_format
             F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
         )
         due, earlier = files.where("bad_lines = 0").select("file_name"), loaded_rows()
-        due = due if earlier is None else due.join(earlier, "file_name", "anti")
+        # Once stored, its size is known: Spark broadcasts a short list, and shuffles by slice otherwise.
+        due = saved(due if earlier is None else due.join(earlier, "file_name", "anti"), "files")
         if earlier is None or not due.isEmpty():
             slices = Slices.plan(checked, ["file_name"], ["line_id"])
             clean = join_on(slices.assign(checked), slices.spread(due), slices.groups, "semi")

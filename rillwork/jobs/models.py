@@ -12,8 +12,9 @@ from rillwork.sources.tables import READINGS, read_parquet
 
 
 def _examples(spark: SparkSession, source: str, lags: int) -> DataFrame:
-    readings = timed(measured(read_parquet(spark, source, READINGS)))
-    return with_history(readings, Slices.plan(readings, ["id"], ["epoch_s", "seq"]), "temperature", lags)
+    stored = read_parquet(spark, source, READINGS)
+    readings = timed(measured(stored))
+    return with_history(readings, Slices.plan(readings, ["id"], ["epoch_s", "seq"], stored.count()), "temperature", lags)
 
 
 def _predictions(examples: DataFrame, model: Model) -> DataFrame:

@@ -144,7 +144,7 @@ def window_readings(
         progress.batch.append(job.table("moving_mean"), means.select(*columns))
 
     def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
-        deliver(Progress.advance(batch, batch.spark.table(VIEW).drop("ts"), "line_id", delay_s, check_order=False).kept())
+        deliver(Progress.advance(batch, batch.spark.table(VIEW).drop("ts"), "line_id", delay_s, check_order=False))
 
     closing = (lambda batch: deliver(Progress.end(batch, "line_id"))) if end_of_input else None
     _run(job, source, input_format, strict, step, ordered=True, shape=with_event_time, closing=closing)

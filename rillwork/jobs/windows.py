@@ -16,7 +16,7 @@ from rillwork.jobs.readings import stream_readings
 from rillwork.operators.ranking import top_k
 from rillwork.operators.readings import measured, timed, with_event_time
 from rillwork.operators.tumbling import tumble, with_window_end
-from rillwork.operators.watermarks import late_rows, misses_window, with_watermark
+from rillwork.operators.watermarks import Arrivals, with_missed_windows
 from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
 from rillwork.sinks.tables import KeyedTable
@@ -40,7 +40,7 @@ def _deliver_means(
 
     job.run(
         timed(stream_readings(job, source)),
-        lambda batch, readings: deliver(Progress.advance(batch, readings, "seq", delay_s).kept()),
+        lambda batch, readings: deliver(Progress.advance(batch, readings, "seq", delay_s)),
         closing=(lambda batch: deliver(Progress.end(batch, "seq"))) if end_of_input else None,
     )
     return job.table("means").read()
@@ -78,7 +78,7 @@ def collect_late(spark: SparkSession, source: str, output: str, delay_s: int = 1
     job = StreamJob(spark, output, "collect_late", pace, source=source, delay_s=delay_s)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.append(job.table("late"), late_rows(Progress.advance(batch, readings, "seq", delay_s).arrived))
+        batch.append(job.table("late"), with_missed_windows(Progress.advance(batch, readings, "seq", delay_s).arrivals.late))
 
     job.run(timed(stream_readings(job, source)).drop("temperature"), step)
     return job.table("late").read()
@@ -86,11 +86,11 @@ def collect_late(spark: SparkSession, source: str, output: str, delay_s: int = 1
 
 def count_on_time(spark: SparkSession, source: str, output: str, size_s: int = TEN_MINUTES, delay_s: int = 1) -> DataFrame:
     """Write the window counts that a stream delivers from stored readings, as a table that can be repaired."""
-    marked = with_watermark(timed(read_parquet(spark, source, READINGS)).drop("temperature"), "seq", delay_s)
-    counted = with_window_end(marked.where(~misses_window(size_s)), "epoch_s", size_s)
     counts = KeyedTable(spark, output, WINDOW)
     if counts.exists():
         raise FileExistsError(f"{output} already holds counts")
+    arrivals = Arrivals(timed(read_parquet(spark, source, READINGS)).drop("temperature"), "seq", delay_s)
+    counted = with_window_end(arrivals.in_open_windows(size_s), "epoch_s", size_s)
     counts.upsert(counted.groupBy(*WINDOW).agg(F.count("*").alias("cnt")), 0)
     return counts.read()
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import SUMMANDS, UNFILLED, mean_of, rankable, summands, total_of
 from rillwork.functions.sql import quoted
 from rillwork.operators.scans import Latest, Scanner, TopTwo, Totals, sums
-from rillwork.plans.slices import Slices
+from rillwork.plans.joins import stacked
+from rillwork.plans.slices import SLICE, Slices
 
 # A reading this close to the mean doesn't count as changing it.
 MEAN_TOLERANCE = 1e-9
@@ -36,11 +37,19 @@ def to_changelog(
 ) -> DataFrame:
     """The changelog of any updating result.
 
-    Each row of ``updates`` gives its key's new result rows as ``results``, an array of structs.
+    Each row of ``updates`` gives its key's new result rows as ``results``, a non-null array of structs.
     They replace the key's previous ones. If nothing changed, nothing is emitted unless asked for.
     """
-    current = updates.select(*slices.keys, *slices.order, results.alias("results"))
-    steps = scanner.running(current, slices, Latest("results"))
+    sliced = updates if SLICE in updates.columns else slices.assign(updates)
+    neighbours = {
+        "previous_results": F.lag("results").over(slices.window),
+        "_closes": F.lead(F.lit(False), 1, True).over(slices.window),
+    }
+    paired = scanner.keep(sliced.select(*slices.groups, *slices.order, results.alias("results")).withColumns(neighbours))
+    # Only a slice's first row has its predecessor elsewhere: in the last row of a slice, or in the state.
+    edges = paired.withColumn("_opens", F.isnull("previous_results")).where("_opens OR _closes")
+    openers = scanner.running(edges.drop("previous_results", SLICE), slices.uncut, Latest("results")).where("_opens")
+    steps = stacked(paired.where("previous_results IS NOT NULL"), openers)
     if not emit_unchanged:
         steps = steps.where("results IS DISTINCT FROM previous_results")
     return _changes(steps, slices, "coalesce(previous_results, array())", "results")
@@ -65,8 +74,8 @@ def mean_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scann
     values = rows.select(*slices.keys, *slices.order, F.col(value).alias("_value")).withColumns(summands("_value"))
     scanned = scanner.running(values.where("numbers > 0"), slices, sums(*SUMMANDS))
     moves = F.coalesce(F.abs(F.col("_value") - mean_of("previous_")) > MEAN_TOLERANCE, F.lit(True))
-    updates = scanner.keep(scanned.where(moves).select(*slices.keys, *slices.order, mean_of().alias(name)))
-    return to_changelog(updates, slices, F.array(F.struct(name)), emit_unchanged=True, scanner=scanner)
+    results = F.array(F.struct(mean_of().alias(name)))
+    return to_changelog(scanned.where(moves), slices, results, emit_unchanged=True, scanner=scanner)
 
 
 def top_two_changelog(

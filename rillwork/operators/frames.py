@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import SUMMANDS, finite_or_null, mean_of, summands
+from rillwork.functions.sql import quoted
+from rillwork.functions.times import window_end_sql
 from rillwork.operators.ranking import top_k
 from rillwork.operators.scans import hand_on, slice_seeds, so_far, sums
 from rillwork.plans.joins import join_on, stacked
@@ -118,29 +120,35 @@ def moving_mean_by_time(
 ) -> DataFrame:
     """Add ``cnt`` and ``mean`` over the key's rows from ``preceding`` time units back to the row's time.
 
-    Both ends are included. Rows are first reduced to one tally per key and time, so a frame costs
-    the same however dense the key is. Those tallies are framed in blocks of time and joined back
-    slice by slice. ``history`` is the ``tally_per_time`` of times before all of ``rows``.
+    Both ends are included. ``history`` is the ``tally_per_time`` of times before all of ``rows``.
     """
     keys, time = slices.keys, slices.order[0]
-    sliced = slices.assign(rows)
-    tallies = (
-        tallied(sliced, value)
-        .groupBy(*keys, time)
-        .agg(*[F.sum(name).alias(name) for name in TALLY.columns], F.min(SLICE).alias("_from"), F.max(SLICE).alias("_to"))
-    )
+    earlier = None if history is None else history.withColumn(CONTEXT, F.lit(True))
+    tallies = stacked(tallied(rows, value).withColumn(CONTEXT, F.lit(False)), earlier)
+    whole = _framed(tallies.where(~slices.is_cut), keys, time, preceding).where(f"NOT {CONTEXT}")
+    cut = _framed_in_blocks(tallies.where(slices.is_cut), slices, preceding) if slices.cuts else None
+    return stacked(whole, cut).select(*rows.columns, "cnt", mean_of().alias("mean"))
+
+
+def _framed(tallies: DataFrame, groups: Sequence[str], time: str, preceding: int) -> DataFrame:
+    frame = Window.partitionBy(*groups).orderBy(time).rangeBetween(-preceding, 0)
+    return tallies.withColumns({name: F.sum(name).over(frame) for name in TALLY.columns})
 
-    def block(moment: Column) -> Column:
-        return moment - F.pmod(moment, F.lit(_BLOCK_IN_FRAMES * (preceding + 1)))
-
-    home = block(F.col(time))
-    needed_in = F.array_distinct(F.array(home, block(F.col(time) + preceding)))
-    frame = Window.partitionBy(*keys, "_block").orderBy(time).rangeBetween(-preceding, 0)
-    answers = (
-        stacked(tallies, history)
-        .withColumn("_block", F.explode(needed_in))
-        .withColumns({name: F.sum(name).over(frame) for name in TALLY.columns})
-        .where((F.col("_block") == home) & F.col("_from").isNotNull())
-        .select(*keys, time, "cnt", mean_of().alias("mean"), F.explode(F.sequence("_from", "_to")).alias(SLICE))
+
+def _framed_in_blocks(tallies: DataFrame, slices: Slices, preceding: int) -> DataFrame:
+    """The frames of hot keys, where a single frame may hold more rows than a task should.
+
+    Rows are first reduced to one tally per time, so a frame costs the same however dense the key
+    is. Those tallies are framed in overlapping blocks of time, and joined back slice by slice.
+    """
+    keys, time = slices.keys, slices.order[0]
+    sliced = slices.assign(tallies)
+    per_time = sliced.groupBy(*keys, time).agg(
+        *[F.sum(name).alias(name) for name in TALLY.columns], F.expr(f"sequence(min({SLICE}), max({SLICE})) AS _slices")
     )
-    return join_on(sliced, answers, [*slices.groups, time]).drop(SLICE)
+    size = _BLOCK_IN_FRAMES * (preceding + 1)
+    home, furthest = window_end_sql(quoted(time), size), window_end_sql(f"({quoted(time)} + {preceding:d})", size)
+    in_blocks = per_time.selectExpr("*", f"explode(array_distinct(array({home}, {furthest}))) AS _block")
+    framed = _framed(in_blocks, [*keys, "_block"], time, preceding).where(f"_block = {home}")
+    answers = framed.select(*keys, time, *TALLY.columns, F.explode("_slices").alias(SLICE))
+    return join_on(sliced.where(f"NOT {CONTEXT}").drop(*TALLY.columns), answers, [*slices.groups, time])

@@ -148,12 +148,13 @@ def slice_seeds(sliced: DataFrame, slices: Slices, scan: Scan) -> DataFrame | No
 def running(rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None = None) -> DataFrame:
     """Every row with the state after it, and the state before it in ``previous_<column>``.
 
-    ``seeds`` holds the state that keys start from, at most one row each.
+    ``seeds`` holds the state that keys start from, at most one row each. The rows keep their slice
+    number, so a further step over ``slices.window`` needs no shuffle.
     """
     sliced = slices.assign(stacked(rows, seeds))
     scanned = scan.accumulate(stacked(sliced, slice_seeds(sliced, slices, scan)), slices.window)
     previous = {f"previous_{name}": F.lag(name).over(slices.window) for name in scan.columns}
-    return scanned.withColumns(previous).where(F.isnotnull(slices.order[0])).drop(SLICE)
+    return scanned.withColumns(previous).where(F.isnotnull(slices.order[0]))
 
 
 def final(rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None = None) -> DataFrame:

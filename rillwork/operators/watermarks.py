@@ -1,30 +1,37 @@
 """A watermark for every row, so that what is late doesn't depend on how the stream was batched.
 
 A row's watermark is the largest time among the rows that arrived before it, of any key, minus the
-tolerated delay. The first row has none and is never late.
+tolerated delay. The first row has none and is never late. Rows have their time in ``epoch_s``, and
+a unique integer column gives their order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
 from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, window_end_sql
 from rillwork.operators.scans import Totals, running
+from rillwork.plans.joins import stacked
+from rillwork.plans.lineage import saved
 from rillwork.plans.slices import Slices
 
 WATERMARK = "watermark_s"
 
+# Three weeks of seconds, which take about 50 MB as a broadcast table.
+MAX_BROADCAST_TIMES_SETTING = "spark.rillwork.maxBroadcastTimes"
+_DEFAULT_MAX_BROADCAST_TIMES = 2_000_000
 
-def with_watermark(
-    rows: DataFrame, arrival: str, delay_s: int, latest_s: int | None = None, row_count: int | None = None
-) -> DataFrame:
-    """Add ``watermark_s`` to rows with an ``epoch_s``. ``latest_s`` is the largest time before them."""
+
+def with_watermark(rows: DataFrame, arrival: str, delay_s: int, latest_s: int | None = None) -> DataFrame:
+    """Add ``watermark_s`` to every row. ``latest_s`` is the largest time before all of them."""
     if delay_s < 0:
         raise ValueError(f"the delay can't be negative: {delay_s}")
-    slices = Slices.plan(rows, [], [arrival], row_count)
+    slices = Slices.plan(rows, [], [arrival])
     scanned = running(rows.withColumn("latest", F.col("epoch_s")), slices, Totals(latest=F.max))
     watermark = F.greatest("previous_latest", F.lit(latest_s).cast("bigint")) - delay_s
     return scanned.select(*rows.columns, watermark.alias(WATERMARK))
@@ -47,18 +54,95 @@ def misses_window(size_s: int) -> Column:
     return F.expr(_misses_window_sql(size_s, 0))
 
 
-def late_rows(marked: DataFrame) -> DataFrame:
-    missed = {"missed_10s": misses_window(TEN_SECONDS), "missed_10m": misses_window(TEN_MINUTES)}
-    return marked.where(is_late()).withColumns(missed)
+def distinct_times() -> Column:
+    """The aggregate that ``Arrivals`` needs to know of its rows."""
+    return F.approx_count_distinct("epoch_s")
+
+
+class Arrivals:
+    """Rows told apart into ``on_time`` and ``late``, if possible without sorting them by arrival.
+
+    A row is late exactly if some row more than the delay ahead of it arrived earlier. So it is
+    enough to know when each second was first overtaken. While there are few enough distinct
+    seconds, that table is broadcast, and only the late rows are sorted to find their watermarks.
+    Otherwise all rows are. ``keep`` holds on to a result that is read several times.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: str,
+        delay_s: int,
+        latest_s: int | None = None,
+        times: int | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: saved(rows, "arrivals"),
+    ):
+        if delay_s < 0:
+            raise ValueError(f"the delay can't be negative: {delay_s}")
+        self.rows, self.arrival, self.delay_s, self.latest_s, self._keep = rows, arrival, delay_s, latest_s, keep
+        times = rows.agg(distinct_times()).collect()[0][0] if times is None else times
+        limit = rows.sparkSession.conf.get(MAX_BROADCAST_TIMES_SETTING, str(_DEFAULT_MAX_BROADCAST_TIMES))
+        self._has_few_times = times <= int(limit)
+
+    @cached_property
+    def on_time(self) -> DataFrame:
+        if self._has_few_times:
+            return self._looked_up.where(f"NOT {self._is_overtaken_sql}").select(*self.rows.columns)
+        return self._all_marked.where(~is_late()).drop(WATERMARK)
+
+    @cached_property
+    def late(self) -> DataFrame:
+        """The late rows, with their ``watermark_s``."""
+        if not self._has_few_times:
+            return self._all_marked.where(is_late())
+        # Only the first row of a second can move the watermark, and only if it is on time.
+        firsts = self._seconds.withColumnRenamed("_first", self.arrival)
+        movers = firsts.where(f"NOT {self._is_overtaken_sql}")
+        behind = self._looked_up.where(self._is_overtaken_sql)
+        relevant = self._keep(stacked(behind, movers).select(*self.rows.columns))
+        return with_watermark(relevant, self.arrival, self.delay_s, self.latest_s).where(is_late())
+
+    def in_open_windows(self, size_s: int) -> DataFrame:
+        """The rows whose tumbling window had not closed when they arrived."""
+        return stacked(self.on_time, self.late.where(~misses_window(size_s)).drop(WATERMARK))
+
+    @cached_property
+    def _all_marked(self) -> DataFrame:
+        return self._keep(with_watermark(self.rows, self.arrival, self.delay_s, self.latest_s))
+
+    @cached_property
+    def _seconds(self) -> DataFrame:
+        firsts = self.rows.groupBy("epoch_s").agg(F.min(self.arrival).alias("_first"))
+        ahead = Window.orderBy(F.desc("epoch_s")).rangeBetween(Window.unboundedPreceding, -self.delay_s - 1)
+        return self._keep(firsts.withColumn("_overtaken_at", F.min("_first").over(ahead)))
+
+    @cached_property
+    def _looked_up(self) -> DataFrame:
+        return self.rows.join(F.broadcast(self._seconds.drop("_first")), "epoch_s")
+
+    @property
+    def _is_overtaken_sql(self) -> str:
+        by_earlier_rows = "false" if self.latest_s is None else f"epoch_s < {self.latest_s - self.delay_s:d}"
+        return f"(coalesce({quoted(self.arrival)} > _overtaken_at, false) OR {by_earlier_rows})"
+
+
+def with_missed_windows(late: DataFrame) -> DataFrame:
+    return late.withColumns({"missed_10s": misses_window(TEN_SECONDS), "missed_10m": misses_window(TEN_MINUTES)})
 
 
 def losses_by_delay(rows: DataFrame, arrival: str, delays_s: Sequence[int]) -> DataFrame:
-    """One row per delay, with the numbers of rows that it would lose. All come from a single pass."""
+    """One row per delay, with the numbers of rows that it would lose.
+
+    Whatever some delay loses is late under the smallest, so one pass over those rows gives all.
+    """
+    count, times = rows.agg(F.count("*"), distinct_times()).collect()[0]
+    smallest = min(delays_s)
     losses = [
-        f"""struct({delay_s:d} AS delay_s, count(*) AS readings, count_if({_is_late_sql(delay_s)}) AS late_rows,
-            count_if({_misses_window_sql(TEN_SECONDS, delay_s)}) AS missed_10s,
-            count_if({_misses_window_sql(TEN_MINUTES, delay_s)}) AS missed_10m)"""
+        f"""struct({delay_s:d} AS delay_s, {count}L AS readings,
+            count_if({_is_late_sql(delay_s - smallest)}) AS late_rows,
+            count_if({_misses_window_sql(TEN_SECONDS, delay_s - smallest)}) AS missed_10s,
+            count_if({_misses_window_sql(TEN_MINUTES, delay_s - smallest)}) AS missed_10m)"""
         for delay_s in delays_s
     ]
-    marked = with_watermark(rows.select(arrival, "epoch_s"), arrival, 0)
-    return marked.selectExpr(f"array({', '.join(losses)}) AS losses").select(F.inline("losses"))
+    late = Arrivals(rows.select(arrival, "epoch_s"), arrival, smallest, times=times).late
+    return late.selectExpr(f"array({', '.join(losses)}) AS losses").select(F.inline("losses"))

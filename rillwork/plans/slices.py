@@ -76,7 +76,8 @@ class Slices:
     ) -> Slices:
         """Sample ``rows`` and choose the cuts. ``order`` names integer columns without nulls.
 
-        ``row_count`` saves a counting pass; a close upper bound will do. ``min_rows`` asks for larger slices.
+        ``row_count`` saves a counting pass. A close upper bound will do, such as the size of the
+        unfiltered table, which Parquet tells without reading it. ``min_rows`` asks for larger slices.
         """
         for name in order:
             if not isinstance(rows.schema[name].dataType, T.IntegralType):
@@ -101,6 +102,11 @@ class Slices:
         """The columns that identify one slice of one key."""
         return [*self.keys, SLICE]
 
+    @property
+    def uncut(self) -> Slices:
+        """The same keys and order without cuts, for tables that have only a few rows per slice."""
+        return Slices(self.keys, self.order)
+
     @cached_property
     def window(self) -> WindowSpec:
         """The rows of one slice, in order. Rows with a null order come first."""

@@ -26,6 +26,11 @@ _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
+def _in_arrival_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
+    stored = stored_readings(spark, data_dir)
+    return measured(stored), Slices.plan(measured(stored), ["id"], ["seq"], stored.count())
+
+
 def sensor_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each id's highest temperature, after the whole stream."""
     return jobs.keep_maxima(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "maxima"))
@@ -36,8 +41,7 @@ SENSOR_MAXIMA_SQL = "SELECT id, max(temperature) FILTER (NOT isnan(temperature))
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's sum of temperatures up to every reading."""
-    readings = measured(stored_readings(spark, data_dir)).drop("epoch_s")
-    return running_sum(readings, Slices.plan(readings, ["id"], ["seq"]), "temperature").select("seq", "id", "total")
+    return running_sum(*_in_arrival_order(spark, data_dir), "temperature").select("seq", "id", "total")
 
 
 RUNNING_TOTALS_SQL = f"SELECT seq, id, sum(temperature) OVER (PARTITION BY id ORDER BY seq) AS total FROM {MEASURED_SQL}"
@@ -117,8 +121,7 @@ MAXIMUM_CHANGES_SQL = f"""
 
 def minimal_top_two_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the real changes to each sensor's two highest temperatures."""
-    readings = measured(stored_readings(spark, data_dir))
-    return top_two_changelog(readings, Slices.plan(readings, ["id"], ["seq"]), "temperature", "temp", minimal=True)
+    return top_two_changelog(*_in_arrival_order(spark, data_dir), "temperature", "temp", minimal=True)
 
 
 MINIMAL_TOP_TWO_CHANGES_SQL = f"""

@@ -33,9 +33,9 @@ def _means_sql(rows: str, frame: str, arrival: str = "seq") -> str:
         FROM {rows} WINDOW w AS (PARTITION BY id ORDER BY {frame})"""
 
 
-def _in_event_time(readings: DataFrame, arrival: str = "seq") -> tuple[DataFrame, Slices]:
-    readings = timed(readings)
-    return readings, Slices.plan(readings, ["id"], ["epoch_s", arrival])
+def _in_event_time(readings: DataFrame, arrival: str = "seq", finite: bool = False) -> tuple[DataFrame, Slices]:
+    usable = timed(measured(readings) if finite else readings)
+    return usable, Slices.plan(usable, ["id"], ["epoch_s", arrival], readings.count())
 
 
 def _lines_in_event_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
@@ -158,7 +158,7 @@ STREAMED_CUMULATIVE_MEANS_SQL = f"""
 
 def spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings more than five degrees from the mean of their sensor's ten preceding ones."""
-    alerts = spikes(*_in_event_time(measured(stored_readings(spark, data_dir))), "temperature", preceding=10, distance=5.0)
+    alerts = spikes(*_in_event_time(stored_readings(spark, data_dir), finite=True), "temperature", preceding=10, distance=5.0)
     return alerts.select("seq", "id", event_time("epoch_s").alias("ts"), "temperature", "baseline")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import event_time, window_end_s
 from rillwork.operators import frames
-from rillwork.operators.watermarks import WATERMARK, is_late, misses_window, with_watermark
+from rillwork.operators.watermarks import Arrivals, distinct_times
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
 from rillwork.streaming.keyed import seeds_for
@@ -27,82 +27,82 @@ _AFTER_ALL_TIME = 2**62
 
 @dataclass(frozen=True)
 class Progress:
-    """One micro-batch in event time: the rows that arrived, and the watermark after them."""
+    """One micro-batch in event time: the rows that arrived, and the watermark after them.
+
+    A job can count windows of several sizes, and compute one kind of frame.
+    """
 
     batch: MicroBatch
     arrival: str
-    arrived: DataFrame | None
     watermark_s: int
+    arrivals: Arrivals | None = None
+    row_count: int = 0
 
     @classmethod
-    def advance(cls, batch: MicroBatch, rows: DataFrame, arrival: str, delay_s: int, check_order: bool = True) -> Progress:
+    def advance(
+        cls, batch: MicroBatch, rows: DataFrame, arrival: str, delay_s: int, check_order: bool = True
+    ) -> Progress:
         """Take in rows that have an ``epoch_s`` and are ordered by ``arrival``."""
+        found = batch.measure(rows, arrival if check_order else None, latest_s=F.max("epoch_s"), times=distinct_times())
         before = batch.marks.get("latest_s")
-        found = batch.measure(rows, arrival if check_order else None, latest_s=F.max("epoch_s"))
         latest_s = max((time for time in (before, found["latest_s"]) if time is not None), default=None)
         batch.marks["latest_s"] = latest_s
-        arrived = with_watermark(rows, arrival, delay_s, before, found["rows"])
-        return cls(batch, arrival, arrived, _BEFORE_ALL_TIME if latest_s is None else latest_s - delay_s)
+        watermark_s = _BEFORE_ALL_TIME if latest_s is None else latest_s - delay_s
+        arrivals = Arrivals(rows, arrival, delay_s, before, found["times"], batch.keep)
+        return cls(batch, arrival, watermark_s, arrivals, found["rows"])
 
     @classmethod
     def end(cls, batch: MicroBatch, arrival: str) -> Progress:
         """The end of the input, which closes everything."""
-        return cls(batch, arrival, None, _AFTER_ALL_TIME)
-
-    @property
-    def goes_on(self) -> bool:
-        return self.arrived is not None
-
-    def kept(self) -> Progress:
-        """Cache the arrived rows, for steps that read them more than once."""
-        return Progress(self.batch, self.arrival, self.batch.keep(self.arrived), self.watermark_s) if self.goes_on else self
+        return cls(batch, arrival, _AFTER_ALL_TIME)
 
     def closed_windows(self, keys: Sequence[str], size_s: int) -> DataFrame:
         """``(keys, window_end, cnt)`` for the tumbling windows that close now."""
         state = self.batch.job.state(f"windows-{size_s}")
         counts = self.batch.stored(state)
-        if self.goes_on:
-            end = window_end_s("epoch_s", size_s).alias("end_s")
-            ones = self.arrived.where(~misses_window(size_s)).select(*keys, end, F.lit(1).cast("bigint").alias("cnt"))
-            tallies = stacked(ones, counts)
+        if self.arrivals:
+            own = [window_end_s("epoch_s", size_s).alias("end_s"), F.expr("1L AS cnt")]
+            tallies = stacked(self.arrivals.in_open_windows(size_s).select(*keys, *own), counts)
             counts = tallies.groupBy(*keys, "end_s").agg(F.sum("cnt").alias("cnt"))
-            self.batch.replace(state, counts.where(F.col("end_s") > self.watermark_s))
-        return counts.where(F.col("end_s") <= self.watermark_s).select(*keys, event_time("end_s").alias("window_end"), "cnt")
-
-    def released(self, keys: Sequence[str]) -> tuple[DataFrame, Slices]:
-        """The on-time rows that no later arrival can precede or tie with, and how to slice them."""
-        state = self.batch.job.state("waiting")
-        rows = self.batch.stored(state)
-        if self.goes_on:
-            rows = stacked(self.arrived.where(~is_late()).drop(WATERMARK), rows)
-            self.batch.replace(state, rows.where(F.col("epoch_s") >= self.watermark_s))
-        rows = rows.where(F.col("epoch_s") < self.watermark_s)
-        return rows, Slices.plan(rows, keys, ["epoch_s", self.arrival])
+            self.batch.replace(state, counts.where(f"end_s > {self.watermark_s}"))
+        closed = counts.where(f"end_s <= {self.watermark_s}")
+        return closed.select(*keys, event_time("end_s").alias("window_end"), "cnt")
 
     def moving_mean_by_rows(self, keys: Sequence[str], value: str, preceding: int) -> DataFrame:
         """The released rows with ``cnt`` and ``mean``. Each key's last few rows are remembered."""
-        rows, slices = self.released(keys)
+        rows, slices = self._released(keys)
         state = self.batch.job.keyed_state("last-rows", keys)
         history = seeds_for(self.batch, state, rows)
-        if self.goes_on and preceding:
+        if self.arrivals and preceding:
             self.batch.upsert(state, frames.newest_rows(stacked(rows, history), keys, slices.order, preceding))
         return frames.moving_mean_by_rows(rows, slices, value, preceding, history)
 
     def moving_mean_by_time(self, keys: Sequence[str], value: str, preceding_s: int) -> DataFrame:
         """The released rows with ``cnt`` and ``mean``. Only tallies still within reach are remembered."""
-        rows, slices = self.released(keys)
+        rows, slices = self._released(keys)
         state = self.batch.job.state("recent-tallies")
         history = self.batch.stored(state)
-        if self.goes_on:
+        if self.arrivals:
             tallies = stacked(frames.tally_per_time(rows, keys, "epoch_s", value), history)
-            self.batch.replace(state, tallies.where(F.col("epoch_s") >= self.watermark_s - preceding_s))
+            self.batch.replace(state, tallies.where(f"epoch_s >= {self.watermark_s - preceding_s}"))
         return frames.moving_mean_by_time(rows, slices, value, preceding_s, history)
 
     def cumulative_mean(self, keys: Sequence[str], value: str) -> DataFrame:
         """The released rows with their counts and means so far. One tally per key is remembered."""
-        rows, slices = self.released(keys)
+        rows, slices = self._released(keys)
         state = self.batch.job.keyed_state("tallies", keys)
         seeds = seeds_for(self.batch, state, rows)
-        if self.goes_on:
+        if self.arrivals:
             self.batch.upsert(state, frames.TALLY.summarise(stacked(frames.tallied(rows, value), seeds), keys, ()))
         return frames.cumulative_mean(rows, slices, value, seeds)
+
+    def _released(self, keys: Sequence[str]) -> tuple[DataFrame, Slices]:
+        """The on-time rows that no later arrival can precede or tie with, and how to slice them."""
+        state = self.batch.job.state("waiting")
+        rows = candidates = self.batch.stored(state)
+        row_count = self.row_count + (0 if rows is None else rows.count())
+        if self.arrivals:
+            rows, candidates = stacked(self.arrivals.on_time, rows), stacked(self.arrivals.rows, rows)
+            self.batch.replace(state, rows.where(f"epoch_s >= {self.watermark_s}"))
+        slices = Slices.plan(candidates, keys, ["epoch_s", self.arrival], row_count)
+        return rows.where(f"epoch_s < {self.watermark_s}"), slices
