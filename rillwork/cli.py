@@ -30,6 +30,7 @@ JOBS: tuple[Callable, ...] = (
     loads.load_clean_files,
     loads.export_csv,
     loads.print_table,
+    loads.follow_output,
     loads.shard_readings,
     readings.archive_by_day,
     readings.drop_retransmissions,
@@ -79,16 +80,23 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
         for name, argument in inspect.signature(job).parameters.items():
             if name == "pace":
-                command.add_argument("--files-per-batch", type=int, help="cut the input into micro-batches of this many files")
-                command.add_argument("--interval", help="keep running, and look for input this often, such as '10 seconds'")
+                command.add_argument(
+                    "--files-per-batch", type=int, help="cut the input into micro-batches of this many files"
+                )
+                command.add_argument(
+                    "--interval", help="keep running, and look for input this often, such as '10 seconds'"
+                )
             elif argument.annotation in _OPTIONS:
                 is_required = argument.default is inspect.Parameter.empty
-                presence = {"required": True} if is_required else {"default": argument.default, "help": "default: %(default)s"}
+                optional = {"default": argument.default, "help": "default: %(default)s"}
+                presence = {"required": True} if is_required else optional
                 command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[argument.annotation], **presence)
     return parser
 

@@ -28,6 +28,7 @@ def register_split(spark: SparkSession, name: str = "split_pieces", separator: s
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(text STRING)
         RETURNS TABLE (pos INT, piece STRING, word STRING, length STRING)
-        RETURN SELECT place + 1, part, concat('{WORD_LABEL}', part), concat('{LENGTH_LABEL}', {utf16_length_sql("part")})
+        RETURN SELECT place + 1, part, concat('{WORD_LABEL}', part),
+            concat('{LENGTH_LABEL}', {utf16_length_sql("part")})
         FROM posexplode({pieces_sql("text", separator)}) AS parts(place, part)"""
     )

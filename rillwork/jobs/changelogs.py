@@ -58,7 +58,8 @@ def apply_upserts(spark: SparkSession, source: str, output: str, snapshot: str,
         table.upsert(read_parquet(spark, snapshot, SNAPSHOT).select(*ROW).withColumns(untouched), STARTING_VERSION)
 
     def step(batch: MicroBatch, changes: DataFrame) -> None:
-        last = join_on(replay.last_per_key(changes, ["id"], ["seq"]), batch.stored(table).select("id", "last_seq"), ["id"], "left")
+        stored = batch.stored(table).select("id", "last_seq")
+        last = join_on(replay.last_per_key(changes, ["id"], ["seq"]), stored, ["id"], "left")
         later = last.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         batch.upsert(table, later.select(*ROW, F.col("seq").alias("last_seq"), F.col("is_add").alias("is_live")))
 
@@ -66,7 +67,9 @@ def apply_upserts(spark: SparkSession, source: str, output: str, snapshot: str,
     return table.read().where("is_live").drop("is_live")
 
 
-def total_bands(spark: SparkSession, source: str, output: str, width: float = 10.0, pace: Pace = Pace()) -> DataFrame | None:
+def total_bands(
+    spark: SparkSession, source: str, output: str, width: float = 10.0, pace: Pace = Pace()
+) -> DataFrame | None:
     """Append to ``totals``, for each change, the net number of rows now in its temperature band."""
     job = StreamJob(spark, output, "total_bands", pace, source=source, width=width)
 

@@ -1,4 +1,4 @@
-"""One-off loads and exports of stored files and tables."""
+"""Loads, exports and printouts of stored files and tables."""
 
 from __future__ import annotations
 
@@ -14,12 +14,14 @@ from rillwork.plans.joins import join_on
 from rillwork.plans.lineage import cached, saved
 from rillwork.plans.parallelism import spread_small
 from rillwork.plans.slices import Slices
+from rillwork.session import scratch_path
 from rillwork.sinks.csv import CsvTable
 from rillwork.sinks.lines import print_lines, write_lines
-from rillwork.sinks.tables import Table
+from rillwork.sinks.tables import BATCH, Table
 from rillwork.sources.csv import declare_csv_table
 from rillwork.sources.lines import number_lines, read_lines
-from rillwork.sources.tables import CHANGES, READINGS, read_parquet
+from rillwork.sources.tables import CHANGES, READINGS, read_parquet, stream_parquet
+from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -117,7 +119,27 @@ def print_table(spark: SparkSession, source: str, output: str | None = None, lab
     return lines
 
 
-def shard_readings(spark: SparkSession, source: str, output: str, shards: int = 64, factor: float = DEFAULT_HASH_FACTOR) -> DataFrame:
+def follow_output(spark: SparkSession, source: str, label: str | None = None, pace: Pace = Pace()) -> None:
+    """Print the rows of another job's appended output as text lines, as they appear.
+
+    Each batch is printed in the order of its columns, which for a changelog is the order of its changes.
+    """
+    job = StreamJob(spark, scratch_path(spark, "following"), "follow_output", pace)
+    appended = stream_parquet(spark, source, files_per_batch=pace.files_per_batch).drop(BATCH)
+
+    def step(batch: MicroBatch, rows: DataFrame) -> None:
+        if "is_add" in rows.columns:
+            line = change_line(rows, rows.columns[rows.columns.index("is_add") + 1 :], label, nested=False)
+        else:
+            line = row_line(rows, rows.columns, label)
+        print_lines(rows.orderBy(*rows.columns).select(line.alias("line")))
+
+    job.run(appended, step)
+
+
+def shard_readings(
+    spark: SparkSession, source: str, output: str, shards: int = 64, factor: float = DEFAULT_HASH_FACTOR
+) -> DataFrame:
     """Write readings to one folder per shard, chosen by the scaled hash of the id, and report the loads.
 
     Every task writes its own part of each shard, so nothing is shuffled and no shard is one task's work.

@@ -14,7 +14,8 @@ from rillwork.sources.tables import READINGS, read_parquet
 def _examples(spark: SparkSession, source: str, lags: int) -> DataFrame:
     stored = read_parquet(spark, source, READINGS)
     readings = timed(measured(stored))
-    return with_history(readings, Slices.plan(readings, ["id"], ["epoch_s", "seq"], stored.count()), "temperature", lags)
+    slices = Slices.plan(readings, ["id"], ["epoch_s", "seq"], stored.count())
+    return with_history(readings, slices, "temperature", lags)
 
 
 def _predictions(examples: DataFrame, model: Model) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import event_time_or_null, is_plausible, utc_date
 from rillwork.operators import folds
 from rillwork.operators.aggregates import exponential_smoothing
-from rillwork.operators.changelog import max_changelog, to_changelog
-from rillwork.operators.folds import RESULTS, Aggregate
+from rillwork.operators.changelog import max_changelog
+from rillwork.operators.folds import Aggregate
 from rillwork.operators.readings import identified, measured, timed
 from rillwork.operators.replay import last_per_key
 from rillwork.plans.joins import join_on
 from rillwork.plans.slices import Slices
 from rillwork.sources.tables import READINGS, SNAPSHOT, read_parquet, stream_parquet
-from rillwork.streaming.keyed import CarriedScanner, aggregate_steps, reduce_steps, upsert_aggregate
+from rillwork.streaming.keyed import CarriedScanner, aggregate_changes, reduce_steps, upsert_aggregate
 from rillwork.streaming.native import append_files, append_first_copies, deliver_changes, keep_up_to_date
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
@@ -90,7 +90,8 @@ def track_maxima(spark: SparkSession, source: str, output: str, pace: Pace = Pac
     job = StreamJob(spark, output, "track_maxima", pace, source=source)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        changes = max_changelog(readings, _in_arrival_order(batch, readings), "temperature", "max_temp", CarriedScanner(batch))
+        slices = _in_arrival_order(batch, readings)
+        changes = max_changelog(readings, slices, "temperature", "max_temp", CarriedScanner(batch))
         batch.append(job.table("changes"), changes)
 
     job.run(identified(stream_readings(job, source)).drop("epoch_s"), step)
@@ -105,7 +106,10 @@ def reduce_temperatures(
     name: str = "smoothed",
     pace: Pace = Pace(),
 ) -> DataFrame | None:
-    """Append every step of ``function(previous result, temperature)`` per sensor to ``steps``; by default a smoothing."""
+    """Append every step of ``function(previous result, temperature)`` per sensor to ``steps``.
+
+    The default function smooths exponentially. ``name`` names the result's column.
+    """
     job = StreamJob(spark, output, "reduce_temperatures", pace, source=source, column=name)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
@@ -135,7 +139,8 @@ def keep_aggregate(
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         count = batch.measure(readings, "seq")["rows"] if order else None
-        upsert_aggregate(batch, results, readings, folds.plan_for(aggregate, readings, ["id"], order, count), columns, aggregate)
+        slices = folds.plan_for(aggregate, readings, ["id"], order, count)
+        upsert_aggregate(batch, results, readings, slices, columns, aggregate)
 
     job.run(measured(stream_readings(job, source)).select(*dict.fromkeys(["id", *order, *columns])), step)
     return results.read()
@@ -156,8 +161,8 @@ def track_aggregate(
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         slices = folds.plan_for(aggregate, readings, ["id"], ["seq"], batch.measure(readings, "seq")["rows"])
-        steps = aggregate_steps(batch, readings, slices, columns, aggregate)
-        batch.append(job.table("changes"), to_changelog(steps, slices, F.col(RESULTS), emit_unchanged, CarriedScanner(batch)))
+        changes = aggregate_changes(batch, readings, slices, columns, aggregate, emit_unchanged)
+        batch.append(job.table("changes"), changes)
 
     job.run(measured(stream_readings(job, source)).select(*dict.fromkeys(["id", "seq", *columns])), step)
     return job.table("changes").read()

@@ -7,7 +7,7 @@ its parsed input as the streaming view ``readings``, for the caller's own SQL.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from rillwork.functions.sql import quoted
 from rillwork.functions.text import DEFAULT_HASH_FACTOR, scaled_hash
 from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, event_time
 from rillwork.operators.changelog import max_changelog, mean_changelog, top_two_changelog
+from rillwork.operators.folds import Aggregate, plan_for
 from rillwork.operators.lateral import join_lateral, join_pieces
 from rillwork.operators.parsing import parse_lines
 from rillwork.operators.readings import with_event_time
@@ -25,7 +26,7 @@ from rillwork.sinks.csv import CsvTable
 from rillwork.sources.lines import is_numbered, stream_lines
 from rillwork.streaming.event_time import Progress
 from rillwork.streaming.intake import take_readings
-from rillwork.streaming.keyed import CarriedScanner
+from rillwork.streaming.keyed import CarriedScanner, aggregate_changes
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 VIEW = "readings"
@@ -104,11 +105,12 @@ def filter_and_track_maxima(
     strict: bool = False,
     pace: Pace = Pace(),
 ) -> dict[str, DataFrame | None]:
-    """From one pass over the input, append one sensor's readings to ``filter`` and each sensor's new maxima to ``max``."""
+    """From one input, append one sensor's readings to ``filter`` and each sensor's new maxima to ``max``."""
     job = StreamJob(spark, output, "filter_and_track_maxima", pace, source=source, sensor=sensor)
 
     def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
-        changes = max_changelog(readings, _per_sensor(readings, count), "temperature", "temperature", CarriedScanner(batch))
+        slices = _per_sensor(readings, count)
+        changes = max_changelog(readings, slices, "temperature", "temperature", CarriedScanner(batch))
         batch.append(job.table("filter"), batch.spark.sql(_FOR_ONE_SENSOR, args={"sensor": sensor}))
         batch.append(job.table("max"), changes.where("is_add").select("line_id", "id", "temperature"))
 
@@ -218,7 +220,8 @@ def track_means(
 
     def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
         slices = _per_sensor(readings, count)
-        batch.append(job.table("changes"), mean_changelog(readings, slices, "temperature", "avg_temp", CarriedScanner(batch)))
+        changes = mean_changelog(readings, slices, "temperature", "avg_temp", CarriedScanner(batch))
+        batch.append(job.table("changes"), changes)
 
     _run(job, source, input_format, strict, step, ordered=True)
     return job.table("changes").read()
@@ -240,7 +243,35 @@ def track_top_two(
     job = StreamJob(spark, output, "track_top_two", pace, source=source, minimal=minimal)
 
     def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
-        changes = top_two_changelog(readings, _per_sensor(readings, count), "temperature", "temp", minimal, CarriedScanner(batch))
+        slices = _per_sensor(readings, count)
+        changes = top_two_changelog(readings, slices, "temperature", "temp", minimal, CarriedScanner(batch))
+        batch.append(job.table("changes"), changes)
+
+    _run(job, source, input_format, strict, step, ordered=True)
+    return job.table("changes").read()
+
+
+def track_line_aggregate(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    aggregate: Aggregate,
+    columns: Sequence[str] = ("temperature",),
+    emit_unchanged: bool = False,
+    input_format: str = "text",
+    strict: bool = False,
+    pace: Pace = Pace(),
+) -> DataFrame | None:
+    """Append the history of the caller's own aggregate or table aggregate per sensor to ``changes``.
+
+    ``track_means`` and ``track_top_two`` are two such histories, written so that they stay in the JVM.
+    """
+    settings = {"source": source, "schema": aggregate.schema, "columns": columns, "emit_unchanged": emit_unchanged}
+    job = StreamJob(spark, output, "track_line_aggregate", pace, **settings)
+
+    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+        slices = plan_for(aggregate, readings, ["id"], ["line_id"], count)
+        changes = aggregate_changes(batch, readings, slices, columns, aggregate, emit_unchanged)
         batch.append(job.table("changes"), changes)
 
     _run(job, source, input_format, strict, step, ordered=True)

@@ -29,7 +29,9 @@ from rillwork.streaming.keyed import add_counts
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 
-def _consumer(spark: SparkSession, output: str, name: str, subscription: Subscription, pace: Pace, **settings) -> StreamJob:
+def _consumer(
+    spark: SparkSession, output: str, name: str, subscription: Subscription, pace: Pace, **settings
+) -> StreamJob:
     identity = {key: value for key, value in asdict(subscription).items() if key != "brokers"}
     return StreamJob(spark, output, name, pace, **identity, **settings)
 
@@ -154,8 +156,11 @@ def relay_window_counts(
         readings = timed(parse_lines(messages.select("line")))
         counts = readings.groupBy("id", window_end_s("epoch_s", size_s).alias("end_s")).agg(F.count("*").alias("cnt"))
         value, key = F.concat_ws(",", "id", "cnt", "end_s"), F.concat_ws(",", "id", "end_s")
-        _publish(batch, as_records(add_counts(batch, totals, counts), to_topic, value, key).drop(*counts.columns), brokers)
+        changed = add_counts(batch, totals, counts)
+        _publish(batch, as_records(changed, to_topic, value, key).drop(*changed.columns), brokers)
 
     _consume(job, subscription, step)
     published = job.table("records")
-    return last_per_key(published.read_batches(), ["topic", "msg_key"], [BATCH]).drop(BATCH) if published.versions() else None
+    if not published.versions():
+        return None
+    return last_per_key(published.read_batches(), ["topic", "msg_key"], [BATCH]).drop(BATCH)

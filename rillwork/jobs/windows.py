@@ -7,6 +7,7 @@ releases them. Without it they stay in the job's state, and running the job agai
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,20 @@ from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 WINDOW = ["id", "window_end"]
 
+_MEAN_NAMES = {"mean": "avg_temp", "rows_mean": "rows_avg", "range_mean": "range_avg"}
+
 # 2^14 registers: a standard error of 0.8%, in at most 16 KB per window.
 _SKETCH_PRECISION = 14
 
 
 def _deliver_means(
-    job: StreamJob, source: str, delay_s: int, end_of_input: bool, frame: Callable[[Progress], DataFrame], names: dict[str, str]
+    job: StreamJob, source: str, delay_s: int, end_of_input: bool, frame: Callable[[Progress], DataFrame]
 ) -> DataFrame | None:
     def deliver(progress: Progress) -> None:
-        measures = [F.col(column).alias(name) for column, name in names.items()]
-        progress.batch.append(job.table("means"), frame(progress).select("seq", "id", event_time("epoch_s").alias("ts"), *measures))
+        framed = frame(progress)
+        measures = [name for name in framed.columns if name.endswith(("cnt", "mean"))]
+        means = framed.select("seq", "id", event_time("epoch_s").alias("ts"), *measures)
+        progress.batch.append(job.table("means"), means.withColumnsRenamed(_MEAN_NAMES))
 
     job.run(
         timed(stream_readings(job, source)),
@@ -47,21 +52,33 @@ def _deliver_means(
 
 
 def stream_mean_by_rows(
-    spark: SparkSession, source: str, output: str, preceding: int = 2, delay_s: int = 1, end_of_input: bool = False, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    preceding: int = 2,
+    delay_s: int = 1,
+    end_of_input: bool = False,
+    pace: Pace = Pace(),
 ) -> DataFrame | None:
     """Append to ``means`` the count and mean over each on-time reading and the few before it."""
     job = StreamJob(spark, output, "stream_mean_by_rows", pace, source=source, preceding=preceding, delay_s=delay_s)
-    frame = lambda progress: progress.moving_mean_by_rows(["id"], "temperature", preceding)
-    return _deliver_means(job, source, delay_s, end_of_input, frame, {"cnt": "cnt", "mean": "avg_temp"})
+    frame = partial(Progress.moving_mean_by_rows, keys=["id"], value="temperature", preceding=preceding)
+    return _deliver_means(job, source, delay_s, end_of_input, frame)
 
 
 def stream_mean_by_time(
-    spark: SparkSession, source: str, output: str, preceding_s: int = 60, delay_s: int = 1, end_of_input: bool = False, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    preceding_s: int = 60,
+    delay_s: int = 1,
+    end_of_input: bool = False,
+    pace: Pace = Pace(),
 ) -> DataFrame | None:
     """Append to ``means`` the count and mean over the last seconds at each on-time reading."""
     job = StreamJob(spark, output, "stream_mean_by_time", pace, source=source, preceding_s=preceding_s, delay_s=delay_s)
-    frame = lambda progress: progress.moving_mean_by_time(["id"], "temperature", preceding_s)
-    return _deliver_means(job, source, delay_s, end_of_input, frame, {"cnt": "cnt", "mean": "avg_temp"})
+    frame = partial(Progress.moving_mean_by_time, keys=["id"], value="temperature", preceding_s=preceding_s)
+    return _deliver_means(job, source, delay_s, end_of_input, frame)
 
 
 def stream_cumulative_mean(
@@ -69,22 +86,27 @@ def stream_cumulative_mean(
 ) -> DataFrame | None:
     """Append to ``means`` the count and mean since the sensor's first on-time reading, by rows and by time."""
     job = StreamJob(spark, output, "stream_cumulative_mean", pace, source=source, delay_s=delay_s)
-    names = {"rows_cnt": "rows_cnt", "rows_mean": "rows_avg", "range_cnt": "range_cnt", "range_mean": "range_avg"}
-    return _deliver_means(job, source, delay_s, end_of_input, lambda progress: progress.cumulative_mean(["id"], "temperature"), names)
+    frame = partial(Progress.cumulative_mean, keys=["id"], value="temperature")
+    return _deliver_means(job, source, delay_s, end_of_input, frame)
 
 
-def collect_late(spark: SparkSession, source: str, output: str, delay_s: int = 1, pace: Pace = Pace()) -> DataFrame | None:
+def collect_late(
+    spark: SparkSession, source: str, output: str, delay_s: int = 1, pace: Pace = Pace()
+) -> DataFrame | None:
     """Append the readings that arrive behind the watermark to ``late``, with the windows that miss them."""
     job = StreamJob(spark, output, "collect_late", pace, source=source, delay_s=delay_s)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.append(job.table("late"), with_missed_windows(Progress.advance(batch, readings, "seq", delay_s).arrivals.late))
+        late = Progress.advance(batch, readings, "seq", delay_s).arrivals.late
+        batch.append(job.table("late"), with_missed_windows(late))
 
     job.run(timed(stream_readings(job, source)).drop("temperature"), step)
     return job.table("late").read()
 
 
-def count_on_time(spark: SparkSession, source: str, output: str, size_s: int = TEN_MINUTES, delay_s: int = 1) -> DataFrame:
+def count_on_time(
+    spark: SparkSession, source: str, output: str, size_s: int = TEN_MINUTES, delay_s: int = 1
+) -> DataFrame:
     """Write the window counts that a stream delivers from stored readings, as a table that can be repaired."""
     counts = KeyedTable(spark, output, WINDOW)
     if counts.exists():
@@ -105,7 +127,9 @@ def repair_counts(spark: SparkSession, source: str, output: str, size_s: int = T
         raise FileNotFoundError(f"{output} holds no counts to repair")
     readings = with_window_end(timed(read_parquet(spark, source, READINGS)), "epoch_s", size_s)
     both = stacked(readings.select(*WINDOW, F.lit(1).alias("is_reading")), counts.read())
-    compared = both.groupBy(*WINDOW).agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("streamed_cnt"), F.count("is_reading").alias("full_cnt"))
+    compared = both.groupBy(*WINDOW).agg(
+        F.coalesce(F.sum("cnt"), F.lit(0)).alias("streamed_cnt"), F.count("is_reading").alias("full_cnt")
+    )
     corrections = saved(compared.where("streamed_cnt != full_cnt"), "corrections")
     if not corrections.isEmpty():
         repaired = corrections.select(*WINDOW, F.col("full_cnt").alias("cnt"), (F.col("full_cnt") == 0).alias("_gone"))
@@ -124,7 +148,12 @@ def window_statistics(
 ) -> DataFrame | None:
     """Append each sensor's temperature statistics per window to ``windows``. Late readings may be lost."""
     job = StreamJob(spark, output, "window_statistics", pace, source=source, size=size, delay=delay)
-    measures = {"cnt": F.count("*"), "min_temp": F.min("temperature"), "max_temp": F.max("temperature"), "total": F.sum("temperature")}
+    measures = {
+        "cnt": F.count("*"),
+        "min_temp": F.min("temperature"),
+        "max_temp": F.max("temperature"),
+        "total": F.sum("temperature"),
+    }
 
     def finish(windows: DataFrame) -> DataFrame:
         # Rounding in the sum must not push the mean outside the values it comes from.
@@ -132,7 +161,9 @@ def window_statistics(
         return windows.withColumn("avg_temp", mean).drop("total")
 
     readings = with_event_time(measured(stream_readings(job, source)))
-    append_closed_windows(job, readings, ["id"], "ts", size, delay, measures, finish, job.table("windows"), end_of_input)
+    append_closed_windows(
+        job, readings, ["id"], "ts", size, delay, measures, finish, job.table("windows"), end_of_input
+    )
     return job.table("windows").read()
 
 
@@ -176,14 +207,14 @@ def estimate_active_sensors(spark: SparkSession, source: str, output: str, pace:
     sketches = job.keyed_table("sketches", ["end_s"])
     # The sketch would skip an empty id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("id"), _SKETCH_PRECISION).alias("sketch")
-    readings = timed(stream_readings(job, source))
-    keep_up_to_date(job, readings.groupBy(window_end_s("epoch_s", TEN_MINUTES).alias("end_s")).agg(F.count("*").alias("readings"), sketch), sketches)
+    per_window = timed(stream_readings(job, source)).groupBy(window_end_s("epoch_s", TEN_MINUTES).alias("end_s"))
+    keep_up_to_date(job, per_window.agg(F.count("*").alias("readings"), sketch), sketches)
     if not sketches.exists():
         return None
+
     windows = sketches.read()
-    days = windows.withColumn("_last_s", F.col("end_s") - 1).groupBy(window_end_s("_last_s", DAY).alias("end_s")).agg(
-        F.sum("readings").alias("readings"), F.hll_union_agg("sketch").alias("sketch")
-    )
+    per_day = windows.withColumn("_last_s", F.col("end_s") - 1).groupBy(window_end_s("_last_s", DAY).alias("end_s"))
+    days = per_day.agg(F.sum("readings").alias("readings"), F.hll_union_agg("sketch").alias("sketch"))
     grains = stacked(windows.withColumn("grain", F.lit("10m")), days.withColumn("grain", F.lit("1d")))
     sensors = F.least(F.hll_sketch_estimate("sketch"), "readings")
     return grains.select("grain", event_time("end_s").alias("window_end"), "readings", sensors.alias("sensors"))

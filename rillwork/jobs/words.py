@@ -44,7 +44,9 @@ def count_words_running(
     return deliver_running_counts(job, stream_lines(spark, source, input_format, pace.files_per_batch))
 
 
-def count_socket_words(spark: SparkSession, host: str, port: int, output: str, interval: str = "1 second") -> DataFrame | None:
+def count_socket_words(
+    spark: SparkSession, host: str, port: int, output: str, interval: str = "1 second"
+) -> DataFrame | None:
     """Keep a running count per word over the lines of a TCP connection, until stopped.
 
     A socket can't send its lines again, so a stopped run can't be resumed: use a new output.
@@ -56,7 +58,9 @@ def count_socket_words(spark: SparkSession, host: str, port: int, output: str, i
     return deliver_running_counts(job, lines)
 
 
-def keep_word_totals(spark: SparkSession, source: str, output: str, input_format: str = "text", pace: Pace = Pace()) -> DataFrame | None:
+def keep_word_totals(
+    spark: SparkSession, source: str, output: str, input_format: str = "text", pace: Pace = Pace()
+) -> DataFrame | None:
     """Keep ``totals`` at each word's latest count, for readers that don't need every step."""
     job = StreamJob(spark, output, "keep_word_totals", pace, source=source)
     totals = job.keyed_table("totals", ["word"])
@@ -71,9 +75,9 @@ def count_words_per_window(
     job = StreamJob(spark, output, "count_words_per_window", pace, source=source, size=size)
     lines = stream_parquet(spark, source, SENT_LINES, pace.files_per_batch).where(F.col("sent_at").isNotNull())
     occurrences = lines.select("sent_at", F.explode(words("line")).alias("word"))
-    counts = tumble(occurrences, ["word"], "sent_at", size, F.count("*").alias("cnt")).select("window_end", "word", "cnt")
+    counts = tumble(occurrences, ["word"], "sent_at", size, F.count("*").alias("cnt"))
     target = job.keyed_table("counts", ["window_end", "word"])
-    keep_up_to_date(job, counts, target)
+    keep_up_to_date(job, counts.select("window_end", "word", "cnt"), target)
     return target.read()
 
 
@@ -103,7 +107,7 @@ def find_frequent_words(
         candidates = frequent_candidates(counts, batch.stored(summary), seen, total, math.ceil(1 / error))
         reported = candidates.where(F.col("cnt") + F.col("missed") >= math.floor(share * total))
         batch.replace(summary, candidates)
-        batch.replace(frequent, reported.select("word", F.col("cnt").alias("est_cnt"), F.lit(total).cast("bigint").alias("total_words")))
+        batch.replace(frequent, reported.selectExpr("word", "cnt AS est_cnt", f"{total}L AS total_words"))
 
     job.run(stream_lines(spark, source, input_format, pace.files_per_batch).select("line"), step)
     return frequent.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -78,19 +79,17 @@ def histogram(width: float = 5.0) -> TableAggregate:
     """One row per non-empty band of values, with its count and its share of the key's values."""
 
     def merge(counts, more):
-        for band, count in more.items():
-            counts[band] = counts.get(band, 0) + count
+        counts.update(more)
         return counts
 
     def add(counts, values):
-        bands, sizes = np.unique(np.floor_divide(values, width) * width + 0.0, return_counts=True)
-        return merge(counts, dict(zip(bands.tolist(), sizes.tolist())))
+        return merge(counts, (values // width * width + 0.0).tolist())
 
     def result(counts):
-        total = sum(counts.values())
+        total = counts.total()
         return [(band, count, count / total) for band, count in sorted(counts.items())]
 
-    return TableAggregate("band_low DOUBLE, cnt BIGINT, share DOUBLE", dict, add, result, merge)
+    return TableAggregate("band_low DOUBLE, cnt BIGINT, share DOUBLE", Counter, add, result, merge)
 
 
 def highest(k: int = 2, name: str = "temp") -> TableAggregate:

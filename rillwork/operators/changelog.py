@@ -24,7 +24,9 @@ def _changes(rows: DataFrame, slices: Slices, deleted: str, inserted: str) -> Da
     """Turn two arrays of result rows, the old and the new, into changelog rows. Both are given as SQL."""
     order, keys = map(quoted, slices.order), map(quoted, slices.keys)
     listed = rows.selectExpr("*", f"{deleted} AS _deleted", f"{inserted} AS _inserted")
-    placed = listed.selectExpr("*", "size(_deleted) AS _deletes", "posexplode(concat(_deleted, _inserted)) AS (_place, _row)")
+    placed = listed.selectExpr(
+        "*", "size(_deleted) AS _deletes", "posexplode(concat(_deleted, _inserted)) AS (_place, _row)"
+    )
     return placed.selectExpr(*order, "_place + 1 AS step", "_place >= _deletes AS is_add", *keys, "_row.*")
 
 
@@ -45,7 +47,8 @@ def to_changelog(
         "previous_results": F.lag("results").over(slices.window),
         "_closes": F.lead(F.lit(False), 1, True).over(slices.window),
     }
-    paired = scanner.keep(sliced.select(*slices.groups, *slices.order, results.alias("results")).withColumns(neighbours))
+    current = sliced.select(*slices.groups, *slices.order, results.alias("results"))
+    paired = scanner.keep(current.withColumns(neighbours))
     # Only a slice's first row has its predecessor elsewhere: in the last row of a slice, or in the state.
     edges = paired.withColumn("_opens", F.isnull("previous_results")).where("_opens OR _closes")
     openers = scanner.running(edges.drop("previous_results", SLICE), slices.uncut, Latest("results")).where("_opens")
@@ -63,7 +66,8 @@ def running_sum(rows: DataFrame, slices: Slices, value: str, scanner: Scanner =
 
 def max_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scanner: Scanner = Scanner()) -> DataFrame:
     """The history of each key's maximum. A value that doesn't beat it, null and NaN emit nothing."""
-    values = rows.where(~F.isnan(value) & F.col(value).isNotNull()).select(*slices.keys, *slices.order, F.col(value).alias("high"))
+    numbers = rows.where(F.isnotnull(value) & ~F.isnan(value))
+    values = numbers.select(*slices.keys, *slices.order, F.col(value).alias("high"))
     scanned = scanner.running(values, slices, Totals(high=F.max))
     old, new = (_row_if(f"{column} IS NOT NULL", f"{column} AS {quoted(name)}") for column in ("previous_high", "high"))
     return _changes(scanned.where("high IS DISTINCT FROM previous_high"), slices, old, new)

@@ -15,37 +15,28 @@ The functions must be deterministic and free of side effects, as a task may run
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from rillwork.operators import runs
+from rillwork.operators.runs import RESULTS, STATE
 from rillwork.operators.scans import Latest, hand_on
+from rillwork.plans import handover
 from rillwork.plans.joins import stacked
-from rillwork.plans.lineage import saved
 from rillwork.plans.slices import SLICE, Slices
-from rillwork.session import scratch_path
-from rillwork.sinks.tables import BATCH, Table, Version
-
-STATE = "state"
-RESULTS = "results"
 
 # Slices that are folded in turn gain nothing from being many. They hold an eighth of the rows,
 # until that is more than a task should have to repeat after a failure.
-_RELAY_SLICES = 8
-_RELAY_SLICE_ROWS = 20_000_000
-
-_MOST_GUESSES = 3
+_SLICES_IN_TURN = 8
+_ROWS_PER_TURN = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -90,70 +81,74 @@ def plan_for(
     aggregate: Aggregate, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
 ) -> Slices:
     """Slices that suit the aggregate. Without ``order``, it must give the same result in any order."""
-    if aggregate.merge is None:
-        if not order:
-            raise ValueError("an aggregate without a merge rule needs an order")
-        row_count = rows.count() if row_count is None else row_count
-        return Slices.plan(rows, keys, order, row_count, min_rows=min(row_count // _RELAY_SLICES, _RELAY_SLICE_ROWS))
-    return Slices.plan(rows, keys, order, row_count) if order else Slices(tuple(keys), ())
+    if not keys:
+        raise ValueError("an aggregate needs a key; add a constant column to aggregate all rows")
+    if aggregate.merge is not None:
+        return Slices.plan(rows, keys, order, row_count) if order else Slices(tuple(keys), ())
+    if not order:
+        raise ValueError("an aggregate without a merge rule needs an order")
+    row_count = rows.count() if row_count is None else row_count
+    return Slices.plan(rows, keys, order, row_count, min_rows=min(row_count // _SLICES_IN_TURN, _ROWS_PER_TURN))
+
+
+def aggregate_by_key(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: Aggregate, order: Sequence[str] = ()
+) -> DataFrame:
+    """The keys and the aggregate's result columns."""
+    states = final_states(rows, plan_for(aggregate, rows, keys, order), columns, aggregate)
+    return with_results(states, aggregate).select(*keys, F.inline(RESULTS))
 
 
 def final_states(
     rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate, seeds: DataFrame | None = None
 ) -> DataFrame:
-    """Each key's pickled ``state`` after all its rows. ``seeds`` holds states to start from."""
-    keys, order = slices.keys, slices.order
-    fold = partial(_fold, aggregate, columns)
-    if not order:
-        partials = fold(_inputs(rows, slices, columns).sortWithinPartitions(*keys), keys)
+    """Each key's pickled ``STATE`` after all its rows. ``seeds`` holds states to start from."""
+    inputs, keys = _inputs(rows, slices, columns), slices.keys
+    if not slices.order:
+        partials = _fold(aggregate, columns, inputs.sortWithinPartitions(*keys), keys)
         return _fold(aggregate, (), _grouped(stacked(partials, seeds), keys, ()), keys)
 
-    sliced = slices.assign(stacked(_inputs(rows, slices, columns), seeds))
-    exits = lambda part: fold(_grouped(part, slices.groups, order), slices.groups)
+    sliced = slices.assign(stacked(inputs, seeds))
+    exits = partial(_fold_slices, aggregate, columns, slices)
     if not slices.cuts:
         return exits(sliced).drop(SLICE)
     if aggregate.merge is not None:
         return _fold(aggregate, (), _grouped(exits(sliced), keys, [SLICE]), keys)
-    entries = _relay(_all_but_last(sliced, slices), slices, exits)
+    entries = handover.in_turns(sliced, slices, exits)
     return exits(stacked(sliced, entries).where(F.col(SLICE) == slices.last)).drop(SLICE)
 
 
 def with_results(states: DataFrame, aggregate: Aggregate) -> DataFrame:
     """Add ``results``, the array of rows that each state stands for."""
-    result_type = T.ArrayType(T.StructType.fromDDL(aggregate.schema))
+    result_type = _result_type(aggregate)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def results(pickled: pa.Array) -> pa.Array:
-        return pa.array([aggregate.rows(pickle.loads(state)) for state in pickled.to_pylist()], arrow_type)
+    def results(states: pa.Array) -> pa.Array:
+        return pa.array([aggregate.rows(pickle.loads(state)) for state in states.to_pylist()], arrow_type)
 
     return states.withColumn(RESULTS, results(STATE))
 
 
-def aggregate_by_key(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: Aggregate, order: Sequence[str] = ()
-) -> DataFrame:
-    """The keys and the aggregate's result columns."""
-    states = final_states(rows, plan_for(aggregate, rows, keys, order), columns, aggregate)
-    return with_results(states, aggregate).select(*keys, F.inline(RESULTS))
-
-
 def running_results(
     rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate, seeds: DataFrame | None = None
 ) -> DataFrame:
     """For every row, its keys and order and the aggregate's ``results`` just after it."""
+
+    def merge(earlier: bytes, later: bytes) -> bytes:
+        return runs.pickled(aggregate.merge(pickle.loads(earlier), pickle.loads(later)))
+
     sliced = slices.assign(stacked(_inputs(rows, slices, columns), seeds))
-    exits = lambda part: _fold(aggregate, columns, _grouped(part, slices.groups, slices.order), slices.groups)
-    entries = None
-    if slices.cuts and aggregate.merge is None:
-        entries = _relay(_all_but_last(sliced, slices), slices, exits)
-    elif slices.cuts:
-        merge = lambda earlier, later: _pickled(aggregate.merge(pickle.loads(earlier), pickle.loads(later)))
+    exits = partial(_fold_slices, aggregate, columns, slices)
+    if not slices.cuts:
+        entries = None
+    elif aggregate.merge is None:
+        entries = handover.in_turns(sliced, slices, exits)
+    else:
         entries = hand_on(_reduce(merge, STATE, exits(sliced.where(slices.is_cut)), slices.keys, [SLICE]), slices)
 
-    kept = [*slices.keys, *slices.order]
-    result_type = T.ArrayType(T.StructType.fromDDL(aggregate.schema))
-    steps = partial(_result_steps, aggregate, list(columns), slices.groups, kept, to_arrow_type(result_type))
+    kept, result_type = [*slices.keys, *slices.order], _result_type(aggregate)
+    steps = partial(runs.result_steps, aggregate, list(columns), slices.groups, kept, to_arrow_type(result_type))
     laid_out = _grouped(stacked(sliced, entries), slices.groups, slices.order)
     return laid_out.mapInArrow(steps, laid_out.select(*kept).schema.add(RESULTS, result_type))
 
@@ -165,15 +160,22 @@ def running_reduce(
 
     ``seeds`` holds each key's earlier result in ``value``.
     """
+
+    def steps(part: DataFrame) -> DataFrame:
+        return _reduce(function, value, part, slices.groups, slices.order)
+
+    def exits(part: DataFrame) -> DataFrame:
+        return Latest(value).summarise(steps(part), slices.groups, slices.order)
+
     sliced = slices.assign(stacked(rows.select(*slices.keys, *slices.order, value), seeds))
-    steps = lambda part: _reduce(function, value, part, slices.groups, slices.order)
-    entries = None
-    if slices.cuts:
-        exits = lambda part: Latest(value).summarise(steps(part), slices.groups, slices.order)
-        hot = _all_but_last(sliced, slices)
-        entries = _guess(hot, slices, exits)
-        entries = _relay(hot, slices, exits) if entries is None else entries
-    return steps(stacked(sliced, entries)).where(F.col(slices.order[0]).isNotNull()).drop(SLICE)
+    entries = handover.by_guessing(sliced, slices, exits) if slices.cuts else None
+    if slices.cuts and entries is None:
+        entries = handover.in_turns(sliced, slices, exits)
+    return steps(stacked(sliced, entries)).where(F.isnotnull(slices.order[0])).drop(SLICE)
+
+
+def _result_type(aggregate: Aggregate) -> T.ArrayType:
+    return T.ArrayType(T.StructType.fromDDL(aggregate.schema))
 
 
 def _inputs(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
@@ -185,138 +187,17 @@ def _grouped(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Da
     return rows.repartition(*groups).sortWithinPartitions(*groups, *order)
 
 
-def _all_but_last(sliced: DataFrame, slices: Slices) -> DataFrame:
-    return sliced.where(slices.is_cut & (F.col(SLICE) < slices.last))
-
-
-def _entering_next(exits: DataFrame) -> DataFrame:
-    return exits.withColumn(SLICE, F.col(SLICE) + 1)
-
-
-def _guess(hot: DataFrame, slices: Slices, exits: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """The state entering every slice, if a few parallel passes settle it.
-
-    Each pass starts a slice from where the slice before ended in the last pass. The first slice
-    always starts right, so states that a pass reproduces are the true ones.
-    """
-    entries = None
-    for passes in range(1, _MOST_GUESSES + 1):
-        found = saved(_entering_next(exits(stacked(hot, entries))).where(F.col(SLICE) <= slices.last), "entries")
-        if passes >= slices.most_per_key - 1 or (entries is not None and found.exceptAll(entries).isEmpty()):
-            return found
-        entries = found
-    return None
-
-
-def _relay(hot: DataFrame, slices: Slices, exits: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The state entering every slice, found in turns. A turn folds one slice of every hot key."""
-    turns = slices.most_per_key - 1
-    hot = saved(hot, "slices", partition_by=[SLICE]) if turns > 2 else hot
-    entries = Table(hot.sparkSession, scratch_path(hot.sparkSession, "entries"))
-    carried = None
-    for turn in range(turns):
-        rows = stacked(hot.where(F.col(SLICE) == turn), carried)
-        entries.append(_entering_next(exits(rows)).where(F.col(SLICE) <= slices.last), turn)
-        carried = entries.read_version(Version(turn, BATCH))
-    return entries.read()
-
-
 def _fold(aggregate: Aggregate, columns: Sequence[str], laid_out: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One state per run of equal ``groups``. A run's states come before its rows, and are merged."""
+    """One state for each stretch of rows that are equal in ``groups``."""
     narrow = laid_out.select(*dict.fromkeys([*groups, *columns]), STATE)
-    return narrow.mapInArrow(partial(_fold_runs, aggregate, list(columns), list(groups)), narrow.select(*groups, STATE).schema)
+    fold = partial(runs.final_states, aggregate, list(columns), list(groups))
+    return narrow.mapInArrow(fold, narrow.select(*groups, STATE).schema)
+
+
+def _fold_slices(aggregate: Aggregate, columns: Sequence[str], slices: Slices, sliced: DataFrame) -> DataFrame:
+    return _fold(aggregate, columns, _grouped(sliced, slices.groups, slices.order), slices.groups)
 
 
 def _reduce(function: Callable, value: str, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
-    return _grouped(rows, groups, order).mapInArrow(partial(_reduce_runs, function, value, list(groups)), schema)
-
-
-def _pickled(state: Any) -> bytes:
-    """Plain values take the fast way; instances of classes that workers can't import take the other."""
-    try:
-        return pickle.dumps(state)
-    except (pickle.PicklingError, AttributeError):
-        return cloudpickle.dumps(state)
-
-
-def _runs(batches: Iterable[pa.RecordBatch], groups: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
-    """Each batch, a mask of the rows that open a group, and the bounds of its runs of one group."""
-    previous = None
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        opens = np.zeros(batch.num_rows, dtype=bool)
-        opens[0] = previous is None
-        for name in groups:
-            key = batch.column(name)
-            before = pa.concat_arrays([(batch if previous is None else previous).column(name)[:1], key[:-1]])
-            same = pc.equal(key, before)
-            if pa.types.is_floating(key.type):
-                same = pc.or_(same, pc.and_(pc.is_nan(key), pc.is_nan(before)))
-            opens |= ~pc.coalesce(same, pc.and_(key.is_null(), before.is_null())).to_numpy(zero_copy_only=False)
-        previous = batch.slice(batch.num_rows - 1)
-        yield batch, opens, list(pairwise(np.union1d([0, batch.num_rows], np.flatnonzero(opens)).tolist()))
-
-
-def _unpacked(batch: pa.RecordBatch, columns: list[str]) -> tuple[Iterator, pa.RecordBatch, list[np.ndarray], list[int]]:
-    """The states in a batch, its other rows, their columns, and how many of them precede each place."""
-    is_row = batch.column(STATE).is_null()
-    rows = batch.filter(is_row)
-    rows_before = [0, *np.cumsum(is_row.to_numpy(zero_copy_only=False)).tolist()]
-    states = map(pickle.loads, batch.column(STATE).drop_null().to_pylist())
-    return states, rows, [rows.column(name).to_numpy(zero_copy_only=False) for name in columns], rows_before
-
-
-def _fold_runs(aggregate: Aggregate, columns: list[str], groups: list[str], batches) -> Iterator[pa.RecordBatch]:
-    def closed(keys: pa.RecordBatch, states: list[bytes]) -> pa.RecordBatch:
-        return keys.append_column(STATE, pa.array(states, pa.binary()))
-
-    open_key, held = None, []
-    for batch, opens, runs in _runs(batches, groups):
-        states, _, arrays, rows_before = _unpacked(batch, columns)
-        finished = []
-        for start, end in runs:
-            if opens[start] and held:
-                finished.append(_pickled(held.pop()))
-            first, last = rows_before[start], rows_before[end]
-            for _ in range((end - start) - (last - first)):
-                held = [aggregate.merge(held[0], next(states)) if held else next(states)]
-            if last > first:
-                held = [aggregate.add(held[0] if held else aggregate.empty(), *[array[first:last] for array in arrays])]
-        keys = batch.select(groups).filter(pa.array(opens))
-        keys = keys if open_key is None else pa.concat_batches([open_key, keys])
-        open_key = keys.slice(len(finished))
-        yield closed(keys.slice(0, len(finished)), finished)
-    if held:
-        yield closed(open_key, [_pickled(held[0])])
-
-
-def _result_steps(
-    aggregate: Aggregate, columns: list[str], groups: list[str], kept: list[str], result_type: pa.DataType, batches
-) -> Iterator[pa.RecordBatch]:
-    state = None
-    for batch, opens, runs in _runs(batches, groups):
-        states, rows, arrays, rows_before = _unpacked(batch, columns)
-        results = []
-        for start, end in runs:
-            first, last = rows_before[start], rows_before[end]
-            if opens[start]:
-                state = next(states) if last - first < end - start else aggregate.empty()
-            for place in range(first, last):
-                state = aggregate.add(state, *[array[place : place + 1] for array in arrays])
-                results.append(aggregate.rows(state))
-        yield rows.select(kept).append_column(RESULTS, pa.array(results, result_type))
-
-
-def _reduce_runs(function: Callable, value: str, groups: list[str], batches) -> Iterator[pa.RecordBatch]:
-    carried = None
-    for batch, opens, runs in _runs(batches, groups):
-        column = batch.column(value)
-        is_plain = column.null_count == 0 and (pa.types.is_floating(column.type) or pa.types.is_integer(column.type))
-        values = column.to_numpy().tolist() if is_plain else column.to_pylist()
-        if not opens[0]:
-            values[0] = function(carried, values[0])
-        results = [result for start, end in runs for result in accumulate(values[start:end], function)]
-        carried = results[-1]
-        yield batch.set_column(batch.schema.get_field_index(value), value, pa.array(results, column.type))
+    steps = partial(runs.reduce_steps, function, value, list(groups))
+    return _grouped(rows, groups, order).mapInArrow(steps, rows.schema.toNullable())

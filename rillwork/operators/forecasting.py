@@ -95,7 +95,8 @@ def fit(examples: DataFrame, value: str, lags: int, passes: int = 4) -> Model:
     pairs = list(combinations_with_replacement(range(lags), 2))
     products = [f"sum(w * x{row} * x{column})" for row, column in pairs] + [f"sum(w * y * {name})" for name in inputs]
     for _ in range(passes):
-        weighed = design.selectExpr("*", f"1 / greatest(abs(y - ({model.weighted_sql(inputs)})), {_SMALLEST_ERROR}D) AS w")
+        error = f"abs(y - ({model.weighted_sql(inputs)}))"
+        weighed = design.selectExpr("*", f"1 / greatest({error}, {_SMALLEST_ERROR}D) AS w")
         totals = np.nan_to_num(np.array(weighed.selectExpr(*products).collect()[0], dtype=float))
         gram = np.zeros((lags, lags))
         for (row, column), total in zip(pairs, totals):

@@ -70,7 +70,8 @@ def register_sliced_view(rows: DataFrame, slices: Slices, name: str, preceding:
 
     A statement adds ``slice`` to its PARTITION BY, and afterwards keeps the rows that aren't context.
     """
-    with_context(rows, slices, preceding).withColumnsRenamed({SLICE: "slice", CONTEXT: "is_context"}).createOrReplaceTempView(name)
+    laid_out = with_context(rows, slices, preceding)
+    laid_out.withColumnsRenamed({SLICE: "slice", CONTEXT: "is_context"}).createOrReplaceTempView(name)
 
 
 def moving_mean_by_rows(
@@ -97,8 +98,8 @@ def cumulative_mean(rows: DataFrame, slices: Slices, value: str, seeds: DataFram
     by_time = Window.partitionBy(*slices.groups).orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
     framed = laid_out.withColumns({f"rows_{name}": F.sum(name).over(so_far(in_order)) for name in TALLY.columns})
     framed = framed.withColumns({f"range_{name}": F.sum(name).over(by_time) for name in TALLY.columns})
-    means = {"rows_mean": mean_of("rows_"), "range_mean": mean_of("range_")}
-    return without_context(framed.withColumns(means)).select(*rows.columns, "rows_cnt", "rows_mean", "range_cnt", "range_mean")
+    means = ["rows_cnt", mean_of("rows_").alias("rows_mean"), "range_cnt", mean_of("range_").alias("range_mean")]
+    return without_context(framed).select(*rows.columns, *means)
 
 
 def _peers_in_later_slices(sliced: DataFrame, slices: Slices) -> DataFrame | None:

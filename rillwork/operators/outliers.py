@@ -93,7 +93,7 @@ def _clip_by_joins(weighted: DataFrame, totals: DataFrame, slices: Slices, sigma
     keys, value, weight = slices.keys, F.col("value"), F.col("weight")
 
     def inside(per_key: DataFrame) -> DataFrame:
-        return join_on(weighted, slices.spread(per_key), slices.groups).where(value.between(F.col("low"), F.col("high")))
+        return join_on(weighted, slices.spread(per_key), slices.groups).where("value BETWEEN low AND high")
 
     active = totals.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
     finished = []
@@ -107,8 +107,8 @@ def _clip_by_joins(weighted: DataFrame, totals: DataFrame, slices: Slices, sigma
         reach = sigmas * F.sqrt(F.sum(weight * (value - F.col("mean")) ** 2) / F.sum(weight)) + _SLACK
         spreads = saved(inside(means).groupBy(*means.columns).agg(reach.alias("reach")), "clipping")
         clips = F.greatest(F.col("mean") - F.col("low"), F.col("high") - F.col("mean")) > F.col("reach")
-        removed, rounds = F.col("total") - F.col("kept"), F.lit(len(finished))
-        finished.append(spreads.where(~clips).select(*keys, "kept", removed.alias("removed"), "mean", rounds.alias("rounds")))
+        done = spreads.where(~clips).withColumns({"removed": F.expr("total - kept"), "rounds": F.lit(len(finished))})
+        finished.append(done.select(*keys, *_CLIPPED.names))
         low = F.greatest("low", F.col("mean") - F.col("reach"))
         high = F.least("high", F.col("mean") + F.col("reach"))
         active = spreads.where(clips).select(*keys, "total", low.alias("low"), high.alias("high"))

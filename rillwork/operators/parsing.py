@@ -42,10 +42,11 @@ def _status_sql(line: str, schema: T.StructType) -> str:
     if len(schema) > 1:
         faults["too_few_fields"] = f"substring_index({line}, ',', {len(schema) - 1}) = {line}"
     for field in schema:
-        value = quoted(field.name)
-        is_unusable = f"{is_finite_sql(value)} IS NOT TRUE" if isinstance(field.dataType, T.DoubleType) else f"{value} IS NULL"
-        faults[f"bad_{field.name.removesuffix('_s')}"] = is_unusable
-    return f"CASE {' '.join(f'WHEN {test} THEN {string_literal(fault)}' for fault, test in faults.items())} ELSE '{OK}' END"
+        value, is_double = quoted(field.name), isinstance(field.dataType, T.DoubleType)
+        is_usable = is_finite_sql(value) if is_double else f"({value} IS NOT NULL)"
+        faults[f"bad_{field.name.removesuffix('_s')}"] = f"{is_usable} IS NOT TRUE"
+    cases = " ".join(f"WHEN {test} THEN {string_literal(fault)}" for fault, test in faults.items())
+    return f"CASE {cases} ELSE '{OK}' END"
 
 
 def check_lines(lines: DataFrame, column: str = "line", schema: T.StructType = READING) -> DataFrame:
@@ -78,7 +79,9 @@ def rejected(checked: DataFrame, schema: T.StructType = READING) -> DataFrame:
     return checked.where(f"NOT {IS_OK}").drop(*schema.names)
 
 
-def parse_lines(lines: DataFrame, column: str = "line", schema: T.StructType = READING, strict: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, column: str = "line", schema: T.StructType = READING, strict: bool = False
+) -> DataFrame:
     """Replace the line by its fields. An invalid line is skipped, or fails the query if ``strict``.
 
     Every line is judged on all its fields, whichever of them a later step selects or filters on.
@@ -86,5 +89,6 @@ def parse_lines(lines: DataFrame, column: str = "line", schema: T.StructType = R
     record = F.when(F.expr(IS_OK), F.array(F.struct(*schema.names)))
     if strict:
         record = record.otherwise(F.raise_error(F.concat_ws(": ", F.lit("invalid line"), "status", column)))
+    others = [name for name in lines.columns if name != column]
     # A generator rather than a filter: Catalyst would copy the parsing into a filter, or prune it.
-    return check_lines(lines, column, schema).select(*[name for name in lines.columns if name != column], F.inline(record))
+    return check_lines(lines, column, schema).select(*others, F.inline(record))

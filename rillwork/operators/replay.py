@@ -56,7 +56,8 @@ def validity_intervals(changes: DataFrame, slices: Slices) -> DataFrame:
     (order,) = slices.order
     opened, closed = F.when(F.col("is_add"), F.col(order)), F.when(~F.col("is_add"), F.col(order))
     copies = with_effects(changes, slices).where("effect != 0").groupBy(*slices.keys, "copy")
-    return copies.agg(F.max(opened).alias("from_seq"), F.max(closed).alias("to_seq")).select("from_seq", *slices.keys, "to_seq")
+    intervals = copies.agg(F.max(opened).alias("from_seq"), F.max(closed).alias("to_seq"))
+    return intervals.select("from_seq", *slices.keys, "to_seq")
 
 
 def as_of(intervals: DataFrame, seq: int) -> DataFrame:
@@ -78,12 +79,13 @@ def soundness(effects: DataFrame, slices: Slices) -> DataFrame:
     # The most rows ever live is the lowest point of the mirrored walk.
     mirrored = _steps(effects.select(*slices.keys, *slices.order, "effect"), -F.col("effect"))
     peaks = final(mirrored, slices, Walk()).select(*slices.keys, (-F.least("low", F.lit(0))).alias("max_live"))
-    return join_on(counts, peaks, slices.keys).withColumn("is_sound", (F.col("orphan_deletes") == 0) & (F.col("max_live") <= 1))
+    return join_on(counts, peaks, slices.keys).withColumn("is_sound", F.expr("orphan_deletes = 0 AND max_live <= 1"))
 
 
 def net_rows(changes: DataFrame, slices: Slices, scanner: Scanner = Scanner()) -> DataFrame:
     """Add ``net_rows``: the key's inserts minus its deletes so far, matched or not."""
-    return scanner.running(changes.withColumn("net_rows", _sign()), slices, sums("net_rows")).select(*changes.columns, "net_rows")
+    totals = scanner.running(changes.withColumn("net_rows", _sign()), slices, sums("net_rows"))
+    return totals.select(*changes.columns, "net_rows")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

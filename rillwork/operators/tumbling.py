@@ -24,7 +24,8 @@ def peak_rates(rows: DataFrame, keys: Sequence[str], epoch_s: str, slot_s: int,
     """Roll counts per short slot up into windows: ``cnt``, ``active_slots``, and the earliest fullest slot."""
     if window_s % slot_s:
         raise ValueError(f"a window of {window_s} seconds is not made of whole slots of {slot_s}")
-    slots = rows.groupBy(*keys, (window_end_s(epoch_s, slot_s) - slot_s).alias("_start")).agg(F.count("*").alias("_rows"))
+    slot_start = window_end_s(epoch_s, slot_s) - slot_s
+    slots = rows.groupBy(*keys, slot_start.alias("_start")).agg(F.count("*").alias("_rows"))
     fuller_then_earlier = F.col("_rows") * window_s - F.pmod("_start", F.lit(window_s))
     return with_window_end(slots, "_start", window_s).groupBy(*keys, "window_end").agg(
         F.sum("_rows").alias("cnt"),
@@ -45,6 +46,5 @@ def silences(rows: DataFrame, keys: Sequence[str], epoch_s: str, longer_than_s:
     )
     gaps = spans.withColumn("_next", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_first")))
     silent_s = F.coalesce("_next", rows.agg(F.max(epoch_s)).scalar()) - F.col("_last")
-    return gaps.select(
-        *keys, event_time("_last").alias("last_heard"), event_time("_next").alias("next_heard"), silent_s.alias("silent_s")
-    ).where(F.col("silent_s") > longer_than_s)
+    heard = [event_time("_last").alias("last_heard"), event_time("_next").alias("next_heard")]
+    return gaps.select(*keys, *heard, silent_s.alias("silent_s")).where(F.col("silent_s") > longer_than_s)

@@ -29,8 +29,8 @@ def document_word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Each text lists its words and then its distinct words, so one aggregation gives both counts.
     """
-    listed = documents.select(words(text, also_between="\r\n").alias("_words")).select(
-        F.size("_words").alias("_size"), F.posexplode(F.concat("_words", F.array_distinct("_words"))).alias("_place", "word")
+    listed = documents.select(words(text, also_between="\r\n").alias("_words")).selectExpr(
+        "size(_words) AS _size", "posexplode(concat(_words, array_distinct(_words))) AS (_place, word)"
     )
     occurs = F.col("_place") < F.col("_size")
     return listed.groupBy("word").agg(F.count_if(occurs).alias("cnt"), F.count_if(~occurs).alias("docs"))
@@ -66,5 +66,6 @@ def frequent_candidates(counts: DataFrame, summary: DataFrame | None, seen: int,
     """
     entering = counts.withColumn("missed", F.lit(seen // width).cast("bigint"))
     if summary is not None:
-        entering = entering.unionByName(summary).groupBy("word").agg(F.sum("cnt").alias("cnt"), F.min("missed").alias("missed"))
+        per_word = entering.unionByName(summary).groupBy("word")
+        entering = per_word.agg(F.sum("cnt").alias("cnt"), F.min("missed").alias("missed"))
     return entering.where(F.col("cnt") + F.col("missed") > total // width)

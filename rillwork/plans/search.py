@@ -38,7 +38,9 @@ def look_up(
     helpers["_below_0"] = f"if({only_if}, 0, NULL)"
     for level in range(depth):
         stride = 1 << (depth - level - 1)
-        pivots = [f"get({array_sql(part, number_type)}, _below_{level})" for part in zip(*bounds[stride - 1 :: 2 * stride])]
+        pivots = [
+            f"get({array_sql(part, number_type)}, _below_{level})" for part in zip(*bounds[stride - 1 :: 2 * stride])
+        ]
         reaches = f"_probe_{len(probe) - 1} >= {pivots[-1]}"
         for place in reversed(range(len(probe) - 1)):
             reaches = f"if(_probe_{place} = {pivots[place]}, {reaches}, _probe_{place} > {pivots[place]})"

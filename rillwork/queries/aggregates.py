@@ -17,8 +17,14 @@ from rillwork.operators.ranking import top_k, top_values
 from rillwork.operators.readings import measured
 from rillwork.plans.lineage import saved
 from rillwork.plans.slices import Slices
-from rillwork.queries.inputs import MEASURED_SQL, UNFILLED_SQL, max_changes_sql, stored_readings, table_path, top_two_steps_sql
-from rillwork.session import scratch_path
+from rillwork.queries.inputs import (
+    MEASURED_SQL,
+    UNFILLED_SQL,
+    max_changes_sql,
+    run_on,
+    stored_readings,
+    top_two_steps_sql,
+)
 
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -33,10 +39,11 @@ def _in_arrival_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sl
 
 def sensor_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each id's highest temperature, after the whole stream."""
-    return jobs.keep_maxima(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "maxima"))
+    return run_on(jobs.keep_maxima, spark, data_dir, "sensor_readings")
 
 
-SENSOR_MAXIMA_SQL = "SELECT id, max(temperature) FILTER (NOT isnan(temperature)) AS max_temp FROM sensor_readings GROUP BY id"
+SENSOR_MAXIMA_SQL = """
+    SELECT id, max(temperature) FILTER (NOT isnan(temperature)) AS max_temp FROM sensor_readings GROUP BY id"""
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +51,8 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_sum(*_in_arrival_order(spark, data_dir), "temperature").select("seq", "id", "total")
 
 
-RUNNING_TOTALS_SQL = f"SELECT seq, id, sum(temperature) OVER (PARTITION BY id ORDER BY seq) AS total FROM {MEASURED_SQL}"
+RUNNING_TOTALS_SQL = f"""
+    SELECT seq, id, sum(temperature) OVER (PARTITION BY id ORDER BY seq) AS total FROM {MEASURED_SQL}"""
 
 
 def top_two(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +73,8 @@ def hottest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOTTEST_READINGS_SQL = f"""
-    SELECT id, row_number() OVER (PARTITION BY id ORDER BY temperature DESC, seq)::INT AS rank, seq, epoch_s, temperature
+    SELECT id, row_number() OVER (PARTITION BY id ORDER BY temperature DESC, seq)::INT AS rank, seq, epoch_s,
+        temperature
     FROM {MEASURED_SQL} QUALIFY rank <= 5"""
 
 
@@ -75,7 +84,8 @@ def sensor_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_MOMENTS_SQL = f"""
-    SELECT id, count(*) AS cnt, avg(temperature) AS avg_temp, stddev_pop(temperature) AS stddev_temp FROM {MEASURED_SQL} GROUP BY id"""
+    SELECT id, count(*) AS cnt, avg(temperature) AS avg_temp, stddev_pop(temperature) AS stddev_temp
+    FROM {MEASURED_SQL} GROUP BY id"""
 
 
 def longest_rises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +96,8 @@ def longest_rises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LONGEST_RISES_SQL = f"""
     WITH steps AS (
-        SELECT id, seq, coalesce(temperature <= lag(temperature) OVER (PARTITION BY id ORDER BY seq), true) AS starts FROM {MEASURED_SQL}),
+        SELECT id, seq, coalesce(temperature <= lag(temperature) OVER (PARTITION BY id ORDER BY seq), true) AS starts
+        FROM {MEASURED_SQL}),
     rises AS (
         SELECT id, count(*) AS rise_length, min(seq) AS start_seq, max(seq) AS end_seq
         FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY id ORDER BY seq) AS rise FROM steps) GROUP BY id, rise)
@@ -96,27 +107,28 @@ LONGEST_RISES_SQL = f"""
 
 def smoothed_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of an exponential smoothing per sensor, from a user's reduce function on the stream."""
-    return jobs.reduce_temperatures(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "smoothed"))
+    return run_on(jobs.reduce_temperatures, spark, data_dir, "sensor_readings")
 
 
 def temperature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's readings per band of five degrees, from a user's table aggregate on the stream."""
-    source = table_path(data_dir, "sensor_readings")
-    return jobs.keep_aggregate(spark, source, scratch_path(spark, "histograms"), aggregates.histogram(5.0))
+    return run_on(jobs.keep_aggregate, spark, data_dir, "sensor_readings", aggregate=aggregates.histogram(5.0))
 
 
 TEMPERATURE_HISTOGRAMS_SQL = f"""
-    SELECT id, floor(temperature / 5) * 5 + 0 AS band_low, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY id) AS share
+    SELECT id, floor(temperature / 5) * 5 + 0 AS band_low, count(*) AS cnt,
+        count(*) / sum(count(*)) OVER (PARTITION BY id) AS share
     FROM {MEASURED_SQL} GROUP BY id, band_low"""
 
 
 def maximum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each sensor's maximum on the stream, as deletes and inserts."""
-    return jobs.track_maxima(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "max-changes"))
+    return run_on(jobs.track_maxima, spark, data_dir, "sensor_readings")
 
 
 MAXIMUM_CHANGES_SQL = f"""
-    SELECT * FROM {max_changes_sql("(SELECT * FROM sensor_readings WHERE id IS NOT NULL AND NOT isnan(temperature))", "seq")}"""
+    WITH numbers AS (SELECT * FROM sensor_readings WHERE id IS NOT NULL AND NOT isnan(temperature))
+    SELECT * FROM {max_changes_sql("numbers", "seq")}"""
 
 
 def minimal_top_two_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,16 +152,18 @@ def temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's mean once no reading is more than three standard deviations from it."""
-    return clipped_mean(measured(stored_readings(spark, data_dir)), ["id"], "temperature").withColumnRenamed("mean", "avg_temp")
+    readings = measured(stored_readings(spark, data_dir))
+    return clipped_mean(readings, ["id"], "temperature").withColumnRenamed("mean", "avg_temp")
 
 
 def temperature_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's mean temperature, and which of five clusters of such means it belongs to."""
     totals = [F.sum(part).alias(name) for name, part in summands("temperature").items()]
-    means = measured(stored_readings(spark, data_dir)).groupBy("id").agg(*totals).select("id", mean_of().alias("avg_temp"))
+    sensors = measured(stored_readings(spark, data_dir)).groupBy("id").agg(*totals)
+    means = sensors.select("id", mean_of().alias("avg_temp"))
     return cluster_values(saved(means, "means"), "avg_temp", 5)
 
 
 def temperature_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the last fifth of every sensor's readings, by a model trained on the rest."""
-    return models.train_forecast(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "model"))
+    return run_on(models.train_forecast, spark, data_dir, "sensor_readings")

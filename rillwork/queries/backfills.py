@@ -46,7 +46,8 @@ def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOCUMENT_PIECE_COUNTS_SQL = f"""
     SELECT word, count(*) AS cnt
-    FROM (SELECT unnest({pieces_sql("line", " ")}) AS word FROM (SELECT unnest(string_split(text, chr(10))) AS line FROM documents))
+    FROM (SELECT unnest({pieces_sql("line", " ")}) AS word
+        FROM (SELECT unnest(string_split(text, chr(10))) AS line FROM documents))
     GROUP BY word"""
 
 
@@ -97,7 +98,8 @@ COUNT_HISTORY_SQL = f"""
 
 def two_highest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's two highest temperatures, always as two rows."""
-    return top_values(parsed_readings(spark, data_dir), ["id"], "temperature").select("id", F.col("temperature").alias("temp"), "rank")
+    ranked = top_values(parsed_readings(spark, data_dir), ["id"], "temperature")
+    return ranked.selectExpr("id", "temperature AS temp", "rank")
 
 
 TWO_HIGHEST_SQL = f"""
@@ -120,22 +122,28 @@ def watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WATERMARKS_SQL = f"""
-    SELECT line_id, id, ts, watermark_s, coalesce(epoch_s < watermark_s, false) AS is_late FROM {marked_sql(TIMED_PARSED_SQL, "line_id")}"""
+    SELECT line_id, id, ts, watermark_s, coalesce(epoch_s < watermark_s, false) AS is_late
+    FROM {marked_sql(TIMED_PARSED_SQL, "line_id")}"""
 
 
 def lines_per_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's valid lines per 10-minute window, late ones included."""
-    counts = tumble(with_event_time(parsed_readings(spark, data_dir)), ["id"], "ts", "10 minutes", F.count("id").alias("cnt"))
+    readings = with_event_time(parsed_readings(spark, data_dir))
+    counts = tumble(readings, ["id"], "ts", "10 minutes", F.count("id").alias("cnt"))
     return counts.select("id", "cnt", "window_end")
 
 
-LINES_PER_TEN_MINUTES_SQL = f"SELECT id, count(id) AS cnt, to_timestamp({window_end_sql(600)}) AS window_end FROM {TIMED_PARSED_SQL} GROUP BY ALL"
+LINES_PER_TEN_MINUTES_SQL = f"""
+    SELECT id, count(id) AS cnt, to_timestamp({window_end_sql(600)}) AS window_end
+    FROM {TIMED_PARSED_SQL} GROUP BY ALL"""
 
 
 def lines_per_ten_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same per 10 seconds, asked in SQL."""
-    statement = "SELECT id, count(*) AS cnt, window.end AS window_end FROM {readings} GROUP BY id, window(ts, '10 seconds')"
+    statement = """
+        SELECT id, count(*) AS cnt, window.end AS window_end FROM {readings} GROUP BY id, window(ts, '10 seconds')"""
     return spark.sql(statement, readings=with_event_time(parsed_readings(spark, data_dir)))
 
 
-LINES_PER_TEN_SECONDS_SQL = f"SELECT id, count(*) AS cnt, to_timestamp({window_end_sql(10)}) AS window_end FROM {TIMED_PARSED_SQL} GROUP BY ALL"
+LINES_PER_TEN_SECONDS_SQL = f"""
+    SELECT id, count(*) AS cnt, to_timestamp({window_end_sql(10)}) AS window_end FROM {TIMED_PARSED_SQL} GROUP BY ALL"""

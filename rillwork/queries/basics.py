@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.printing import change_line, row_line
 from rillwork.functions.text import pieces, scaled_hash, utf16_length
-from rillwork.functions.times import event_time, is_plausible
+from rillwork.functions.times import is_plausible
 from rillwork.jobs.readings import run_sql
 from rillwork.jobs.sensor_streams import EXPORT_SCHEMA
 from rillwork.operators.changelog import max_changelog
 from rillwork.operators.parsing import check_lines, parse_lines
 from rillwork.operators.readings import identified, with_event_time
 from rillwork.operators.words import word_occurrences
-from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
 from rillwork.queries import inputs
 from rillwork.queries.inputs import (
     IS_TIMED_SQL,
     PARSED_SQL,
     TIMED_PARSED_SQL,
+    labelled,
     parsed_once,
     parsed_readings,
+    run_on,
     stored_readings,
     stored_sensor_lines,
     stored_text_lines,
@@ -82,13 +83,14 @@ def printed_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each sensor's maximum as labelled print lines, such as ``max> (true,sensor_1,35.8)``."""
     readings = parsed_once(spark, data_dir)
     changes = max_changelog(readings, Slices.plan(readings, ["id"], ["line_id"]), "temperature", "max_temp")
-    return changes.select("line_id", "step", change_line(changes, ["id", "max_temp"], "max", nested=False).alias("line"))
+    line = change_line(changes, ["id", "max_temp"], "max", nested=False)
+    return changes.select("line_id", "step", line.alias("line"))
 
 
 def renamed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of readings as a table of picked, reordered and renamed columns."""
     job, readings = _parsed_stream(spark, data_dir, "renamed")
-    return append_files(job, readings.select(F.col("temperature").alias("celsius"), F.col("id").alias("sensor"), "line_id"), "rows")
+    return append_files(job, readings.selectExpr("temperature AS celsius", "id AS sensor", "line_id"), "rows")
 
 
 RENAMED_STREAM_SQL = f"SELECT temperature AS celsius, id AS sensor, line_id FROM {PARSED_SQL}"
@@ -107,8 +109,11 @@ APPENDED_STREAM_SQL = f"SELECT id, temperature FROM {PARSED_SQL} WHERE temperatu
 def branched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stream, read and parsed once, delivered to two outputs."""
     job, readings = _parsed_stream(spark, data_dir, "branched")
-    branches = {"freezing": lambda rows: rows.where("temperature < 0"), "untimed": lambda rows: rows.where(~is_plausible("epoch_s"))}
-    return stacked(*[rows.select(F.lit(name).alias("branch"), "*") for name, rows in fan_out(job, readings, branches).items()])
+    branches = {
+        "freezing": lambda rows: rows.where("temperature < 0"),
+        "untimed": lambda rows: rows.where(~is_plausible("epoch_s")),
+    }
+    return labelled(fan_out(job, readings, branches), "branch")
 
 
 BRANCHED_STREAM_SQL = f"""
@@ -118,12 +123,13 @@ BRANCHED_STREAM_SQL = f"""
 
 def whole_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``SELECT *`` on the named stream of readings: a result that only grows gives only inserts."""
-    changes = run_sql(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "select-all"), "SELECT * FROM readings")
+    changes = run_on(run_sql, spark, data_dir, "sensor_readings", statement="SELECT * FROM readings")
     return changes.drop("step", "batch")
 
 
 WHOLE_STREAM_SQL = f"""
-    SELECT true AS is_add, seq, id, epoch_s, temperature, CASE WHEN {IS_TIMED_SQL} THEN to_timestamp(epoch_s) END AS ts FROM sensor_readings"""
+    SELECT true AS is_add, seq, id, epoch_s, temperature, CASE WHEN {IS_TIMED_SQL} THEN to_timestamp(epoch_s) END AS ts
+    FROM sensor_readings"""
 
 
 def named_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +184,7 @@ WORD_PAIRS_SQL = f"SELECT word, 1 AS n FROM {OCCURRENCES_SQL}"
 def id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces each reading's id has between underscores, and the first two."""
     cut = stored_readings(spark, data_dir).select("seq", pieces("id", "_").alias("pieces"))
-    return cut.select("seq", F.array_size("pieces").alias("pieces"), F.get("pieces", 0).alias("kind"), F.get("pieces", 1).alias("number"))
+    return cut.selectExpr("seq", "array_size(pieces) AS pieces", "get(pieces, 0) AS kind", "get(pieces, 1) AS number")
 
 
 ID_PARTS_SQL = f"""
@@ -201,13 +207,14 @@ def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_LENGTHS_SQL = f"""
-    SELECT line_id, len({inputs.code_units_sql("line")})::INT AS units, 'length> ' || coalesce(sender, 'null') || ',' || units AS label
+    SELECT line_id, len({inputs.code_units_sql("line")})::INT AS units,
+        'length> ' || coalesce(sender, 'null') || ',' || units AS label
     FROM text_lines"""
 
 
 def reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible time, in epoch seconds and as an instant."""
-    return stored_readings(spark, data_dir).where(is_plausible("epoch_s")).select("seq", "epoch_s", event_time("epoch_s").alias("ts"))
+    return with_event_time(stored_readings(spark, data_dir)).select("seq", "epoch_s", "ts")
 
 
 READING_TIMES_SQL = f"SELECT seq, epoch_s, to_timestamp(epoch_s) AS ts FROM sensor_readings WHERE {IS_TIMED_SQL}"

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.jobs import changelogs as jobs
-from rillwork.queries.inputs import table_path
-from rillwork.session import scratch_path
+from rillwork.queries.inputs import run_on, table_path
 
 # Each change with the copies of its row that are live after it, and by how many it changed them.
 _EFFECTS_SQL = """(
@@ -20,7 +19,7 @@ _EFFECTS_SQL = """(
 
 def inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog without its deletes."""
-    return jobs.forward_inserts(spark, table_path(data_dir, "temp_changes"), scratch_path(spark, "inserts"))
+    return run_on(jobs.forward_inserts, spark, data_dir, "temp_changes")
 
 
 INSERTS_SQL = "SELECT seq, is_add, id, temperature FROM temp_changes WHERE is_add"
@@ -28,16 +27,17 @@ INSERTS_SQL = "SELECT seq, is_add, id, temperature FROM temp_changes WHERE is_ad
 
 def live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the changes leave."""
-    return jobs.materialize(spark, table_path(data_dir, "temp_changes"), scratch_path(spark, "materialized"))
+    return run_on(jobs.materialize, spark, data_dir, "temp_changes")
 
 
-LIVE_ROWS_SQL = f"SELECT id, temperature, sum(effect)::BIGINT AS copies FROM {_EFFECTS_SQL} GROUP BY ALL HAVING copies > 0"
+LIVE_ROWS_SQL = f"""
+    SELECT id, temperature, sum(effect)::BIGINT AS copies FROM {_EFFECTS_SQL} GROUP BY ALL HAVING copies > 0"""
 
 
 def upserted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of sensors after the changes were applied to it by id."""
-    source, snapshot = table_path(data_dir, "temp_changes"), table_path(data_dir, "sensor_snapshot")
-    return jobs.apply_upserts(spark, source, scratch_path(spark, "upserted"), snapshot)
+    snapshot = table_path(data_dir, "sensor_snapshot")
+    return run_on(jobs.apply_upserts, spark, data_dir, "temp_changes", snapshot=snapshot)
 
 
 UPSERTED_ROWS_SQL = """
@@ -49,7 +49,7 @@ UPSERTED_ROWS_SQL = """
 
 def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which change to which each inserted row was live."""
-    return jobs.write_history(spark, table_path(data_dir, "temp_changes"), scratch_path(spark, "history"))
+    return run_on(jobs.write_history, spark, data_dir, "temp_changes")
 
 
 ROW_HISTORY_SQL = f"""
@@ -62,7 +62,7 @@ ROW_HISTORY_SQL = f"""
 
 def soundness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id, whether every delete matched and at most one row was ever live."""
-    return jobs.audit(spark, table_path(data_dir, "temp_changes"), scratch_path(spark, "audit"))
+    return run_on(jobs.audit, spark, data_dir, "temp_changes")
 
 
 SOUNDNESS_SQL = f"""
@@ -74,7 +74,7 @@ SOUNDNESS_SQL = f"""
 
 def band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each change, the net number of rows in its band of ten degrees."""
-    return jobs.total_bands(spark, table_path(data_dir, "temp_changes"), scratch_path(spark, "bands"))
+    return run_on(jobs.total_bands, spark, data_dir, "temp_changes")
 
 
 BAND_TOTALS_SQL = """

@@ -19,10 +19,9 @@ from rillwork.queries.inputs import (
     TIMED_SQL,
     marked_sql,
     parsed_once,
+    run_on,
     stored_readings,
-    table_path,
 )
-from rillwork.session import scratch_path
 
 _ON_TIME_SQL = f"(SELECT * FROM {marked_sql(TIMED_SQL, 'seq')} WHERE watermark_s IS NULL OR epoch_s >= watermark_s)"
 
@@ -49,7 +48,8 @@ def _means(framed: DataFrame, prefix: str = "", arrival: str = "seq") -> DataFra
 
 def three_row_means(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
     """The count and mean over each stored reading and the two before it."""
-    return _means(frames.moving_mean_by_rows(*_in_event_time(stored_readings(spark, data_dir)), "temperature", preceding))
+    readings, slices = _in_event_time(stored_readings(spark, data_dir))
+    return _means(frames.moving_mean_by_rows(readings, slices, "temperature", preceding))
 
 
 THREE_ROW_MEANS_SQL = _means_sql(TIMED_SQL, "epoch_s, seq ROWS 2 PRECEDING")
@@ -63,7 +63,8 @@ def named_window_means(spark: SparkSession, data_dir: str, preceding: int = 2) -
             SELECT seq, id, timestamp_seconds(epoch_s) AS ts, is_context, count(*) OVER w AS cnt,
                 avg(CASE WHEN abs(temperature) < double('inf') THEN temperature END) OVER w AS avg_temp
             FROM sliced_readings
-            WINDOW w AS (PARTITION BY id, slice ORDER BY epoch_s, seq ROWS BETWEEN {int(preceding)} PRECEDING AND CURRENT ROW))
+            WINDOW w AS (PARTITION BY id, slice ORDER BY epoch_s, seq
+                ROWS BETWEEN {int(preceding)} PRECEDING AND CURRENT ROW))
         WHERE NOT is_context"""
     )
 
@@ -97,7 +98,8 @@ MEANS_UP_TO_TIME_SQL = _means_sql(TIMED_SQL, "epoch_s RANGE UNBOUNDED PRECEDING"
 
 def line_means_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean over each valid sensor line and the ten before it."""
-    return _means(frames.moving_mean_by_rows(*_lines_in_event_time(spark, data_dir), "temperature", 10), arrival="line_id")
+    readings, slices = _lines_in_event_time(spark, data_dir)
+    return _means(frames.moving_mean_by_rows(readings, slices, "temperature", 10), arrival="line_id")
 
 
 LINE_MEANS_BY_ROWS_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s, line_id ROWS 10 PRECEDING", "line_id")
@@ -105,7 +107,8 @@ LINE_MEANS_BY_ROWS_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s, line_id ROWS 10
 
 def line_means_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean over the last minute at each valid sensor line."""
-    return _means(frames.moving_mean_by_time(*_lines_in_event_time(spark, data_dir), "temperature", 60), arrival="line_id")
+    readings, slices = _lines_in_event_time(spark, data_dir)
+    return _means(frames.moving_mean_by_time(readings, slices, "temperature", 60), arrival="line_id")
 
 
 LINE_MEANS_BY_TIME_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s RANGE 60 PRECEDING", "line_id")
@@ -129,7 +132,7 @@ LINE_MEANS_UP_TO_TIME_SQL = _means_sql(TIMED_PARSED_SQL, "epoch_s RANGE UNBOUNDE
 
 def streamed_three_row_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean over each on-time reading of the stream and the two before it."""
-    return jobs.stream_mean_by_rows(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "row-means"), end_of_input=True)
+    return run_on(jobs.stream_mean_by_rows, spark, data_dir, "sensor_readings", end_of_input=True)
 
 
 STREAMED_THREE_ROW_MEANS_SQL = _means_sql(_ON_TIME_SQL, "epoch_s, seq ROWS 2 PRECEDING")
@@ -137,7 +140,7 @@ STREAMED_THREE_ROW_MEANS_SQL = _means_sql(_ON_TIME_SQL, "epoch_s, seq ROWS 2 PRE
 
 def streamed_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean over the last minute at each on-time reading of the stream."""
-    return jobs.stream_mean_by_time(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "minute-means"), end_of_input=True)
+    return run_on(jobs.stream_mean_by_time, spark, data_dir, "sensor_readings", end_of_input=True)
 
 
 STREAMED_MINUTE_MEANS_SQL = _means_sql(_ON_TIME_SQL, "epoch_s RANGE 60 PRECEDING")
@@ -145,12 +148,12 @@ STREAMED_MINUTE_MEANS_SQL = _means_sql(_ON_TIME_SQL, "epoch_s RANGE 60 PRECEDING
 
 def streamed_cumulative_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean so far at each on-time reading of the stream, by rows and by time."""
-    output = scratch_path(spark, "cumulative-means")
-    return jobs.stream_cumulative_mean(spark, table_path(data_dir, "sensor_readings"), output, end_of_input=True)
+    return run_on(jobs.stream_cumulative_mean, spark, data_dir, "sensor_readings", end_of_input=True)
 
 
 STREAMED_CUMULATIVE_MEANS_SQL = f"""
-    SELECT seq, id, to_timestamp(epoch_s) AS ts, count(*) OVER by_rows AS rows_cnt, avg({FINITE_SQL}) OVER by_rows AS rows_avg,
+    SELECT seq, id, to_timestamp(epoch_s) AS ts, count(*) OVER by_rows AS rows_cnt,
+        avg({FINITE_SQL}) OVER by_rows AS rows_avg,
         count(*) OVER by_time AS range_cnt, avg({FINITE_SQL}) OVER by_time AS range_avg
     FROM {_ON_TIME_SQL}
     WINDOW by_rows AS (PARTITION BY id ORDER BY epoch_s, seq), by_time AS (PARTITION BY id ORDER BY epoch_s)"""
@@ -158,13 +161,15 @@ STREAMED_CUMULATIVE_MEANS_SQL = f"""
 
 def spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings more than five degrees from the mean of their sensor's ten preceding ones."""
-    alerts = spikes(*_in_event_time(stored_readings(spark, data_dir), finite=True), "temperature", preceding=10, distance=5.0)
+    readings, slices = _in_event_time(stored_readings(spark, data_dir), finite=True)
+    alerts = spikes(readings, slices, "temperature", preceding=10, distance=5.0)
     return alerts.select("seq", "id", event_time("epoch_s").alias("ts"), "temperature", "baseline")
 
 
 SPIKE_ALERTS_SQL = f"""
     SELECT seq, id, to_timestamp(epoch_s) AS ts, temperature, avg(temperature) OVER w AS baseline
-    FROM {TIMED_AND_MEASURED_SQL} WINDOW w AS (PARTITION BY id ORDER BY epoch_s, seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+    FROM {TIMED_AND_MEASURED_SQL}
+    WINDOW w AS (PARTITION BY id ORDER BY epoch_s, seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER w = 10 AND abs(temperature - baseline) > 5.000001"""
 
 
@@ -174,7 +179,9 @@ def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_SILENCES_SQL = f"""
-    SELECT id, to_timestamp(epoch_s) AS last_heard, to_timestamp(next_s) AS next_heard, coalesce(next_s, latest_s) - epoch_s AS silent_s
-    FROM (SELECT id, epoch_s, lead(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s) AS next_s, max(epoch_s) OVER () AS latest_s
+    SELECT id, to_timestamp(epoch_s) AS last_heard, to_timestamp(next_s) AS next_heard,
+        coalesce(next_s, latest_s) - epoch_s AS silent_s
+    FROM (SELECT id, epoch_s, lead(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s) AS next_s,
+        max(epoch_s) OVER () AS latest_s
           FROM {TIMED_SQL})
     WHERE silent_s > 600"""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillwork.operators.parsing import parse_lines
+from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
 from rillwork.plans.parallelism import spread_small
+from rillwork.session import scratch_path
 from rillwork.sources.tables import LINES, READINGS, SENT_LINES, read_parquet
 
 
@@ -14,6 +20,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def run_on(job: Callable[..., Any], spark: SparkSession, data_dir: str, table: str, **options) -> Any:
+    """Run a job from one of the tables into a new output folder."""
+    return job(spark, table_path(data_dir, table), scratch_path(spark, job.__name__), **options)
+
+
+def labelled(outputs: dict[str, DataFrame], column: str) -> DataFrame:
+    """Several outputs as one table, each behind its name."""
+    return stacked(*[rows.select(F.lit(name).alias(column), "*") for name, rows in outputs.items()])
+
+
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "sensor_readings"), READINGS)
 
@@ -48,8 +64,9 @@ def checked_sql(lines: str) -> str:
     """``lines`` with each line's ``status`` and fields."""
     return rf"""(
         SELECT * EXCLUDE (f), f[1] AS id, CASE
-            WHEN line IS NULL THEN 'no_value' WHEN len(f) < 3 THEN 'too_few_fields' WHEN epoch_s IS NULL THEN 'bad_epoch'
-            WHEN isfinite(temperature) THEN 'ok' ELSE 'bad_temperature' END AS status
+            WHEN line IS NULL THEN 'no_value' WHEN len(f) < 3 THEN 'too_few_fields'
+            WHEN epoch_s IS NULL THEN 'bad_epoch' WHEN isfinite(temperature) THEN 'ok'
+            ELSE 'bad_temperature' END AS status
         FROM (
             SELECT *, CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS BIGINT) END AS epoch_s,
                 CASE WHEN regexp_full_match(f[3], ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
@@ -64,7 +81,8 @@ TIMED_PARSED_SQL = f"(SELECT *, to_timestamp(epoch_s) AS ts FROM {PARSED_SQL} WH
 def marked_sql(rows: str, arrival: str) -> str:
     """``rows`` with the one-second watermark that each of them meets."""
     return f"""(
-        SELECT *, max(epoch_s) OVER (ORDER BY {arrival} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS watermark_s
+        SELECT *, max(epoch_s) OVER (ORDER BY {arrival}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS watermark_s
         FROM {rows})"""
 
 
@@ -79,7 +97,8 @@ def words_sql(text: str) -> str:
 def pieces_sql(text: str, separator: str) -> str:
     """The pieces between matches of a separator that can't overlap itself, less trailing empty ones."""
     stripped = f"regexp_replace({text}, '({separator})+$', '')"
-    return f"CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN [] ELSE string_split_regex({stripped}, '{separator}') END"
+    cut = f"string_split_regex({stripped}, '{separator}')"
+    return f"CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN [] ELSE {cut} END"
 
 
 def code_units_sql(text: str) -> str:
@@ -91,13 +110,15 @@ def code_units_sql(text: str) -> str:
 def scaled_hash_sql(text: str) -> str:
     unsigned = f"list_reduce({code_units_sql(text)}, lambda h, u: (31 * h + u) % 4294967296, 0::BIGINT)"
     signed = f"(({unsigned} + 2147483648) % 4294967296 - 2147483648)"
-    return f"CASE WHEN {text} IS NOT NULL THEN trunc(greatest(least({signed} * 1.23::DOUBLE, 2147483647), -2147483648))::INT END"
+    clamped = f"greatest(least({signed} * 1.23::DOUBLE, 2147483647), -2147483648)"
+    return f"CASE WHEN {text} IS NOT NULL THEN trunc({clamped})::INT END"
 
 
 def split_rows_sql(rows: str, text: str, separator: str) -> str:
     """``rows`` joined to the output of the splitting table function."""
     return f"""(
-        SELECT * EXCLUDE (pieces), 'word_split' || piece AS word, 'word_length=' || len({code_units_sql("piece")}) AS length
+        SELECT * EXCLUDE (pieces), 'word_split' || piece AS word,
+            'word_length=' || len({code_units_sql("piece")}) AS length
         FROM (SELECT *, unnest(pieces) AS piece, generate_subscripts(pieces, 1)::INT AS pos
               FROM (SELECT *, {pieces_sql(text, separator)} AS pieces FROM {rows})))"""
 
@@ -106,7 +127,8 @@ def max_changes_sql(rows: str, order: str) -> str:
     return f"""(
         WITH records AS (
             SELECT {order}, id, temperature,
-                max(temperature) OVER (PARTITION BY id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old
+                max(temperature)
+                    OVER (PARTITION BY id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old
             FROM {rows} QUALIFY old IS NULL OR temperature > old)
         SELECT {order}, 1 AS step, false AS is_add, id, old AS max_temp FROM records WHERE old IS NOT NULL
         UNION ALL SELECT {order}, 1 + (old IS NOT NULL)::INT, true, id, temperature FROM records)"""
@@ -117,7 +139,8 @@ def top_two_steps_sql(rows: str, order: str) -> str:
     return f"""(
         SELECT {order}, id, rank, best[rank] AS after, earlier[rank] AS before, earlier IS NULL AS is_first
         FROM (SELECT *, lag(best) OVER (PARTITION BY id ORDER BY {order}) AS earlier
-              FROM (SELECT {order}, id, max(temperature, 2) OVER (PARTITION BY id ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS best
+              FROM (SELECT {order}, id,
+                  max(temperature, 2) OVER (PARTITION BY id ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS best
                     FROM {rows})),
             (VALUES (1), (2)) AS ranks(rank))"""
 
@@ -125,5 +148,7 @@ def top_two_steps_sql(rows: str, order: str) -> str:
 def top_two_changes_sql(rows: str, order: str) -> str:
     return f"""(
         WITH steps AS {top_two_steps_sql(rows, order)}
-        SELECT {order}, rank AS step, false AS is_add, id, coalesce(before, {UNFILLED_SQL}) AS temp, rank FROM steps WHERE NOT is_first
-        UNION ALL SELECT {order}, rank + 2 * (NOT is_first)::INT, true, id, coalesce(after, {UNFILLED_SQL}), rank FROM steps)"""
+        SELECT {order}, rank AS step, false AS is_add, id, coalesce(before, {UNFILLED_SQL}) AS temp, rank
+        FROM steps WHERE NOT is_first
+        UNION ALL SELECT {order}, rank + 2 * (NOT is_first)::INT, true, id, coalesce(after, {UNFILLED_SQL}), rank
+        FROM steps)"""

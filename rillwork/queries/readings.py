@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillwork.functions.catalog import register_scaled_hash, register_split
 from rillwork.jobs import loads
 from rillwork.jobs import readings as jobs
-from rillwork.plans.joins import stacked
 from rillwork.queries.inputs import (
     FINITE_SQL,
     IS_TIMED_SQL,
     TIMED_AND_MEASURED_SQL,
+    labelled,
+    run_on,
     scaled_hash_sql,
     stored_readings,
     table_path,
@@ -22,7 +22,7 @@ from rillwork.session import scratch_path
 
 def rewritten_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings, after a round trip through a CSV table."""
-    return loads.export_csv(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "csv"), if_exists="replace")
+    return run_on(loads.export_csv, spark, data_dir, "sensor_readings", if_exists="replace")
 
 
 REWRITTEN_CSV_SQL = "SELECT seq, id, epoch_s, temperature FROM sensor_readings"
@@ -33,48 +33,54 @@ def printed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "printed")
     readings = loads.print_table(spark, table_path(data_dir, "sensor_readings"), f"{output}/readings", "result")
     changes = loads.print_table(spark, table_path(data_dir, "temp_changes"), f"{output}/changes")
-    return stacked(*[rows.select(F.lit(origin).alias("origin"), "*") for origin, rows in (("readings", readings), ("changes", changes))])
+    return labelled({"readings": readings, "changes": changes}, "origin")
 
 
 def archived_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day of the archive holds."""
-    return jobs.archive_by_day(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "archive"))
+    return run_on(jobs.archive_by_day, spark, data_dir, "sensor_readings")
 
 
 ARCHIVED_DAYS_SQL = f"""
-    SELECT CASE WHEN {IS_TIMED_SQL} THEN (DATE '1970-01-01' + (epoch_s // 86400)::INT)::VARCHAR ELSE 'unknown' END AS event_day,
+    SELECT CASE WHEN {IS_TIMED_SQL} THEN (DATE '1970-01-01' + (epoch_s // 86400)::INT)::VARCHAR
+        ELSE 'unknown' END AS event_day,
         count(*) AS readings, count(DISTINCT id) AS sensors, min(seq) AS min_seq, max(seq) AS max_seq
     FROM sensor_readings GROUP BY event_day"""
 
 
 def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of readings without retransmissions."""
-    return jobs.drop_retransmissions(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "first-copies"))
+    return run_on(jobs.drop_retransmissions, spark, data_dir, "sensor_readings")
 
 
-FIRST_COPIES_SQL = "SELECT min(seq) AS seq, id, epoch_s, temperature FROM sensor_readings GROUP BY id, epoch_s, temperature"
+FIRST_COPIES_SQL = """
+    SELECT min(seq) AS seq, id, epoch_s, temperature FROM sensor_readings GROUP BY id, epoch_s, temperature"""
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of sensors after each one's newest reading was merged into it."""
-    source, snapshot = table_path(data_dir, "sensor_readings"), table_path(data_dir, "sensor_snapshot")
-    return jobs.upsert_latest(spark, source, scratch_path(spark, "latest"), snapshot).select("id", "epoch_s", "temperature", "action")
+    snapshot = table_path(data_dir, "sensor_snapshot")
+    latest = run_on(jobs.upsert_latest, spark, data_dir, "sensor_readings", snapshot=snapshot)
+    return latest.select("id", "epoch_s", "temperature", "action")
 
 
 LATEST_READINGS_SQL = f"""
     WITH newest AS (
-        SELECT * FROM {TIMED_AND_MEASURED_SQL} QUALIFY row_number() OVER (PARTITION BY id ORDER BY epoch_s DESC, seq DESC) = 1),
+        SELECT * FROM {TIMED_AND_MEASURED_SQL}
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY epoch_s DESC, seq DESC) = 1),
     paired AS (
         SELECT coalesce(n.id, s.id) AS id, n, s, CASE WHEN s.id IS NULL THEN 'inserted'
-            WHEN n.id IS NOT NULL AND (s.epoch_s IS NULL OR n.epoch_s >= s.epoch_s) THEN 'updated' ELSE 'kept' END AS action
+            WHEN n.id IS NOT NULL AND (s.epoch_s IS NULL OR n.epoch_s >= s.epoch_s) THEN 'updated'
+                ELSE 'kept' END AS action
         FROM newest n FULL JOIN sensor_snapshot s ON n.id = s.id)
-    SELECT id, if(action = 'kept', s.epoch_s, n.epoch_s) AS epoch_s, if(action = 'kept', s.temperature, n.temperature) AS temperature, action
+    SELECT id, if(action = 'kept', s.epoch_s, n.epoch_s) AS epoch_s,
+        if(action = 'kept', s.temperature, n.temperature) AS temperature, action
     FROM paired"""
 
 
 def shard_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and sensors in each of 64 shards."""
-    return loads.shard_readings(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "shards"))
+    return run_on(loads.shard_readings, spark, data_dir, "sensor_readings")
 
 
 SHARD_LOADS_SQL = f"""
@@ -88,10 +94,12 @@ def id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     register_scaled_hash(spark, "hash_token")
     statement = """
         WITH sensors AS (
-            SELECT id, count(*) AS readings, max(temperature) FILTER (WHERE abs(temperature) < double('inf')) AS max_temp
+            SELECT id, count(*) AS readings,
+                max(temperature) FILTER (WHERE abs(temperature) < double('inf')) AS max_temp
             FROM {readings} WHERE id IS NOT NULL GROUP BY id),
         tokens AS (
-            SELECT piece AS token, sum(readings) AS occurrences, count(DISTINCT id) AS sensors, max(max_temp) AS max_temp
+            SELECT piece AS token, sum(readings) AS occurrences, count(DISTINCT id) AS sensors,
+                max(max_temp) AS max_temp
             FROM sensors, LATERAL split_id(id) WHERE piece != '' GROUP BY piece)
         SELECT *, hash_token(token) AS token_hash FROM tokens"""
     return spark.sql(statement, readings=stored_readings(spark, data_dir))
@@ -100,7 +108,8 @@ def id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 ID_TOKENS_SQL = f"""
     SELECT *, {scaled_hash_sql("token")} AS token_hash FROM (
         SELECT token, count(*) AS occurrences, count(DISTINCT id) AS sensors, max({FINITE_SQL}) AS max_temp
-        FROM (SELECT id, temperature, unnest(string_split(id, '_')) AS token FROM sensor_readings) WHERE token <> '' GROUP BY token)"""
+        FROM (SELECT id, temperature, unnest(string_split(id, '_')) AS token FROM sensor_readings)
+        WHERE token <> '' GROUP BY token)"""
 
 
 def sql_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +118,7 @@ def sql_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT id, count(*) AS readings, max(temperature) AS max_temp
         FROM readings WHERE id IS NOT NULL AND NOT isnan(temperature) AND temperature IS NOT NULL
         GROUP BY id HAVING count(*) > 1"""
-    changes = jobs.run_sql(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "sql"), statement)
+    changes = run_on(jobs.run_sql, spark, data_dir, "sensor_readings", statement=statement)
     return changes.select("batch", "step", "is_add", "id", "readings", "max_temp")
 
 

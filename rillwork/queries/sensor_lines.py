@@ -14,19 +14,19 @@ from rillwork.queries.inputs import (
     PARSED_SQL,
     TIMED_PARSED_SQL,
     checked_sql,
+    labelled,
     marked_sql,
     max_changes_sql,
+    run_on,
     scaled_hash_sql,
     split_rows_sql,
-    table_path,
     top_two_changes_sql,
     window_end_sql,
 )
-from rillwork.session import scratch_path
 
 
 def _run(job: Callable[..., Any], spark: SparkSession, data_dir: str, **options):
-    return job(spark, table_path(data_dir, "sensor_lines"), scratch_path(spark, job.__name__), input_format="parquet", **options)
+    return run_on(job, spark, data_dir, "sensor_lines", input_format="parquet", **options)
 
 
 def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ EXPORTED_SENSOR_SQL = f"SELECT id, temperature FROM {PARSED_SQL} WHERE id = 'sen
 
 def filtered_and_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sensor's readings and every sensor's new maxima, from one stream."""
-    outputs = _run(sensor_streams.filter_and_track_maxima, spark, data_dir)
-    return stacked(*[rows.select(F.lit(branch).alias("branch"), "*") for branch, rows in outputs.items()])
+    return labelled(_run(sensor_streams.filter_and_track_maxima, spark, data_dir), "branch")
 
 
 FILTERED_AND_MAXIMA_SQL = f"""
@@ -68,8 +67,8 @@ def event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per 10 minutes and 10 seconds and a three-reading mean, tolerating a second of disorder."""
     outputs = _run(sensor_streams.window_readings, spark, data_dir, end_of_input=True)
     outputs["over_3"] = outputs.pop("moving_mean")
-    branches = [rows.withColumnRenamed("window_end", "ts").withColumn("branch", F.lit(name)) for name, rows in outputs.items()]
-    return stacked(*branches).select("branch", "id", "ts", "line_id", "cnt", "avg_temp")
+    branches = {name: rows.withColumnRenamed("window_end", "ts") for name, rows in outputs.items()}
+    return labelled(branches, "branch").select("branch", "id", "ts", "line_id", "cnt", "avg_temp")
 
 
 EVENT_TIME_WINDOWS_SQL = f"""
@@ -109,7 +108,8 @@ MEAN_CHANGES_SQL = f"""
         SELECT line_id, id, avg(temperature) OVER (w ROWS UNBOUNDED PRECEDING) AS mean,
             abs(temperature - avg(temperature) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS distance
         FROM {PARSED_SQL} WINDOW w AS (PARTITION BY id ORDER BY line_id)),
-    moves AS (SELECT *, lag(mean) OVER (PARTITION BY id ORDER BY line_id) AS old FROM means WHERE distance IS NULL OR distance > 1e-9)
+    moves AS (SELECT *, lag(mean) OVER (PARTITION BY id ORDER BY line_id) AS old
+        FROM means WHERE distance IS NULL OR distance > 1e-9)
     SELECT line_id, 1 AS step, false AS is_add, id, old AS avg_temp FROM moves WHERE old IS NOT NULL
     UNION ALL SELECT line_id, 1 + (old IS NOT NULL)::INT, true, id, mean FROM moves"""
 
@@ -130,7 +130,8 @@ def line_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_STATUSES_SQL = f"""
-    SELECT line_id, status, CASE WHEN status = 'ok' THEN id END AS id, CASE WHEN status = 'ok' THEN epoch_s END AS epoch_s,
+    SELECT line_id, status, CASE WHEN status = 'ok' THEN id END AS id,
+        CASE WHEN status = 'ok' THEN epoch_s END AS epoch_s,
         CASE WHEN status = 'ok' THEN temperature END AS temperature
     FROM {checked_sql("sensor_lines")}"""
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.functions.text import decode_utf8
 from rillwork.jobs import topics as jobs
 from rillwork.operators.offsets import offset_audit
-from rillwork.queries.inputs import IS_TIMED_SQL, checked_sql, table_path, window_end_sql, words_sql
+from rillwork.queries.inputs import IS_TIMED_SQL, checked_sql, run_on, table_path, window_end_sql, words_sql
 from rillwork.session import scratch_path
 from rillwork.sources.tables import RECORDS, read_parquet
 
@@ -29,9 +31,14 @@ def _messages_sql(topic: str) -> str:
     return f"(SELECT partition_no, msg_offset, {DECODED_VALUE_SQL} AS line FROM ({distinct}))"
 
 
+def _consume(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, topic: str, **options) -> DataFrame:
+    records = table_path(data_dir, "topic_messages")
+    return job(spark, scratch_path(spark, job.__name__), topic, records=records, **options)
+
+
 def consumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic ``words`` once, as text."""
-    return jobs.consume_text(spark, scratch_path(spark, "consume"), "words", records=table_path(data_dir, "topic_messages"))
+    return _consume(jobs.consume_text, spark, data_dir, "words")
 
 
 CONSUMED_MESSAGES_SQL = f"SELECT partition_no, msg_offset, line AS message FROM {_messages_sql('words')}"
@@ -39,20 +46,21 @@ CONSUMED_MESSAGES_SQL = f"SELECT partition_no, msg_offset, line AS message FROM
 
 def published_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outgoing record per text line."""
-    source = table_path(data_dir, "text_lines")
-    return jobs.publish_lines(spark, source, scratch_path(spark, "publish"), "lines_out", input_format="parquet")
+    return run_on(jobs.publish_lines, spark, data_dir, "text_lines", topic="lines_out", input_format="parquet")
 
 
-PUBLISHED_LINES_SQL = "SELECT line_id, 'lines_out' AS topic, NULL::BLOB AS msg_key, encode(line) AS msg_value FROM text_lines"
+PUBLISHED_LINES_SQL = """
+    SELECT line_id, 'lines_out' AS topic, NULL::BLOB AS msg_key, encode(line) AS msg_value FROM text_lines"""
 
 
 def ingested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message of the topic ``readings`` once, typed."""
-    return jobs.ingest_readings(spark, scratch_path(spark, "ingest"), "readings", records=table_path(data_dir, "topic_messages"))
+    return _consume(jobs.ingest_readings, spark, data_dir, "readings")
 
 
 INGESTED_READINGS_SQL = f"""
-    SELECT partition_no, msg_offset, id, epoch_s, temperature FROM {checked_sql(_messages_sql("readings"))} WHERE status = 'ok'"""
+    SELECT partition_no, msg_offset, id, epoch_s, temperature
+    FROM {checked_sql(_messages_sql("readings"))} WHERE status = 'ok'"""
 
 
 def partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,20 +78,21 @@ PARTITION_OFFSETS_SQL = """
 
 def relayed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last count published for each sensor and 10-minute window."""
-    records = table_path(data_dir, "topic_messages")
-    published = jobs.relay_window_counts(spark, scratch_path(spark, "relay"), "readings", "window_counts", records=records)
+    published = _consume(jobs.relay_window_counts, spark, data_dir, "readings", to_topic="window_counts")
     return published.select("topic", decode_utf8("msg_key").alias("msg_key"), decode_utf8("msg_value").alias("message"))
 
 
 RELAYED_WINDOW_COUNTS_SQL = f"""
     SELECT 'window_counts' AS topic, id || ',' || ends AS msg_key, id || ',' || count(*) || ',' || ends AS message
-    FROM (SELECT id, {window_end_sql(600)} AS ends FROM ({INGESTED_READINGS_SQL}) WHERE {IS_TIMED_SQL}) GROUP BY id, ends"""
+    FROM (SELECT id, {window_end_sql(600)} AS ends FROM ({INGESTED_READINGS_SQL}) WHERE {IS_TIMED_SQL})
+    GROUP BY id, ends"""
 
 
 def topic_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's occurrences in the topic ``words``."""
-    return jobs.total_words(spark, scratch_path(spark, "topic-words"), "words", records=table_path(data_dir, "topic_messages"))
+    return _consume(jobs.total_words, spark, data_dir, "words")
 
 
 TOPIC_WORD_TOTALS_SQL = f"""
-    SELECT word, count(*) AS cnt FROM (SELECT unnest({words_sql("line")}) AS word FROM {_messages_sql("words")}) GROUP BY word"""
+    SELECT word, count(*) AS cnt
+    FROM (SELECT unnest({words_sql("line")}) AS word FROM {_messages_sql("words")}) GROUP BY word"""

@@ -17,13 +17,12 @@ from rillwork.queries.inputs import (
     MEASURED_SQL,
     TIMED_PARSED_SQL,
     parsed_readings,
+    run_on,
     scaled_hash_sql,
     split_rows_sql,
     stored_text_lines,
-    table_path,
     top_two_changes_sql,
 )
-from rillwork.session import scratch_path
 
 _ID_PIECES_SQL = split_rows_sql(TIMED_PARSED_SQL, "id", "_")
 
@@ -39,8 +38,8 @@ def own_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
     def size_in_bytes(ids: pa.Array) -> pa.Array:
         return pc.binary_length(ids).cast(pa.int32())
 
-    source, output = table_path(data_dir, "sensor_lines"), scratch_path(spark, "id-sizes")
-    return hash_ids(spark, source, output, function=size_in_bytes, input_format="parquet").withColumnRenamed("id_hash", "id_bytes")
+    sizes = run_on(hash_ids, spark, data_dir, "sensor_lines", function=size_in_bytes, input_format="parquet")
+    return sizes.withColumnRenamed("id_hash", "id_bytes")
 
 
 OWN_SCALAR_FUNCTION_SQL = f"SELECT line_id, id, ts, strlen(id)::INT AS id_bytes FROM {TIMED_PARSED_SQL}"
@@ -49,7 +48,8 @@ OWN_SCALAR_FUNCTION_SQL = f"SELECT line_id, id, ts, strlen(id)::INT AS id_bytes
 def registered_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled hash of every timed reading's id, called from SQL by its registered name."""
     register_scaled_hash(spark, "scaled_hash")
-    return spark.sql("SELECT line_id, id, ts, scaled_hash(id) AS id_hash FROM {readings}", readings=_timed_lines(spark, data_dir))
+    statement = "SELECT line_id, id, ts, scaled_hash(id) AS id_hash FROM {readings}"
+    return spark.sql(statement, readings=_timed_lines(spark, data_dir))
 
 
 REGISTERED_HASH_SQL = f"SELECT line_id, id, ts, {scaled_hash_sql('id')} AS id_hash FROM {TIMED_PARSED_SQL}"
@@ -77,7 +77,9 @@ def own_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's table function joined to the text lines: one row for each clause between commas."""
 
     def clauses(line: Column) -> Column:
-        return F.transform(F.split(line, ","), lambda clause, place: F.struct((place + 1).alias("pos"), clause.alias("clause")))
+        return F.transform(
+            F.split(line, ","), lambda clause, place: F.struct((place + 1).alias("pos"), clause.alias("clause"))
+        )
 
     return join_lateral(stored_text_lines(spark, data_dir), clauses, "line").select("line_id", "pos", "clause")
 
@@ -89,7 +91,8 @@ OWN_TABLE_FUNCTION_SQL = """
 
 def own_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each sensor's mean, kept up to date from the stream by a user's aggregate."""
-    return keep_aggregate(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "means"), aggregates.mean())
+    return run_on(keep_aggregate, spark, data_dir, "sensor_readings", aggregate=aggregates.mean()
+    )
 
 
 OWN_AGGREGATE_SQL = f"SELECT id, avg(temperature) AS avg_temp FROM {MEASURED_SQL} GROUP BY id"
@@ -97,8 +100,8 @@ OWN_AGGREGATE_SQL = f"SELECT id, avg(temperature) AS avg_temp FROM {MEASURED_SQL
 
 def own_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading-by-reading changelog of a user's table aggregate on the stream: the two highest values."""
-    source, output = table_path(data_dir, "sensor_readings"), scratch_path(spark, "highest")
-    return track_aggregate(spark, source, output, aggregates.highest(2), emit_unchanged=True)
+    highest = aggregates.highest(2)
+    return run_on(track_aggregate, spark, data_dir, "sensor_readings", aggregate=highest, emit_unchanged=True)
 
 
 OWN_TABLE_AGGREGATE_SQL = f"SELECT * FROM {top_two_changes_sql(MEASURED_SQL, 'seq')}"

@@ -17,6 +17,7 @@ from rillwork.queries.inputs import (
     TIMED_SQL,
     UNFILLED_SQL,
     marked_sql,
+    run_on,
     stored_readings,
     table_path,
     window_end_sql,
@@ -31,25 +32,30 @@ _WINDOW_END_SQL = f"to_timestamp({window_end_sql(600)}) AS window_end"
 
 def ten_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings per id and 10-minute window. Ids are counted, so the null id has 0."""
-    return tumble(with_event_time(stored_readings(spark, data_dir)), ["id"], "ts", "10 minutes", F.count("id").alias("cnt"))
+    readings = with_event_time(stored_readings(spark, data_dir))
+    return tumble(readings, ["id"], "ts", "10 minutes", F.count("id").alias("cnt"))
 
 
-TEN_MINUTE_COUNTS_SQL = f"SELECT id, {_WINDOW_END_SQL}, count(id) AS cnt FROM sensor_readings WHERE {IS_TIMED_SQL} GROUP BY ALL"
+TEN_MINUTE_COUNTS_SQL = f"""
+    SELECT id, {_WINDOW_END_SQL}, count(id) AS cnt FROM sensor_readings WHERE {IS_TIMED_SQL} GROUP BY ALL"""
 
 
 def ten_second_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings per id and 10-second window, asked in SQL of the view ``timed_readings``."""
     with_event_time(stored_readings(spark, data_dir)).createOrReplaceTempView("timed_readings")
-    return spark.sql("SELECT id, window.end AS window_end, count(*) AS cnt FROM timed_readings GROUP BY id, window(ts, '10 seconds')")
+    return spark.sql(
+        "SELECT id, window.end AS window_end, count(*) AS cnt FROM timed_readings GROUP BY id, window(ts, '10 seconds')"
+    )
 
 
 TEN_SECOND_COUNTS_SQL = f"""
-    SELECT id, to_timestamp({window_end_sql(10)}) AS window_end, count(*) AS cnt FROM sensor_readings WHERE {IS_TIMED_SQL} GROUP BY ALL"""
+    SELECT id, to_timestamp({window_end_sql(10)}) AS window_end, count(*) AS cnt
+    FROM sensor_readings WHERE {IS_TIMED_SQL} GROUP BY ALL"""
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of events, counted per type and 10-minute window."""
-    return jobs.count_per_window(spark, table_path(data_dir, "events"), scratch_path(spark, "event-counts"), "event_type", "ts")
+    return run_on(jobs.count_per_window, spark, data_dir, "events", key="event_type", time="ts")
 
 
 EVENT_COUNTS_SQL = """
@@ -59,17 +65,18 @@ EVENT_COUNTS_SQL = """
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings behind the one-second watermark, and whether their windows had closed."""
-    return jobs.collect_late(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "late"))
+    return run_on(jobs.collect_late, spark, data_dir, "sensor_readings")
 
 
 LATE_READINGS_SQL = f"""
-    SELECT seq, id, epoch_s, watermark_s, {window_end_sql(10)} <= watermark_s AS missed_10s, {window_end_sql(600)} <= watermark_s AS missed_10m
+    SELECT seq, id, epoch_s, watermark_s, {window_end_sql(10)} <= watermark_s AS missed_10s,
+        {window_end_sql(600)} <= watermark_s AS missed_10m
     FROM {_MARKED_SQL} WHERE epoch_s < watermark_s"""
 
 
 def on_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-minute counts that a stream delivers: without the readings whose window had closed."""
-    return jobs.count_on_time(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "on-time-counts"))
+    return run_on(jobs.count_on_time, spark, data_dir, "sensor_readings")
 
 
 ON_TIME_COUNTS_SQL = f"""
@@ -85,7 +92,8 @@ def corrected_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CORRECTED_WINDOWS_SQL = f"""
-    SELECT id, {_WINDOW_END_SQL}, count(*) FILTER (watermark_s IS NULL OR {window_end_sql(600)} > watermark_s) AS streamed_cnt,
+    SELECT id, {_WINDOW_END_SQL},
+        count(*) FILTER (watermark_s IS NULL OR {window_end_sql(600)} > watermark_s) AS streamed_cnt,
         count(*) AS full_cnt
     FROM {_MARKED_SQL} GROUP BY ALL HAVING full_cnt > streamed_cnt"""
 
@@ -104,7 +112,7 @@ LOSSES_PER_DELAY_SQL = f"""
 
 def window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's count, minimum, maximum and mean per 10 minutes of the stream; late readings may be lost."""
-    return jobs.window_statistics(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "statistics"), end_of_input=True)
+    return run_on(jobs.window_statistics, spark, data_dir, "sensor_readings", end_of_input=True)
 
 
 def window_top_two(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +129,13 @@ WINDOW_TOP_TWO_SQL = f"""
 
 def hottest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hottest sensors of every 10-minute window of the stream."""
-    return jobs.rank_hottest(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "leaderboard"))
+    return run_on(jobs.rank_hottest, spark, data_dir, "sensor_readings")
 
 
 HOTTEST_SENSORS_SQL = f"""
     SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY max_temp DESC, id)::INT AS rank, id, max_temp
-    FROM (SELECT {_WINDOW_END_SQL}, id, max(temperature) AS max_temp FROM {TIMED_AND_MEASURED_SQL} GROUP BY ALL) QUALIFY rank <= 10"""
+    FROM (SELECT {_WINDOW_END_SQL}, id, max(temperature) AS max_temp FROM {TIMED_AND_MEASURED_SQL} GROUP BY ALL)
+    QUALIFY rank <= 10"""
 
 
 def reporting_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +146,11 @@ def reporting_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORTING_PEAKS_SQL = f"""
     SELECT id, window_end, sum(n)::BIGINT AS cnt, count(*)::INT AS active_slots, max(n) AS peak_cnt,
         first(slot_end ORDER BY n DESC, slot_end) AS peak_end
-    FROM (SELECT id, {_WINDOW_END_SQL}, to_timestamp({window_end_sql(10)}) AS slot_end, count(*) AS n FROM {TIMED_SQL} GROUP BY ALL)
+    FROM (SELECT id, {_WINDOW_END_SQL}, to_timestamp({window_end_sql(10)}) AS slot_end, count(*) AS n
+        FROM {TIMED_SQL} GROUP BY ALL)
     GROUP BY id, window_end"""
 
 
 def active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct sensors in each 10 minutes and each day of the stream."""
-    return jobs.estimate_active_sensors(spark, table_path(data_dir, "sensor_readings"), scratch_path(spark, "active-sensors"))
+    return run_on(jobs.estimate_active_sensors, spark, data_dir, "sensor_readings")

@@ -9,8 +9,7 @@ from rillwork.jobs import words as jobs
 from rillwork.operators.lateral import join_lateral
 from rillwork.operators.words import document_word_counts, top_words
 from rillwork.plans.parallelism import spread_small
-from rillwork.queries.inputs import pieces_sql, split_rows_sql, stored_text_lines, table_path, words_sql
-from rillwork.session import scratch_path
+from rillwork.queries.inputs import pieces_sql, run_on, split_rows_sql, stored_text_lines, table_path, words_sql
 from rillwork.sources.tables import read_parquet
 
 PUNCTUATION = "[ ,.!?]+"
@@ -22,24 +21,27 @@ OCCURRENCES_SQL = f"""(
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each piece between single spaces occurs, the empty word included."""
-    return jobs.count_words(spark, table_path(data_dir, "text_lines"), scratch_path(spark, "word-count"), "parquet")
+    return run_on(jobs.count_words, spark, data_dir, "text_lines", input_format="parquet")
 
 
-WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM (SELECT unnest({pieces_sql('line', ' ')}) AS word FROM text_lines) GROUP BY word"
+WORD_COUNT_SQL = f"""
+    SELECT word, count(*) AS cnt
+    FROM (SELECT unnest({pieces_sql('line', ' ')}) AS word FROM text_lines) GROUP BY word"""
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word's total so far, at each of its occurrences in the stream."""
-    return jobs.count_words_running(spark, table_path(data_dir, "text_lines"), scratch_path(spark, "running-words"), "parquet")
+    return run_on(jobs.count_words_running, spark, data_dir, "text_lines", input_format="parquet")
 
 
 RUNNING_WORD_COUNT_SQL = f"""
-    SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt FROM {OCCURRENCES_SQL}"""
+    SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt
+    FROM {OCCURRENCES_SQL}"""
 
 
 def latest_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each word's total, after the whole stream."""
-    return jobs.keep_word_totals(spark, table_path(data_dir, "text_lines"), scratch_path(spark, "word-totals"), "parquet")
+    return run_on(jobs.keep_word_totals, spark, data_dir, "text_lines", input_format="parquet")
 
 
 LATEST_WORD_TOTALS_SQL = f"SELECT word, count(*) AS cnt FROM {OCCURRENCES_SQL} GROUP BY word"
@@ -47,7 +49,7 @@ LATEST_WORD_TOTALS_SQL = f"SELECT word, count(*) AS cnt FROM {OCCURRENCES_SQL} G
 
 def window_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 10 minutes of sending time."""
-    return jobs.count_words_per_window(spark, table_path(data_dir, "text_lines"), scratch_path(spark, "window-words"))
+    return run_on(jobs.count_words_per_window, spark, data_dir, "text_lines")
 
 
 WINDOW_WORD_COUNTS_SQL = f"""
@@ -57,8 +59,7 @@ WINDOW_WORD_COUNTS_SQL = f"""
 
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the stream, from a summary of bounded size."""
-    output = scratch_path(spark, "frequent-words")
-    return jobs.find_frequent_words(spark, table_path(data_dir, "text_lines"), output, input_format="parquet")
+    return run_on(jobs.find_frequent_words, spark, data_dir, "text_lines", input_format="parquet")
 
 
 def sender_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +79,15 @@ def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOCUMENTS_WORD_COUNT_SQL = r"""
     SELECT word, count(*) AS cnt, count(DISTINCT doc_id) AS docs
-    FROM (SELECT doc_id, unnest(string_split_regex(text, '[ \r\n]')) AS word FROM documents) WHERE word <> '' GROUP BY word"""
+    FROM (SELECT doc_id, unnest(string_split_regex(text, '[ \r\n]')) AS word FROM documents)
+    WHERE word <> '' GROUP BY word"""
 
 
 def line_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line joined to its pieces between runs of spaces and punctuation."""
     register_split(spark, "split_at_punctuation", PUNCTUATION)
-    return join_lateral(stored_text_lines(spark, data_dir), "split_at_punctuation", "line").select("line_id", "pos", "word", "length")
+    joined = join_lateral(stored_text_lines(spark, data_dir), "split_at_punctuation", "line")
+    return joined.select("line_id", "pos", "word", "length")
 
 
 LINE_PIECES_SQL = f"SELECT line_id, pos, word, length FROM {split_rows_sql('text_lines', 'line', PUNCTUATION)}"

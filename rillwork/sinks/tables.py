@@ -1,8 +1,9 @@
 """Stored tables that a retried or resumed job can write again without doubling anything.
 
 A table is a folder of numbered, immutable versions. ``batch=N`` adds to what came before, and
-``snapshot=N`` replaces it all, a batch of that number included. Writing a version that exists does nothing, and a job can read a table
-as it stood before its own version. Together these make every micro-batch safe to repeat.
+``snapshot=N`` replaces it all, a batch of that number included. Writing a version that exists does
+nothing, and a job can read a table as it stood before its own version. Together these make every
+micro-batch safe to repeat.
 """
 
 from __future__ import annotations
@@ -153,7 +154,8 @@ class KeyedTable:
         newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         changes = self._table.read_batches(batches)
         untouched = join_on(rows, changes.select(*self.keys), self.keys, "anti")
-        return stacked(untouched, changes.withColumn("_age", newest).where(f"_age = 1 AND NOT {_REMOVED}").drop("_age", BATCH))
+        latest = changes.withColumn("_age", newest).where(f"_age = 1 AND NOT {_REMOVED}")
+        return stacked(untouched, latest.drop("_age", BATCH))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

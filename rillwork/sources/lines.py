@@ -37,7 +37,9 @@ def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") ->
     return _from_files(spark.read.text(path)) if _is_text(input_format) else read_parquet(spark, path, LINES)
 
 
-def stream_lines(spark: SparkSession, path: str, input_format: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, input_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     if _is_text(input_format):
         return _from_files(file_stream(spark, files_per_batch).text(streamable(spark, path)))
     return stream_parquet(spark, path, LINES, files_per_batch)
@@ -58,7 +60,8 @@ def from_connection(received: DataFrame, name: str) -> DataFrame:
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP connection. A socket can't repeat what it sent, so it can't be resumed."""
-    return from_connection(spark.readStream.format("socket").options(**socket_options(host, port)).load(), f"{host}:{port}")
+    received = spark.readStream.format("socket").options(**socket_options(host, port)).load()
+    return from_connection(received, f"{host}:{port}")
 
 
 def is_numbered(lines: DataFrame) -> bool:
@@ -78,4 +81,4 @@ def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     starts = blocks.select(*_BLOCK, start.alias("_start"))
     place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_read"))
     placed = lines.withColumn("_read", F.monotonically_increasing_id()).withColumn("_place", place)
-    return placed.join(starts, list(_BLOCK)).select((F.col("_start") + F.col("_place")).alias("line_id"), "file_name", "line")
+    return placed.join(starts, list(_BLOCK)).selectExpr("_start + _place AS line_id", "file_name", "line")

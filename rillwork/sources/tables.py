@@ -14,7 +14,9 @@ CHANGES = "seq BIGINT, is_add BOOLEAN, id STRING, temperature DOUBLE"
 SNAPSHOT = "id STRING, epoch_s BIGINT, temperature DOUBLE"
 LINES = "line_id BIGINT, file_name STRING, line STRING"
 SENT_LINES = "line_id BIGINT, sender STRING, sent_at TIMESTAMP, line STRING"
-RECORDS = "msg_offset BIGINT, topic STRING, partition_no BIGINT, produced_at TIMESTAMP, msg_key BINARY, msg_value BINARY"
+RECORDS = (
+    "msg_offset BIGINT, topic STRING, partition_no BIGINT, produced_at TIMESTAMP, msg_key BINARY, msg_value BINARY"
+)
 
 # Spark ignores arriving files that look a week older than the newest. No file may be ignored.
 _ANY_AGE = "36500d"
@@ -37,7 +39,9 @@ def streamable(spark: SparkSession, path: str) -> str:
     return folder + separator + "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream a file or folder, oldest file first. Without ``schema``, a file must be there already."""
     schema = schema or spark.read.parquet(path).schema
     return file_stream(spark, files_per_batch).schema(schema).parquet(streamable(spark, path))

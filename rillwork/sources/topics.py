@@ -50,7 +50,11 @@ class Subscription:
         return self.records is not None
 
     def consumer_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": broker_list(self.brokers), "subscribe": self.topic, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": broker_list(self.brokers),
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+        }
         return {**options, "kafka.group.id": self.group} if self.group else options
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:

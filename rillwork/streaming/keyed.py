@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.operators import folds
-from rillwork.operators.folds import RESULTS, STATE, Aggregate
+from rillwork.operators.changelog import to_changelog
+from rillwork.operators.folds import Aggregate
+from rillwork.operators.runs import RESULTS, STATE
 from rillwork.operators.scans import Latest, Scan, Scanner, final, running
 from rillwork.plans.slices import Slices
 from rillwork.sinks.tables import KeyedTable
@@ -48,7 +50,9 @@ class CarriedScanner(Scanner):
         return self.batch.keep(rows)
 
 
-def reduce_steps(batch: MicroBatch, rows: DataFrame, slices: Slices, value: str, function: Callable[[Any, Any], Any]) -> DataFrame:
+def reduce_steps(
+    batch: MicroBatch, rows: DataFrame, slices: Slices, value: str, function: Callable[[Any, Any], Any]
+) -> DataFrame:
     """Every step of a user's reduce, continuing from each key's last result."""
     state = batch.job.keyed_state("reduced", slices.keys)
     steps = batch.keep(folds.running_reduce(rows, slices, value, function, seeds_for(batch, state, rows)))
@@ -75,10 +79,15 @@ def upsert_aggregate(
     batch.upsert(target, flat, removed="_gone")
 
 
-def aggregate_steps(batch: MicroBatch, rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate) -> DataFrame:
-    """The ``results`` of a user's aggregate after every row, continuing from the batches before."""
+def aggregate_changes(
+    batch: MicroBatch, rows: DataFrame, slices: Slices, columns: Sequence[
+        str
+    ], aggregate: Aggregate, emit_unchanged: bool
+) -> DataFrame:
+    """The changelog of a user's aggregate, row by row, continuing from the batches before."""
     seeds, _ = _advance(batch, rows, slices, columns, aggregate)
-    return batch.keep(folds.running_results(rows, slices, columns, aggregate, seeds))
+    steps = folds.running_results(rows, slices, columns, aggregate, seeds)
+    return to_changelog(steps, slices, F.col(RESULTS), emit_unchanged, CarriedScanner(batch))
 
 
 def add_counts(batch: MicroBatch, totals: KeyedTable, counts: DataFrame) -> DataFrame:

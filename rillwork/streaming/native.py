@@ -29,7 +29,9 @@ def append_files(job: StreamJob, stream: DataFrame, name: str, partition_by: Seq
     return job.spark.read.schema(stream.schema).parquet(path)
 
 
-def fan_out(job: StreamJob, stream: DataFrame, branches: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame | None]:
+def fan_out(
+    job: StreamJob, stream: DataFrame, branches: dict[str, Callable[[DataFrame], DataFrame]]
+) -> dict[str, DataFrame | None]:
     """Read a stream once and append each row-by-row branch of it to a table of its own."""
 
     def step(batch: MicroBatch, rows: DataFrame) -> None:

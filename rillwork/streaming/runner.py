@@ -27,9 +27,11 @@ _IDENTITY_FILE = "job.json"
 _CLOSED_FILE = "closed.json"
 
 # Used for Spark's own state unless the session says otherwise: state may outgrow the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

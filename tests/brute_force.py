@@ -37,7 +37,9 @@ def double_text(value: float | None) -> str:
 
 
 def time_text(epoch_s: int | None) -> str:
-    return f"{dt.datetime.fromtimestamp(epoch_s, dt.timezone.utc):%Y-%m-%d %H:%M:%S}.0" if is_plausible(epoch_s) else "null"
+    return f"{dt.datetime.fromtimestamp(epoch_s, dt.timezone.utc):%Y-%m-%d %H:%M:%S}.0" if is_plausible(
+        epoch_s
+    ) else "null"
 
 
 def clipped(values: list[float], sigmas: float = 3.0) -> tuple[int, int, float, int]:
@@ -62,5 +64,7 @@ def least_squared_distance(values: list[float], k: int) -> float:
     spreads = {(start, end): spread(start, end) for end in range(1, len(values) + 1) for start in range(end)}
     best = [0.0] + [math.inf] * len(values)
     for _ in range(k):
-        best = [0.0] + [min(best[start] + spreads[start, end] for start in range(end)) for end in range(1, len(values) + 1)]
+        best = [0.0] + [
+            min(best[start] + spreads[start, end] for start in range(end)) for end in range(1, len(values) + 1)
+        ]
     return best[-1]

@@ -29,7 +29,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(found, expected, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return (math.isnan(found) and math.isnan(expected)) or math.isclose(found, expected, rel_tol=tolerance, abs_tol=tolerance)
+        return (math.isnan(found) and math.isnan(expected)) or math.isclose(
+            found, expected, rel_tol=tolerance, abs_tol=tolerance
+        )
     return found == expected and type(found) is type(expected)
 
 

@@ -18,7 +18,21 @@ import pyarrow.parquet as pq
 PARTS = 3
 START_S = 1_778_457_000
 
-PLAIN_IDS = ["sensor_2", "sensor_3", "Sensor_1", "sensor_1 ", "", "__", "_a__b_", "é😀_7", "é", '"q"', "b\\s", "#x", "null"]
+PLAIN_IDS = [
+    "sensor_2",
+    "sensor_3",
+    "Sensor_1",
+    "sensor_1 ",
+    "",
+    "__",
+    "_a__b_",
+    "é😀_7",
+    "é",
+    '"q"',
+    "b\\s",
+    "#x",
+    "null",
+]
 AWKWARD_IDS = [*PLAIN_IDS, "a,b", " pad ", "line\nbreak", "cr\r\nlf", "lone\rcr", '""', None]
 ODD_TEMPERATURES = [None, math.nan, math.inf, -math.inf, 85.0, -127.0, 0.0, -0.1, 20.0, 1 / 3, 1.5e-4, 2e7]
 ODD_LINES = [
@@ -44,9 +58,36 @@ ODD_LINES = [
     "sensor_3,1778457000000,1.7785089421778508e20",
     "sensor_2,0,21,5",
 ]
-WORDS = ["the", "the", "the", "the", "The", "fox", "fox,", "end.", "what?!", "é", "é", "😀", "温度", "a\tb", "a b", "", ""]
+WORDS = [
+    "the",
+    "the",
+    "the",
+    "the",
+    "The",
+    "fox",
+    "fox,",
+    "end.",
+    "what?!",
+    "é",
+    "é",
+    "😀",
+    "温度",
+    "a\tb",
+    "a b",
+    "",
+    "",
+]
 ODD_TEXTS = ["", " ", "   ", " lead", "trail  ", ",.", "!a", "x" * 3000]
-BROKEN_UTF8 = [b"\xff", b"caf\xc3", b"\xe6\xb8 cut", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf x", b"two\nlines", b""]
+BROKEN_UTF8 = [
+    b"\xff",
+    b"caf\xc3",
+    b"\xe6\xb8 cut",
+    b"\xf0\x9f\x98",
+    b"\xed\xa0\x80",
+    b"\xc0\xaf x",
+    b"two\nlines",
+    b"",
+]
 
 
 def _readings(rng: random.Random, count: int, ids: list) -> list[tuple]:
@@ -67,7 +108,12 @@ def _readings(rng: random.Random, count: int, ids: list) -> list[tuple]:
 
 def readings(rng: random.Random) -> list[tuple]:
     rows = _readings(rng, 700, AWKWARD_IDS)
-    loners = [("once", START_S, 5.0), ("no_number", START_S, None), ("no_number", START_S, math.nan), ("cold", START_S, -math.inf)]
+    loners = [
+        ("once", START_S, 5.0),
+        ("no_number", START_S, None),
+        ("no_number", START_S, math.nan),
+        ("cold", START_S, -math.inf),
+    ]
     steady = [("steady", START_S, 0.1)] * 3
     return rows + [(rows[-1][0] + place + 1, *row) for place, row in enumerate(loners + steady)]
 
@@ -87,7 +133,9 @@ def sensor_lines(rng: random.Random) -> list[tuple]:
 
 
 def _text(rng: random.Random) -> str:
-    words = [rng.choice(WORDS) if rng.random() < 0.85 else f"code-{rng.randrange(999)}" for _ in range(rng.randint(1, 9))]
+    words = [
+        rng.choice(WORDS) if rng.random() < 0.85 else f"code-{rng.randrange(999)}" for _ in range(rng.randint(1, 9))
+    ]
     return rng.choice(ODD_TEXTS) if rng.random() < 0.15 else " ".join(words)
 
 
@@ -96,8 +144,18 @@ def _instant(epoch_s: float) -> dt.datetime:
 
 
 def text_lines(rng: random.Random) -> list[tuple]:
-    times = [None, _instant(START_S), _instant(START_S + 599.999999), _instant(START_S + 600), _instant(START_S + 5000), _instant(-0.5)]
-    rows = [(3 * place + 1, rng.choice(["one", "one", "two", "", None]), rng.choice(times), _text(rng)) for place in range(150)]
+    times = [
+        None,
+        _instant(START_S),
+        _instant(START_S + 599.999999),
+        _instant(START_S + 600),
+        _instant(START_S + 5000),
+        _instant(-0.5),
+    ]
+    rows = [
+        (3 * place + 1, rng.choice(["one", "one", "two", "", None]), rng.choice(times), _text(rng))
+        for place in range(150)
+    ]
     return [*rows, (1000, "mute", times[1], "  "), (1001, "terse", times[1], "hi hi")]
 
 
@@ -111,7 +169,16 @@ def topic_messages(rng: random.Random) -> list[tuple]:
     for topic, value in values:
         partition = rng.choice([0, 0, 1, 7])
         offsets[topic, partition] = offsets.get((topic, partition), 60 + 2**33 * partition) + rng.choice([1, 1, 1, 3])
-        rows.append((offsets[topic, partition], topic, partition, rng.choice([None, _instant(START_S)]), rng.choice([None, b"k"]), value))
+        rows.append(
+            (
+                offsets[topic, partition],
+                topic,
+                partition,
+                rng.choice([None, _instant(START_S)]),
+                rng.choice([None, b"k"]),
+                value,
+            )
+        )
     rows += rng.choices(rows, k=40) + [rows[0]] * 60
     rng.shuffle(rows)
     return rows
@@ -123,13 +190,26 @@ def temp_changes(rng: random.Random) -> list[tuple]:
         sensor = "sensor_1" if rng.random() < 0.45 else rng.choice(["sensor_2", "", "gone", "é😀_7", None])
         temperature = 20.5 if rng.random() < 0.6 else rng.choice([None, math.nan, math.inf, -0.1, -10.0, 0.0, 30.0])
         rows.append((7 * place + 2, rng.random() < (0.4 if place < 200 else 0.56), sensor, temperature))
-    tidy = [(True, "tidy", 1.0), (False, "tidy", 1.0), (True, "tidy", 2.0), (False, "never_added", 3.0), (False, "gone", 0.0)]
+    tidy = [
+        (True, "tidy", 1.0),
+        (False, "tidy", 1.0),
+        (True, "tidy", 2.0),
+        (False, "never_added", 3.0),
+        (False, "gone", 0.0),
+    ]
     return rows + [(9000 + place, *row) for place, row in enumerate(tidy)]
 
 
 def sensor_snapshot(rng: random.Random) -> list[tuple]:
     old, future = START_S - 50, START_S + 10**7
-    return [("sensor_1", old, 1.0), ("sensor_2", future, 2.0), ("sensor_3", None, None), ("retired", None, math.nan), ("once", START_S, 3.0), ("gone", old, 4.0)]
+    return [
+        ("sensor_1", old, 1.0),
+        ("sensor_2", future, 2.0),
+        ("sensor_3", None, None),
+        ("retired", None, math.nan),
+        ("once", START_S, 3.0),
+        ("gone", old, 4.0),
+    ]
 
 
 def events(rng: random.Random) -> list[tuple]:
@@ -144,14 +224,27 @@ def documents(rng: random.Random) -> list[tuple]:
 
 _UTC = pa.timestamp("us", "UTC")
 _TABLES = {
-    "sensor_readings": (readings, {"seq": pa.int64(), "id": pa.string(), "epoch_s": pa.int64(), "temperature": pa.float64()}),
+    "sensor_readings": (
+        readings,
+        {"seq": pa.int64(), "id": pa.string(), "epoch_s": pa.int64(), "temperature": pa.float64()},
+    ),
     "sensor_lines": (sensor_lines, {"line_id": pa.int64(), "file_name": pa.string(), "line": pa.string()}),
     "text_lines": (text_lines, {"line_id": pa.int64(), "sender": pa.string(), "sent_at": _UTC, "line": pa.string()}),
     "topic_messages": (
         topic_messages,
-        {"msg_offset": pa.int64(), "topic": pa.string(), "partition_no": pa.int64(), "produced_at": _UTC, "msg_key": pa.binary(), "msg_value": pa.binary()},
+        {
+            "msg_offset": pa.int64(),
+            "topic": pa.string(),
+            "partition_no": pa.int64(),
+            "produced_at": _UTC,
+            "msg_key": pa.binary(),
+            "msg_value": pa.binary(),
+        },
+    ),
+    "temp_changes": (
+        temp_changes,
+        {"seq": pa.int64(), "is_add": pa.bool_(), "id": pa.string(), "temperature": pa.float64()},
     ),
-    "temp_changes": (temp_changes, {"seq": pa.int64(), "is_add": pa.bool_(), "id": pa.string(), "temperature": pa.float64()}),
     "sensor_snapshot": (sensor_snapshot, {"id": pa.string(), "epoch_s": pa.int64(), "temperature": pa.float64()}),
     "events": (events, {"event_id": pa.int64(), "ts": pa.timestamp("us"), "event_type": pa.string()}),
     "documents": (documents, {"doc_id": pa.int64(), "text": pa.string()}),

@@ -48,10 +48,14 @@ def _apply(changes) -> Counter:
 def test_history_and_the_table_as_of_a_change(spark, dirty_dir, tmp_path):
     history = changelogs.write_history(spark, str(dirty_dir / "temp_changes.parquet"), str(tmp_path / "out"))
     closed_by, _, _ = _replay(CHANGES)
-    assert_same_rows(history, [(seq, sensor, value, closed_by[seq]) for seq, is_add, sensor, value in CHANGES if is_add])
+    assert_same_rows(
+        history, [(seq, sensor, value, closed_by[seq]) for seq, is_add, sensor, value in CHANGES if is_add]
+    )
 
     so_far, _, _ = _replay(CHANGES[:300])
-    assert_same_rows(as_of(history, CHANGES[299][0]), [row[2:] for row in CHANGES[:300] if row[1] and so_far[row[0]] is None])
+    assert_same_rows(
+        as_of(history, CHANGES[299][0]), [row[2:] for row in CHANGES[:300] if row[1] and so_far[row[0]] is None]
+    )
 
 
 def test_audit_sets_orphans_aside(spark, dirty_dir, tmp_path):
@@ -61,7 +65,9 @@ def test_audit_sets_orphans_aside(spark, dirty_dir, tmp_path):
     assert all(row.max_live == most_live[row.id] and row.is_sound == (row.id == "tidy") for row in report.collect())
 
 
-@pytest.mark.parametrize(("job", "table"), [(changelogs.apply_upserts, "temp_changes"), (readings.upsert_latest, "sensor_readings")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(changelogs.apply_upserts, "temp_changes"), (readings.upsert_latest, "sensor_readings")]
+)
 def test_replaying_a_feed_leaves_the_table_unchanged(spark, dirty_dir, tmp_path, job, table):
     arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), str(dirty_dir / "sensor_snapshot.parquet"))
     rows = dirty_tables.rows_of_table(table)
@@ -76,7 +82,9 @@ def test_a_delete_repeats_the_inserted_mean_to_the_bit(spark, tmp_path):
     values = ["20.5", "20.5000000001", "20.4999999997", "0.1", "1.7e20", "0.333333333333", "-1.7e20", "3e15"] * 6
     for part in dirty_tables.in_parts([f"a,1,{value}" for value in values], 2):
         deliver_text(tmp_path / "in", part)
-    changes = sensor_streams.track_means(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=Pace(files_per_batch=1))
+    changes = sensor_streams.track_means(
+        spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=Pace(files_per_batch=1)
+    )
     assert len(_apply(changes.orderBy("line_id", "step").select("is_add", "id", "avg_temp").collect())) == 1
     assert changes.where("line_id IN (2, 3)").isEmpty()
 
@@ -85,7 +93,11 @@ STATEMENTS = {
     "grows": ("SELECT seq, id FROM readings WHERE temperature > 30", (), False),
     "distinct": ("SELECT DISTINCT id FROM readings", (), False),
     "groups leave": ("SELECT id, count(*) AS n FROM readings GROUP BY id HAVING count(*) % 2 = 0", (), True),
-    "top groups": ("SELECT id, count(*) AS n FROM readings WHERE id IS NOT NULL GROUP BY id ORDER BY n DESC, id LIMIT 3", (), True),
+    "top groups": (
+        "SELECT id, count(*) AS n FROM readings WHERE id IS NOT NULL GROUP BY id ORDER BY n DESC, id LIMIT 3",
+        (),
+        True,
+    ),
     "by keys": ("SELECT id, max(seq) AS last_seq FROM readings GROUP BY id", ("id",), True),
 }
 
@@ -100,7 +112,9 @@ def test_the_changes_of_a_statement_add_up_to_its_result(request, side_by_side,
             changes = readings.run_sql(session, str(folder / "in"), str(folder / "out"), statement, keys)
             forget_last_commit(folder / "out")
         in_order = changes.orderBy("batch", "step").drop("batch", "step").collect()
-        assert _apply(in_order) == Counter(rows_of(run_sql(dirty_dir, statement.replace("readings", "sensor_readings"))))
+        assert _apply(in_order) == Counter(
+            rows_of(run_sql(dirty_dir, statement.replace("readings", "sensor_readings")))
+        )
         assert any(not row.is_add for row in in_order) == has_deletes
 
     side_by_side(request.node, check)

@@ -36,16 +36,24 @@ def _roomy(spark):
 
 
 def _clipped(readings) -> list[tuple]:
-    return [(sensor, *brute_force.clipped([row[3] for row in rows])) for sensor, rows in brute_force.per_sensor(readings).items()]
+    return [
+        (sensor, *brute_force.clipped([row[3] for row in rows]))
+        for sensor, rows in brute_force.per_sensor(readings).items()
+    ]
 
 
 def test_clipping_with_a_key_too_wide_for_one_task(spark, dirty_dir):
-    assert len({row[3] for row in brute_force.per_sensor(READINGS)["sensor_1"]}) > 4 * int(spark.conf.get(MIN_ROWS_SETTING))
+    assert len(
+        {row[3] for row in brute_force.per_sensor(READINGS)["sensor_1"]}
+    ) > 4 * int(spark.conf.get(MIN_ROWS_SETTING))
     assert_same_rows(aggregates.clipped_means(spark, str(dirty_dir)), _clipped(READINGS))
 
 
 def test_clipping_on_the_shared_tables(spark, shared_tables):
-    assert_same_rows(aggregates.clipped_means(_roomy(spark), str(shared_tables / "sf0.01")), _clipped(_shared_readings(shared_tables)))
+    assert_same_rows(
+        aggregates.clipped_means(_roomy(spark), str(shared_tables / "sf0.01")),
+        _clipped(_shared_readings(shared_tables)),
+    )
 
 
 def test_clipping_takes_as_many_rounds_as_it_needs(spark):
@@ -62,7 +70,9 @@ def test_quantiles_are_within_their_ranks(spark, shared_tables):
         values = sorted(reading[3] for reading in series[row.id])
         assert row.cnt == len(values)
         for share, estimate in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
-            assert estimate in values[max(math.floor((share - 0.005) * row.cnt), 1) - 1 : math.ceil((share + 0.005) * row.cnt)]
+            assert estimate in values[
+                max(math.floor((share - 0.005) * row.cnt), 1) - 1 : math.ceil((share + 0.005) * row.cnt)
+            ]
 
 
 def _spreads() -> dict[str, list[float]]:
@@ -90,12 +100,19 @@ def test_clusters_are_nearly_the_best(spark, name):
     assert sorted(row.value for row in found) == sorted(values)
     assert list(numbers) == list(range(1, min(5, len(set(values))) + 1)) and list(centres) == sorted(centres)
     assert all(abs(centre - math.fsum(inside) / len(inside)) < 0.01 for (_, centre), inside in members.items())
-    assert all(abs(row.value - row.centre) <= min(abs(row.value - centre) for centre in centres) + 0.01 for row in found)
-    assert sum((row.value - row.centre) ** 2 for row in found) <= 1.1 * brute_force.least_squared_distance(values, 5) + 0.01
+    assert all(
+        abs(row.value - row.centre) <= min(abs(row.value - centre) for centre in centres) + 0.01 for row in found
+    )
+    assert sum(
+        (row.value - row.centre) ** 2 for row in found
+    ) <= 1.1 * brute_force.least_squared_distance(values, 5) + 0.01
 
 
 def test_sensors_are_clustered_by_their_means(spark, dirty_dir):
-    means = [(sensor, math.fsum(row[3] for row in rows) / len(rows)) for sensor, rows in brute_force.per_sensor(READINGS).items()]
+    means = [
+        (sensor, math.fsum(row[3] for row in rows) / len(rows))
+        for sensor, rows in brute_force.per_sensor(READINGS).items()
+    ]
     regimes = aggregates.temperature_regimes(spark, str(dirty_dir))
     assert_same_rows(regimes.select("id", "avg_temp"), means)
     assert {row.cluster for row in regimes.collect()} == {1, 2, 3, 4, 5}
@@ -115,7 +132,9 @@ def test_the_forecast_beats_a_moving_mean_on_held_out_readings(spark, shared_tab
     held_out = _held_out(_shared_readings(shared_tables))
     found = aggregates.temperature_forecasts(_roomy(spark), str(shared_tables / "sf0.01")).collect()
     assert {row.seq: row.temperature for row in found} == {seq: actual for seq, (actual, _) in held_out.items()}
-    assert sum(abs(row.predicted - row.temperature) for row in found) < 0.95 * sum(abs(actual - mean) for actual, mean in held_out.values())
+    assert sum(abs(row.predicted - row.temperature) for row in found) < 0.95 * sum(
+        abs(actual - mean) for actual, mean in held_out.values()
+    )
 
 
 def test_the_forecast_learns_nothing_from_held_out_readings(spark, tmp_path):
@@ -124,16 +143,23 @@ def test_the_forecast_learns_nothing_from_held_out_readings(spark, tmp_path):
     predictions = {}
     for name, rows in (("true", READINGS), ("altered", altered)):
         dirty_tables.deliver(tmp_path / name, "sensor_readings", rows)
-        predictions[name] = {row.seq: row for row in models.train_forecast(spark, str(tmp_path / name), str(tmp_path / f"{name}-model")).collect()}
+        predictions[name] = {
+            row.seq: row
+            for row in models.train_forecast(spark, str(tmp_path / name), str(tmp_path / f"{name}-model")).collect()
+        }
     assert Model.load(spark, str(tmp_path / "true-model")) == Model.load(spark, str(tmp_path / "altered-model"))
     assert set(predictions["true"]) == set(held_out)
 
     # A sensor's first held-out reading has only unaltered ones before it.
     times = {row[0]: row[2] for row in READINGS}
-    firsts = {predictions["true"][seq].id: seq for seq in sorted(held_out, key=lambda seq: (times[seq], seq), reverse=True)}
+    firsts = {
+        predictions["true"][seq].id: seq for seq in sorted(held_out, key=lambda seq: (times[seq], seq), reverse=True)
+    }
     assert all(predictions["true"][seq].predicted == predictions["altered"][seq].predicted for seq in firsts.values())
 
-    scored = models.score_forecast(spark, str(tmp_path / "true"), str(tmp_path / "true-model"), str(tmp_path / "scored"))
+    scored = models.score_forecast(
+        spark, str(tmp_path / "true"), str(tmp_path / "true-model"), str(tmp_path / "scored")
+    )
     assert {row.seq: row for row in scored.collect() if row.seq in held_out} == predictions["true"]
 
 
@@ -148,7 +174,9 @@ def test_frequent_words_keep_their_bounds_with_a_small_state(spark, tmp_path):
         counts.update(sent)
         deliver_text(tmp_path / "in", [" ".join(sent[start : start + 10]) for start in range(0, 500, 10)])
         if part % 2:
-            found = words.find_frequent_words(spark, source, str(output), share=0.05, error=0.01, pace=Pace(files_per_batch=1)).collect()
+            found = words.find_frequent_words(
+                spark, source, str(output), share=0.05, error=0.01, pace=Pace(files_per_batch=1)
+            ).collect()
             forget_last_commit(output)
     assert {row.word for row in found} == {"steady", "rising"}
     assert all(row.total_words == 2000 and 0 <= counts[row.word] - row.est_cnt <= 20 for row in found)
@@ -165,23 +193,30 @@ def _in_two_runs(job, spark, tmp_path, rows, **last_options):
 
 
 def test_distinct_sensors_are_estimated_closely(spark, tmp_path):
-    crowd = [(10**6 + number, f"s{number % 9000}", dirty_tables.START_S + number % 1200, None) for number in range(20_000)]
+    crowd = [
+        (10**6 + number, f"s{number % 9000}", dirty_tables.START_S + number % 1200, None) for number in range(20_000)
+    ]
     found = _in_two_runs(windows.estimate_active_sensors, spark, tmp_path, READINGS + crowd)
     grains = [
-        f"SELECT '{grain}', to_timestamp({window_end_sql(size)}), count(*), count(DISTINCT id) FROM {TIMED_SQL} GROUP BY ALL"
+        f"""SELECT '{grain}', to_timestamp({window_end_sql(size)}), count(*), count(DISTINCT id)
+        FROM {TIMED_SQL} GROUP BY ALL"""
         for grain, size in (("10m", 600), ("1d", 86_400))
     ]
     exact = {row[:3]: row[3] for row in rows_of(run_sql(tmp_path, " UNION ALL ".join(grains)))}
     estimates = {row[:3]: row[3] for row in rows_of(found)}
     assert estimates.keys() == exact.keys()
-    assert all(estimates[window] >= 1 and abs(estimates[window] - sensors) <= 0.03 * sensors for window, sensors in exact.items())
+    assert all(
+        estimates[window] >= 1 and abs(estimates[window] - sensors) <= 0.03 * sensors
+        for window, sensors in exact.items()
+    )
 
 
 def test_window_statistics_lose_only_late_readings(spark, tmp_path):
     found = rows_of(_in_two_runs(windows.window_statistics, spark, tmp_path, READINGS, end_of_input=True))
     on_time = "FILTER (watermark_s IS NULL OR epoch_s >= watermark_s)"
     statement = f"""
-        SELECT id, to_timestamp({window_end_sql(600)}), count(*) {on_time}, count(*), min(temperature), max(temperature), avg(temperature)
+        SELECT id, to_timestamp({window_end_sql(600)}), count(*) {on_time}, count(*), min(temperature),
+            max(temperature), avg(temperature)
         FROM {marked_sql(TIMED_AND_MEASURED_SQL, "seq")} GROUP BY ALL"""
     bounds = {row[:2]: row[2:] for row in rows_of(run_sql(tmp_path, statement))}
 

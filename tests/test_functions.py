@@ -12,7 +12,7 @@ from rillwork.functions.printing import double_text
 from rillwork.functions.text import decode_utf8, pieces, scaled_hash, utf16_length
 from rillwork.jobs.loads import print_table
 from rillwork.operators.lateral import join_lateral, join_pieces
-from rillwork.queries import basics, readings
+from rillwork.queries import backfills, basics, readings
 from tests import brute_force, dirty_tables
 from tests.comparing import assert_same_rows, run_sql
 
@@ -25,7 +25,19 @@ def _evaluate(spark, values: list, data_type: str, expression) -> list:
 @pytest.mark.parametrize(
     ("separator", "expected"),
     [
-        ("_", {"": [""], "_": [], "__": [], "_a": ["", "a"], "a__": ["a"], "a__b": ["a", "", "b"], "a_b_a__": ["a", "b", "a"], None: None}),
+        (
+            "_",
+            {
+                "": [""],
+                "_": [],
+                "__": [],
+                "_a": ["", "a"],
+                "a__": ["a"],
+                "a__b": ["a", "", "b"],
+                "a_b_a__": ["a", "b", "a"],
+                None: None,
+            },
+        ),
         ("aa", {"aaa": ["", "a"], "aaaa": [], "baab": ["b", "b"]}),
         (r"\s*'\s*", {"it ' s'": ["it", "s"]}),
     ],
@@ -39,7 +51,14 @@ def test_length_counts_utf16_units(spark):
 
 
 def test_scaled_hash_wraps_truncates_and_clamps(spark):
-    expected = {"sensor_1": 1552401513, "": 0, "signup": -1110034783, "polygenelubricants": -(2**31), "é😀": 2456078, None: None}
+    expected = {
+        "sensor_1": 1552401513,
+        "": 0,
+        "signup": -1110034783,
+        "polygenelubricants": -(2**31),
+        "é😀": 2456078,
+        None: None,
+    }
     register_scaled_hash(spark, "hash_under_test")
     for expression in (scaled_hash("x"), F.expr("hash_under_test(x)")):
         assert _evaluate(spark, list(expected), "STRING", expression) == list(expected.values())
@@ -57,7 +76,21 @@ def test_decoding_replaces_what_python_replaces(spark):
 
 def test_doubles_print_with_the_fewest_digits(spark):
     rng = random.Random(0)
-    values = [0.0, -0.0, 20.0, 0.001, 9.99e-4, 9999999.0, 1e7, 2e23, 8.41e21, 2.82879384806159e17, math.nan, -math.inf, -1.7976931348623157e308]
+    values = [
+        0.0,
+        -0.0,
+        20.0,
+        0.001,
+        9.99e-4,
+        9999999.0,
+        1e7,
+        2e23,
+        8.41e21,
+        2.82879384806159e17,
+        math.nan,
+        -math.inf,
+        -1.7976931348623157e308,
+    ]
     values += [float(f"{rng.randint(-999, 999)}e{rng.randint(-40, 40)}") for _ in range(1000)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randint(-25, 25) for _ in range(2000)]
     assert _evaluate(spark, values, "DOUBLE", double_text("x")) == [brute_force.double_text(value) for value in values]
@@ -65,7 +98,9 @@ def test_doubles_print_with_the_fewest_digits(spark):
 
 def test_bands_reach_down(spark):
     values = [20.0, 24.999, -0.1, -5.0, -1e-300, -0.0, 1e22]
-    assert list(map(repr, _evaluate(spark, values, "DOUBLE", band_low("x", 5)))) == ["20.0", "20.0", "-5.0", "-5.0", "-5.0", "0.0", "1e+22"]
+    assert list(
+        map(repr, _evaluate(spark, values, "DOUBLE", band_low("x", 5)))
+    ) == ["20.0", "20.0", "-5.0", "-5.0", "-5.0", "0.0", "1e+22"]
 
 
 def test_sums_do_not_depend_on_partitioning(spark):
@@ -79,7 +114,8 @@ def test_sums_do_not_depend_on_partitioning(spark):
 
 def test_a_lone_value_of_any_size_is_its_own_sum(spark):
     values = [1e-300, 1 / 3, 123456.789012, 9.9e10, 1.7e308]
-    totals = spark.createDataFrame([(value,) for value in values], "x DOUBLE").withColumns(summands("x")).select(total_of())
+    rows = spark.createDataFrame([(value,) for value in values], "x DOUBLE")
+    totals = rows.withColumns(summands("x")).select(total_of())
     assert sorted(row[0] for row in totals.collect()) == values
 
 
@@ -88,7 +124,11 @@ def test_printed_lines(spark, dirty_dir):
         return "null" if sensor is None else sensor
 
     expected = [
-        ("readings", seq, f"result> {text(sensor)},{brute_force.time_text(epoch_s)},{brute_force.double_text(temperature)}")
+        (
+            "readings",
+            seq,
+            f"result> {text(sensor)},{brute_force.time_text(epoch_s)},{brute_force.double_text(temperature)}",
+        )
         for seq, sensor, epoch_s, temperature in dirty_tables.rows_of_table("sensor_readings")
     ] + [
         ("changes", seq, f"({str(is_add).lower()},({text(sensor)},{brute_force.double_text(temperature)}))")
@@ -98,9 +138,13 @@ def test_printed_lines(spark, dirty_dir):
 
 
 def test_printed_changelog(spark, dirty_dir):
-    changes = run_sql(dirty_dir, f"SELECT * FROM {basics.inputs.max_changes_sql(basics.PARSED_SQL, 'line_id')}").to_pylist()
+    changes = run_sql(dirty_dir, backfills.MAXIMUM_HISTORY_SQL).to_pylist()
     expected = [
-        (row["line_id"], row["step"], f"max> ({str(row['is_add']).lower()},{row['id']},{brute_force.double_text(row['max_temp'])})") for row in changes
+        (
+            row["line_id"],
+            row["step"],
+            f"max> ({str(row['is_add']).lower()},{row['id']},{brute_force.double_text(row['max_temp'])})",
+        ) for row in changes
     ]
     assert_same_rows(basics.printed_maxima(spark, str(dirty_dir)), expected)
 
@@ -122,7 +166,9 @@ def test_every_kind_of_table_function_joins_the_same_way(spark):
     rows = spark.createDataFrame([(1, "a-b"), (2, "-"), (3, "c")], "n INT, text STRING")
     register_split(spark, "split at {dash}", "-")
     spark.udtf.register("halves", Halves)
-    native = lambda text: F.transform(F.array_remove(F.split(text, "-"), ""), lambda piece: F.struct(piece.alias("piece")))
+    native = lambda text: F.transform(
+        F.array_remove(F.split(text, "-"), ""), lambda piece: F.struct(piece.alias("piece"))
+    )
     joins = [join_lateral(rows, function, "text") for function in ("split at {dash}", "halves", Halves, native)]
     for joined in [*joins, join_pieces(rows, "text", "-")]:
         assert_same_rows(joined.select("n", "piece"), [(1, "a"), (1, "b"), (3, "c")])

@@ -24,7 +24,18 @@ INVALID = {
     "no_value": [None],
     "too_few_fields": ["", "a,1", "a;1;2"],
     "bad_epoch": ["id,epoch_s,temperature", ",,", "a,1.0,2", "a, 1,2", "a,9223372036854775808,2", "a,1\n,2", "a,١,2"],
-    "bad_temperature": ["a,1,", "a,1,.", "a,1,NaN", "a,1,Infinity", "a,1,1e999", "a,1,2d", "a,1,0x1p3", "a,1,\t2", "a,1,2\n", "a,1," + "9" * 50_000 + "x"],
+    "bad_temperature": [
+        "a,1,",
+        "a,1,.",
+        "a,1,NaN",
+        "a,1,Infinity",
+        "a,1,1e999",
+        "a,1,2d",
+        "a,1,0x1p3",
+        "a,1,\t2",
+        "a,1,2\n",
+        "a,1," + "9" * 50_000 + "x",
+    ],
 }
 
 
@@ -81,14 +92,18 @@ def test_a_strict_stream_stops_before_it_writes_and_can_go_on_leniently(spark, t
     assert_same_rows(read_table(spark, f"{output}/readings"), [(1, "a", 1, 2.0)])
 
     assert_same_rows(sensor_streams.load_readings(spark, source, output), [(1, "a", 1, 2.0), (2, "b", 1, 2.0)])
-    assert_same_rows(read_table(spark, f"{output}/rejected").select("line_id", "line", "status"), [(3, "c,1", "too_few_fields")])
+    assert_same_rows(
+        read_table(spark, f"{output}/rejected").select("line_id", "line", "status"), [(3, "c,1", "too_few_fields")]
+    )
     assert spark.table("readings").isStreaming
 
 
 def test_csv_files_are_selected_from_and_their_bad_lines_set_aside(spark, tmp_path):
     deliver_text(tmp_path / "in", ["a,1,2", ",1,2", "b,x,2"])
     assert_same_rows(loads.select_from_csv(spark, str(tmp_path / "in"), str(tmp_path / "out")), [("a",), ("",)])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "rejected")).select("line", "status"), [("b,x,2", "bad_epoch")])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out" / "rejected")).select("line", "status"), [("b,x,2", "bad_epoch")]
+    )
     with pytest.raises(PySparkException, match="bad_epoch"):
         loads.select_from_csv(spark, str(tmp_path / "in"), str(tmp_path / "strict"), strict=True)
 
@@ -98,7 +113,9 @@ def test_a_rerun_loads_only_new_clean_files(spark, tmp_path):
 
     def load():
         report = loads.load_clean_files(spark, source, output)
-        return report.selectExpr("substring_index(file_name, '/', -1)", "bad_lines", "first_bad_line_id", "rows_loaded").collect()
+        return report.selectExpr(
+            "substring_index(file_name, '/', -1)", "bad_lines", "first_bad_line_id", "rows_loaded"
+        ).collect()
 
     deliver_text(tmp_path / "in", ["a,1,2"] * 30, "clean.txt")
     deliver_text(tmp_path / "in", ["a,1,2", "", "oops"], "dirty.txt")

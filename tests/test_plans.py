@@ -41,12 +41,18 @@ def test_filters_and_columns_reach_the_scan(spark, dirty_dir):
     assert "LessThanOrEqual(epoch_s,4000000000)" in plan and "ReadSchema: struct<id:string,epoch_s:bigint>" in plan
 
 
-@pytest.mark.parametrize("query", [aggregates.top_two, aggregates.hottest_readings, words.sender_top_words], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [aggregates.top_two, aggregates.hottest_readings, words.sender_top_words], ids=lambda query: query.__name__
+)
 def test_rankings_shrink_before_the_shuffle(spark, dirty_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", _plan(query, spark, dirty_dir))
 
 
-@pytest.mark.parametrize("query", [aggregates.running_totals, frames.three_row_means, frames.means_up_to_time], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query",
+    [aggregates.running_totals, frames.three_row_means, frames.means_up_to_time],
+    ids=lambda query: query.__name__,
+)
 def test_all_rows_are_shuffled_once_and_by_slice(spark, dirty_dir, query):
     """Below the topmost exchange, the branch that holds every row has no other."""
     lines = _plan(query, spark, dirty_dir).splitlines()
@@ -55,7 +61,9 @@ def test_all_rows_are_shuffled_once_and_by_slice(spark, dirty_dir, query):
     assert len(exchanges) == 1 and "_slice" in exchanges[0]
 
 
-@pytest.mark.parametrize("query", [words.documents_word_count, aggregates.temperature_quantiles], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [words.documents_word_count, aggregates.temperature_quantiles], ids=lambda query: query.__name__
+)
 def test_one_aggregation_is_one_shuffle(spark, dirty_dir, query):
     assert _plan(query, spark, dirty_dir).count("Exchange") == 1
 

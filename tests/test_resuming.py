@@ -42,7 +42,9 @@ class Case(NamedTuple):
 
 
 def _branches(outputs):
-    named = [rows.withColumnRenamed("window_end", "ts").withColumn("branch", F.lit(name)) for name, rows in outputs.items()]
+    named = [
+        rows.withColumnRenamed("window_end", "ts").withColumn("branch", F.lit(name)) for name, rows in outputs.items()
+    ]
     return stacked(*named).replace("moving_mean", "over_3", "branch")
 
 
@@ -77,23 +79,35 @@ CASES = {
         line_queries.FILTERED_AND_MAXIMA_SQL,
         lambda outputs: _branches(outputs).select("branch", "line_id", "id", "temperature"),
     ),
-    "event-time windows": _lines(sensor_streams.window_readings, line_queries.EVENT_TIME_WINDOWS_SQL, _windows, closes=True),
+    "event-time windows": _lines(
+        sensor_streams.window_readings, line_queries.EVENT_TIME_WINDOWS_SQL, _windows, closes=True
+    ),
     "hashes in SQL": _lines(sensor_streams.hash_ids, line_queries.ID_HASHES_SQL, via_sql=True),
     "pieces in SQL": _lines(sensor_streams.split_ids, line_queries.ID_PIECES_SQL, via_sql=True),
     "mean changes": _lines(sensor_streams.track_means, line_queries.MEAN_CHANGES_SQL),
     "top two changes": _lines(sensor_streams.track_top_two, line_queries.TOP_TWO_CHANGES_SQL),
     "archive": _readings(readings.archive_by_day, reading_queries.ARCHIVED_DAYS_SQL),
     "first copies": _readings(readings.drop_retransmissions, reading_queries.FIRST_COPIES_SQL),
-    "latest": _readings(readings.upsert_latest, reading_queries.LATEST_READINGS_SQL, lambda rows: rows.drop("seq"), snapshot=None),
+    "latest": _readings(
+        readings.upsert_latest, reading_queries.LATEST_READINGS_SQL, lambda rows: rows.drop("seq"), snapshot=None
+    ),
     "maxima": _readings(readings.keep_maxima, aggregate_queries.SENSOR_MAXIMA_SQL),
     "max changes": _readings(readings.track_maxima, aggregate_queries.MAXIMUM_CHANGES_SQL),
     "moments": _readings(readings.keep_aggregate, aggregate_queries.SENSOR_MOMENTS_SQL, aggregate=aggregates.moments()),
     "rises": _readings(
-        readings.keep_aggregate, aggregate_queries.LONGEST_RISES_SQL, aggregate=aggregates.longest_rise(), columns=["seq", "temperature"]
+        readings.keep_aggregate, aggregate_queries.LONGEST_RISES_SQL, aggregate=aggregates.longest_rise(), columns=[
+            "seq",
+            "temperature",
+        ]
+    ),
+    "histograms": _readings(
+        readings.keep_aggregate, aggregate_queries.TEMPERATURE_HISTOGRAMS_SQL, aggregate=aggregates.histogram()
     ),
-    "histograms": _readings(readings.keep_aggregate, aggregate_queries.TEMPERATURE_HISTOGRAMS_SQL, aggregate=aggregates.histogram()),
     "table aggregate changes": _readings(
-        readings.track_aggregate, function_queries.OWN_TABLE_AGGREGATE_SQL, aggregate=aggregates.highest(), emit_unchanged=True
+        readings.track_aggregate,
+        function_queries.OWN_TABLE_AGGREGATE_SQL,
+        aggregate=aggregates.highest(),
+        emit_unchanged=True,
     ),
     "inserts": Case("temp_changes", changelogs.forward_inserts, changelog_queries.INSERTS_SQL),
     "materialize": Case("temp_changes", changelogs.materialize, changelog_queries.LIVE_ROWS_SQL),
@@ -101,21 +115,35 @@ CASES = {
     "bands": Case("temp_changes", changelogs.total_bands, changelog_queries.BAND_TOTALS_SQL),
     "mean by rows": _readings(windows.stream_mean_by_rows, frame_queries.STREAMED_THREE_ROW_MEANS_SQL, closes=True),
     "mean by time": _readings(windows.stream_mean_by_time, frame_queries.STREAMED_MINUTE_MEANS_SQL, closes=True),
-    "cumulative mean": _readings(windows.stream_cumulative_mean, frame_queries.STREAMED_CUMULATIVE_MEANS_SQL, closes=True),
+    "cumulative mean": _readings(
+        windows.stream_cumulative_mean, frame_queries.STREAMED_CUMULATIVE_MEANS_SQL, closes=True
+    ),
     "late": _readings(windows.collect_late, window_queries.LATE_READINGS_SQL),
     "leaderboard": _readings(windows.rank_hottest, window_queries.HOTTEST_SENSORS_SQL),
-    "events": Case("events", windows.count_per_window, window_queries.EVENT_COUNTS_SQL, {"key": "event_type", "time": "ts"}),
+    "events": Case(
+        "events", windows.count_per_window, window_queries.EVENT_COUNTS_SQL, {"key": "event_type", "time": "ts"}
+    ),
     "consume": _topic(topics.consume_text, topic_queries.CONSUMED_MESSAGES_SQL, topic="words"),
     "publish": _lines(topics.publish_lines, topic_queries.PUBLISHED_LINES_SQL, table="text_lines", topic="lines_out"),
     "ingest": _topic(topics.ingest_readings, topic_queries.INGESTED_READINGS_SQL, topic="readings"),
     "topic words": _topic(topics.total_words, topic_queries.TOPIC_WORD_TOTALS_SQL, topic="words"),
-    "relay": _topic(topics.relay_window_counts, topic_queries.RELAYED_WINDOW_COUNTS_SQL, _as_text, topic="readings", to_topic="window_counts"),
+    "relay": _topic(
+        topics.relay_window_counts,
+        topic_queries.RELAYED_WINDOW_COUNTS_SQL,
+        _as_text,
+        topic="readings",
+        to_topic="window_counts",
+    ),
 }
 
 
 def _run_in_instalments(session, case: Case, dirty_dir: Path, folder: Path) -> None:
     source, output = folder / "in", folder / "out"
-    options = {**case.options, "output": str(output), "records" if case.table == "topic_messages" else "source": str(source)}
+    options = {
+        **case.options,
+        "output": str(output),
+        "records" if case.table == "topic_messages" else "source": str(source),
+    }
     if "snapshot" in options:
         options["snapshot"] = str(dirty_dir / "sensor_snapshot.parquet")
 
@@ -125,11 +153,16 @@ def _run_in_instalments(session, case: Case, dirty_dir: Path, folder: Path) -> N
     forget_last_commit(output)
     for rows in later:
         dirty_tables.deliver(source, case.table, rows)
-    result = case.job(session, **options, **({"end_of_input": True} if case.closes else {}), pace=Pace(files_per_batch=1))
+    result = case.job(
+        session, **options, **({"end_of_input": True} if case.closes else {}), pace=Pace(files_per_batch=1)
+    )
     assert_matches_sql(case.shape(result), dirty_dir, case.statement)
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_cuts_and_restarts_change_nothing(request, side_by_side, dirty_dir, tmp_path_factory, name):
     base = tmp_path_factory.getbasetemp() / "resuming"
-    side_by_side(request.node, lambda session, name: _run_in_instalments(session, CASES[name], dirty_dir, base / name.replace(" ", "-")))
+    side_by_side(
+        request.node,
+        lambda session, name: _run_in_instalments(session, CASES[name], dirty_dir, base / name.replace(" ", "-")),
+    )

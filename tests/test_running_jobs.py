@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import threading
 import time
 
@@ -57,7 +58,9 @@ def test_a_silent_sensor_is_released_by_another_and_a_closed_run_stays_closed(sp
         windows.stream_mean_by_time(spark, *_deliver(tmp_path, (3, "busy", 103, 3.0)))
 
 
-@pytest.mark.parametrize(("victim", "method"), [(Table, "append"), (KeyedTable, "upsert")], ids=["output lost", "state lost"])
+@pytest.mark.parametrize(
+    ("victim", "method"), [(Table, "append"), (KeyedTable, "upsert")], ids=["output lost", "state lost"]
+)
 def test_a_crash_between_output_and_state(spark, dirty_dir, tmp_path, monkeypatch, victim, method):
     def run():
         return sensor_streams.track_means(spark, str(tmp_path / "in"), str(tmp_path / "out"), "parquet")
@@ -77,14 +80,18 @@ def test_a_crash_between_output_and_state(spark, dirty_dir, tmp_path, monkeypatc
 def test_a_job_with_an_interval_follows_its_input_until_stopped(spark, tmp_path):
     session, output = spark.newSession(), tmp_path / "out"
     (tmp_path / "in").mkdir()
-    job = threading.Thread(target=words.count_words_running, args=(session, str(tmp_path / "in"), str(output), "text", Pace(interval="100 milliseconds")))
+    job = threading.Thread(
+        target=words.count_words_running,
+        args=(session, str(tmp_path / "in"), str(output), "text", Pace(interval="100 milliseconds")),
+    )
     job.start()
     try:
         for number in range(2):
             deliver_text(tmp_path / "drafts", ["again"], f"{number}.txt")
             (tmp_path / "drafts" / f"{number}.txt").rename(tmp_path / "in" / f"{number}.txt")
             deadline = time.monotonic() + 120
-            while not (output / "_checkpoint" / "stream" / "commits" / str(number)).exists() and time.monotonic() < deadline:
+            commit = output / "_checkpoint" / "stream" / "commits" / str(number)
+            while not commit.exists() and time.monotonic() < deadline:
                 time.sleep(0.1)
     finally:
         for query in session.streams.active:
@@ -126,8 +133,14 @@ def test_a_relay_between_brokers_publishes_a_new_count_for_a_late_reading(spark,
     """The connector is replaced at both ends: files in its columns go in, and what it would send is noted."""
     columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     sent = []
-    monkeypatch.setattr(Subscription, "stream", lambda self, session, _: from_broker(session.readStream.schema(columns).parquet(str(tmp_path / "in"))))
-    monkeypatch.setattr(topics, "send", lambda records, brokers: sent.append((brokers, sorted(map(tuple, records.collect())))))
+    monkeypatch.setattr(
+        Subscription,
+        "stream",
+        lambda self, session, _: from_broker(session.readStream.schema(columns).parquet(str(tmp_path / "in"))),
+    )
+    monkeypatch.setattr(
+        topics, "send", lambda records, brokers: sent.append((brokers, sorted(map(tuple, records.collect()))))
+    )
     for offset, values in ((0, [b"a,10,1", b"a,700,1"]), (2, [b"a,20,1"])):
         delivered = [(None, value, "in", 0, offset + place, None) for place, value in enumerate(values)]
         spark.createDataFrame(delivered, columns).write.mode("append").parquet(str(tmp_path / "in"))
@@ -141,16 +154,27 @@ def test_a_relay_between_brokers_publishes_a_new_count_for_a_late_reading(spark,
 def test_unreadable_messages_are_quarantined_with_their_bytes(spark, tmp_path):
     # Made-up broken values.
     values = [b"a,1,2", None, b"\xff,1"]
-    dirty_tables.deliver(tmp_path / "in", "topic_messages", [(offset, "t", 0, None, None, value) for offset, value in enumerate(values)] * 2)
+    dirty_tables.deliver(
+        tmp_path / "in",
+        "topic_messages",
+        [(offset, "t", 0, None, None, value) for offset, value in enumerate(values)] * 2,
+    )
     topics.ingest_readings(spark, str(tmp_path / "out"), "t", records=str(tmp_path / "in"))
-    assert_same_rows(read_table(spark, str(tmp_path / "out" / "quarantine")), [(0, 1, None, "no_value"), (0, 2, b"\xff,1", "too_few_fields")])
+    assert_same_rows(
+        read_table(spark, str(tmp_path / "out" / "quarantine")),
+        [(0, 1, None, "no_value"), (0, 2, b"\xff,1", "too_few_fields")],
+    )
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_job_has_a_command_with_its_arguments(job, capsys):
     with pytest.raises(SystemExit):
         cli.main([job.__name__.replace("_", "-"), "--help"])
-    assert "--output" in (help_text := capsys.readouterr().out) or "--model" in help_text
+    help_text = capsys.readouterr().out
+    required = [
+        name for name, argument in inspect.signature(job).parameters.items() if argument.default is argument.empty
+    ]
+    assert all(f"--{name.replace('_', '-')}" in help_text for name in required[1:])
 
 
 def test_the_command_line_runs_a_job(spark, tmp_path, capsys, monkeypatch):

@@ -18,7 +18,9 @@ from tests.comparing import assert_same_rows
 @pytest.fixture(scope="module")
 def skewed(spark):
     """One key has a third of the rows, and all of those have the same time."""
-    return spark.range(120_000).selectExpr("id AS seq", "if(id % 3 = 0, -1, id % 5000) AS key", "if(id % 3 = 0, 7, id div 9) AS time")
+    return spark.range(120_000).selectExpr(
+        "id AS seq", "if(id % 3 = 0, -1, id % 5000) AS key", "if(id % 3 = 0, 7, id div 9) AS time"
+    )
 
 
 @pytest.mark.parametrize(("keys", "order"), [(["key"], ["seq"]), (["key"], ["time", "seq"]), ([], ["seq"])])
@@ -73,7 +75,16 @@ def test_awkward_cuts_change_no_bit(request, side_by_side, name):
 
     def check(session, name):
         rng = random.Random(0)
-        data = [(rng.choice(["hot", "hot", "hot", None]), seq // 12 * 15 + seq % 2, 10 * seq, rng.randint(-40, 40) / 10, rng.random() < 0.5) for seq in range(90)]
+        data = [
+            (
+                rng.choice(["hot", "hot", "hot", None]),
+                seq // 12 * 15 + seq % 2,
+                10 * seq,
+                rng.randint(-40, 40) / 10,
+                rng.random() < 0.5,
+            )
+            for seq in range(90)
+        ]
         rows = session.createDataFrame(data, "key STRING, time BIGINT, seq BIGINT, value DOUBLE, is_add BOOLEAN")
         hashes = [row[0] for row in rows.select(F.xxhash64("key")).distinct().collect()]
         places = [(-5, 0), (15, 140), (15, 160), (15, 161), (15, 162), (15, 200), (16, 0), (46, 410), (60, 0), (999, 0)]

@@ -56,7 +56,13 @@ def test_csv_keeps_every_value(spark, tmp_path):
     rng = random.Random(0)
     # Made-up ids from the characters that CSV dialects treat specially.
     awkward = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\0", "﻿", "é", "😀", "N", "null", " "]
-    ids = [None, "", *awkward, *["".join(rng.choices(awkward, k=rng.randint(1, 5))) for _ in range(1500)], "x" * 100_000]
+    ids = [
+        None,
+        "",
+        *awkward,
+        *["".join(rng.choices(awkward, k=rng.randint(1, 5))) for _ in range(1500)],
+        "x" * 100_000,
+    ]
     values = [None, math.nan, math.inf, -math.inf, -0.0, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, 2e23]
     rows = [(sensor, rng.choice(values)) for sensor in ids] + [(None, None), ("", None)]
     table = CsvTable(spark, str(tmp_path / "table"), SCHEMA)
@@ -92,7 +98,9 @@ def test_an_existing_csv_table_is_refused_extended_or_replaced(spark, tmp_path):
 
 def test_csv_rows_must_fit_the_declared_schema(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
-        CsvTable(spark, str(tmp_path / "table"), SCHEMA).insert(spark.createDataFrame([("a", 1)], "id STRING, temperature INT"))
+        CsvTable(spark, str(tmp_path / "table"), SCHEMA).insert(
+            spark.createDataFrame([("a", 1)], "id STRING, temperature INT")
+        )
     assert not (tmp_path / "table").exists()
 
 

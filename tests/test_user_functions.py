@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from rillwork.jobs.readings import keep_aggregate, reduce_temperatures, track_aggregate
 from rillwork.jobs.sensor_streams import hash_ids
-from rillwork.operators import aggregates, folds
+from rillwork.operators import aggregates
 from rillwork.operators.folds import Aggregate, TableAggregate, aggregate_by_key, row_by_row, running_reduce
+from rillwork.plans import handover
 from rillwork.plans.slices import Slices
 from rillwork.queries.aggregates import sensor_moments, smoothed_temperatures
 from rillwork.streaming.runner import Pace
@@ -23,11 +24,17 @@ SERIES = brute_force.per_sensor(dirty_tables.rows_of_table("sensor_readings"))
 
 
 def _steps(function) -> list[tuple]:
-    return [(row[0], sensor, value) for sensor, rows in SERIES.items() for row, value in zip(rows, accumulate([row[3] for row in rows], function))]
+    return [
+        (row[0], sensor, value)
+        for sensor, rows in SERIES.items()
+        for row, value in zip(rows, accumulate([row[3] for row in rows], function))
+    ]
 
 
 def _numbers(spark, count: int):
-    return spark.range(count).selectExpr("id AS seq", "if(id % 4 = 0, 'cold', 'hot') AS key", "double(id * 7919 % 101) AS value")
+    return spark.range(count).selectExpr(
+        "id AS seq", "if(id % 4 = 0, 'cold', 'hot') AS key", "double(id * 7919 % 101) AS value"
+    )
 
 
 def test_smoothing_is_exact(spark, dirty_dir):
@@ -47,12 +54,15 @@ def test_a_reduce_resumes_after_a_crash(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("function", "needs_turns"),
-    [(aggregates.exponential_smoothing(0.5, 0.5), False), (lambda previous, value: (3 * previous + value) % 1009, True)],
+    [
+        (aggregates.exponential_smoothing(0.5, 0.5), False),
+        (lambda previous, value: (3 * previous + value) % 1009, True),
+    ],
     ids=["forgets", "remembers"],
 )
 def test_a_hot_key_takes_turns_only_if_the_reduce_remembers(spark, monkeypatch, function, needs_turns):
-    relay, turns = folds._relay, []
-    monkeypatch.setattr(folds, "_relay", lambda *arguments: turns.append(1) or relay(*arguments))
+    in_turns, turns = handover.in_turns, []
+    monkeypatch.setattr(handover, "in_turns", lambda *arguments: turns.append(1) or in_turns(*arguments))
     rows = _numbers(spark, 2000)
     slices = Slices.plan(rows, ["key"], ["seq"], min_rows=250)
     assert slices.most_per_key > 4
@@ -60,20 +70,26 @@ def test_a_hot_key_takes_turns_only_if_the_reduce_remembers(spark, monkeypatch,
     expected = []
     for key in ("hot", "cold"):
         seqs = [seq for seq in range(2000) if (seq % 4 == 0) == (key == "cold")]
-        expected += [(key, *step) for step in zip(seqs, accumulate([float(seq * 7919 % 101) for seq in seqs], function))]
+        expected += [
+            (key, *step) for step in zip(seqs, accumulate([float(seq * 7919 % 101) for seq in seqs], function))
+        ]
     assert_same_rows(running_reduce(rows, slices, "value", function), expected, tolerance=0)
     assert bool(turns) == needs_turns
 
 
 def test_a_reduce_takes_any_type_and_nulls(spark):
-    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (1, 3, "c"), (None, 4, "d")], "key INT, seq INT, text STRING")
+    rows = spark.createDataFrame(
+        [(1, 1, "a"), (1, 2, None), (1, 3, "c"), (None, 4, "d")], "key INT, seq INT, text STRING"
+    )
     joined = running_reduce(rows, Slices.plan(rows, ["key"], ["seq"]), "text", lambda so_far, text: f"{so_far}+{text}")
     assert_same_rows(joined, [(1, 1, "a"), (1, 2, "a+None"), (1, 3, "a+None+c"), (None, 4, "d")])
 
 
 @pytest.mark.parametrize("merge", [None, lambda earlier, later: earlier + later], ids=["in turns", "merged"])
 def test_rows_reach_an_ordered_aggregate_in_order(spark, merge):
-    listing = Aggregate("seqs ARRAY<BIGINT>", list, lambda seen, seqs: seen + seqs.tolist(), lambda seen: (seen,), merge)
+    listing = Aggregate(
+        "seqs ARRAY<BIGINT>", list, lambda seen, seqs: seen + seqs.tolist(), lambda seen: (seen,), merge
+    )
     large = _numbers(spark, 160).withColumn("seq", F.col("seq") + 2**60)
     found = dict(aggregate_by_key(large, ["key"], ["seq"], listing, order=["seq"]).collect())
     assert found["hot"] == [2**60 + seq for seq in range(160) if seq % 4]
@@ -86,10 +102,19 @@ def test_null_and_nan_keys_are_groups_and_a_state_may_be_any_object(spark):
             self.count = count
 
     counting = Aggregate(
-        "cnt INT", Counter, row_by_row(lambda state, _: Counter(state.count + 1)), lambda state: (state.count,), lambda a, b: Counter(a.count + b.count)
+        schema="cnt INT",
+        empty=Counter,
+        add=row_by_row(lambda state, _: Counter(state.count + 1)),
+        result=lambda state: (state.count,),
+        merge=lambda one, other: Counter(one.count + other.count),
+    )
+    rows = spark.createDataFrame(
+        [(key, "x", 1) for key in [None, math.nan, 1.0] * 50], "key DOUBLE, other STRING, value INT"
+    )
+    assert_same_rows(
+        aggregate_by_key(rows, ["key", "other"], ["value"], counting),
+        [(None, "x", 50), (math.nan, "x", 50), (1.0, "x", 50)],
     )
-    rows = spark.createDataFrame([(key, "x", 1) for key in [None, math.nan, 1.0] * 50], "key DOUBLE, other STRING, value INT")
-    assert_same_rows(aggregate_by_key(rows, ["key", "other"], ["value"], counting), [(None, "x", 50), (math.nan, "x", 50), (1.0, "x", 50)])
 
 
 def test_an_aggregate_without_merge_needs_an_order(spark):

@@ -9,7 +9,9 @@ from rillwork.queries import frames, sensor_lines, windows
 from tests import brute_force, dirty_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
-ROWS = [(seq, time) for seq, _, time, _ in dirty_tables.rows_of_table("sensor_readings") if brute_force.is_plausible(time)]
+ROWS = [
+    (seq, time) for seq, _, time, _ in dirty_tables.rows_of_table("sensor_readings") if brute_force.is_plausible(time)
+]
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["all rows sorted", "seconds broadcast"])

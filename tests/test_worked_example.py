@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from rillwork.functions.printing import change_line, row_line
-from rillwork.jobs import sensor_streams, words
+from rillwork.jobs import loads, sensor_streams, words
 from rillwork.operators import aggregates, folds
 from rillwork.operators.changelog import max_changelog, to_changelog, top_two_changelog
 from rillwork.operators.parsing import parse_lines
@@ -32,7 +33,9 @@ UNFILLED = "-1.7976931348623157E308"
 
 
 def _printed(changes, columns, **style) -> list[str]:
-    return [row[0] for row in changes.orderBy("line_id", "step").select(change_line(changes, columns, **style)).collect()]
+    return [
+        row[0] for row in changes.orderBy("line_id", "step").select(change_line(changes, columns, **style)).collect()
+    ]
 
 
 def _at(minute: int, second: int) -> int:
@@ -46,7 +49,9 @@ def _top_two_lines() -> list[str]:
     for old, new in zip(held, held[1:]):
         steps += [(False, "sensor_1", *old), (True, "sensor_1", *new)]
     return [
-        f"result> ({str(is_add).lower()},{sensor},{value},{rank})" for is_add, sensor, *values in steps for rank, value in enumerate(values, 1)
+        f"result> ({str(is_add).lower()},{sensor},{value},{rank})"
+        for is_add, sensor, *values in steps
+        for rank, value in enumerate(values, 1)
     ]
 
 
@@ -66,7 +71,10 @@ def readings(spark, source):
 def test_maximum_is_silent_when_it_does_not_change(readings):
     changes = max_changelog(readings, Slices.plan(readings, ["id"], ["line_id"]), "temperature", "max_temp")
     firsts = [f"(true,({sensor},{value}))" for sensor, _, value in (line.split(",") for line in LINES[:4])]
-    later = [f"({flag},(sensor_1,{value}))" for flag, value in [("false", 35.8), ("true", 37.9), ("false", 37.9), ("true", 39.0)]]
+    later = [
+        f"({flag},(sensor_1,{value}))"
+        for flag, value in [("false", 35.8), ("true", 37.9), ("false", 37.9), ("true", 39.0)]
+    ]
     assert _printed(changes, ["id", "max_temp"]) == firsts + later
 
 
@@ -76,15 +84,29 @@ def test_top_two_restates_unchanged_ranks(spark, readings, source, tmp_path):
     histories = [
         top_two_changelog(readings, slices, "temperature", "temp"),
         to_changelog(steps, slices, F.col(folds.RESULTS), emit_unchanged=True),
-        sensor_streams.track_top_two(spark, source, str(tmp_path / "out"), pace=Pace(files_per_batch=1)),
+        sensor_streams.track_top_two(spark, source, str(tmp_path / "built-in"), pace=Pace(files_per_batch=1)),
+        sensor_streams.track_line_aggregate(
+            spark, source, str(tmp_path / "own"), aggregates.highest(2), emit_unchanged=True
+        ),
     ]
     for changes in histories:
         assert _printed(changes, ["id", "temp", "rank"], label="result", nested=False) == _top_two_lines()
     assert len(_top_two_lines()) == 20
 
 
-def test_mean_moves_with_every_reading(spark, source, tmp_path):
-    changes = sensor_streams.track_means(spark, source, str(tmp_path / "out"))
+def test_an_output_prints_in_the_order_of_its_changes(spark, source, tmp_path, capsys):
+    sensor_streams.track_top_two(spark, source, str(tmp_path / "out"))
+    loads.follow_output(spark, str(tmp_path / "out" / "changes"), "result")
+    assert capsys.readouterr().out.splitlines() == _top_two_lines()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [sensor_streams.track_means, partial(sensor_streams.track_line_aggregate, aggregate=aggregates.mean())],
+    ids=["built-in", "own"],
+)
+def test_mean_moves_with_every_reading(spark, source, tmp_path, job):
+    changes = job(spark, source, str(tmp_path / "out"))
     inserted = changes.where("is_add AND id = 'sensor_1'").select("line_id", "avg_temp")
     assert_same_rows(inserted, [(1, 35.8), (5, 36.85), (6, 106.1 / 3), (7, 36.275)])
     assert changes.count() == 10
@@ -93,7 +115,8 @@ def test_mean_moves_with_every_reading(spark, source, tmp_path):
 @pytest.mark.parametrize("via_sql", [False, True])
 def test_each_id_splits_in_two(spark, source, tmp_path, via_sql):
     pieces = sensor_streams.split_ids(spark, source, str(tmp_path / "out"), via_sql=via_sql)
-    lines = [row[0] for row in pieces.orderBy("line_id", "pos").select(row_line(pieces, ["id", "ts", "word", "length"], "sql")).collect()]
+    printed = pieces.orderBy("line_id", "pos").select(row_line(pieces, ["id", "ts", "word", "length"], "sql"))
+    lines = [row[0] for row in printed.collect()]
     assert len(lines) == 14
     assert lines[6:8] == [
         "sql> sensor_10,2019-01-17 09:43:25.0,word_splitsensor,word_length=6",
@@ -104,9 +127,15 @@ def test_each_id_splits_in_two(spark, source, tmp_path, via_sql):
 def test_windows(spark, source, tmp_path):
     outputs = sensor_streams.window_readings(spark, source, str(tmp_path / "out"), end_of_input=True)
     others = ["sensor_6", "sensor_7", "sensor_10"]
-    assert_same_rows(outputs["tumble_10m"], [("sensor_1", _at(50, 0), 4), *[(sensor, _at(50, 0), 1) for sensor in others]])
     assert_same_rows(
-        outputs["tumble_10s"], [("sensor_1", _at(43, 20), 1), ("sensor_1", _at(43, 30), 3), *[(sensor, _at(43, 30), 1) for sensor in others]]
+        outputs["tumble_10m"], [("sensor_1", _at(50, 0), 4), *[(sensor, _at(50, 0), 1) for sensor in others]]
+    )
+    assert_same_rows(
+        outputs["tumble_10s"], [
+            ("sensor_1", _at(43, 20), 1),
+            ("sensor_1", _at(43, 30), 3),
+            *[(sensor, _at(43, 30), 1) for sensor in others],
+        ]
     )
     means = outputs["moving_mean"].where("id = 'sensor_1'").select("line_id", "cnt", "avg_temp")
     assert_same_rows(means, [(1, 1, 35.8), (5, 2, 36.85), (6, 3, 106.1 / 3), (7, 3, 109.3 / 3)])
@@ -124,4 +153,6 @@ def test_only_the_file_count_has_an_empty_word(spark, tmp_path):
     counts = words.count_words(spark, str(tmp_path / "in"), str(tmp_path / "counts"))
     assert_same_rows(counts, [("to", 2), ("be", 2), ("or", 1), ("not", 1), ("", 3)])
     totals = words.count_words_running(spark, str(tmp_path / "in"), str(tmp_path / "running"))
-    assert_same_rows(totals, [(1, 1, "to", 1), (1, 2, "be", 1), (1, 3, "or", 1), (2, 1, "not", 1), (2, 2, "to", 2), (2, 3, "be", 2)])
+    assert_same_rows(
+        totals, [(1, 1, "to", 1), (1, 2, "be", 1), (1, 3, "or", 1), (2, 1, "not", 1), (2, 2, "to", 2), (2, 3, "be", 2)]
+    )
