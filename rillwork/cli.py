@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from rillwork.jobs import changelogs, loads, models, readings, sensor_streams, topics, windows, words
@@ -74,38 +75,50 @@ _OPTIONS = {
     "Sequence[str]": {"nargs": "+"},
 }
 
+# The options that make up a streaming job's ``pace``.
+_PACE_OPTIONS = {
+    "files_per_batch": {"type": int, "help": "cut a backlog of files into micro-batches of this many"},
+    "messages_per_batch": {"type": int, "help": "cut a broker's backlog into micro-batches of this many messages"},
+    "interval": {"help": "keep running, and look for input this often, such as '10 seconds'"},
+}
+
+
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    arguments = inspect.signature(job).parameters
+    for name, argument in arguments.items():
+        if argument.annotation in _OPTIONS:
+            is_required = argument.default is inspect.Parameter.empty
+            optional = {"default": argument.default, "help": "default: %(default)s"}
+            presence = {"required": True} if is_required else optional
+            command.add_argument(f"--{_dashed(name)}", **_OPTIONS[argument.annotation], **presence)
+    for name, option in _PACE_OPTIONS.items():
+        if "pace" in arguments and (name != "messages_per_batch" or "group" in arguments):
+            command.add_argument(f"--{_dashed(name)}", **option)
+    command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rillwork", description="Keyed analytics on tables and streams.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
-        for name, argument in inspect.signature(job).parameters.items():
-            if name == "pace":
-                command.add_argument(
-                    "--files-per-batch", type=int, help="cut the input into micro-batches of this many files"
-                )
-                command.add_argument(
-                    "--interval", help="keep running, and look for input this often, such as '10 seconds'"
-                )
-            elif argument.annotation in _OPTIONS:
-                is_required = argument.default is inspect.Parameter.empty
-                optional = {"default": argument.default, "help": "default: %(default)s"}
-                presence = {"required": True} if is_required else optional
-                command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[argument.annotation], **presence)
+        _add_options(command, job)
     return parser
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(command_line))
     job, shown = arguments.pop("job"), arguments.pop("show")
-    if "files_per_batch" in arguments:
-        arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
+    if pace := {name: arguments.pop(name) for name in _PACE_OPTIONS if name in arguments}:
+        arguments["pace"] = Pace(**pace)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rillwork").setLevel(logging.INFO)
     result = job(build_session(f"rillwork {job.__name__}"), **arguments)
     for name, rows in (result if isinstance(result, dict) else {"result": result}).items():
         if shown and rows is not None:

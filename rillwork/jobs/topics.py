@@ -42,7 +42,8 @@ def _consume(job: StreamJob, subscription: Subscription, step: Callable[[MicroBa
     def on_batch(batch: MicroBatch, records: DataFrame) -> None:
         step(batch, take_messages(batch, subscription, records).withColumn("line", decode_utf8("msg_value")))
 
-    job.run(subscription.stream(job.spark, job.pace.files_per_batch).select(*POSITION, "msg_value"), on_batch)
+    delivered = subscription.stream(job.spark, job.pace.files_per_batch, job.pace.messages_per_batch)
+    job.run(delivered.select(*POSITION, "msg_value"), on_batch)
 
 
 def _publish(batch: MicroBatch, records: DataFrame, brokers: str | None) -> None:

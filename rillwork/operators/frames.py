@@ -54,8 +54,10 @@ def with_context(rows: DataFrame, slices: Slices, preceding: int, history: DataF
         .groupBy(*slices.groups)
         .agg(F.collect_list(F.struct(*payload)).alias("_tail"))
     )
-    # A slice may be shorter than the frame, but no frame reaches back over more slices than rows.
-    reachable = F.flatten(F.collect_list("_tail").over(slices.across.rowsBetween(1 - preceding, 0)))
+    # Behind a slice that is shorter than the frame, the tails of earlier ones are within reach too.
+    tails = tails.withColumn("_through", F.sum(F.size("_tail")).over(so_far(slices.across)))
+    in_reach = Window.partitionBy(*slices.keys).orderBy("_through").rangeBetween(1 - preceding, 0)
+    reachable = F.flatten(F.collect_list("_tail").over(in_reach))
     tails = tails.withColumn("_tail", F.slice(F.sort_array(reachable, asc=False), 1, preceding))
     copies = hand_on(tails, slices).select(*slices.groups, F.inline("_tail"), F.lit(True).alias(CONTEXT))
     return stacked(sliced, copies)

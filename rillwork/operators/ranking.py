@@ -16,11 +16,18 @@ def top_k(rows: DataFrame, groups: Sequence[str], by: Sequence[Column | str], k:
     """Each group's first ``k`` rows in the order ``by``, with their ``rank`` from 1.
 
     Spark keeps only ``k`` rows per group in every input partition before it shuffles, so a hot
-    group arrives small. It does so only up to a limit on ``k``; beyond that this refuses to run.
+    group arrives small. It does so only up to a limit on ``k``. Beyond that, each input partition's
+    part of a group is ranked on its own first, which has the same effect.
     """
-    limit = int(rows.sparkSession.conf.get(_PRUNING_LIMIT_SETTING))
-    if not 1 <= k <= limit:
-        raise ValueError(f"k must be from 1 to {limit} ({_PRUNING_LIMIT_SETTING}), not {k}")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    if k > int(rows.sparkSession.conf.get(_PRUNING_LIMIT_SETTING)):
+        parts = rows.withColumn("_part", F.spark_partition_id())
+        rows = _first_rows(parts, [*groups, "_part"], by, k).drop("_part", "rank")
+    return _first_rows(rows, groups, by, k)
+
+
+def _first_rows(rows: DataFrame, groups: Sequence[str], by: Sequence[Column | str], k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*by))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 

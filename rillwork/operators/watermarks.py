@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import quoted
-from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, window_end_sql
-from rillwork.operators.scans import Totals, running
+from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, window_end_s, window_end_sql
+from rillwork.operators.scans import Totals, running, so_far
 from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
 from rillwork.plans.slices import Slices
@@ -63,9 +63,10 @@ class Arrivals:
     """Rows told apart into ``on_time`` and ``late``, if possible without sorting them by arrival.
 
     A row is late exactly if some row more than the delay ahead of it arrived earlier. So it is
-    enough to know when each second was first overtaken. While there are few enough distinct
-    seconds, that table is broadcast, and only the late rows are sorted to find their watermarks.
-    Otherwise all rows are. ``keep`` holds on to a result that is read several times.
+    enough to know when each second was first overtaken, and likewise when each window closed. While
+    there are few enough distinct seconds, those tables are broadcast, and only the late rows are
+    sorted, to find their watermarks. Otherwise all rows are. ``keep`` holds on to a result that is
+    read several times.
     """
 
     def __init__(
@@ -104,7 +105,22 @@ class Arrivals:
 
     def in_open_windows(self, size_s: int) -> DataFrame:
         """The rows whose tumbling window had not closed when they arrived."""
-        return stacked(self.on_time, self.late.where(~misses_window(size_s)).drop(WATERMARK))
+        if not self._has_few_times:
+            return self._all_marked.where(~misses_window(size_s)).drop(WATERMARK)
+        windowed = self.rows.withColumn("_end", window_end_s("epoch_s", size_s))
+        looked_up = windowed.join(F.broadcast(self._closings(size_s)), "_end")
+        return looked_up.where(f"NOT {self._is_passed_sql('_end', '_closed_at')}").select(*self.rows.columns)
+
+    def _closings(self, size_s: int) -> DataFrame:
+        """For every window that has rows, the first arrival that took the watermark to its ``_end``."""
+        windows = self._seconds.select(window_end_s("epoch_s", size_s).alias("_end"), F.lit(True).alias("_has_rows"))
+        watermarks = self._seconds.withColumn(WATERMARK, F.col("epoch_s") - self.delay_s)
+        reached = watermarks.select((window_end_s(WATERMARK, size_s) - size_s).alias("_end"), "_first")
+        ends = stacked(windows, reached).groupBy("_end").agg(
+            F.min("_first").alias("_first"), F.max("_has_rows").alias("_has_rows")
+        )
+        closed_at = F.min("_first").over(so_far(Window.orderBy(F.desc("_end"))))
+        return ends.withColumn("_closed_at", closed_at).where("_has_rows").select("_end", "_closed_at")
 
     @cached_property
     def _all_marked(self) -> DataFrame:
@@ -122,8 +138,12 @@ class Arrivals:
 
     @property
     def _is_overtaken_sql(self) -> str:
-        by_earlier_rows = "false" if self.latest_s is None else f"epoch_s < {self.latest_s - self.delay_s:d}"
-        return f"(coalesce({quoted(self.arrival)} > _overtaken_at, false) OR {by_earlier_rows})"
+        return self._is_passed_sql("epoch_s + 1", "_overtaken_at")
+
+    def _is_passed_sql(self, end: str, reached_at: str) -> str:
+        """Whether the watermark was at ``end`` when the row arrived, through one of these rows or an earlier one."""
+        by_earlier_rows = "false" if self.latest_s is None else f"{end} <= {self.latest_s - self.delay_s:d}"
+        return f"(coalesce({quoted(self.arrival)} > {reached_at}, false) OR {by_earlier_rows})"
 
 
 def with_missed_windows(late: DataFrame) -> DataFrame:

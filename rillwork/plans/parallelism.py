@@ -12,10 +12,13 @@ def spread_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out over the cores, ahead of work that multiplies its rows.
 
     A Parquet file is only split between row groups, so a few megabytes are read by a single task.
-    Large inputs, and those in enough files, are left as they are and never shuffled for this.
+    Large inputs, and those in enough files, are left as they are and never shuffled for this. A
+    micro-batch doesn't tell its files, so its partitions stand in for them.
     """
     size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
     if size >= _SPLIT_BY_SPARK_BYTES:
         return rows
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
+    if tasks > 2 and tasks > 2 * (len(rows.inputFiles()) or rows.rdd.getNumPartitions()):
+        return rows.repartition(tasks)
+    return rows

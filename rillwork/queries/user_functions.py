@@ -91,8 +91,7 @@ OWN_TABLE_FUNCTION_SQL = """
 
 def own_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each sensor's mean, kept up to date from the stream by a user's aggregate."""
-    return run_on(keep_aggregate, spark, data_dir, "sensor_readings", aggregate=aggregates.mean()
-    )
+    return run_on(keep_aggregate, spark, data_dir, "sensor_readings", aggregate=aggregates.mean())
 
 
 OWN_AGGREGATE_SQL = f"SELECT id, avg(temperature) AS avg_temp FROM {MEASURED_SQL} GROUP BY id"

@@ -49,15 +49,22 @@ class Subscription:
         """Spark asks a broker for each offset once. Stored records may hold a message many times."""
         return self.records is not None
 
-    def consumer_options(self) -> dict[str, str]:
+    def consumer_options(self, tasks: int, messages_per_batch: int | None = None) -> dict[str, str]:
+        """A batch is read by about ``tasks`` tasks of even size, so a busy partition is shared out by offset."""
         options = {
             "kafka.bootstrap.servers": broker_list(self.brokers),
+            "kafka.group.id": self.group,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "minPartitions": tasks,
+            "maxOffsetsPerTrigger": messages_per_batch,
         }
-        return {**options, "kafka.group.id": self.group} if self.group else options
+        return {name: str(value) for name, value in options.items() if value}
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, files_per_batch: int | None = None, messages_per_batch: int | None = None
+    ) -> DataFrame:
         if self.records is not None:
             return stream_parquet(spark, self.records, RECORDS, files_per_batch).where(F.col("topic") == self.topic)
-        return from_broker(spark.readStream.format("kafka").options(**self.consumer_options()).load())
+        options = self.consumer_options(int(spark.conf.get("spark.sql.shuffle.partitions")), messages_per_batch)
+        return from_broker(spark.readStream.format("kafka").options(**options).load())

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.operators import offsets
 from rillwork.operators.parsing import OK, InvalidLine, accepted, check_lines, rejected
+from rillwork.plans.parallelism import spread_small
 from rillwork.sources.lines import is_numbered, number_lines
 from rillwork.sources.topics import Subscription
 from rillwork.streaming.keyed import seeds_for
 from rillwork.streaming.runner import MicroBatch
 
+_log = logging.getLogger(__name__)
+
 REJECTED = "rejected"
 
 
@@ -33,7 +38,7 @@ def take_readings(batch: MicroBatch, lines: DataFrame, strict: bool, ordered: bo
     Invalid lines go to the job's ``rejected`` table. In ``strict`` mode the first one stops the
     job instead, before anything of its batch is written.
     """
-    checked = check_lines(_numbered(batch, lines))
+    checked = check_lines(spread_small(lines) if is_numbered(lines) else _numbered(batch, lines))
     is_bad = F.col("status") != OK
     # Only rejected lines need their text and origin, so the others are cached without.
     checked = batch.keep(checked.withColumns({name: F.when(is_bad, F.col(name)) for name in ("file_name", "line")}))
@@ -46,6 +51,8 @@ def take_readings(batch: MicroBatch, lines: DataFrame, strict: bool, ordered: bo
     if strict and found["bad"]:
         line = checked.where(F.col("line_id") == found["first_bad"]).first()
         raise InvalidLine(f"line {line.line_id} of {line.file_name} is invalid ({line.status}): {line.line!r}")
+    if found["bad"]:
+        _log.info("%s: %d of %d lines are rejected", batch.job.folder.path, found["bad"], found["rows"])
     batch.append(batch.job.table(REJECTED), rejected(checked))
     return accepted(checked, "line_id"), found["rows"] - found["bad"]
 

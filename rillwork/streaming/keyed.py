@@ -80,9 +80,12 @@ def upsert_aggregate(
 
 
 def aggregate_changes(
-    batch: MicroBatch, rows: DataFrame, slices: Slices, columns: Sequence[
-        str
-    ], aggregate: Aggregate, emit_unchanged: bool
+    batch: MicroBatch,
+    rows: DataFrame,
+    slices: Slices,
+    columns: Sequence[str],
+    aggregate: Aggregate,
+    emit_unchanged: bool,
 ) -> DataFrame:
     """The changelog of a user's aggregate, row by row, continuing from the batches before."""
     seeds, _ = _advance(batch, rows, slices, columns, aggregate)

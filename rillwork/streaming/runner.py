@@ -8,6 +8,8 @@ tables. Versions that a failed attempt already published are not written again.
 from __future__ import annotations
 
 import json
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from rillwork.sinks.folders import Folder
 from rillwork.sinks.tables import KeyedTable, Table
 
+_log = logging.getLogger(__name__)
+
 _CHECKPOINT = "_checkpoint"
 _IDENTITY_FILE = "job.json"
 _CLOSED_FILE = "closed.json"
@@ -48,11 +52,14 @@ class Pace:
     """How a stream is cut into micro-batches, and when the job stops.
 
     By default a job takes all that has arrived as one batch and returns; running it again resumes.
-    With an ``interval`` such as ``"10 seconds"`` it keeps running and looks for input that often.
+    ``files_per_batch`` cuts a backlog of files into smaller batches, and ``messages_per_batch`` that
+    of a broker. With an ``interval`` such as ``"10 seconds"`` the job keeps running and looks for
+    input that often.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    messages_per_batch: int | None = None
 
 
 class MicroBatch:
@@ -224,12 +231,13 @@ class StreamJob:
 
     @contextmanager
     def _batch(self, spark: SparkSession, number: int) -> Iterator[MicroBatch]:
-        batch = MicroBatch(self, spark, number, self._marks_before(number))
+        batch, began = MicroBatch(self, spark, number, self._marks_before(number)), time.monotonic()
         try:
             yield batch
             batch._write_all()
             self._marks.publish_json(str(number), batch.marks)
             self._marks.discard_own(str(number - 2))
+            _log.info("%s: batch %d took %.1f s %s", self.folder.path, number, time.monotonic() - began, batch.marks)
         finally:
             batch._release()
 

@@ -111,12 +111,15 @@ def test_jobs_leave_no_settings_or_caches_behind(spark, tmp_path):
 
 def test_broker_settings():
     subscription = Subscription("words", brokers=" one:9092, two:9092,", group="counters")
-    assert subscription.consumer_options() == {
+    assert subscription.consumer_options(tasks=64, messages_per_batch=1000) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "kafka.group.id": "counters",
         "subscribe": "words",
         "startingOffsets": "earliest",
+        "minPartitions": "64",
+        "maxOffsetsPerTrigger": "1000",
     }
+    assert not {"kafka.group.id", "maxOffsetsPerTrigger"} & set(Subscription("words", "one:9092").consumer_options(8))
     assert producer_options("one:9092")["kafka.bootstrap.servers"] == "one:9092"
     for arguments in ({}, {"brokers": " , "}, {"brokers": "one:9092", "records": "folder"}):
         with pytest.raises(ValueError):
@@ -136,7 +139,7 @@ def test_a_relay_between_brokers_publishes_a_new_count_for_a_late_reading(spark,
     monkeypatch.setattr(
         Subscription,
         "stream",
-        lambda self, session, _: from_broker(session.readStream.schema(columns).parquet(str(tmp_path / "in"))),
+        lambda self, session, *_: from_broker(session.readStream.schema(columns).parquet(str(tmp_path / "in"))),
     )
     monkeypatch.setattr(
         topics, "send", lambda records, brokers: sent.append((brokers, sorted(map(tuple, records.collect()))))
@@ -177,9 +180,10 @@ def test_every_job_has_a_command_with_its_arguments(job, capsys):
     assert all(f"--{name.replace('_', '-')}" in help_text for name in required[1:])
 
 
-def test_the_command_line_runs_a_job(spark, tmp_path, capsys, monkeypatch):
+def test_the_command_line_runs_a_job(spark, tmp_path, capsys, caplog, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     deliver_text(tmp_path / "in", ["a-b,1,2"])
     locations = ["--source", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
     cli.main(["split-ids", *locations, "--separator", "-", "--strict", "--files-per-batch", "1", "--show", "5"])
     assert "word_splitb" in capsys.readouterr().out
+    assert "batch 0 took" in caplog.text

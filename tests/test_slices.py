@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rillwork.operators import aggregates, changelog, folds, frames, replay
 from rillwork.operators.forecasting import with_history
+from rillwork.operators.ranking import top_k
 from rillwork.plans.search import look_up
 from rillwork.plans.slices import MIN_ROWS_SETTING, SLICE, Slices
 from tests.comparing import assert_same_rows
@@ -92,3 +93,15 @@ def test_awkward_cuts_change_no_bit(request, side_by_side, name):
         assert_same_rows(OPERATORS[name](rows, cut), OPERATORS[name](rows, Slices(cut.keys, cut.order)), tolerance=0)
 
     side_by_side(request.node, check)
+
+
+@pytest.mark.parametrize("k", [3, 1500])
+def test_rankings_of_any_length(spark, k):
+    rows = [(None if n % 7 == 0 else "hot", n * 7919 % 9001, n) for n in range(9000)]
+    table = spark.createDataFrame(rows, "key STRING, value INT, n INT").repartition(3)
+    expected = [
+        (*row, rank)
+        for key in (None, "hot")
+        for rank, row in enumerate(sorted(row for row in rows if row[0] == key)[:k], start=1)
+    ]
+    assert_same_rows(top_k(table, ["key"], ["value", "n"], k), expected)

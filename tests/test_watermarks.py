@@ -29,6 +29,9 @@ def test_rows_are_told_apart(request, side_by_side, limit, delay_s, before):
             latest = time if latest is None else max(latest, time)
         assert_same_rows(arrivals.on_time, on_time)
         assert_same_rows(arrivals.late, late)
+        for size_s in (1, 10, 600):
+            counted = [(seq, time) for seq, time, watermark in late if (time // size_s + 1) * size_s > watermark]
+            assert_same_rows(arrivals.in_open_windows(size_s), on_time + counted)
         assert ("BroadcastHashJoin" in arrivals.on_time._jdf.queryExecution().executedPlan().toString()) == (limit > 0)
 
     side_by_side(request.node, check)
