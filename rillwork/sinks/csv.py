@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rillwork.sinks.tables import SNAPSHOT, Table, Version
+from rillwork.sinks.folders import Folder
+from rillwork.sinks.tables import Table, Version
 
 # RFC 4180 quoting. Null is an empty field and the empty string is "".
 _DIALECT = {
@@ -26,15 +27,23 @@ _ROWS_PER_FILE = 5_000_000
 
 IF_EXISTS = ("refuse", "replace", "append")
 
+_REPLACED = "_replaced"
+
 
 class SchemaMismatch(ValueError):
     """The rows don't have the columns that the target declares."""
 
 
+def _visible(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
 class CsvTable(Table):
-    """Replacing publishes a new snapshot and deletes nothing, so a failed export loses no data.
+    """A folder whose visible files are the table, so any CSV reader sees the same rows.
 
-    CSV files that lie directly in the folder count as its content until the first replacement.
+    ``insert`` puts its files directly into the folder. Replacing deletes nothing: once the new files
+    are complete, the earlier content moves under ``_replaced``, which readers skip. If that is
+    interrupted, replacing again puts it right. A stream appends numbered batches instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -53,25 +62,23 @@ class CsvTable(Table):
             raise ValueError(f"if_exists must be one of {IF_EXISTS}, not {if_exists!r}")
         if self.folder.is_file():
             raise FileExistsError(f"{self.folder.path} is a file; a CSV table is a folder")
-        occupied = bool(self.versions() or self._loose_files())
-        if occupied and if_exists == "refuse":
+        earlier = _visible(self.folder)
+        if earlier and if_exists == "refuse":
             raise FileExistsError(f"{self.folder.path} already holds a table")
-        if occupied and if_exists == "replace":
-            self._publish(rows, Version(self.next_number(), SNAPSHOT))
-        else:
-            self.append(rows, self.next_number())
+        self.check(rows)
+        load = uuid.uuid4().hex
+        draft = f"_draft-{load}"
+        self.folder.publish(draft, lambda location: self._save(rows, location))
+        for name in earlier if if_exists == "replace" else []:
+            self.folder.move(name, f"{_REPLACED}/{load}/{name}")
+        for name in _visible(Folder(self.spark, self.folder.location(draft))):
+            self.folder.move(f"{draft}/{name}", name)
+        self.folder.discard_own(draft)
 
     def read(self, before: int | None = None) -> DataFrame:
-        versions = self.current(before)
-        replaced = bool(versions) and versions[0].kind == SNAPSHOT
-        names = [*([] if replaced else self._loose_files()), *[version.name for version in versions]]
-        if not names:
-            return self.spark.createDataFrame([], self.schema)
-        return self._load([self.folder.location(name) for name in names])
-
-    def _loose_files(self) -> list[str]:
-        own = {version.name for version in self.versions()}
-        return [name for name in self.folder.names() if name not in own and not name.startswith(("_", "."))]
+        later = {version.name for version in self.versions()} - {version.name for version in self.versions(before)}
+        locations = [self.folder.location(name) for name in _visible(self.folder) if name not in later]
+        return self._load(locations) if locations else self.spark.createDataFrame([], self.schema)
 
     def _publish(self, rows: DataFrame, version: Version) -> bool:
         self.check(rows)

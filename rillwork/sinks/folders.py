@@ -50,6 +50,11 @@ class Folder:
         self._made.add(name)
         return True
 
+    def move(self, name: str, to: str) -> None:
+        self._files.mkdirs(self._entry(to).getParent())
+        if self.has(to) or not self._files.rename(self._entry(name), self._entry(to)):
+            raise RuntimeError(f"could not move {self.location(name)} to {self.location(to)}")
+
     def discard_own(self, name: str) -> None:
         """Remove an entry if this very object published it. Anything else is left alone."""
         if name in self._made:

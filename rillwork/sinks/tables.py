@@ -25,6 +25,8 @@ SNAPSHOT = "snapshot"
 _VERSION_NAME = re.compile(rf"({BATCH}|{SNAPSHOT})=(-?\d+)")
 _KEYS_FILE = "_keys.json"
 _REMOVED = "_removed"
+_BUCKET = "_bucket"
+_MOST_BUCKETS_NAMED = 1024
 
 
 class Version(NamedTuple):
@@ -103,7 +105,8 @@ class KeyedTable:
     """A table in which a key's new rows replace all its earlier ones.
 
     An upsert writes only the keys that changed. Every ``compact_every`` upserts the changes are
-    folded into a new snapshot, which keeps reading cheap.
+    folded into a new snapshot, which keeps reading cheap. A snapshot's files are sorted by a hash of
+    the key, so that looking up a few keys reads only a few pages of each.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 10):
@@ -126,33 +129,41 @@ class KeyedTable:
             return False
         self._table.folder.publish_json(_KEYS_FILE, {"keys": self.keys})
         changes = rows.withColumnRenamed(removed, _REMOVED) if removed else rows.withColumn(_REMOVED, F.lit(False))
+        changes = changes.withColumn(_BUCKET, F.hash(*self.keys))
         earlier = self._table.current(before=number)
         if not earlier:
-            return self._table.replace(changes.where(f"NOT {_REMOVED}"), number)
+            return self._table.replace(changes.where(f"NOT {_REMOVED}").sortWithinPartitions(_BUCKET), number)
         self._table.append(changes, number)
         if len(earlier) >= self.compact_every:
-            self._table.replace(self._resolve([*earlier, Version(number, BATCH)]), number)
+            self._table.replace(self._resolve([*earlier, Version(number, BATCH)]).sortWithinPartitions(_BUCKET), number)
         return True
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table's rows, or None if nothing has been written."""
         rows = self._resolve(self._table.current(before))
-        return None if rows is None else rows.drop(_REMOVED)
+        return None if rows is None else rows.drop(_REMOVED, _BUCKET)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
         """The stored rows of the keys that occur in ``wanted``."""
-        rows = self.read(before)
-        return None if rows is None else join_on(rows, wanted.select(*self.keys).distinct(), self.keys, "semi")
-
-    def _resolve(self, versions: list[Version]) -> DataFrame | None:
+        versions = self._table.current(before)
+        if not versions:
+            return None
+        types, wanted = self._table.read_version(versions[0]).schema, wanted.select(*self.keys).distinct()
+        hashes = wanted.select(F.hash(*[F.col(key).cast(types[key].dataType) for key in self.keys]))
+        buckets = [bucket for (bucket,) in hashes.take(_MOST_BUCKETS_NAMED + 1)]
+        is_few = 0 < len(buckets) <= _MOST_BUCKETS_NAMED
+        rows = self._resolve(versions, f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if is_few else "true")
+        return join_on(rows.drop(_REMOVED, _BUCKET), wanted, self.keys, "semi")
+
+    def _resolve(self, versions: list[Version], among: str = "true") -> DataFrame | None:
         if not versions:
             return None
         snapshot, *batches = versions
-        rows = self._table.read_version(snapshot)
+        rows = self._table.read_version(snapshot).where(among)
         if not batches:
             return rows
         newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        changes = self._table.read_batches(batches)
+        changes = self._table.read_batches(batches).where(among)
         untouched = join_on(rows, changes.select(*self.keys), self.keys, "anti")
         latest = changes.withColumn("_age", newest).where(f"_age = 1 AND NOT {_REMOVED}")
         return stacked(untouched, latest.drop("_age", BATCH))

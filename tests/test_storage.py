@@ -11,6 +11,7 @@ from rillwork.session import SHARED_FOLDER_SETTING, scratch_path
 from rillwork.sinks.csv import CsvTable, SchemaMismatch
 from rillwork.sinks.tables import KeyedTable, Table, read_table
 from tests.comparing import assert_same_rows
+from tests.metrics import rows_scanned
 
 SCHEMA = "id STRING, temperature DOUBLE"
 
@@ -52,6 +53,14 @@ def test_upserts_through_several_compactions(spark, tmp_path):
         assert_same_rows(rows, [(key, value) for key, values in content.items() for value in values])
 
 
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(0, 600_000, 1, 1).selectExpr("id", "id * 2 AS twice"), 0)
+    found = table.look_up(spark.createDataFrame([(7,), (400_000,), (-1,)], "id INT"))
+    assert_same_rows(found, [(7, 14), (400_000, 800_000)])
+    assert rows_scanned(found) <= 600_000 / 8
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     rng = random.Random(0)
     # Made-up ids from the characters that CSV dialects treat specially.
@@ -90,10 +99,20 @@ def test_an_existing_csv_table_is_refused_extended_or_replaced(spark, tmp_path):
         table.insert(rows)
     table.insert(rows, "append")
     assert_same_rows(table.read(), [("old", 1.0), ("new", 2.0)])
+    assert_same_rows(spark.read.csv(str(tmp_path)), [("old", "1.0"), ("new", "2.0")])
     for _ in range(2):
         table.insert(rows, "replace")
         assert_same_rows(table.read(), [("new", 2.0)])
-    assert (tmp_path / "older.csv").exists()
+        assert_same_rows(spark.read.csv(str(tmp_path)), [("new", "2.0")])
+    assert [path.read_text() for path in tmp_path.glob("_replaced/*/older.csv")] == ["old,1.0\n"]
+
+
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
+    (tmp_path / "older.csv").write_text("old,1.0\n")
+    with pytest.raises(Exception, match="broken"):
+        broken = spark.range(1).selectExpr("string(raise_error('broken')) AS id", "1D AS temperature")
+        CsvTable(spark, str(tmp_path), SCHEMA).insert(broken, "replace")
+    assert_same_rows(spark.read.csv(str(tmp_path)), [("old", "1.0")])
 
 
 def test_csv_rows_must_fit_the_declared_schema(spark, tmp_path):
