@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from rillwork.jobs import changelogs, loads, models, readings, sensor_streams, topics, windows, words
+from rillwork.jobs import changelogs, loads, models, readings, sensor_streams, statements, topics, windows, words
 from rillwork.session import build_session
 from rillwork.streaming.runner import Pace
 
@@ -39,12 +39,16 @@ JOBS: tuple[Callable, ...] = (
     readings.keep_maxima,
     readings.track_maxima,
     readings.reduce_temperatures,
-    readings.run_sql,
+    statements.run_sql,
+    statements.track_sql_groups,
+    statements.run_sql_windows,
+    statements.run_sql_frames,
     changelogs.forward_inserts,
     changelogs.materialize,
     changelogs.apply_upserts,
     changelogs.total_bands,
     changelogs.write_history,
+    changelogs.read_history,
     changelogs.audit,
     windows.stream_mean_by_rows,
     windows.stream_mean_by_time,
@@ -72,7 +76,7 @@ _OPTIONS = {
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
-    "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
 }
 
 # The options that make up a streaming job's ``pace``.

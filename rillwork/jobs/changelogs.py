@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,11 @@ def write_history(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_new(replay.validity_intervals(changes, Slices.plan(changes, ROW, ["seq"])), output)
 
 
+def read_history(spark: SparkSession, source: str, points: Sequence[int]) -> DataFrame:
+    """From a history that ``write_history`` stored, the rows that were live after each change in ``points``."""
+    return replay.as_of_each(read_parquet(spark, source), points)
+
+
 def audit(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write per id whether its changes are sound to ``report``, and the deletes that match nothing to ``orphans``."""
     changes = read_parquet(spark, source, CHANGES)

@@ -12,7 +12,6 @@ from rillwork.operators.parsing import OK, accepted, check_lines, rejected
 from rillwork.operators.readings import identified
 from rillwork.plans.joins import join_on
 from rillwork.plans.lineage import cached, saved
-from rillwork.plans.parallelism import spread_small
 from rillwork.plans.slices import Slices
 from rillwork.session import scratch_path
 from rillwork.sinks.csv import CsvTable
@@ -64,7 +63,8 @@ def load_clean_files(spark: SparkSession, source: str, output: str, input_format
     """Add the files without any invalid line to ``readings``, and describe every file in ``report``.
 
     What is loaded already is read from the target itself, and a load appears all at once. So a rerun,
-    even after a crash, adds only the files that are new or have been repaired.
+    even after a crash, adds only the files that are new or have been repaired. A loaded file that has
+    since gained or lost lines, or gained a bad one, stops the job before anything is written.
     """
     target, report = Table(spark, f"{output}/readings"), Table(spark, f"{output}/report")
 
@@ -80,6 +80,10 @@ def load_clean_files(spark: SparkSession, source: str, output: str, input_format
             F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
         )
         due, earlier = files.where("bad_lines = 0").select("file_name"), loaded_rows()
+        if earlier is not None:
+            changed = files.join(earlier, "file_name").where("line_count != rows_loaded OR bad_lines > 0").first()
+            if changed:
+                raise ValueError(f"{changed.file_name} has changed since it was loaded")
         # Once stored, its size is known: Spark broadcasts a short list, and shuffles by slice otherwise.
         due = saved(due if earlier is None else due.join(earlier, "file_name", "anti"), "files")
         if earlier is None or not due.isEmpty():
@@ -142,8 +146,9 @@ def shard_readings(
 ) -> DataFrame:
     """Write readings to one folder per shard, chosen by the scaled hash of the id, and report the loads.
 
-    Every task writes its own part of each shard, so nothing is shuffled and no shard is one task's work.
+    Rows are rebalanced by shard, so a shard gets few files and a large one is still many tasks' work.
     """
-    readings = spread_small(identified(read_parquet(spark, source, READINGS)))
-    stored = write_new(readings.withColumn("shard", F.pmod(scaled_hash("id", factor), F.lit(shards))), output, "shard")
+    readings = identified(read_parquet(spark, source, READINGS))
+    sharded = readings.withColumn("shard", F.pmod(scaled_hash("id", factor), F.lit(shards)))
+    stored = write_new(sharded.hint("rebalance", "shard"), output, "shard")
     return stored.groupBy("shard").agg(F.count("*").alias("readings"), F.count_distinct("id").alias("sensors"))

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import event_time_or_null, is_plausible, utc_date
+from rillwork.functions.times import is_plausible, utc_date
 from rillwork.operators import folds
 from rillwork.operators.aggregates import exponential_smoothing
 from rillwork.operators.changelog import max_changelog
 from rillwork.operators.folds import Aggregate
 from rillwork.operators.readings import identified, measured, timed
 from rillwork.operators.replay import last_per_key
-from rillwork.plans.joins import join_on
+from rillwork.plans.joins import join_on, stacked
 from rillwork.plans.slices import Slices
 from rillwork.sources.tables import READINGS, SNAPSHOT, read_parquet, stream_parquet
 from rillwork.streaming.keyed import CarriedScanner, aggregate_changes, reduce_steps, upsert_aggregate
-from rillwork.streaming.native import append_files, append_first_copies, deliver_changes, keep_up_to_date
+from rillwork.streaming.native import append_files, append_first_copies, keep_up_to_date
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 # The version under which a job stores the table it starts from, ahead of its first batch.
@@ -29,8 +29,13 @@ def stream_readings(job: StreamJob, source: str) -> DataFrame:
     return stream_parquet(job.spark, source, READINGS, job.pace.files_per_batch)
 
 
+def count_in_order(batch: MicroBatch, readings: DataFrame) -> int:
+    """Count a batch that has to follow the earlier ones. That one read of its few columns serves all later passes."""
+    return batch.measure(batch.keep(readings), "seq")["rows"]
+
+
 def _in_arrival_order(batch: MicroBatch, readings: DataFrame) -> Slices:
-    return Slices.plan(readings, ["id"], ["seq"], batch.measure(readings, "seq")["rows"])
+    return Slices.plan(readings, ["id"], ["seq"], count_in_order(batch, readings))
 
 
 def archive_by_day(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -138,7 +143,7 @@ def keep_aggregate(
     order = ["seq"] if ordered or aggregate.merge is None else []
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        count = batch.measure(readings, "seq")["rows"] if order else None
+        count = count_in_order(batch, readings) if order else None
         slices = folds.plan_for(aggregate, readings, ["id"], order, count)
         upsert_aggregate(batch, results, readings, slices, columns, aggregate)
 
@@ -160,7 +165,7 @@ def track_aggregate(
     job = StreamJob(spark, output, "track_aggregate", pace, **settings)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        slices = folds.plan_for(aggregate, readings, ["id"], ["seq"], batch.measure(readings, "seq")["rows"])
+        slices = folds.plan_for(aggregate, readings, ["id"], ["seq"], count_in_order(batch, readings))
         changes = aggregate_changes(batch, readings, slices, columns, aggregate, emit_unchanged)
         batch.append(job.table("changes"), changes)
 
@@ -168,17 +173,20 @@ def track_aggregate(
     return job.table("changes").read()
 
 
-def run_sql(
-    spark: SparkSession, source: str, output: str, statement: str, keys: Sequence[str] = (), pace: Pace = Pace()
+def track_aggregates(
+    spark: SparkSession, source: str, output: str, aggregates: Mapping[str, Aggregate], pace: Pace = Pace()
 ) -> DataFrame | None:
-    """Run a statement on the stream ``readings`` and append its result to ``changes``.
+    """Append the histories of several aggregates of the temperature to ``changes``, each behind its ``agg_name``."""
+    schemas = {name: aggregate.schema for name, aggregate in aggregates.items()}
+    job = StreamJob(spark, output, "track_aggregates", pace, source=source, schemas=schemas)
 
-    The view has the readings' columns and their time ``ts``, which is null if implausible. A result
-    that only grows gives inserts. Any other gives, for each batch, the deletes and inserts that
-    bring it up to date. See ``streaming.native.deliver_changes`` for ``keys``.
-    """
-    job = StreamJob(spark, output, "run_sql", pace, source=source, statement=statement, keys=keys)
-    stream_readings(job, source).withColumn("ts", event_time_or_null("epoch_s")).createOrReplaceTempView("readings")
-    changes = job.table("changes")
-    deliver_changes(job, spark.sql(statement), changes, keys)
-    return changes.read_batches() if changes.versions() else None
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        count, histories = count_in_order(batch, readings), []
+        for number, (name, aggregate) in enumerate(aggregates.items()):
+            slices = folds.plan_for(aggregate, readings, ["id"], ["seq"], count)
+            changes = aggregate_changes(batch, readings, slices, ["temperature"], aggregate, name=f"aggregate{number}")
+            histories.append(changes.select(F.lit(name).alias("agg_name"), "*"))
+        batch.append(job.table("changes"), stacked(*histories))
+
+    job.run(measured(stream_readings(job, source)).drop("epoch_s"), step)
+    return job.table("changes").read()

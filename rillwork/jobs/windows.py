@@ -12,18 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.functions.numbers import SUMMANDS, mean_of, summands
 from rillwork.functions.times import DAY, TEN_MINUTES, event_time, window_end_s
 from rillwork.jobs.readings import stream_readings
 from rillwork.operators.ranking import top_k
-from rillwork.operators.readings import measured, timed, with_event_time
+from rillwork.operators.readings import measured, timed
+from rillwork.operators.scans import Totals
 from rillwork.operators.tumbling import tumble, with_window_end
 from rillwork.operators.watermarks import Arrivals, with_missed_windows
 from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
 from rillwork.sinks.tables import KeyedTable
 from rillwork.sources.tables import READINGS, read_parquet, stream_parquet
-from rillwork.streaming.event_time import Progress
-from rillwork.streaming.native import append_closed_windows, keep_up_to_date
+from rillwork.streaming.event_time import Progress, run_in_event_time
+from rillwork.streaming.native import keep_up_to_date
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 WINDOW = ["id", "window_end"]
@@ -43,11 +45,7 @@ def _deliver_means(
         means = framed.select("seq", "id", event_time("epoch_s").alias("ts"), *measures)
         progress.batch.append(job.table("means"), means.withColumnsRenamed(_MEAN_NAMES))
 
-    job.run(
-        timed(stream_readings(job, source)),
-        lambda batch, readings: deliver(Progress.advance(batch, readings, "seq", delay_s)),
-        closing=(lambda batch: deliver(Progress.end(batch, "seq"))) if end_of_input else None,
-    )
+    run_in_event_time(job, timed(stream_readings(job, source)), "seq", delay_s, deliver, end_of_input)
     return job.table("means").read()
 
 
@@ -141,29 +139,24 @@ def window_statistics(
     spark: SparkSession,
     source: str,
     output: str,
-    size: str = "10 minutes",
-    delay: str = "1 second",
+    size_s: int = TEN_MINUTES,
+    delay_s: int = 1,
     end_of_input: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame | None:
-    """Append each sensor's temperature statistics per window to ``windows``. Late readings may be lost."""
-    job = StreamJob(spark, output, "window_statistics", pace, source=source, size=size, delay=delay)
-    measures = {
-        "cnt": F.count("*"),
-        "min_temp": F.min("temperature"),
-        "max_temp": F.max("temperature"),
-        "total": F.sum("temperature"),
-    }
-
-    def finish(windows: DataFrame) -> DataFrame:
-        # Rounding in the sum must not push the mean outside the values it comes from.
-        mean = F.least(F.greatest(F.col("total") / F.col("cnt"), "min_temp"), "max_temp")
-        return windows.withColumn("avg_temp", mean).drop("total")
-
-    readings = with_event_time(measured(stream_readings(job, source)))
-    append_closed_windows(
-        job, readings, ["id"], "ts", size, delay, measures, finish, job.table("windows"), end_of_input
-    )
+    """Append each sensor's temperature statistics per window to ``windows``. Readings of closed windows are lost."""
+    job = StreamJob(spark, output, "window_statistics", pace, source=source, size_s=size_s, delay_s=delay_s)
+    parts = {"min_temp": F.col("temperature"), "max_temp": F.col("temperature"), **summands("temperature")}
+    totals = Totals(min_temp=F.min, max_temp=F.max, **dict.fromkeys(SUMMANDS, F.sum))
+
+    def deliver(progress: Progress) -> None:
+        # Rounding must not push the mean outside the values it comes from.
+        mean = F.least(F.greatest(mean_of(), "min_temp"), "max_temp").alias("avg_temp")
+        windows = progress.closed_windows(["id"], size_s, parts, totals)
+        columns = [*WINDOW, F.col("numbers").alias("cnt"), "min_temp", "max_temp", mean]
+        progress.batch.append(job.table("windows"), windows.select(*columns))
+
+    run_in_event_time(job, timed(measured(stream_readings(job, source))), "seq", delay_s, deliver, end_of_input)
     return job.table("windows").read()
 
 

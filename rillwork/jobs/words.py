@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rillwork.functions.text import words
 from rillwork.operators.tumbling import tumble
 from rillwork.operators.words import frequent_candidates, piece_counts, running_word_counts, word_counts
-from rillwork.plans.parallelism import spread_small
 from rillwork.sources.lines import read_lines, stream_lines, stream_socket
 from rillwork.sources.tables import SENT_LINES, stream_parquet
 from rillwork.streaming.intake import take_lines
@@ -21,7 +20,7 @@ from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 def count_words(spark: SparkSession, source: str, output: str, input_format: str = "text") -> DataFrame:
     """Count the words of a set of files and write the counts to a new folder."""
-    counts = piece_counts(spread_small(read_lines(spark, source, input_format).select("line")))
+    counts = piece_counts(read_lines(spark, source, input_format).select("line"))
     counts.write.parquet(output)
     return spark.read.schema(counts.schema).parquet(output)
 
@@ -105,7 +104,7 @@ def find_frequent_words(
         seen = batch.marks.get("words", 0)
         total = batch.marks["words"] = seen + (batch.measure(counts, words=F.sum("cnt"))["words"] or 0)
         candidates = frequent_candidates(counts, batch.stored(summary), seen, total, math.ceil(1 / error))
-        reported = candidates.where(F.col("cnt") + F.col("missed") >= math.floor(share * total))
+        reported = candidates.where(F.col("cnt") + F.col("missed") >= share * total)
         batch.replace(summary, candidates)
         batch.replace(frequent, reported.selectExpr("word", "cnt AS est_cnt", f"{total}L AS total_words"))
 

@@ -5,21 +5,48 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable
+from fractions import Fraction
 
 import numpy as np
 
 from rillwork.functions.numbers import UNFILLED
 from rillwork.operators.folds import Aggregate, TableAggregate
+from rillwork.operators.runs import Steps
 
 
-def mean(name: str = "avg_temp") -> Aggregate:
-    """The sum divided by the count."""
+def _in_whole_units(total: Fraction, values: np.ndarray) -> tuple[int, np.ndarray, int]:
+    """The total and the values as Python integers of one unit, and how many of those make 1."""
+    fractions, exponents = np.frexp(values)
+    bits = max(53 - int(exponents.min()), total.denominator.bit_length())
+    units = np.ldexp(fractions, 53).astype(np.int64).astype(object) << (exponents + bits - 53).astype(object)
+    return int(total * (1 << bits)), units, 1 << bits
+
+
+def mean(name: str = "avg_temp", tolerance: float | None = None) -> Aggregate:
+    """The sum divided by the count. The sum is exact, so however rows are split, every bit of the mean is the same.
+
+    A value within ``tolerance`` of the mean before it counts, but is not seen as a change.
+    """
+
+    def add(state, values):
+        before, units, one = _in_whole_units(state[0], values)
+        return Fraction(before + units.sum(), one), state[1] + len(values)
+
+    def running(state, values):
+        before, units, one = _in_whole_units(state[0], values)
+        totals, counts = before + units.cumsum(), np.arange(state[1] + 1, state[1] + len(values) + 1)
+        means = (totals / (counts.astype(object) * one)).astype(float)
+        previous = np.append(float(state[0] / state[1]) if state[1] else math.nan, means[:-1])
+        silent = tolerance is not None and np.abs(values - previous) <= tolerance
+        return Steps((Fraction(totals[-1], one), int(counts[-1])), [means], silent)
+
     return Aggregate(
         schema=f"{name} DOUBLE",
-        empty=lambda: (0.0, 0),
-        add=lambda state, values: (state[0] + math.fsum(values.tolist()), state[1] + len(values)),
+        empty=lambda: (Fraction(0), 0),
+        add=add,
         merge=lambda one, other: (one[0] + other[0], one[1] + other[1]),
-        result=lambda state: (state[0] / state[1],),
+        result=lambda state: (float(state[0] / state[1]),),
+        running=running,
     )
 
 
@@ -48,16 +75,37 @@ def moments() -> Aggregate:
     )
 
 
+def _rises(values: np.ndarray, last_value: float, open_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's rise began, before place 0 if in earlier rows, and how long it is by that row."""
+    places = np.arange(len(values))
+    began = np.maximum.accumulate(np.where(values > np.append(last_value, values[:-1]), -open_length, places))
+    return began, places - began + 1
+
+
+def longest_rise_length(name: str = "rise_length") -> Aggregate:
+    """The number of values in the longest stretch of strictly rising ones. It has no merge rule."""
+
+    def running(state, values):
+        last_value, open_length, longest = state
+        _, lengths = _rises(values, last_value, open_length)
+        records = np.maximum(np.maximum.accumulate(lengths), longest)
+        return Steps((float(values[-1]), int(lengths[-1]), int(records[-1])), [records])
+
+    return Aggregate(
+        schema=f"{name} BIGINT",
+        empty=lambda: (math.inf, 0, 0),
+        add=lambda state, values: running(state, values).state,
+        result=lambda state: (state[2],),
+        running=running,
+    )
+
+
 def longest_rise() -> Aggregate:
     """Over ``(seq, value)`` in order: the earliest longest stretch of strictly rising values."""
 
     def add(state, seqs, values):
         count, last_value, open_length, open_start, best = state
-        places = np.arange(len(values))
-        rises = values > np.concatenate(([last_value], values[:-1]))
-        # Where each row's rise began; before place 0 if it began in earlier rows.
-        began = np.maximum.accumulate(np.where(rises, -open_length, places))
-        lengths = places - began + 1
+        began, lengths = _rises(values, last_value, open_length)
 
         def start_of(place):
             return int(seqs[began[place]]) if began[place] >= 0 else open_start
@@ -98,12 +146,21 @@ def highest(k: int = 2, name: str = "temp") -> TableAggregate:
     def merge(best, more):
         return sorted(best + more, reverse=True)[:k]
 
+    def running(best, values):
+        # What loses against a rank's holder, new or old, contends for the next rank.
+        held = np.empty((len(values), k))
+        for rank, holder in enumerate(best):
+            leaders = np.maximum.accumulate(np.append(holder, values))
+            held[:, rank], values = leaders[1:], np.minimum(leaders[:-1], values)
+        return Steps(held[-1].tolist(), [held, np.tile(np.arange(1, k + 1), (len(held), 1))])
+
     return TableAggregate(
         schema=f"{name} DOUBLE, rank INT",
         empty=lambda: [UNFILLED] * k,
         add=lambda best, values: merge(best, values.tolist()),
         merge=merge,
         result=lambda best: zip(best, range(1, k + 1)),
+        running=running,
     )
 
 

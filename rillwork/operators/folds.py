@@ -4,8 +4,8 @@ Spark sorts the rows and streams them past the function, so no group is ever hel
 hot key is shared out depends on what is known about the function:
 
 * With a ``merge`` rule, its parts are folded side by side and then merged.
-* A reduce that forgets its past, such as a smoothing, is started in the middle of the key's rows.
-  If a second pass from the states found that way ends in the same states, they are exact.
+* A reduce that forgets its past, such as a smoothing, starts each slice from a guess made from the
+  last rows of the slice before. If every slice ends where the next was started, the steps are exact.
 * Anything else is sequential by nature. The key's slices are then folded in turn, each in a task
   of bounded size that hands its state to the next.
 
@@ -27,10 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rillwork.operators import runs
-from rillwork.operators.runs import RESULTS, STATE
+from rillwork.operators.runs import RESULTS, STATE, Steps
 from rillwork.operators.scans import Latest, hand_on
 from rillwork.plans import handover
 from rillwork.plans.joins import stacked
+from rillwork.plans.lineage import in_background, saved
 from rillwork.plans.slices import SLICE, Slices
 
 # Slices that are folded in turn gain nothing from being many. They hold an eighth of the rows,
@@ -46,6 +47,10 @@ class Aggregate:
     ``add(state, *columns)`` gets one NumPy array per input column, holding consecutive rows of a
     key, and returns the new state. ``merge(earlier, later)`` is optional. ``result(state)``
     returns a tuple that fits ``schema``.
+
+    For a result after every row, ``running(state, *columns)`` may return the ``Steps`` of all the
+    rows at once; without it, ``add`` and ``result`` are called row by row. Steps are compared bit for
+    bit, so a ``merge`` rule used there must give exactly the state that adding the rows would.
     """
 
     schema: str
@@ -53,6 +58,7 @@ class Aggregate:
     add: Callable[..., Any]
     result: Callable[[Any], Any]
     merge: Callable[[Any, Any], Any] | None = None
+    running: Callable[..., Steps] | None = None
 
     def rows(self, state: Any) -> list[tuple]:
         return [self.result(state)]
@@ -88,7 +94,7 @@ def plan_for(
     if not order:
         raise ValueError("an aggregate without a merge rule needs an order")
     row_count = rows.count() if row_count is None else row_count
-    return Slices.plan(rows, keys, order, row_count, min_rows=min(row_count // _SLICES_IN_TURN, _ROWS_PER_TURN))
+    return Slices.plan(rows, keys, order, row_count, min_rows=row_count // _SLICES_IN_TURN, max_rows=_ROWS_PER_TURN)
 
 
 def aggregate_by_key(
@@ -114,8 +120,10 @@ def final_states(
         return exits(sliced).drop(SLICE)
     if aggregate.merge is not None:
         return _fold(aggregate, (), _grouped(exits(sliced), keys, [SLICE]), keys)
-    entries = handover.in_turns(sliced, slices, exits)
-    return exits(stacked(sliced, entries).where(F.col(SLICE) == slices.last)).drop(SLICE)
+    with in_background(rows.sparkSession, lambda: saved(exits(sliced.where(~slices.is_cut)), "states")) as whole:
+        entries = handover.in_turns(sliced, slices, exits)
+        cut = exits(stacked(sliced.where(slices.is_cut), entries).where(F.col(SLICE) == slices.last))
+        return stacked(whole.result(), cut).drop(SLICE)
 
 
 def with_results(states: DataFrame, aggregate: Aggregate) -> DataFrame:
@@ -133,7 +141,10 @@ def with_results(states: DataFrame, aggregate: Aggregate) -> DataFrame:
 def running_results(
     rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate, seeds: DataFrame | None = None
 ) -> DataFrame:
-    """For every row, its keys and order and the aggregate's ``results`` just after it."""
+    """For every row, its keys and order and the aggregate's ``results`` just after it, or null if it is silent.
+
+    A key's last row, and a few others, also have the pickled ``STATE`` after them.
+    """
 
     def merge(earlier: bytes, later: bytes) -> bytes:
         return runs.pickled(aggregate.merge(pickle.loads(earlier), pickle.loads(later)))
@@ -150,28 +161,36 @@ def running_results(
     kept, result_type = [*slices.keys, *slices.order], _result_type(aggregate)
     steps = partial(runs.result_steps, aggregate, list(columns), slices.groups, kept, to_arrow_type(result_type))
     laid_out = _grouped(stacked(sliced, entries), slices.groups, slices.order)
-    return laid_out.mapInArrow(steps, laid_out.select(*kept).schema.add(RESULTS, result_type))
+    return laid_out.mapInArrow(steps, laid_out.select(*kept).schema.add(RESULTS, result_type).add(STATE, "binary"))
 
 
 def running_reduce(
-    rows: DataFrame, slices: Slices, value: str, function: Callable[[Any, Any], Any], seeds: DataFrame | None = None
+    rows: DataFrame,
+    slices: Slices,
+    value: str,
+    function: Callable[[Any, Any], Any],
+    seeds: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: saved(rows, "steps"),
 ) -> DataFrame:
     """Replace ``value`` by ``function(previous result, value)``. A key's first row keeps its value.
 
-    ``seeds`` holds each key's earlier result in ``value``.
+    ``seeds`` holds each key's earlier result in ``value``. ``keep`` holds on to rows that are read twice.
     """
 
     def steps(part: DataFrame) -> DataFrame:
         return _reduce(function, value, part, slices.groups, slices.order)
 
-    def exits(part: DataFrame) -> DataFrame:
-        return Latest(value).summarise(steps(part), slices.groups, slices.order)
+    def last(stepped: DataFrame) -> DataFrame:
+        return Latest(value).summarise(stepped, slices.groups, slices.order)
 
     sliced = slices.assign(stacked(rows.select(*slices.keys, *slices.order, value), seeds))
-    entries = handover.by_guessing(sliced, slices, exits) if slices.cuts else None
-    if slices.cuts and entries is None:
-        entries = handover.in_turns(sliced, slices, exits)
-    return steps(stacked(sliced, entries)).where(F.isnotnull(slices.order[0])).drop(SLICE)
+    whole, cut = steps(sliced.where(~slices.is_cut)), None
+    if slices.cuts:
+        hot = sliced.where(slices.is_cut)
+        cut = handover.by_guessing(hot, slices, steps, last, keep)
+        if cut is None:
+            cut = steps(stacked(hot, handover.in_turns(hot, slices, lambda part: last(steps(part)))))
+    return stacked(whole, cut).where(F.isnotnull(slices.order[0])).drop(SLICE)
 
 
 def _result_type(aggregate: Aggregate) -> T.ArrayType:

@@ -1,4 +1,4 @@
-"""Counts and means over a frame of each row's neighbours (OVER windows), safe for hot keys.
+"""Aggregates over a frame of each row's neighbours (OVER windows), safe for hot keys.
 
 Rows are ordered by ``slices.order``. For the frames measured in time, its first column is the time.
 Counts count rows; means take the finite values only and are null when there is none.
@@ -6,9 +6,9 @@ Counts count rows; means take the finite values only and are null when there is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import SUMMANDS, finite_or_null, mean_of, summands
@@ -67,22 +67,60 @@ def without_context(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(CONTEXT)).drop(CONTEXT, SLICE)
 
 
-def register_sliced_view(rows: DataFrame, slices: Slices, name: str, preceding: int) -> None:
-    """Offer ``with_context`` to SQL, as a view with the extra columns ``slice`` and ``is_context``.
+def over_rows(
+    rows: DataFrame,
+    slices: Slices,
+    preceding: int,
+    measures: Mapping[str, Column | str],
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``measures``, aggregates as columns or SQL, over each row and up to ``preceding`` rows before it.
 
-    A statement adds ``slice`` to its PARTITION BY, and afterwards keeps the rows that aren't context.
+    The frame and the context that slices get come from the one number, so they always agree.
+    Functions that bring a frame of their own, such as ``lag`` or ``rank``, are refused by Spark.
     """
-    laid_out = with_context(rows, slices, preceding)
-    laid_out.withColumnsRenamed({SLICE: "slice", CONTEXT: "is_context"}).createOrReplaceTempView(name)
+    frame = slices.window.rowsBetween(-preceding, Window.currentRow)
+    return without_context(with_context(rows, slices, preceding, history).withColumns(_over(measures, frame)))
 
 
-def moving_mean_by_rows(
-    rows: DataFrame, slices: Slices, value: str, preceding: int, history: DataFrame | None = None
+def over_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    preceding: int,
+    measures: Mapping[str, Column | str],
+    history: DataFrame | None = None,
 ) -> DataFrame:
+    """Add ``measures`` over the key's rows from ``preceding`` time units back to the row's time, both included.
+
+    Keys are cut into blocks of time, and a block gets copies of the rows just before it. Any
+    aggregate will do, but it sees every row of a frame; ``moving_mean_by_time`` doesn't need to.
+    """
+    earlier = None if history is None else history.withColumn(CONTEXT, F.lit(True))
+    home, blocks = _blocks_sql(time, preceding)
+    in_blocks = stacked(rows.withColumn(CONTEXT, F.lit(False)), earlier).selectExpr("*", f"explode({blocks}) AS _block")
+    frame = Window.partitionBy(*keys, "_block").orderBy(time).rangeBetween(-preceding, 0)
+    return without_context(in_blocks.withColumns(_over(measures, frame)).where(f"_block = {home}").drop("_block"))
+
+
+def _over(measures: Mapping[str, Column | str], frame: WindowSpec) -> dict[str, Column]:
+    return {name: (F.expr(call) if isinstance(call, str) else call).over(frame) for name, call in measures.items()}
+
+
+def _blocks_sql(time: str, preceding: int) -> tuple[str, str]:
+    """A row's own block of time, and the blocks whose frames can reach the row."""
+    size = _BLOCK_IN_FRAMES * (preceding + 1)
+    home, furthest = window_end_sql(quoted(time), size), window_end_sql(f"({quoted(time)} + {preceding:d})", size)
+    return home, f"array_distinct(array({home}, {furthest}))"
+
+
+def count_and_mean(value: str) -> dict[str, Column]:
+    return {"cnt": F.count("*"), "mean": F.avg(finite_or_null(value))}
+
+
+def moving_mean_by_rows(rows: DataFrame, slices: Slices, value: str, preceding: int) -> DataFrame:
     """Add ``cnt`` and ``mean`` over each row and up to ``preceding`` rows before it."""
-    frame = slices.window.rowsBetween(-preceding, Window.currentRow)
-    measures = {"cnt": F.count("*").over(frame), "mean": F.avg(finite_or_null(value)).over(frame)}
-    return without_context(with_context(rows, slices, preceding, history).withColumns(measures))
+    return over_rows(rows, slices, preceding, count_and_mean(value))
 
 
 def cumulative_mean(rows: DataFrame, slices: Slices, value: str, seeds: DataFrame | None = None) -> DataFrame:
@@ -149,9 +187,8 @@ def _framed_in_blocks(tallies: DataFrame, slices: Slices, preceding: int) -> Dat
     per_time = sliced.groupBy(*keys, time).agg(
         *[F.sum(name).alias(name) for name in TALLY.columns], F.expr(f"sequence(min({SLICE}), max({SLICE})) AS _slices")
     )
-    size = _BLOCK_IN_FRAMES * (preceding + 1)
-    home, furthest = window_end_sql(quoted(time), size), window_end_sql(f"({quoted(time)} + {preceding:d})", size)
-    in_blocks = per_time.selectExpr("*", f"explode(array_distinct(array({home}, {furthest}))) AS _block")
+    home, blocks = _blocks_sql(time, preceding)
+    in_blocks = per_time.selectExpr("*", f"explode({blocks}) AS _block")
     framed = _framed(in_blocks, [*keys, "_block"], time, preceding).where(f"_block = {home}")
     answers = framed.select(*keys, time, *TALLY.columns, F.explode("_slices").alias(SLICE))
     return join_on(sliced.where(f"NOT {CONTEXT}").drop(*TALLY.columns), answers, [*slices.groups, time])

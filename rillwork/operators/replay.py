@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillwork.operators.scans import Scanner, Walk, final, running, sums
 from rillwork.plans.joins import join_on
+from rillwork.plans.search import array_sql
 from rillwork.plans.slices import Slices
 
 
@@ -66,6 +67,13 @@ def as_of(intervals: DataFrame, seq: int) -> DataFrame:
     return intervals.where(live).drop("from_seq", "to_seq")
 
 
+def as_of_each(intervals: DataFrame, points: Sequence[int]) -> DataFrame:
+    """For each distinct point, as ``as_of_seq``, the intervals that were live just after it; in one pass."""
+    listed = array_sql(sorted(set(points)), "bigint")
+    within = f"filter({listed}, point -> from_seq <= point AND (to_seq IS NULL OR to_seq > point))"
+    return intervals.selectExpr(f"explode({within}) AS as_of_seq", "*")
+
+
 def soundness(effects: DataFrame, slices: Slices) -> DataFrame:
     """Per key of ``slices``, whether the changes (``with_effects``) could come from a keyed table.
 

@@ -7,7 +7,7 @@ held at a time. A row with a pickled ``STATE`` stands for earlier rows, and prec
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import TYPE_CHECKING, Any, NamedTuple
 
@@ -33,6 +33,18 @@ class Run(NamedTuple):
     end: int
 
 
+class Steps(NamedTuple):
+    """What an aggregate's ``running`` form returns for consecutive rows.
+
+    ``results`` has one array per result column, with an entry for each row; for a table aggregate,
+    a matrix with a row for each. ``silent`` marks rows that count but are not to be seen as a change.
+    """
+
+    state: Any
+    results: Sequence[np.ndarray]
+    silent: np.ndarray | bool = False
+
+
 def pickled(state: Any) -> bytes:
     """Plain values take the fast way; instances of classes that workers can't import take the other."""
     try:
@@ -112,20 +124,45 @@ def final_states(aggregate: Aggregate, columns: list[str], groups: list[str], ba
         yield closed(open_key, [pickled(held[0])])
 
 
+def _listed_steps(steps: list[Steps], of_type: pa.ListType) -> pa.Array:
+    """For every row of ``steps``, its result rows as a list; null for a silent row."""
+    columns = [np.concatenate(parts) for parts in zip(*(step.results for step in steps))]
+    fields = list(of_type.value_type)
+    typed = [pa.array(column.ravel()).cast(field.type) for column, field in zip(columns, fields)]
+    rows = pa.StructArray.from_arrays(typed, fields=fields)
+    silent = np.concatenate([np.broadcast_to(step.silent, len(step.results[0])) for step in steps])
+    offsets = np.arange(len(silent) + 1, dtype=np.int32) * (len(rows) // len(silent))
+    return pa.ListArray.from_arrays(offsets, rows, type=of_type, mask=pa.array(silent))
+
+
 def result_steps(
     aggregate: Aggregate, columns: list[str], groups: list[str], kept: list[str], of_type: pa.DataType, batches: Batches
 ) -> Batches:
-    """The ``kept`` columns of every real row, with the aggregate's ``results`` just after it."""
+    """The ``kept`` columns of every real row, with the aggregate's ``results`` just after it.
+
+    The last row of each run also has the ``STATE`` after it.
+    """
     state = None
     for batch, runs in _with_runs(batches, groups):
         unpacked, results = _Unpacked(batch, columns), []
+        states = [None] * unpacked.rows.num_rows
         for run in runs:
             if run.opens:
                 (state,) = unpacked.states_of(run) or [aggregate.empty()]
-            for place in unpacked.places_of(run):
-                state = aggregate.add(state, *unpacked.values(place, place + 1))
-                results.append(aggregate.rows(state))
-        yield unpacked.rows.select(kept).append_column(RESULTS, pa.array(results, of_type))
+            if not (places := unpacked.places_of(run)):
+                continue
+            if aggregate.running:
+                results.append(aggregate.running(state, *unpacked.values(places.start, places.stop)))
+                state = results[-1].state
+            else:
+                for place in places:
+                    state = aggregate.add(state, *unpacked.values(place, place + 1))
+                    results.append(aggregate.rows(state))
+            states[places[-1]] = pickled(state)
+        if results:
+            listed = _listed_steps(results, of_type) if aggregate.running else pa.array(results, of_type)
+            rows = unpacked.rows.select(kept).append_column(RESULTS, listed)
+            yield rows.append_column(STATE, pa.array(states, pa.binary()))
 
 
 def reduce_steps(function: Callable, value: str, groups: list[str], batches: Batches) -> Batches:

@@ -152,9 +152,24 @@ def running(rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None
     number, so a further step over ``slices.window`` needs no shuffle.
     """
     sliced = slices.assign(stacked(rows, seeds))
-    scanned = scan.accumulate(stacked(sliced, slice_seeds(sliced, slices, scan)), slices.window)
+    return _scanned(stacked(sliced, slice_seeds(sliced, slices, scan)), slices, scan)
+
+
+def _scanned(seeded: DataFrame, slices: Slices, scan: Scan) -> DataFrame:
     previous = {f"previous_{name}": F.lag(name).over(slices.window) for name in scan.columns}
-    return scanned.withColumns(previous).where(F.isnotnull(slices.order[0]))
+    return scan.accumulate(seeded, slices.window).withColumns(previous).where(F.isnotnull(slices.order[0]))
+
+
+def running_and_final(
+    rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """``running`` and ``final``, both from one summary per slice, which ``keep`` holds on to."""
+    if not slices.cuts:
+        return running(rows, slices, scan, seeds), final(rows, slices, scan, seeds)
+    sliced = slices.assign(stacked(rows, seeds))
+    summaries = keep(scan.summarise(sliced, slices.groups, slices.order))
+    entering = hand_on(scan.accumulate(summaries.where(slices.is_cut), slices.across), slices)
+    return _scanned(stacked(sliced, entering), slices, scan), scan.summarise(summaries, slices.keys, [SLICE])
 
 
 def final(rows: DataFrame, slices: Slices, scan: Scan, seeds: DataFrame | None = None) -> DataFrame:
@@ -175,5 +190,5 @@ class Scanner:
         return running(rows, slices, scan)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Note that ``rows`` will feed another scan."""
+        """Note that ``rows`` will be read several times."""
         return rows

@@ -50,7 +50,7 @@ def word_occurrences(lines: DataFrame) -> DataFrame:
 
 def running_word_counts(lines: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """For every word occurrence, how often that word has occurred up to it in ``line_id`` order."""
-    occurrences = word_occurrences(lines)
+    occurrences = scanner.keep(word_occurrences(lines))
     slices = Slices.plan(occurrences, ["word"], ["line_id", "pos"])
     ones = occurrences.withColumn("cnt", F.lit(1).cast("bigint"))
     return scanner.running(ones, slices, sums("cnt")).select("line_id", "pos", "word", "cnt")

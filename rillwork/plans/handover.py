@@ -1,14 +1,14 @@
 """The state with which each slice of a hot key starts, for functions whose states can't be merged.
 
-Both ways take ``exits``, which folds sliced rows into one row per key and slice. Given back with
-the next slice's number, that row has to act as a seed: the fold continues from it.
+Both ways fold sliced rows into one row per key and slice, its exit. Given back with the next
+slice's number, that row has to act as a seed: the fold continues from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.plans.joins import stacked
@@ -19,7 +19,9 @@ from rillwork.sinks.tables import BATCH, Table, Version
 
 Exits = Callable[[DataFrame], DataFrame]
 
-_MOST_GUESSES = 3
+_MOST_GUESSES = 2
+# Spark prunes a ranking before the shuffle up to this many rows.
+_TAIL_ROWS = 1000
 
 
 def _all_but_last(sliced: DataFrame, slices: Slices) -> DataFrame:
@@ -30,18 +32,21 @@ def _entering_next(exits: DataFrame, slices: Slices) -> DataFrame:
     return exits.withColumn(SLICE, F.col(SLICE) + 1).where(F.col(SLICE) <= slices.last)
 
 
-def by_guessing(sliced: DataFrame, slices: Slices, exits: Exits) -> DataFrame | None:
-    """Fold all slices side by side a few times; None if that doesn't settle their states.
+def by_guessing(hot: DataFrame, slices: Slices, steps: Exits, last: Exits, keep: Exits) -> DataFrame | None:
+    """The ``steps`` of all slices, folded side by side from guessed states; None if guessing doesn't settle.
 
-    Each pass starts a slice from where the slice before ended in the last pass. The first slice
-    always starts right, so states that a pass reproduces are exactly the true ones. A function that
-    forgets its past within one slice gets there in two passes.
+    The first guess folds only the tail of the slice before. A key's first slice always starts right,
+    so if every slice's ``last`` step is what the next one started from, all steps are exact. A function
+    that forgets its past within a tail needs one pass; otherwise that pass gives the next guess.
     """
-    hot, entries = _all_but_last(sliced, slices), None
-    for passes in range(1, _MOST_GUESSES + 1):
-        found = saved(_entering_next(exits(stacked(hot, entries)), slices), "entries")
-        if passes >= slices.most_per_key - 1 or (entries is not None and found.exceptAll(entries).isEmpty()):
-            return found
+    newest = F.row_number().over(Window.partitionBy(*slices.groups).orderBy(*map(F.desc, slices.order)))
+    tails = _all_but_last(hot, slices).withColumn("_age", newest).where(f"_age <= {_TAIL_ROWS}").drop("_age")
+    entries = keep(_entering_next(last(steps(tails)), slices))
+    for _ in range(_MOST_GUESSES):
+        stepped = keep(steps(stacked(hot, entries)))
+        found = keep(_entering_next(last(stepped), slices))
+        if found.exceptAll(entries).isEmpty():
+            return stepped
         entries = found
     return None
 

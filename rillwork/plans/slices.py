@@ -73,11 +73,13 @@ class Slices:
         order: Sequence[str],
         row_count: int | None = None,
         min_rows: int = 0,
+        max_rows: float = math.inf,
     ) -> Slices:
         """Sample ``rows`` and choose the cuts. ``order`` names integer columns without nulls.
 
         ``row_count`` saves a counting pass. A close upper bound will do, such as the size of the
         unfiltered table, which Parquet tells without reading it. ``min_rows`` asks for larger slices.
+        ``max_rows`` caps them, as long as 65,536 slices of that size hold all rows.
         """
         for name in order:
             if not isinstance(rows.schema[name].dataType, T.IntegralType):
@@ -86,6 +88,7 @@ class Slices:
         row_count = rows.count() if row_count is None else row_count
         most_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES)
         slice_rows = max(min_rows, min_slice_rows(spark), math.ceil(row_count / most_slices))
+        slice_rows = min(slice_rows, max(max_rows, math.ceil(row_count / _MOST_SLICES)))
         if row_count <= slice_rows:
             return cls(tuple(keys), tuple(order))
 

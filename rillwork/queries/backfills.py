@@ -13,7 +13,6 @@ from rillwork.operators.scans import running, sums
 from rillwork.operators.tumbling import tumble
 from rillwork.operators.watermarks import is_late, with_watermark
 from rillwork.operators.words import piece_counts, running_word_counts
-from rillwork.plans.parallelism import spread_small
 from rillwork.plans.slices import Slices
 from rillwork.queries.inputs import (
     PARSED_SQL,
@@ -40,7 +39,7 @@ def _in_arrival_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sl
 
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file word count, empty word included, applied to every line of the documents."""
-    documents = spread_small(read_parquet(spark, table_path(data_dir, "documents"), "text STRING"))
+    documents = read_parquet(spark, table_path(data_dir, "documents"), "text STRING")
     return piece_counts(documents.select(F.explode(F.split("text", "\n")).alias("line")))
 
 

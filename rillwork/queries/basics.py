@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rillwork.functions.printing import change_line, row_line
 from rillwork.functions.text import pieces, scaled_hash, utf16_length
 from rillwork.functions.times import is_plausible
-from rillwork.jobs.readings import run_sql
 from rillwork.jobs.sensor_streams import EXPORT_SCHEMA
+from rillwork.jobs.statements import run_sql
 from rillwork.operators.changelog import max_changelog
 from rillwork.operators.parsing import check_lines, parse_lines
 from rillwork.operators.readings import identified, with_event_time

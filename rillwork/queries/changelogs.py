@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.jobs import changelogs as jobs
 from rillwork.queries.inputs import run_on, table_path
+from rillwork.session import scratch_path
+from rillwork.sources.tables import read_parquet
 
 # Each change with the copies of its row that are live after it, and by how many it changed them.
 _EFFECTS_SQL = """(
@@ -60,6 +62,21 @@ ROW_HISTORY_SQL = f"""
         ON i.id IS NOT DISTINCT FROM d.id AND i.temperature IS NOT DISTINCT FROM d.temperature AND i.place = d.place"""
 
 
+def rows_at_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live rows at the end of each quarter of the changelog's range of ``seq``, from its stored history."""
+    source, history = table_path(data_dir, "temp_changes"), scratch_path(spark, "history")
+    low, high = read_parquet(spark, source).selectExpr("min(seq)", "max(seq)").first()
+    jobs.write_history(spark, source, history)
+    return jobs.read_history(spark, history, [] if low is None else [low + k * (high - low) // 4 for k in range(1, 5)])
+
+
+ROWS_AT_QUARTERS_SQL = f"""
+    SELECT as_of_seq, history.* FROM ({ROW_HISTORY_SQL}) history JOIN (
+        SELECT DISTINCT (low + k * (high::HUGEINT - low) // 4)::BIGINT AS as_of_seq
+        FROM (SELECT min(seq) AS low, max(seq) AS high FROM temp_changes), range(1, 5) quarters(k))
+    ON from_seq <= as_of_seq AND coalesce(to_seq > as_of_seq, true)"""
+
+
 def soundness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id, whether every delete matched and at most one row was ever live."""
     return run_on(jobs.audit, spark, data_dir, "temp_changes")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import TEN_MINUTES, event_time
 from rillwork.jobs import windows as jobs
+from rillwork.jobs.statements import query_frames
 from rillwork.operators import frames
 from rillwork.operators.outliers import spikes
 from rillwork.operators.readings import measured, timed
@@ -14,17 +15,15 @@ from rillwork.operators.tumbling import silences
 from rillwork.plans.slices import Slices
 from rillwork.queries.inputs import (
     FINITE_SQL,
+    ON_TIME_SQL,
     TIMED_AND_MEASURED_SQL,
     TIMED_PARSED_SQL,
     TIMED_SQL,
-    marked_sql,
     parsed_once,
     run_on,
     stored_readings,
 )
 
-_ON_TIME_SQL = f"(SELECT * FROM {marked_sql(TIMED_SQL, 'seq')} WHERE watermark_s IS NULL OR epoch_s >= watermark_s)"
-
 
 def _means_sql(rows: str, frame: str, arrival: str = "seq") -> str:
     return f"""
@@ -55,18 +54,13 @@ def three_row_means(spark: SparkSession, data_dir: str, preceding: int = 2) -> D
 THREE_ROW_MEANS_SQL = _means_sql(TIMED_SQL, "epoch_s, seq ROWS 2 PRECEDING")
 
 
-def named_window_means(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
-    """The same, with the frame written as a named SQL window over a view that keeps hot keys spread."""
-    frames.register_sliced_view(*_in_event_time(stored_readings(spark, data_dir)), "sliced_readings", preceding)
-    return spark.sql(
-        f"""SELECT seq, id, ts, cnt, avg_temp FROM (
-            SELECT seq, id, timestamp_seconds(epoch_s) AS ts, is_context, count(*) OVER w AS cnt,
-                avg(CASE WHEN abs(temperature) < double('inf') THEN temperature END) OVER w AS avg_temp
-            FROM sliced_readings
-            WINDOW w AS (PARTITION BY id, slice ORDER BY epoch_s, seq
-                ROWS BETWEEN {int(preceding)} PRECEDING AND CURRENT ROW))
-        WHERE NOT is_context"""
-    )
+def named_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, asked as an SQL statement with a named window."""
+    statement = """
+        SELECT seq, id, ts, count(*) OVER w AS cnt,
+            avg(CASE WHEN abs(temperature) < double('inf') THEN temperature END) OVER w AS avg_temp
+        FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+    return query_frames(stored_readings(spark, data_dir), statement)
 
 
 NAMED_WINDOW_MEANS_SQL = THREE_ROW_MEANS_SQL
@@ -135,7 +129,7 @@ def streamed_three_row_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on(jobs.stream_mean_by_rows, spark, data_dir, "sensor_readings", end_of_input=True)
 
 
-STREAMED_THREE_ROW_MEANS_SQL = _means_sql(_ON_TIME_SQL, "epoch_s, seq ROWS 2 PRECEDING")
+STREAMED_THREE_ROW_MEANS_SQL = _means_sql(ON_TIME_SQL, "epoch_s, seq ROWS 2 PRECEDING")
 
 
 def streamed_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +137,7 @@ def streamed_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on(jobs.stream_mean_by_time, spark, data_dir, "sensor_readings", end_of_input=True)
 
 
-STREAMED_MINUTE_MEANS_SQL = _means_sql(_ON_TIME_SQL, "epoch_s RANGE 60 PRECEDING")
+STREAMED_MINUTE_MEANS_SQL = _means_sql(ON_TIME_SQL, "epoch_s RANGE 60 PRECEDING")
 
 
 def streamed_cumulative_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +149,7 @@ STREAMED_CUMULATIVE_MEANS_SQL = f"""
     SELECT seq, id, to_timestamp(epoch_s) AS ts, count(*) OVER by_rows AS rows_cnt,
         avg({FINITE_SQL}) OVER by_rows AS rows_avg,
         count(*) OVER by_time AS range_cnt, avg({FINITE_SQL}) OVER by_time AS range_avg
-    FROM {_ON_TIME_SQL}
+    FROM {ON_TIME_SQL}
     WINDOW by_rows AS (PARTITION BY id ORDER BY epoch_s, seq), by_time AS (PARTITION BY id ORDER BY epoch_s)"""
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rillwork.operators.parsing import parse_lines
 from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
-from rillwork.plans.parallelism import spread_small
 from rillwork.session import scratch_path
 from rillwork.sources.tables import LINES, READINGS, SENT_LINES, read_parquet
 
@@ -35,11 +34,11 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small(read_parquet(spark, table_path(data_dir, "text_lines"), SENT_LINES))
+    return read_parquet(spark, table_path(data_dir, "text_lines"), SENT_LINES)
 
 
 def stored_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small(read_parquet(spark, table_path(data_dir, "sensor_lines"), LINES))
+    return read_parquet(spark, table_path(data_dir, "sensor_lines"), LINES)
 
 
 def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +85,9 @@ def marked_sql(rows: str, arrival: str) -> str:
         FROM {rows})"""
 
 
+ON_TIME_SQL = f"(SELECT * FROM {marked_sql(TIMED_SQL, 'seq')} WHERE watermark_s IS NULL OR epoch_s >= watermark_s)"
+
+
 def window_end_sql(size_s: int) -> str:
     return f"((epoch_s // {size_s} + 1) * {size_s})"
 

@@ -21,8 +21,10 @@ from rillwork.session import scratch_path
 
 
 def rewritten_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings, after a round trip through a CSV table."""
-    return run_on(loads.export_csv, spark, data_dir, "sensor_readings", if_exists="replace")
+    """All readings, as read back from a CSV table in which they replaced an earlier export."""
+    source, target = table_path(data_dir, "sensor_readings"), scratch_path(spark, "exported")
+    loads.export_csv(spark, source, target)
+    return loads.export_csv(spark, source, target, if_exists="replace")
 
 
 REWRITTEN_CSV_SQL = "SELECT seq, id, epoch_s, temperature FROM sensor_readings"
@@ -110,18 +112,3 @@ ID_TOKENS_SQL = f"""
         SELECT token, count(*) AS occurrences, count(DISTINCT id) AS sensors, max({FINITE_SQL}) AS max_temp
         FROM (SELECT id, temperature, unnest(string_split(id, '_')) AS token FROM sensor_readings)
         WHERE token <> '' GROUP BY token)"""
-
-
-def sql_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changelog of an SQL statement on the stream: the count and maximum of sensors with several readings."""
-    statement = """
-        SELECT id, count(*) AS readings, max(temperature) AS max_temp
-        FROM readings WHERE id IS NOT NULL AND NOT isnan(temperature) AND temperature IS NOT NULL
-        GROUP BY id HAVING count(*) > 1"""
-    changes = run_on(jobs.run_sql, spark, data_dir, "sensor_readings", statement=statement)
-    return changes.select("batch", "step", "is_add", "id", "readings", "max_temp")
-
-
-SQL_CHANGES_SQL = """
-    SELECT 0::BIGINT AS batch, 2 AS step, true AS is_add, id, count(*) AS readings, max(temperature) AS max_temp
-    FROM sensor_readings WHERE id IS NOT NULL AND NOT isnan(temperature) GROUP BY id HAVING count(*) > 1"""

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.catalog import register_scaled_hash, register_split
-from rillwork.jobs.readings import keep_aggregate, track_aggregate
+from rillwork.jobs.readings import keep_aggregate, track_aggregate, track_aggregates
 from rillwork.jobs.sensor_streams import hash_ids
 from rillwork.operators import aggregates
+from rillwork.operators.changelog import MEAN_TOLERANCE
 from rillwork.operators.lateral import join_lateral, join_pieces
 from rillwork.operators.readings import with_event_time
 from rillwork.queries.inputs import (
@@ -104,3 +105,27 @@ def own_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWN_TABLE_AGGREGATE_SQL = f"SELECT * FROM {top_two_changes_sql(MEASURED_SQL, 'seq')}"
+
+
+def own_aggregate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading-by-reading changelogs of two user's aggregates: a mean that can merge, and a rise that can't."""
+    both = {"mean": aggregates.mean("value", MEAN_TOLERANCE), "rise": aggregates.longest_rise_length("value")}
+    return run_on(track_aggregates, spark, data_dir, "sensor_readings", aggregates=both)
+
+
+OWN_AGGREGATE_CHANGES_SQL = f"""
+    WITH steps AS (
+        SELECT seq, id, temperature, avg(temperature) OVER w AS mean, row_number() OVER w AS place,
+            temperature > lag(temperature) OVER w AS rises
+        FROM {MEASURED_SQL} WINDOW w AS (PARTITION BY id ORDER BY seq)),
+    lengths AS (
+        SELECT *, lag(mean) OVER w AS mean_before, place + 1 - max(if(rises, 0, place)) OVER w AS length
+        FROM steps WINDOW w AS (PARTITION BY id ORDER BY seq)),
+    shown AS (
+        SELECT 'mean' AS agg_name, seq, id, mean AS value FROM lengths
+        WHERE coalesce(abs(temperature - mean_before) > {MEAN_TOLERANCE}, true)
+        UNION ALL SELECT 'rise', seq, id, length FROM lengths QUALIFY length > coalesce(
+            max(length) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)),
+    paired AS (SELECT *, lag(value) OVER (PARTITION BY agg_name, id ORDER BY seq) AS old FROM shown)
+    SELECT agg_name, seq, 1 AS step, false AS is_add, id, old AS value FROM paired WHERE old IS NOT NULL
+    UNION ALL SELECT agg_name, seq, 1 + (old IS NOT NULL)::INT, true, id, value FROM paired"""

@@ -8,7 +8,6 @@ from rillwork.functions.catalog import register_split
 from rillwork.jobs import words as jobs
 from rillwork.operators.lateral import join_lateral
 from rillwork.operators.words import document_word_counts, top_words
-from rillwork.plans.parallelism import spread_small
 from rillwork.queries.inputs import pieces_sql, run_on, split_rows_sql, stored_text_lines, table_path, words_sql
 from rillwork.sources.tables import read_parquet
 
@@ -74,7 +73,7 @@ SENDER_TOP_WORDS_SQL = f"""
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's occurrences in the documents, and how many documents hold it."""
-    return document_word_counts(spread_small(read_parquet(spark, table_path(data_dir, "documents"), "text STRING")))
+    return document_word_counts(read_parquet(spark, table_path(data_dir, "documents"), "text STRING"))
 
 
 DOCUMENTS_WORD_COUNT_SQL = r"""

@@ -71,14 +71,14 @@ def is_numbered(lines: DataFrame) -> bool:
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     """Lines as ``(line_id, file_name, line)``, numbered from ``after + 1`` unless they have ids.
 
-    Lines are numbered within their block, which is at most one task's input. Only the sizes of the
-    blocks, one row for each entry of Spark's own file listing, are added up in a single pass.
+    A block is read by one task, so its lines have consecutive row ids. A first pass finds each
+    block's size and first row id. That table has one row for each split in Spark's own file listing,
+    which the driver holds anyway, and is broadcast. The lines themselves are never shuffled.
     """
     if is_numbered(lines):
         return lines
-    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_size"))
-    start = F.sum("_size").over(so_far(Window.orderBy(*_BLOCK))) - F.col("_size") + after
-    starts = blocks.select(*_BLOCK, start.alias("_start"))
-    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_read"))
-    placed = lines.withColumn("_read", F.monotonically_increasing_id()).withColumn("_place", place)
-    return placed.join(starts, list(_BLOCK)).selectExpr("_start + _place AS line_id", "file_name", "line")
+    read = lines.withColumn("_read", F.monotonically_increasing_id())
+    blocks = read.groupBy(*_BLOCK).agg(F.count("*").alias("_size"), F.min("_read").alias("_first"))
+    before = F.sum("_size").over(so_far(Window.orderBy(*_BLOCK))) - F.col("_size") + after
+    shifts = blocks.select(*_BLOCK, (before + 1 - F.col("_first")).alias("_shift"))
+    return read.join(F.broadcast(shifts), list(_BLOCK)).selectExpr("_read + _shift AS line_id", "file_name", "line")

@@ -7,22 +7,30 @@ by all keys, so a key that falls silent is released as soon as any other moves i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import event_time, window_end_s
 from rillwork.operators import frames
+from rillwork.operators.scans import Totals, sums
 from rillwork.operators.watermarks import Arrivals, distinct_times
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
 from rillwork.streaming.keyed import seeds_for
-from rillwork.streaming.runner import MicroBatch
+from rillwork.streaming.runner import MicroBatch, StreamJob
 
 _BEFORE_ALL_TIME = -(2**62)
 _AFTER_ALL_TIME = 2**62
+_COUNT = sums("cnt")
+
+Shape = Callable[[DataFrame], DataFrame]
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -36,7 +44,6 @@ class Progress:
     arrival: str
     watermark_s: int
     arrivals: Arrivals | None = None
-    row_count: int = 0
 
     @classmethod
     def advance(
@@ -49,33 +56,66 @@ class Progress:
         batch.marks["latest_s"] = latest_s
         watermark_s = _BEFORE_ALL_TIME if latest_s is None else latest_s - delay_s
         arrivals = Arrivals(rows, arrival, delay_s, before, found["times"], batch.keep)
-        return cls(batch, arrival, watermark_s, arrivals, found["rows"])
+        return cls(batch, arrival, watermark_s, arrivals)
 
     @classmethod
     def end(cls, batch: MicroBatch, arrival: str) -> Progress:
         """The end of the input, which closes everything."""
         return cls(batch, arrival, _AFTER_ALL_TIME)
 
-    def closed_windows(self, keys: Sequence[str], size_s: int) -> DataFrame:
-        """``(keys, window_end, cnt)`` for the tumbling windows that close now."""
+    def closed_windows(
+        self, keys: Sequence[str], size_s: int, parts: Mapping[str, Column] | None = None, totals: Totals = _COUNT
+    ) -> DataFrame:
+        """``(keys, window_end, totals...)`` for the tumbling windows that close now; by default their ``cnt``.
+
+        ``parts`` is what a row adds to the columns of ``totals``. Only those of open windows are remembered.
+        """
         state = self.batch.job.state(f"windows-{size_s}")
-        counts = self.batch.stored(state)
+        windows = self.batch.stored(state)
         if self.arrivals:
-            own = [window_end_s("epoch_s", size_s).alias("end_s"), F.expr("1L AS cnt")]
-            tallies = stacked(self.arrivals.in_open_windows(size_s).select(*keys, *own), counts)
-            counts = tallies.groupBy(*keys, "end_s").agg(F.sum("cnt").alias("cnt"))
-            self.batch.replace(state, counts.where(f"end_s > {self.watermark_s}"))
-        closed = counts.where(f"end_s <= {self.watermark_s}")
-        return closed.select(*keys, event_time("end_s").alias("window_end"), "cnt")
-
-    def moving_mean_by_rows(self, keys: Sequence[str], value: str, preceding: int) -> DataFrame:
-        """The released rows with ``cnt`` and ``mean``. Each key's last few rows are remembered."""
-        rows, slices = self._released(keys)
+            own = {"end_s": window_end_s("epoch_s", size_s), **(parts or {"cnt": F.expr("1L")})}
+            tallies = self.arrivals.in_open_windows(size_s).withColumns(own).select(*keys, *own)
+            windows = self.batch.keep(totals.summarise(stacked(tallies, windows), [*keys, "end_s"], ()))
+            self.batch.replace(state, windows.where(f"end_s > {self.watermark_s}"))
+        closed = windows.where(f"end_s <= {self.watermark_s}")
+        return closed.select(*keys, event_time("end_s").alias("window_end"), *totals.columns)
+
+    def rows_of_closed_windows(self, size_s: int) -> DataFrame:
+        """The rows of the tumbling windows that close now, for any aggregate. Those of open ones are remembered."""
+        state, is_open = self.batch.job.state("open-rows"), window_end_s("epoch_s", size_s) > self.watermark_s
+        rows = self.batch.stored(state)
+        if self.arrivals:
+            rows = self.batch.keep(stacked(self.arrivals.in_open_windows(size_s), rows))
+            self.batch.replace(state, rows.where(is_open))
+        return rows.where(~is_open)
+
+    def over_rows(
+        self, keys: Sequence[str], preceding: int, measures: Mapping[str, Column], shape: Shape = _as_they_are
+    ) -> DataFrame:
+        """The released rows with ``measures`` over a frame of rows. Each key's last few rows are remembered.
+
+        ``shape`` filters the on-time rows and adds columns, such as the keys, before they enter a frame.
+        """
+        rows, slices = self._released(keys, shape)
         state = self.batch.job.keyed_state("last-rows", keys)
         history = seeds_for(self.batch, state, rows)
         if self.arrivals and preceding:
             self.batch.upsert(state, frames.newest_rows(stacked(rows, history), keys, slices.order, preceding))
-        return frames.moving_mean_by_rows(rows, slices, value, preceding, history)
+        return frames.over_rows(rows, slices, preceding, measures, history)
+
+    def over_time(
+        self, keys: Sequence[str], preceding_s: int, measures: Mapping[str, Column], shape: Shape = _as_they_are
+    ) -> DataFrame:
+        """The same over a frame of seconds. Only rows still within reach are remembered."""
+        rows, state = self._on_time(shape).where(self._is_released), self.batch.job.state("recent-rows")
+        history = self.batch.stored(state)
+        if self.arrivals:
+            self.batch.replace(state, stacked(rows, history).where(f"epoch_s >= {self.watermark_s - preceding_s}"))
+        return frames.over_time(rows, keys, "epoch_s", preceding_s, measures, history)
+
+    def moving_mean_by_rows(self, keys: Sequence[str], value: str, preceding: int) -> DataFrame:
+        """The released rows with ``cnt`` and ``mean``."""
+        return self.over_rows(keys, preceding, frames.count_and_mean(value))
 
     def moving_mean_by_time(self, keys: Sequence[str], value: str, preceding_s: int) -> DataFrame:
         """The released rows with ``cnt`` and ``mean``. Only tallies still within reach are remembered."""
@@ -96,13 +136,36 @@ class Progress:
             self.batch.upsert(state, frames.TALLY.summarise(stacked(frames.tallied(rows, value), seeds), keys, ()))
         return frames.cumulative_mean(rows, slices, value, seeds)
 
-    def _released(self, keys: Sequence[str]) -> tuple[DataFrame, Slices]:
-        """The on-time rows that no later arrival can precede or tie with, and how to slice them."""
+    @property
+    def _is_released(self) -> str:
+        """Holds for the on-time rows that no later arrival can precede or tie with."""
+        return f"epoch_s < {self.watermark_s}"
+
+    def _on_time(self, shape: Shape) -> DataFrame:
+        """The rows that were waiting and the new on-time ones, computed once for the state and the output."""
         state = self.batch.job.state("waiting")
-        rows = candidates = self.batch.stored(state)
-        row_count = self.row_count + (0 if rows is None else rows.count())
+        rows = self.batch.stored(state)
         if self.arrivals:
-            rows, candidates = stacked(self.arrivals.on_time, rows), stacked(self.arrivals.rows, rows)
-            self.batch.replace(state, rows.where(f"epoch_s >= {self.watermark_s}"))
-        slices = Slices.plan(candidates, keys, ["epoch_s", self.arrival], row_count)
-        return rows.where(f"epoch_s < {self.watermark_s}"), slices
+            rows = self.batch.keep(stacked(shape(self.arrivals.on_time), rows))
+            self.batch.replace(state, rows.where(f"NOT {self._is_released}"))
+        return rows
+
+    def _released(self, keys: Sequence[str], shape: Shape = _as_they_are) -> tuple[DataFrame, Slices]:
+        rows = self._on_time(shape)
+        return rows.where(self._is_released), Slices.plan(rows, keys, ["epoch_s", self.arrival])
+
+
+def run_in_event_time(
+    job: StreamJob,
+    stream: DataFrame,
+    arrival: str,
+    delay_s: int,
+    deliver: Callable[[Progress], None],
+    end_of_input: bool,
+) -> None:
+    """Call ``deliver`` for every micro-batch, and once more at the ``end_of_input`` to release what waits."""
+    job.run(
+        stream,
+        lambda batch, rows: deliver(Progress.advance(batch, rows, arrival, delay_s)),
+        closing=(lambda batch: deliver(Progress.end(batch, arrival))) if end_of_input else None,
+    )

@@ -17,7 +17,7 @@ from rillwork.operators import folds
 from rillwork.operators.changelog import to_changelog
 from rillwork.operators.folds import Aggregate
 from rillwork.operators.runs import RESULTS, STATE
-from rillwork.operators.scans import Latest, Scan, Scanner, final, running
+from rillwork.operators.scans import Latest, Scan, Scanner, running_and_final
 from rillwork.plans.slices import Slices
 from rillwork.sinks.tables import KeyedTable
 from rillwork.streaming.runner import MicroBatch
@@ -42,9 +42,9 @@ class CarriedScanner(Scanner):
 
     def running(self, rows: DataFrame, slices: Slices, scan: Scan) -> DataFrame:
         state = self.batch.job.keyed_state("-".join([self.name, *scan.columns]), slices.keys)
-        seeds = seeds_for(self.batch, state, rows)
-        self.batch.upsert(state, final(rows, slices, scan, seeds))
-        return running(rows, slices, scan, seeds)
+        scanned, finals = running_and_final(rows, slices, scan, seeds_for(self.batch, state, rows), self.keep)
+        self.batch.upsert(state, finals)
+        return scanned
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return self.batch.keep(rows)
@@ -55,25 +55,18 @@ def reduce_steps(
 ) -> DataFrame:
     """Every step of a user's reduce, continuing from each key's last result."""
     state = batch.job.keyed_state("reduced", slices.keys)
-    steps = batch.keep(folds.running_reduce(rows, slices, value, function, seeds_for(batch, state, rows)))
+    steps = batch.keep(folds.running_reduce(rows, slices, value, function, seeds_for(batch, state, rows), batch.keep))
     batch.upsert(state, Latest(value).summarise(steps, slices.keys, slices.order))
     return steps
 
 
-def _advance(batch: MicroBatch, rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate):
-    """The touched keys' states before and after this batch; the latter are also stored."""
-    state = batch.job.keyed_state("accumulators", slices.keys)
-    seeds = seeds_for(batch, state, rows)
-    states = batch.keep(folds.final_states(rows, slices, columns, aggregate, seeds))
-    batch.upsert(state, states)
-    return seeds, states
-
-
 def upsert_aggregate(
     batch: MicroBatch, target: KeyedTable, rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate
 ) -> None:
     """Bring a table of a user's aggregate up to date. A key's new rows replace all its earlier ones."""
-    _, states = _advance(batch, rows, slices, columns, aggregate)
+    state = batch.job.keyed_state("accumulators", slices.keys)
+    states = batch.keep(folds.final_states(rows, slices, columns, aggregate, seeds_for(batch, state, rows)))
+    batch.upsert(state, states)
     results = folds.with_results(states, aggregate).drop(STATE).withColumn("_row", F.explode_outer(RESULTS))
     flat = results.select(*slices.keys, "_row.*", F.col("_row").isNull().alias("_gone"))
     batch.upsert(target, flat, removed="_gone")
@@ -85,12 +78,18 @@ def aggregate_changes(
     slices: Slices,
     columns: Sequence[str],
     aggregate: Aggregate,
-    emit_unchanged: bool,
+    emit_unchanged: bool = False,
+    name: str = "aggregate",
 ) -> DataFrame:
-    """The changelog of a user's aggregate, row by row, continuing from the batches before."""
-    seeds, _ = _advance(batch, rows, slices, columns, aggregate)
-    steps = folds.running_results(rows, slices, columns, aggregate, seeds)
-    return to_changelog(steps, slices, F.col(RESULTS), emit_unchanged, CarriedScanner(batch))
+    """The changelog of a user's aggregate, row by row, continuing from the batches before.
+
+    The pass that gives the steps also gives the state to store. Two aggregates of one job need different ``name``.
+    """
+    state = batch.job.keyed_state(name, slices.keys)
+    steps = batch.keep(folds.running_results(rows, slices, columns, aggregate, seeds_for(batch, state, rows)))
+    batch.upsert(state, Latest(STATE).summarise(steps.where(F.isnotnull(STATE)), slices.keys, slices.order))
+    shown = steps.where(F.isnotnull(RESULTS)).drop(STATE)
+    return to_changelog(shown, slices, F.col(RESULTS), emit_unchanged, CarriedScanner(batch, name))
 
 
 def add_counts(batch: MicroBatch, totals: KeyedTable, counts: DataFrame) -> DataFrame:

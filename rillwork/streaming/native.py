@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
+from rillwork.plans.statements import Select
 from rillwork.sinks.tables import KeyedTable, Table
 from rillwork.streaming.runner import MicroBatch, StreamJob
 
@@ -52,82 +54,66 @@ def append_first_copies(job: StreamJob, stream: DataFrame, order: str, target: T
     """Of rows that are equal apart from ``order``, append only the first, however late the others come.
 
     ``dropDuplicates`` would keep any one copy, and would send them all to one task. An aggregation
-    does neither. A group is new if it has only ever been touched at one batch's time.
+    does neither. A group is new if its first copy lies beyond all that were delivered. A batch that
+    brings a first copy from before that mark stops the job.
     """
     fields = [name for name in stream.columns if name != order]
     groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*fields).agg(
-        F.min(order).alias(order), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+        F.min(order).alias(order), (F.min_by("_batch_time", order) == F.max("_batch_time")).alias("_just_came")
     )
-    firsts = groups.where("_is_new").select(*stream.columns)
-    job.run(firsts, lambda batch, rows: _store(batch, target.append, rows), output_mode="update")
-
-
-def append_closed_windows(
-    job: StreamJob,
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    size: str,
-    delay: str,
-    measures: dict[str, Column],
-    finish: Callable[[DataFrame], DataFrame],
-    target: Table,
-    end_of_input: bool,
-) -> None:
-    """Append each tumbling window once, when Spark's watermark closes it.
-
-    That watermark moves only between batches, so a late row may still be counted. It never closes
-    the last windows either: at the end of the input they are read out of the state store. For that,
-    each of the ``measures`` has to be its own running state: a count, sum, minimum or maximum.
-    """
-    aggregated = stream.withWatermark(time, delay).groupBy(*keys, F.window(time, size))
-    aggregated = aggregated.agg(*[measure.alias(name) for name, measure in measures.items()])
 
-    def deliver(batch: MicroBatch, windows: DataFrame) -> None:
-        _store(batch, target.append, finish(windows.select(*keys, F.col("window.end").alias("window_end"), *measures)))
+    def step(batch: MicroBatch, touched: DataFrame) -> None:
+        delivered = batch.marks.get("reached")
+        batch.measure(batch.keep(touched).where("_just_came"), order)
+        firsts = touched if delivered is None else touched.where(F.col(order) > delivered)
+        batch.append(target, firsts.select(*stream.columns))
 
-    def closing(batch: MicroBatch) -> None:
-        still_open = batch.spark.read.format("statestore").load(job.checkpoint)
-        values = F.col("value").cast(aggregated.select(*measures).schema.toNullable())
-        deliver(batch, still_open.select("key.*", values.alias("value")).select(*keys, "window", "value.*"))
+    job.run(groups, step, output_mode="update")
 
-    job.run(aggregated, deliver, closing=closing if end_of_input else None)
 
+def _flagged(rows: DataFrame, is_add: bool) -> DataFrame:
+    return rows.select(F.lit(2 if is_add else 1).alias("step"), F.lit(is_add).alias("is_add"), "*")
 
-def deliver_changes(job: StreamJob, result: DataFrame, target: Table, keys: Sequence[str] = ()) -> None:
-    """Append the changes of any streaming result as ``(step, is_add, columns...)``, deletes first.
 
-    A result that Spark can run as insert-only gives inserts. Any other is compared with its previous
-    content after each batch. Naming its grouping ``keys`` limits that to the groups the batch
-    touched, which is right as long as no group can leave the result, as it could through HAVING.
+def _difference(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    if old is None:
+        return _flagged(new, True)
+    return _flagged(old.exceptAll(new), False).union(_flagged(new.exceptAll(old), True))
+
+
+def deliver_group_changes(job: StreamJob, stream: DataFrame, select: Select, target: Table) -> None:
+    """Append the changes of a grouped statement as ``(step, is_add, columns...)``, deletes first.
+
+    Spark aggregates without HAVING and reports the groups that a batch touched. Only those are
+    looked up and written, and one that no longer passes HAVING is deleted.
     """
+    keys, (items, passes) = [f"_key{place}" for place in range(len(select.groups))], select.outputs()
+    grouped = select.filtered(stream).groupBy(*[group.alias(key) for group, key in zip(select.groups, keys)])
+    columns, state = [quoted(name) for name in select.names], job.keyed_state("result", keys)
 
-    def flagged(rows: DataFrame, is_add: bool) -> DataFrame:
-        return rows.select(F.lit(2 if is_add else 1).alias("step"), F.lit(is_add).alias("is_add"), "*")
+    def step(batch: MicroBatch, touched: DataFrame) -> None:
+        batch.keep(touched).count()
+        old, new = batch.look_up(state, touched), touched.where("NOT _gone").select(*columns)
+        batch.append(target, _difference(None if old is None else old.select(*columns), new))
+        batch.upsert(state, touched, removed="_gone")
 
-    def append_difference(batch: MicroBatch, old: DataFrame | None, new: DataFrame) -> None:
-        if old is None:
-            batch.append(target, flagged(new, True))
-        else:
-            old = old.select(*new.columns)
-            batch.append(target, flagged(old.exceptAll(new), False).union(flagged(new.exceptAll(old), True)))
+    job.run(grouped.agg(*items, (~passes).alias("_gone")), step, output_mode="update")
 
-    def on_update(batch: MicroBatch, rows: DataFrame) -> None:
-        state = job.keyed_state("result", keys)
-        batch.keep(rows).count()
-        append_difference(batch, batch.look_up(state, rows), rows)
-        batch.upsert(state, rows)
+
+def deliver_changes(job: StreamJob, result: DataFrame, target: Table) -> None:
+    """Append the changes of any streaming result as ``(step, is_add, columns...)``, deletes first.
+
+    A result that Spark can run as insert-only gives inserts. Any other is compared with its whole
+    previous content after each batch, which suits small results such as a top ten.
+    """
 
     def on_complete(batch: MicroBatch, rows: DataFrame) -> None:
         state = job.state("result")
         _store(batch, state.replace, rows)
-        append_difference(batch, batch.stored(state), state.read())
+        batch.append(target, _difference(batch.stored(state), state.read()))
 
-    if keys:
-        job.run(result, on_update, output_mode="update")
-        return
     try:
-        job.run(result, lambda batch, rows: _store(batch, target.append, flagged(rows, True)))
+        job.run(result, lambda batch, rows: _store(batch, target.append, _flagged(rows, True)))
     except AnalysisException as refusal:
         if not (refusal.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
             raise

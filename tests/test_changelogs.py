@@ -6,7 +6,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
-from rillwork.jobs import changelogs, readings, sensor_streams
+from rillwork.jobs import changelogs, readings, sensor_streams, statements
 from rillwork.operators.replay import as_of
 from rillwork.streaming.runner import Pace
 from tests import dirty_tables
@@ -90,26 +90,26 @@ def test_a_delete_repeats_the_inserted_mean_to_the_bit(spark, tmp_path):
 
 
 STATEMENTS = {
-    "grows": ("SELECT seq, id FROM readings WHERE temperature > 30", (), False),
-    "distinct": ("SELECT DISTINCT id FROM readings", (), False),
-    "groups leave": ("SELECT id, count(*) AS n FROM readings GROUP BY id HAVING count(*) % 2 = 0", (), True),
+    "grows": ("SELECT seq, id FROM readings WHERE temperature > 30", False),
+    "distinct": ("SELECT DISTINCT id FROM readings", False),
+    "groups leave": ("SELECT id, count(*) AS n FROM readings GROUP BY id HAVING count(*) % 2 = 0", True),
     "top groups": (
         "SELECT id, count(*) AS n FROM readings WHERE id IS NOT NULL GROUP BY id ORDER BY n DESC, id LIMIT 3",
-        (),
         True,
     ),
-    "by keys": ("SELECT id, max(seq) AS last_seq FROM readings GROUP BY id", ("id",), True),
+    "by keys": ("SELECT id, max(seq) AS last_seq FROM readings GROUP BY id", True),
+    "by a hidden key": ("SELECT count(*) AS n FROM readings r GROUP BY r.id, seq % 2 HAVING n < 12", True),
 }
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_the_changes_of_a_statement_add_up_to_its_result(request, side_by_side, dirty_dir, tmp_path_factory, name):
     def check(session, name):
-        statement, keys, has_deletes = STATEMENTS[name]
+        statement, has_deletes = STATEMENTS[name]
         folder = tmp_path_factory.getbasetemp() / "statements" / name.replace(" ", "-")
         for rows in dirty_tables.in_parts(dirty_tables.rows_of_table("sensor_readings"), 2):
             dirty_tables.deliver(folder / "in", "sensor_readings", rows)
-            changes = readings.run_sql(session, str(folder / "in"), str(folder / "out"), statement, keys)
+            changes = statements.run_sql(session, str(folder / "in"), str(folder / "out"), statement)
             forget_last_commit(folder / "out")
         in_order = changes.orderBy("batch", "step").drop("batch", "step").collect()
         assert _apply(in_order) == Counter(

@@ -125,3 +125,6 @@ def test_a_rerun_loads_only_new_clean_files(spark, tmp_path):
     deliver_text(tmp_path / "in", ["b,1,2"], "later.txt")
     assert_same_rows(load(), [*first, ("later.txt", 0, None, 1)])
     assert read_table(spark, f"{output}/readings").count() == 31
+    deliver_text(tmp_path / "in", ["b,1,2", "oops"], "later.txt")
+    with pytest.raises(ValueError, match="later.txt has changed"):
+        load()

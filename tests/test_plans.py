@@ -5,8 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
+from rillwork.jobs.readings import track_maxima
+from rillwork.jobs.windows import stream_cumulative_mean, stream_mean_by_rows, stream_mean_by_time
+from rillwork.jobs.words import count_words_running
 from rillwork.queries import aggregates, backfills, basics, frames, readings, topics, user_functions, windows, words
+from rillwork.sources.lines import number_lines, read_lines
+from tests import dirty_tables
+from tests.streams import deliver_text
 
 NATIVE = [
     aggregates.running_totals,
@@ -74,3 +81,33 @@ def test_offsets_are_packed_before_the_shuffle(spark, dirty_dir):
 
 def test_lines_are_parsed_once(spark, dirty_dir):
     assert _plan(backfills.highest_temperatures, spark, dirty_dir).count("RLIKE") == 2
+
+
+def test_text_lines_are_numbered_without_being_shuffled(spark, tmp_path):
+    deliver_text(tmp_path, ["one", "two"])
+    plan = _plan(lambda session, folder: number_lines(read_lines(session, folder, "text")), spark, tmp_path)
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "options"),
+    [
+        (count_words_running, "text_lines", {"input_format": "parquet"}),
+        (track_maxima, "sensor_readings", {}),
+        (stream_cumulative_mean, "sensor_readings", {}),
+        (stream_mean_by_time, "sensor_readings", {}),
+        (stream_mean_by_rows, "sensor_readings", {}),
+    ],
+)
+def test_a_batch_is_read_at_most_three_times(spark, tmp_path, monkeypatch, job, table, options):
+    """Spark reports how many rows a batch took from its source, over all the passes of its step."""
+    rows, taken, await_termination = dirty_tables.rows_of_table(table), [], StreamingQuery.awaitTermination
+
+    def noting_rows(query):
+        await_termination(query)
+        taken.extend(progress.numInputRows for progress in query.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noting_rows)
+    dirty_tables.deliver(tmp_path / "in", table, rows)
+    job(spark, str(tmp_path / "in"), str(tmp_path / "out"), **options)
+    assert len(rows) <= sum(taken) <= 3 * len(rows)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import decode_utf8
-from rillwork.jobs import changelogs, readings, sensor_streams, topics, windows, words
+from rillwork.jobs import changelogs, readings, sensor_streams, statements, topics, windows, words
 from rillwork.operators import aggregates
 from rillwork.plans.joins import stacked
 from rillwork.queries import aggregates as aggregate_queries
@@ -22,6 +22,7 @@ from rillwork.queries import changelogs as changelog_queries
 from rillwork.queries import frames as frame_queries
 from rillwork.queries import readings as reading_queries
 from rillwork.queries import sensor_lines as line_queries
+from rillwork.queries import statements as sql_queries
 from rillwork.queries import topics as topic_queries
 from rillwork.queries import user_functions as function_queries
 from rillwork.queries import windows as window_queries
@@ -64,6 +65,10 @@ def _readings(job, statement, shape=lambda result: result, closes=False, **optio
     return Case("sensor_readings", job, statement, options, shape, closes)
 
 
+def _sql(job, statement, expected, closes=True):
+    return Case("sensor_readings", job, expected, {"statement": statement}, closes=closes)
+
+
 def _topic(job, statement, shape=lambda result: result, **options):
     return Case("topic_messages", job, statement, options, shape)
 
@@ -109,6 +114,20 @@ CASES = {
         aggregate=aggregates.highest(),
         emit_unchanged=True,
     ),
+    "two aggregates' changes": _readings(
+        readings.track_aggregates,
+        function_queries.OWN_AGGREGATE_CHANGES_SQL,
+        aggregates={"mean": aggregates.mean("value", 1e-9), "rise": aggregates.longest_rise_length("value")},
+    ),
+    "windows in SQL": _sql(statements.run_sql_windows, sql_queries.TEN_SECOND_COUNTS, sql_queries.WINDOW_COUNTS_SQL),
+    "rows in SQL": _sql(statements.run_sql_frames, sql_queries.THREE_ROW_FRAMES, sql_queries.THREE_ROW_FRAMES_SQL),
+    "range in SQL": _sql(statements.run_sql_frames, sql_queries.MINUTE_FRAMES, sql_queries.MINUTE_FRAMES_SQL),
+    "groups in SQL": _sql(
+        statements.track_sql_groups, sql_queries.SENSOR_SUMMARIES, sql_queries.GROUP_CHANGES_SQL, closes=False
+    ),
+    "groups leave": _sql(
+        statements.track_sql_groups, sql_queries.COOL_SENSORS, sql_queries.COOL_SENSOR_CHANGES_SQL, closes=False
+    ),
     "inserts": Case("temp_changes", changelogs.forward_inserts, changelog_queries.INSERTS_SQL),
     "materialize": Case("temp_changes", changelogs.materialize, changelog_queries.LIVE_ROWS_SQL),
     "upserts": Case("temp_changes", changelogs.apply_upserts, changelog_queries.UPSERTED_ROWS_SQL, {"snapshot": None}),

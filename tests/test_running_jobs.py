@@ -13,6 +13,7 @@ from rillwork.jobs import readings, sensor_streams, topics, windows, words
 from rillwork.queries.sensor_lines import MEAN_CHANGES_SQL
 from rillwork.sinks.tables import KeyedTable, Table, read_table
 from rillwork.sinks.topics import producer_options
+from rillwork.sources.lines import from_connection
 from rillwork.sources.topics import Subscription, from_broker
 from rillwork.streaming.runner import OutOfOrderInput, Pace, StreamClosed
 from tests import dirty_tables
@@ -36,16 +37,25 @@ def test_a_target_of_anything_but_the_same_run_is_refused(spark, tmp_path):
         sensor_streams.export_sensor(spark, source, str(tmp_path / "out"), sensor="sensor_2")
 
 
-def test_rows_that_belong_before_delivered_ones_stop_the_job(spark, tmp_path):
-    readings.track_maxima(spark, *_deliver(tmp_path, (5, "a", 0, 1.0)))
+@pytest.mark.parametrize("job", [readings.track_maxima, windows.window_statistics, readings.drop_retransmissions])
+def test_rows_that_belong_before_delivered_ones_stop_the_job(spark, tmp_path, job):
+    job(spark, *_deliver(tmp_path, (5, "a", 9000, 1.0)))
     with pytest.raises(OutOfOrderInput, match="seq 4"):
-        readings.track_maxima(spark, *_deliver(tmp_path, (4, "a", 0, 9.0)))
+        job(spark, *_deliver(tmp_path, (4, "a", 0, 9.0)))
 
 
-def test_copies_are_recognised_in_any_order_of_files(spark, tmp_path):
-    readings.drop_retransmissions(spark, *_deliver(tmp_path, (5, "a", 0, 1.0)))
-    found = readings.drop_retransmissions(spark, *_deliver(tmp_path, (3, "a", 0, 1.0), (4, "b", 0, 1.0)))
-    assert sorted(row.id for row in found.collect()) == ["a", "b"]
+def test_the_first_copy_is_the_one_with_the_smallest_seq(spark, tmp_path):
+    readings.drop_retransmissions(spark, *_deliver(tmp_path, (7, "a", 0, 1.0), (5, "a", 0, 1.0)))
+    found = readings.drop_retransmissions(spark, *_deliver(tmp_path, (8, "a", 0, 1.0), (9, "b", 0, 1.0)))
+    assert_same_rows(found, [(5, "a", 0, 1.0), (9, "b", 0, 1.0)])
+    with pytest.raises(OutOfOrderInput, match="seq 3"):
+        readings.drop_retransmissions(spark, *_deliver(tmp_path, (3, "a", 0, 1.0)))
+
+
+def test_a_word_below_the_share_is_not_frequent_in_a_young_stream(spark, tmp_path):
+    deliver_text(tmp_path / "in", ["common " * 1897, "twice once twice"])
+    found = words.find_frequent_words(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(found, [("common", 1897, 1900), ("twice", 2, 1900)])
 
 
 def test_a_silent_sensor_is_released_by_another_and_a_closed_run_stays_closed(spark, tmp_path):
@@ -77,13 +87,19 @@ def test_a_crash_between_output_and_state(spark, dirty_dir, tmp_path, monkeypatc
     assert_matches_sql(run(), dirty_dir, MEAN_CHANGES_SQL)
 
 
-def test_a_job_with_an_interval_follows_its_input_until_stopped(spark, tmp_path):
+@pytest.mark.parametrize("from_socket", [False, True])
+def test_a_job_with_an_interval_follows_its_input_until_stopped(spark, tmp_path, monkeypatch, from_socket):
+    """No port is opened: arriving files take the place of the connection."""
     session, output = spark.newSession(), tmp_path / "out"
     (tmp_path / "in").mkdir()
-    job = threading.Thread(
-        target=words.count_words_running,
-        args=(session, str(tmp_path / "in"), str(output), "text", Pace(interval="100 milliseconds")),
-    )
+    received = session.readStream.text(str(tmp_path / "in"))
+    monkeypatch.setattr(words, "stream_socket", lambda _, host, port: from_connection(received, f"{host}:{port}"))
+    if from_socket:
+        target, arguments = words.count_socket_words, ("example.invalid", 7, str(output), "100 milliseconds")
+    else:
+        pace = Pace(interval="100 milliseconds")
+        target, arguments = words.count_words_running, (str(tmp_path / "in"), str(output), "text", pace)
+    job = threading.Thread(target=target, args=(session, *arguments))
     job.start()
     try:
         for number in range(2):

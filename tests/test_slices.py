@@ -53,6 +53,10 @@ def test_search_agrees_with_bisection(spark, size):
     assert_same_rows(found.where("found >= 0"), [(*probe, bisect.bisect_right(bounds, probe)) for probe in probes])
 
 
+def _steps(rows, slices, aggregate):
+    return folds.running_results(rows, slices, ["value"], aggregate).drop(folds.STATE)
+
+
 OPERATORS = {
     "running sum": lambda rows, slices: changelog.running_sum(rows, slices, "value"),
     "max": lambda rows, slices: changelog.max_changelog(rows, slices, "value", "high"),
@@ -66,7 +70,10 @@ OPERATORS = {
     "copies": replay.live_copies,
     "history": lambda rows, slices: with_history(rows, slices, "value", 4),
     "reduce": lambda rows, slices: folds.running_reduce(rows, slices, "value", max),
-    "aggregate steps": lambda rows, slices: folds.running_results(rows, slices, ["value"], aggregates.highest(3)),
+    "aggregate steps": lambda rows, slices: _steps(rows, slices, aggregates.highest(3)),
+    "mean steps": lambda rows, slices: _steps(rows, slices, aggregates.mean()),
+    "rise steps": lambda rows, slices: _steps(rows, slices, aggregates.longest_rise_length()),
+    "any frame of rows": lambda rows, slices: frames.over_rows(rows, slices, 10, {"seen": "collect_list(seq)"}),
 }
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,30 @@ def test_a_scalar_function_can_be_given_by_name(spark, tmp_path):
     deliver_text(tmp_path / "in", ["ab,1,2"])
     spark.udf.register("shout", F.udf(lambda text: text.upper(), "string"))
     assert hash_ids(spark, str(tmp_path / "in"), str(tmp_path / "out"), function="shout").first().id_hash == "AB"
+
+
+@pytest.mark.parametrize(("slice_rows", "batches"), [(10**9, 1), (9000, 1), (9000, 3)], ids=["whole", "cut", "batches"])
+def test_a_mean_that_never_changes_is_one_insert(spark, tmp_path, slice_rows, batches):
+    session = spark.newSession()
+    session.conf.set("spark.rillwork.minSliceRows", slice_rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7001)
+    for rows in dirty_tables.in_parts([(seq, "stuck", 0, 21.3) for seq in range(100_000)], batches):
+        dirty_tables.deliver(tmp_path / "in", "sensor_readings", rows)
+    locations = str(tmp_path / "in"), str(tmp_path / "out")
+    changes = track_aggregate(session, *locations, aggregates.mean(), pace=Pace(files_per_batch=1))
+    assert_same_rows(changes, [(0, 1, True, "stuck", 21.3)], tolerance=0)
+
+
+@pytest.mark.parametrize("make", [aggregates.mean, aggregates.longest_rise_length, partial(aggregates.highest, 3)])
+def test_the_running_form_gives_what_adding_row_by_row_gives(make):
+    rng = np.random.default_rng(0)
+    values = np.concatenate([rng.integers(-3, 9, 60) / 10, [1e300, 5e-324, -1e300, 0.0], rng.normal(size=40)])
+    aggregate, expected, found = make(), [], []
+    one_by_one, at_once = aggregate.empty(), aggregate.empty()
+    for place in range(len(values)):
+        one_by_one = aggregate.add(one_by_one, values[place : place + 1])
+        expected += aggregate.rows(one_by_one)
+    for part in np.array_split(values, 4):
+        at_once, results, _ = aggregate.running(at_once, part)
+        found += zip(*[column.ravel().tolist() for column in results])
+    assert found == expected and at_once == one_by_one

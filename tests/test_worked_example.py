@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillwork.functions.printing import change_line, row_line
-from rillwork.jobs import loads, sensor_streams, words
+from rillwork.jobs import loads, sensor_streams, words, statements
 from rillwork.operators import aggregates, folds
 from rillwork.operators.changelog import max_changelog, to_changelog, top_two_changelog
 from rillwork.operators.parsing import parse_lines
@@ -17,6 +17,7 @@ from rillwork.plans.slices import Slices
 from rillwork.sources.lines import number_lines, read_lines
 from rillwork.streaming.runner import Pace
 from tests.comparing import assert_same_rows
+from tests import dirty_tables
 from tests.streams import deliver_text
 
 # id, epoch seconds, temperature
@@ -68,14 +69,29 @@ def readings(spark, source):
     return parse_lines(number_lines(read_lines(spark, source, "text")))
 
 
-def test_maximum_is_silent_when_it_does_not_change(readings):
-    changes = max_changelog(readings, Slices.plan(readings, ["id"], ["line_id"]), "temperature", "max_temp")
+def _maximum_lines() -> list[str]:
     firsts = [f"(true,({sensor},{value}))" for sensor, _, value in (line.split(",") for line in LINES[:4])]
     later = [
         f"({flag},(sensor_1,{value}))"
         for flag, value in [("false", 35.8), ("true", 37.9), ("false", 37.9), ("true", 39.0)]
     ]
-    assert _printed(changes, ["id", "max_temp"]) == firsts + later
+    return firsts + later
+
+
+def test_maximum_is_silent_when_it_does_not_change(readings):
+    changes = max_changelog(readings, Slices.plan(readings, ["id"], ["line_id"]), "temperature", "max_temp")
+    assert _printed(changes, ["id", "max_temp"]) == _maximum_lines()
+
+
+def test_a_grouped_statement_gives_the_same_eight_changes(spark, tmp_path):
+    fields = [line.split(",") for line in LINES]
+    typed = [(seq, sensor, int(time), float(value)) for seq, (sensor, time, value) in enumerate(fields)]
+    for rows in (typed[:5], typed[5:]):
+        dirty_tables.deliver(tmp_path / "in", "sensor_readings", rows)
+    statement = "SELECT id, max(temperature) AS max_temp FROM readings GROUP BY id"
+    locations = str(tmp_path / "in"), str(tmp_path / "out")
+    changes = statements.track_sql_groups(spark, *locations, statement, Pace(files_per_batch=1))
+    assert _printed(changes.withColumnRenamed("seq", "line_id"), ["id", "max_temp"]) == _maximum_lines()
 
 
 def test_top_two_restates_unchanged_ranks(spark, readings, source, tmp_path):
