@@ -36,7 +36,8 @@ def test_likeness_overlooks_a_menu_and_follows_the_shared_prose(session):
     half = text[: len(text) // 2] + other[: len(other) // 2]
     pairs = [(text, f"Home | News | Contact\n{text}"), (text, half), (text, other), (None, ""), (None, text)]
     one, two = (SpotSigs().signatures(F.col(name)) for name in "ab")
-    found = [row[0] for row in session.createDataFrame(pairs, "a STRING, b STRING").select(likeness(one, two)).collect()]
+    texts = session.createDataFrame(pairs, "a STRING, b STRING")
+    found = [row[0] for row in texts.select(likeness(one, two)).collect()]
     assert found == [1.0, pytest.approx(1 / 3, abs=0.08), 0.0, 1.0, 0.0]
 
 

@@ -57,6 +57,6 @@ def test_components_of_chains_stars_and_cycles(session):
     nodes = list(range(100, 160))
     random.Random(1).shuffle(nodes)
     edges = [*zip(nodes, nodes[1:]), *((leaf, 999) for leaf in range(300, 400)), (1, 2), (2, 3), (1, 3)]
-    stars = connected_components(session.createDataFrame([tuple(sorted(edge)) for edge in edges], "low LONG, high LONG"))
+    stars = connected_components(session.createDataFrame(list(map(sorted, edges)), "low LONG, high LONG"))
     expected = [(100, node) for node in range(101, 160)] + [(300, node) for node in (*range(301, 400), 999)]
     assert_same_rows(stars, [*expected, (1, 2), (1, 3)])

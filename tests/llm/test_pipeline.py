@@ -16,8 +16,8 @@ _PYTHON_NODES = re.compile("Python|Pandas|Arrow|ExistingRDD")
 
 @pytest.mark.parametrize("name", ["without_frequent_lines", "url_verdicts", "exact_duplicates"])
 def test_queries_match_their_statements(session, shared_tables, name):
-    data_dir = shared_tables / "sf0.01"
-    assert_matches_sql(getattr(queries, name)(session, str(data_dir)), data_dir, getattr(queries, f"{name.upper()}_SQL"))
+    data_dir, statement = shared_tables / "sf0.01", getattr(queries, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(queries, name)(session, str(data_dir)), data_dir, statement)
 
 
 @pytest.mark.parametrize("query", [queries.mixed_sources, queries.url_verdicts, queries.exact_duplicates])

@@ -17,7 +17,8 @@ def _labelled_corpus(n: int):
     for doc_id in range(n):
         words, is_junk, is_toxic = prose(rng, rng.randint(30, 120)).split(" "), rng.random() < 0.25, rng.random() < 0.15
         if is_junk:
-            words = rng.choice([[f"{word}###" for word in words], [f"{word.upper()}!!" for word in words], words[:2] * 40])
+            noisy, shouted = [f"{word}###" for word in words], [f"{word.upper()}!!" for word in words]
+            words = rng.choice([noisy, shouted, words[:2] * 40])
         if is_toxic:
             words.insert(rng.randrange(len(words)), rng.choice(["Grobnik,", "snarfle"]))
         rows.append((doc_id, " ".join(words), "spam" if is_junk and rng.random() < 0.8 else "web"))
@@ -27,9 +28,9 @@ def _labelled_corpus(n: int):
 
 def test_held_out_documents_are_judged_right_despite_noisy_labels(session):
     rows, truth = _labelled_corpus(2400)
-    labels = [(doc_id, quality ^ (doc_id % 31 == 0), toxic) for doc_id, (quality, toxic) in truth.items() if doc_id < 1400]
-    docs = table(session, rows)
-    model = train_quality_model(docs, table(session, labels, LABELS), training=Training(max_labelled=1200, nominations=40))
+    labels = [(doc_id, truth[doc_id][0] ^ (doc_id % 31 == 0), truth[doc_id][1]) for doc_id in range(1400)]
+    docs, training = table(session, rows), Training(max_labelled=1200, nominations=40)
+    model = train_quality_model(docs, table(session, labels, LABELS), training=training)
     assert {"grobnik", "snarfle"} <= set(model.lexicon) and model.n_pseudo_labels > 100
     scores = model.score(docs).collect()
     held_out = [row for row in scores if row.doc_id >= 1400]

@@ -32,11 +32,12 @@ def _expected(rows, window):
 def test_the_transform_sorts_suffixes_and_knows_their_common_prefixes(alphabet):
     rng = random.Random(alphabet)
     for _ in range(40):
-        strings = [bytes(rng.choices(range(alphabet), k=rng.choice([0, 1, 5, 30, 300]))) for _ in range(rng.randint(0, 9))]
+        lengths = rng.choices([0, 1, 5, 30, 300], k=rng.randint(0, 9))
+        strings = [bytes(rng.choices(range(alphabet), k=length)) for length in lengths]
         suffixes = [string[at:] for string in strings for at in range(len(string))]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         shared = [len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in zip(order, order[1:])]
-        found = sort_suffixes(np.frombuffer(b"".join(strings), np.uint8), np.array(list(map(len, strings)), int))
+        found = sort_suffixes(np.frombuffer(b"".join(strings), np.uint8), np.array(lengths, int))
         assert found.starts.tolist() == order and found.shared.tolist() == [0, *shared][: len(order)]
 
 
@@ -56,8 +57,9 @@ def test_crowded_anchors_give_the_same_spans(session, monkeypatch, limit):
 
 def test_matches_need_a_whole_window_inside_one_document(session):
     text = "".join(map(chr, range(33, 133)))[:90]
-    rows = [(1, text[:30], None), (2, text[30:60], None), (3, text[:60], None), (4, text[11:], None), (5, text[10:], None)]
-    removed = {row.doc_id: row.n_removed for row in remove_repeated_passages(table(session, rows).coalesce(1)).collect()}
+    parts = [text[:30], text[30:60], text[:60], text[11:], text[10:]]
+    docs = table(session, [(doc_id, part, None) for doc_id, part in enumerate(parts, 1)]).coalesce(1)
+    removed = {row.doc_id: row.n_removed for row in remove_repeated_passages(docs).collect()}
     assert removed == {1: 0, 2: 0, 3: 0, 4: 0, 5: 80}
 
 

@@ -11,14 +11,15 @@ PAGES, RULES = "page_id BIGINT, url STRING", "host STRING, path STRING, verdict
 
 # Made-up addresses, many of them malformed on purpose.
 ODD_URLS = [
-    *(None, "", "://", "a.com/x", "http://", "http://A.COM", "http://a.com?q=/a/", "http://a.com#/a", "x://a.com/a?b://c"),
+    *(None, "", "://", "a.com/x", "http://", "http://A.COM", "http://a.com?q=/a/", "http://a.com#/a"),
+    "x://a.com/a?b://c",
     *("http://xa.com/", "http://.a.com/", "http://a.com./", "http://a.com:80/", "http://É.com/é\n", "http://a..com/A"),
     "http://" + "b." * 300 + "com/" + "a" * 20_000,
 ]
 
 
 def _expected(pages, rules, default):
-    usable = [(host.lower(), path or "", verdict) for host, path, verdict in rules if host and verdict in ("allow", "block")]
+    usable = [(host.lower(), path or "", verdict) for host, path, verdict in rules if host and verdict]
     for page_id, url in pages:
         found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
         host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
@@ -31,7 +32,8 @@ def test_the_longest_of_nested_rules_wins(session):
     rng = random.Random(0)
 
     def host(most):
-        return ".".join([*rng.choices(["a", "b", "ab", "a-b"], k=rng.randint(0, most)), rng.choice(["com", "co", "net"])])
+        labels = rng.choices(["a", "b", "ab", "a-b"], k=rng.randint(0, most))
+        return ".".join([*labels, rng.choice(["com", "co", "net"])])
 
     def path(most):
         return "/" + "".join(rng.choices("ab/é~!", k=rng.randint(0, most)))
