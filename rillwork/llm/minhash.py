@@ -6,8 +6,7 @@ hashes at a time, and a pair is given up as soon as it is unlikely enough to rea
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from rillwork.llm.arrays import (
+    CHUNK_BYTES,
     changes,
     chunks,
     list_array,
@@ -37,27 +37,54 @@ _PERMUTED_AT_ONCE = 1 << 16
 _LONGEST_BAND = 16
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The shingles themselves, for the exact check. A text of fewer words is one shingle."""
-    words = text.lower().split()
-    return set(zip(*(words[place:] for place in range(min(width, len(words))))))
+def _shingles(
+    words: np.ndarray, n_words: np.ndarray, width: int, extend: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in ascending order, and how many it has. A text of fewer words is one shingle.
 
-
-def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 64-bit shingle hashes of each text in ascending order, and how many each text has."""
-    vocabulary, numbers, n_words = words_of(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
-    words = np.concatenate([hashes[numbers], np.zeros(width, np.uint64)])
-    counts = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
+    ``words`` are non-zero numbers. ``extend`` makes one number of a shingle so far and its next word.
+    """
+    words = np.append(words, np.zeros(width, words.dtype))
+    counts = np.where(n_words > width, n_words - width + 1, n_words > 0)
     firsts, row = ranges(offsets_of(n_words)[:-1], counts), owners(counts)
     shingles = words[firsts]
     for place in range(1, width):
-        shingles = np.where(n_words[row] > place, mixed(shingles) + words[firsts + place], shingles)
-    shingles, offsets = mixed(shingles), offsets_of(counts).tolist()
+        shingles = extend(shingles, words[firsts + place] * (n_words > place)[row])
+    offsets = offsets_of(counts).tolist()
     for start, stop in zip(offsets, offsets[1:]):
         shingles[start:stop].sort()
     distinct = changes(shingles, row)
-    return shingles[distinct], np.bincount(row[distinct], minlength=len(texts))
+    return shingles[distinct], np.bincount(row[distinct], minlength=len(n_words))
+
+
+def _numbered_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles as small numbers that are equal only if all their words are. They hold for these texts alone."""
+    vocabulary, numbers, n_words = words_of(pc.ascii_lower(texts))
+
+    def extend(shingles: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return pa.array(shingles * (len(vocabulary) + 1) + words).dictionary_encode().indices.to_numpy().astype(int)
+
+    return _shingles(numbers.astype(int) + 1, n_words, width, extend)
+
+
+def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles as 64-bit hashes, which are the same in every task."""
+    vocabulary, numbers, n_words = words_of(pc.ascii_lower(texts))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
+    return _shingles(hashes[numbers], n_words, width, lambda shingles, words: mixed(shingles) + words)
+
+
+def _overlaps(texts: pa.Array, one: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of texts, the sizes of the intersection and of the union of their shingle sets."""
+    shingles, sizes = _numbered_shingles(texts, width)
+    offsets, marked = offsets_of(sizes), np.zeros(shingles.max(initial=0) + 1, bool)
+    common, order = np.zeros(len(one), np.int64), np.argsort(one)
+    for pairs in np.split(order, np.flatnonzero(changes(one[order]))[1:]):
+        own, partners = shingles[offsets[one[pairs[0]]] : offsets[one[pairs[0]] + 1]], other[pairs]
+        marked[own] = True
+        hits = offsets_of(marked[shingles[ranges(offsets[partners], sizes[partners])]])
+        common[pairs], marked[own] = np.diff(hits[offsets_of(sizes[partners])]), False
+    return common, sizes[one] + sizes[other] - common
 
 
 def _minima(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -143,6 +170,16 @@ class Similarity:
             alive, matches = alive[matches >= least], matches[matches >= least]
         return alive
 
-    def holds(self, one: set, other: set) -> bool:
-        common = len(one & other)
-        return common > 0 and common >= math.ceil(self.percent * (len(one) + len(other) - common) / 100)
+    def confirmed(self, texts: pa.Array, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether each pair ``(texts[one[i]], texts[other[i]])`` is similar, on the full sets and without hashing.
+
+        The texts are cut into chunks, and only those of two chunks are taken apart at a time.
+        """
+        sizes = pc.binary_length(texts).to_numpy()
+        chunk = offsets_of(sizes)[:-1] // CHUNK_BYTES
+        order, similar = np.lexsort([chunk[other], chunk[one]]), np.zeros(len(one), bool)
+        for pairs in np.split(order, np.flatnonzero(changes(chunk[one[order]], chunk[other[order]])))[1:]:
+            needed, ends = np.unique([one[pairs], other[pairs]], return_inverse=True)
+            common, union = _overlaps(texts.take(needed), *ends.reshape(2, -1), self.width)
+            similar[pairs] = (common > 0) & (100 * common >= self.percent * union)
+        return similar

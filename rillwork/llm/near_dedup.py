@@ -6,7 +6,8 @@ are candidates, but a bucket's pairs are never listed:
 1. Each member is tried against the bucket's least member only. That joins a group of near copies
    with work in proportion to its size.
 2. What is left to try are members of one bucket that still lie in different components. They are
-   compared in tiles of bounded size, and the bucket's largest component never with itself.
+   compared in tiles of bounded size, and the bucket's largest component never with itself. A tile
+   that has survivors gets each of their texts once and checks them itself, so pairs never become rows.
 
 No candidate is skipped unless its ends are connected already, so the components are those that
 trying every pair would give.
@@ -15,7 +16,7 @@ trying every pair would give.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.arrays import matrix_of, offsets_of, owners, ranges, runs_within
+from rillwork.llm.arrays import CHUNK_BYTES, list_array, matrix_of, offsets_of, owners, ranges, runs_within
 from rillwork.llm.components import connected_components
 from rillwork.llm.corpus import texts_of
 from rillwork.llm.layout import possibly_among, spread_join, stored
-from rillwork.llm.minhash import SKETCHES, Similarity, shingle_set
+from rillwork.llm.minhash import SKETCHES, Similarity
 
 _PAIRS = "low BIGINT, high BIGINT"
-_TILE_SIDE = 512
-_PAIRS_AT_ONCE = 1 << 18
+_SURVIVORS = "tile BIGINT, doc_id BIGINT, component BIGINT, partners ARRAY<BIGINT>"
+_TILE_SIDE = 256
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def _prune_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +45,11 @@ def _prune_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Test each tile's left members against its right members of other components."""
+    """Test each tile's left members against its right members of other components.
+
+    Yields the members that are in a surviving pair, the left ones with their partners. A pair that
+    shares several buckets is left to the first of them.
+    """
     for batch in filter(len, batches):
         members, tile = batch["members"].flatten(), owners(pc.list_value_length(batch["members"]).to_numpy())
         doc_id, component, sizes, outside, is_left, is_right = (
@@ -51,6 +57,8 @@ def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
             for name in ("doc_id", "component", "n_shingles", "outside", "is_left", "is_right")
         )
         signatures = matrix_of(members.field("signature"), np.uint8)
+        buckets = members.field("buckets").flatten().to_numpy().reshape(len(members), -1)
+        band = (buckets == batch["bucket"].to_numpy()[tile, None]).argmax(axis=1)
         left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
         per_tile = np.bincount(tile[right], minlength=len(batch))
         firsts, partners = offsets_of(per_tile)[tile[left]], per_tile[tile[left]]
@@ -58,17 +66,40 @@ def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
             one, other = np.repeat(left[run], partners[run]), right[ranges(firsts[run], partners[run])]
             wanted = (component[one] != component[other]) & (~outside[other] | (doc_id[one] < doc_id[other]))
             one, other = one[wanted], other[wanted]
+            for earlier in range(band[one].max(initial=0)):
+                is_new = (band[one] <= earlier) | (buckets[one, earlier] != buckets[other, earlier])
+                one, other = one[is_new], other[is_new]
             alive = similarity.plausible(signatures, sizes, one, other)
-            ends = doc_id[one[alive]], doc_id[other[alive]]
-            yield pa.record_batch({"low": np.minimum(*ends), "high": np.maximum(*ends)})
+            involved = np.union1d(one[alive], other[alive])
+            listed = list_array(doc_id[other[alive]], np.append(np.searchsorted(one[alive], involved), len(alive)))
+            yield pa.record_batch(
+                [batch["tile"].take(tile[involved]), doc_id[involved], component[involved], listed],
+                ["tile", "doc_id", "component", "partners"],
+            )
 
 
-def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingles = lru_cache(maxsize=4)(partial(shingle_set, width=similarity.width))
+def _confirm_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = zip(batch["low_text"].cast(pa.binary()), batch["high_text"].cast(pa.binary()))
-        linked = [similarity.holds(shingles(low.as_py()), shingles(high.as_py())) for low, high in texts]
-        yield batch.select(["low", "high"]).filter(pa.array(linked, pa.bool_()))
+        sizes = pc.add(pc.binary_length(batch["low_text"]), pc.binary_length(batch["high_text"])).to_numpy()
+        for pairs in map(batch.__getitem__, runs_within(sizes, CHUNK_BYTES)):
+            texts = pa.concat_arrays([pairs["low_text"], pairs["high_text"]]).dictionary_encode()
+            linked = similarity.confirmed(texts.dictionary, *texts.indices.to_numpy().reshape(2, -1))
+            yield pairs.select(["low", "high"]).filter(linked)
+
+
+def _confirm_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of components that the surviving pairs of some tiles link."""
+    for batch in filter(len, batches):
+        members = batch["members"].flatten()
+        doc_id, component = members.field("doc_id").to_numpy(), members.field("component").to_numpy()
+        listed, (ids, firsts) = members.field("partners"), np.unique(doc_id, return_index=True)
+        one = owners(pc.list_value_length(listed).to_numpy())
+        other = firsts[np.searchsorted(ids, listed.flatten().to_numpy())]
+        texts = members.field("text").dictionary_encode()
+        numbers = texts.indices.to_numpy()
+        linked = similarity.confirmed(texts.dictionary, numbers[one], numbers[other])
+        low, high = np.unique(np.sort([component[one[linked]], component[other[linked]]], axis=0), axis=1)
+        yield pa.record_batch({"low": low, "high": high})
 
 
 def _with_ends(pairs: DataFrame, per_document: DataFrame) -> DataFrame:
@@ -80,11 +111,19 @@ def _with_ends(pairs: DataFrame, per_document: DataFrame) -> DataFrame:
     return joined
 
 
-def _links(survivors: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = stored(survivors, "plausible-pairs")
-    if pairs.isEmpty():
-        return pairs
-    return stored(_with_ends(pairs, texts).mapInArrow(partial(_confirm, similarity), _PAIRS), "links")
+def _links_to_pivots(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = members.select(F.col("pivot").alias("low"), F.col("doc_id").alias("high")).distinct()
+    signed = _with_ends(pairs, classes.select("doc_id", "n_shingles", "signature"))
+    pairs = stored(signed.mapInArrow(partial(_prune_pairs, similarity), _PAIRS), "plausible-pairs")
+    return stored(_with_ends(pairs, texts).mapInArrow(partial(_confirm_pairs, similarity), _PAIRS), "links")
+
+
+def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    survivors = stored(tiles.mapInArrow(partial(_prune_tiles, similarity), _SURVIVORS), "survivors")
+    members = spread_join(survivors, possibly_among(texts, survivors, "doc_id"), "doc_id", ["tile"])
+    member = F.struct("doc_id", "component", "partners", "text")
+    filled = members.repartition("tile").groupBy("tile").agg(F.collect_list(member).alias("members"))
+    return stored(filled.mapInArrow(partial(_confirm_tiles, similarity), _PAIRS).distinct(), "links")
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -92,7 +131,7 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_tiles(members: DataFrame, stars: DataFrame, signatures: DataFrame) -> DataFrame:
+def _open_tiles(members: DataFrame, stars: DataFrame, classes: DataFrame) -> DataFrame:
     """Tiles for the buckets that hold several components.
 
     Members outside a bucket's largest component are cut into rows, all its members into columns.
@@ -113,17 +152,17 @@ def _open_tiles(members: DataFrame, stars: DataFrame, signatures: DataFrame) ->
     outside = F.col("component") != F.col("largest.component")
     down = F.sequence(column, column + (n_rows - 1) * n_columns, n_columns)
     across = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    placed = members.join(signatures, "doc_id").withColumn(
+    placed = members.join(classes, "doc_id").withColumn(
         "tile", F.explode(F.when(outside, F.array_union(down, across)).otherwise(down))
     )
     member = F.struct(
-        *("doc_id", "component", "n_shingles", "signature"),
+        *("doc_id", "component", "n_shingles", "signature", "buckets"),
         outside.alias("outside"),
         (outside & (F.floor(F.col("tile") / n_columns) == row)).alias("is_left"),
         (F.col("tile") % n_columns == column).alias("is_right"),
     )
-    tiles = placed.select("bucket", "tile", member.alias("member")).repartition("bucket", "tile")
-    return tiles.groupBy("bucket", "tile").agg(F.collect_list("member").alias("members")).select("members")
+    tiles = placed.select("bucket", F.xxhash64("bucket", "tile").alias("tile"), member.alias("member"))
+    return tiles.repartition("tile").groupBy("bucket", "tile").agg(F.collect_list("member").alias("members"))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -145,7 +184,6 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         *[F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets")],
     )
     classes = stored(classes, "shingle-classes")
-    signatures = classes.select("doc_id", "n_shingles", "signature")
 
     banded = classes.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
@@ -155,12 +193,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     members = stored(members.where("doc_id > pivot"), "bucket-members")
 
-    to_pivots = members.select(F.col("pivot").alias("low"), F.col("doc_id").alias("high")).distinct()
-    survivors = _with_ends(to_pivots, signatures).mapInArrow(partial(_prune_pairs, similarity), _PAIRS)
-    stars = connected_components(_links(survivors, texts, similarity))
-
-    tiles = _open_tiles(members.where("size > 2").select("bucket", "doc_id"), stars, signatures)
-    links = _links(tiles.mapInArrow(partial(_prune_tiles, similarity), _PAIRS).distinct(), texts, similarity)
+    stars = connected_components(_links_to_pivots(members, classes, texts, similarity))
+    tiles = _open_tiles(members.where("size > 2").select("bucket", "doc_id"), stars, classes)
+    links = _links_in_tiles(tiles, texts, similarity)
     if not links.isEmpty():
         stars = connected_components(stars.unionByName(links))
 
