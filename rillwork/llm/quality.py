@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rillwork.llm.arrays import chunks, matrix_of, rows_as_binary
 from rillwork.llm.corpus import texts_of
 from rillwork.llm.layout import stored
-from rillwork.llm.views import content_view, distinct_stems, metadata_view
+from rillwork.llm.views import Lexicon, content_view, distinct_stems, metadata_view
 from rillwork.plans.search import is_among_sql
 
 VIEWS = ("content", "metadata")
@@ -33,6 +33,7 @@ CLEAN = {"quality": 1, "toxic": 0}
 _HELD_OUT_ONE_IN = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
 _LEAST_Z_SCORE = 5
+_ROWS_AT_ONCE = 2048
 _DESCRIBED = "doc_id BIGINT, text_hash BIGINT, content BINARY, metadata BINARY"
 _NOMINEES = "label STRING, pupil STRING, value BIGINT, margin DOUBLE, doc_id BIGINT, features BINARY"
 
@@ -51,7 +52,7 @@ class Training:
     rounds: int = 2
     nominations: int = 250
     confidence: float = 0.95
-    lexicon_size: int = 64
+    lexicon_size: int = 128
     metadata: Sequence[str] = ("source", "lang", "url")
 
 
@@ -65,18 +66,23 @@ def _logits(model: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def _fit(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, prior: np.ndarray | None = None) -> np.ndarray:
     """Logistic regression by Newton's method, drawn towards ``prior``. The intercept comes last."""
-    features = np.column_stack([features, np.ones(len(features))])
-    prior = np.zeros(features.shape[1]) if prior is None else prior
+    prior = np.zeros(features.shape[1] + 1) if prior is None else prior
+    blocks = [slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(features), _ROWS_AT_ONCE)]
 
     def loss(model: np.ndarray) -> float:
-        return weights @ np.logaddexp(0, (1 - 2 * classes) * (features @ model)) + np.sum((model - prior) ** 2) / 2
+        misfits = (np.logaddexp(0, (1 - 2 * classes[rows]) * _logits(model, features[rows])) for rows in blocks)
+        return sum(weights[rows] @ misfit for rows, misfit in zip(blocks, misfits)) + np.sum((model - prior) ** 2) / 2
 
     model = prior
     for _ in range(25):
-        fitted = _probability(features @ model)
-        scaled = features * np.sqrt(weights * fitted * (1 - fitted))[:, None]
-        slope = features.T @ (weights * (fitted - classes)) + model - prior
-        step, before = np.linalg.solve(scaled.T @ scaled + np.eye(len(model)), slope), loss(model)
+        slope, curvature = model - prior, np.eye(len(model))
+        for rows in blocks:
+            block = np.column_stack([features[rows], np.ones(len(classes[rows]))])
+            fitted = _probability(block @ model)
+            slope = slope + block.T @ (weights[rows] * (fitted - classes[rows]))
+            block *= np.sqrt(weights[rows] * fitted * (1 - fitted))[:, None]
+            curvature += block.T @ block
+        step, before = np.linalg.solve(curvature, slope), loss(model)
         if slope @ step < 1e-4:
             break
         while loss(model - step) > before:
@@ -122,11 +128,11 @@ def _tags(docs: DataFrame, metadata: Sequence[str]) -> Column:
     return F.concat(F.array().cast("array<string>"), *present).alias("tags")
 
 
-def _features(chunk: pa.RecordBatch, lexicon: list[str]) -> dict[str, np.ndarray]:
+def _features(chunk: pa.RecordBatch, lexicon: Lexicon) -> dict[str, np.ndarray]:
     return dict(zip(VIEWS, (content_view(chunk["text"], lexicon), metadata_view(chunk["text"], chunk["tags"]))))
 
 
-def _describe(lexicon: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         views = {view: rows_as_binary(matrix) for view, matrix in _features(chunk, lexicon).items()}
         yield pa.record_batch({"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], **views})
@@ -164,7 +170,7 @@ def _surest(nominees: DataFrame, most: int) -> pa.Table:
 class QualityModel:
     """For each label, the calibrated model of each view and the weights that combine them."""
 
-    lexicon: list[str]
+    lexicon: Lexicon
     metadata: Sequence[str]
     models: dict[str, dict[str, np.ndarray]]
     combinations: dict[str, np.ndarray]
@@ -200,7 +206,7 @@ class QualityModel:
         return rows.mapInArrow(with_scores, schema)
 
 
-def _lexicon(labelled: DataFrame, labels: Sequence[str], size: int) -> list[str]:
+def _lexicon(labelled: DataFrame, labels: Sequence[str], size: int) -> Lexicon:
     """For each label, the words whose presence shifts the share of its classes most significantly."""
     schema = "".join(f"{label} DOUBLE, " for label in labels) + "stems ARRAY<STRING>"
     stems = labelled.select(*labels, "text").mapInArrow(distinct_stems, schema)
@@ -209,16 +215,16 @@ def _lexicon(labelled: DataFrame, labels: Sequence[str], size: int) -> list[str]
     # The null stem stands for all documents.
     per_stem = stems.withColumn("stem", F.explode(F.array_append("stems", F.lit(None).cast("string"))))
     per_stem = stored(per_stem.groupBy("stem").agg(*counts).toDF("stem", *names), "stem-counts")
-    overall, lexicon = per_stem.where("stem IS NULL").first(), set()
+    overall, lexicon = per_stem.where("stem IS NULL").first(), []
     for number in range(len(labels) if overall else 0):
         total, ones = overall[f"n_{number}"], overall[f"ones_{number}"]
         if 0 < ones < total:
             n, share = F.col(f"n_{number}"), ones / total
             spread = F.sqrt(n * (1 - n / total) * share * (1 - share) + 1)
-            scored = per_stem.select("stem", F.abs((F.col(f"ones_{number}") - n * share) / spread).alias("z"))
-            best = scored.where(F.col("z") >= _LEAST_Z_SCORE).orderBy(F.desc("z"), "stem").limit(size)
-            lexicon.update(row["stem"] for row in best.collect())
-    return sorted(lexicon)
+            scored = per_stem.select("stem", ((F.col(f"ones_{number}") - n * share) / spread).alias("z"))
+            best = scored.where(F.abs("z") >= _LEAST_Z_SCORE).orderBy(-F.abs("z"), "stem").limit(size).collect()
+            lexicon += [[stem for stem, z in best if z * sign > 0] for sign in (-1, 1)]
+    return lexicon
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:

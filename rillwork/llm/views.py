@@ -15,8 +15,12 @@ _PUNCTUATION = ".,;:!?\"'()[]«»“”"
 # Kinds of word whose share tells prose from junk.
 _WORD_SHAPES = (r"[^\pL\pM\pN.,;:!?'\"()-]", r"\pN", r"^[^\pL\pN]+$", r"^\P{Ll}*\p{Lu}\P{Ll}+$", r"[.!?]$", r"^.{1,3}$")
 _SHARE_STEPS = np.array([0.02, 0.1, 0.25, 0.5, 0.75])
+_COUNT_STEPS = np.array([1, 2, 3, 5])
 _TAG_SLOTS = 48
 
+# Lists of words, each of which speaks for one class of one label.
+Lexicon = list[list[str]]
+
 
 def _stems(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
@@ -43,8 +47,11 @@ def distinct_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield chunk.drop_columns("text").append_column("stems", listed)
 
 
-def content_view(texts: pa.Array, lexicon: list[str]) -> np.ndarray:
-    """Over the whole text: shares of kinds of word, how much it repeats itself, and which ``lexicon`` words it has."""
+def content_view(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """Over the whole text: shares of kinds of word, how much it repeats itself, and which ``lexicon`` words it has.
+
+    The words of each list are also counted together, so that rare ones borrow strength from the others.
+    """
     vocabulary, numbers, counts = words_of(texts)
     row, total, n = owners(counts), np.maximum(counts, 1), max(len(vocabulary), 1)
     held = np.sort(row * n + numbers)
@@ -56,12 +63,13 @@ def content_view(texts: pa.Array, lexicon: list[str]) -> np.ndarray:
         1 - np.bincount(held[firsts] // n, minlength=len(texts)) / total,
         commonest / total,
     ]
-    stems = _stems(vocabulary)
-    entry = pc.index_in(stems, pa.array(lexicon, stems.type)).fill_null(-1).to_numpy()[numbers]
-    has_word = np.zeros((len(texts), len(lexicon)))
-    has_word[row[entry >= 0], entry[entry >= 0]] = 1
+    stems, known = _stems(vocabulary), sorted({word for words in lexicon for word in words})
+    entry = pc.index_in(stems, pa.array(known, stems.type)).fill_null(-1).to_numpy()[numbers]
+    has_word = np.zeros((len(texts), len(known)), bool)
+    has_word[row[entry >= 0], entry[entry >= 0]] = True
+    pooled = [has_word[:, np.isin(known, words)].sum(axis=1)[:, None] >= _COUNT_STEPS for words in lexicon if words]
     shares = _with_steps([*_shape_shares(vocabulary, numbers, counts), *repetition])
-    return np.column_stack([shares, has_word]).astype(np.float32)
+    return np.column_stack([shares, has_word, *pooled]).astype(np.float32)
 
 
 def metadata_view(texts: pa.Array, tags: pa.Array) -> np.ndarray:

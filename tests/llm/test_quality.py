@@ -31,7 +31,7 @@ def test_held_out_documents_are_judged_right_despite_noisy_labels(session):
     labels = [(doc_id, truth[doc_id][0] ^ (doc_id % 31 == 0), truth[doc_id][1]) for doc_id in range(1400)]
     docs, training = table(session, rows), Training(max_labelled=1200, nominations=40)
     model = train_quality_model(docs, table(session, labels, LABELS), training=training)
-    assert {"grobnik", "snarfle"} <= set(model.lexicon) and model.n_pseudo_labels > 100
+    assert ["grobnik", "snarfle"] in map(sorted, model.lexicon) and model.n_pseudo_labels > 100
     scores = model.score(docs).collect()
     held_out = [row for row in scores if row.doc_id >= 1400]
     assert sum(row.kept == (truth[row.doc_id] == (1, 0)) for row in held_out) >= 0.98 * len(held_out)
