@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.sql import quoted, string_literal
@@ -22,7 +22,10 @@ LENGTH_LABEL = "word_length="
 
 
 def pieces_sql(text: str, separator: str) -> str:
-    cut = f"split({text}, {string_literal(separator)})"
+    return f"transform(array(split({text}, {string_literal(separator)})), cut -> {_trimmed_sql(text, 'cut')})[0]"
+
+
+def _trimmed_sql(text: str, cut: str) -> str:
     filled = f"array_remove({cut}, '')"
     trailing_empties = f"array_position(reverse({cut}), try_element_at({filled}, -1)) - 1"
     return f"""CASE
@@ -40,6 +43,15 @@ def pieces(text: str, separator: str) -> Column:
     return F.expr(pieces_sql(quoted(text), separator))
 
 
+def explode_pieces(rows: DataFrame, text: str, separator: str) -> DataFrame:
+    """One row for each of the ``pieces``, as ``piece``, with its place ``pos`` from 0.
+
+    The split is projected first, so that it is made once and stays in generated code.
+    """
+    cut = rows.withColumn("_cut", F.split(F.col(quoted(text)), separator))
+    return cut.selectExpr("*", f"posexplode({_trimmed_sql(quoted(text), '_cut')}) AS (pos, piece)").drop("_cut")
+
+
 def words(text: str, also_between: str = "") -> Column:
     """The non-empty pieces of the named column between spaces, and between any further characters."""
     spaced = quoted(text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.udtf import UserDefinedTableFunction
 
 from rillwork.functions.sql import quoted
-from rillwork.functions.text import LENGTH_LABEL, WORD_LABEL, pieces, utf16_length
+from rillwork.functions.text import LENGTH_LABEL, WORD_LABEL, explode_pieces, utf16_length
 
 TableFunction = str | UserDefinedTableFunction | Callable[[Column], Column]
 
@@ -30,8 +30,7 @@ def join_lateral(rows: DataFrame, function: TableFunction, column: str) -> DataF
 
 def join_pieces(rows: DataFrame, column: str, separator: str) -> DataFrame:
     """One row per piece of ``column``: its place ``pos``, the ``piece``, and its labelled ``word`` and ``length``."""
-    placed = rows.select("*", F.posexplode(pieces(column, separator)).alias("pos", "piece"))
-    return placed.withColumns(
+    return explode_pieces(rows, column, separator).withColumns(
         {
             "pos": F.col("pos") + 1,
             "word": F.concat(F.lit(WORD_LABEL), "piece"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.text import pieces, words
+from rillwork.functions.text import explode_pieces, words
 from rillwork.operators.ranking import top_k
 from rillwork.operators.scans import Scanner, sums
 from rillwork.plans.slices import Slices
@@ -15,7 +15,7 @@ from rillwork.plans.slices import Slices
 
 def piece_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     """Occurrences of every piece between single spaces; an empty piece counts as the empty word."""
-    return lines.select(F.explode(pieces(text, " ")).alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
+    return explode_pieces(lines, text, " ").groupBy(F.col("piece").alias("word")).agg(F.count("*").alias("cnt"))
 
 
 def word_counts(lines: DataFrame, text: str = "line", groups: Sequence[str] = ()) -> DataFrame:

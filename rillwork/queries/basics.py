@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.printing import change_line, row_line
-from rillwork.functions.text import pieces, scaled_hash, utf16_length
+from rillwork.functions.text import explode_pieces, pieces, scaled_hash, utf16_length
 from rillwork.functions.times import is_plausible
 from rillwork.jobs.sensor_streams import EXPORT_SCHEMA
 from rillwork.jobs.statements import run_sql
@@ -159,7 +159,7 @@ ONE_SENSOR_SQL = "SELECT seq, id, epoch_s, temperature FROM sensor_readings WHER
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per piece between single spaces, leading and inner empty ones included."""
-    return stored_text_lines(spark, data_dir).select("line_id", F.explode(pieces("line", " ")).alias("word"))
+    return explode_pieces(stored_text_lines(spark, data_dir), "line", " ").selectExpr("line_id", "piece AS word")
 
 
 TOKENS_SQL = f"SELECT line_id, unnest({inputs.pieces_sql('line', ' ')}) AS word FROM text_lines"

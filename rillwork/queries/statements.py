@@ -63,15 +63,19 @@ MINUTE_FRAMES_SQL = f"""
     FROM {ON_TIME_SQL} WINDOW w AS (PARTITION BY id ORDER BY epoch_s RANGE 60 PRECEDING)"""
 
 
-def _changes_sql(row: str, passes: str = "true") -> str:
-    """The changes of a struct of aggregates over ``w``, each sensor's readings so far."""
+def _changes_sql(row: str, decisive: str, passes: str = "true") -> str:
+    """The changes of a struct of aggregates over ``w``, each sensor's readings so far.
+
+    The struct changes exactly when its field ``decisive`` does. DuckDB's sums can't tell, as their rounding varies.
+    """
     return f"""
         WITH steps AS (
             SELECT seq, id, CASE WHEN {passes} THEN {row} END AS new
             FROM (SELECT seq, id, {FINITE_SQL} AS t FROM sensor_readings WHERE id IS NOT NULL)
             WINDOW w AS (PARTITION BY id ORDER BY seq)),
         changed AS (
-            SELECT *, lag(new) OVER (PARTITION BY id ORDER BY seq) AS old FROM steps QUALIFY old IS DISTINCT FROM new)
+            SELECT * FROM (SELECT *, lag(new) OVER (PARTITION BY id ORDER BY seq) AS old FROM steps)
+            WHERE old.{decisive} IS DISTINCT FROM new.{decisive})
         SELECT seq, 1 AS step, false AS is_add, id, old.* FROM changed WHERE old IS NOT NULL
         UNION ALL SELECT seq, 1 + (old IS NOT NULL)::INT, true, id, new.* FROM changed WHERE new IS NOT NULL"""
 
@@ -83,7 +87,8 @@ def group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GROUP_CHANGES_SQL = _changes_sql(
     """{cnt: count(t) OVER w, min_temp: min(t) OVER w, max_temp: max(t) OVER w,
-        sum_temp: sum(t) OVER w, avg_temp: avg(t) OVER w}"""
+        sum_temp: sum(t) OVER w, avg_temp: avg(t) OVER w}""",
+    "cnt",
 )
 
 
@@ -92,7 +97,7 @@ def cool_sensor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on(jobs.track_sql_groups, spark, data_dir, "sensor_readings", statement=COOL_SENSORS)
 
 
-COOL_SENSOR_CHANGES_SQL = _changes_sql("{max_temp: max(t) OVER w}", "max(t) OVER w < 30")
+COOL_SENSOR_CHANGES_SQL = _changes_sql("{max_temp: max(t) OVER w}", "max_temp", "max(t) OVER w < 30")
 
 
 def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:

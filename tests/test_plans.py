@@ -111,3 +111,8 @@ def test_a_batch_is_read_at_most_three_times(spark, tmp_path, monkeypatch, job,
     dirty_tables.deliver(tmp_path / "in", table, rows)
     job(spark, str(tmp_path / "in"), str(tmp_path / "out"), **options)
     assert len(rows) <= sum(taken) <= 3 * len(rows)
+
+
+@pytest.mark.parametrize("query", [basics.tokens, words.line_pieces], ids=lambda query: query.__name__)
+def test_a_line_is_split_once(spark, dirty_dir, query):
+    assert _plan(query, spark, dirty_dir).count("split(") == 1
