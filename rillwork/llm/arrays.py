@@ -100,7 +100,7 @@ def parcels(routes: np.ndarray, shards: int, **columns: np.ndarray | pa.Array) -
     firsts = np.flatnonzero(changes(shard[order]))
     offsets = np.append(firsts, len(order))
     lists = {name: list_array(pa.array(column).take(order), offsets) for name, column in columns.items()}
-    return pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), **lists})
+    return pa.record_batch({"shard": shard[order[firsts]].astype(np.int32), **lists})
 
 
 def unpacked(table: pa.Table, name: str) -> np.ndarray:

@@ -18,9 +18,13 @@ _BITMAP_WORDS = 1 << 19
 _SAMPLES_PER_CELL = 16
 
 
+def partition_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def group_count(spark: SparkSession) -> int:
     """How many groups to cut work into, so that hashing them loads the shuffle partitions evenly."""
-    return _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _GROUPS_PER_PARTITION * partition_count(spark)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -17,7 +17,7 @@ windows, which are routed by their own hash. No step can miss a repeat or report
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -43,9 +43,9 @@ from rillwork.llm.arrays import (
 )
 from rillwork.llm.bwt import sort_suffixes
 from rillwork.llm.corpus import texts_of, variant
-from rillwork.llm.layout import group_count, stored
+from rillwork.llm.layout import partition_count, stored
 
-_TEXT_BYTES_PER_SHARD = 16 << 20
+_TEXT_BYTES_PER_SHARD = 6 << 20
 _HASHED_AT_ONCE = 1 << 15
 _SYMBOLS_PER_TRANSFORM = 1 << 17
 
@@ -53,12 +53,12 @@ _SYMBOLS_PER_TRANSFORM = 1 << 17
 _CROWDED_IN_CHUNK = 64
 _CROWDED_IN_ALL = 100_000
 
-_ANCHORS = "shard BIGINT, anchor ARRAY<BIGINT>, doc_id ARRAY<BIGINT>, start ARRAY<INT>, windows ARRAY<SMALLINT>"
+_ANCHORS = "shard INT, anchor ARRAY<BIGINT>, doc_id ARRAY<BIGINT>, start ARRAY<INT>, windows ARRAY<SMALLINT>"
 _SEGMENTS = (
-    "shard BIGINT, route ARRAY<INT>, doc_id ARRAY<BIGINT>, variant ARRAY<INT>, start ARRAY<INT>, "
+    "shard INT, route ARRAY<INT>, doc_id ARRAY<BIGINT>, variant ARRAY<INT>, start ARRAY<INT>, "
     "windows ARRAY<SMALLINT>, segment ARRAY<BINARY>"
 )
-_MARKS = "shard BIGINT, doc_id ARRAY<BIGINT>, kind ARRAY<INT>, start ARRAY<INT>, stop ARRAY<INT>"
+_MARKS = "shard INT, doc_id ARRAY<BIGINT>, kind ARRAY<INT>, start ARRAY<INT>, stop ARRAY<INT>"
 _SPANS = "doc_id BIGINT, kinds ARRAY<INT>, starts ARRAY<INT>, stops ARRAY<INT>"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, stop: INT>>, kept BINARY"
 
@@ -300,11 +300,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("window must be between 1 and 1,000 bytes")
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(group_count(docs.sparkSession), size // _TEXT_BYTES_PER_SHARD)
+    shards = max(partition_count(docs.sparkSession), size // _TEXT_BYTES_PER_SHARD)
 
-    def spans(sent: DataFrame, mark, label: str) -> DataFrame:
-        marks = sent.groupBy("shard").applyInArrow(lambda received: mark(received), _MARKS)
-        return stored(marks.groupBy("shard").applyInArrow(_merge_marks, _SPANS), label)
+    def in_shards(sent: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """A task for each shard, rather than as many as hashing happens to put together."""
+        dealt = sent.repartitionById(shards, "shard").groupBy("shard")
+        return dealt.applyInArrow(lambda received: function(received), schema)
+
+    def spans(sent: DataFrame, mark: Callable[[pa.Table], pa.Table], label: str) -> DataFrame:
+        return stored(in_shards(in_shards(sent, mark, _MARKS), _merge_marks, _SPANS), label)
 
     anchors = texts.mapInArrow(partial(_send_anchors, window, shards), _ANCHORS)
     shared = spans(anchors, partial(_mark_shared, shards), "shared-anchors")
