@@ -105,8 +105,8 @@ def sample_cuts(rows: DataFrame, column: str) -> list:
     The sample's size follows the shuffle partitions, not the data, and only decides where cells end.
     """
     wanted = _SAMPLES_PER_CELL * group_count(rows.sparkSession)
-    sample = rows.select(column).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).toArrow()
-    return sorted(set(sorted(sample[column].to_pylist())[_SAMPLES_PER_CELL::_SAMPLES_PER_CELL]))
+    sample = rows.select(column).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).collect()
+    return sorted(set(sorted(value for (value,) in sample)[_SAMPLES_PER_CELL::_SAMPLES_PER_CELL]))
 
 
 def cell_of(value: Column, cuts: Sequence[int] | Sequence[str]) -> Column:
