@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.llm.corpus import BLANKS, WORD, texts_of, variant
-from rillwork.llm.layout import let, lined_up, stored
+from rillwork.llm.layout import let, lined_up, partition_count, stored
 
 MOST_SOURCES = 100_000
 _SHUFFLE_ROUNDS = 32
@@ -125,12 +125,14 @@ def _slots(sources: DataFrame, block: int, shard_blocks: int, seed: int) -> Data
     draws = sources.where(n_slots > 0).select(
         "rank", "n_slots", F.explode(F.sequence(F.lit(0), n_slots - 1, F.lit(_DRAWS_PER_ROW))).alias("first")
     )
-    draws = draws.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))).select(
+    draws = draws.repartition(partition_count(sources.sparkSession)).select(
         "rank", F.explode(F.sequence(first, F.least(first + _DRAWS_PER_ROW, n_slots) - 1)).alias("draw")
     )
     counts = draws.groupBy("rank", F.pmod(F.xxhash64("rank", "draw", F.lit(seed)), n_shards).alias("shard")).count()
     earlier = Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("first", F.sum("count").over(earlier) - F.col("count")).repartition("rank", "shard")
+    counts = counts.withColumn("first", F.sum("count").over(earlier) - F.col("count"))
+    # These few rows stand for all slots. With a fixed number of partitions, Spark won't merge them into one task.
+    counts = counts.repartition(partition_count(sources.sparkSession), "rank", "shard")
     slots = counts.select("rank", "shard", F.explode(F.sequence(first, first + F.col("count") - 1)).alias("slot"))
 
     # A source's short last block ends every pass, and its last slot stops at its quota.
