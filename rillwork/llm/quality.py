@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rillwork.llm.arrays import chunks, matrix_of, rows_as_binary
 from rillwork.llm.corpus import texts_of
 from rillwork.llm.layout import stored
-from rillwork.llm.views import Lexicon, content_view, distinct_stems, metadata_view
+from rillwork.llm.views import LEVELS, Lexicon, content_view, distinct_stems, metadata_view
 from rillwork.plans.search import is_among_sql
 
 VIEWS = ("content", "metadata")
@@ -33,7 +33,7 @@ CLEAN = {"quality": 1, "toxic": 0}
 _HELD_OUT_ONE_IN = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
 _LEAST_Z_SCORE = 5
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 512
 _DESCRIBED = "doc_id BIGINT, text_hash BIGINT, content BINARY, metadata BINARY"
 _NOMINEES = "label STRING, pupil STRING, value BIGINT, margin DOUBLE, doc_id BIGINT, features BINARY"
 
@@ -60,24 +60,30 @@ def _probability(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _blocks(features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few rows at a time as real numbers, with a last column of ones. A view's bytes are eight times smaller."""
+    for first in range(0, len(features), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        block = features[rows] / (LEVELS if features.dtype == np.uint8 else 1)
+        yield rows, np.column_stack([block, np.ones(len(block))])
+
+
 def _logits(model: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return features @ model[:-1] + model[-1]
+    return np.concatenate([np.zeros(0), *(block @ model for _, block in _blocks(features))])
 
 
 def _fit(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, prior: np.ndarray | None = None) -> np.ndarray:
     """Logistic regression by Newton's method, drawn towards ``prior``. The intercept comes last."""
     prior = np.zeros(features.shape[1] + 1) if prior is None else prior
-    blocks = [slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(features), _ROWS_AT_ONCE)]
 
     def loss(model: np.ndarray) -> float:
-        misfits = (np.logaddexp(0, (1 - 2 * classes[rows]) * _logits(model, features[rows])) for rows in blocks)
-        return sum(weights[rows] @ misfit for rows, misfit in zip(blocks, misfits)) + np.sum((model - prior) ** 2) / 2
+        misfits = np.logaddexp(0, (1 - 2 * classes) * _logits(model, features))
+        return weights @ misfits + np.sum((model - prior) ** 2) / 2
 
     model = prior
     for _ in range(25):
         slope, curvature = model - prior, np.eye(len(model))
-        for rows in blocks:
-            block = np.column_stack([features[rows], np.ones(len(classes[rows]))])
+        for rows, block in _blocks(features):
             fitted = _probability(block @ model)
             slope = slope + block.T @ (weights[rows] * (fitted - classes[rows]))
             block *= np.sqrt(weights[rows] * fitted * (1 - fitted))[:, None]
@@ -143,7 +149,7 @@ def _nominate(
 ) -> Iterator[pa.RecordBatch]:
     """Each batch's surest documents for every label, view and class, with the other view's features."""
     for batch in filter(len, batches):
-        features, ids = {view: matrix_of(batch[view], np.float32) for view in VIEWS}, batch["doc_id"].to_numpy()
+        features, ids = {view: matrix_of(batch[view], np.uint8) for view in VIEWS}, batch["doc_id"].to_numpy()
         for label, by_view in models.items():
             for teacher, pupil in (VIEWS, VIEWS[::-1]):
                 logits = _logits(by_view[teacher], features[teacher]).round(6)
@@ -228,7 +234,7 @@ def _lexicon(labelled: DataFrame, labels: Sequence[str], size: int) -> Lexicon:
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    return matrix_of(column.combine_chunks(), np.float32) if len(column) else np.zeros((0, width), np.float32)
+    return matrix_of(column.combine_chunks(), np.uint8) if len(column) else np.zeros((0, width), np.uint8)
 
 
 def train_quality_model(

@@ -18,6 +18,9 @@ _SHARE_STEPS = np.array([0.02, 0.1, 0.25, 0.5, 0.75])
 _COUNT_STEPS = np.array([1, 2, 3, 5])
 _TAG_SLOTS = 48
 
+# Every feature lies between 0 and 1 and is held in one byte, as this many steps.
+LEVELS = 255
+
 # Lists of words, each of which speaks for one class of one label.
 Lexicon = list[list[str]]
 
@@ -31,6 +34,10 @@ def _with_steps(shares: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([*shares, *(share[:, None] > _SHARE_STEPS for share in shares)])
 
 
+def _in_bytes(*features: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.rint(np.minimum(part, 1.0) * LEVELS).astype(np.uint8) for part in features])
+
+
 def _shape_shares(vocabulary: pa.Array, numbers: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     row, total = owners(counts), np.maximum(counts, 1)
     shapes = (pc.match_substring_regex(vocabulary, shape).to_numpy(zero_copy_only=False) for shape in _WORD_SHAPES)
@@ -69,7 +76,7 @@ def content_view(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     has_word[row[entry >= 0], entry[entry >= 0]] = True
     pooled = [has_word[:, np.isin(known, words)].sum(axis=1)[:, None] >= _COUNT_STEPS for words in lexicon if words]
     shares = _with_steps([*_shape_shares(vocabulary, numbers, counts), *repetition])
-    return np.column_stack([shares, has_word, *pooled]).astype(np.float32)
+    return _in_bytes(shares, has_word, *pooled)
 
 
 def metadata_view(texts: pa.Array, tags: pa.Array) -> np.ndarray:
@@ -82,4 +89,4 @@ def metadata_view(texts: pa.Array, tags: pa.Array) -> np.ndarray:
     slots = np.fromiter((xxhash.xxh32_intdigest(tag.encode()) for tag in distinct.dictionary.to_pylist()), np.int64)
     tagged = np.zeros((len(texts), _TAG_SLOTS))
     tagged[owners(pc.list_value_length(tags).to_numpy()), slots[distinct.indices.to_numpy()] % _TAG_SLOTS] = 1
-    return np.column_stack([_with_steps(shares), tagged]).astype(np.float32)
+    return _in_bytes(_with_steps(shares), tagged)
