@@ -6,78 +6,87 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from rillwork.llm.arrays import binary_array, bytes_of, chunks, offsets_of, owners, ranges
 from rillwork.llm.corpus import texts_of
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_ENCODED_AT_ONCE = 4096
+
+# How byte-level BPE splits a text before merging, and the bytes that its vocabularies write as themselves.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_LONG_RUN_BYTES = 1024
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token can hold a space after a visible character: true of plain byte-level BPE."""
-    split = definition.get("pre_tokenizer") or {}
-    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-    untouched = not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-    return plain and untouched and all(token["special"] for token in definition.get("added_tokens", []))
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The ids of a plain byte-level BPE whose ids follow the order of its merges; None for any other tokenizer."""
+    split, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    extras = [definition.get(step) for step in ("normalizer", "truncation", "padding")]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [split.get("add_prefix_space"), *(not token["special"] for token in definition.get("added_tokens", []))]
+    if any(extras) or split.get("type") != "ByteLevel" or not split.get("use_regex", True) or "merges" not in model:
+        return None
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    tokens = [*map(chr, _VISIBLE_BYTES), *map(chr, range(256, 256 + len(hidden)))]
+    tokens += ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if [model["vocab"].get(token) for token in tokens] != list(range(len(tokens))):
+        return None
+    to_bytes = dict(enumerate(hidden, 256))
+    return {token.translate(to_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+
+
+def _has_long_run(texts: pa.Array) -> np.ndarray:
+    """Holds at least for the texts with two thousand bytes in a row that are all blank, or none blank."""
+    data, offsets = bytes_of(texts)
+    blanks = (data[: len(data) - len(data) % _LONG_RUN_BYTES] <= 0x20).reshape(-1, _LONG_RUN_BYTES)
+    starts = np.flatnonzero(blanks.all(axis=1) | ~blanks.any(axis=1)) * _LONG_RUN_BYTES
+    return np.bincount(np.searchsorted(offsets, starts, "right") - 1, minlength=len(texts)) > 0
 
 
 class _Encoder:
-    """Gives the ids that the tokenizer gives, but asks it only once about each word that it remembers."""
+    """Gives the ids that ``tokenizers`` gives.
 
-    def __init__(self, definition: str, by_words: bool) -> None:
-        from tokenizers import Tokenizer
+    For a plain byte-level BPE, ``tiktoken`` finds the same ids several times faster. It is spared
+    only texts with very long runs, on which its time grows with the square of the run.
+    """
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._by_words = Tokenizer.from_str(definition), by_words
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
+        self._definition, self._general, self._fast = definition, None, None
+        if ranks:
+            self._fast = tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-1] = (data[1:] == 0x20) & visible[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, starts = bytes_of(pa.array(self._ids_of(words.dictionary.to_pylist()), pa.binary()))
-        numbers, starts = words.indices.to_numpy(), starts // _ID.itemsize
-        counts = np.diff(starts)[numbers]
-        return ids.view(_ID)[ranges(starts[numbers], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if not self._by_words or len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _ENCODED_AT_ONCE):
-            some = new[first : first + _ENCODED_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            ids, ends = np.fromiter(chain(*lists), _ID).tobytes(), offsets_of(list(map(len, lists))) * _ID.itemsize
-            self._known.update(zip(some, map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
-        return list(map(self._known.__getitem__, words))
-
-
-def _cut(
-    definition: Broadcast, by_words: bool, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition.value, by_words)
+        encoded = [
+            self._fast.encode_to_numpy(text, disallowed_special=())
+            if self._fast and not has_long_run
+            else self._encode_generally(text)
+            for text, has_long_run in zip(texts.to_pylist(), _has_long_run(texts))
+        ]
+        return np.concatenate(encoded, dtype=_ID), offsets_of(list(map(len, encoded)))
+
+    def _encode_generally(self, text: str) -> np.ndarray:
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.encode_special_tokens = True
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, _ID)
+
+
+def _cut(shipped: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(*shipped.value)
     for chunk in chunks(batches):
         ids, offsets = encoder.encode(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -106,6 +115,5 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: st
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    cut = partial(_cut, shipped, bool(_splits_at_spaces(json.loads(definition))), capacity, end_id)
-    return texts_of(docs).mapInArrow(cut, _PIECES)
+    shipped = docs.sparkSession.sparkContext.broadcast((definition, _merge_ranks(json.loads(definition))))
+    return texts_of(docs).mapInArrow(partial(_cut, shipped, capacity, end_id), _PIECES)

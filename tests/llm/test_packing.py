@@ -44,6 +44,7 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives(session, file_name):
     path, rng = os.path.join(os.path.dirname(default_tokenizer()), file_name), random.Random(0)
     parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "a", "É", "1", "!", "😀", "<|endoftext|>"]
     rows = odd_corpus() + [(10**6 + n, "".join(rng.choices(parts, k=30)), None) for n in range(300)]
+    rows += [(-1, "ab" * 50_000, None), (-2, " " * 50_000 + "a", None)]
     tokenizer, expected = Tokenizer.from_file(path), []
     tokenizer.encode_special_tokens = True
     for doc_id, text in identified(rows):
