@@ -2,28 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.llm.layout import spread_join, stored
 
+_EDGES = "low BIGINT, high BIGINT"
+
+
+def _stars_of(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Edges that connect the same nodes, each from the least node of a component to one of its others."""
+    nodes, ends = np.unique([edges["low"].to_numpy(), edges["high"].to_numpy()], return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"low": nodes[root[leaves]], "high": nodes[leaves]})
+
+
+def _contract(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= edges_at_once:
+            yield _stars_of(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars_of(pa.concat_batches(held))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node is both the high end of an edge and an end of another."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    return nodes.where("is_high = 1 AND degree > 1").isEmpty()
+
+
+def _moved_up(edges: DataFrame) -> DataFrame:
+    """Move the edge to a parent on to the grandparent, and every other edge on to the parents of its ends.
+
+    A node's parent is its least smaller neighbour. This keeps the components and halves the chains.
+    """
+    parents = edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+    above = parents.select(F.col("high").alias("low"), F.col("parent").alias("above"))
+    ends = spread_join(edges, parents.drop("degree"), "high", ["low"], weights=parents.drop("parent"))
+    ends = spread_join(ends, above, "low", ["high"], "left", edges.groupBy("low").count())
+    one = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+    other = F.coalesce("above", "low")
+    moved = ends.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+    return moved.where("low < high").distinct()
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 1 << 20) -> DataFrame:
     """From edges ``(low, high)`` with ``low < high``, the edges from each component's least node to its others.
 
-    A node's parent is its least smaller neighbour. Every pass moves the edge to a parent on to the
-    grandparent, and every other edge on to the parents of its ends. That keeps the components and
-    halves the chains, until only stars are left.
+    ``edges`` is computed once and may repeat an edge. Every task first contracts its own edges to
+    stars, about ``edges_at_once`` at a time. Passes of joins then merge the stars that share nodes.
     """
-    while True:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
-        above = parents.select(F.col("high").alias("low"), F.col("parent").alias("above"))
-        ends = spread_join(edges, parents.drop("degree"), "high", ["low"], weights=parents.drop("parent"))
-        ends = spread_join(ends, above, "low", ["high"], "left", edges.groupBy("low").count())
-        to_parent = F.col("low") == F.col("parent")
-        one, other = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("above", "low")
-        moved = ends.groupBy(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-        moved = stored(moved.agg(F.bool_or(~to_parent | F.col("above").isNotNull()).alias("moved")), "components")
-        edges = moved.where("low < high").select("low", "high")
-        if moved.where("moved").isEmpty():
-            return edges
+    grouped = edges.select("low", "high").hint("rebalance", "high")
+    edges = stored(grouped.mapInArrow(partial(_contract, edges_at_once), _EDGES), "components")
+    while not _are_stars(edges):
+        edges = stored(_moved_up(edges), "components")
+    return edges

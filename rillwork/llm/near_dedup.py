@@ -103,19 +103,23 @@ def _confirm_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _with_ends(pairs: DataFrame, per_document: DataFrame) -> DataFrame:
-    """Add the columns of ``per_document`` for both ends, as ``low_*`` and ``high_*``."""
-    joined = pairs
-    for end, other in (("low", "high"), ("high", "low")):
-        side = per_document.toDF(end, *[f"{end}_{name}" for name in per_document.columns[1:]])
-        joined = spread_join(joined, possibly_among(side, pairs, end), end, [other], weights=pairs.groupBy(end).count())
-    return joined
+    """Add the columns of ``per_document`` for both ends, as ``low_*`` and ``high_*``.
+
+    A pivot may have any number of members, but a member has at most one pivot per band and needs no salt.
+    """
+
+    def side(end: str) -> DataFrame:
+        named = per_document.toDF(end, *[f"{end}_{name}" for name in per_document.columns[1:]])
+        return possibly_among(named, pairs, end)
+
+    return spread_join(pairs, side("low"), "low", ["high"]).join(side("high"), "high")
 
 
 def _links_to_pivots(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.select(F.col("pivot").alias("low"), F.col("doc_id").alias("high")).distinct()
     signed = _with_ends(pairs, classes.select("doc_id", "n_shingles", "signature"))
     pairs = stored(signed.mapInArrow(partial(_prune_pairs, similarity), _PAIRS), "plausible-pairs")
-    return stored(_with_ends(pairs, texts).mapInArrow(partial(_confirm_pairs, similarity), _PAIRS), "links")
+    return _with_ends(pairs, texts).mapInArrow(partial(_confirm_pairs, similarity), _PAIRS)
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,7 +127,7 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     members = spread_join(survivors, possibly_among(texts, survivors, "doc_id"), "doc_id", ["tile"])
     member = F.struct("doc_id", "component", "partners", "text")
     filled = members.repartition("tile").groupBy("tile").agg(F.collect_list(member).alias("members"))
-    return stored(filled.mapInArrow(partial(_confirm_tiles, similarity), _PAIRS).distinct(), "links")
+    return filled.mapInArrow(partial(_confirm_tiles, similarity), _PAIRS)
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -195,9 +199,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     stars = connected_components(_links_to_pivots(members, classes, texts, similarity))
     tiles = _open_tiles(members.where("size > 2").select("bucket", "doc_id"), stars, classes)
-    links = _links_in_tiles(tiles, texts, similarity)
-    if not links.isEmpty():
-        stars = connected_components(stars.unionByName(links))
+    stars = connected_components(stars.unionByName(_links_in_tiles(tiles, texts, similarity)))
 
     components = _with_component(classes.select("set_digest", "doc_id"), stars).select("set_digest", "component")
     rows = sketches.select("doc_id", "n_shingles", "set_digest")

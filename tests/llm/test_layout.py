@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from bisect import bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillwork.llm.components import connected_components
@@ -60,3 +61,18 @@ def test_components_of_chains_stars_and_cycles(session):
     stars = connected_components(session.createDataFrame(list(map(sorted, edges)), "low LONG, high LONG"))
     expected = [(100, node) for node in range(101, 160)] + [(300, node) for node in (*range(301, 400), 999)]
     assert_same_rows(stars, [*expected, (1, 2), (1, 3)])
+
+
+@pytest.mark.parametrize("edges_at_once", [1, 10_000])
+def test_components_do_not_depend_on_how_many_edges_a_task_contracts(session, edges_at_once):
+    rng = random.Random(4)
+    chain = rng.sample(range(1000, 1200), 200)
+    edges = [*zip(chain, chain[1:]), *(rng.sample(range(-300, 300), 2) for _ in range(320))]
+    edges = [sorted(edge) for edge in edges + edges[::7]]
+    rng.shuffle(edges)
+    least = {node: node for edge in edges for node in edge}
+    for edge in edges:
+        low, high = sorted(least[node] for node in edge)
+        least = {node: low if label == high else label for node, label in least.items()}
+    stars = connected_components(session.createDataFrame(edges, "low LONG, high LONG"), edges_at_once)
+    assert_same_rows(stars, [(label, node) for node, label in least.items() if label != node])
