@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -63,9 +63,9 @@ class _Encoder:
     only texts with very long runs, on which its time grows with the square of the run.
     """
 
-    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
+    def __init__(self, definition: str) -> None:
         self._definition, self._general, self._fast = definition, None, None
-        if ranks:
+        if ranks := _merge_ranks(json.loads(definition)):
             self._fast = tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +85,14 @@ class _Encoder:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, _ID)
 
 
+@lru_cache(maxsize=1)
+def _encoder_of(definition: str) -> _Encoder:
+    """A worker builds the vocabulary once for all its tasks."""
+    return _Encoder(definition)
+
+
 def _cut(shipped: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(*shipped.value)
+    encoder = _encoder_of(shipped.value)
     for chunk in chunks(batches):
         ids, offsets = encoder.encode(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -115,5 +121,5 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: st
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
-    shipped = docs.sparkSession.sparkContext.broadcast((definition, _merge_ranks(json.loads(definition))))
+    shipped = docs.sparkSession.sparkContext.broadcast(definition)
     return texts_of(docs).mapInArrow(partial(_cut, shipped, capacity, end_id), _PIECES)
