@@ -3,6 +3,9 @@
 A service that logs the whole conversation after every turn leaves all its prefixes behind. Each
 turn gets a hash of the conversation up to there. A conversation whose last hash is an earlier hash
 of another one is such a snapshot, and an anti-join removes it. No conversations are compared.
+
+That is decided on digests alone. Texts are then shuffled once, straight to the row that they are
+rendered into; only those of conversations with several parts take a second trip, to learn their part.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillwork.llm.layout import stored
+from rillwork.llm.layout import possibly_among, stored, surely_not_among
 
 _TURNS_PER_BLOCK = 1024
+_DIGEST_BYTES = 16
 _HASHES = ("hash_a", "hash_b")
 
 
@@ -43,14 +47,14 @@ def _running(turns: DataFrame, combine: Callable[[Column], Column], values: Mapp
 
 def _turns_of(conversations: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    turn = F.col("turn").cast("long")
+    turn, digest = F.col("turn").cast("long"), F.unhex(F.sha2(F.concat(F.hex(role), F.lit(":"), text), 256))
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         turn.alias("turn"),
         F.coalesce(F.call_function("div", turn, F.lit(_TURNS_PER_BLOCK)), F.lit(2**63 - 1)).alias("block"),
         role.alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(F.concat(F.hex(role), F.lit(":"), text), 256)).alias("digest"),
+        F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
     )
 
 
@@ -70,6 +74,37 @@ def _term(name: str) -> Column:
     return F.xxhash64(F.lit(name), "position", "digest")
 
 
+def _parts(turns: DataFrame, hashed: DataFrame, kept: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per ``conv_id`` and ``part``, its distinct ``turns`` in order. Repeated rows merge ahead of every shuffle."""
+    identity = F.struct("conv_id", "turn", "digest").alias("identity")
+    part = F.call_function("div", F.col("position") - 1, F.lit(turns_per_part)).cast("int").alias("part")
+    long = hashed.where(F.col("position") == turns_per_part + 1)
+    turns = possibly_among(turns, kept, "conv_id").drop("block")
+    whole = surely_not_among(turns, long, "conv_id").withColumn("part", F.lit(0))
+    cut = possibly_among(turns, long, "conv_id").select("*", identity).dropDuplicates(["identity"])
+    cut = cut.join(possibly_among(hashed, long, "conv_id").select(identity, part), "identity").drop("identity")
+    turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", "role", "digest", "text")
+    return whole.unionByName(cut).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+
+def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
+    """The ``text`` of an array of turns, and the ``learnt`` spans in it."""
+
+    def opening(turn: Column) -> Column:
+        return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        start = so_far["length"] + F.length(opening(turn))
+        stop = start + F.length(turn["text"]) + len(template.after_text)
+        longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop")))
+        spans = F.when(turn["role"] == template.learnt_role, longer).otherwise(so_far["spans"])
+        return F.struct(stop.alias("length"), spans.alias("spans"))
+
+    nothing = F.expr("struct(0L AS length, cast(array() AS ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>) AS spans)")
+    texts = F.transform(turns, lambda turn: F.concat(opening(turn), turn["text"], F.lit(template.after_text)))
+    return F.array_join(texts, "").alias("text"), F.aggregate(turns, nothing, advance)["spans"].alias("learnt")
+
+
 def format_conversations(
     conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
@@ -84,24 +119,14 @@ def format_conversations(
     are ordered by role and then by a hash of the text. A repeated row counts once, and a row without
     an id is left out. An empty table gives no rows.
     """
-    turns, identity = _turns_of(conversations), ["conv_id", "turn", "digest"]
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    turns = _turns_of(conversations)
     numbered = _running(stored(turns.drop("text").distinct(), "turns"), F.sum, {"position": F.lit(1)})
     hashed = stored(_running(numbered, F.bit_xor, {name: _term(name) for name in _HASHES}), "turn-hashes")
+    kept = stored(_maximal(hashed), "maximal-conversations")
 
-    part = F.call_function("div", F.col("position") - 1, F.lit(turns_per_part)).cast("int").alias("part")
-    kept = _maximal(hashed).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), ((F.col("n_turns") - 1) / turns_per_part).cast("int")))
-    )
-    places = hashed.select(F.struct(*identity).alias("identity"), "conv_id", "position", part)
-    texts = turns.select(F.struct(*identity).alias("identity"), "role", "text").dropDuplicates(["identity"])
-    placed = places.join(kept, ["conv_id", "part"]).join(texts, "identity")
-
-    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    rendered = F.concat(opening, "text", F.lit(template.after_text))
-    stop = F.sum(F.length(rendered)).over(Window.partitionBy("conv_id", "part").orderBy("position"))
-    span = F.struct((stop - F.length(rendered) + F.length(opening)).alias("start"), stop.alias("stop"))
-    placed = placed.withColumns({"rendered": rendered, "span": F.when(F.col("role") == template.learnt_role, span)})
-    return placed.groupBy("conv_id", "part", "n_turns", "copies").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "rendered")))["rendered"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("learnt"),
-    )
+    last_part = F.call_function("div", F.col("n_turns") - 1, F.lit(turns_per_part)).cast("int")
+    wanted = kept.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+    parts = _parts(turns, hashed, kept, turns_per_part).join(wanted, ["conv_id", "part"])
+    return parts.select("conv_id", "part", "n_turns", "copies", *_rendered(F.col("turns"), template))

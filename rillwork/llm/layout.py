@@ -76,10 +76,19 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The keys are hashed into a bitmap of fixed size, which is all that is broadcast.
     """
+    return _join_to_bitmap(rows, wanted, key, "semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out. None has its key in ``wanted``."""
+    return _join_to_bitmap(rows, wanted, key, "anti")
+
+
+def _join_to_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)
 
 
 def lined_up(rows: DataFrame, key: str, size: Column, order: Sequence[str], name: str, seed: int = 0) -> DataFrame:

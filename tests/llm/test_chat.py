@@ -48,6 +48,22 @@ def test_nulls_and_ties(session):
     assert_same_rows(found, [(1, "[assistant]a|[user]b|[unknown]|[user]last|"), (2, "[ab]c|"), (3, "[a]bc|")])
 
 
+def test_tied_turns_keep_their_order_however_a_conversation_is_cut(session):
+    # Made-up chat turns, without numbers or all with the same one, and each logged three times.
+    rows = [(1, turn, role, f"text {n}") for turn in (None, 7) for role in ("user", "assistant") for n in range(6)] * 3
+    turns = table(session, rows, TURNS)
+    (whole,) = format_conversations(turns, PLAIN).collect()
+    parts = sorted(format_conversations(turns, PLAIN, turns_per_part=5).collect(), key=lambda row: row.part)
+    assert [row.text.count("|") for row in parts] == [5, 5, 5, 5, 4]
+    assert "".join(row.text for row in parts) == whole.text
+
+
+def test_other_columns_are_ignored_whatever_their_names(session):
+    # Made-up chat turn.
+    turns = table(session, [(1, 0, "user", "a", 5, "b", 9)], f"{TURNS}, part INT, digest STRING, position INT")
+    assert_same_rows(format_conversations(turns, PLAIN), [(1, 0, 1, 1, "[user]a|", [])])
+
+
 def test_the_default_template_is_chatml(session):
     (row,) = format_conversations(table(session, [(1, 0, "assistant", "Hello")], TURNS)).collect()
     assert row.text == "<|im_start|>assistant\nHello<|im_end|>\n"
