@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillwork.llm.components import connected_components
-from rillwork.llm.layout import cell_of, lined_up, possibly_among, spread_join
+from rillwork.llm.layout import cell_of, lined_up, possibly_among, spread_join, surely_not_among
 from tests.comparing import assert_same_rows
 
 
@@ -48,6 +48,14 @@ def test_the_bitmap_keeps_all_wanted_rows_and_few_others(session):
     assert kept >= set(range(0, 5000, 50)) and len(kept) < 110
 
 
+def test_the_two_sides_of_the_bitmap_hold_every_row_once(session):
+    rows = session.range(3000).select(F.nullif(F.col("id") % 1000, F.lit(7)).alias("key"))
+    for wanted in (session.range(0, 1000, 3).toDF("key"), session.range(0).toDF("key")):
+        outside = surely_not_among(rows, wanted, "key")
+        assert_same_rows(outside.unionByName(possibly_among(rows, wanted, "key")), rows)
+        assert outside.join(wanted, "key").isEmpty()
+
+
 def test_cells_are_found_as_by_bisection(session):
     for cuts in ([], [3], [-5, 0, 1, 7, 8, 20]):
         found = session.range(-8, 25).select("id", cell_of(F.col("id"), cuts))
