@@ -16,6 +16,10 @@ from rillwork.llm.quality import train_quality_model
 from rillwork.llm.substring_dedup import remove_repeated_passages
 from rillwork.llm.tokens import token_pieces
 from rillwork.llm.url_filter import judge_urls
+from rillwork.llm.warc import page_id_of, write_archives
+from rillwork.llm.warc_salvage import read_archives
+from rillwork.llm.whitening import fit_whitening, is_usable
+from rillwork.session import scratch_path
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
@@ -125,3 +129,43 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how likely it is to be good prose and to be free of abuse, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     return train_quality_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinate on each of eight whitened components, with the share of variance it explains.
+
+    Entries are first put in fixed point, as 1,024ths above an offset. That makes ``deviation``, the
+    squared distance from the mean times ``n`` squared, an exact integer; it is null beyond 64 bits.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    fixed = finite.selectExpr("vec_id", "transform(embedding, c -> try_add(floor(1024 * double(c)), 100000)) AS x")
+    model = fit_whitening(fixed, "x", components=8)
+    rows = model.apply(fixed, "x")
+    totals = rows.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
+    n = F.lit(model.n).cast("long")
+    offsets = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(offsets, F.expr("0L"), lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by)))
+    measured = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode_outer("whitened")).dropna(subset="pos").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error(fixed, "x")).alias("identity_error"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as it is read back from the archives that all pages were written to."""
+    path = scratch_path(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).records.select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        page_id_of("refers_to").alias("refers_to"),
+    )
