@@ -5,23 +5,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable
-from fractions import Fraction
 
 import numpy as np
 
+from rillwork.functions import limbs
 from rillwork.functions.numbers import UNFILLED
 from rillwork.operators.folds import Aggregate, TableAggregate
 from rillwork.operators.runs import Steps
 
 
-def _in_whole_units(total: Fraction, values: np.ndarray) -> tuple[int, np.ndarray, int]:
-    """The total and the values as Python integers of one unit, and how many of those make 1."""
-    fractions, exponents = np.frexp(values)
-    bits = max(53 - int(exponents.min()), total.denominator.bit_length())
-    units = np.ldexp(fractions, 53).astype(np.int64).astype(object) << (exponents + bits - 53).astype(object)
-    return int(total * (1 << bits)), units, 1 << bits
-
-
 def mean(name: str = "avg_temp", tolerance: float | None = None) -> Aggregate:
     """The sum divided by the count. The sum is exact, so however rows are split, every bit of the mean is the same.
 
@@ -29,23 +21,24 @@ def mean(name: str = "avg_temp", tolerance: float | None = None) -> Aggregate:
     """
 
     def add(state, values):
-        before, units, one = _in_whole_units(state[0], values)
-        return Fraction(before + units.sum(), one), state[1] + len(values)
+        return state[0] + limbs.total(values), state[1] + len(values)
+
+    def result(state):
+        return (state[0] / (state[1] << -limbs.BITS * limbs.LOWEST_BIN) if state[1] else math.nan,)
 
     def running(state, values):
-        before, units, one = _in_whole_units(state[0], values)
-        totals, counts = before + units.cumsum(), np.arange(state[1] + 1, state[1] + len(values) + 1)
-        means = (totals / (counts.astype(object) * one)).astype(float)
-        previous = np.append(float(state[0] / state[1]) if state[1] else math.nan, means[:-1])
-        silent = tolerance is not None and np.abs(values - previous) <= tolerance
-        return Steps((Fraction(totals[-1], one), int(counts[-1])), [means], silent)
+        counts = np.arange(state[1] + 1, state[1] + len(values) + 1)
+        means = limbs.quotients(*limbs.running_totals(state[0], values), counts)
+        with np.errstate(over="ignore"):
+            silent = tolerance is not None and np.abs(values - np.append(result(state), means[:-1])) <= tolerance
+        return Steps(add(state, values), [means], silent)
 
     return Aggregate(
         schema=f"{name} DOUBLE",
-        empty=lambda: (Fraction(0), 0),
+        empty=lambda: (0, 0),
         add=add,
         merge=lambda one, other: (one[0] + other[0], one[1] + other[1]),
-        result=lambda state: (float(state[0] / state[1]),),
+        result=result,
         running=running,
     )
 
@@ -164,6 +157,44 @@ def highest(k: int = 2, name: str = "temp") -> TableAggregate:
     )
 
 
+def commonest(name: str = "temp") -> TableAggregate:
+    """The values that have come most often, ascending and with that ``cnt``. Ties make the rows grow and shrink.
+
+    The state is the distinct values and their counts.
+    """
+
+    def merge(one, other):
+        values, places = np.unique(np.append(one[0], other[0]) + 0.0, return_inverse=True)
+        return values, np.bincount(places, np.append(one[1], other[1])).astype(np.int64)
+
+    def add(state, values):
+        return merge(state, (values, np.ones(len(values), np.int64)))
+
+    def result(state):
+        most = int(state[1].max(initial=0))
+        return [(value, most) for value in state[0][state[1] == most].tolist()]
+
+    def running(state, values):
+        after, most_before = add(state, values), state[1].max(initial=0)
+        order, counts = np.argsort(values, kind="stable"), np.empty(len(values), np.int64)
+        copies_to_come = np.searchsorted(values[order], values[order], "right") - np.arange(1, len(values) + 1)
+        counts[order] = after[1][np.searchsorted(after[0], values[order])] - copies_to_come
+        most = np.maximum.accumulate(np.maximum(counts, most_before))
+
+        # List the values as they reach the highest count. A step's rows are the latest entries of one count.
+        leads, led_before = counts == most, state[0][state[1] == most_before]
+        leaders = np.append(led_before, values[leads] + 0.0)
+        stops = len(led_before) + np.cumsum(leads)
+        sizes = stops - np.searchsorted(np.append(np.full(len(led_before), most_before), most[leads]), most)
+        step = np.repeat(np.arange(len(values)), sizes)
+        shown = leaders[np.arange(len(step)) + (stops - np.cumsum(sizes))[step]]
+        return Steps(after, [shown[np.lexsort([shown, step])], most[step]], sizes=sizes)
+
+    return TableAggregate(
+        f"{name} DOUBLE, cnt BIGINT", lambda: (np.empty(0), np.empty(0, np.int64)), add, result, merge, running
+    )
+
+
 def exponential_smoothing(keep: float = 0.8, take: float = 0.2) -> Callable[[float, float], float]:
     """A reduce function that keeps a share of the previous result and takes a share of the new value."""
     return lambda smoothed, value: keep * smoothed + take * value

@@ -6,6 +6,7 @@ held at a time. A row with a pickled ``STATE`` stands for earlier rows, and prec
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, pairwise
@@ -36,13 +37,20 @@ class Run(NamedTuple):
 class Steps(NamedTuple):
     """What an aggregate's ``running`` form returns for consecutive rows.
 
-    ``results`` has one array per result column, with an entry for each row; for a table aggregate,
-    a matrix with a row for each. ``silent`` marks rows that count but are not to be seen as a change.
+    ``results`` has one array per result column, with an entry for each row. A table aggregate gives a
+    matrix with a row for each, or else all its result rows end to end and in ``sizes`` how many, if
+    any, belong to each input row. ``silent`` marks rows that count but are not to be seen as a change.
     """
 
     state: Any
     results: Sequence[np.ndarray]
     silent: np.ndarray | bool = False
+    sizes: np.ndarray | None = None
+
+    @property
+    def rows_per_step(self) -> np.ndarray:
+        shape = np.shape(self.results[0])
+        return np.full(shape[0], math.prod(shape[1:])) if self.sizes is None else self.sizes
 
 
 def pickled(state: Any) -> bytes:
@@ -126,12 +134,14 @@ def final_states(aggregate: Aggregate, columns: list[str], groups: list[str], ba
 
 def _listed_steps(steps: list[Steps], of_type: pa.ListType) -> pa.Array:
     """For every row of ``steps``, its result rows as a list; null for a silent row."""
-    columns = [np.concatenate(parts) for parts in zip(*(step.results for step in steps))]
-    fields = list(of_type.value_type)
-    typed = [pa.array(column.ravel()).cast(field.type) for column, field in zip(columns, fields)]
+    columns = [np.concatenate(parts, axis=None) for parts in zip(*(step.results for step in steps))]
+    fields, sizes = list(of_type.value_type), [step.rows_per_step for step in steps]
+    typed = [pa.array(column).cast(field.type) for column, field in zip(columns, fields)]
     rows = pa.StructArray.from_arrays(typed, fields=fields)
-    silent = np.concatenate([np.broadcast_to(step.silent, len(step.results[0])) for step in steps])
-    offsets = np.arange(len(silent) + 1, dtype=np.int32) * (len(rows) // len(silent))
+    silent = np.concatenate([np.broadcast_to(step.silent, len(size)) for step, size in zip(steps, sizes)])
+    offsets = pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32())
+    if offsets[-1].as_py() != len(rows):
+        raise ValueError(f"the steps have {len(rows)} result rows, but their sizes add up to {offsets[-1]}")
     return pa.ListArray.from_arrays(offsets, rows, type=of_type, mask=pa.array(silent))
 
 
