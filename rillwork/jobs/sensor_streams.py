@@ -3,6 +3,10 @@
 All of them read text files or a Parquet table of lines. Invalid lines go to ``rejected`` under the
 output folder, or stop the job if it is ``strict``. Running a job again resumes it. Each also offers
 its parsed input as the streaming view ``readings``, for the caller's own SQL.
+
+Jobs that depend on the order of lines expect each batch to follow the one before. Given a ``lag``,
+line ids may instead interleave by that much (see ``streaming.reorder``); ``end_of_input`` then
+releases the lines that still wait.
 """
 
 from __future__ import annotations
@@ -15,18 +19,21 @@ from pyspark.sql import functions as F
 from rillwork.functions.catalog import register_scaled_hash, register_split
 from rillwork.functions.sql import quoted
 from rillwork.functions.text import DEFAULT_HASH_FACTOR, scaled_hash
-from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, event_time
+from rillwork.functions.times import TEN_MINUTES, TEN_SECONDS, event_time, is_plausible
 from rillwork.operators.changelog import max_changelog, mean_changelog, top_two_changelog
 from rillwork.operators.folds import Aggregate, plan_for
 from rillwork.operators.lateral import join_lateral, join_pieces
 from rillwork.operators.parsing import parse_lines
 from rillwork.operators.readings import with_event_time
+from rillwork.operators.scans import sums
+from rillwork.operators.watermarks import WATERMARK, with_watermark
 from rillwork.plans.slices import Slices
 from rillwork.sinks.csv import CsvTable
 from rillwork.sources.lines import is_numbered, stream_lines
 from rillwork.streaming.event_time import Progress
 from rillwork.streaming.intake import take_readings
 from rillwork.streaming.keyed import CarriedScanner, aggregate_changes
+from rillwork.streaming.reorder import OVERDUE, ReorderBuffer
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
 VIEW = "readings"
@@ -35,31 +42,46 @@ EXPORT_SCHEMA = "id STRING, temperature DOUBLE"
 _FOR_ONE_SENSOR = f"SELECT line_id, id, temperature FROM {VIEW} WHERE id = :sensor"
 
 
-def _run(
+def run_on_lines(
     job: StreamJob,
     source: str,
     input_format: str,
     strict: bool,
-    step: Callable[[MicroBatch, DataFrame, int], None],
+    step: Callable[[MicroBatch, DataFrame, int | None], None],
     ordered: bool,
     shape: Callable[[DataFrame], DataFrame] = lambda readings: readings,
-    closing: Callable[[MicroBatch], None] | None = None,
+    lag: int | None = None,
+    end_of_input: bool = False,
+    closing: Callable[[MicroBatch, DataFrame | None], None] | None = None,
 ) -> None:
-    """Call ``step`` with each batch's readings and their number. Its SQL sees them as the view."""
+    """Call ``step`` with each batch's readings and their number, if known. Its SQL sees them as the view.
+
+    At the ``end_of_input``, any readings that the ``lag`` held back go to ``closing``, or else to a last step.
+    """
     lines = stream_lines(job.spark, source, input_format, job.pace.files_per_batch)
     offered = lines.select("line_id", "line") if is_numbered(lines) else lines.select("line")
     shape(parse_lines(offered, strict=strict)).createOrReplaceTempView(VIEW)
+    buffer = ReorderBuffer("line_id", lag) if lag is not None and is_numbered(lines) else None
+
+    def viewed(readings: DataFrame) -> DataFrame:
+        (readings := shape(readings)).createOrReplaceTempView(VIEW)
+        return readings
 
     def on_batch(batch: MicroBatch, rows: DataFrame) -> None:
-        readings, count = take_readings(batch, rows, strict, ordered)
-        readings = shape(readings)
-        readings.createOrReplaceTempView(VIEW)
-        step(batch, readings, count)
+        readings, count = take_readings(batch, rows, strict, ordered, buffer)
+        step(batch, viewed(readings), count)
 
-    job.run(lines, on_batch, closing=closing)
+    def on_end(batch: MicroBatch) -> None:
+        last = viewed(buffer.waiting(batch)) if buffer else None
+        if closing:
+            closing(batch, last)
+        elif buffer:
+            step(batch, last, None)
 
+    job.run(lines, on_batch, closing=on_end if end_of_input else None)
 
-def _per_sensor(readings: DataFrame, count: int) -> Slices:
+
+def _per_sensor(readings: DataFrame, count: int | None) -> Slices:
     return Slices.plan(readings, ["id"], ["line_id"], count)
 
 
@@ -69,13 +91,44 @@ def load_readings(
     """Append every valid line to the typed table ``readings``."""
     job = StreamJob(spark, output, "load_readings", pace, source=source)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         batch.append(job.table("readings"), batch.spark.sql(f"SELECT * FROM {VIEW}"))
 
-    _run(job, source, input_format, strict, step, ordered=False)
+    run_on_lines(job, source, input_format, strict, step, ordered=False)
     return job.table("readings").read()
 
 
+def merge_overlapping_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    lag: int,
+    delay_s: int = 1,
+    end_of_input: bool = False,
+    strict: bool = False,
+    pace: Pace = Pace(),
+) -> dict[str, DataFrame | None]:
+    """Merge gateway files whose line ids interleave within ``lag`` into one ordered, watermarked stream, ``merged``.
+
+    The input is Parquet, in which the rows of one ``file_name`` arrive together. A reading with a
+    plausible time is appended once no line within the lag can still precede it, with its number among
+    its sensor's readings and the watermark that it met. Readings that come later go to ``overdue``.
+    ``end_of_input`` says that nothing more will arrive, which releases the rest.
+    """
+    job = StreamJob(spark, output, "merge_overlapping_files", pace, source=source, lag=lag, delay_s=delay_s)
+
+    def step(batch: MicroBatch, released: DataFrame, count: int | None) -> None:
+        readings, latest_s = batch.keep(released.where(is_plausible("epoch_s"))), batch.marks.get("latest_s")
+        found = batch.measure(readings, "line_id", latest_s=F.greatest(F.max("epoch_s"), F.lit(latest_s)))
+        batch.marks["latest_s"] = found["latest_s"]
+        marked = batch.keep(with_watermark(readings, "line_id", delay_s, latest_s)).selectExpr("*", "1L AS reading_no")
+        numbered = CarriedScanner(batch).running(marked, _per_sensor(readings, found["rows"]), sums("reading_no"))
+        batch.append(job.table("merged"), numbered.select(*readings.columns, "reading_no", WATERMARK))
+
+    run_on_lines(job, source, "parquet", strict, step, ordered=True, lag=lag, end_of_input=end_of_input)
+    return {name: job.table(name).read() for name in ("merged", OVERDUE)}
+
+
 def export_sensor(
     spark: SparkSession,
     source: str,
@@ -89,10 +142,10 @@ def export_sensor(
     job = StreamJob(spark, output, "export_sensor", pace, source=source, sensor=sensor)
     target = CsvTable(spark, job.folder.location("csv"), EXPORT_SCHEMA)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         batch.append(target, batch.spark.sql(_FOR_ONE_SENSOR, args={"sensor": sensor}).drop("line_id"))
 
-    _run(job, source, input_format, strict, step, ordered=False)
+    run_on_lines(job, source, input_format, strict, step, ordered=False)
     return target.read()
 
 
@@ -104,17 +157,19 @@ def filter_and_track_maxima(
     input_format: str = "text",
     strict: bool = False,
     pace: Pace = Pace(),
+    lag: int | None = None,
+    end_of_input: bool = False,
 ) -> dict[str, DataFrame | None]:
     """From one input, append one sensor's readings to ``filter`` and each sensor's new maxima to ``max``."""
-    job = StreamJob(spark, output, "filter_and_track_maxima", pace, source=source, sensor=sensor)
+    job = StreamJob(spark, output, "filter_and_track_maxima", pace, source=source, sensor=sensor, lag=lag)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         slices = _per_sensor(readings, count)
         changes = max_changelog(readings, slices, "temperature", "temperature", CarriedScanner(batch))
         batch.append(job.table("filter"), batch.spark.sql(_FOR_ONE_SENSOR, args={"sensor": sensor}))
         batch.append(job.table("max"), changes.where("is_add").select("line_id", "id", "temperature"))
 
-    _run(job, source, input_format, strict, step, ordered=True)
+    run_on_lines(job, source, input_format, strict, step, ordered=True, lag=lag, end_of_input=end_of_input)
     return {name: job.table(name).read() for name in ("filter", "max")}
 
 
@@ -128,6 +183,7 @@ def window_readings(
     input_format: str = "text",
     strict: bool = False,
     pace: Pace = Pace(),
+    lag: int | None = None,
 ) -> dict[str, DataFrame | None]:
     """Deliver counts per 10 minutes and per 10 seconds, and a moving mean, in event time.
 
@@ -135,7 +191,8 @@ def window_readings(
     watermark, ``delay_s`` behind the latest time, has passed it. ``end_of_input`` says that nothing
     more will arrive, which closes the last windows.
     """
-    job = StreamJob(spark, output, "window_readings", pace, source=source, delay_s=delay_s, preceding=preceding)
+    settings = {"source": source, "delay_s": delay_s, "preceding": preceding, "lag": lag}
+    job = StreamJob(spark, output, "window_readings", pace, **settings)
     windows = {"tumble_10m": TEN_MINUTES, "tumble_10s": TEN_SECONDS}
 
     def deliver(progress: Progress) -> None:
@@ -145,11 +202,16 @@ def window_readings(
         columns = ["id", event_time("epoch_s").alias("ts"), "line_id", "cnt", F.col("mean").alias("avg_temp")]
         progress.batch.append(job.table("moving_mean"), means.select(*columns))
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
-        deliver(Progress.advance(batch, batch.spark.table(VIEW).drop("ts"), "line_id", delay_s, check_order=False))
+    def advance(batch: MicroBatch) -> Progress:
+        return Progress.advance(batch, batch.spark.table(VIEW).drop("ts"), "line_id", delay_s, check_order=False)
 
-    closing = (lambda batch: deliver(Progress.end(batch, "line_id"))) if end_of_input else None
-    _run(job, source, input_format, strict, step, ordered=True, shape=with_event_time, closing=closing)
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
+        deliver(advance(batch))
+
+    def closing(batch: MicroBatch, last: DataFrame | None) -> None:
+        deliver(Progress.end(batch, "line_id", None if last is None else advance(batch).arrivals))
+
+    run_on_lines(job, source, input_format, strict, step, True, with_event_time, lag, end_of_input, closing)
     return {name: job.table(name).read() for name in (*windows, "moving_mean")}
 
 
@@ -174,7 +236,7 @@ def hash_ids(
         function = "scaled_hash"
         register_scaled_hash(spark, function, factor)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         if isinstance(function, str):
             hashes = batch.spark.sql(f"SELECT line_id, id, ts, {quoted(function)}(id) AS id_hash FROM {VIEW}")
         else:
@@ -182,7 +244,7 @@ def hash_ids(
             hashes = readings.select("line_id", "id", "ts", value.alias("id_hash"))
         batch.append(job.table("hashes"), hashes)
 
-    _run(job, source, input_format, strict, step, ordered=False, shape=with_event_time)
+    run_on_lines(job, source, input_format, strict, step, ordered=False, shape=with_event_time)
     return job.table("hashes").read()
 
 
@@ -204,26 +266,33 @@ def split_ids(
     if via_sql:
         register_split(spark, "split_pieces", separator)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         joined = join_lateral(readings, "split_pieces", "id") if via_sql else join_pieces(readings, "id", separator)
         batch.append(job.table("pieces"), joined.select("line_id", "pos", "id", "ts", "word", "length"))
 
-    _run(job, source, input_format, strict, step, ordered=False, shape=with_event_time)
+    run_on_lines(job, source, input_format, strict, step, ordered=False, shape=with_event_time)
     return job.table("pieces").read()
 
 
 def track_means(
-    spark: SparkSession, source: str, output: str, input_format: str = "text", strict: bool = False, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    input_format: str = "text",
+    strict: bool = False,
+    pace: Pace = Pace(),
+    lag: int | None = None,
+    end_of_input: bool = False,
 ) -> DataFrame | None:
     """Append each change of a sensor's mean temperature to ``changes``, as a delete and an insert."""
-    job = StreamJob(spark, output, "track_means", pace, source=source)
+    job = StreamJob(spark, output, "track_means", pace, source=source, lag=lag)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         slices = _per_sensor(readings, count)
         changes = mean_changelog(readings, slices, "temperature", "avg_temp", CarriedScanner(batch))
         batch.append(job.table("changes"), changes)
 
-    _run(job, source, input_format, strict, step, ordered=True)
+    run_on_lines(job, source, input_format, strict, step, ordered=True, lag=lag, end_of_input=end_of_input)
     return job.table("changes").read()
 
 
@@ -235,19 +304,21 @@ def track_top_two(
     input_format: str = "text",
     strict: bool = False,
     pace: Pace = Pace(),
+    lag: int | None = None,
+    end_of_input: bool = False,
 ) -> DataFrame | None:
     """Append the history of each sensor's two highest temperatures to ``changes``.
 
     Every reading deletes and inserts both ranks, unless ``minimal`` keeps only what really changed.
     """
-    job = StreamJob(spark, output, "track_top_two", pace, source=source, minimal=minimal)
+    job = StreamJob(spark, output, "track_top_two", pace, source=source, minimal=minimal, lag=lag)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         slices = _per_sensor(readings, count)
         changes = top_two_changelog(readings, slices, "temperature", "temp", minimal, CarriedScanner(batch))
         batch.append(job.table("changes"), changes)
 
-    _run(job, source, input_format, strict, step, ordered=True)
+    run_on_lines(job, source, input_format, strict, step, ordered=True, lag=lag, end_of_input=end_of_input)
     return job.table("changes").read()
 
 
@@ -261,18 +332,20 @@ def track_line_aggregate(
     input_format: str = "text",
     strict: bool = False,
     pace: Pace = Pace(),
+    lag: int | None = None,
+    end_of_input: bool = False,
 ) -> DataFrame | None:
     """Append the history of the caller's own aggregate or table aggregate per sensor to ``changes``.
 
     ``track_means`` and ``track_top_two`` are two such histories, written so that they stay in the JVM.
     """
     settings = {"source": source, "schema": aggregate.schema, "columns": columns, "emit_unchanged": emit_unchanged}
-    job = StreamJob(spark, output, "track_line_aggregate", pace, **settings)
+    job = StreamJob(spark, output, "track_line_aggregate", pace, lag=lag, **settings)
 
-    def step(batch: MicroBatch, readings: DataFrame, count: int) -> None:
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         slices = plan_for(aggregate, readings, ["id"], ["line_id"], count)
         changes = aggregate_changes(batch, readings, slices, columns, aggregate, emit_unchanged)
         batch.append(job.table("changes"), changes)
 
-    _run(job, source, input_format, strict, step, ordered=True)
+    run_on_lines(job, source, input_format, strict, step, ordered=True, lag=lag, end_of_input=end_of_input)
     return job.table("changes").read()

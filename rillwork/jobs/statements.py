@@ -1,72 +1,139 @@
-"""Jobs that run the caller's SQL on the stream ``readings``: ``seq``, ``id``, ``epoch_s``, ``temperature`` and ``ts``.
+"""Jobs that run the caller's SQL on a stream.
 
-Structured Streaming refuses OVER, never retracts, and judges lateness by batches. These jobs take
-the groups, window or frame from the statement and leave all its expressions to Spark. What they
-can't keep right is refused before the job starts. Running one again resumes it.
+Structured Streaming refuses OVER, never retracts, judges lateness by batches, and reads its source
+once per query. These jobs keep the groups, windows and frames of any number of statements themselves,
+and leave all expressions to Spark. What they can't keep right is refused before the job starts.
+Running one again resumes it.
+
+Readings are offered as ``readings``: ``seq`` or ``line_id``, ``id``, ``epoch_s``, ``temperature`` and ``ts``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillwork.functions.times import event_time_or_null
-from rillwork.jobs.readings import count_in_order, stream_readings
-from rillwork.operators import frames
-from rillwork.operators.grouped import GroupedChanges
-from rillwork.operators.readings import timed
-from rillwork.plans.slices import Slices
-from rillwork.plans.statements import Select, UnsupportedStatement
-from rillwork.sources.tables import READINGS
-from rillwork.streaming.event_time import Progress, run_in_event_time
-from rillwork.streaming.keyed import CarriedScanner
+from rillwork.jobs.sensor_streams import VIEW, run_on_lines
+from rillwork.operators.framed import FramedRows
+from rillwork.operators.parsing import READING
+from rillwork.operators.readings import timed, with_event_time
+from rillwork.plans.statements import Kind, Statement, UnsupportedStatement
+from rillwork.sources.tables import READINGS, stream_parquet
+from rillwork.streaming.intake import REJECTED
 from rillwork.streaming.native import deliver_changes, deliver_group_changes
+from rillwork.streaming.reorder import OVERDUE
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
+from rillwork.streaming.statements import NamedStream, StatementSet
 
-VIEW = "readings"
+Outputs = dict[str, DataFrame | None]
 
 
 def _stamped(readings: DataFrame) -> DataFrame:
     return readings.withColumn("ts", event_time_or_null("epoch_s"))
 
 
-def _no_readings(spark: SparkSession) -> DataFrame:
-    return _stamped(spark.createDataFrame([], READINGS))
+def _as_readings(order: str, delay_s: float) -> NamedStream:
+    return NamedStream(VIEW, order, "ts", delay_s, seconds="epoch_s")
 
 
-class _Framed:
-    """A statement with aggregates OVER one window, as the arguments of the frame operators."""
+def _run(rows: DataFrame, checked: StatementSet, job: StreamJob, end_of_input: bool) -> Outputs:
+    job.run(rows, checked.deliver, closing=checked.close if end_of_input else None)
+    return {name: job.table(name).read() for name in checked.statements}
 
-    def __init__(self, spark: SparkSession, statement: str):
-        self._select = Select(statement, VIEW, _no_readings(spark))
-        self._items, self.measures, self.frame = self._select.over_frame(("ts", "epoch_s"), "seq")
-        self._keys = {f"_key{place}": key for place, key in enumerate(self.frame.partition or [F.lit(0)])}
-        self.keys = list(self._keys)
 
-    def inputs(self, readings: DataFrame) -> DataFrame:
-        return self._select.filtered(_stamped(readings)).withColumns(self._keys)
+def run_statements(
+    rows: DataFrame,
+    stream: NamedStream,
+    output: str,
+    statements: Mapping[str, str],
+    end_of_input: bool = False,
+    pace: Pace = Pace(),
+) -> Outputs:
+    """Run named statements on one read of any streaming DataFrame, each into the table of its name under ``output``.
 
-    def outputs(self, framed: DataFrame) -> DataFrame:
-        return self._select.named(framed).select(*self._items)
+    A statement without aggregates appends its rows at once. One that groups by ``window(time, length)``
+    appends each window when the watermark closes it, and one with aggregates OVER frames a final row for
+    each on-time row. Any other grouped statement appends the deletes and inserts that each single row
+    causes, and so does a statement that reads such a result by its name.
 
+    ``end_of_input`` says that nothing more will arrive, which releases all that still waits.
+    """
+    checked = StatementSet(rows, stream, statements)
+    settings = {"schema": rows.schema.simpleString(), "stream": asdict(stream), "statements": dict(statements)}
+    return _run(rows, checked, StreamJob(rows.sparkSession, output, "run_statements", pace, **settings), end_of_input)
 
-def run_sql(spark: SparkSession, source: str, output: str, statement: str, pace: Pace = Pace()) -> DataFrame | None:
-    """Run any statement that Spark can stream, and append the changes of its result, batch by batch, to ``changes``.
 
-    A result that only grows gives inserts. Any other gives the deletes and inserts that bring it up
-    to date. A plain grouped statement, with or without HAVING, costs only the groups that a batch touches.
+def run_sql_on_table(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    name: str,
+    order: str,
+    statements: Mapping[str, str],
+    time: str | None = None,
+    delay_s: float = 1,
+    schema: str | None = None,
+    end_of_input: bool = False,
+    pace: Pace = Pace(),
+) -> Outputs:
+    """Run named statements on arriving Parquet files of any ``schema``, which SQL knows as ``name``.
+
+    ``order`` is a column of unique integers that tell the arrival, and ``time`` the event time, if there
+    is one. Filters, tumbling windows, frames and grouped statements can be mixed; see ``run_statements``.
     """
-    job = StreamJob(spark, output, "run_sql", pace, source=source, statement=statement)
-    readings, changes = _stamped(stream_readings(job, source)), job.table("changes")
-    try:
-        select = Select(statement, VIEW, readings)
-    except UnsupportedStatement:
-        select = None
-    if select and select.groups_by_values:
-        deliver_group_changes(job, readings, select, changes)
-    else:
-        deliver_changes(job, spark.sql(statement), changes)
-    return changes.read_batches() if changes.versions() else None
+    rows = stream_parquet(spark, source, schema, pace.files_per_batch)
+    checked = StatementSet(rows, NamedStream(name, order, time, delay_s), statements)
+    settings = {"source": source, "stream": asdict(checked.stream), "statements": dict(statements)}
+    return _run(rows, checked, StreamJob(spark, output, "run_sql_on_table", pace, **settings), end_of_input)
+
+
+def run_sql_on_lines(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    statements: Mapping[str, str],
+    delay_s: int = 1,
+    lag: int | None = None,
+    end_of_input: bool = False,
+    input_format: str = "text",
+    strict: bool = False,
+    pace: Pace = Pace(),
+) -> Outputs:
+    """Run named statements on one read of raw sensor lines, whose readings with a plausible time are ``readings``.
+
+    Invalid lines go to ``rejected``, or stop the job if it is ``strict``. With a ``lag``, the line ids of
+    files may interleave by that much, and readings that come later still go to ``overdue``.
+    """
+    if taken := {REJECTED, OVERDUE} & set(map(str.lower, statements)):
+        raise ValueError(f"the job has outputs of its own called {sorted(taken)}")
+    offered = with_event_time(spark.createDataFrame([], f"line_id BIGINT, {READING.toDDL()}"))
+    checked = StatementSet(offered, _as_readings("line_id", delay_s), statements)
+    settings = {"source": source, "statements": dict(statements), "delay_s": delay_s, "lag": lag}
+    job = StreamJob(spark, output, "run_sql_on_lines", pace, **settings)
+
+    def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
+        checked.deliver(batch, readings)
+
+    run_on_lines(job, source, input_format, strict, step, True, with_event_time, lag, end_of_input, checked.close)
+    return {name: job.table(name).read() for name in statements}
+
+
+def _run_one(
+    spark: SparkSession, source: str, output: str, kind: Kind, statement: str, delay_s: int, closes: bool, pace: Pace
+) -> DataFrame | None:
+    """Run a single statement on typed readings, after making sure that it is of the given kind."""
+    table = {Kind.GROUPS: "changes", Kind.WINDOWS: "windows", Kind.FRAMES: "rows"}[kind]
+    no_readings = _stamped(spark.createDataFrame([], READINGS))
+    checked = StatementSet(no_readings, _as_readings("seq", delay_s), {table: statement})
+    if checked.statements[table].kind is not kind:
+        raise UnsupportedStatement(f"expected {kind.value}")
+    job = StreamJob(spark, output, f"sql_{kind.name.lower()}", pace, source=source, statement=statement, delay_s=delay_s)
+    readings = _stamped(stream_parquet(spark, source, READINGS, pace.files_per_batch))
+    readings.createOrReplaceTempView(VIEW)
+    return _run(readings if kind is Kind.GROUPS else timed(readings), checked, job, closes)[table]
 
 
 def track_sql_groups(
@@ -74,17 +141,10 @@ def track_sql_groups(
 ) -> DataFrame | None:
     """Run a grouped statement, and append the deletes and inserts that each single reading causes to ``changes``.
 
-    Its aggregates may be count, min, max, sum and avg, with FILTER and inside any expression.
+    Counts, sums, means, variances and standard deviations, DISTINCT or not, mix with minima, maxima
+    and the like (see ``operators.grouped``). All are exact, so batch cuts change no bit of the output.
     """
-    grouped = GroupedChanges(Select(statement, VIEW, _no_readings(spark)), _no_readings(spark), "seq")
-    job = StreamJob(spark, output, "track_sql_groups", pace, source=source, statement=statement)
-
-    def step(batch: MicroBatch, readings: DataFrame) -> None:
-        count = count_in_order(batch, readings)
-        batch.append(job.table("changes"), grouped.of(_stamped(readings), count, CarriedScanner(batch)))
-
-    job.run(stream_readings(job, source), step)
-    return job.table("changes").read()
+    return _run_one(spark, source, output, Kind.GROUPS, statement, 0, False, pace)
 
 
 def run_sql_windows(
@@ -99,17 +159,9 @@ def run_sql_windows(
     """Run a statement that groups by ``window(ts, length)``, and append each window to ``windows`` when it closes.
 
     The statement sees the readings that have an id and a plausible time, and whose window was still
-    open when they came. Any aggregate will do: the rows of open windows wait in the job's state.
+    open when they came. Any aggregate will do; the usual ones keep one row per group and open window.
     """
-    size_s = Select(statement, VIEW, _no_readings(spark)).tumbling_seconds("ts")
-    job = StreamJob(spark, output, "run_sql_windows", pace, source=source, statement=statement, delay_s=delay_s)
-
-    def deliver(progress: Progress) -> None:
-        _stamped(progress.rows_of_closed_windows(size_s)).createOrReplaceTempView(VIEW)
-        progress.batch.append(job.table("windows"), progress.batch.spark.sql(statement))
-
-    run_in_event_time(job, timed(stream_readings(job, source)), "seq", delay_s, deliver, end_of_input)
-    return job.table("windows").read()
+    return _run_one(spark, source, output, Kind.WINDOWS, statement, delay_s, end_of_input, pace)
 
 
 def run_sql_frames(
@@ -121,28 +173,41 @@ def run_sql_frames(
     end_of_input: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame | None:
-    """Run a statement with aggregates OVER a moving frame, and append one row per on-time reading to ``rows``.
+    """Run a statement with aggregates OVER frames, and append one row per on-time reading to ``rows``.
 
-    The window is ordered by ``ts`` and reaches back some ROWS or a RANGE of time. Readings of one
-    time follow each other by ``seq``. Late ones, and those without an id or a time, enter no frame.
+    A window is ordered by ``ts`` and reaches back some ROWS, a RANGE of time, or without bound. Readings
+    of one time follow each other by ``seq``. Late ones, and those without an id or a time, enter no frame.
     """
-    framed = _Framed(spark, statement)
-    job = StreamJob(spark, output, "run_sql_frames", pace, source=source, statement=statement, delay_s=delay_s)
-
-    def deliver(progress: Progress) -> None:
-        over = progress.over_rows if framed.frame.by_rows else progress.over_time
-        rows = over(framed.keys, framed.frame.preceding, framed.measures, framed.inputs)
-        progress.batch.append(job.table("rows"), framed.outputs(rows))
-
-    run_in_event_time(job, timed(stream_readings(job, source)), "seq", delay_s, deliver, end_of_input)
-    return job.table("rows").read()
+    return _run_one(spark, source, output, Kind.FRAMES, statement, delay_s, end_of_input, pace)
 
 
 def query_frames(readings: DataFrame, statement: str) -> DataFrame:
     """The result of such a statement on stored readings, none of which is late. Hot keys are cut as on a stream."""
-    framed = _Framed(readings.sparkSession, statement)
-    rows, preceding = framed.inputs(timed(readings)), framed.frame.preceding
-    if not framed.frame.by_rows:
-        return framed.outputs(frames.over_time(rows, framed.keys, "epoch_s", preceding, framed.measures))
-    slices = Slices.plan(rows, framed.keys, ["epoch_s", "seq"], readings.count())
-    return framed.outputs(frames.over_rows(rows, slices, preceding, framed.measures))
+    stream, rows = _as_readings("seq", 0), _stamped(timed(readings))
+    rows.createOrReplaceTempView(VIEW)
+    framed = FramedRows(Statement(readings.sparkSession.sql(statement), [VIEW]), stream.clocks, stream.order)
+    return framed.of(framed.inputs(stream.stamped(rows)), row_count=readings.count())
+
+
+def run_sql(spark: SparkSession, source: str, output: str, statement: str, pace: Pace = Pace()) -> DataFrame | None:
+    """Run any statement that Spark can stream, and append the changes of its result, batch by batch, to ``changes``.
+
+    A result that only grows gives inserts. Any other gives the deletes and inserts that bring it up
+    to date. A plain grouped statement, with or without HAVING, costs only the groups that a batch touches.
+    """
+    readings = _stamped(stream_parquet(spark, source, READINGS, pace.files_per_batch))
+    readings.createOrReplaceTempView(VIEW)
+    result = spark.sql(statement)
+    if clashes := {"batch", "step", "is_add"} & set(map(str.lower, result.columns)):
+        raise UnsupportedStatement(f"the changelog needs the names {sorted(clashes)} for itself")
+    try:
+        grouped = Statement(result, [VIEW])
+    except UnsupportedStatement:
+        grouped = None
+    job = StreamJob(spark, output, "run_sql", pace, source=source, statement=statement)
+    changes = job.table("changes")
+    if grouped and grouped.kind is Kind.GROUPS:
+        deliver_group_changes(job, readings, grouped, changes)
+    else:
+        deliver_changes(job, result, changes)
+    return changes.read_batches() if changes.versions() else None

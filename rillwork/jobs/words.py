@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rillwork.functions.text import words
 from rillwork.operators.tumbling import tumble
 from rillwork.operators.words import frequent_candidates, piece_counts, running_word_counts, word_counts
+from rillwork.plans.joins import stacked
 from rillwork.sources.lines import read_lines, stream_lines, stream_socket
 from rillwork.sources.tables import SENT_LINES, stream_parquet
 from rillwork.streaming.intake import take_lines
-from rillwork.streaming.keyed import CarriedScanner
 from rillwork.streaming.native import keep_up_to_date
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
@@ -26,12 +26,18 @@ def count_words(spark: SparkSession, source: str, output: str, input_format: str
 
 
 def deliver_running_counts(job: StreamJob, lines: DataFrame) -> DataFrame | None:
-    """Append a word's new total to ``totals`` at each of its occurrences in any stream of lines."""
+    """Append a word's new total to ``totals`` at each of its occurrences in any stream of lines.
+
+    The totals live in Spark's keyed state store, which is fed one count per word and task. Each batch
+    brings its lines and the totals of just their words, so its cost doesn't grow with the vocabulary.
+    """
 
     def step(batch: MicroBatch, rows: DataFrame) -> None:
-        batch.append(job.table("totals"), running_word_counts(take_lines(batch, rows), CarriedScanner(batch)))
+        totals = batch.keep(rows).where("word IS NOT NULL").select("word", "cnt")
+        arrived = take_lines(batch, rows.where("word IS NULL").drop("word", "cnt"))
+        batch.append(job.table("totals"), running_word_counts(arrived, totals if batch.number else None, batch.keep))
 
-    job.run(lines, step)
+    job.run(stacked(lines, word_counts(lines)), step, output_mode="update")
     return job.table("totals").read()
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import SUMMANDS, UNFILLED, mean_of, rankable, summands, total_of
+from rillwork.functions.exact import ExactSum
+from rillwork.functions.numbers import UNFILLED, is_finite, rankable, summands, total_of
 from rillwork.functions.sql import quoted
 from rillwork.operators.scans import Latest, Scanner, TopTwo, Totals, sums
 from rillwork.plans.joins import stacked
@@ -74,11 +75,18 @@ def max_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scanne
 
 
 def mean_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scanner: Scanner = Scanner()) -> DataFrame:
-    """The history of each key's mean of finite values. A value equal to the mean counts, but emits nothing."""
-    values = rows.select(*slices.keys, *slices.order, F.col(value).alias("_value")).withColumns(summands("_value"))
-    scanned = scanner.running(values.where("numbers > 0"), slices, sums(*SUMMANDS))
-    moves = F.coalesce(F.abs(F.col("_value") - mean_of("previous_")) > MEAN_TOLERANCE, F.lit(True))
-    results = F.array(F.struct(mean_of().alias(name)))
+    """The history of each key's mean of finite values. A value equal to the mean counts, but emits nothing.
+
+    Sums are exact for values of any size, so where a key is cut changes no bit of the history.
+    """
+    values = rows.where(is_finite(value)).select(*slices.keys, *slices.order, F.col(value).alias("_value"))
+    total = ExactSum("_total", tuple(scanner.bins(values, {"mean": "_value"})["mean"]))
+    limbs = total.parts("_value")
+    parts = values.selectExpr("*", "1L AS _count", *[f"{limb} AS {column}" for column, limb in limbs.items()])
+    scanned = scanner.running(parts, slices, Totals(total, _count=F.sum))
+    excess = total.total_sql(lambda column: f"previous__count * {limbs[column]} - previous_{column}")
+    moves = F.expr(f"previous__count IS NULL OR abs({excess}) > previous__count * {MEAN_TOLERANCE!r}D")
+    results = F.array(F.struct(F.expr(total.mean_sql("_count")).alias(name)))
     return to_changelog(scanned.where(moves), slices, results, emit_unchanged=True, scanner=scanner)
 
 

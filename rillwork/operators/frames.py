@@ -15,7 +15,7 @@ from rillwork.functions.numbers import SUMMANDS, finite_or_null, mean_of, summan
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import window_end_sql
 from rillwork.operators.ranking import top_k
-from rillwork.operators.scans import hand_on, slice_seeds, so_far, sums
+from rillwork.operators.scans import Totals, hand_on, slice_seeds, so_far, sums
 from rillwork.plans.joins import join_on, stacked
 from rillwork.plans.slices import SLICE, Slices
 
@@ -73,13 +73,14 @@ def over_rows(
     preceding: int,
     measures: Mapping[str, Column | str],
     history: DataFrame | None = None,
+    ending: int = 0,
 ) -> DataFrame:
-    """Add ``measures``, aggregates as columns or SQL, over each row and up to ``preceding`` rows before it.
+    """Add ``measures``, aggregates as columns or SQL, over the rows from ``preceding`` to ``ending`` before each.
 
     The frame and the context that slices get come from the one number, so they always agree.
-    Functions that bring a frame of their own, such as ``lag`` or ``rank``, are refused by Spark.
+    Functions that bring another frame of their own, such as ``rank``, are refused by Spark.
     """
-    frame = slices.window.rowsBetween(-preceding, Window.currentRow)
+    frame = slices.window.rowsBetween(-preceding, -ending)
     return without_context(with_context(rows, slices, preceding, history).withColumns(_over(measures, frame)))
 
 
@@ -129,27 +130,31 @@ def cumulative_mean(rows: DataFrame, slices: Slices, value: str, seeds: DataFram
     ``rows_cnt`` and ``rows_mean`` end at the row itself. ``range_cnt`` and ``range_mean`` also take
     in the later rows of the same time. ``seeds`` holds the ``TALLY`` of each key's earlier times.
     """
+    framed = cumulative(tallied(rows, value), slices, TALLY, seeds)
+    means = ["rows_cnt", mean_of("rows_").alias("rows_mean"), "range_cnt", mean_of("range_").alias("range_mean")]
+    return framed.select(*rows.columns, *means)
+
+
+def cumulative(parts: DataFrame, slices: Slices, totals: Totals, seeds: DataFrame | None = None) -> DataFrame:
+    """Add any ``totals`` since the key's first row: as ``rows_*`` up to the row, and as ``range_*`` up to its time."""
     time = slices.order[0]
-    sliced = slices.assign(stacked(tallied(rows, value).withColumn(CONTEXT, F.lit(False)), seeds))
-    laid_out = stacked(sliced, slice_seeds(sliced, slices, TALLY), _peers_in_later_slices(sliced, slices))
+    sliced = slices.assign(stacked(parts.withColumn(CONTEXT, F.lit(False)), seeds))
+    laid_out = stacked(sliced, slice_seeds(sliced, slices, totals), _peers_in_later_slices(sliced, slices, totals))
 
-    # Tallies from later slices have a time but no further order, and must follow that time's rows.
+    # Totals from later slices have a time but no further order, and must follow that time's rows.
     in_order = Window.partitionBy(*slices.groups).orderBy(time, F.col(CONTEXT).asc_nulls_first(), *slices.order[1:])
     by_time = Window.partitionBy(*slices.groups).orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
-    framed = laid_out.withColumns({f"rows_{name}": F.sum(name).over(so_far(in_order)) for name in TALLY.columns})
-    framed = framed.withColumns({f"range_{name}": F.sum(name).over(by_time) for name in TALLY.columns})
-    means = ["rows_cnt", mean_of("rows_").alias("rows_mean"), "range_cnt", mean_of("range_").alias("range_mean")]
-    return without_context(framed).select(*rows.columns, *means)
+    return without_context(totals.over(totals.over(laid_out, so_far(in_order), "rows_"), by_time, "range_"))
 
 
-def _peers_in_later_slices(sliced: DataFrame, slices: Slices) -> DataFrame | None:
-    """Where cuts run through the rows of one time: for each slice, the tally of those beyond it."""
+def _peers_in_later_slices(sliced: DataFrame, slices: Slices, totals: Totals) -> DataFrame | None:
+    """Where cuts run through the rows of one time: for each slice, the totals of those beyond it."""
     if not slices.cuts:
         return None
     time = slices.order[0]
-    parts = TALLY.summarise(sliced.where(slices.is_near_cut), [*slices.groups, time], ())
+    parts = totals.summarise(sliced.where(slices.is_near_cut), [*slices.groups, time], ())
     beyond = Window.partitionBy(*slices.keys, time).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    return parts.withColumns({CONTEXT: F.lit(True), **{name: F.sum(name).over(beyond) for name in TALLY.columns}})
+    return totals.over(parts, beyond).withColumn(CONTEXT, F.lit(True))
 
 
 def tally_per_time(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:

@@ -2,92 +2,111 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import replace
+from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillwork.functions.numbers import is_finite, mean_of, summands, total_of
-from rillwork.functions.sql import quoted
-from rillwork.operators.changelog import to_changelog
-from rillwork.operators.scans import Scanner, Totals
-from rillwork.plans.slices import SLICE, Slices
-from rillwork.plans.statements import Select, UnsupportedStatement
+from rillwork.operators.extremes import live_extremes
+from rillwork.operators.partials import Partials, Tally, can_merge, can_retract, is_additive
+from rillwork.operators.scans import Scanner, sums
+from rillwork.plans.joins import stacked
+from rillwork.plans.slices import Slices
+from rillwork.plans.statements import Call, Kind, Statement, UnsupportedStatement
 
-FUNCTIONS = ("count", "min", "max", "sum", "avg", "mean")
+# The order of arrival, and for a changelog also the place within one arrival, and 1 to insert or -1 to delete.
+ORDER, STEP, SIGN = "_order", "_step", "_sign"
 
+_MEMBERS = "_members"
 
-class _Running(NamedTuple):
-    """What each row adds to some state columns, how these combine, and the aggregate that they give."""
 
-    parts: dict[str, Column]
-    combine: Callable[[str], Column]
-    result: Column
-
-
-def _running(function: str, value: str, of_type: T.DataType) -> _Running:
-    own, count = f"{value}_own", f"{value}_count"
-    if function in ("min", "max"):
-        return _Running({own: F.col(value)}, getattr(F, function), F.col(own))
-    parts = {count: F.col(value).isNotNull().cast("bigint")}
-    if function == "count":
-        return _Running(parts, F.sum, F.col(count))
-    if isinstance(of_type, (T.IntegralType, T.DecimalType)):
-        parts[own] = F.col(value).cast(T.DecimalType(38, of_type.scale) if hasattr(of_type, "scale") else "bigint")
-        return _Running(parts, F.sum, F.col(own) if function == "sum" else F.try_divide(own, count))
-    # Finite values are added up exactly. NaN and the infinities override them, in whatever order they come.
-    parts |= {f"{value}_{name}": part for name, part in summands(value).items()}
-    parts[own] = F.when(~is_finite(value), F.col(value))
-    finite = total_of(f"{value}_") if function == "sum" else mean_of(f"{value}_")
-    return _Running(parts, F.sum, F.when(F.col(count) > 0, F.coalesce(own, finite)))
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Of ``(ORDER, SIGN, _row)``, what doesn't cancel within one arrival, with a ``STEP``: deletes first, by value."""
+    net = changes.repartition(ORDER).groupBy(ORDER, "_row").agg(F.sum(SIGN).alias("_net"))
+    single = net.selectExpr(ORDER, "_row", f"explode(array_repeat(int(sign(_net)), int(abs(_net)))) AS {SIGN}")
+    return single.withColumn(STEP, F.row_number().over(Window.partitionBy(ORDER).orderBy(SIGN, "_row")))
 
 
 class GroupedChanges:
-    """The changelog ``(order, step, is_add, columns...)`` of a statement whose aggregates are among ``FUNCTIONS``.
+    """The changelog of a grouped statement, over inserts or, if it ``retracts``, over another changelog.
+
+    Counts, sums, means, variances and standard deviations may be DISTINCT. Beside them may stand
+    ``min``, ``max``, ``min_by``, ``max_by``, ``bool_and`` and ``bool_or``, and over inserts also
+    ``first``, ``last`` and the bitwise aggregates. All may have a FILTER and be part of any expression.
 
-    A row that leaves its group's result as it was emits nothing. A group is inserted when it first
-    passes HAVING, and deleted when it no longer does.
+    An arrival that leaves a group's row as it was emits nothing. A group is inserted when it first
+    passes HAVING, and deleted when it no longer does or has lost its last row.
     """
 
-    def __init__(self, select: Select, table: DataFrame, order: str):
-        self._select, self._order = select, order
-        self._items, self._passes, self._calls = select.over_aggregates(FUNCTIONS)
-        if not select.groups_by_values or not self._calls:
-            raise UnsupportedStatement(f"expected GROUP BY without window(), and some of {', '.join(FUNCTIONS)}")
-        self._keys = {f"_key{place}": group for place, group in enumerate(select.groups)}
-        try:
-            types = self._inputs(table).schema
-            self._running = {
-                name: _running(call.function, name, types[name].dataType) for name, call in self._calls.items()
-            }
-            self._results(self._inputs(table).withColumns(self._parts))
-        except AnalysisException as refusal:
-            raise UnsupportedStatement(f"only {', '.join(FUNCTIONS)} can be followed row by row") from refusal
+    def __init__(self, statement: Statement, retracts: bool = False):
+        if statement.kind is not Kind.GROUPS:
+            raise UnsupportedStatement(f"expected {Kind.GROUPS.value}")
+        for call in statement.calls.values():
+            if not (can_retract(call) if retracts else is_additive(call) or can_merge(call)):
+                raise UnsupportedStatement(f"{call.function} can't be followed {'through deletes' if retracts else 'row by row'}")
+        self._statement, self._retracts, self._keys = statement, retracts, statement.keys
+        self._order = [ORDER, STEP] if retracts else [ORDER]
+        self._shown = {prefix: self._row(prefix) for prefix in ("previous_", "")}
 
     def of(self, rows: DataFrame, row_count: int | None = None, scanner: Scanner = Scanner()) -> DataFrame:
-        inputs = self._inputs(rows)
-        slices = Slices.plan(inputs, list(self._keys), [self._order], row_count)
-        scan = Totals(**{part: running.combine for running in self._running.values() for part in running.parts})
-        scanned = scanner.running(inputs.withColumns(self._parts), slices, scan)
-        changes = to_changelog(self._results(scanned), slices, F.col("_results"), scanner=scanner)
-        return changes.drop(*self._keys)
-
-    @property
-    def _parts(self) -> dict[str, Column]:
-        return {name: part for running in self._running.values() for name, part in running.parts.items()}
-
-    def _inputs(self, rows: DataFrame) -> DataFrame:
-        values = {name: call.value for name, call in self._calls.items()}
-        return self._select.filtered(rows).withColumns({**self._keys, **values})
-
-    def _results(self, scanned: DataFrame) -> DataFrame:
-        aggregated = scanned.withColumns({name: running.result for name, running in self._running.items()})
-        carried = [F.col(name).alias(f"_kept{name}") for name in scanned.columns if name in (SLICE, *self._keys)]
-        carried.append(F.col(self._order).alias(f"_kept{self._order}"))
-        selected = self._select.named(aggregated).select(*self._items, self._passes.alias("_passes"), *carried)
-        row = F.struct(*[F.col(quoted(name)) for name in self._select.names])
-        kept = [F.col(name).alias(name.removeprefix("_kept")) for name in selected.columns if name.startswith("_kept")]
-        return selected.select(*kept, F.when(F.col("_passes"), F.array(row)).otherwise(F.array()).alias("_results"))
+        """``ORDER``, ``STEP``, ``SIGN`` and the result's columns as the struct ``_row``.
+
+        ``rows`` has the table's columns and ``ORDER``; those of a changelog also ``STEP`` and ``SIGN``.
+        """
+        inputs = self._statement.inputs(rows, *self._order, *[SIGN] * self._retracts)
+        if several_per_arrival := self._retracts or self._statement.multiplies_rows:
+            row_count = scanner.keep(inputs).count()
+        calls = {**self._statement.calls, _MEMBERS: Call("Count", (), T.LongType())}
+        partials = Partials(calls, inputs.schema, self._order, partial(scanner.bins, inputs))
+        weighed = partials.weighed(inputs, SIGN if self._retracts else "1")
+        for tally in (tally for tally in partials.tallies if tally.distinct):
+            weighed = scanner.settle(self._once_per_value(weighed, tally, row_count, scanner.within(tally.name)))
+        parts = partials.of(weighed, *self._keys, *self._order, *[SIGN] * self._retracts)
+        slices = Slices.plan(inputs, self._keys, [ORDER], row_count)
+        if self._retracts:
+            parts = self._with_live_extremes(parts, slices, partials, scanner)
+        if several_per_arrival:
+            parts = scanner.settle(partials.summarise(parts, [*self._keys, ORDER], ()))
+        changes = self._changes(scanner.running(parts, slices, partials), partials)
+        return net_changes(changes) if several_per_arrival else changes
+
+    def _once_per_value(self, rows: DataFrame, tally: Tally, row_count: int | None, scanner: Scanner) -> DataFrame:
+        """Leave a weight only to the row that brings a value into its group, and to the one that takes it out."""
+        # Rows that don't count stay out of the shuffle and the state.
+        counted = rows.where(f"{tally.weight} != 0").withColumn("copies", F.col(tally.weight).cast("long"))
+        slices = Slices.plan(counted, list(dict.fromkeys([*self._keys, *tally.arguments])), self._order, row_count)
+        scanned = scanner.running(counted, slices, sums("copies"))
+        weight = F.expr("int(copies > 0) - int(coalesce(previous_copies, 0) > 0)")
+        return stacked(scanned.withColumn(tally.weight, weight).select(*rows.columns), rows.where(f"{tally.weight} = 0"))
+
+    def _with_live_extremes(self, parts: DataFrame, slices: Slices, partials: Partials, scanner: Scanner) -> DataFrame:
+        """Replace each minimum's or maximum's own values by the best live one, stamped so that the latest wins."""
+        by_step = replace(slices, order=(ORDER, STEP), cuts=tuple((*cut, 0) for cut in slices.cuts))
+        stamped = []
+        for name in partials.unsummed:
+            live = scanner.within(name).live_values(parts.select(*self._keys, name, SIGN), self._keys, name, SIGN)
+            best = live_extremes(parts, by_step, name, SIGN, partials.combiners[name] is F.max, live)
+            stamped.append(best.select(*self._keys, ORDER, F.struct(ORDER, STEP, "best").alias(name)))
+            partials.combiners[name] = F.max
+        return stacked(parts.drop(*partials.unsummed), *stamped)
+
+    def _row(self, prefix: str) -> Column:
+        """The group's result, or null if it has none."""
+        exists = f"{prefix}{_MEMBERS} > 0" if self._statement.is_grouped else f"_{prefix}begun"
+        return F.when(F.expr(exists), F.when(self._statement.passes(prefix), F.struct(*self._statement.outputs(prefix))))
+
+    def _changes(self, scanned: DataFrame, partials: Partials) -> DataFrame:
+        """The state is exact, so the row that the state before gives is, to the bit, the one that was inserted."""
+        scanned = scanned.selectExpr("*", "true AS _begun", f"previous_{partials.columns[-1]} IS NOT NULL AS _previous_begun")
+        if self._retracts:
+            stamped = [prefix + name for prefix in self._shown for name in partials.unsummed]
+            scanned = scanned.withColumns({name: F.col(f"{name}.best") for name in stamped})
+        results = [(prefix, partials.results(prefix, to_the_bit=True)) for prefix in self._shown]
+        scanned = scanned.withColumns({prefix + name: found[name] for prefix, found in results for name in found})
+        both = scanned.select(ORDER, self._shown["previous_"].alias("_old"), self._shown[""].alias("_new"))
+        signed = f"""if(_old <=> _new, array(), array(
+            named_struct('{STEP}', 1, '{SIGN}', -1, '_row', _old),
+            named_struct('{STEP}', if(_old IS NULL, 1, 2), '{SIGN}', 1, '_row', _new)))"""
+        return both.selectExpr(ORDER, f"inline({signed})").where("_row IS NOT NULL")

@@ -10,16 +10,24 @@ The order columns must be unique within a key.
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rillwork.functions.exact import ExactSum, exponents, widened
 from rillwork.operators.ranking import top_k
 from rillwork.plans.joins import stacked
+from rillwork.plans.lineage import saved
 from rillwork.plans.slices import SLICE, Slices
 
+_PAIRWISE = {F.sum: operator.add, F.min: F.least, F.max: F.greatest}
+_PAIRWISE |= {F.bit_and: lambda a, b: a.bitwiseAND(b), F.bit_or: lambda a, b: a.bitwiseOR(b)}
+_PAIRWISE |= {F.bit_xor: lambda a, b: a.bitwiseXOR(b)}
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,20 +56,61 @@ class Scan(ABC):
     def summarise(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
         """One row per group, with the state after its last row."""
 
+    @property
+    def stored_columns(self) -> Sequence[str]:
+        return self.columns
+
+    def packed(self, states: DataFrame) -> DataFrame:
+        """States as they are stored from one micro-batch to the next."""
+        return states
+
+    def unpacked(self, stored: DataFrame | None) -> DataFrame | None:
+        return stored
+
 
 class Totals(Scan):
-    """Columns that each combine by one function such as ``F.sum``, ``F.max`` or ``F.min``."""
+    """Columns that each combine by one function such as ``F.sum``, ``F.max`` or ``F.min``, and ``exact`` sums.
+
+    An exact sum gains columns as new magnitudes arrive, so it is stored as one array.
+    """
 
-    def __init__(self, **combiners: Callable[[str], Column]):
-        self.combiners = combiners
-        self.columns = tuple(combiners)
+    def __init__(self, *exact: ExactSum, **combiners: Callable[[str], Column]):
+        self._exact, self._limbs = exact, [column for total in exact for column in total.columns]
+        self.combiners = combiners | dict.fromkeys(self._limbs, F.sum)
+        self.columns = tuple(self.combiners)
 
     def accumulate(self, rows, window):
-        frame = so_far(window)
-        return rows.withColumns({name: combine(name).over(frame) for name, combine in self.combiners.items()})
+        return self.over(rows, so_far(window))
 
     def summarise(self, rows, groups, order):
-        return rows.groupBy(*groups).agg(*[combine(name).alias(name) for name, combine in self.combiners.items()])
+        return rows.groupBy(*groups).agg(*self.aggregates())
+
+    def aggregates(self) -> list[Column]:
+        return [combine(name).alias(name) for name, combine in self.combiners.items()]
+
+    def over(self, rows: DataFrame, frame: WindowSpec, prefix: str = "") -> DataFrame:
+        return rows.withColumns({prefix + name: combine(name).over(frame) for name, combine in self.combiners.items()})
+
+    def of_two(self, name: str, one: str, other: str) -> Column:
+        """The column ``name``, combined from two columns of a row. Either may be null."""
+        return F.coalesce(_PAIRWISE[self.combiners[name]](F.col(one), F.col(other)), one, other).alias(name)
+
+    def renamed(self, prefix: str) -> Totals:
+        return Totals(**{prefix + name: combine for name, combine in self.combiners.items()})
+
+    @property
+    def stored_columns(self):
+        return [name for name in self.columns if name not in self._limbs] + [total.name for total in self._exact]
+
+    def packed(self, states):
+        if not self._exact:
+            return states
+        return states.withColumns({total.name: total.packed() for total in self._exact}).drop(*self._limbs)
+
+    def unpacked(self, stored):
+        for total in self._exact if stored is not None else ():
+            stored = stored.withColumns(total.unpacked()).drop(total.name)
+        return stored
 
 
 def sums(*columns: str) -> Totals:
@@ -192,3 +241,23 @@ class Scanner:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Note that ``rows`` will be read several times."""
         return rows
+
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, so that the plan of the next scan starts afresh."""
+        return saved(rows, "scanned")
+
+    def within(self, name: str) -> Self:
+        """A scanner for one of several like parts of an operator, whose states must be kept apart."""
+        return self
+
+    def bins(self, rows: DataFrame | None, values: Mapping[str, str]) -> dict[str, list[int]]:
+        """The bins that exact sums of some named SQL expressions need, found in one pass over any ``rows``."""
+        found = [[]] * len(values) if rows is None else rows.agg(*map(exponents, values.values())).collect()[0]
+        return {name: self._widen(name, of_value) for name, of_value in zip(values, found)}
+
+    def _widen(self, name: str, found: Sequence[int]) -> list[int]:
+        return widened([], found)
+
+    def live_values(self, changes: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame | None:
+        """How many ``copies`` of each value the keys of ``changes`` held before them. A table has no before."""
+        return None

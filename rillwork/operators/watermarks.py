@@ -1,8 +1,8 @@
 """A watermark for every row, so that what is late doesn't depend on how the stream was batched.
 
 A row's watermark is the largest time among the rows that arrived before it, of any key, minus the
-tolerated delay. The first row has none and is never late. Rows have their time in ``epoch_s``, and
-a unique integer column gives their order of arrival.
+tolerated delay. The first row has none and is never late. A unique integer column gives the order
+of arrival. Time is in ``epoch_s``, unless another integer column is named; delays and sizes are then in its unit.
 """
 
 from __future__ import annotations
@@ -27,36 +27,38 @@ MAX_BROADCAST_TIMES_SETTING = "spark.rillwork.maxBroadcastTimes"
 _DEFAULT_MAX_BROADCAST_TIMES = 2_000_000
 
 
-def with_watermark(rows: DataFrame, arrival: str, delay_s: int, latest_s: int | None = None) -> DataFrame:
+def with_watermark(
+    rows: DataFrame, arrival: str, delay_s: int, latest_s: int | None = None, time: str = "epoch_s"
+) -> DataFrame:
     """Add ``watermark_s`` to every row. ``latest_s`` is the largest time before all of them."""
     if delay_s < 0:
         raise ValueError(f"the delay can't be negative: {delay_s}")
     slices = Slices.plan(rows, [], [arrival])
-    scanned = running(rows.withColumn("latest", F.col("epoch_s")), slices, Totals(latest=F.max))
+    scanned = running(rows.withColumn("latest", F.col(time)), slices, Totals(latest=F.max))
     watermark = F.greatest("previous_latest", F.lit(latest_s).cast("bigint")) - delay_s
     return scanned.select(*rows.columns, watermark.alias(WATERMARK))
 
 
-def _is_late_sql(further_delay_s: int) -> str:
-    return f"coalesce(epoch_s < {WATERMARK} - {further_delay_s:d}, false)"
+def _is_late_sql(further_delay_s: int, time: str = "epoch_s") -> str:
+    return f"coalesce({time} < {WATERMARK} - {further_delay_s:d}, false)"
 
 
-def _misses_window_sql(size_s: int, further_delay_s: int) -> str:
-    return f"coalesce({window_end_sql('epoch_s', size_s)} <= {WATERMARK} - {further_delay_s:d}, false)"
+def _misses_window_sql(size_s: int, further_delay_s: int, time: str = "epoch_s") -> str:
+    return f"coalesce({window_end_sql(time, size_s)} <= {WATERMARK} - {further_delay_s:d}, false)"
 
 
-def is_late() -> Column:
-    return F.expr(_is_late_sql(0))
+def is_late(time: str = "epoch_s") -> Column:
+    return F.expr(_is_late_sql(0, time))
 
 
-def misses_window(size_s: int) -> Column:
+def misses_window(size_s: int, time: str = "epoch_s") -> Column:
     """Whether the row's tumbling window had closed when it arrived."""
-    return F.expr(_misses_window_sql(size_s, 0))
+    return F.expr(_misses_window_sql(size_s, 0, time))
 
 
-def distinct_times() -> Column:
+def distinct_times(time: str = "epoch_s") -> Column:
     """The aggregate that ``Arrivals`` needs to know of its rows."""
-    return F.approx_count_distinct("epoch_s")
+    return F.approx_count_distinct(time)
 
 
 class Arrivals:
@@ -77,11 +79,13 @@ class Arrivals:
         latest_s: int | None = None,
         times: int | None = None,
         keep: Callable[[DataFrame], DataFrame] = lambda rows: saved(rows, "arrivals"),
+        time: str = "epoch_s",
     ):
         if delay_s < 0:
             raise ValueError(f"the delay can't be negative: {delay_s}")
         self.rows, self.arrival, self.delay_s, self.latest_s, self._keep = rows, arrival, delay_s, latest_s, keep
-        times = rows.agg(distinct_times()).collect()[0][0] if times is None else times
+        self.time = time
+        times = rows.agg(distinct_times(time)).collect()[0][0] if times is None else times
         limit = rows.sparkSession.conf.get(MAX_BROADCAST_TIMES_SETTING, str(_DEFAULT_MAX_BROADCAST_TIMES))
         self._has_few_times = times <= int(limit)
 
@@ -89,32 +93,32 @@ class Arrivals:
     def on_time(self) -> DataFrame:
         if self._has_few_times:
             return self._looked_up.where(f"NOT {self._is_overtaken_sql}").select(*self.rows.columns)
-        return self._all_marked.where(~is_late()).drop(WATERMARK)
+        return self._all_marked.where(~is_late(self.time)).drop(WATERMARK)
 
     @cached_property
     def late(self) -> DataFrame:
         """The late rows, with their ``watermark_s``."""
         if not self._has_few_times:
-            return self._all_marked.where(is_late())
+            return self._all_marked.where(is_late(self.time))
         # Only the first row of a second can move the watermark, and only if it is on time.
         firsts = self._seconds.withColumnRenamed("_first", self.arrival)
         movers = firsts.where(f"NOT {self._is_overtaken_sql}")
         behind = self._looked_up.where(self._is_overtaken_sql)
         relevant = self._keep(stacked(behind, movers).select(*self.rows.columns))
-        return with_watermark(relevant, self.arrival, self.delay_s, self.latest_s).where(is_late())
+        return with_watermark(relevant, self.arrival, self.delay_s, self.latest_s, self.time).where(is_late(self.time))
 
     def in_open_windows(self, size_s: int) -> DataFrame:
         """The rows whose tumbling window had not closed when they arrived."""
         if not self._has_few_times:
-            return self._all_marked.where(~misses_window(size_s)).drop(WATERMARK)
-        windowed = self.rows.withColumn("_end", window_end_s("epoch_s", size_s))
+            return self._all_marked.where(~misses_window(size_s, self.time)).drop(WATERMARK)
+        windowed = self.rows.withColumn("_end", window_end_s(self.time, size_s))
         looked_up = windowed.join(F.broadcast(self._closings(size_s)), "_end")
         return looked_up.where(f"NOT {self._is_passed_sql('_end', '_closed_at')}").select(*self.rows.columns)
 
     def _closings(self, size_s: int) -> DataFrame:
         """For every window that has rows, the first arrival that took the watermark to its ``_end``."""
-        windows = self._seconds.select(window_end_s("epoch_s", size_s).alias("_end"), F.lit(True).alias("_has_rows"))
-        watermarks = self._seconds.withColumn(WATERMARK, F.col("epoch_s") - self.delay_s)
+        windows = self._seconds.select(window_end_s(self.time, size_s).alias("_end"), F.lit(True).alias("_has_rows"))
+        watermarks = self._seconds.withColumn(WATERMARK, F.col(self.time) - self.delay_s)
         reached = watermarks.select((window_end_s(WATERMARK, size_s) - size_s).alias("_end"), "_first")
         ends = stacked(windows, reached).groupBy("_end").agg(
             F.min("_first").alias("_first"), F.max("_has_rows").alias("_has_rows")
@@ -124,21 +128,21 @@ class Arrivals:
 
     @cached_property
     def _all_marked(self) -> DataFrame:
-        return self._keep(with_watermark(self.rows, self.arrival, self.delay_s, self.latest_s))
+        return self._keep(with_watermark(self.rows, self.arrival, self.delay_s, self.latest_s, self.time))
 
     @cached_property
     def _seconds(self) -> DataFrame:
-        firsts = self.rows.groupBy("epoch_s").agg(F.min(self.arrival).alias("_first"))
-        ahead = Window.orderBy(F.desc("epoch_s")).rangeBetween(Window.unboundedPreceding, -self.delay_s - 1)
+        firsts = self.rows.groupBy(self.time).agg(F.min(self.arrival).alias("_first"))
+        ahead = Window.orderBy(F.desc(self.time)).rangeBetween(Window.unboundedPreceding, -self.delay_s - 1)
         return self._keep(firsts.withColumn("_overtaken_at", F.min("_first").over(ahead)))
 
     @cached_property
     def _looked_up(self) -> DataFrame:
-        return self.rows.join(F.broadcast(self._seconds.drop("_first")), "epoch_s")
+        return self.rows.join(F.broadcast(self._seconds.drop("_first")), self.time)
 
     @property
     def _is_overtaken_sql(self) -> str:
-        return self._is_passed_sql("epoch_s + 1", "_overtaken_at")
+        return self._is_passed_sql(f"{self.time} + 1", "_overtaken_at")
 
     def _is_passed_sql(self, end: str, reached_at: str) -> str:
         """Whether the watermark was at ``end`` when the row arrived, through one of these rows or an earlier one."""

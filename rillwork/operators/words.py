@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import explode_pieces, words
 from rillwork.operators.ranking import top_k
-from rillwork.operators.scans import Scanner, sums
+from rillwork.operators.scans import running, sums
+from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
 
 
@@ -48,12 +49,20 @@ def word_occurrences(lines: DataFrame) -> DataFrame:
     return placed.withColumn("pos", F.col("pos") + 1)
 
 
-def running_word_counts(lines: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
-    """For every word occurrence, how often that word has occurred up to it in ``line_id`` order."""
-    occurrences = scanner.keep(word_occurrences(lines))
-    slices = Slices.plan(occurrences, ["word"], ["line_id", "pos"])
+def running_word_counts(
+    lines: DataFrame, totals: DataFrame | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """For every word occurrence, how often that word has occurred up to it in ``line_id`` order.
+
+    If there were earlier lines, ``totals`` has the ``cnt`` that each word of these lines ends at.
+    """
+    occurrences = keep(word_occurrences(lines))
+    slices, counts, seeds = Slices.plan(occurrences, ["word"], ["line_id", "pos"]), sums("cnt"), None
+    if totals is not None:
+        taken_back = occurrences.selectExpr("word", "-1L AS cnt")
+        seeds = keep(counts.summarise(stacked(totals, taken_back), ["word"], ()).where("cnt > 0"))
     ones = occurrences.withColumn("cnt", F.lit(1).cast("bigint"))
-    return scanner.running(ones, slices, sums("cnt")).select("line_id", "pos", "word", "cnt")
+    return running(ones, slices, counts, seeds).select("line_id", "pos", "word", "cnt")
 
 
 def frequent_candidates(counts: DataFrame, summary: DataFrame | None, seen: int, total: int, width: int) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import event_time, window_end_s
 from rillwork.operators import frames
+from rillwork.operators.framed import FrameMemory
 from rillwork.operators.scans import Totals, sums
 from rillwork.operators.watermarks import Arrivals, distinct_times
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
-from rillwork.streaming.keyed import seeds_for
+from rillwork.sinks.tables import Table
+from rillwork.streaming.keyed import CarriedScanner, seeds_for
 from rillwork.streaming.runner import MicroBatch, StreamJob
 
 _BEFORE_ALL_TIME = -(2**62)
@@ -35,33 +37,52 @@ def _as_they_are(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Progress:
-    """One micro-batch in event time: the rows that arrived, and the watermark after them.
+    """One micro-batch in event time: the rows that arrived, and the watermark after them, in the unit of ``time``.
 
-    A job can count windows of several sizes, and compute one kind of frame.
+    Under one ``name``, a job can count windows of several sizes, and compute one kind of frame.
     """
 
     batch: MicroBatch
     arrival: str
-    watermark_s: int
+    watermark: int
     arrivals: Arrivals | None = None
+    time: str = "epoch_s"
+    name: str = ""
 
     @classmethod
     def advance(
         cls, batch: MicroBatch, rows: DataFrame, arrival: str, delay_s: int, check_order: bool = True
     ) -> Progress:
         """Take in rows that have an ``epoch_s`` and are ordered by ``arrival``."""
-        found = batch.measure(rows, arrival if check_order else None, latest_s=F.max("epoch_s"), times=distinct_times())
+        found = batch.measure(rows, arrival if check_order else None, **cls.measures("epoch_s"))
+        return cls.measured(batch, rows, arrival, delay_s, found, "epoch_s")
+
+    @staticmethod
+    def measures(time: str) -> dict[str, Column]:
+        return {"latest": F.max(time), "times": distinct_times(time)}
+
+    @classmethod
+    def measured(cls, batch: MicroBatch, rows: DataFrame, arrival: str, delay: int, found: dict, time: str) -> Progress:
+        """Take in rows whose ``measures`` have been ``found``."""
         before = batch.marks.get("latest_s")
-        latest_s = max((time for time in (before, found["latest_s"]) if time is not None), default=None)
-        batch.marks["latest_s"] = latest_s
-        watermark_s = _BEFORE_ALL_TIME if latest_s is None else latest_s - delay_s
-        arrivals = Arrivals(rows, arrival, delay_s, before, found["times"], batch.keep)
-        return cls(batch, arrival, watermark_s, arrivals)
+        latest = max((known for known in (before, found["latest"]) if known is not None), default=None)
+        batch.marks["latest_s"] = latest
+        arrivals = Arrivals(rows, arrival, delay, before, found["times"], batch.keep, time)
+        return cls(batch, arrival, _BEFORE_ALL_TIME if latest is None else latest - delay, arrivals, time)
 
     @classmethod
-    def end(cls, batch: MicroBatch, arrival: str) -> Progress:
-        """The end of the input, which closes everything."""
-        return cls(batch, arrival, _AFTER_ALL_TIME)
+    def end(cls, batch: MicroBatch, arrival: str, last: Arrivals | None = None, time: str = "epoch_s") -> Progress:
+        """The end of the input, which closes everything, after any ``last`` rows."""
+        return cls(batch, arrival, _AFTER_ALL_TIME, last, time)
+
+    def state(self, kind: str) -> Table:
+        return self.batch.job.state(f"{self.name}-{kind}".lstrip("-"))
+
+    def remember(self, state: Table, rows: DataFrame, condition: str, packed: Shape = _as_they_are) -> DataFrame:
+        """Store those of ``rows`` that meet the condition for the next batch, if there is one. They are computed once."""
+        if self.watermark < _AFTER_ALL_TIME:
+            self.batch.replace(state, packed(self.batch.keep(rows).where(condition)))
+        return rows
 
     def closed_windows(
         self, keys: Sequence[str], size_s: int, parts: Mapping[str, Column] | None = None, totals: Totals = _COUNT
@@ -70,89 +91,74 @@ class Progress:
 
         ``parts`` is what a row adds to the columns of ``totals``. Only those of open windows are remembered.
         """
-        state = self.batch.job.state(f"windows-{size_s}")
+        state = self.state(f"windows-{size_s}")
         windows = self.batch.stored(state)
         if self.arrivals:
             own = {"end_s": window_end_s("epoch_s", size_s), **(parts or {"cnt": F.expr("1L")})}
             tallies = self.arrivals.in_open_windows(size_s).withColumns(own).select(*keys, *own)
-            windows = self.batch.keep(totals.summarise(stacked(tallies, windows), [*keys, "end_s"], ()))
-            self.batch.replace(state, windows.where(f"end_s > {self.watermark_s}"))
-        closed = windows.where(f"end_s <= {self.watermark_s}")
+            windows = totals.summarise(stacked(tallies, windows), [*keys, "end_s"], ())
+        closed = self.remember(state, windows, f"end_s > {self.watermark}").where(f"end_s <= {self.watermark}")
         return closed.select(*keys, event_time("end_s").alias("window_end"), *totals.columns)
 
-    def rows_of_closed_windows(self, size_s: int) -> DataFrame:
-        """The rows of the tumbling windows that close now, for any aggregate. Those of open ones are remembered."""
-        state, is_open = self.batch.job.state("open-rows"), window_end_s("epoch_s", size_s) > self.watermark_s
-        rows = self.batch.stored(state)
-        if self.arrivals:
-            rows = self.batch.keep(stacked(self.arrivals.in_open_windows(size_s), rows))
-            self.batch.replace(state, rows.where(is_open))
-        return rows.where(~is_open)
-
-    def over_rows(
-        self, keys: Sequence[str], preceding: int, measures: Mapping[str, Column], shape: Shape = _as_they_are
-    ) -> DataFrame:
-        """The released rows with ``measures`` over a frame of rows. Each key's last few rows are remembered.
-
-        ``shape`` filters the on-time rows and adds columns, such as the keys, before they enter a frame.
-        """
-        rows, slices = self._released(keys, shape)
+    def moving_mean_by_rows(self, keys: Sequence[str], value: str, preceding: int) -> DataFrame:
+        """The released rows with ``cnt`` and ``mean``. Each key's last few rows are remembered."""
+        rows, slices = self._released_in_slices(keys)
         state = self.batch.job.keyed_state("last-rows", keys)
         history = seeds_for(self.batch, state, rows)
         if self.arrivals and preceding:
             self.batch.upsert(state, frames.newest_rows(stacked(rows, history), keys, slices.order, preceding))
-        return frames.over_rows(rows, slices, preceding, measures, history)
-
-    def over_time(
-        self, keys: Sequence[str], preceding_s: int, measures: Mapping[str, Column], shape: Shape = _as_they_are
-    ) -> DataFrame:
-        """The same over a frame of seconds. Only rows still within reach are remembered."""
-        rows, state = self._on_time(shape).where(self._is_released), self.batch.job.state("recent-rows")
-        history = self.batch.stored(state)
-        if self.arrivals:
-            self.batch.replace(state, stacked(rows, history).where(f"epoch_s >= {self.watermark_s - preceding_s}"))
-        return frames.over_time(rows, keys, "epoch_s", preceding_s, measures, history)
-
-    def moving_mean_by_rows(self, keys: Sequence[str], value: str, preceding: int) -> DataFrame:
-        """The released rows with ``cnt`` and ``mean``."""
-        return self.over_rows(keys, preceding, frames.count_and_mean(value))
+        return frames.over_rows(rows, slices, preceding, frames.count_and_mean(value), history)
 
     def moving_mean_by_time(self, keys: Sequence[str], value: str, preceding_s: int) -> DataFrame:
         """The released rows with ``cnt`` and ``mean``. Only tallies still within reach are remembered."""
-        rows, slices = self._released(keys)
-        state = self.batch.job.state("recent-tallies")
+        rows, slices = self._released_in_slices(keys)
+        state = self.state("recent-tallies")
         history = self.batch.stored(state)
         if self.arrivals:
             tallies = stacked(frames.tally_per_time(rows, keys, "epoch_s", value), history)
-            self.batch.replace(state, tallies.where(f"epoch_s >= {self.watermark_s - preceding_s}"))
+            self.batch.replace(state, tallies.where(f"epoch_s >= {self.watermark - preceding_s}"))
         return frames.moving_mean_by_time(rows, slices, value, preceding_s, history)
 
     def cumulative_mean(self, keys: Sequence[str], value: str) -> DataFrame:
         """The released rows with their counts and means so far. One tally per key is remembered."""
-        rows, slices = self._released(keys)
+        rows, slices = self._released_in_slices(keys)
         state = self.batch.job.keyed_state("tallies", keys)
         seeds = seeds_for(self.batch, state, rows)
         if self.arrivals:
             self.batch.upsert(state, frames.TALLY.summarise(stacked(frames.tallied(rows, value), seeds), keys, ()))
         return frames.cumulative_mean(rows, slices, value, seeds)
 
-    @property
-    def _is_released(self) -> str:
-        """Holds for the on-time rows that no later arrival can precede or tie with."""
-        return f"epoch_s < {self.watermark_s}"
-
-    def _on_time(self, shape: Shape) -> DataFrame:
-        """The rows that were waiting and the new on-time ones, computed once for the state and the output."""
-        state = self.batch.job.state("waiting")
-        rows = self.batch.stored(state)
-        if self.arrivals:
-            rows = self.batch.keep(stacked(shape(self.arrivals.on_time), rows))
-            self.batch.replace(state, rows.where(f"NOT {self._is_released}"))
-        return rows
-
-    def _released(self, keys: Sequence[str], shape: Shape = _as_they_are) -> tuple[DataFrame, Slices]:
-        rows = self._on_time(shape)
-        return rows.where(self._is_released), Slices.plan(rows, keys, ["epoch_s", self.arrival])
+    def released(self, shape: Shape = _as_they_are) -> DataFrame:
+        """The on-time rows that no later arrival can precede or tie with. The others wait, as ``shape`` made them."""
+        state = self.state("waiting")
+        rows = stacked(shape(self.arrivals.on_time) if self.arrivals else None, self.batch.stored(state))
+        return self.remember(state, rows, f"{self.time} >= {self.watermark}").where(f"{self.time} < {self.watermark}")
+
+    def _released_in_slices(self, keys: Sequence[str]) -> tuple[DataFrame, Slices]:
+        rows = self.released()
+        return rows, Slices.plan(rows, keys, [self.time, self.arrival])
+
+
+class CarriedFrames(CarriedScanner, FrameMemory):
+    """Lets the frames of a micro-batch reach into the batches before it."""
+
+    def __init__(self, progress: Progress):
+        super().__init__(progress.batch, progress.name)
+        self._progress, self._goes_on = progress, progress.watermark < _AFTER_ALL_TIME
+
+    def per_key(self, rows, keys, summarise):
+        state = self.batch.job.keyed_state(self.name, keys)
+        held = seeds_for(self.batch, state, rows)
+        if self._goes_on:
+            self.batch.upsert(state, summarise(held))
+        return held
+
+    def recent(self, rows, preceding):
+        state, progress = self.batch.job.state(self.name), self._progress
+        held = self.batch.stored(state)
+        if self._goes_on:
+            self.batch.replace(state, stacked(rows, held).where(f"{progress.time} >= {progress.watermark - preceding}"))
+        return held
 
 
 def run_in_event_time(

@@ -12,6 +12,7 @@ from rillwork.operators.parsing import OK, InvalidLine, accepted, check_lines, r
 from rillwork.sources.lines import is_numbered, number_lines
 from rillwork.sources.topics import Subscription
 from rillwork.streaming.keyed import seeds_for
+from rillwork.streaming.reorder import OVERDUE, ReorderBuffer
 from rillwork.streaming.runner import MicroBatch
 
 _log = logging.getLogger(__name__)
@@ -31,12 +32,17 @@ def take_lines(batch: MicroBatch, lines: DataFrame, ordered: bool = True) -> Dat
     return numbered
 
 
-def take_readings(batch: MicroBatch, lines: DataFrame, strict: bool, ordered: bool = True) -> tuple[DataFrame, int]:
+def take_readings(
+    batch: MicroBatch, lines: DataFrame, strict: bool, ordered: bool = True, buffer: ReorderBuffer | None = None
+) -> tuple[DataFrame, int | None]:
     """The readings among the batch's lines, and their number.
 
     Invalid lines go to the job's ``rejected`` table. In ``strict`` mode the first one stops the
-    job instead, before anything of its batch is written.
+    job instead, before anything of its batch is written. With a ``buffer``, files may overlap, and
+    the readings are those that it releases, uncounted.
     """
+    if buffer:
+        lines, ordered = buffer.judged(batch, batch.keep(lines)), False
     checked = check_lines(_numbered(batch, lines))
     is_bad = F.col("status") != OK
     # Only rejected lines need their text and origin, so the others are cached without.
@@ -52,7 +58,9 @@ def take_readings(batch: MicroBatch, lines: DataFrame, strict: bool, ordered: bo
         raise InvalidLine(f"line {line.line_id} of {line.file_name} is invalid ({line.status}): {line.line!r}")
     if found["bad"]:
         _log.info("%s: %d of %d lines are rejected", batch.job.folder.path, found["bad"], found["rows"])
-    batch.append(batch.job.table(REJECTED), rejected(checked))
+    batch.append(batch.job.table(REJECTED), rejected(checked).drop(OVERDUE))
+    if buffer:
+        return buffer.released(batch, accepted(checked, "line_id", OVERDUE)), None
     return accepted(checked, "line_id"), found["rows"] - found["bad"]
 
 

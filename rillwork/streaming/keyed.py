@@ -7,21 +7,27 @@ same skew-proof operator as a stored table would, and only the touched keys are
 
 from __future__ import annotations
 
+import copy
+import hashlib
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.exact import widened
 from rillwork.operators import folds
 from rillwork.operators.changelog import to_changelog
 from rillwork.operators.folds import Aggregate
 from rillwork.operators.runs import RESULTS, STATE
 from rillwork.operators.scans import Latest, Scan, Scanner, running_and_final
+from rillwork.plans.joins import join_on, stacked
 from rillwork.plans.slices import Slices
 from rillwork.sinks.tables import KeyedTable
 from rillwork.streaming.runner import MicroBatch
 
+_LONGEST_STATE_NAME = 100
+
 
 def seeds_for(batch: MicroBatch, state: KeyedTable, rows: DataFrame) -> DataFrame | None:
     """The state, before this batch, of the keys that occur in ``rows``."""
@@ -41,14 +47,40 @@ class CarriedScanner(Scanner):
         self.name = name
 
     def running(self, rows: DataFrame, slices: Slices, scan: Scan) -> DataFrame:
-        state = self.batch.job.keyed_state("-".join([self.name, *scan.columns]), slices.keys)
-        scanned, finals = running_and_final(rows, slices, scan, seeds_for(self.batch, state, rows), self.keep)
-        self.batch.upsert(state, finals)
+        name = "-".join([self.name, *scan.stored_columns])
+        if len(name) > _LONGEST_STATE_NAME:
+            name = f"{self.name}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+        state = self.batch.job.keyed_state(name, slices.keys)
+        seeds = scan.unpacked(seeds_for(self.batch, state, rows))
+        scanned, finals = running_and_final(rows, slices, scan, seeds, self.keep)
+        self.batch.upsert(state, scan.packed(finals))
         return scanned
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return self.batch.keep(rows)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        return self.batch.settle(rows)
+
+    def within(self, name: str) -> Self:
+        inner = copy.copy(self)
+        inner.name = f"{self.name}-{name}"
+        return inner
+
+    def _widen(self, name: str, found: Sequence[int]) -> list[int]:
+        mark = f"bins of {self.name}-{name}"
+        self.batch.marks[mark] = widened(self.batch.marks.get(mark, []), found)
+        return self.batch.marks[mark]
+
+    def live_values(self, changes: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame | None:
+        state = self.batch.job.keyed_state(f"{self.name}-live", [*keys, value])
+        stored = self.batch.stored(state)
+        live = None if stored is None else self.settle(join_on(stored, changes.select(*keys).distinct(), keys, "semi"))
+        counted = stacked(changes.withColumn("_is_new", F.lit(True)), live).groupBy(*keys, value)
+        changed = counted.agg(F.sum(copies).alias(copies), F.max("_is_new").alias("_is_new")).where("_is_new")
+        self.batch.upsert(state, changed.drop("_is_new").withColumn("_gone", F.col(copies) == 0), removed="_gone")
+        return live
+
 
 def reduce_steps(
     batch: MicroBatch, rows: DataFrame, slices: Slices, value: str, function: Callable[[Any, Any], Any]

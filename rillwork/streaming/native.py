@@ -12,8 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.sql import quoted
-from rillwork.plans.statements import Select
+from rillwork.plans.statements import Statement
 from rillwork.sinks.tables import KeyedTable, Table
 from rillwork.streaming.runner import MicroBatch, StreamJob
 
@@ -81,23 +80,23 @@ def _difference(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return _flagged(old.exceptAll(new), False).union(_flagged(new.exceptAll(old), True))
 
 
-def deliver_group_changes(job: StreamJob, stream: DataFrame, select: Select, target: Table) -> None:
+def deliver_group_changes(job: StreamJob, stream: DataFrame, statement: Statement, target: Table) -> None:
     """Append the changes of a grouped statement as ``(step, is_add, columns...)``, deletes first.
 
     Spark aggregates without HAVING and reports the groups that a batch touched. Only those are
     looked up and written, and one that no longer passes HAVING is deleted.
     """
-    keys, (items, passes) = [f"_key{place}" for place in range(len(select.groups))], select.outputs()
-    grouped = select.filtered(stream).groupBy(*[group.alias(key) for group, key in zip(select.groups, keys)])
-    columns, state = [quoted(name) for name in select.names], job.keyed_state("result", keys)
+    calls = [call.whole.alias(name) for name, call in statement.calls.items()]
+    state = job.keyed_state("groups", statement.keys)
 
     def step(batch: MicroBatch, touched: DataFrame) -> None:
         batch.keep(touched).count()
-        old, new = batch.look_up(state, touched), touched.where("NOT _gone").select(*columns)
-        batch.append(target, _difference(None if old is None else old.select(*columns), new))
-        batch.upsert(state, touched, removed="_gone")
+        before = batch.look_up(state, touched)
+        batch.append(target, _difference(before and statement.result(before), statement.result(touched)))
+        batch.upsert(state, touched)
 
-    job.run(grouped.agg(*items, (~passes).alias("_gone")), step, output_mode="update")
+    grouped = statement.inputs(stream).groupBy(*statement.keys)
+    job.run(grouped.agg(F.count("*").alias("_members"), *calls), step, output_mode="update")
 
 
 def deliver_changes(job: StreamJob, result: DataFrame, target: Table) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -75,12 +76,22 @@ class MicroBatch:
         self.marks = marks
         self._writes: list[Callable[[], object]] = []
         self._cached: list[DataFrame] = []
+        self._settled: list[str] = []
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that the step uses more than once, until the batch is done."""
         self._cached.append(rows.persist())
         return rows
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Compute rows now, into files that last until the batch is done.
+
+        Unlike a cache, this cuts the plan, which would otherwise multiply from one stage of a chain to the next.
+        """
+        self._settled.append(name := uuid.uuid4().hex)
+        self.job.scratch.publish(name, rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(self.job.scratch.location(name))
+
     def stored(self, table: Table | KeyedTable) -> DataFrame | None:
         """The table as it stood before this batch; None if it didn't exist."""
         return table.read(before=self.number)
@@ -110,13 +121,19 @@ class MicroBatch:
         bounds = {"first": F.min(order), "last": F.max(order)} if order else {}
         measures = {"rows": F.count("*"), **bounds, **more}
         found = rows.agg(*[measure.alias(name) for name, measure in measures.items()]).collect()[0].asDict()
-        if order and found["rows"]:
-            reached = self.marks.get("reached")
-            if reached is not None and found["first"] <= reached:
-                raise OutOfOrderInput(f"{order} {found['first']} arrived after {order} {reached} had been processed")
-            self.marks["reached"] = found["last"]
+        if order:
+            self.follow(order, found["first"], found["last"])
         return found
 
+    def follow(self, order: str, first: int | None, last: int | None, mark: str = "reached") -> None:
+        """Make sure that the batch's ``first`` value of ``order``, if it has rows, lies beyond the mark, and move that."""
+        if first is None:
+            return
+        reached = self.marks.get(mark)
+        if reached is not None and first <= reached:
+            raise OutOfOrderInput(f"{order} {first} arrived after {order} {reached} had been processed")
+        self.marks[mark] = last
+
     def _write_all(self) -> None:
         with ThreadPoolExecutor(max(len(self._writes), 1)) as pool:
             for pending in [pool.submit(inheritable_thread_target(self.spark)(write)) for write in self._writes]:
@@ -125,6 +142,8 @@ class MicroBatch:
     def _release(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()
+        for name in self._settled:
+            self.job.scratch.discard_own(name)
 
 
 Step = Callable[[MicroBatch, DataFrame], None]
@@ -143,6 +162,7 @@ class StreamJob:
         self.folder = Folder(spark, output)
         self._own = Folder(spark, self.folder.location(_CHECKPOINT))
         self._marks = Folder(spark, self._own.location("marks"))
+        self.scratch = Folder(spark, self._own.location("scratch"))
         self._tables: dict[str, Table | KeyedTable] = {}
         self.checkpoint = self._own.location("stream")
 
