@@ -7,7 +7,18 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from rillwork.jobs import changelogs, loads, models, readings, sensor_streams, statements, topics, windows, words
+from rillwork.jobs import (
+    changelogs,
+    inserts,
+    loads,
+    models,
+    readings,
+    sensor_streams,
+    statements,
+    topics,
+    windows,
+    words,
+)
 from rillwork.session import build_session
 from rillwork.streaming.runner import Pace
 
@@ -19,6 +30,7 @@ JOBS: tuple[Callable, ...] = (
     words.count_words_per_window,
     words.find_frequent_words,
     sensor_streams.load_readings,
+    sensor_streams.merge_overlapping_files,
     sensor_streams.export_sensor,
     sensor_streams.filter_and_track_maxima,
     sensor_streams.window_readings,
@@ -43,6 +55,9 @@ JOBS: tuple[Callable, ...] = (
     statements.track_sql_groups,
     statements.run_sql_windows,
     statements.run_sql_frames,
+    statements.run_sql_on_lines,
+    statements.run_sql_on_table,
+    inserts.run_inserts,
     changelogs.forward_inserts,
     changelogs.materialize,
     changelogs.apply_upserts,
@@ -69,14 +84,28 @@ JOBS: tuple[Callable, ...] = (
     models.score_forecast,
 )
 
+
+class _Named(argparse.Action):
+    """Collects ``NAME=TEXT`` arguments into a dict."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        named = dict(value.partition("=")[::2] for value in values)
+        if len(named) < len(values) or not all(named.values()):
+            parser.error(f"{option_string} takes NAME=TEXT, each with a name of its own")
+        setattr(namespace, self.dest, named)
+
+
 # How an argument's annotation becomes an option. Arguments that take functions are for Python callers.
 _OPTIONS = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[int]": {"nargs": "+", "type": int},
+    "Sequence[str]": {"nargs": "+"},
+    "Mapping[str, str]": {"nargs": "+", "action": _Named, "metavar": "NAME=TEXT"},
 }
 
 # The options that make up a streaming job's ``pace``.

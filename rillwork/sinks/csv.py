@@ -34,6 +34,18 @@ class SchemaMismatch(ValueError):
     """The rows don't have the columns that the target declares."""
 
 
+def write_csv(rows: DataFrame, location: str) -> None:
+    # A line that would start with the comment character is quoted. Readers drop an unquoted
+    # byte order mark at the start of a file, so that is the character to protect.
+    rows.write.options(**_DIALECT, comment="\ufeff", maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+
+
+def reader_options() -> dict:
+    # Spark reads whatever equals nullValue as null, even when quoted. A value that no field
+    # holds leaves only the unquoted empty field null.
+    return {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+
+
 def _visible(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
@@ -85,12 +97,7 @@ class CsvTable(Table):
         return super()._publish(rows, version)
 
     def _save(self, rows: DataFrame, location: str) -> None:
-        # A line that would start with the comment character is quoted. Readers drop an unquoted
-        # byte order mark at the start of a file, so that is the character to protect.
-        rows.write.options(**_DIALECT, comment="\ufeff", maxRecordsPerFile=_ROWS_PER_FILE).csv(location)
+        write_csv(rows, location)
 
     def _load(self, locations: list[str]) -> DataFrame:
-        # Spark reads whatever equals nullValue as null, even when quoted. A value that no field
-        # holds leaves only the unquoted empty field null.
-        options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-        return self.spark.read.schema(self.schema).options(**options).csv(locations)
+        return self.spark.read.schema(self.schema).options(**reader_options()).csv(locations)

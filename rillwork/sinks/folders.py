@@ -26,6 +26,10 @@ class Folder:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute(self, name: str) -> str:
+        """The location with its file system and from the root, for those who have another working folder."""
+        return self._files.makeQualified(self._entry(name)).toString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path_class(self.path))
 
