@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def run_on(job: Callable[..., Any], spark: SparkSession, data_dir: str, table: str, **options) -> Any:
+def run_on(job: Callable[..., Any], spark: SparkSession, data_dir: str, table: str, /, **options) -> Any:
     """Run a job from one of the tables into a new output folder."""
     return job(spark, table_path(data_dir, table), scratch_path(spark, job.__name__), **options)
 

@@ -1,11 +1,27 @@
-"""Queries that are a user's SQL statement, run on the stream of readings."""
+"""Queries that are a user's SQL statement, run on a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.jobs import statements as jobs
-from rillwork.queries.inputs import FINITE_SQL, ON_TIME_SQL, TIMED_SQL, marked_sql, run_on, window_end_sql
+from rillwork.jobs.inserts import run_inserts
+from rillwork.plans.joins import stacked
+from rillwork.plans.lineage import saved
+from rillwork.queries.inputs import (
+    FINITE_SQL,
+    IS_TIMED_SQL,
+    MEASURED_SQL,
+    ON_TIME_SQL,
+    TIMED_PARSED_SQL,
+    TIMED_SQL,
+    labelled,
+    marked_sql,
+    max_changes_sql,
+    run_on,
+    window_end_sql,
+)
+from rillwork.sources.tables import READINGS, SENT_LINES
 
 _FINITE = "CASE WHEN abs(temperature) < double('inf') THEN temperature END"
 
@@ -28,6 +44,46 @@ SENSOR_SUMMARIES = f"""
 COOL_SENSORS = f"""
     SELECT id, max({_FINITE}) AS max_temp FROM readings WHERE id IS NOT NULL GROUP BY id HAVING max_temp < 30"""
 
+HOURLY_SPREADS = f"""
+    SELECT timestamp_seconds(epoch_s - epoch_s % 3600) AS hour_start, count(DISTINCT id) AS sensors,
+        count({_FINITE}) AS cnt, stddev({_FINITE}) AS stddev_temp
+    FROM readings WHERE ts IS NOT NULL GROUP BY hour_start"""
+
+_TUMBLING = "SELECT id, window.end AS ts, count(*) AS cnt FROM readings GROUP BY id, window(ts, '{}')"
+_MOVING = """
+    SELECT id, ts, line_id, count(*) OVER w AS cnt, avg(temperature) OVER w AS value
+    FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts ROWS {} PRECEDING)"""
+
+WINDOWS_FRAMES_AND_MAXIMA = {
+    "tumble_10m": _TUMBLING.format("10 minutes"),
+    "tumble_10s": _TUMBLING.format("10 seconds"),
+    "over_3": _MOVING.format(2),
+    "over_all": _MOVING.format("UNBOUNDED"),
+    "max": "SELECT id, max(temperature) AS value FROM readings GROUP BY id",
+}
+BRANCH_COLUMNS = ("branch", "coalesce(is_add, true) AS is_add", "id", "ts", "line_id", "cnt", "value")
+
+SENDER_TOTALS = """
+    SELECT line_id, sender, sent_at,
+        count(*) OVER to_row AS rows_cnt, sum(octet_length(line)) OVER to_row AS rows_bytes,
+        count(*) OVER to_time AS range_cnt, sum(octet_length(line)) OVER to_time AS range_bytes
+    FROM lines
+    WINDOW to_row AS (PARTITION BY sender ORDER BY sent_at ROWS UNBOUNDED PRECEDING),
+        to_time AS (PARTITION BY sender ORDER BY sent_at RANGE UNBOUNDED PRECEDING)"""
+
+BANDS_OF_MAXIMA = {
+    "maxima": f"SELECT id, max(temperature) AS high FROM readings WHERE id IS NOT NULL AND {_FINITE} IS NOT NULL GROUP BY id",
+    "bands": """
+        SELECT high - high % 10 - if(high % 10 < 0, 10, 0) AS band_low, count(*) AS sensors, min(high) AS lowest_max
+        FROM maxima GROUP BY band_low""",
+}
+
+EXPORT_THEN_CONDENSE = (
+    "INSERT INTO exported SELECT id, temperature FROM readings WHERE id = 'sensor_1'",
+    "INSERT INTO exported SELECT id, temperature FROM stored_readings WHERE id IS DISTINCT FROM 'sensor_1'",
+    f"INSERT OVERWRITE exported SELECT id, max({_FINITE}) FROM exported GROUP BY id",
+)
+
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor and 10 seconds, each window once, when the watermark closes it."""
@@ -100,16 +156,112 @@ def cool_sensor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 COOL_SENSOR_CHANGES_SQL = _changes_sql("{max_temp: max(t) OVER w}", "max_temp", "max(t) OVER w < 30")
 
 
-def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes per micro-batch of the count and maximum of sensors with several readings."""
-    statement = """
-        SELECT id, count(*) AS readings, max(temperature) AS max_temp
-        FROM readings WHERE id IS NOT NULL AND NOT isnan(temperature) AND temperature IS NOT NULL
-        GROUP BY id HAVING count(*) > 1"""
-    changes = run_on(jobs.run_sql, spark, data_dir, "sensor_readings", statement=statement)
-    return changes.select("batch", "step", "is_add", "id", "readings", "max_temp")
+def hourly_spread_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reading changes in its hour's number of distinct sensors, count and standard deviation."""
+    return run_on(jobs.track_sql_groups, spark, data_dir, "sensor_readings", statement=HOURLY_SPREADS)
+
 
+HOURLY_SPREAD_CHANGES_SQL = f"""
+    WITH hours AS (
+        SELECT seq, to_timestamp(epoch_s // 3600 * 3600) AS hour_start, {FINITE_SQL} AS t,
+            id IS NOT NULL AND seq = min(seq) OVER (PARTITION BY epoch_s // 3600, id) AS is_new
+        FROM sensor_readings WHERE {IS_TIMED_SQL}),
+    steps AS (
+        SELECT seq, hour_start,
+            {{sensors: count(*) FILTER (is_new) OVER w, cnt: count(t) OVER w, stddev_temp: stddev(t) OVER w}} AS new
+        FROM hours WINDOW w AS (PARTITION BY hour_start ORDER BY seq)
+        QUALIFY is_new OR t IS NOT NULL OR row_number() OVER w = 1),
+    changed AS (SELECT *, lag(new) OVER (PARTITION BY hour_start ORDER BY seq) AS old FROM steps)
+    SELECT seq, 1 AS step, false AS is_add, hour_start, old.* FROM changed WHERE old IS NOT NULL
+    UNION ALL SELECT seq, 1 + (old IS NOT NULL)::INT, true, hour_start, new.* FROM changed"""
 
-BATCH_CHANGES_SQL = """
-    SELECT 0::BIGINT AS batch, 2 AS step, true AS is_add, id, count(*) AS readings, max(temperature) AS max_temp
-    FROM sensor_readings WHERE id IS NOT NULL AND NOT isnan(temperature) GROUP BY id HAVING count(*) > 1"""
+
+def statement_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two tumbling counts, two moving means and a changelog of maxima, from one read of the raw sensor lines."""
+    options = {"statements": WINDOWS_FRAMES_AND_MAXIMA, "input_format": "parquet", "end_of_input": True}
+    outputs = run_on(jobs.run_sql_on_lines, spark, data_dir, "sensor_lines", **options)
+    return labelled(outputs, "branch").selectExpr(*BRANCH_COLUMNS)
+
+
+def _closed_windows_sql(branch: str, size_s: int) -> str:
+    return f"""
+        SELECT '{branch}', true, id, to_timestamp({window_end_sql(size_s)}), NULL, count(*), NULL FROM marked
+        WHERE watermark_s IS NULL OR {window_end_sql(size_s)} > watermark_s GROUP BY ALL"""
+
+
+def _frames_sql(branch: str, preceding: str) -> str:
+    return f"""(
+        SELECT '{branch}' AS branch, true AS is_add, id, ts, line_id,
+            count(*) OVER {branch} AS cnt, avg(temperature) OVER {branch} AS value
+        FROM marked WHERE watermark_s IS NULL OR epoch_s >= watermark_s
+        WINDOW {branch} AS (PARTITION BY id ORDER BY epoch_s, line_id ROWS {preceding} PRECEDING))"""
+
+
+STATEMENT_SET_SQL = f"""
+    WITH marked AS {marked_sql(TIMED_PARSED_SQL, "line_id")}
+    {_frames_sql("over_3", "2")} UNION ALL {_frames_sql("over_all", "UNBOUNDED")}
+    UNION ALL {_closed_windows_sql("tumble_10m", 600)} UNION ALL {_closed_windows_sql("tumble_10s", 10)}
+    UNION ALL SELECT 'max', is_add, id, NULL, line_id, NULL, max_temp FROM {max_changes_sql("marked", "line_id")}"""
+
+
+def sender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and size of each sender's on-time lines so far, up to each line and up to its time."""
+    stream = {"name": "lines", "order": "line_id", "time": "sent_at", "schema": SENT_LINES, "end_of_input": True}
+    outputs = run_on(jobs.run_sql_on_table, spark, data_dir, "text_lines", statements={"totals": SENDER_TOTALS}, **stream)
+    return outputs["totals"]
+
+
+SENDER_TOTALS_SQL = """
+    WITH on_time AS (
+        SELECT * FROM text_lines WHERE sent_at IS NOT NULL
+        QUALIFY epoch_us(sent_at) >= max(epoch_us(sent_at)) OVER (ORDER BY line_id) - 1000000)
+    SELECT line_id, sender, sent_at,
+        count(*) OVER to_row AS rows_cnt, (sum(strlen(line)) OVER to_row)::BIGINT AS rows_bytes,
+        count(*) OVER to_time AS range_cnt, (sum(strlen(line)) OVER to_time)::BIGINT AS range_bytes
+    FROM on_time
+    WINDOW to_row AS (PARTITION BY sender ORDER BY sent_at, line_id), to_time AS (PARTITION BY sender ORDER BY sent_at)"""
+
+
+def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reading changes in a second statement, which counts sensors by the band of their maximum so far."""
+    stream = {"name": "readings", "order": "seq", "schema": READINGS}
+    return run_on(jobs.run_sql_on_table, spark, data_dir, "sensor_readings", statements=BANDS_OF_MAXIMA, **stream)["bands"]
+
+
+BAND_CHANGES_SQL = f"""
+    WITH held AS (
+        SELECT seq, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS until, max_temp,
+            floor(max_temp / 10) * 10 + 0 AS band_low
+        FROM {max_changes_sql(MEASURED_SQL, "seq")} WHERE is_add),
+    touched AS (SELECT seq, band_low FROM held UNION SELECT until, band_low FROM held WHERE until IS NOT NULL),
+    steps AS (
+        SELECT t.seq, t.band_low,
+            CASE WHEN count(h.seq) > 0 THEN {{sensors: count(h.seq), lowest_max: min(max_temp)}} END AS new
+        FROM touched t LEFT JOIN held h ON h.band_low = t.band_low AND h.seq <= t.seq AND t.seq < coalesce(until, 9e18)
+        GROUP BY t.seq, t.band_low),
+    changed AS (
+        SELECT *, lag(new) OVER (PARTITION BY band_low ORDER BY seq) AS old FROM steps QUALIFY old IS DISTINCT FROM new),
+    changes AS (
+        SELECT seq, false AS is_add, band_low, old.* FROM changed WHERE old IS NOT NULL
+        UNION ALL SELECT seq, true, band_low, new.* FROM changed WHERE new IS NOT NULL)
+    SELECT seq, (row_number() OVER (PARTITION BY seq ORDER BY is_add, band_low))::INT AS step, * EXCLUDE (seq)
+    FROM changes"""
+
+
+def named_table_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a declared CSV table holds after a stream's insert, a table's insert, and being replaced by its maxima."""
+    contents = []
+
+    def note(number: int) -> None:
+        counted = f"SELECT {number} AS statement_no, id, temperature, count(*) AS copies FROM exported GROUP BY 2, 3"
+        contents.append(saved(spark.sql(counted), "contents"))
+
+    declaration = {"table": "exported", "schema": "id STRING, temperature DOUBLE", "statements": EXPORT_THEN_CONDENSE}
+    run_on(run_inserts, spark, data_dir, "sensor_readings", after_each=note, **declaration)
+    return stacked(*contents)
+
+
+NAMED_TABLE_CONTENTS_SQL = f"""
+    SELECT 1 AS statement_no, id, temperature, count(*) AS copies FROM sensor_readings WHERE id = 'sensor_1' GROUP BY ALL
+    UNION ALL SELECT 2, id, temperature, count(*) FROM sensor_readings GROUP BY ALL
+    UNION ALL SELECT 3, id, max({FINITE_SQL}), 1 FROM sensor_readings GROUP BY id"""

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.catalog import register_scaled_hash, register_split
 from rillwork.jobs.readings import keep_aggregate, track_aggregate, track_aggregates
-from rillwork.jobs.sensor_streams import hash_ids
+from rillwork.jobs.sensor_streams import hash_ids, track_line_aggregate
 from rillwork.operators import aggregates
 from rillwork.operators.changelog import MEAN_TOLERANCE
 from rillwork.operators.lateral import join_lateral, join_pieces
 from rillwork.operators.readings import with_event_time
 from rillwork.queries.inputs import (
     MEASURED_SQL,
+    PARSED_SQL,
     TIMED_PARSED_SQL,
     parsed_readings,
     run_on,
@@ -107,6 +108,27 @@ def own_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 OWN_TABLE_AGGREGATE_SQL = f"SELECT * FROM {top_two_changes_sql(MEASURED_SQL, 'seq')}"
 
 
+def commonest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog of a user's table aggregate whose rows grow and shrink: each sensor's commonest temperatures."""
+    options = {"aggregate": aggregates.commonest(), "emit_unchanged": True, "input_format": "parquet"}
+    return run_on(track_line_aggregate, spark, data_dir, "sensor_lines", **options)
+
+
+COMMONEST_CHANGES_SQL = f"""
+    WITH counted AS (
+        SELECT line_id, id, temperature + 0 AS temp, count(*) OVER (PARTITION BY id, temperature ORDER BY line_id) AS cnt
+        FROM {PARSED_SQL}),
+    steps AS (
+        SELECT line_id, id, max(cnt) OVER w AS cnt, lead(line_id) OVER w AS next_line
+        FROM counted WINDOW w AS (PARTITION BY id ORDER BY line_id)),
+    shown AS (SELECT s.*, c.temp FROM steps s JOIN counted c USING (id, cnt) WHERE c.line_id <= s.line_id),
+    changes AS (
+        SELECT line_id, true AS is_add, id, temp, cnt FROM shown
+        UNION ALL SELECT next_line, false, id, temp, cnt FROM shown WHERE next_line IS NOT NULL)
+    SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY is_add, temp))::INT AS step, * EXCLUDE (line_id)
+    FROM changes"""
+
+
 def own_aggregate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading-by-reading changelogs of two user's aggregates: a mean that can merge, and a rise that can't."""
     both = {"mean": aggregates.mean("value", MEAN_TOLERANCE), "rise": aggregates.longest_rise_length("value")}

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
+
+from rillwork.streaming.runner import Pace
+from tests import dirty_tables
 
 
 def forget_last_commit(output: Path) -> None:
@@ -22,3 +27,16 @@ def deliver_text(folder: Path, lines: list[str], name: str | None = None) -> Non
     path = folder / (name or f"lines-{number}.txt")
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+def run_with_a_crash(
+    job: Callable[..., Any], folder: Path, table: str, parts: Sequence[list[tuple]], **at_the_end
+) -> Any:
+    """Give ``job(source, output)`` a batch for each of the ``parts``. If there are several, it repeats the first."""
+    locations = {"source": str(folder / "in"), "output": str(folder / "out")}
+    for number, rows in enumerate(parts):
+        dirty_tables.deliver(folder / "in", table, rows)
+        if number == 0 and len(parts) > 1:
+            job(**locations)
+            forget_last_commit(folder / "out")
+    return job(**locations, pace=Pace(files_per_batch=1), **at_the_end)

@@ -113,6 +113,23 @@ def test_a_batch_is_read_at_most_three_times(spark, tmp_path, monkeypatch, job,
     assert len(rows) <= sum(taken) <= 3 * len(rows)
 
 
+def test_a_batch_of_words_touches_only_their_totals(spark, tmp_path, monkeypatch):
+    stores, await_termination = [], StreamingQuery.awaitTermination
+
+    def noting_the_store(query):
+        await_termination(query)
+        stores.extend(progress.stateOperators[0] for progress in query.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noting_the_store)
+    for stride in (1, 20):
+        deliver_text(tmp_path / "in", [f"w{number}" for number in range(0, 100_000, stride)])
+        totals = count_words_running(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert dict(totals.groupBy("cnt").count().collect()) == {1: 100_000, 2: 5000}
+    work = stores[-1].customMetrics
+    assert stores[-1].numRowsUpdated == 5000 and work["rocksdbGetCount"] <= 2 * 5000
+    assert work["rocksdbTotalBytesReadThroughIterator"] == 0 and not (tmp_path / "out/_checkpoint/state").exists()
+
+
 @pytest.mark.parametrize("query", [basics.tokens, words.line_pieces], ids=lambda query: query.__name__)
 def test_a_line_is_split_once(spark, dirty_dir, query):
     assert _plan(query, spark, dirty_dir).count("split(") == 1

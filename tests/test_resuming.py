@@ -27,6 +27,7 @@ from rillwork.queries import topics as topic_queries
 from rillwork.queries import user_functions as function_queries
 from rillwork.queries import windows as window_queries
 from rillwork.queries import words as word_queries
+from rillwork.queries.inputs import labelled
 from rillwork.streaming.runner import Pace
 from tests import dirty_tables
 from tests.comparing import assert_matches_sql
@@ -128,6 +129,38 @@ CASES = {
     "groups leave": _sql(
         statements.track_sql_groups, sql_queries.COOL_SENSORS, sql_queries.COOL_SENSOR_CHANGES_SQL, closes=False
     ),
+    "distinct and spread in SQL": _sql(
+        statements.track_sql_groups, sql_queries.HOURLY_SPREADS, sql_queries.HOURLY_SPREAD_CHANGES_SQL, closes=False
+    ),
+    "statement set": _lines(
+        statements.run_sql_on_lines,
+        sql_queries.STATEMENT_SET_SQL,
+        lambda outputs: labelled(outputs, "branch").selectExpr(*sql_queries.BRANCH_COLUMNS),
+        closes=True,
+        statements=sql_queries.WINDOWS_FRAMES_AND_MAXIMA,
+    ),
+    "own schema": Case(
+        "text_lines",
+        statements.run_sql_on_table,
+        sql_queries.SENDER_TOTALS_SQL,
+        {"name": "lines", "order": "line_id", "time": "sent_at", "statements": {"totals": sql_queries.SENDER_TOTALS}},
+        lambda outputs: outputs["totals"],
+        closes=True,
+    ),
+    "chained statements": _readings(
+        statements.run_sql_on_table,
+        sql_queries.BAND_CHANGES_SQL,
+        lambda outputs: outputs["bands"],
+        name="readings",
+        order="seq",
+        statements=sql_queries.BANDS_OF_MAXIMA,
+    ),
+    "ragged table aggregate": _lines(
+        sensor_streams.track_line_aggregate,
+        function_queries.COMMONEST_CHANGES_SQL,
+        aggregate=aggregates.commonest(),
+        emit_unchanged=True,
+    ),
     "inserts": Case("temp_changes", changelogs.forward_inserts, changelog_queries.INSERTS_SQL),
     "materialize": Case("temp_changes", changelogs.materialize, changelog_queries.LIVE_ROWS_SQL),
     "upserts": Case("temp_changes", changelogs.apply_upserts, changelog_queries.UPSERTED_ROWS_SQL, {"snapshot": None}),

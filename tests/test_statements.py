@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,10 @@ from rillwork.jobs import statements
 from rillwork.operators.readings import timed
 from rillwork.plans.statements import UnsupportedStatement
 from rillwork.queries.inputs import stored_readings, table_path
+from rillwork.sources.tables import READINGS
 from tests.comparing import assert_same_rows, rows_of
+from tests.dirty_tables import in_parts
+from tests.streams import run_with_a_crash
 
 _OVER = "SELECT seq, {} OVER (PARTITION BY id ORDER BY {}) AS x FROM readings"
 
@@ -43,23 +47,74 @@ def test_row_by_row_changes_add_up_to_the_statement_s_result(spark, dirty_dir, t
     assert_same_rows([rows[row] for row in live.elements()], expected)
 
 
-@pytest.mark.parametrize(
-    "statement",
-    [
-        _OVER.format("collect_list(seq)", "ts, seq ROWS 10 PRECEDING") + " WHERE seq % 3 != 0",
-        _OVER.format("sum(seq)", "epoch_s RANGE 7 PRECEDING"),
-        "SELECT r.seq, 1 + max(seq) OVER (ORDER BY r.ts RANGE INTERVAL '1' HOUR PRECEDING) AS x FROM readings r",
-    ],
-)
-def test_any_frame_gives_what_spark_gives_on_the_table(spark, dirty_dir, statement):
-    readings = stored_readings(spark, str(dirty_dir))
-    assert_same_rows(statements.query_frames(readings, statement), _on_the_table(spark, timed(readings), statement))
+FRAMED = {
+    "any aggregate by rows": _OVER.format("collect_list(seq)", "ts, seq ROWS 10 PRECEDING") + " WHERE seq % 3 != 0",
+    "seconds": _OVER.format("sum(seq)", "epoch_s RANGE 7 PRECEDING"),
+    "no partition": """
+        SELECT r.seq, 1 + max(seq) OVER (ORDER BY r.ts RANGE INTERVAL '1' HOUR PRECEDING) AS x FROM readings r""",
+    "any aggregate by time": _OVER.format("approx_count_distinct(seq % 5)", "ts RANGE INTERVAL 9 SECONDS PRECEDING"),
+    "panes": """
+        SELECT seq, min(temperature) OVER w AS low, max(id) OVER w AS name, avg(temperature) OVER w AS mean,
+            bit_xor(seq) OVER w AS bits, var_pop(seq % 7) OVER w AS spread
+        FROM readings WINDOW w AS (PARTITION BY length(id) ORDER BY ts RANGE INTERVAL 20 SECONDS PRECEDING)""",
+    "peers only": _OVER.format("count(*)", "ts RANGE CURRENT ROW"),
+    "unbounded": """
+        SELECT seq, sum(temperature) OVER (PARTITION BY id ORDER BY ts) AS to_time,
+            count_if(temperature > 20) OVER (PARTITION BY id ORDER BY ts, seq) AS to_row,
+            last(temperature) IGNORE NULLS OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS filled
+        FROM readings""",
+    "several windows and a filter above them": """
+        WITH numbered AS (
+            SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS n,
+                lag(seq, 2, -1) OVER (PARTITION BY seq % 2 ORDER BY ts, seq) AS earlier,
+                sum(seq) OVER (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS before
+            FROM readings)
+        SELECT seq, id, n, earlier, before FROM numbered WHERE n % 3 != 0""",
+}
+
+WINDOWED = {
+    "partial": """
+        SELECT id, window.start, avg(temperature) AS mean, stddev_pop(seq % 9) AS spread, min_by(seq, -seq) AS latest,
+            count(*) FILTER (WHERE temperature > 20) AS warm
+        FROM readings WHERE seq % 7 != 0 GROUP BY id, window(ts, '5 minutes') HAVING count(*) > 1""",
+    "distinct": "SELECT window, count(DISTINCT id) AS sensors FROM readings GROUP BY window(ts, '90 seconds')",
+    "whole": "SELECT window.end, median(seq) AS middle, count(*) AS n FROM readings GROUP BY window(ts, '1 minute')",
+}
+
+
+@pytest.mark.parametrize("name", FRAMED)
+def test_any_frame_gives_what_spark_gives_on_the_table(request, side_by_side, dirty_dir, name):
+    def check(session, name):
+        readings, statement = stored_readings(session, str(dirty_dir)), FRAMED[name]
+        expected = _on_the_table(session, timed(readings), statement)
+        assert_same_rows(statements.query_frames(readings, statement), expected)
+
+    side_by_side(request.node, check)
+
+
+@pytest.mark.parametrize("name", [*FRAMED, *WINDOWED])
+def test_so_does_any_frame_or_window_on_a_stream_without_late_rows(request, side_by_side, dirty_dir, tmp_path, name):
+    def check(session, name):
+        job = statements.run_sql_frames if name in FRAMED else statements.run_sql_windows
+        job = partial(job, session, statement=(FRAMED | WINDOWED)[name], delay_s=30)
+        rows = sorted(rows_of(timed(stored_readings(session, str(dirty_dir)))), key=lambda row: row[2] + row[0] % 30)
+        rows = [(seq, *row[1:]) for seq, row in enumerate(rows)]
+        found = run_with_a_crash(job, tmp_path / name, "sensor_readings", in_parts(rows), end_of_input=True)
+        assert_same_rows(found, _on_the_table(session, session.createDataFrame(rows, READINGS), job.keywords["statement"]))
+
+    side_by_side(request.node, check)
 
 
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (statements.run_sql_frames, _OVER.format("count(*)", "ts")),
+        (statements.run_sql_frames, _OVER.format("collect_list(seq)", "ts")),
+        (statements.run_sql_frames, _OVER.format("rank()", "ts")),
+        (statements.run_sql_frames, _OVER.format("lead(seq)", "ts")),
+        (statements.run_sql_frames, _OVER.format("lag(seq) IGNORE NULLS", "ts")),
+        (statements.run_sql_frames, _OVER.format("count(*)", "ts RANGE INTERVAL 1 MONTH PRECEDING")),
+        (statements.run_sql_frames, "SELECT count(*) OVER (PARTITION BY id) FROM readings"),
+        (statements.run_sql_frames, "SELECT count(*) OVER (ORDER BY ts) FROM (SELECT -seq AS ts FROM readings)"),
         (statements.run_sql_frames, _OVER.format("count(*)", "ts DESC ROWS 2 PRECEDING")),
         (statements.run_sql_frames, _OVER.format("count(*)", "temperature ROWS 2 PRECEDING")),
         (statements.run_sql_frames, _OVER.format("count(*)", "ts ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING")),
@@ -68,8 +123,16 @@ def test_any_frame_gives_what_spark_gives_on_the_table(spark, dirty_dir, stateme
         (statements.run_sql_windows, "SELECT id, count(*) FROM readings GROUP BY id"),
         (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY window(ts, '1 minute', '10 seconds')"),
         (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY window(ts, '1 minute') LIMIT 3"),
-        (statements.track_sql_groups, "SELECT id, count(*), stddev(temperature) FROM readings GROUP BY id"),
-        (statements.track_sql_groups, "SELECT id, count(*), count(DISTINCT epoch_s) FROM readings GROUP BY id"),
+        (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY session_window(ts, '1 minute')"),
+        (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY window(ts + INTERVAL 1 DAY, '1 minute')"),
+        (statements.track_sql_groups, "SELECT id, count(*), median(temperature) FROM readings GROUP BY id"),
+        (statements.track_sql_groups, "SELECT id, max(seq) AS seq FROM readings GROUP BY id"),
+        (statements.track_sql_groups, "SELECT id, count(*) AS STEP FROM readings GROUP BY id"),
+        (statements.track_sql_groups, "SELECT id, count(*) AS id FROM readings GROUP BY 1"),
+        (statements.track_sql_groups, "SELECT id, count(*), now() FROM readings GROUP BY id"),
+        (statements.track_sql_groups, "SELECT id, count(*) FROM readings WHERE rand() < 0.5 GROUP BY id"),
+        (statements.track_sql_groups, "SELECT id, count(*) FROM readings a JOIN readings b USING (id) GROUP BY id"),
+        (statements.run_sql, "SELECT id, count(*) AS batch FROM readings GROUP BY id"),
         (statements.track_sql_groups, "SELECT id, count(*) FROM readings GROUP BY ROLLUP(id)"),
         (statements.track_sql_groups, "SELECT max(seq) - (SELECT min(seq) FROM readings) FROM readings GROUP BY id"),
     ],
