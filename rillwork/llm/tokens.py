@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from rillwork.llm.arrays import binary_array, bytes_of, chunks, offsets_of, owners, ranges
 from rillwork.llm.corpus import texts_of
 
-_PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+_PIECES = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 _ID = np.dtype("<u4")
 
 # How byte-level BPE splits a text before merging, and the bytes that its vocabularies write as themselves.
@@ -60,19 +60,22 @@ class _Encoder:
     """Gives the ids that ``tokenizers`` gives.
 
     For a plain byte-level BPE, ``tiktoken`` finds the same ids several times faster. It is spared
-    only texts with very long runs, on which its time grows with the square of the run.
+    only texts with very long runs, on which its time grows with the square of the run, and those
+    that name a special token.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition, self._general, self._fast = definition, None, None
-        if ranks := _merge_ranks(json.loads(definition)):
+    def __init__(self, definition: str, spell_special: bool) -> None:
+        self._definition, self._spell_special, self._general, self._fast = definition, spell_special, None, None
+        parsed = json.loads(definition)
+        self._special = [token["content"] for token in parsed.get("added_tokens", [])]
+        if ranks := _merge_ranks(parsed):
             self._fast = tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and the last one's end."""
         encoded = [
             self._fast.encode_to_numpy(text, disallowed_special=())
-            if self._fast and not has_long_run
+            if self._fast and not has_long_run and not any(name in text for name in self._special)
             else self._encode_generally(text)
             for text, has_long_run in zip(texts.to_pylist(), _has_long_run(texts))
         ]
@@ -81,18 +84,20 @@ class _Encoder:
     def _encode_generally(self, text: str) -> np.ndarray:
         if self._general is None:
             self._general = Tokenizer.from_str(self._definition)
-            self._general.encode_special_tokens = True
+            self._general.encode_special_tokens = self._spell_special
         return np.array(self._general.encode(text, add_special_tokens=False).ids, _ID)
 
 
 @lru_cache(maxsize=1)
-def _encoder_of(definition: str) -> _Encoder:
+def _encoder_of(definition: str, spell_special: bool) -> _Encoder:
     """A worker builds the vocabulary once for all its tasks."""
-    return _Encoder(definition)
+    return _Encoder(definition, spell_special)
 
 
-def _cut(shipped: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder_of(shipped.value)
+def _cut(
+    shipped: Broadcast, spell_special: bool, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder_of(shipped.value, spell_special)
     for chunk in chunks(batches):
         ids, offsets = encoder.encode(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -101,19 +106,27 @@ def _cut(shipped: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.Re
         stop = sizes[row] - (n_pieces[row] - 1 - piece) * capacity
         length = np.minimum(stop, capacity)
         packed = binary_array(ids, offsets_of(length) * _ID.itemsize)
+        keys = chunk.drop_columns("text").take(row)
         yield pa.record_batch(
-            [chunk["doc_id"].take(row), piece.astype(np.int32), stop - length, length, packed],
-            ["doc_id", "piece", "start", "length", "ids"],
+            [*keys.columns, piece.astype(np.int32), stop - length, length, packed],
+            [*keys.column_names, "piece", "start", "length", "ids"],
         )
 
 
-def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
-    """Per piece: ``doc_id``, ``piece``, the ``start`` in its document, its ``length`` and its ``ids``.
+def token_pieces(
+    docs: DataFrame,
+    capacity: int,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    spell_special: bool = False,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Per piece: ``doc_id``, any ``carried`` columns, ``piece``, its ``start`` in the document, ``length`` and ``ids``.
 
     A document is its tokens and then ``end_id``. Only one longer than ``capacity`` is cut, into full
     pieces after a first one that may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers.
     ``tokenizer_path`` is a file of the ``tokenizers`` library that the submitting machine can read.
-    The name of a special token in a text is ordinary text.
+    The name of a special token in a text gives that token, unless ``spell_special`` makes it ordinary text.
 
     A null or empty text is a piece with only ``end_id``. A row without an id is left out, and a
     repeated row gives its pieces again. An empty table gives no rows.
@@ -122,4 +135,6 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: st
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer_path or default_tokenizer()).read_text(encoding="utf-8")
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    return texts_of(docs).mapInArrow(partial(_cut, shipped, capacity, end_id), _PIECES)
+    texts = texts_of(docs, *carried)
+    schema = f"{texts.drop('text').schema.toDDL()}, {_PIECES}"
+    return texts.mapInArrow(partial(_cut, shipped, spell_special, capacity, end_id), schema)

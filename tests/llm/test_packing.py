@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -11,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rillwork.llm.packing import assemble_sequences, bin_patterns, fullest_combination, pack_pieces
+from rillwork.llm.queries import packed_pieces
 from rillwork.llm.tokens import default_tokenizer, token_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import identified, odd_corpus, table, with_clashes
@@ -39,20 +41,34 @@ def test_billions_of_pieces_need_few_patterns_and_next_to_no_slack():
     assert sum(bins for _, bins in patterns) < 1.001 * _total(counts) / 1024
 
 
-@pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_hold_the_ids_that_the_tokenizer_gives(session, file_name):
+@pytest.mark.parametrize(
+    ("file_name", "spelt"), [("byte_bpe_50k.json", False), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)]
+)
+def test_pieces_hold_the_ids_that_the_tokenizer_gives(session, file_name, spelt):
     path, rng = os.path.join(os.path.dirname(default_tokenizer()), file_name), random.Random(0)
     parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "a", "É", "1", "!", "😀", "<|endoftext|>"]
     rows = odd_corpus() + [(10**6 + n, "".join(rng.choices(parts, k=30)), None) for n in range(300)]
     rows += [(-1, "ab" * 50_000, None), (-2, " " * 50_000 + "a", None)]
     tokenizer, expected = Tokenizer.from_file(path), []
-    tokenizer.encode_special_tokens = True
+    if spelt:
+        tokenizer.encode_special_tokens = True
     for doc_id, text in identified(rows):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         cuts = [0, *reversed(range(len(ids), 0, -64))]
         for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
             expected.append((doc_id, piece, start, stop - start, np.array(ids[start:stop], "<u4").tobytes()))
-    assert_same_rows(token_pieces(table(session, rows), 64, 2, path), expected)
+    assert_same_rows(token_pieces(table(session, rows), 64, 2, path, spell_special=spelt), expected)
+
+
+def test_the_query_s_checksums_are_those_of_an_untouched_tokenizer(session, tmp_path):
+    rows, tokenizer, expected = [*odd_corpus(), (10**6, "a <|endoftext|> b", None)], default_tokenizer(), []
+    table(session, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    encode = Tokenizer.from_file(tokenizer).encode
+    for doc_id, text in identified(rows):
+        ids = np.array([*encode(text, add_special_tokens=False).ids, 2], "<u4")
+        cuts = [0, *reversed(range(len(ids), 0, -1024))]
+        expected += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    assert_same_rows(packed_pieces(session, str(tmp_path)).drop("sequence_id", "offset"), expected)
 
 
 def test_sequences_are_gapless_full_and_give_the_pieces_back(session):
