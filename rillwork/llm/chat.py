@@ -4,60 +4,77 @@ A service that logs the whole conversation after every turn leaves all its prefi
 turn gets a hash of the conversation up to there. A conversation whose last hash is an earlier hash
 of another one is such a snapshot, and an anti-join removes it. No conversations are compared.
 
-That is decided on digests alone. Texts are then shuffled once, straight to the row that they are
-rendered into; only those of conversations with several parts take a second trip, to learn their part.
+That is decided on digests alone, and a long conversation is cut into slices that seed each other.
+Texts are then shuffled once, turn by turn, so no task ever holds a whole conversation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.llm.layout import possibly_among, stored, surely_not_among
+from rillwork.llm.layout import possibly_among, spread_join, stored
+from rillwork.operators.scans import Totals, running, sums
+from rillwork.plans.slices import Slices
 
-_TURNS_PER_BLOCK = 1024
 _DIGEST_BYTES = 16
 _HASHES = ("hash_a", "hash_b")
+_IDENTITY = ("conv_id", "turn", "digest")
+_ORDER = ("turn", "role_start", "tie")
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What surrounds a turn's role and text, and whose turns are learnt. The default is ChatML."""
+    """What surrounds a turn's role and text, and whose turns are learnt. The default is ChatML.
+
+    One of the ``markers`` inside a turn gets a space after its first character, so no text can pose as a turn.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     learnt_role: str = "assistant"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
+    def opening(self, role: Column) -> Column:
+        plain = F.replace(self._defused(role), F.lit(self.after_role), F.lit(" "))
+        return F.concat(F.lit(self.before_role), plain, F.lit(self.after_role))
 
-def _running(turns: DataFrame, combine: Callable[[Column], Column], values: Mapping[str, Column]) -> DataFrame:
-    """Add running aggregates along each conversation, computed in blocks of turns that seed each other."""
-    block, turns = ["conv_id", "block"], turns.withColumns(dict(values))
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(*block).agg(*[combine(F.col(name)).alias(name) for name in values])
-    seeds = totals.select(*block, *[combine(F.col(name)).over(earlier).alias(name) for name in values])
-    seeded = turns.unionByName(seeds.where(F.col(next(iter(values))).isNotNull()), allowMissingColumns=True)
-    order = Window.partitionBy(*block).orderBy(F.col("digest").isNotNull(), F.asc_nulls_last("turn"), "role", "digest")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    return seeded.withColumns({name: combine(F.col(name)).over(so_far) for name in values}).dropna(subset="digest")
+    def rendered(self, role: Column, text: Column) -> Column:
+        return F.concat(self.opening(role), self._defused(text), F.lit(self.after_text))
 
+    def _defused(self, text: Column) -> Column:
+        for marker in self.markers:
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+        return text
 
-def _turns_of(conversations: DataFrame) -> DataFrame:
+
+def _turns_of(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    turn, digest = F.col("turn").cast("long"), F.unhex(F.sha2(F.concat(F.hex(role), F.lit(":"), text), 256))
+    digest = F.unhex(F.sha2(F.concat(F.hex(role), F.lit(":"), text), 256))
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        turn.alias("turn"),
-        F.coalesce(F.call_function("div", turn, F.lit(_TURNS_PER_BLOCK)), F.lit(2**63 - 1)).alias("block"),
-        role.alias("role"),
-        text.alias("text"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
+        role.alias("role"),
+        template.rendered(role, text).alias("text"),
     )
 
 
+def _hashed(turns: DataFrame) -> DataFrame:
+    """Each distinct turn's ``position`` from 1, the ``stop`` of its text, and the hashes of the conversation up to it."""
+    sized = stored(turns.select(*_IDENTITY, "role", F.length("text").cast("long").alias("stop")).distinct(), "turns")
+    role_start = F.conv(F.rpad(F.hex("role"), 14, "0"), 16, 10).cast("long")
+    sized = sized.withColumns({"role_start": role_start, "tie": F.xxhash64("digest"), "position": F.expr("1L")})
+    slices = Slices.plan(sized, ["conv_id"], _ORDER)
+    terms = running(sized, slices, sums("position", "stop")).withColumns({name: _term(name) for name in _HASHES})
+    terms = stored(terms.select(*sized.columns, *_HASHES), "turn-terms") if slices.cuts else terms
+    hashed = running(terms, slices, Totals(**dict.fromkeys(_HASHES, F.bit_xor)))
+    return stored(hashed.select(*_IDENTITY, "role", "position", "stop", *_HASHES), "turn-hashes")
+
+
 def _maximal(hashed: DataFrame) -> DataFrame:
     """Of the conversations that no longer one continues, the smallest id among equal ones, and their number."""
     last = F.max(F.struct("position", *_HASHES)).alias("last")
@@ -74,59 +91,29 @@ def _term(name: str) -> Column:
     return F.xxhash64(F.lit(name), "position", "digest")
 
 
-def _parts(turns: DataFrame, hashed: DataFrame, kept: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per ``conv_id`` and ``part``, its distinct ``turns`` in order. Repeated rows merge ahead of every shuffle."""
-    identity = F.struct("conv_id", "turn", "digest").alias("identity")
-    part = F.call_function("div", F.col("position") - 1, F.lit(turns_per_part)).cast("int").alias("part")
-    long = hashed.where(F.col("position") == turns_per_part + 1)
-    turns = possibly_among(turns, kept, "conv_id").drop("block")
-    whole = surely_not_among(turns, long, "conv_id").withColumn("part", F.lit(0))
-    cut = possibly_among(turns, long, "conv_id").select("*", identity).dropDuplicates(["identity"])
-    cut = cut.join(possibly_among(hashed, long, "conv_id").select(identity, part), "identity").drop("identity")
-    turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", "role", "digest", "text")
-    return whole.unionByName(cut).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-
-
-def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
-    """The ``text`` of an array of turns, and the ``learnt`` spans in it."""
-
-    def opening(turn: Column) -> Column:
-        return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
-
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far["length"] + F.length(opening(turn))
-        stop = start + F.length(turn["text"]) + len(template.after_text)
-        longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop")))
-        spans = F.when(turn["role"] == template.learnt_role, longer).otherwise(so_far["spans"])
-        return F.struct(stop.alias("length"), spans.alias("spans"))
-
-    nothing = F.expr("struct(0L AS length, cast(array() AS ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>) AS spans)")
-    texts = F.transform(turns, lambda turn: F.concat(opening(turn), turn["text"], F.lit(template.after_text)))
-    return F.array_join(texts, "").alias("text"), F.aggregate(turns, nothing, advance)["spans"].alias("learnt")
-
-
-def format_conversations(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
-) -> DataFrame:
+def format_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, the conversation's ``n_turns``, how many equal ``copies`` it stands
-    for, the rendered ``text``, and the ``learnt`` spans of it in code points from 0. A conversation is
-    one row unless it exceeds ``turns_per_part``; then its parts follow each other from 0. Turns are
-    equal if role and text are, whatever their numbers, and prefixes are compared by 128-bit hashes.
+    Returns a row per turn, however long the conversation: ``conv_id``, the turn's ``position`` from 1,
+    the conversation's ``n_turns``, how many equal ``copies`` it stands for, the ``role``, the rendered
+    ``text``, its ``start`` in the rendered conversation, and the ``learnt`` span there, if any, in code
+    points from 0. Turns are equal if role and text are, whatever their numbers, and prefixes are
+    compared by 128-bit hashes.
 
     A null role is ``unknown``, a null text is empty and a null turn comes last. Turns with one number
-    are ordered by role and then by a hash of the text. A repeated row counts once, and a row without
-    an id is left out. An empty table gives no rows.
+    are ordered by the first seven bytes of their role, and then by a hash. A very long text stays
+    whole. A repeated row counts once, a row without an id is left out, and other columns are ignored
+    whatever their names. An empty table gives no rows.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be at least 1")
-    turns = _turns_of(conversations)
-    numbered = _running(stored(turns.drop("text").distinct(), "turns"), F.sum, {"position": F.lit(1)})
-    hashed = stored(_running(numbered, F.bit_xor, {name: _term(name) for name in _HASHES}), "turn-hashes")
+    turns = _turns_of(conversations, template)
+    hashed = _hashed(turns)
     kept = stored(_maximal(hashed), "maximal-conversations")
-
-    last_part = F.call_function("div", F.col("n_turns") - 1, F.lit(turns_per_part)).cast("int")
-    wanted = kept.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-    parts = _parts(turns, hashed, kept, turns_per_part).join(wanted, ["conv_id", "part"])
-    return parts.select("conv_id", "part", "n_turns", "copies", *_rendered(F.col("turns"), template))
+    placed = possibly_among(hashed.drop(*_HASHES), kept, "conv_id")
+    placed = spread_join(placed, kept, "conv_id", ["position"], weights=kept.select("conv_id", "n_turns"))
+    texts = possibly_among(turns.drop("role"), kept, "conv_id").dropDuplicates(list(_IDENTITY))
+    start = F.col("stop") - F.length("text")
+    span = F.struct((start + F.length(template.opening(F.col("role")))).alias("start"), "stop")
+    learnt = F.when(F.col("role") == template.learnt_role, span)
+    return texts.join(placed, list(_IDENTITY)).select(
+        "conv_id", "position", "n_turns", "copies", "role", "text", start.alias("start"), learnt.alias("learnt")
+    )
