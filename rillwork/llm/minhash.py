@@ -29,7 +29,7 @@ from rillwork.llm.arrays import (
     words_of,
 )
 
-SKETCHES = "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, signature BINARY, buckets ARRAY<BIGINT>"
+SKETCHES = "n_shingles BIGINT, set_digest BINARY, signature BINARY, buckets ARRAY<BIGINT>"
 
 HASHES = 256
 _BATCH = 32
@@ -141,7 +141,7 @@ class Similarity:
         return least
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of ``SKETCHES``. An empty set gets no buckets and a digest of its own, so it matches nothing."""
+        """Replace ``text`` by ``SKETCHES``. An empty set gets no buckets and its own digest, so it matches nothing."""
         n_bands = HASHES // self.band_length
         for chunk in chunks(batches):
             shingles, sizes = _hashed_shingles(chunk["text"], self.width)
@@ -154,11 +154,19 @@ class Similarity:
                 for doc_id, start, stop in zip(chunk["doc_id"].to_pylist(), offsets, offsets[1:])
             ]
             listed = list_array(buckets[sizes > 0].view(np.int64).ravel(), offsets_of(n_bands * (sizes > 0)))
+            keys = chunk.drop_columns("text")
             yield pa.record_batch(
-                [chunk["doc_id"], sizes, digests, rows_as_binary(mixed(minima).astype(np.uint8)), listed],
-                ["doc_id", "n_shingles", "set_digest", "signature", "buckets"],
+                [*keys.columns, sizes, digests, rows_as_binary(mixed(minima).astype(np.uint8)), listed],
+                [*keys.column_names, "n_shingles", "set_digest", "signature", "buckets"],
             )
 
+    def shingle_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with ``text`` replaced by the hashes of its distinct ``shingles``."""
+        for chunk in chunks(batches):
+            shingles, sizes = _hashed_shingles(chunk["text"], self.width)
+            listed = list_array(shingles.view(np.int64), offsets_of(sizes))
+            yield chunk.drop_columns("text").append_column("shingles", listed)
+
     def plausible(self, signatures: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The numbers of the pairs ``(one[i], other[i])`` that their sizes allow and no batch rules out."""
         smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])

@@ -8,14 +8,16 @@ are candidates, but a bucket's pairs are never listed:
 2. What is left to try are members of one bucket that still lie in different components. They are
    compared in tiles of bounded size, and the bucket's largest component never with itself. A tile
    that has survivors gets each of their texts once and checks them itself, so pairs never become rows.
+3. A bucket with many members outside its largest component, as pages of one template make, would
+   need quadratically many tiles. Its members pass an exact prefix filter first (``prefix_filter``).
 
-No candidate is skipped unless its ends are connected already, so the components are those that
-trying every pair would give.
+No candidate is skipped unless its ends are connected already or can't be similar, so the components
+are those that trying every pair would give.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,10 +31,12 @@ from rillwork.llm.components import connected_components
 from rillwork.llm.corpus import texts_of
 from rillwork.llm.layout import possibly_among, spread_join, stored
 from rillwork.llm.minhash import SKETCHES, Similarity
+from rillwork.llm.prefix_filter import thin_out
 
 _PAIRS = "low BIGINT, high BIGINT"
 _SURVIVORS = "tile BIGINT, doc_id BIGINT, component BIGINT, partners ARRAY<BIGINT>"
 _TILE_SIDE = 256
+_CROWDED_OUTSIDERS = 64
 _PAIRS_AT_ONCE = 1 << 17
 
 
@@ -115,8 +119,7 @@ def _with_ends(pairs: DataFrame, per_document: DataFrame) -> DataFrame:
     return spread_join(pairs, side("low"), "low", ["high"]).join(side("high"), "high")
 
 
-def _links_to_pivots(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select(F.col("pivot").alias("low"), F.col("doc_id").alias("high")).distinct()
+def _links_among(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     signed = _with_ends(pairs, classes.select("doc_id", "n_shingles", "signature"))
     pairs = stored(signed.mapInArrow(partial(_prune_pairs, similarity), _PAIRS), "plausible-pairs")
     return _with_ends(pairs, texts).mapInArrow(partial(_confirm_pairs, similarity), _PAIRS)
@@ -135,18 +138,34 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_tiles(members: DataFrame, stars: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tiles for the buckets that hold several components.
-
-    Members outside a bucket's largest component are cut into rows, all its members into columns.
-    """
-    members = _with_component(members, stars)
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The ``size`` and the ``largest`` component of the buckets that hold several."""
     parts = members.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = parts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-    buckets = stored(buckets.where("size > largest.count"), "open-buckets")
-    members = spread_join(
-        possibly_among(members, buckets, "bucket"), buckets, "bucket", ["doc_id"], weights=buckets.drop("largest")
-    )
+    return stored(buckets.where("size > largest.count"), "open-buckets")
+
+
+def _within(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    inside = possibly_among(members, buckets, "bucket")
+    return spread_join(inside, buckets, "bucket", ["doc_id"], weights=buckets.drop("largest"))
+
+
+def _further_links(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the components of the buckets' ``members``."""
+    buckets, is_crowded = _open_buckets(members), F.col("size") - F.col("largest.count") > _CROWDED_OUTSIDERS
+    if buckets.where(is_crowded).isEmpty():
+        return _links_in_tiles(_tiles(_within(members, buckets), classes), texts, similarity)
+    members = stored(_within(members, buckets).select(*members.columns, is_crowded.alias("crowded")), "open-members")
+    crowd = members.where("crowded").select("doc_id", "component").distinct()
+    pairs, remaining = thin_out(possibly_among(texts, crowd, "doc_id").join(crowd, "doc_id"), similarity)
+    members = members.where("crowded").join(remaining, "doc_id", "semi").unionByName(members.where("NOT crowded"))
+    members, pairs = stored(members.drop("crowded"), "remaining-members"), stored(pairs, "rare-pairs")
+    links = _links_in_tiles(_tiles(_within(members, _open_buckets(members)), classes), texts, similarity)
+    return links if pairs.isEmpty() else links.unionByName(_links_among(pairs, classes, texts, similarity))
+
+
+def _tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest component are cut into rows, all its members into columns."""
 
     def blocks(size: Column) -> tuple[Column, Column]:
         return F.ceil(size / _TILE_SIDE), F.pmod(F.xxhash64("doc_id"), F.ceil(size / _TILE_SIDE))
@@ -169,19 +188,22 @@ def _open_tiles(members: DataFrame, stars: DataFrame, classes: DataFrame) -> Dat
     return tiles.repartition("tile").groupBy("bucket", "tile").agg(F.collect_list("member").alias("members"))
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and any ``carried`` columns.
 
     Words lie between ASCII white space, with A-Z in lower case. Documents are linked if their full
     shingle sets are similar; ``component_id`` is the smallest id that links lead to, and is kept.
     No link is false, and ``Similarity`` sets the chance of missing one.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and is
-    linked with nothing. A row without an id is left out. Each row that repeats an id gets an answer
-    by its own text. An empty table gives no rows.
+    linked with nothing. A very long text is compared whole. A row without an id is left out. Each row that
+    repeats an id gets an answer by its own text. Other columns are ignored. An empty table gives no rows.
     """
-    texts = texts_of(docs)
-    sketches = stored(texts.mapInArrow(similarity.sketch, SKETCHES), "sketches")
+    texts, given = texts_of(docs), texts_of(docs, *carried)
+    schema = f"{given.drop('text').schema.toDDL()}, {SKETCHES}"
+    sketches = stored(given.mapInArrow(similarity.sketch, schema), "sketches")
     classes = sketches.groupBy("set_digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
@@ -197,16 +219,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     members = stored(members.where("doc_id > pivot"), "bucket-members")
 
-    stars = connected_components(_links_to_pivots(members, classes, texts, similarity))
-    tiles = _open_tiles(members.where("size > 2").select("bucket", "doc_id"), stars, classes)
-    stars = connected_components(stars.unionByName(_links_in_tiles(tiles, texts, similarity)))
+    to_pivots = members.select(F.col("pivot").alias("low"), F.col("doc_id").alias("high")).distinct()
+    stars = connected_components(_links_among(to_pivots, classes, texts, similarity))
+    undecided = _with_component(members.where("size > 2").select("bucket", "doc_id"), stars)
+    stars = connected_components(stars.unionByName(_further_links(undecided, classes, texts, similarity)))
 
     components = _with_component(classes.select("set_digest", "doc_id"), stars).select("set_digest", "component")
-    rows = sketches.select("doc_id", "n_shingles", "set_digest")
+    rows = sketches.select("doc_id", "n_shingles", "set_digest", *carried)
     rows = spread_join(rows, components, "set_digest", ["doc_id"], weights=classes.select("set_digest", "copies"))
     return rows.select(
         "doc_id",
         "n_shingles",
         F.col("component").alias("component_id"),
         (F.col("doc_id") == F.col("component")).alias("kept"),
+        *carried,
     )

@@ -3,12 +3,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rillwork.llm import near_dedup
 from rillwork.llm.arrays import matrix_of
@@ -54,9 +55,11 @@ def test_near_copies_form_the_components_that_all_pairs_give(session, width):
     assert_same_rows(find_near_duplicates(table(session, rows), Similarity(width)), _components(rows, width, 80))
 
 
-def test_links_that_no_pivot_has_are_found_in_the_tiles(session, monkeypatch):
+@pytest.mark.parametrize("crowded_outsiders", [2, 64])
+def test_links_that_no_pivot_has_are_found_in_the_tiles(session, monkeypatch, crowded_outsiders):
     """Every bucket of the last two documents has a smaller member that is like neither of them."""
     monkeypatch.setattr(near_dedup, "_TILE_SIDE", 4)
+    monkeypatch.setattr(near_dedup, "_CROWDED_OUTSIDERS", crowded_outsiders)
     rng, core = random.Random(0), [f"core{number}" for number in range(80)]
     texts = [" ".join(core + [f"own{doc}-{number}" for number in range(rng.randint(9, 16))]) for doc in range(60)]
     texts += [" ".join(core + [f"last{doc}-{number}" for number in range(10)]) for doc in range(2)]
@@ -64,6 +67,24 @@ def test_links_that_no_pivot_has_are_found_in_the_tiles(session, monkeypatch):
     assert_same_rows(find_near_duplicates(table(session, rows), Similarity(1)), _components(rows, 1, 80))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(session, monkeypatch):
+    """Pages with 200 shared and 40 own words are 71% alike. The last ten are near copies of the ten before them."""
+    rng, template, sizes, stored = random.Random(0), [f"menu{n}" for n in range(200)], Counter(), near_dedup.stored
+    own = [[f"w{rng.randrange(1000)}" for _ in range(40)] for _ in range(1990)]
+    own += [[*words[:-5], *"abcde"] for words in own[-10:]]
+
+    def counting(rows, label):
+        rows = stored(rows, label)
+        sizes[label] += (rows.select(F.explode("partners")) if label == "survivors" else rows).count()
+        return rows
+
+    monkeypatch.setattr(near_dedup, "stored", counting)
+    docs = table(session, [(doc_id, " ".join(template + words), None) for doc_id, words in enumerate(own)])
+    dropped = find_near_duplicates(docs, Similarity(2)).where("NOT kept").select("doc_id", "component_id")
+    assert_same_rows(dropped, [(doc_id, doc_id - 10) for doc_id in range(1990, 2000)])
+    assert sizes["survivors"] < len(own) and sizes["plausible-pairs"] < 10 * len(own)
+
+
 def test_a_chain_of_links_is_one_component(session):
     rng = random.Random(2)
     texts = [prose(rng, 200)]
