@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
+from rillwork.llm.layout import possibly_among, stored, surely_not_among
+
 # The six ASCII white-space characters, as the inside of a character class.
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
@@ -23,3 +28,18 @@ def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
 def variant() -> Column:
     """Tells apart rows that share an id but not a text, when a result is joined back to its row."""
     return F.hash("text").alias("variant")
+
+
+def kept_rows(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge(texts, carried=...)`` marks as ``kept``; of repeated rows, one.
+
+    A row is known by its id and its text. Those that are surely kept pass without a shuffle.
+    """
+    whole = F.struct(*map(quoted, docs.columns)).alias("row")
+    rows, identity = texts_of(docs, whole).select("doc_id", variant(), "row"), ["doc_id", "variant"]
+    verdicts = judge(texts_of(docs).select("*", variant()), carried=["variant"]).groupBy(*identity)
+    verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+    doubtful = stored(verdicts.where("NOT kept OR copies > 1"), "doubtful-rows")
+    cleared = possibly_among(rows, doubtful, "doc_id").join(doubtful.where("NOT kept"), identity, "anti")
+    cleared = cleared.withColumn("text", F.col("row.text")).dropDuplicates([*identity, "text"]).drop("text")
+    return surely_not_among(rows, doubtful, "doc_id").unionByName(cleared).select("row.*")

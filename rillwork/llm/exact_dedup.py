@@ -8,6 +8,8 @@ many copies a text has. Each range of digests has a tree of its own, so no root
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,21 +39,23 @@ def _merge_round(runs: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def find_exact_duplicates(docs: DataFrame, fan_in: int = 16) -> DataFrame:
-    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+def find_exact_duplicates(docs: DataFrame, fan_in: int = 16, carried: Sequence[str] = ()) -> DataFrame:
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and any ``carried`` columns.
 
     Texts are equal if they are identical once every run of ASCII white space is one space. The
     smallest id among equal texts is their ``keep_id``. At every level, two entries are merged only
     after all 256 bits of their SHA-256 and their lengths in bytes were found equal.
 
     A null text equals the empty text, and a row without an id is left out. A repeated row counts
-    towards ``group_size`` and gets the same answer each time. An empty table gives no rows.
+    towards ``group_size`` and gets the same answer each time. A very long text is hashed whole, and
+    other columns are ignored. An empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    plain = texts_of(docs).select("doc_id", F.regexp_replace("text", _IRREGULAR_BLANKS, " ").alias("text"))
+    plain = texts_of(docs, *carried).withColumn("text", F.regexp_replace("text", _IRREGULAR_BLANKS, " "))
     digest = F.unhex(F.concat(F.sha2("text", 256), F.lpad(F.hex(F.octet_length("text")), 8, "0")))
-    leaves = stored(plain.select("doc_id", digest.alias("digest"), F.spark_partition_id().alias("run")), "digests")
+    leaves = plain.select("doc_id", *carried, digest.alias("digest"), F.spark_partition_id().alias("run"))
+    leaves = stored(leaves, "digests")
 
     leading = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
     runs = leaves.groupBy("run", "digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -71,4 +75,5 @@ def find_exact_duplicates(docs: DataFrame, fan_in: int = 16) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (F.col("doc_id") == keep_id).alias("kept"),
         F.lower(F.hex(F.substring("digest", 1, 32))).alias("text_sha256"),
+        *carried,
     )

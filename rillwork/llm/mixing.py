@@ -12,6 +12,7 @@ All chance comes from hashes, so a rerun or a repeated task gives the same mix o
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.llm.corpus import BLANKS, WORD, texts_of, variant
-from rillwork.llm.layout import let, lined_up, partition_count, stored
+from rillwork.llm.layout import lined_up, partition_count, stored
 
 MOST_SOURCES = 100_000
 _SHUFFLE_ROUNDS = 32
@@ -77,27 +78,29 @@ class Mix:
             "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
-    def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, once for every pass that takes words of them, with just those words as ``text``.
+    def documents(self, docs: DataFrame, place: str | None = None) -> DataFrame:
+        """The rows of ``docs``, once for every unbroken run of words that a pass takes, with that run as ``text``.
 
-        White space stays as it was, so a document that is taken whole is unchanged.
+        White space stays as it was, so each text is a substring of its document. ``place`` names a further
+        column for the run's ``epoch``, its first word ``start``, and the ``shard`` and ``position`` of that word.
         """
-        span = F.struct("start", "length")
-        passes = self.spans.groupBy("item", "epoch").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-        passes = passes.join(self.items, "item").groupBy("doc_id", "variant")
-        passes = passes.agg(F.first("size").alias("size"), F.collect_list("spans").alias("passes"))
+        in_order = Window.partitionBy("item", "epoch").orderBy("start")
+        # Spans that follow each other without a gap have equally many words left out ahead of them.
+        left_out = F.col("start") + F.col("length") - F.sum("length").over(in_order)
+        runs = self.spans.repartition("item").withColumn("left_out", left_out).groupBy("item", "epoch", "left_out")
+        first = F.min(F.struct("epoch", "start", "shard", "position")).alias("place")
+        runs = runs.agg(F.struct(first, F.sum("length").alias("length")).alias("run"))
+        runs = runs.join(self.items, "item").groupBy("doc_id", "variant")
+        runs = runs.agg(F.first("size").alias("size"), F.collect_list("run").alias("runs"))
         whole_rows = texts_of(docs, F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"))
         whole_rows = whole_rows.select("doc_id", variant(), "row").dropDuplicates(["doc_id", "variant"])
-        taken = whole_rows.join(passes, ["doc_id", "variant"]).withColumn("spans", F.explode("passes"))
+        taken = whole_rows.join(runs, ["doc_id", "variant"]).select("row", "size", F.inline("runs"))
 
-        def chosen(words: Column) -> Column:
-            runs = F.transform("spans", lambda span: F.slice(words, span["start"] + 1, span["length"]))
-            return F.array_join(F.flatten(runs), "")
-
-        n_taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
         words = F.regexp_extract_all("row.text", F.lit(f"[{BLANKS}]*+{WORD}[{BLANKS}]*"), 0)
-        text = F.when(n_taken == F.col("size"), F.col("row.text")).otherwise(let(words, chosen))
-        return taken.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        chosen = F.array_join(F.slice(words, F.col("place.start") + 1, F.col("length")), "")
+        text = F.when(F.col("length") == F.col("size"), F.col("row.text")).otherwise(chosen)
+        taken = taken.withColumn("row", F.col("row").withField("text", text))
+        return taken.select("row.*", *([F.col("place").alias(place)] if place else []))
 
 
 def _plan_sources(sized: DataFrame, weights: Weights, share: float, most_passes: float, block: int) -> DataFrame:
@@ -114,7 +117,8 @@ def _plan_sources(sized: DataFrame, weights: Weights, share: float, most_passes:
         passes, rest = divmod(quota, size or 1)
         plans.append((name, rank, size, float(target), quota, n_blocks, passes * n_blocks + -(-rest // block)))
     columns = "source STRING, rank INT, source_size LONG, target DOUBLE, quota LONG, n_blocks LONG, n_slots LONG"
-    return sized.sparkSession.createDataFrame(plans, columns)
+    listed = json.dumps([dict(zip(columns.split()[::2], plan)) for plan in plans])
+    return sized.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), f"ARRAY<STRUCT<{columns}>>")))
 
 
 def _slots(sources: DataFrame, block: int, shard_blocks: int, seed: int) -> DataFrame:
@@ -168,7 +172,7 @@ def mix_sources(
 
     A null source is a source of its own and ranks last. A null or wordless text has size 0 and is
     never taken. A row without an id is left out, and a repeated row is mixed as often as it occurs.
-    An empty table gives no rows.
+    A very long text fills many blocks, and other columns are ignored. An empty table gives no rows.
     """
     size = F.regexp_count("text", F.lit(WORD)).cast("long")
     sized = texts_of(docs, F.col("source").cast("string")).select("doc_id", variant(), "source", size.alias("size"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.llm.chat import format_conversations
 from rillwork.llm.exact_dedup import find_exact_duplicates
+from rillwork.llm.fingerprints import fingerprint_documents, match_fingerprints
 from rillwork.llm.line_dedup import remove_frequent_lines
 from rillwork.llm.minhash import Similarity
 from rillwork.llm.mixing import Mix, mix_sources
@@ -101,8 +102,14 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 """
 
 
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search of all documents' spot signatures, for those at least 80% like each twentieth document's."""
+    fingerprints = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return match_fingerprints(fingerprints.where("doc_id % 20 = 0"), fingerprints, threshold=0.8)
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that no longer one continues, rendered as ChatML."""
+    """The turns of the conversations that no longer one continues, rendered as ChatML."""
     return format_conversations(read_table(spark, data_dir, "conversations"))
 
 

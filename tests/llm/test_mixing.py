@@ -74,11 +74,11 @@ def test_a_rerun_on_another_layout_agrees(session, mix):
 
 def test_the_mixed_documents_hold_just_the_taken_words(session, mix):
     docs, texts = table(session, ROWS), {doc_id: text for doc_id, text, _ in ROWS}
-    mixed, found, taken = mix.documents(docs), Counter(), Counter()
-    assert mixed.columns == docs.columns
+    mixed, found, taken = mix.documents(docs, place="drawn"), Counter(), Counter()
+    assert mixed.columns == [*docs.columns, "drawn"] and mix.documents(docs).columns == docs.columns
     for row in mixed.collect():
-        words, remaining = _words(row.text), iter(_words(texts[row.doc_id]))
-        assert all(word in remaining for word in words)
+        words = _words(row.text)
+        assert row.text in texts[row.doc_id] and words == _words(texts[row.doc_id])[row.drawn.start :][: len(words)]
         assert len(words) < len(_words(texts[row.doc_id])) or row.text == texts[row.doc_id]
         found[row.doc_id] += len(words)
     for row in mix.usage().collect():

@@ -4,14 +4,16 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from rillwork.llm import queries
 from rillwork.llm.layout import stored
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.llm.corpora import odd_corpus, table
 
 _PYTHON_NODES = re.compile("Python|Pandas|Arrow|ExistingRDD")
+_NATIVE = [queries.mixed_sources, queries.url_verdicts, queries.fingerprint_matches, queries.exact_duplicates]
 
 
 @pytest.mark.parametrize("name", ["without_frequent_lines", "url_verdicts", "exact_duplicates"])
@@ -20,8 +22,15 @@ def test_queries_match_their_statements(session, shared_tables, name):
     assert_matches_sql(getattr(queries, name)(session, str(data_dir)), data_dir, statement)
 
 
-@pytest.mark.parametrize("query", [queries.mixed_sources, queries.url_verdicts, queries.exact_duplicates])
-def test_native_queries_run_no_python(session, shared_tables, capsys, query):
+@pytest.mark.parametrize("query", _NATIVE)
+def test_native_queries_run_no_python_in_any_of_their_steps(session, shared_tables, capsys, monkeypatch, query):
+    write = DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
     query(session, str(shared_tables / "sf0.001")).explain()
     assert not _PYTHON_NODES.search(capsys.readouterr().out)
 
@@ -49,6 +58,9 @@ def test_each_stage_takes_effect_on_the_shared_corpus(session, shared_tables):
 
     assert n_words(mixed) == pytest.approx(1.5 * n_words(unlike), abs=10)
     assert all(row.n_chars == len(row.text) for row in mixed)
+    texts = {row.doc_id: row.text for row in unlike}
+    assert all(row.text in texts[row.doc_id] for row in mixed)
+    assert len({(row.example, row.piece) for row in packed}) == len(packed)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
@@ -59,3 +71,9 @@ def test_every_stage_takes_odd_and_empty_tables(session, tmp_path, rows):
     assert len(good) == sum(doc_id is not None for doc_id, *_ in rows)
     assert len({row.doc_id for row in distinct}) == len(distinct) >= len(unlike)
     assert {row.doc_id for row in packed} == {row.doc_id for row in mixed} <= {row.doc_id for row in unlike}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_a_copy_goes_even_if_its_id_also_has_a_text_of_its_own(session, stage):
+    docs = table(session, [(1, "a", None), (2, "a", None), (2, "b", None), (3, "c", None), (3, "c", None)])
+    assert_same_rows(stage(session, docs, "").select("doc_id", "text"), [(1, "a"), (2, "b"), (3, "c")])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from itertools import groupby
@@ -9,6 +10,7 @@ import pytest
 
 from rillwork.llm import substring_dedup
 from rillwork.llm.bwt import sort_suffixes
+from rillwork.llm.queries import without_repeated_passages
 from rillwork.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import identified, odd_corpus, table
@@ -55,6 +57,12 @@ def test_crowded_anchors_give_the_same_spans(session, monkeypatch, limit):
     assert_same_rows(remove_repeated_passages(table(session, rows)), _expected(rows, 50))
 
 
+def test_the_query_counts_the_spans_and_digests_what_is_kept(session, tmp_path):
+    table(session, odd_corpus()).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*row, len(spans), hashlib.sha256(kept).hexdigest()) for *row, spans, kept in _expected(odd_corpus(), 50)]
+    assert_same_rows(without_repeated_passages(session, str(tmp_path)), expected)
+
+
 def test_matches_need_a_whole_window_inside_one_document(session):
     text = "".join(map(chr, range(33, 133)))[:90]
     parts = [text[:30], text[30:60], text[:60], text[11:], text[10:]]
