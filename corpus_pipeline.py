@@ -8,9 +8,12 @@ carried along whatever their names, and rows without an id are left out.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.llm.corpus import kept_rows
 from rillwork.llm.exact_dedup import find_exact_duplicates
 from rillwork.llm.layout import stored
 from rillwork.llm.minhash import Similarity
@@ -21,12 +24,6 @@ from rillwork.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, read_table, w
 from rillwork.llm.tokens import token_pieces
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose id is kept; of repeated rows, one."""
-    kept = docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "semi")
-    return kept.dropDuplicates(["doc_id", "text"]).select(*[f"`{name}`" for name in docs.columns])
-
-
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, co-trained from the table ``labels``, takes for junk or abuse."""
     return train_quality_model(docs, read_table(spark, sf_dir, "labels")).accepted(docs)
@@ -34,16 +31,16 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id among texts that differ only in white space."""
-    return _kept(docs, find_exact_duplicates(docs))
+    return kept_rows(docs, find_exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shingles of five words link at a similarity of 80%."""
-    return _kept(docs, find_near_duplicates(docs, Similarity(width=5, percent=80)))
+    return kept_rows(docs, partial(find_near_duplicates, similarity=Similarity(width=5, percent=80)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each pass that takes words of a document, with those words as its text. Ids may repeat."""
+    """A row for each unbroken run of words that a pass takes of a document, with that run as its text. Ids may repeat."""
     mixed = weighted_mix(docs).documents(docs)
     if "n_chars" not in docs.columns:
         return mixed
@@ -51,8 +48,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row with its token ids, its ``sequence_id`` and its ``offset`` there."""
-    return pack_pieces(token_pieces(docs, SEQUENCE_LENGTH, END_OF_DOCUMENT), SEQUENCE_LENGTH)
+    """Every piece with its token ids, ``sequence_id`` and ``offset``. ``example`` tells apart the rows of one id."""
+    examples = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("example"))
+    return pack_pieces(token_pieces(examples, SEQUENCE_LENGTH, END_OF_DOCUMENT, carried=["example"]), SEQUENCE_LENGTH)
 
 
 STAGES = [
