@@ -40,7 +40,7 @@ def _as_readings(order: str, delay_s: float) -> NamedStream:
 
 
 def _run(rows: DataFrame, checked: StatementSet, job: StreamJob, end_of_input: bool) -> Outputs:
-    job.run(rows, checked.deliver, closing=checked.close if end_of_input else None)
+    job.run(checked.pruned(rows), checked.deliver, closing=checked.close if end_of_input else None)
     return {name: job.table(name).read() for name in checked.statements}
 
 
@@ -130,7 +130,7 @@ def _run_one(
     checked = StatementSet(no_readings, _as_readings("seq", delay_s), {table: statement})
     if checked.statements[table].kind is not kind:
         raise UnsupportedStatement(f"expected {kind.value}")
-    job = StreamJob(spark, output, f"sql_{kind.name.lower()}", pace, source=source, statement=statement, delay_s=delay_s)
+    job = StreamJob(spark, output, f"sql_{table}", pace, source=source, statement=statement, delay_s=delay_s)
     readings = _stamped(stream_parquet(spark, source, READINGS, pace.files_per_batch))
     readings.createOrReplaceTempView(VIEW)
     return _run(readings if kind is Kind.GROUPS else timed(readings), checked, job, closes)[table]

@@ -19,13 +19,15 @@ from rillwork.operators.partials import Partials, can_merge
 from rillwork.operators.scans import Scanner
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
-from rillwork.plans.statements import Call, Kind, Statement, UnsupportedStatement
+from rillwork.plans.statements import Call, Kind, Statement, UnsupportedStatement, columns_of
 
 # Event time in microseconds.
 TIME = "_time"
 
 _IN_ORDER = (TIME, ORDER)
 
+Calls = Mapping[str, Call]
+
 
 class FrameMemory(Scanner):
     """What frames know of the rows before the given ones. For a stored table there are none."""
@@ -41,6 +43,49 @@ class FrameMemory(Scanner):
         return None
 
 
+def _needed(rows: DataFrame, slices: Slices, calls: Calls) -> DataFrame:
+    return rows.select(*dict.fromkeys([*slices.keys, *_IN_ORDER, *columns_of(calls.values())]))
+
+
+def _over_rows(
+    rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemory, preceding: int, ending: int
+) -> DataFrame:
+    def newest(earlier: DataFrame | None) -> DataFrame:
+        return frames.newest_rows(stacked(_needed(rows, slices, calls), earlier), slices.keys, _IN_ORDER, preceding)
+
+    history = memory.per_key(rows, slices.keys, newest) if preceding else None
+    wholes = {name: call.whole for name, call in calls.items()}
+    return frames.over_rows(rows, slices, preceding, wholes, history, ending)
+
+
+def _over_time(rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemory, preceding: int) -> DataFrame:
+    history = memory.recent(_needed(rows, slices, calls), preceding)
+    wholes = {name: call.whole for name, call in calls.items()}
+    return frames.over_time(rows, slices.keys, TIME, preceding, wholes, history)
+
+
+def _over_panes(rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemory, preceding: int) -> DataFrame:
+    partials = Partials(calls, rows.schema, _IN_ORDER, partial(memory.bins, rows))
+    parts = partials.of(rows, *rows.columns)
+    history = memory.recent(partials.packed(partials.summarise(parts, [*slices.keys, TIME], ())), preceding)
+    framed = panes.over_time(parts, slices, preceding, partials, partials.unpacked(history), memory.keep)
+    return framed.withColumns(partials.results()).drop(*partials.columns)
+
+
+def _since_start(rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemory) -> DataFrame:
+    partials = Partials(calls, rows.schema, _IN_ORDER, partial(memory.bins, rows))
+    parts = partials.of(rows, *rows.columns)
+
+    def totals(earlier: DataFrame | None) -> DataFrame:
+        return partials.packed(partials.summarise(stacked(parts, partials.unpacked(earlier)), slices.keys, ()))
+
+    framed = frames.cumulative(parts, slices, partials, partials.unpacked(memory.per_key(rows, slices.keys, totals)))
+    # Once a window is ordered by arrival too, no row has peers.
+    with_peers = [name for name, call in calls.items() if not call.frame.by_rows and len(call.frame.order) == 1]
+    to_time = {name: result for name, result in partials.results("range_").items() if name in with_peers}
+    return framed.withColumns(partials.results("rows_") | to_time).select(*rows.columns, *calls)
+
+
 class FramedRows:
     """A statement whose windows are ordered by one of ``clocks``, and at most by ``arrival`` after that.
 
@@ -58,13 +103,14 @@ class FramedRows:
             if call.function in ("Lag", "Lead") and call.skips_nulls:
                 raise UnsupportedStatement("use last(value) IGNORE NULLS in place of lag")
             if frame.by_rows and frame.preceding is not None:
-                how = (self._over_rows, frame.preceding, frame.ending)
+                how = (_over_rows, frame.preceding, frame.ending)
             elif frame.ending or (frame.preceding is None and not can_merge(call)):
                 raise UnsupportedStatement(f"{call.function} needs a bounded frame here, of ROWS or up to CURRENT ROW")
             elif frame.preceding is None:
-                how = (self._since_start,)
+                how = (_since_start,)
             else:
-                how = (self._over_panes if can_merge(call) else self._over_time, frame.preceding * clocks[frame.order[0]])
+                micros = frame.preceding * clocks[frame.order[0]]
+                how = (_over_panes if can_merge(call) else _over_time, micros)
             self._alike.setdefault((frame.keys, *how), {})[name] = call
 
     def inputs(self, rows: DataFrame) -> DataFrame:
@@ -77,48 +123,6 @@ class FramedRows:
         cuts = {keys: Slices.plan(inputs, keys, _IN_ORDER, row_count) for keys in {keys for keys, *_ in self._alike}}
         rows = inputs
         for number, ((keys, add, *bounds), calls) in enumerate(self._alike.items()):
-            rows = add(memory.settle(rows) if number else rows, cuts[keys], calls, memory.within(f"frame{number}"), *bounds)
+            rows = memory.settle(rows) if number else rows
+            rows = add(rows, cuts[keys], calls, memory.within(f"frame{number}"), *bounds)
         return self._statement.result(rows)
-
-    @staticmethod
-    def _needed(rows: DataFrame, slices: Slices, calls: Mapping[str, Call]) -> DataFrame:
-        used = [name for call in calls.values() for name in (*call.arguments, call.condition) if name]
-        return rows.select(*dict.fromkeys([*slices.keys, *_IN_ORDER, *used]))
-
-    def _over_rows(
-        self, rows: DataFrame, slices: Slices, calls: Mapping[str, Call], memory: FrameMemory, preceding: int, ending: int
-    ) -> DataFrame:
-        def newest(earlier: DataFrame | None) -> DataFrame:
-            return frames.newest_rows(stacked(self._needed(rows, slices, calls), earlier), slices.keys, _IN_ORDER, preceding)
-
-        history = memory.per_key(rows, slices.keys, newest) if preceding else None
-        wholes = {name: call.whole for name, call in calls.items()}
-        return frames.over_rows(rows, slices, preceding, wholes, history, ending)
-
-    def _over_time(
-        self, rows: DataFrame, slices: Slices, calls: Mapping[str, Call], memory: FrameMemory, preceding: int
-    ) -> DataFrame:
-        history = memory.recent(self._needed(rows, slices, calls), preceding)
-        wholes = {name: call.whole for name, call in calls.items()}
-        return frames.over_time(rows, slices.keys, TIME, preceding, wholes, history)
-
-    def _over_panes(
-        self, rows: DataFrame, slices: Slices, calls: Mapping[str, Call], memory: FrameMemory, preceding: int
-    ) -> DataFrame:
-        partials = Partials(calls, rows.schema, _IN_ORDER, partial(memory.bins, rows))
-        parts = partials.of(rows, *rows.columns)
-        history = memory.recent(partials.packed(partials.summarise(parts, [*slices.keys, TIME], ())), preceding)
-        framed = panes.over_time(parts, slices, preceding, partials, partials.unpacked(history), memory.keep)
-        return framed.withColumns(partials.results()).drop(*partials.columns)
-
-    def _since_start(self, rows: DataFrame, slices: Slices, calls: Mapping[str, Call], memory: FrameMemory) -> DataFrame:
-        partials = Partials(calls, rows.schema, _IN_ORDER, partial(memory.bins, rows))
-        parts = partials.of(rows, *rows.columns)
-
-        def totals(earlier: DataFrame | None) -> DataFrame:
-            return partials.packed(partials.summarise(stacked(parts, partials.unpacked(earlier)), slices.keys, ()))
-
-        framed = frames.cumulative(parts, slices, partials, partials.unpacked(memory.per_key(rows, slices.keys, totals)))
-        to_row, to_time = partials.results("rows_"), partials.results("range_")
-        has_peers = {name: not call.frame.by_rows and len(call.frame.order) == 1 for name, call in calls.items()}
-        return framed.select(*rows.columns, *[(to_time if has_peers[name] else to_row)[name].alias(name) for name in calls])

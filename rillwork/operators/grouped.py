@@ -7,14 +7,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillwork.operators.extremes import live_extremes
 from rillwork.operators.partials import Partials, Tally, can_merge, can_retract, is_additive
 from rillwork.operators.scans import Scanner, sums
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
-from rillwork.plans.statements import Call, Kind, Statement, UnsupportedStatement
+from rillwork.plans.statements import COUNT_OF_ROWS, Kind, Statement, UnsupportedStatement
 
 # The order of arrival, and for a changelog also the place within one arrival, and 1 to insert or -1 to delete.
 ORDER, STEP, SIGN = "_order", "_step", "_sign"
@@ -45,7 +44,8 @@ class GroupedChanges:
             raise UnsupportedStatement(f"expected {Kind.GROUPS.value}")
         for call in statement.calls.values():
             if not (can_retract(call) if retracts else is_additive(call) or can_merge(call)):
-                raise UnsupportedStatement(f"{call.function} can't be followed {'through deletes' if retracts else 'row by row'}")
+                manner = "through deletes" if retracts else "row by row"
+                raise UnsupportedStatement(f"{call.function} can't be followed {manner}")
         self._statement, self._retracts, self._keys = statement, retracts, statement.keys
         self._order = [ORDER, STEP] if retracts else [ORDER]
         self._shown = {prefix: self._row(prefix) for prefix in ("previous_", "")}
@@ -58,7 +58,7 @@ class GroupedChanges:
         inputs = self._statement.inputs(rows, *self._order, *[SIGN] * self._retracts)
         if several_per_arrival := self._retracts or self._statement.multiplies_rows:
             row_count = scanner.keep(inputs).count()
-        calls = {**self._statement.calls, _MEMBERS: Call("Count", (), T.LongType())}
+        calls = {**self._statement.calls, _MEMBERS: COUNT_OF_ROWS}
         partials = Partials(calls, inputs.schema, self._order, partial(scanner.bins, inputs))
         weighed = partials.weighed(inputs, SIGN if self._retracts else "1")
         for tally in (tally for tally in partials.tallies if tally.distinct):
@@ -79,7 +79,8 @@ class GroupedChanges:
         slices = Slices.plan(counted, list(dict.fromkeys([*self._keys, *tally.arguments])), self._order, row_count)
         scanned = scanner.running(counted, slices, sums("copies"))
         weight = F.expr("int(copies > 0) - int(coalesce(previous_copies, 0) > 0)")
-        return stacked(scanned.withColumn(tally.weight, weight).select(*rows.columns), rows.where(f"{tally.weight} = 0"))
+        weighed = scanned.withColumn(tally.weight, weight).select(*rows.columns)
+        return stacked(weighed, rows.where(f"{tally.weight} = 0"))
 
     def _with_live_extremes(self, parts: DataFrame, slices: Slices, partials: Partials, scanner: Scanner) -> DataFrame:
         """Replace each minimum's or maximum's own values by the best live one, stamped so that the latest wins."""
@@ -95,11 +96,13 @@ class GroupedChanges:
     def _row(self, prefix: str) -> Column:
         """The group's result, or null if it has none."""
         exists = f"{prefix}{_MEMBERS} > 0" if self._statement.is_grouped else f"_{prefix}begun"
-        return F.when(F.expr(exists), F.when(self._statement.passes(prefix), F.struct(*self._statement.outputs(prefix))))
+        row = F.when(self._statement.passes(prefix), F.struct(*self._statement.outputs(prefix)))
+        return F.when(F.expr(exists), row)
 
     def _changes(self, scanned: DataFrame, partials: Partials) -> DataFrame:
         """The state is exact, so the row that the state before gives is, to the bit, the one that was inserted."""
-        scanned = scanned.selectExpr("*", "true AS _begun", f"previous_{partials.columns[-1]} IS NOT NULL AS _previous_begun")
+        had_rows = F.isnotnull(f"previous_{partials.tallies[0].name}_count")
+        scanned = scanned.withColumns({"_begun": F.lit(True), "_previous_begun": had_rows})
         if self._retracts:
             stamped = [prefix + name for prefix in self._shown for name in partials.unsummed]
             scanned = scanned.withColumns({name: F.col(f"{name}.best") for name in stamped})

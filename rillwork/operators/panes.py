@@ -19,12 +19,15 @@ from rillwork.plans.joins import join_on, stacked
 from rillwork.plans.slices import SLICE, Slices
 
 
-def _framed(parts: DataFrame, keys: Sequence[str], time: str, preceding: int, totals: Totals, is_hot: bool) -> DataFrame:
+def _framed(
+    parts: DataFrame, keys: Sequence[str], time: str, preceding: int, totals: Totals, is_hot: bool
+) -> DataFrame:
     """The keys, ``_asker`` and frame totals of every row that has an ``_asker``.
 
     A row stands in its own block at its time, and in the next one at the last time whose frame holds it.
     """
-    block, prefix, suffix = window_end_sql(quoted(time), preceding + 1), totals.renamed("_prefix"), totals.renamed("_suffix")
+    block = window_end_sql(quoted(time), preceding + 1)
+    prefix, suffix = totals.renamed("_prefix"), totals.renamed("_suffix")
     doubled = parts.selectExpr("*", "explode(array(true, false)) AS _is_home").selectExpr(
         *map(quoted, keys),
         "if(_is_home, _asker, NULL) AS _asker",

@@ -120,7 +120,8 @@ class Tally:
             finite = F.expr(self.exact.mean_sql(count, prefix))
         beyond = f"if({own}_up > 0, double('inf'), 0D) - if({own}_down > 0, double('inf'), 0D)"
         beyond = F.expr("double('nan')" if function in _SPREADS else beyond)
-        return F.when(F.expr(f"{count} > {lost}"), F.when(F.expr(f"{own}_up + {own}_down > 0"), beyond).otherwise(finite))
+        result = F.when(F.expr(f"{own}_up + {own}_down > 0"), beyond).otherwise(finite)
+        return F.when(F.col(count) > lost, result)
 
 
 class Partials(Totals):
@@ -171,7 +172,9 @@ class Partials(Totals):
         A floating-point sum or mean is good to its last bit or so, and is found within the JVM.
         ``to_the_bit`` makes it the nearest double, as a variance always is, by an Arrow function.
         """
-        results = {name: tally.result(self.calls[name].function, prefix, to_the_bit) for name, tally in self._tally_of.items()}
+        results = {}
+        for name, tally in self._tally_of.items():
+            results[name] = tally.result(self.calls[name].function, prefix, to_the_bit)
         for part, call in self.unsummed.items():
             is_wrapped = call.function in ("MinBy", "MaxBy", *_BY_ORDER)
             results[part.removesuffix("_part")] = F.col(f"{prefix}{part}.chosen" if is_wrapped else prefix + part)

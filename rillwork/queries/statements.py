@@ -72,7 +72,8 @@ SENDER_TOTALS = """
         to_time AS (PARTITION BY sender ORDER BY sent_at RANGE UNBOUNDED PRECEDING)"""
 
 BANDS_OF_MAXIMA = {
-    "maxima": f"SELECT id, max(temperature) AS high FROM readings WHERE id IS NOT NULL AND {_FINITE} IS NOT NULL GROUP BY id",
+    "maxima": f"""
+        SELECT id, max(temperature) AS high FROM readings WHERE id IS NOT NULL AND {_FINITE} IS NOT NULL GROUP BY id""",
     "bands": """
         SELECT high - high % 10 - if(high % 10 < 0, 10, 0) AS band_low, count(*) AS sensors, min(high) AS lowest_max
         FROM maxima GROUP BY band_low""",
@@ -207,8 +208,8 @@ STATEMENT_SET_SQL = f"""
 def sender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and size of each sender's on-time lines so far, up to each line and up to its time."""
     stream = {"name": "lines", "order": "line_id", "time": "sent_at", "schema": SENT_LINES, "end_of_input": True}
-    outputs = run_on(jobs.run_sql_on_table, spark, data_dir, "text_lines", statements={"totals": SENDER_TOTALS}, **stream)
-    return outputs["totals"]
+    named = {"totals": SENDER_TOTALS}
+    return run_on(jobs.run_sql_on_table, spark, data_dir, "text_lines", statements=named, **stream)["totals"]
 
 
 SENDER_TOTALS_SQL = """
@@ -219,13 +220,14 @@ SENDER_TOTALS_SQL = """
         count(*) OVER to_row AS rows_cnt, (sum(strlen(line)) OVER to_row)::BIGINT AS rows_bytes,
         count(*) OVER to_time AS range_cnt, (sum(strlen(line)) OVER to_time)::BIGINT AS range_bytes
     FROM on_time
-    WINDOW to_row AS (PARTITION BY sender ORDER BY sent_at, line_id), to_time AS (PARTITION BY sender ORDER BY sent_at)"""
+    WINDOW to_row AS (PARTITION BY sender ORDER BY sent_at, line_id),
+        to_time AS (PARTITION BY sender ORDER BY sent_at)"""
 
 
 def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reading changes in a second statement, which counts sensors by the band of their maximum so far."""
-    stream = {"name": "readings", "order": "seq", "schema": READINGS}
-    return run_on(jobs.run_sql_on_table, spark, data_dir, "sensor_readings", statements=BANDS_OF_MAXIMA, **stream)["bands"]
+    stream = {"name": "readings", "order": "seq", "schema": READINGS, "statements": BANDS_OF_MAXIMA}
+    return run_on(jobs.run_sql_on_table, spark, data_dir, "sensor_readings", **stream)["bands"]
 
 
 BAND_CHANGES_SQL = f"""
@@ -240,7 +242,8 @@ BAND_CHANGES_SQL = f"""
         FROM touched t LEFT JOIN held h ON h.band_low = t.band_low AND h.seq <= t.seq AND t.seq < coalesce(until, 9e18)
         GROUP BY t.seq, t.band_low),
     changed AS (
-        SELECT *, lag(new) OVER (PARTITION BY band_low ORDER BY seq) AS old FROM steps QUALIFY old IS DISTINCT FROM new),
+        SELECT *, lag(new) OVER (PARTITION BY band_low ORDER BY seq) AS old FROM steps
+        QUALIFY old IS DISTINCT FROM new),
     changes AS (
         SELECT seq, false AS is_add, band_low, old.* FROM changed WHERE old IS NOT NULL
         UNION ALL SELECT seq, true, band_low, new.* FROM changed WHERE new IS NOT NULL)
@@ -262,6 +265,7 @@ def named_table_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NAMED_TABLE_CONTENTS_SQL = f"""
-    SELECT 1 AS statement_no, id, temperature, count(*) AS copies FROM sensor_readings WHERE id = 'sensor_1' GROUP BY ALL
+    SELECT 1 AS statement_no, id, temperature, count(*) AS copies
+    FROM sensor_readings WHERE id = 'sensor_1' GROUP BY ALL
     UNION ALL SELECT 2, id, temperature, count(*) FROM sensor_readings GROUP BY ALL
     UNION ALL SELECT 3, id, max({FINITE_SQL}), 1 FROM sensor_readings GROUP BY id"""

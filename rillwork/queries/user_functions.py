@@ -116,7 +116,8 @@ def commonest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMMONEST_CHANGES_SQL = f"""
     WITH counted AS (
-        SELECT line_id, id, temperature + 0 AS temp, count(*) OVER (PARTITION BY id, temperature ORDER BY line_id) AS cnt
+        SELECT line_id, id, temperature + 0 AS temp,
+            count(*) OVER (PARTITION BY id, temperature ORDER BY line_id) AS cnt
         FROM {PARSED_SQL}),
     steps AS (
         SELECT line_id, id, max(cnt) OVER w AS cnt, lead(line_id) OVER w AS next_line

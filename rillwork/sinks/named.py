@@ -53,8 +53,8 @@ class NamedCsvTable:
 
     def fitted(self, rows: DataFrame) -> DataFrame:
         """The rows under the table's column names. Column by column, they must have its types or be null."""
-        types = [field.dataType for field in rows.schema]
-        if len(types) != len(self.schema) or any(t not in (f.dataType, T.NullType()) for t, f in zip(types, self.schema)):
+        fits = [given.dataType in (field.dataType, T.NullType()) for given, field in zip(rows.schema, self.schema)]
+        if len(rows.schema) != len(self.schema) or not all(fits):
             found, declared = rows.schema.simpleString(), self.schema.simpleString()
             raise SchemaMismatch(f"{self.name} is declared as {declared}, but the rows are {found}")
         return rows.toDF(*self.schema.names).select([F.col(quoted(f.name)).cast(f.dataType) for f in self.schema])

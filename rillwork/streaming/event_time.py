@@ -79,7 +79,7 @@ class Progress:
         return self.batch.job.state(f"{self.name}-{kind}".lstrip("-"))
 
     def remember(self, state: Table, rows: DataFrame, condition: str, packed: Shape = _as_they_are) -> DataFrame:
-        """Store those of ``rows`` that meet the condition for the next batch, if there is one. They are computed once."""
+        """Store the ``rows`` that meet the condition for any next batch, and return all, computed once."""
         if self.watermark < _AFTER_ALL_TIME:
             self.batch.replace(state, packed(self.batch.keep(rows).where(condition)))
         return rows

@@ -92,7 +92,8 @@ def deliver_group_changes(job: StreamJob, stream: DataFrame, statement: Statemen
     def step(batch: MicroBatch, touched: DataFrame) -> None:
         batch.keep(touched).count()
         before = batch.look_up(state, touched)
-        batch.append(target, _difference(before and statement.result(before), statement.result(touched)))
+        old = None if before is None else statement.result(before)
+        batch.append(target, _difference(old, statement.result(touched)))
         batch.upsert(state, touched)
 
     grouped = statement.inputs(stream).groupBy(*statement.keys)

@@ -26,7 +26,7 @@ _BUFFER = "reorder-buffer"
 
 @dataclass(frozen=True)
 class ReorderBuffer:
-    """``order`` names unique integers, in whose units the ``lag`` is, and ``file`` the column that tells files apart."""
+    """``order`` names unique integers, in whose units the ``lag`` is, and ``file`` tells the files apart."""
 
     order: str
     lag: int

@@ -126,7 +126,7 @@ class MicroBatch:
         return found
 
     def follow(self, order: str, first: int | None, last: int | None, mark: str = "reached") -> None:
-        """Make sure that the batch's ``first`` value of ``order``, if it has rows, lies beyond the mark, and move that."""
+        """Make sure that the batch's ``first`` value of ``order``, if any, lies beyond the mark, and move that on."""
         if first is None:
             return
         reached = self.marks.get(mark)

@@ -21,7 +21,7 @@ from rillwork.operators.framed import TIME, FramedRows
 from rillwork.operators.grouped import ORDER, SIGN, STEP, GroupedChanges, net_changes
 from rillwork.operators.partials import Partials, can_merge
 from rillwork.plans.joins import stacked
-from rillwork.plans.statements import Kind, Statement, UnsupportedStatement
+from rillwork.plans.statements import COUNT_OF_ROWS, Kind, Statement, UnsupportedStatement, columns_of
 from rillwork.streaming.event_time import CarriedFrames, Progress
 from rillwork.streaming.keyed import CarriedScanner
 from rillwork.streaming.runner import MicroBatch
@@ -53,7 +53,7 @@ class NamedStream:
     def check(self, schema: T.StructType) -> None:
         for name, wanted in ((self.order, T.IntegralType), (self.time, T.TimestampType)):
             if name and not (name in schema.names and isinstance(schema[name].dataType, wanted)):
-                raise TypeError(f"{self.name} needs a column {name!r} of {wanted.__name__}; it is {schema.simpleString()}")
+                raise TypeError(f"{self.name} needs {name!r} as {wanted.__name__}, but is {schema.simpleString()}")
         if self.delay_s < 0:
             raise ValueError(f"the delay can't be negative: {self.delay_s}")
 
@@ -67,32 +67,33 @@ class NamedStream:
 class _ClosedWindows:
     """A statement that groups by a tumbling window. Its state is one row of partial aggregates per open group.
 
-    An aggregate without such parts, as a percentile or a DISTINCT count, has its arguments wait instead.
+    A DISTINCT aggregate divides that row by its values. Only one without parts, such as a percentile,
+    needs a row for each input.
     """
 
     def __init__(self, statement: Statement, stream: NamedStream, rows: DataFrame):
         time, self._size = statement.window
         if time is None or time != stream.time:
             raise UnsupportedStatement(f"a window must be made from the event time of {stream.name}, {stream.time}")
-        self._statement, self._groups = statement, [*statement.keys, _END]
-        self._types = statement.inputs(stream.stamped(rows)).schema
+        self._statement, self._types = statement, statement.inputs(stream.stamped(rows)).schema
+        self._wholes = {name: call for name, call in statement.calls.items() if not can_merge(call)}
+        self._split = {name: call for name, call in statement.calls.items() if can_merge(call)}
+        self._groups, singly = [*statement.keys, _END], not all(call.distinct for call in self._wholes.values())
+        self._held_by = list(dict.fromkeys([*self._groups, *columns_of(self._wholes.values()), *[ORDER] * singly]))
 
     def of(self, progress: Progress) -> DataFrame:
-        calls, state, is_open = self._statement.calls, progress.state("windows"), f"{_END} > {progress.watermark}"
-        held, inputs = progress.batch.stored(state), None
+        state, is_open, inputs = progress.state("windows"), f"{_END} > {progress.watermark}", None
         if progress.arrivals:
             inputs = self._statement.inputs(progress.arrivals.in_open_windows(self._size), ORDER, TIME)
-            inputs = inputs.withColumn(_END, F.expr(window_end_sql(TIME, self._size))).drop(TIME)
-        if calls and all(map(can_merge, calls.values())):
-            bins = partial(CarriedScanner(progress.batch, progress.name).bins, inputs)
-            partials = Partials(calls, self._types, [ORDER], bins)
-            parts = stacked(inputs and partials.of(inputs, *self._groups), partials.unpacked(held))
-            windows = progress.remember(state, partials.summarise(parts, self._groups, ()), is_open, partials.packed)
-            return self._statement.result(windows.where(f"NOT {is_open}").withColumns(partials.results()))
-        rows = stacked(inputs, held).drop(ORDER)
-        rows = rows.distinct() if all(call.distinct for call in calls.values()) else rows
-        closed = progress.remember(state, rows, is_open).where(f"NOT {is_open}").groupBy(*self._groups)
-        return self._statement.result(closed.agg(F.count("*"), *[call.whole.alias(name) for name, call in calls.items()]))
+            inputs = inputs.withColumn(_END, F.expr(window_end_sql(TIME, self._size)))
+        bins = partial(CarriedScanner(progress.batch, progress.name).bins, inputs)
+        partials = Partials(self._split or {"_members": COUNT_OF_ROWS}, self._types, [ORDER], bins)
+        own = None if inputs is None else partials.of(inputs, *self._held_by)
+        held = partials.summarise(stacked(own, partials.unpacked(progress.batch.stored(state))), self._held_by, ())
+        closed = progress.remember(state, held, is_open, partials.packed).where(f"NOT {is_open}")
+        if wholes := [call.whole.alias(name) for name, call in self._wholes.items()]:
+            closed = closed.groupBy(*self._groups).agg(*partials.aggregates(), *wholes)
+        return self._statement.result(closed.withColumns(partials.results()))
 
 
 class StatementSet:
@@ -130,7 +131,7 @@ class StatementSet:
         retracts = statement.table in self._updating
         if statement.kind in (Kind.WINDOWS, Kind.FRAMES):
             if retracts:
-                raise UnsupportedStatement(f"{name} would have to take back final rows, since {statement.table} updates")
+                raise UnsupportedStatement(f"{name} has final rows, so it can't read the updating {statement.table}")
             if statement.kind is Kind.WINDOWS:
                 self._timed[name] = _ClosedWindows(statement, self.stream, self._rows)
             else:
@@ -144,6 +145,14 @@ class StatementSet:
             return result.sparkSession.createDataFrame([], result.schema.toNullable())
         return result
 
+    def pruned(self, rows: DataFrame) -> DataFrame:
+        """The stream with nulls in the columns that no statement needs, so that its source never reads them."""
+        needed = {self.stream.order, self.stream.time if self._timed else None}
+        for statement in self.statements.values():
+            needed |= statement.columns_read() if statement.table == self.stream.name else set()
+        unread = [field for field in rows.schema if field.name not in needed]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unread})
+
     def deliver(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Append what a batch's ``rows`` cause to the table of every statement."""
         self._deliver_timed(self._take(batch, rows))

@@ -79,7 +79,8 @@ def test_spark_adds_up_values_of_all_sizes_exactly(spark):
     for step in (total.parts("x"), total.square_parts()):
         parts = parts.withColumns({column: F.expr(part) for column, part in step.items()})
     added = Totals(total, total.squares, n=F.sum).summarise(parts, ["number"], ()).orderBy("number")
-    results = [total.nearest_quotient(F.col("n")), total.nearest_spread(F.col("n"), 1, True), F.expr(total.mean_sql("n"))]
+    n = F.col("n")
+    results = [total.nearest_quotient(n), total.nearest_spread(n, 1, True), F.expr(total.mean_sql("n"))]
     for group, (nearest, deviation, within_the_jvm) in zip(groups, added.select(*results).collect()):
         assert nearest == statistics.mean(group)
         assert abs(deviation - statistics.stdev(group)) <= math.ulp(deviation) * (len(set(group)) > 1)

@@ -39,7 +39,8 @@ STATEMENTS = {
     ],
     "other aggregates": [
         """SELECT {upto} epoch_s % 2 AS parity, count_if(temperature > 20) AS warm, bool_and(id > 'a') AS all_named,
-            max_by(id, seq) AS newest, bit_or(seq) AS bits, avg(decimal(seq) / 7) AS mean, sum(DISTINCT epoch_s) AS times
+            max_by(id, seq) AS newest, bit_or(seq) AS bits, avg(decimal(seq) / 7) AS mean,
+            sum(DISTINCT epoch_s) AS times
         FROM readings GROUP BY {upto} parity"""
     ],
     "no groups": ["SELECT {upto} count(DISTINCT id) AS sensors, min(temperature) AS low FROM readings GROUP BY ALL"],
@@ -98,8 +99,8 @@ def test_every_prefix_equals_the_batch_answer_and_the_layout_changes_no_bit(requ
         answers, live, rows = _answers_per_prefix(session, STATEMENTS[name]), Counter(), {}
         for seq, *_ in ROWS:
             caused = [change for change in changes if change[0] == seq]
-            assert [change[1:3] for change in caused] == list(enumerate(sorted(change[2] for change in caused), start=1))
-            inserted, deleted = (Counter(repr(row[3:]) for row in caused if row[2] is is_add) for is_add in (True, False))
+            assert [row[1:3] for row in caused] == list(enumerate(sorted(row[2] for row in caused), start=1))
+            inserted, deleted = (Counter(repr(row[3:]) for row in caused if row[2] is flag) for flag in (True, False))
             assert deleted <= live and not deleted & inserted
             live, rows = live - deleted + inserted, rows | {repr(row[3:]): row[3:] for row in caused}
             assert_same_rows([rows[row] for row in live.elements()], answers[seq])

@@ -77,7 +77,7 @@ def test_files_within_the_lag_give_the_rows_of_a_single_batch(request, side_by_s
         session.conf.set(MIN_ROWS_SETTING, 10**6)
         job, folder = partial(JOBS[name], session, input_format="parquet"), tmp_path / name
         expected = run_with_a_crash(job, folder / "at once", "sensor_lines", _batches(1), end_of_input=True)
-        found = run_with_a_crash(partial(job, lag=70), folder / "lagging", "sensor_lines", _batches(3), end_of_input=True)
+        found = run_with_a_crash(partial(job, lag=70), folder / "lag", "sensor_lines", _batches(3), end_of_input=True)
         for output, rows in expected.items():
             assert_same_rows(found[output], rows, tolerance=0)
 

@@ -19,8 +19,9 @@ from rillwork.plans.statements import UnsupportedStatement
 from rillwork.queries.inputs import labelled
 from rillwork.queries.statements import BRANCH_COLUMNS, STATEMENT_SET_SQL, WINDOWS_FRAMES_AND_MAXIMA
 from rillwork.sinks.tables import Table, read_table
+from rillwork.sources.tables import READINGS, stream_parquet
 from rillwork.streaming.runner import OutOfOrderInput, Pace
-from rillwork.streaming.statements import NamedStream
+from rillwork.streaming.statements import NamedStream, StatementSet
 from tests import dirty_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.metrics import shuffled_bytes
@@ -31,7 +32,8 @@ TRADES = "`trade no` INT, `at` TIMESTAMP, _time STRING, `price.net` DECIMAL(9, 2
 
 def test_text_files_are_read_for_all_statements_at_once_across_a_crash_between_outputs(spark, tmp_path, monkeypatch):
     lines = [line for *_, line in dirty_tables.rows_of_table("sensor_lines")]
-    dirty_tables.deliver(tmp_path / "sensor_lines.parquet", "sensor_lines", [(n, "", l) for n, l in enumerate(lines, 1)])
+    numbered = [(line_id, "", line) for line_id, line in enumerate(lines, start=1)]
+    dirty_tables.deliver(tmp_path / "sensor_lines.parquet", "sensor_lines", numbered)
     for part in dirty_tables.in_parts(lines, 2):
         deliver_text(tmp_path / "in", part)
     session, append, await_termination, taken = spark.newSession(), Table.append, StreamingQuery.awaitTermination, []
@@ -63,17 +65,19 @@ def test_state_holds_partial_aggregates_and_nothing_that_is_closed(spark, tmp_pa
     """Three sensors report 100 times a second for 25 seconds, which arrive as two batches."""
     rows = [(n, f"s{n % 3}", n // 300, n % 17 / 10) for n in range(7500)]
     over = "SELECT seq, max(temperature) OVER (PARTITION BY id ORDER BY ts {}) AS high FROM readings"
+    tumbling = "SELECT id, avg(temperature), {} FROM readings GROUP BY id, window(ts, '10 seconds')"
     named = {
-        "windows": "SELECT id, avg(temperature), stddev(temperature) FROM readings GROUP BY id, window(ts, '10 seconds')",
+        "windows": tumbling.format("stddev(temperature)"),
+        "distinct": tumbling.format("count(DISTINCT temperature)"),
         "recent": over.format("RANGE INTERVAL 5 SECONDS PRECEDING"),
         "ever": over.format("ROWS UNBOUNDED PRECEDING"),
     }
     for part in dirty_tables.in_parts(rows, 2):
         dirty_tables.deliver(tmp_path / "in", "sensor_readings", part)
-    reader = spark.readStream.schema("seq LONG, id STRING, epoch_s LONG, temperature DOUBLE").option("maxFilesPerTrigger", 1)
-    stream = reader.parquet(str(tmp_path / "in")).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    stream = stream_parquet(spark, str(tmp_path / "in"), READINGS, 1).withColumn("ts", F.timestamp_seconds("epoch_s"))
     statements.run_statements(stream, NamedStream("readings", "seq", "ts"), str(tmp_path / "out"), named)
-    sizes = {"windows-windows": 3, "recent-frame0": 3 * 5, "ever-frame0": 3, "ever-waiting": 2 * 300}
+    sizes = {"windows-windows": 3, "distinct-windows": 3 * 17}
+    sizes |= {"recent-frame0": 3 * 5, "ever-frame0": 3, "ever-waiting": 2 * 300}
     assert {name: read_table(spark, f"{tmp_path}/out/_checkpoint/state/{name}").count() for name in sizes} == sizes
 
 
@@ -85,7 +89,8 @@ def test_a_frame_of_time_spreads_a_hot_key_over_all_tasks(spark, unit):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     own = ["'hot' AS key", f"id * {200 * unit} div {count} AS time", "id AS seq", "hash(id) AS low", "hash(id) AS high"]
     rows = session.range(count).selectExpr(*own)
-    framed = panes.over_time(rows, Slices.plan(rows, ["key"], ["time", "seq"]), 60 * unit, Totals(low=F.min, high=F.max))
+    slices = Slices.plan(rows, ["key"], ["time", "seq"])
+    framed = panes.over_time(rows, slices, 60 * unit, Totals(low=F.min, high=F.max))
     found, given = framed.toArrow().sort_by("seq"), rows.toArrow()
     times, values = given["time"].to_numpy(), given["low"].to_numpy()
     assert found["seq"].equals(given["seq"])
@@ -118,6 +123,14 @@ def test_any_schema_with_times_finer_than_seconds_and_awkward_names(spark, tmp_p
     assert not spark.catalog.tableExists("priced")
 
 
+def test_columns_that_no_statement_needs_are_not_read(spark, tmp_path):
+    spark.createDataFrame([], TRADES).write.parquet(str(tmp_path / "in"))
+    rows = spark.read.parquet(str(tmp_path / "in"))
+    named = {"tagged": "SELECT count(*) FROM (SELECT * FROM trades) WHERE size(tags) > 0"}
+    pruned = StatementSet(rows, NamedStream("trades", "trade no", "at"), named).pruned(rows)
+    assert "ReadSchema: struct<trade no:int,tags:array<string>>" in pruned._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize(
     ("options", "named", "refusal"),
     [
@@ -153,7 +166,7 @@ def test_a_row_that_has_no_place_in_the_order_stops_the_job(spark, tmp_path, seq
 def test_the_command_line_takes_named_statements(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     deliver_text(tmp_path / "in", ["a,1,2", "b,1,3"])
-    named = ["just_a=SELECT upper(id) || '!' FROM readings WHERE id = 'a'", "total=SELECT sum(temperature) FROM readings"]
+    named = ["a=SELECT upper(id) || '!' FROM readings WHERE id = 'a'", "total=SELECT sum(temperature) FROM readings"]
     locations = ["--source", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
     cli.main(["run-sql-on-lines", *locations, "--statements", *named, "--show", "5"])
     shown = capsys.readouterr().out

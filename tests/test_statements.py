@@ -30,6 +30,10 @@ GROUPED = {
         SELECT length(r.id) AS letters, count(*) FILTER (WHERE temperature > 20) AS warm, sum(seq) - min(seq) AS rest,
             avg(seq) AS mean_seq, max(id) AS last_id, sum(temperature) AS total
         FROM readings r WHERE seq % 5 != 0 GROUP BY letters HAVING count(*) % 7 != 0""",
+    "functions of aggregates": """
+        SELECT nullif(length(id), 8) AS letters, to_json(struct(max(seq) AS last)) AS as_json,
+            array_join(transform(array(min(seq), max(seq)), x -> x + count(*)), '-') AS ends
+        FROM readings GROUP BY 1 HAVING count(*) BETWEEN 2 AND max(seq)""",
     "hidden key": "SELECT count(temperature) AS n, sum(decimal(seq)) AS total FROM readings GROUP BY id, seq % 2",
 }
 
@@ -95,12 +99,13 @@ def test_any_frame_gives_what_spark_gives_on_the_table(request, side_by_side, di
 @pytest.mark.parametrize("name", [*FRAMED, *WINDOWED])
 def test_so_does_any_frame_or_window_on_a_stream_without_late_rows(request, side_by_side, dirty_dir, tmp_path, name):
     def check(session, name):
+        session.conf.set("spark.sql.shuffle.partitions", 2)
         job = statements.run_sql_frames if name in FRAMED else statements.run_sql_windows
-        job = partial(job, session, statement=(FRAMED | WINDOWED)[name], delay_s=30)
+        job = partial(job, session, statement=(statement := (FRAMED | WINDOWED)[name]), delay_s=30)
         rows = sorted(rows_of(timed(stored_readings(session, str(dirty_dir)))), key=lambda row: row[2] + row[0] % 30)
         rows = [(seq, *row[1:]) for seq, row in enumerate(rows)]
         found = run_with_a_crash(job, tmp_path / name, "sensor_readings", in_parts(rows), end_of_input=True)
-        assert_same_rows(found, _on_the_table(session, session.createDataFrame(rows, READINGS), job.keywords["statement"]))
+        assert_same_rows(found, _on_the_table(session, session.createDataFrame(rows, READINGS), statement))
 
     side_by_side(request.node, check)
 

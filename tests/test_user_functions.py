@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
+import statistics
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillwork.jobs.readings import keep_aggregate, reduce_temperatures, track_aggregate
 from rillwork.jobs.sensor_streams import hash_ids
 from rillwork.operators import aggregates
 from rillwork.operators.folds import Aggregate, TableAggregate, aggregate_by_key, row_by_row, running_reduce
+from rillwork.operators.runs import Steps
 from rillwork.plans import handover
 from rillwork.plans.slices import Slices
 from rillwork.queries.aggregates import sensor_moments, smoothed_temperatures
@@ -171,3 +176,36 @@ def test_the_running_form_gives_what_adding_row_by_row_gives(make):
         at_once, results, _ = aggregate.running(at_once, part)
         found += zip(*[column.ravel().tolist() for column in results])
     assert found == expected and at_once == one_by_one
+
+
+_FEW_VALUES = st.sampled_from([-0.0, 0.0, 5.0, 7.0, 20.1, -3.0])
+
+
+@given(st.lists(_FEW_VALUES), st.lists(_FEW_VALUES, min_size=1))
+def test_all_steps_of_the_commonest_values_equal_counting_each_prefix(earlier, values):
+    aggregate = aggregates.commonest()
+    steps = aggregate.running(aggregate.add(aggregate.empty(), np.array(earlier)), np.array(values))
+    prefixes = [earlier + values[: length + 1] for length in range(len(values))]
+    expected = [[(mode, prefix.count(mode)) for mode in sorted(statistics.multimode(prefix))] for prefix in prefixes]
+    assert steps.sizes.tolist() == list(map(len, expected)) and list(zip(*steps.results)) == sum(expected, [])
+    assert aggregate.rows(steps.state) == expected[-1]
+
+
+def test_ragged_steps_may_be_empty_and_need_no_call_per_row(spark, tmp_path):
+    """The aggregate counts from 1 up to the latest value, which gives no rows for 0."""
+
+    def all_steps(state, values):
+        sizes = values.astype(int)
+        return Steps(sizes[-1], [np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes) + 1], sizes=sizes)
+
+    def refuse(state):
+        raise AssertionError("the result of a single row was asked for")
+
+    one_by_one = TableAggregate("n BIGINT", int, lambda _, values: int(values[-1]), lambda n: zip(range(1, n + 1)))
+    one_by_one = replace(one_by_one, merge=lambda earlier, later: later)
+    dirty_tables.deliver(tmp_path / "in", "sensor_readings", [(n, "aab"[n % 3], 0, n * n % 5) for n in range(300)])
+    expected, found = (
+        track_aggregate(spark, str(tmp_path / "in"), str(tmp_path / name), aggregate)
+        for name, aggregate in (("a", one_by_one), ("b", replace(one_by_one, running=all_steps, result=refuse)))
+    )
+    assert_same_rows(found, expected)
