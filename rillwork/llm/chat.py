@@ -64,7 +64,7 @@ def _turns_of(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _hashed(turns: DataFrame) -> DataFrame:
-    """Each distinct turn's ``position`` from 1, the ``stop`` of its text, and the hashes of the conversation up to it."""
+    """Each distinct turn's ``position`` from 1, the ``stop`` of its text, and the hashes of all turns up to it."""
     sized = stored(turns.select(*_IDENTITY, "role", F.length("text").cast("long").alias("stop")).distinct(), "turns")
     role_start = F.conv(F.rpad(F.hex("role"), 14, "0"), 16, 10).cast("long")
     sized = sized.withColumns({"role_start": role_start, "tie": F.xxhash64("digest"), "position": F.expr("1L")})

@@ -45,7 +45,8 @@ def thin_out(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     holder = F.struct("doc_id", "component", "size", "reach")
     rare = prefixes.where(F.col("count") <= _RARE).groupBy("shingle").agg(F.collect_list(holder).alias("holders"))
     pairs = rare.selectExpr("explode(holders) AS a", "holders").selectExpr("a", "explode(holders) AS b")
-    pairs = pairs.where("a.doc_id < b.doc_id AND a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
+    pairs = pairs.where("a.doc_id < b.doc_id AND a.component != b.component")
+    pairs = pairs.where("a.size <= b.reach AND b.size <= a.reach")
 
     common = prefixes.where(F.col("count") > _RARE)
     bounds = "min(size) AS least", "max(reach) AS farthest", "min(component) < max(component) AS is_mixed"

@@ -96,7 +96,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The pages whose payload a page with a larger id has too, each with that original's record id and URL."""
     digests = pages.where(F.col("size") >= min_bytes).withColumn("sha1", F.unhex(F.sha1("payload"))).drop("payload")
     digests = stored(digests, "payload-digests")
-    groups = digests.groupBy("content").agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("top"))
+    groups = digests.groupBy("content").agg(F.expr("count(*) AS copies"), F.expr("max(struct(page_id, url)) AS top"))
     groups = stored(groups.where("copies > 1"), "repeated-payloads")
     copies = spread_join(digests, groups, "content", ["page_id"], weights=groups.select("content", "copies"))
     return copies.where("page_id < top.page_id").select(

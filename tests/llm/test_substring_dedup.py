@@ -59,7 +59,8 @@ def test_crowded_anchors_give_the_same_spans(session, monkeypatch, limit):
 
 def test_the_query_counts_the_spans_and_digests_what_is_kept(session, tmp_path):
     table(session, odd_corpus()).write.parquet(f"{tmp_path}/documents.parquet")
-    expected = [(*row, len(spans), hashlib.sha256(kept).hexdigest()) for *row, spans, kept in _expected(odd_corpus(), 50)]
+    cleaned = _expected(odd_corpus(), 50)
+    expected = [(*row, len(spans), hashlib.sha256(kept).hexdigest()) for *row, spans, kept in cleaned]
     assert_same_rows(without_repeated_passages(session, str(tmp_path)), expected)
 
 
