@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each unbroken run of words that a pass takes of a document, with that run as its text. Ids may repeat."""
+    """A row for each unbroken run of words that a pass takes of a document, as its text. Ids may repeat."""
     mixed = weighted_mix(docs).documents(docs)
     if "n_chars" not in docs.columns:
         return mixed
