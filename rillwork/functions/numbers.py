@@ -1,4 +1,4 @@
-"""Numeric expressions over named columns, including sums that don't depend on how the rows were divided."""
+"""Numeric expressions over named columns."""
 
 from __future__ import annotations
 
@@ -12,11 +12,6 @@ from rillwork.functions.sql import quoted
 # What an unfilled rank holds: the lowest finite double, -1.7976931348623157E308.
 UNFILLED = -sys.float_info.max
 
-SUMMANDS = ("numbers", "units", "rest")
-
-_UNITS_PER_ONE = "1e4"
-_LARGEST_IN_UNITS = "1e11"
-
 
 def is_finite_sql(value: str) -> str:
     return f"({value} >= {UNFILLED!r} AND {value} <= {sys.float_info.max!r})"
@@ -43,31 +38,3 @@ def band_low(name: str, width: float) -> Column:
         raise ValueError(f"a band must have a positive width, not {width}")
     remainder = f"{quoted(name)} % {float(width)!r}D"
     return F.expr(f"{quoted(name)} - {remainder} - if({remainder} < 0, {float(width)!r}D, 0D)")
-
-
-def summands(name: str) -> dict[str, Column]:
-    """Split a value into the three columns to add up for ``total_of`` and ``mean_of``.
-
-    Adding doubles rounds, so a plain sum changes with partitioning and batch cuts. Here a value
-    is held as whole ten-thousandths (``units``), which add without rounding, plus what is left
-    over (``rest``), which is zero for measurements with up to four decimals. ``numbers`` counts
-    the finite values; all others add nothing.
-    """
-    value = quoted(name)
-    units = f"if(abs({value}) < {_LARGEST_IN_UNITS}, rint({value} * {_UNITS_PER_ONE}), 0D)"
-    return {
-        "numbers": F.expr(f"if({is_finite_sql(value)}, 1L, 0L)"),
-        "units": F.expr(units),
-        "rest": F.expr(f"if({is_finite_sql(value)}, {value} - {units} / {_UNITS_PER_ONE}, 0D)"),
-    }
-
-
-def total_of(prefix: str = "") -> Column:
-    """The sum, from added-up ``summands`` columns whose names start with ``prefix``."""
-    return F.expr(f"{prefix}units / {_UNITS_PER_ONE} + {prefix}rest")
-
-
-def mean_of(prefix: str = "") -> Column:
-    """The mean, from added-up ``summands`` columns; null when there was no finite value."""
-    numbers = f"{prefix}numbers"
-    return F.expr(f"if({numbers} > 0, {prefix}units / ({numbers} * {_UNITS_PER_ONE}) + {prefix}rest / {numbers}, NULL)")

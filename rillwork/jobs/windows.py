@@ -12,12 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import SUMMANDS, mean_of, summands
 from rillwork.functions.times import DAY, TEN_MINUTES, event_time, window_end_s
 from rillwork.jobs.readings import stream_readings
 from rillwork.operators.ranking import top_k
 from rillwork.operators.readings import measured, timed
-from rillwork.operators.scans import Totals
+from rillwork.operators.scans import FiniteSum
 from rillwork.operators.tumbling import tumble, with_window_end
 from rillwork.operators.watermarks import Arrivals, with_missed_windows
 from rillwork.plans.joins import stacked
@@ -25,6 +24,7 @@ from rillwork.plans.lineage import saved
 from rillwork.sinks.tables import KeyedTable
 from rillwork.sources.tables import READINGS, read_parquet, stream_parquet
 from rillwork.streaming.event_time import Progress, run_in_event_time
+from rillwork.streaming.keyed import CarriedScanner
 from rillwork.streaming.native import keep_up_to_date
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 
@@ -146,12 +146,13 @@ def window_statistics(
 ) -> DataFrame | None:
     """Append each sensor's temperature statistics per window to ``windows``. Readings of closed windows are lost."""
     job = StreamJob(spark, output, "window_statistics", pace, source=source, size_s=size_s, delay_s=delay_s)
-    parts = {"min_temp": F.col("temperature"), "max_temp": F.col("temperature"), **summands("temperature")}
-    totals = Totals(min_temp=F.min, max_temp=F.max, **dict.fromkeys(SUMMANDS, F.sum))
 
     def deliver(progress: Progress) -> None:
+        arrived = progress.arrivals.rows if progress.arrivals else None
+        totals = FiniteSum(arrived, "temperature", CarriedScanner(progress.batch), min_temp=F.min, max_temp=F.max)
+        parts = {"min_temp": F.col("temperature"), "max_temp": F.col("temperature"), **totals.parts}
         # Rounding must not push the mean outside the values it comes from.
-        mean = F.least(F.greatest(mean_of(), "min_temp"), "max_temp").alias("avg_temp")
+        mean = F.least(F.greatest(totals.mean(), "min_temp"), "max_temp").alias("avg_temp")
         windows = progress.closed_windows(["id"], size_s, parts, totals)
         columns = [*WINDOW, F.col("numbers").alias("cnt"), "min_temp", "max_temp", mean]
         progress.batch.append(job.table("windows"), windows.select(*columns))

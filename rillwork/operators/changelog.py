@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.exact import ExactSum
-from rillwork.functions.numbers import UNFILLED, is_finite, rankable, summands, total_of
+from rillwork.functions.numbers import UNFILLED, is_finite, rankable
 from rillwork.functions.sql import quoted
-from rillwork.operators.scans import Latest, Scanner, TopTwo, Totals, sums
+from rillwork.operators.scans import FiniteSum, Latest, Scanner, TopTwo, Totals
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import SLICE, Slices
 
@@ -61,8 +60,8 @@ def to_changelog(
 
 def running_sum(rows: DataFrame, slices: Slices, value: str, scanner: Scanner = Scanner()) -> DataFrame:
     """Add ``total``, the sum of the key's finite values up to and including each row."""
-    scanned = scanner.running(rows.withColumns(summands(value)), slices, sums("units", "rest"))
-    return scanned.select(*rows.columns, total_of().alias("total"))
+    summed = FiniteSum(rows, value, scanner)
+    return scanner.running(summed.of(rows), slices, summed).select(*rows.columns, summed.total().alias("total"))
 
 
 def max_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scanner: Scanner = Scanner()) -> DataFrame:
@@ -80,13 +79,11 @@ def mean_changelog(rows: DataFrame, slices: Slices, value: str, name: str, scann
     Sums are exact for values of any size, so where a key is cut changes no bit of the history.
     """
     values = rows.where(is_finite(value)).select(*slices.keys, *slices.order, F.col(value).alias("_value"))
-    total = ExactSum("_total", tuple(scanner.bins(values, {"mean": "_value"})["mean"]))
-    limbs = total.parts("_value")
-    parts = values.selectExpr("*", "1L AS _count", *[f"{limb} AS {column}" for column, limb in limbs.items()])
-    scanned = scanner.running(parts, slices, Totals(total, _count=F.sum))
-    excess = total.total_sql(lambda column: f"previous__count * {limbs[column]} - previous_{column}")
-    moves = F.expr(f"previous__count IS NULL OR abs({excess}) > previous__count * {MEAN_TOLERANCE!r}D")
-    results = F.array(F.struct(F.expr(total.mean_sql("_count")).alias(name)))
+    summed = FiniteSum(values, "_value", scanner)
+    scanned = scanner.running(summed.of(values), slices, summed)
+    excess = summed.exact.total_sql(lambda column: f"previous_cnt * {summed.limbs[column]} - previous_{column}")
+    moves = F.expr(f"previous_cnt IS NULL OR abs({excess}) > previous_cnt * {MEAN_TOLERANCE!r}D")
+    results = F.array(F.struct(summed.mean().alias(name)))
     return to_changelog(scanned.where(moves), slices, results, emit_unchanged=True, scanner=scanner)
 
 

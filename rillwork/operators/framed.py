@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from rillwork.operators import frames, panes
 from rillwork.operators.grouped import ORDER
 from rillwork.operators.partials import Partials, can_merge
-from rillwork.operators.scans import Scanner
+from rillwork.operators.scans import Scanner, Totals
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
 from rillwork.plans.statements import Call, Kind, Statement, UnsupportedStatement, columns_of
@@ -38,6 +38,14 @@ class FrameMemory(Scanner):
         """What is held for the keys of ``rows``. It is replaced by what ``summarise`` makes of it."""
         return None
 
+    def totals(self, parts: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame | None:
+        """The totals that the keys of ``parts`` had before them. The parts are added to those."""
+
+        def added_up(earlier: DataFrame | None) -> DataFrame:
+            return totals.packed(totals.summarise(stacked(parts, totals.unpacked(earlier)), keys, ()))
+
+        return totals.unpacked(self.per_key(parts, keys, added_up))
+
     def recent(self, rows: DataFrame, preceding: int) -> DataFrame | None:
         """The earlier rows within ``preceding`` of the next time. ``rows`` join them."""
         return None
@@ -75,11 +83,7 @@ def _over_panes(rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemo
 def _since_start(rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemory) -> DataFrame:
     partials = Partials(calls, rows.schema, _IN_ORDER, partial(memory.bins, rows))
     parts = partials.of(rows, *rows.columns)
-
-    def totals(earlier: DataFrame | None) -> DataFrame:
-        return partials.packed(partials.summarise(stacked(parts, partials.unpacked(earlier)), slices.keys, ()))
-
-    framed = frames.cumulative(parts, slices, partials, partials.unpacked(memory.per_key(rows, slices.keys, totals)))
+    framed = frames.cumulative(parts, slices, partials, memory.totals(parts, slices.keys, partials))
     # Once a window is ordered by arrival too, no row has peers.
     with_peers = [name for name, call in calls.items() if not call.frame.by_rows and len(call.frame.order) == 1]
     to_time = {name: result for name, result in partials.results("range_").items() if name in with_peers}

@@ -11,27 +11,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import SUMMANDS, finite_or_null, mean_of, summands
+from rillwork.functions.numbers import finite_or_null
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import window_end_sql
 from rillwork.operators.ranking import top_k
-from rillwork.operators.scans import Totals, hand_on, slice_seeds, so_far, sums
+from rillwork.operators.scans import FiniteSum, Totals, hand_on, slice_seeds, so_far
 from rillwork.plans.joins import join_on, stacked
 from rillwork.plans.slices import SLICE, Slices
 
 # Marks rows that are there only to fill other rows' frames.
 CONTEXT = "_context"
 
-TALLY = sums("cnt", *SUMMANDS)
-
 _BLOCK_IN_FRAMES = 16
 
 
-def tallied(rows: DataFrame, value: str) -> DataFrame:
-    """Add each row's own contribution to the ``TALLY`` columns."""
-    return rows.withColumns({"cnt": F.lit(1).cast("bigint"), **summands(value)})
-
-
 def newest_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     return top_k(rows, groups, [F.desc(name) for name in order], count).drop("rank")
 
@@ -100,7 +93,7 @@ def over_time(
     earlier = None if history is None else history.withColumn(CONTEXT, F.lit(True))
     home, blocks = _blocks_sql(time, preceding)
     in_blocks = stacked(rows.withColumn(CONTEXT, F.lit(False)), earlier).selectExpr("*", f"explode({blocks}) AS _block")
-    frame = Window.partitionBy(*keys, "_block").orderBy(time).rangeBetween(-preceding, 0)
+    frame = _frame([*keys, "_block"], time, preceding)
     return without_context(in_blocks.withColumns(_over(measures, frame)).where(f"_block = {home}").drop("_block"))
 
 
@@ -124,14 +117,18 @@ def moving_mean_by_rows(rows: DataFrame, slices: Slices, value: str, preceding:
     return over_rows(rows, slices, preceding, count_and_mean(value))
 
 
-def cumulative_mean(rows: DataFrame, slices: Slices, value: str, seeds: DataFrame | None = None) -> DataFrame:
+def cumulative_mean(
+    rows: DataFrame, slices: Slices, value: str | FiniteSum, seeds: DataFrame | None = None
+) -> DataFrame:
     """Add the count and mean since the key's first row, in two variants that share one shuffle.
 
     ``rows_cnt`` and ``rows_mean`` end at the row itself. ``range_cnt`` and ``range_mean`` also take
-    in the later rows of the same time. ``seeds`` holds the ``TALLY`` of each key's earlier times.
+    in the later rows of the same time. ``value`` is a column or its tally, of which ``seeds`` then
+    holds the totals over each key's earlier times.
     """
-    framed = cumulative(tallied(rows, value), slices, TALLY, seeds)
-    means = ["rows_cnt", mean_of("rows_").alias("rows_mean"), "range_cnt", mean_of("range_").alias("range_mean")]
+    tally = FiniteSum(rows, value) if isinstance(value, str) else value
+    framed = cumulative(tally.of(rows), slices, tally, seeds)
+    means = ["rows_cnt", tally.mean("rows_").alias("rows_mean"), "range_cnt", tally.mean("range_").alias("range_mean")]
     return framed.select(*rows.columns, *means)
 
 
@@ -157,31 +154,27 @@ def _peers_in_later_slices(sliced: DataFrame, slices: Slices, totals: Totals) ->
     return totals.over(parts, beyond).withColumn(CONTEXT, F.lit(True))
 
 
-def tally_per_time(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    return TALLY.summarise(tallied(rows, value), [*keys, time], ())
-
-
 def moving_mean_by_time(
-    rows: DataFrame, slices: Slices, value: str, preceding: int, history: DataFrame | None = None
+    rows: DataFrame, slices: Slices, value: str | FiniteSum, preceding: int, history: DataFrame | None = None
 ) -> DataFrame:
     """Add ``cnt`` and ``mean`` over the key's rows from ``preceding`` time units back to the row's time.
 
-    Both ends are included. ``history`` is the ``tally_per_time`` of times before all of ``rows``.
+    Both ends are included. ``value`` is a column or its tally, of which ``history`` then holds the
+    totals per key and time before all of ``rows``.
     """
-    keys, time = slices.keys, slices.order[0]
+    keys, time, tally = slices.keys, slices.order[0], FiniteSum(rows, value) if isinstance(value, str) else value
     earlier = None if history is None else history.withColumn(CONTEXT, F.lit(True))
-    tallies = stacked(tallied(rows, value).withColumn(CONTEXT, F.lit(False)), earlier)
-    whole = _framed(tallies.where(~slices.is_cut), keys, time, preceding).where(f"NOT {CONTEXT}")
-    cut = _framed_in_blocks(tallies.where(slices.is_cut), slices, preceding) if slices.cuts else None
-    return stacked(whole, cut).select(*rows.columns, "cnt", mean_of().alias("mean"))
+    tallies = stacked(tally.of(rows).withColumn(CONTEXT, F.lit(False)), earlier)
+    whole = tally.over(tallies.where(~slices.is_cut), _frame(keys, time, preceding)).where(f"NOT {CONTEXT}")
+    cut = _framed_in_blocks(tallies.where(slices.is_cut), slices, preceding, tally) if slices.cuts else None
+    return stacked(whole, cut).select(*rows.columns, "cnt", tally.mean().alias("mean"))
 
 
-def _framed(tallies: DataFrame, groups: Sequence[str], time: str, preceding: int) -> DataFrame:
-    frame = Window.partitionBy(*groups).orderBy(time).rangeBetween(-preceding, 0)
-    return tallies.withColumns({name: F.sum(name).over(frame) for name in TALLY.columns})
+def _frame(groups: Sequence[str], time: str, preceding: int) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(time).rangeBetween(-preceding, 0)
 
 
-def _framed_in_blocks(tallies: DataFrame, slices: Slices, preceding: int) -> DataFrame:
+def _framed_in_blocks(tallies: DataFrame, slices: Slices, preceding: int, tally: Totals) -> DataFrame:
     """The frames of hot keys, where a single frame may hold more rows than a task should.
 
     Rows are first reduced to one tally per time, so a frame costs the same however dense the key
@@ -189,11 +182,10 @@ def _framed_in_blocks(tallies: DataFrame, slices: Slices, preceding: int) -> Dat
     """
     keys, time = slices.keys, slices.order[0]
     sliced = slices.assign(tallies)
-    per_time = sliced.groupBy(*keys, time).agg(
-        *[F.sum(name).alias(name) for name in TALLY.columns], F.expr(f"sequence(min({SLICE}), max({SLICE})) AS _slices")
-    )
+    touched = F.expr(f"sequence(min({SLICE}), max({SLICE})) AS _slices")
+    per_time = sliced.groupBy(*keys, time).agg(*tally.aggregates(), touched)
     home, blocks = _blocks_sql(time, preceding)
     in_blocks = per_time.selectExpr("*", f"explode({blocks}) AS _block")
-    framed = _framed(in_blocks, [*keys, "_block"], time, preceding).where(f"_block = {home}")
-    answers = framed.select(*keys, time, *TALLY.columns, F.explode("_slices").alias(SLICE))
-    return join_on(sliced.where(f"NOT {CONTEXT}").drop(*TALLY.columns), answers, [*slices.groups, time])
+    framed = tally.over(in_blocks, _frame([*keys, "_block"], time, preceding)).where(f"_block = {home}")
+    answers = framed.select(*keys, time, *tally.columns, F.explode("_slices").alias(SLICE))
+    return join_on(sliced.where(f"NOT {CONTEXT}").drop(*tally.columns), answers, [*slices.groups, time])

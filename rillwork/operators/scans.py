@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rillwork.functions.exact import ExactSum, exponents, widened
+from rillwork.functions.numbers import is_finite_sql
+from rillwork.functions.sql import quoted
 from rillwork.operators.ranking import top_k
 from rillwork.plans.joins import stacked
 from rillwork.plans.lineage import saved
@@ -261,3 +263,28 @@ class Scanner:
     def live_values(self, changes: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame | None:
         """How many ``copies`` of each value the keys of ``changes`` held before them. A table has no before."""
         return None
+
+
+class FiniteSum(Totals):
+    """The number of rows, ``cnt``, that of their finite values, ``numbers``, and the exact sum of those.
+
+    The ``scanner`` looks through any ``rows`` for the sizes of their values. ``more`` columns may be combined too.
+    """
+
+    def __init__(self, rows: DataFrame | None, value: str, scanner: Scanner = Scanner(), **more: Callable):
+        self.exact = ExactSum("_sum", tuple(scanner.bins(rows, {"sum": quoted(value)})["sum"]))
+        super().__init__(self.exact, cnt=F.sum, numbers=F.sum, **more)
+        self.limbs = self.exact.parts(quoted(value))
+        parts = {"cnt": "1L", "numbers": f"if({is_finite_sql(quoted(value))}, 1L, 0L)", **self.limbs}
+        self.parts = {name: F.expr(part) for name, part in parts.items()}
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Add each row's own contribution to the columns."""
+        return rows.withColumns(self.parts)
+
+    def total(self) -> Column:
+        return F.expr(self.exact.total_sql(str))
+
+    def mean(self, prefix: str = "") -> Column:
+        """From added-up columns whose names start with ``prefix``; null when there was no finite value."""
+        return F.expr(f"if({prefix}numbers > 0, {self.exact.mean_sql(f'{prefix}numbers', prefix)}, NULL)")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import mean_of, summands
 from rillwork.jobs import models
 from rillwork.jobs import readings as jobs
 from rillwork.operators import aggregates
@@ -15,6 +14,7 @@ from rillwork.operators.folds import aggregate_by_key
 from rillwork.operators.outliers import clipped_mean
 from rillwork.operators.ranking import top_k, top_values
 from rillwork.operators.readings import measured
+from rillwork.operators.scans import FiniteSum
 from rillwork.plans.lineage import saved
 from rillwork.plans.slices import Slices
 from rillwork.queries.inputs import (
@@ -158,9 +158,9 @@ def clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's mean temperature, and which of five clusters of such means it belongs to."""
-    totals = [F.sum(part).alias(name) for name, part in summands("temperature").items()]
-    sensors = measured(stored_readings(spark, data_dir)).groupBy("id").agg(*totals)
-    means = sensors.select("id", mean_of().alias("avg_temp"))
+    readings = measured(stored_readings(spark, data_dir))
+    summed = FiniteSum(readings, "temperature")
+    means = summed.summarise(summed.of(readings), ["id"], ()).select("id", summed.mean().alias("avg_temp"))
     return cluster_values(saved(means, "means"), "avg_temp", 5)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.times import event_time, window_end_s
 from rillwork.operators import frames
 from rillwork.operators.framed import FrameMemory
-from rillwork.operators.scans import Totals, sums
+from rillwork.operators.scans import FiniteSum, Totals, sums
 from rillwork.operators.watermarks import Arrivals, distinct_times
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
@@ -92,12 +92,13 @@ class Progress:
         ``parts`` is what a row adds to the columns of ``totals``. Only those of open windows are remembered.
         """
         state = self.state(f"windows-{size_s}")
-        windows = self.batch.stored(state)
+        windows = totals.unpacked(self.batch.stored(state))
         if self.arrivals:
             own = {"end_s": window_end_s("epoch_s", size_s), **(parts or {"cnt": F.expr("1L")})}
             tallies = self.arrivals.in_open_windows(size_s).withColumns(own).select(*keys, *own)
             windows = totals.summarise(stacked(tallies, windows), [*keys, "end_s"], ())
-        closed = self.remember(state, windows, f"end_s > {self.watermark}").where(f"end_s <= {self.watermark}")
+        is_open = f"end_s > {self.watermark}"
+        closed = self.remember(state, windows, is_open, totals.packed).where(f"NOT {is_open}")
         return closed.select(*keys, event_time("end_s").alias("window_end"), *totals.columns)
 
     def moving_mean_by_rows(self, keys: Sequence[str], value: str, preceding: int) -> DataFrame:
@@ -112,21 +113,17 @@ class Progress:
     def moving_mean_by_time(self, keys: Sequence[str], value: str, preceding_s: int) -> DataFrame:
         """The released rows with ``cnt`` and ``mean``. Only tallies still within reach are remembered."""
         rows, slices = self._released_in_slices(keys)
-        state = self.state("recent-tallies")
-        history = self.batch.stored(state)
-        if self.arrivals:
-            tallies = stacked(frames.tally_per_time(rows, keys, "epoch_s", value), history)
-            self.batch.replace(state, tallies.where(f"epoch_s >= {self.watermark - preceding_s}"))
-        return frames.moving_mean_by_time(rows, slices, value, preceding_s, history)
+        memory = CarriedFrames(self, "recent-tallies")
+        tally = FiniteSum(rows, value, memory)
+        history = memory.recent(tally.packed(tally.summarise(tally.of(rows), [*keys, self.time], ())), preceding_s)
+        return frames.moving_mean_by_time(rows, slices, tally, preceding_s, tally.unpacked(history))
 
     def cumulative_mean(self, keys: Sequence[str], value: str) -> DataFrame:
         """The released rows with their counts and means so far. One tally per key is remembered."""
         rows, slices = self._released_in_slices(keys)
-        state = self.batch.job.keyed_state("tallies", keys)
-        seeds = seeds_for(self.batch, state, rows)
-        if self.arrivals:
-            self.batch.upsert(state, frames.TALLY.summarise(stacked(frames.tallied(rows, value), seeds), keys, ()))
-        return frames.cumulative_mean(rows, slices, value, seeds)
+        memory = CarriedFrames(self, "tallies")
+        tally = FiniteSum(rows, value, memory)
+        return frames.cumulative_mean(rows, slices, tally, memory.totals(tally.of(rows), keys, tally))
 
     def released(self, shape: Shape = _as_they_are) -> DataFrame:
         """The on-time rows that no later arrival can precede or tie with. The others wait, as ``shape`` made them."""
@@ -142,8 +139,8 @@ class Progress:
 class CarriedFrames(CarriedScanner, FrameMemory):
     """Lets the frames of a micro-batch reach into the batches before it."""
 
-    def __init__(self, progress: Progress):
-        super().__init__(progress.batch, progress.name)
+    def __init__(self, progress: Progress, name: str):
+        super().__init__(progress.batch, name)
         self._progress, self._goes_on = progress, progress.watermark < _AFTER_ALL_TIME
 
     def per_key(self, rows, keys, summarise):

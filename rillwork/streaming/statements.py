@@ -180,7 +180,7 @@ class StatementSet:
         for name, branch in self._timed.items():
             progress = replace(shared, name=name)
             if isinstance(branch, FramedRows):
-                final = branch.of(progress.released(branch.inputs), CarriedFrames(progress))
+                final = branch.of(progress.released(branch.inputs), CarriedFrames(progress, name))
             else:
                 final = branch.of(progress)
             progress.batch.append(progress.batch.job.table(name), final)

@@ -2,16 +2,18 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from rillwork.functions.catalog import register_scaled_hash, register_split
-from rillwork.functions.numbers import band_low, mean_of, summands, total_of
+from rillwork.functions.numbers import band_low
 from rillwork.functions.printing import double_text
 from rillwork.functions.text import decode_utf8, pieces, scaled_hash, utf16_length
 from rillwork.jobs.loads import print_table
 from rillwork.operators.lateral import join_lateral, join_pieces
+from rillwork.operators.scans import FiniteSum
 from rillwork.queries import backfills, basics, readings
 from tests import brute_force, dirty_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -103,19 +105,23 @@ def test_bands_reach_down(spark):
     ) == ["20.0", "20.0", "-5.0", "-5.0", "-5.0", "0.0", "1e+22"]
 
 
-def test_sums_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("scale", [1, 1e-9, 1e13])
+def test_sums_do_not_depend_on_partitioning(spark, scale):
     rng = random.Random(0)
-    cents = [rng.randint(-5000, 9000) for _ in range(3000)]
-    values = spark.createDataFrame([(cent / 100,) for cent in cents] + [(None,), (math.nan,), (math.inf,)], "x DOUBLE")
-    for partitions in (1, 7):
-        added = values.repartition(partitions).agg(*[F.sum(part).alias(name) for name, part in summands("x").items()])
-        assert tuple(added.select(total_of(), mean_of()).first()) == (sum(cents) / 100, sum(cents) / 300_000)
+    numbers = [rng.randint(-5000, 9000) / 100 * scale for _ in range(3000)]
+    values = spark.createDataFrame([(x,) for x in [*numbers, None, math.nan, math.inf]], "x DOUBLE")
+    summed = FiniteSum(values, "x")
+    added = [summed.of(values.repartition(partitions)).agg(*summed.aggregates()) for partitions in (1, 7)]
+    ((total, mean),) = {tuple(rows.select(summed.total(), summed.mean()).first()) for rows in added}
+    assert abs(total - math.fsum(numbers)) <= math.ulp(total)
+    assert abs(mean - statistics.mean(numbers)) <= 2 * math.ulp(mean)
 
 
 def test_a_lone_value_of_any_size_is_its_own_sum(spark):
     values = [1e-300, 1 / 3, 123456.789012, 9.9e10, 1.7e308]
     rows = spark.createDataFrame([(value,) for value in values], "x DOUBLE")
-    totals = rows.withColumns(summands("x")).select(total_of())
+    summed = FiniteSum(rows, "x")
+    totals = summed.of(rows).select(summed.total())
     assert sorted(row[0] for row in totals.collect()) == values
 
 
