@@ -42,14 +42,16 @@ _MEMBER = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_OR_VERSION_LINE = re.compile(_MEMBER + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(r"\r\n([\w!#$%&'*+.^`|~-]+):[ \t]*([^\r\n]*)")
+_FIELD_NAME = r"[\w!#$%&'*+.^`|~-]++"
+_FIELD = re.compile(rf"\r\n({_FIELD_NAME}):[ \t]*([^\r\n]*)")
+# Matching ends at the first line that is no field, so a file full of false starts is still read in linear time.
+_HEADER = re.compile(rf"WARC/1\.[01](?:\r\n(?:{_FIELD_NAME}:|[ \t])[^\r\n]*+){{0,1000}}+".encode())
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n")
 _HTTP_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})\s", re.IGNORECASE)
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
-_LONGEST_HEADER = 16 << 20
 _INFLATE_STEP = 1 << 14
 _BATCH_BYTES = 4 << 20
 
@@ -68,11 +70,10 @@ def _verify(labelled: str | None, content: bytes, fault: str) -> None:
 
 
 def _fields(header: str) -> dict[str, str]:
-    unfolded = _FOLD.sub(" ", header)
-    pairs = [(name.lower(), value.rstrip(" \t")) for name, value in _FIELD.findall(unfolded)]
+    pairs = [(name.lower(), value.rstrip(" \t")) for name, value in _FIELD.findall(_FOLD.sub(" ", header))]
     names = [name for name, _ in pairs]
     # A header that was cut short runs on into the next one, and then has a mandatory field twice.
-    if len(pairs) != unfolded.count("\r\n") or any(names.count(name) != 1 for name in _MANDATORY):
+    if any(names.count(name) != 1 for name in _MANDATORY):
         raise _Damage("bad_header")
     return dict(pairs)
 
@@ -80,9 +81,9 @@ def _fields(header: str) -> dict[str, str]:
 def _record_at(data: bytes, start: int) -> tuple[list[dict], int]:
     if not _VERSION_LINE.match(data, start):
         raise _Damage("no_record_start")
-    header_end = data.find(_BLANK_LINE, start, start + _LONGEST_HEADER)
-    if header_end < 0:
-        raise _Damage("truncated")
+    header_end = _HEADER.match(data, start).end()
+    if not data.startswith(_BLANK_LINE, header_end):
+        raise _Damage("truncated" if data.find(b"\n", header_end + 2) < 0 else "bad_header")
     header = data[start:header_end].decode(errors="replace")
     fields, block_start = _fields(header), header_end + len(_BLANK_LINE)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):

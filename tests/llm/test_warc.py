@@ -98,6 +98,7 @@ def test_every_sound_record_is_recovered_and_exactly_the_rest_is_quarantined(pac
         (_record(0, b"abc").replace(b"Length: 3", b"Length: 999999"), "truncated"),
         (_record(0, b"abc").replace(b"Length: 3", b"Length: -3"), "bad_header"),
         (_record(0, b"abc").replace(b"WARC-Date", b"Date"), "bad_header"),
+        (b"WARC/1.0\r\n" * 200_000, "bad_header"),
         (gzip.compress(_record(0, b"abc"))[:-8] + bytes(8), "bad_member"),
         (gzip.compress(bytes(100_000)), "oversized_member"),
     ],
