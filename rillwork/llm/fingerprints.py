@@ -90,7 +90,8 @@ def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> Data
     """Per row: ``doc_id``, its ``signatures`` and its ``fingerprint``.
 
     A null text has the empty fingerprint, a row without an id is left out, and a repeated row is
-    answered each time. An empty table gives no rows.
+    answered each time. A very long text is read whole, and other columns are ignored. An empty
+    table gives no rows.
     """
     signed = texts_of(docs).select("doc_id", spots.signatures(F.col("text")).alias("signatures"))
     return signed.withColumn("fingerprint", as_fingerprint(F.col("signatures")))

@@ -180,5 +180,8 @@ class LineIndex:
 
 
 def remove_frequent_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
-    """Index ``docs`` and clean them in one go; see ``LineIndex``. An empty table gives no rows."""
+    """Index ``docs`` and clean them in one go; see ``LineIndex``.
+
+    A very long text or line is taken whole, and other columns are ignored. An empty table gives no rows.
+    """
     return LineIndex.empty(docs.sparkSession, min_documents, min_length).insert(docs).clean(docs)

@@ -245,7 +245,8 @@ def train_quality_model(
     A null text is empty and a null metadata value gives no tag; both are scored like any other. A
     null label is unknown, and so is one whose repeated rows disagree. Copies of a text count once
     and on one side of the held-out split. Rows without an id are left out. Without any labels every
-    probability is one half, so all documents are kept. An empty table is scored as no rows.
+    probability is one half, so all documents are kept. A very long text is read whole, and other
+    columns are ignored. An empty table is scored as no rows.
     """
     names = [f"label_{number}" for number in range(len(wanted))]
     votes = [F.avg((F.col(label).cast("int") == value).cast("double")) for label, value in wanted.items()]

@@ -294,7 +294,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text is empty, a text shorter than the window stays whole, and a row without an id is
     left out. Rows that share an id are one document, so neither removes anything from the other.
-    An empty table gives no rows.
+    A very long text is searched whole, and other columns are ignored. An empty table gives no rows.
     """
     if not 1 <= window <= 1000:
         raise ValueError("window must be between 1 and 1,000 bytes")

@@ -71,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A null URL, or one without ``://``, has an empty host and path. Null ids and repeated rows are
     judged like any other row. A rule's null path fits every path; a rule without a host or without
-    a verdict of ``VERDICTS`` is ignored. An empty table of pages gives no rows.
+    a verdict of ``VERDICTS`` is ignored. A very long URL is judged whole, and other columns are ignored
+    whatever their names. An empty table of pages gives no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")

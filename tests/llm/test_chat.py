@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from rillwork.llm.chat import ChatTemplate, format_conversations
+from rillwork.llm.queries import formatted_chats
 from rillwork.plans.slices import MIN_ROWS_SETTING
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import table
@@ -72,8 +73,12 @@ def test_other_columns_are_ignored_whatever_their_names(session):
     assert_same_rows(format_conversations(turns, PLAIN), [(1, 1, 1, 1, "user", "[user]a|", 0, None)])
 
 
-def test_the_default_template_is_chatml(session):
-    (row,) = format_conversations(table(session, [(1, 0, "assistant", "Hello")], TURNS)).collect()
+def test_the_query_renders_chatml(session, tmp_path):
+    # Made-up chat turn, logged in two conversations.
+    rows = [(conv_id, 0, "assistant", "Hello") for conv_id in (1, 2)]
+    table(session, rows, TURNS).write.parquet(f"{tmp_path}/conversations.parquet")
+    (row,) = formatted_chats(session, str(tmp_path)).collect()
+    assert (row.conv_id, row.copies) == (1, 2)
     assert row.text == "<|im_start|>assistant\nHello<|im_end|>\n"
     assert row.text[row.learnt.start : row.learnt.stop] == "Hello<|im_end|>\n"
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ def _words(text):
     return (text or "").encode().split()
 
 
+def _reshared(sizes, weights, share, most_passes):
+    """Share the budget out by weight, fix the sources that overflow at their limit, and start again."""
+    fixed = {}
+    while True:
+        budget, free = Fraction(share) * sum(sizes) - sum(fixed.values()), set(range(len(sizes))) - set(fixed)
+        targets = {source: budget * weights[source] / sum(weights[other] for other in free) for source in free}
+        if not (over := [source for source in free if targets[source] > most_passes * sizes[source]]):
+            return [(targets | fixed)[source] for source in range(len(sizes))]
+        fixed |= {source: Fraction(most_passes * sizes[source]) for source in over}
+
+
 def _mix(session):
     return mix_sources(table(session, ROWS), lambda rank: (3, 1, 2)[rank % 3], 1.5, 2, block=16, shard_blocks=100)
 
@@ -49,7 +61,7 @@ def test_every_source_meets_its_target_to_the_word(mix):
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     sources = sorted(sizes, key=lambda source: (source is None, source))
-    targets = capped_targets([sizes[source] for source in sources], ([3, 1, 2] * 3)[: len(sources)], 1.5, 2)
+    targets = _reshared([sizes[source] for source in sources], ([3, 1, 2] * 3)[: len(sources)], 1.5, 2)
     for row in usage:
         target = targets[sources.index(row.source)]
         assert (row.source_size, row.target, taken[row.source]) == (sizes[row.source], float(target), round(target))

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from rillwork.llm.quality import Training, train_quality_model
@@ -41,6 +43,28 @@ def test_held_out_documents_are_judged_right_despite_noisy_labels(session):
     assert_same_rows(model.accepted(docs), [row for row in docs.collect() if row.doc_id in kept])
 
 
+def test_pseudo_labels_teach_a_kind_of_junk_that_no_label_shows(session):
+    """Made-up pages. The labelled junk is noisy. Its source also has unlabelled loops, and so has a trusted source."""
+    rng = random.Random(0)
+
+    def page(kind):
+        words = prose(rng, 80).split()
+        body = {"clean": words, "noisy": [f"#{word[1:]}" for word in words], "loop": words[:4] * 20}[kind]
+        return f"{' '.join(words[:6])}\n{' '.join(body)}"
+
+    kinds = [("clean", "web"), ("noisy", "spam")] * 60 + [("clean", "web"), ("loop", "spam")] * 400
+    docs = table(session, [(doc_id, page(kind), source) for doc_id, (kind, source) in enumerate(kinds)])
+    labels = table(session, [(doc_id, 1 - doc_id % 2, None) for doc_id in range(120)], LABELS)
+    unseen = table(session, [(doc_id, page(("clean", "loop")[doc_id % 2]), "web") for doc_id in range(200)])
+
+    def content_view_accuracy(rounds):
+        model = train_quality_model(docs, labels, {"quality": 1}, Training(rounds=rounds))
+        by_content = replace(model, combinations={"quality": np.array([1.0, 0.0, 0.0])})
+        return sum(row.kept == (row.doc_id % 2 == 0) for row in by_content.score(unseen).collect()) / 200
+
+    assert content_view_accuracy(0) < 0.7 and content_view_accuracy(2) > 0.95
+
+
 def test_odd_documents_and_labels_get_scores(session):
     rows = odd_corpus()
     labels = [(doc_id, int(doc_id % 5 > 0), None) for doc_id, _ in identified(rows)[:150]]
