@@ -56,9 +56,9 @@ def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
     """
     for batch in filter(len, batches):
         members, tile = batch["members"].flatten(), owners(pc.list_value_length(batch["members"]).to_numpy())
-        doc_id, component, sizes, outside, is_left, is_right = (
+        doc_id, component, sizes, is_row, is_left, is_right = (
             members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("doc_id", "component", "n_shingles", "outside", "is_left", "is_right")
+            for name in ("doc_id", "component", "n_shingles", "is_row", "is_left", "is_right")
         )
         signatures = matrix_of(members.field("signature"), np.uint8)
         buckets = members.field("buckets").flatten().to_numpy().reshape(len(members), -1)
@@ -68,7 +68,7 @@ def _prune_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
         firsts, partners = offsets_of(per_tile)[tile[left]], per_tile[tile[left]]
         for run in runs_within(partners, _PAIRS_AT_ONCE):
             one, other = np.repeat(left[run], partners[run]), right[ranges(firsts[run], partners[run])]
-            wanted = (component[one] != component[other]) & (~outside[other] | (doc_id[one] < doc_id[other]))
+            wanted = (component[one] != component[other]) & (~is_row[other] | (doc_id[one] < doc_id[other]))
             one, other = one[wanted], other[wanted]
             for earlier in range(band[one].max(initial=0)):
                 is_new = (band[one] <= earlier) | (buckets[one, earlier] != buckets[other, earlier])
@@ -138,50 +138,50 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The ``size`` and the ``largest`` component of the buckets that hold several."""
+def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets that hold several components, and their members. Each pair to try has an end that ``is_row``."""
     parts = members.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = parts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-    return stored(buckets.where("size > largest.count"), "open-buckets")
-
-
-def _within(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    buckets = buckets.selectExpr("bucket", "size", "size - largest.count AS in_rows", "largest.component AS largest")
+    buckets = stored(buckets.where("in_rows > 0"), "open-buckets")
     inside = possibly_among(members, buckets, "bucket")
-    return spread_join(inside, buckets, "bucket", ["doc_id"], weights=buckets.drop("largest"))
+    inside = spread_join(inside, buckets, "bucket", ["doc_id"], weights=buckets.select("bucket", "size"))
+    return buckets, inside.withColumn("is_row", F.expr("component != largest")).drop("largest")
 
 
-def _further_links(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components of the buckets' ``members``."""
-    buckets, is_crowded = _open_buckets(members), F.col("size") - F.col("largest.count") > _CROWDED_OUTSIDERS
+def _thinned(buckets: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """In crowded buckets, the prefix filter's leaders become the rows if they are fewer. Its pairs become buckets."""
+    is_crowded = F.col("in_rows") > _CROWDED_OUTSIDERS
     if buckets.where(is_crowded).isEmpty():
-        return _links_in_tiles(_tiles(_within(members, buckets), classes), texts, similarity)
-    members = stored(_within(members, buckets).select(*members.columns, is_crowded.alias("crowded")), "open-members")
-    crowd = members.where("crowded").select("doc_id", "component").distinct()
-    pairs, remaining = thin_out(possibly_among(texts, crowd, "doc_id").join(crowd, "doc_id"), similarity)
-    members = members.where("crowded").join(remaining, "doc_id", "semi").unionByName(members.where("NOT crowded"))
-    members, pairs = stored(members.drop("crowded"), "remaining-members"), stored(pairs, "rare-pairs")
-    links = _links_in_tiles(_tiles(_within(members, _open_buckets(members)), classes), texts, similarity)
-    return links if pairs.isEmpty() else links.unionByName(_links_among(pairs, classes, texts, similarity))
+        return members
+    members = stored(members, "open-members")
+    crowd = members.where(is_crowded).select("doc_id", "component").distinct()
+    pairs, leaders = thin_out(possibly_among(texts, crowd, "doc_id").join(crowd, "doc_id"), similarity)
+
+    crowded = members.where(is_crowded).join(leaders.withColumn("leads", F.lit(True)), "doc_id", "left")
+    counts = crowded.groupBy("bucket").agg(F.count("leads").alias("leaders"))
+    crowded = spread_join(crowded, counts, "bucket", ["doc_id"], weights=buckets.select("bucket", "size"))
+    fewer = {"is_row": "if(leaders < in_rows, leads IS TRUE, is_row)", "in_rows": "least(leaders, in_rows)"}
+    crowded = crowded.where("leaders > 0").withColumns({name: F.expr(value) for name, value in fewer.items()})
+    paired = pairs.selectExpr("xxhash64(pair) AS bucket", "inline(pair)", "2 AS size", "2 AS in_rows", "true AS is_row")
+    return members.where(~is_crowded).unionByName(crowded.select(*members.columns)).unionByName(paired)
 
 
 def _tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members outside their bucket's largest component are cut into rows, all its members into columns."""
+    """Of each bucket, the members that are marked ``is_row`` are cut into rows, and all its members into columns."""
 
     def blocks(size: Column) -> tuple[Column, Column]:
         return F.ceil(size / _TILE_SIDE), F.pmod(F.xxhash64("doc_id"), F.ceil(size / _TILE_SIDE))
 
-    n_rows, row = blocks(F.col("size") - F.col("largest.count"))
-    n_columns, column = blocks(F.col("size"))
-    outside = F.col("component") != F.col("largest.component")
+    (n_rows, row), (n_columns, column), is_row = blocks(F.col("in_rows")), blocks(F.col("size")), F.col("is_row")
     down = F.sequence(column, column + (n_rows - 1) * n_columns, n_columns)
     across = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
     placed = members.join(classes, "doc_id").withColumn(
-        "tile", F.explode(F.when(outside, F.array_union(down, across)).otherwise(down))
+        "tile", F.explode(F.when(is_row, F.array_union(down, across)).otherwise(down))
     )
     member = F.struct(
-        *("doc_id", "component", "n_shingles", "signature", "buckets"),
-        outside.alias("outside"),
-        (outside & (F.floor(F.col("tile") / n_columns) == row)).alias("is_left"),
+        *("doc_id", "component", "n_shingles", "signature", "buckets", "is_row"),
+        (is_row & (F.floor(F.col("tile") / n_columns) == row)).alias("is_left"),
         (F.col("tile") % n_columns == column).alias("is_right"),
     )
     tiles = placed.select("bucket", F.xxhash64("bucket", "tile").alias("tile"), member.alias("member"))
@@ -222,7 +222,8 @@ def find_near_duplicates(
     to_pivots = members.select(F.col("pivot").alias("low"), F.col("doc_id").alias("high")).distinct()
     stars = connected_components(_links_among(to_pivots, classes, texts, similarity))
     undecided = _with_component(members.where("size > 2").select("bucket", "doc_id"), stars)
-    stars = connected_components(stars.unionByName(_further_links(undecided, classes, texts, similarity)))
+    tiles = _tiles(_thinned(*_in_open_buckets(undecided), texts, similarity), classes)
+    stars = connected_components(stars.unionByName(_links_in_tiles(tiles, texts, similarity)))
 
     components = _with_component(classes.select("set_digest", "doc_id"), stars).select("set_digest", "component")
     rows = sketches.select("doc_id", "n_shingles", "set_digest", *carried)

@@ -1,55 +1,61 @@
 """An exact filter for documents that share a template, and so a bucket, without being alike.
 
 Order every set's shingles from the rarest to the commonest. If two sets are similar, enough of both
-must remain from their first common shingle on (Xiao, Wang, Lin and Yu, 2008). A page whose own words
-keep it below the threshold has used up its slack before its template begins, and has no such partner.
+must remain from their first shared shingle on (Xiao, Wang, Lin and Yu, 2008). Either that shingle is
+rare, and its few holders can be paired at once, or the smaller set consists almost wholly of common
+shingles. A page whose own words keep it below the threshold meets neither condition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.llm.corpus import variant
-from rillwork.llm.layout import spread_join, stored
+from rillwork.llm.layout import stored
 from rillwork.llm.minhash import Similarity
 
-# The holders of a rare shingle are few enough to be paired at once.
-_RARE = 8
-
-
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shared shingles that could be a set's first in common with a partner, and the ``reach``: its largest size."""
-    schema = "doc_id BIGINT, component BIGINT, variant INT, shingles ARRAY<BIGINT>"
-    sets = texts.select("doc_id", "component", variant(), "text").mapInArrow(similarity.shingle_sets, schema)
-    of_set = ["doc_id", "component", "variant", "size"]
-    sets = stored(sets, "crowded-sets").withColumn("size", F.size("shingles").cast("long"))
-    postings = sets.select(*of_set, F.explode("shingles").alias("shingle"))
-    shared = stored(postings.groupBy("shingle").count().where("count > 1"), "shared-shingles")
-    ranked = spread_join(postings, shared, "shingle", ["doc_id"], weights=shared).groupBy(*of_set)
-    ranked = ranked.agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("ranked"))
-    # Shingles that no other set has come first, and are in nobody's common part.
-    hopeful = F.size("ranked") - F.ceil(F.col("size") * similarity.percent / 100) + 1
-    first = F.posexplode(F.slice("ranked", 1, F.greatest(hopeful, F.lit(0)).cast("int")))
-    reach = F.expr(f"{100 + similarity.percent}L * (n_shared - pos) div {similarity.percent} - size")
-    listed = ranked.select(*of_set, F.size("ranked").alias("n_shared"), first)
-    return stored(listed.select("doc_id", "component", "size", "col.*", reach.alias("reach")), "shingle-prefixes")
+_MOST_HOLDERS_IF_RARE = 8
+_SETS = "doc_id BIGINT, component BIGINT, variant INT, shingles ARRAY<BIGINT>"
+_SET = ("doc_id", "component", "variant", "size")
+
+
+def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per set: its number of common shingles, ``n_common``, and the rare ones that it shares, rarest first."""
+    distinct = texts.select("doc_id", "component", "text").distinct()
+    sets = distinct.select("doc_id", "component", variant(), "text").mapInArrow(similarity.shingle_sets, _SETS)
+    # A mark of its own keeps a set in the result even if all its shingles are common.
+    marked = F.explode(F.array_append("shingles", F.xxhash64("doc_id", "variant"))).alias("shingle")
+    postings = sets.withColumn("size", F.size("shingles").cast("long")).select(*_SET, marked)
+    # Whether a shingle is common shows in its first few holders, and Spark drops the others before the shuffle.
+    holders = Window.partitionBy("shingle")
+    first = postings.withColumn("place", F.row_number().over(holders.orderBy("doc_id")))
+    counted = first.where(F.col("place") <= _MOST_HOLDERS_IF_RARE + 1).withColumn("count", F.count("*").over(holders))
+    return (
+        counted.where(F.col("count") <= _MOST_HOLDERS_IF_RARE)
+        .groupBy(*_SET)
+        .agg(
+            F.expr("size + 1 - count(*) AS n_common"),
+            F.expr("sort_array(collect_list(struct(count, shingle)) FILTER (WHERE count > 1)).shingle AS shared"),
+        )
+    )
 
 
 def thin_out(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Of rows ``(doc_id, component, text)``: some pairs ``(low, high)``, and the ids of some remaining documents.
+    """Of rows ``(doc_id, component, text)``: some ``pair`` arrays of ids and components, and the ids of the *leaders*.
 
-    Any two similar texts of different components are one of the pairs, or else both remain.
+    Any two similar texts of different components are one of the pairs, or else one of them is a leader.
     """
-    prefixes = _prefixes(texts, similarity)
-    holder = F.struct("doc_id", "component", "size", "reach")
-    rare = prefixes.where(F.col("count") <= _RARE).groupBy("shingle").agg(F.collect_list(holder).alias("holders"))
-    pairs = rare.selectExpr("explode(holders) AS a", "holders").selectExpr("a", "explode(holders) AS b")
-    pairs = pairs.where("a.doc_id < b.doc_id AND a.component != b.component")
-    pairs = pairs.where("a.size <= b.reach AND b.size <= a.reach")
-
-    common = prefixes.where(F.col("count") > _RARE)
-    bounds = "min(size) AS least", "max(reach) AS farthest", "min(component) < max(component) AS is_mixed"
-    partners = common.groupBy("shingle").agg(*map(F.expr, bounds)).where("is_mixed")
-    remaining = spread_join(common, partners, "shingle", ["doc_id"]).where("least <= reach AND size <= farthest")
-    return pairs.selectExpr("a.doc_id AS low", "b.doc_id AS high").distinct(), remaining.select("doc_id").distinct()
+
+    def largest_partner(overlap: str) -> str:
+        return f"{100 + similarity.percent} * ({overlap}) div {similarity.percent} - size"
+
+    sets = stored(_rare_shingles(texts, similarity), "rare-shingles")
+    prefixes = sets.selectExpr(*_SET, "n_common + size(shared) AS n_shared", "posexplode(shared) AS (place, shingle)")
+    prefixes = prefixes.withColumn("reach", F.expr(largest_partner("n_shared - place")))
+    held = prefixes.where(f"100 * reach >= {similarity.percent} * size").groupBy("shingle")
+    held = held.agg(F.expr("collect_list(struct(struct(doc_id, component) AS ids, size, reach)) AS holders"))
+    pairs = held.selectExpr("explode(holders) AS a", "holders").selectExpr("a", "explode(holders) AS b")
+    pairs = pairs.where("a.ids.component < b.ids.component AND a.size <= b.reach AND b.size <= a.reach")
+    leaders = sets.where(f"size <= {largest_partner('n_common')}")
+    return pairs.selectExpr("array(a.ids, b.ids) AS pair").distinct(), leaders.select("doc_id").distinct()

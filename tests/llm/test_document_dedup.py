@@ -16,6 +16,7 @@ from rillwork.llm.arrays import matrix_of
 from rillwork.llm.exact_dedup import find_exact_duplicates
 from rillwork.llm.minhash import Similarity
 from rillwork.llm.near_dedup import find_near_duplicates
+from rillwork.llm.queries import near_duplicates
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import edited, identified, odd_corpus, prose, table
 
@@ -49,10 +50,13 @@ def _components(rows, width, percent):
     return [(doc_id, len(sets[doc_id]), least[doc_id], doc_id == least[doc_id]) for doc_id, _ in identified(rows)]
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_copies_form_the_components_that_all_pairs_give(session, width):
-    rows = odd_corpus()
-    assert_same_rows(find_near_duplicates(table(session, rows), Similarity(width)), _components(rows, width, 80))
+def test_near_copies_form_the_components_that_all_pairs_give(session):
+    assert_same_rows(find_near_duplicates(table(session, odd_corpus())), _components(odd_corpus(), 5, 80))
+
+
+def test_so_do_those_of_the_query_on_word_pairs(session, tmp_path):
+    table(session, odd_corpus()).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(near_duplicates(session, str(tmp_path)), _components(odd_corpus(), 2, 80))
 
 
 @pytest.mark.parametrize("crowded_outsiders", [2, 64])
@@ -82,7 +86,7 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(session, monkeypatc
     docs = table(session, [(doc_id, " ".join(template + words), None) for doc_id, words in enumerate(own)])
     dropped = find_near_duplicates(docs, Similarity(2)).where("NOT kept").select("doc_id", "component_id")
     assert_same_rows(dropped, [(doc_id, doc_id - 10) for doc_id in range(1990, 2000)])
-    assert sizes["survivors"] < len(own) and sizes["plausible-pairs"] < 10 * len(own)
+    assert sizes["survivors"] + sizes["plausible-pairs"] < 10 * len(own)
 
 
 def test_a_chain_of_links_is_one_component(session):
