@@ -21,6 +21,9 @@ from rillwork.functions import limbs
 from rillwork.functions.limbs import BINS_PER_DOUBLE, BITS, LOWEST_BIN
 from rillwork.functions.numbers import is_finite_sql
 
+# Spark plans a longer chain of additions slowly. A loop over an array adds the same terms in the same order.
+_LONGEST_CHAIN = 12
+
 
 def exponents(value: str) -> Column:
     """The aggregate that tells which bins the values of an SQL expression need; about 2,100 numbers at most."""
@@ -96,14 +99,17 @@ class ExactSum:
     def total_sql(self, limb: Callable[[str], str]) -> str:
         """The double, good to its last bit or so, whose limbs ``limb(column)`` gives. Empty bins don't affect it."""
         highest_first = sorted(zip(self.bins, self.columns), reverse=True)
-        return f"({' + '.join(_scaled_sql(f'double({limb(column)})', number) for number, column in highest_first)})"
+        terms = [_scaled_sql(f"double({limb(column)})", number) for number, column in highest_first]
+        if len(terms) > _LONGEST_CHAIN:
+            return f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + term)"
+        return f"({' + '.join(terms)})"
 
     def mean_sql(self, count: str, prefix: str = "") -> str:
         """Likewise for the mean. That of equal values is exact, and it stays finite where the total doesn't."""
         total = self.total_sql(lambda column: prefix + column)
         by_limb = self.total_sql(lambda column: f"{prefix}{column} div {count} + {prefix}{column} % {count} / {count}")
-        has_rest = " OR ".join(f"{prefix}{column} % {count} != 0" for column in self.columns)
-        return f"if(({has_rest}) AND abs({total}) < double('inf'), {total} / {count}, {by_limb})"
+        rests = ", ".join(f"abs({prefix}{column} % {count})" for column in self.columns)
+        return f"if(greatest(0L, {rests}) > 0 AND abs({total}) < double('inf'), {total} / {count}, {by_limb})"
 
     def nearest_quotient(self, divisor: Column, prefix: str = "") -> Column:
         """The double that is nearest to the exact total over ``divisor``, so that equal results have equal bits."""

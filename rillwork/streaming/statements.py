@@ -129,6 +129,8 @@ class StatementSet:
         """Take in a statement, and return what later ones see of it."""
         self.statements[name] = statement = Statement(result, [self.stream.name, *self._updating])
         retracts = statement.table in self._updating
+        if retracts and not statement.is_repeatable():
+            raise UnsupportedStatement(f"{name} couldn't undo rows that it took by chance or by the clock")
         if statement.kind in (Kind.WINDOWS, Kind.FRAMES):
             if retracts:
                 raise UnsupportedStatement(f"{name} has final rows, so it can't read the updating {statement.table}")

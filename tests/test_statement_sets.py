@@ -147,6 +147,7 @@ def test_columns_that_no_statement_needs_are_not_read(spark, tmp_path):
             UnsupportedStatement,
         ),
         ({}, {"a": "SELECT count(*) AS n FROM trades", "b": "SELECT last(n) FROM a"}, UnsupportedStatement),
+        ({}, {"a": "SELECT count(*) AS n FROM trades", "b": "SELECT n, now() FROM a"}, UnsupportedStatement),
     ],
 )
 def test_a_set_that_cannot_run_is_refused_before_the_job_starts(spark, tmp_path, options, named, refusal):
