@@ -83,7 +83,8 @@ def live_extremes(
     sliced = slices.assign(changes.where(F.isnotnull(value)).select(*slices.keys, *slices.order, *named))
     if slices.cuts or live is not None:
         earlier = None if live is None else live.select(*slices.keys, *named, F.lit(-1).alias(SLICE))
-        sliced = stacked(sliced, _carried_into_slices(stacked(sliced, earlier), slices, highest))
+        everything = stacked(sliced, earlier).where("_value IS NOT NULL")
+        sliced = stacked(sliced, _carried_into_slices(everything, slices, highest))
 
     by_value = Window.partitionBy(*slices.groups).orderBy(F.desc("_value") if highest else "_value")
     of_value = Window.partitionBy(*slices.groups, "_rank").orderBy("_place")
