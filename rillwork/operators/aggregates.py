@@ -11,7 +11,7 @@ import numpy as np
 from rillwork.functions import limbs
 from rillwork.functions.numbers import UNFILLED
 from rillwork.operators.folds import Aggregate, TableAggregate
-from rillwork.operators.runs import Steps
+from rillwork.operators.runs import Ragged, Steps
 
 
 def mean(name: str = "avg_temp", tolerance: float | None = None) -> Aggregate:
@@ -188,7 +188,7 @@ def commonest(name: str = "temp") -> TableAggregate:
         sizes = stops - np.searchsorted(np.append(np.full(len(led_before), most_before), most[leads]), most)
         step = np.repeat(np.arange(len(values)), sizes)
         shown = leaders[np.arange(len(step)) + (stops - np.cumsum(sizes))[step]]
-        return Steps(after, [shown[np.lexsort([shown, step])], most[step]], sizes=sizes)
+        return Steps(after, Ragged(sizes, [shown[np.lexsort([shown, step])], most[step]]))
 
     return TableAggregate(
         f"{name} DOUBLE, cnt BIGINT", lambda: (np.empty(0), np.empty(0, np.int64)), add, result, merge, running

@@ -34,23 +34,31 @@ class Run(NamedTuple):
     end: int
 
 
+class Ragged(NamedTuple):
+    """Result rows that vary in number: how many, if any, each input row has, and their columns end to end."""
+
+    sizes: np.ndarray
+    columns: Sequence[np.ndarray]
+
+
 class Steps(NamedTuple):
     """What an aggregate's ``running`` form returns for consecutive rows.
 
-    ``results`` has one array per result column, with an entry for each row. A table aggregate gives a
-    matrix with a row for each, or else all its result rows end to end and in ``sizes`` how many, if
-    any, belong to each input row. ``silent`` marks rows that count but are not to be seen as a change.
+    ``results`` has one array per result column, with an entry for each row; for a table aggregate,
+    a matrix with a row for each, or else it is ``Ragged``. ``silent`` marks rows that count but are
+    not to be seen as a change.
     """
 
     state: Any
-    results: Sequence[np.ndarray]
+    results: Sequence[np.ndarray] | Ragged
     silent: np.ndarray | bool = False
-    sizes: np.ndarray | None = None
 
     @property
-    def rows_per_step(self) -> np.ndarray:
+    def ragged(self) -> Ragged:
+        if hasattr(self.results, "sizes"):
+            return self.results
         shape = np.shape(self.results[0])
-        return np.full(shape[0], math.prod(shape[1:])) if self.sizes is None else self.sizes
+        return Ragged(np.full(shape[0], math.prod(shape[1:])), self.results)
 
 
 def pickled(state: Any) -> bytes:
@@ -134,8 +142,8 @@ def final_states(aggregate: Aggregate, columns: list[str], groups: list[str], ba
 
 def _listed_steps(steps: list[Steps], of_type: pa.ListType) -> pa.Array:
     """For every row of ``steps``, its result rows as a list; null for a silent row."""
-    columns = [np.concatenate(parts, axis=None) for parts in zip(*(step.results for step in steps))]
-    fields, sizes = list(of_type.value_type), [step.rows_per_step for step in steps]
+    sizes, per_step = zip(*(step.ragged for step in steps))
+    columns, fields = [np.concatenate(parts, axis=None) for parts in zip(*per_step)], list(of_type.value_type)
     typed = [pa.array(column).cast(field.type) for column, field in zip(columns, fields)]
     rows = pa.StructArray.from_arrays(typed, fields=fields)
     silent = np.concatenate([np.broadcast_to(step.silent, len(size)) for step, size in zip(steps, sizes)])

@@ -18,7 +18,7 @@ from rillwork.jobs.readings import keep_aggregate, reduce_temperatures, track_ag
 from rillwork.jobs.sensor_streams import hash_ids
 from rillwork.operators import aggregates
 from rillwork.operators.folds import Aggregate, TableAggregate, aggregate_by_key, row_by_row, running_reduce
-from rillwork.operators.runs import Steps
+from rillwork.operators.runs import Ragged, Steps
 from rillwork.plans import handover
 from rillwork.plans.slices import Slices
 from rillwork.queries.aggregates import sensor_moments, smoothed_temperatures
@@ -187,7 +187,8 @@ def test_all_steps_of_the_commonest_values_equal_counting_each_prefix(earlier, v
     steps = aggregate.running(aggregate.add(aggregate.empty(), np.array(earlier)), np.array(values))
     prefixes = [earlier + values[: length + 1] for length in range(len(values))]
     expected = [[(mode, prefix.count(mode)) for mode in sorted(statistics.multimode(prefix))] for prefix in prefixes]
-    assert steps.sizes.tolist() == list(map(len, expected)) and list(zip(*steps.results)) == sum(expected, [])
+    sizes, columns = steps.results
+    assert sizes.tolist() == list(map(len, expected)) and list(zip(*columns)) == sum(expected, [])
     assert aggregate.rows(steps.state) == expected[-1]
 
 
@@ -196,7 +197,7 @@ def test_ragged_steps_may_be_empty_and_need_no_call_per_row(spark, tmp_path):
 
     def all_steps(state, values):
         sizes = values.astype(int)
-        return Steps(sizes[-1], [np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes) + 1], sizes=sizes)
+        return Steps(sizes[-1], Ragged(sizes, [np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes) + 1]))
 
     def refuse(state):
         raise AssertionError("the result of a single row was asked for")
