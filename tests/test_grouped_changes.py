@@ -119,7 +119,8 @@ def test_having_reads_an_alias_that_shadows_a_column_batch_by_batch_too(spark, t
 def test_live_extremes_equal_a_replay(spark, highest):
     rng, changes, expected = random.Random(1), [], []
     live = {"hot": [5, 5, 70], "cold": []}
-    before = spark.createDataFrame([("hot", 5, 2), ("hot", 70, 1), ("cold", None, 1)], "key STRING, value INT, copies INT")
+    before = [("hot", 5, 2), ("hot", 70, 1), ("cold", None, 1)]
+    before = spark.createDataFrame(before, "key STRING, value INT, copies INT")
     for place, key in enumerate(rng.choices(["hot"] * 9 + ["cold"], k=1500)):
         if live[key] and rng.random() < (0.3 if place % 500 < 200 else 0.7):
             changes.append((key, place, live[key].pop(rng.randrange(len(live[key]))), -1))
