@@ -53,10 +53,12 @@ def run_on_lines(
     lag: int | None = None,
     end_of_input: bool = False,
     closing: Callable[[MicroBatch, DataFrame | None], None] | None = None,
+    wanted: Column | None = None,
 ) -> None:
     """Call ``step`` with each batch's readings and their number, if known. Its SQL sees them as the view.
 
     At the ``end_of_input``, any readings that the ``lag`` held back go to ``closing``, or else to a last step.
+    A job that isn't ``ordered`` may name the readings that are ``wanted``, and then never holds the others.
     """
     lines = stream_lines(job.spark, source, input_format, job.pace.files_per_batch)
     offered = lines.select("line_id", "line") if is_numbered(lines) else lines.select("line")
@@ -68,7 +70,7 @@ def run_on_lines(
         return readings
 
     def on_batch(batch: MicroBatch, rows: DataFrame) -> None:
-        readings, count = take_readings(batch, rows, strict, ordered, buffer)
+        readings, count = take_readings(batch, rows, strict, ordered, buffer, wanted)
         step(batch, viewed(readings), count)
 
     def on_end(batch: MicroBatch) -> None:
@@ -145,7 +147,7 @@ def export_sensor(
     def step(batch: MicroBatch, readings: DataFrame, count: int | None) -> None:
         batch.append(target, batch.spark.sql(_FOR_ONE_SENSOR, args={"sensor": sensor}).drop("line_id"))
 
-    run_on_lines(job, source, input_format, strict, step, ordered=False)
+    run_on_lines(job, source, input_format, strict, step, ordered=False, wanted=F.col("id") == sensor)
     return target.read()
 
 

@@ -17,6 +17,8 @@ FORMATS = ("parquet", "text")
 # What identifies the stretch of a file that one task reads, in the order of arrival.
 _BLOCK = ("_modified", "file_name", "_block_start")
 
+ENDS_BLOCK = "_ends_block"
+
 
 def _is_text(input_format: str) -> bool:
     if input_format not in FORMATS:
@@ -68,17 +70,19 @@ def is_numbered(lines: DataFrame) -> bool:
     return "line_id" in lines.columns
 
 
-def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+def number_lines(lines: DataFrame, after: int = 0, mark_ends: bool = False) -> DataFrame:
     """Lines as ``(line_id, file_name, line)``, numbered from ``after + 1`` unless they have ids.
 
     A block is read by one task, so its lines have consecutive row ids. A first pass finds each
     block's size and first row id. That table has one row for each split in Spark's own file listing,
     which the driver holds anyway, and is broadcast. The lines themselves are never shuffled.
+    ``mark_ends`` adds ``ENDS_BLOCK`` to the lines that it numbers, which is true for the last of each block.
     """
     if is_numbered(lines):
         return lines
     read = lines.withColumn("_read", F.monotonically_increasing_id())
     blocks = read.groupBy(*_BLOCK).agg(F.count("*").alias("_size"), F.min("_read").alias("_first"))
     before = F.sum("_size").over(so_far(Window.orderBy(*_BLOCK))) - F.col("_size") + after
-    shifts = blocks.select(*_BLOCK, (before + 1 - F.col("_first")).alias("_shift"))
-    return read.join(F.broadcast(shifts), list(_BLOCK)).selectExpr("_read + _shift AS line_id", "file_name", "line")
+    shifts = blocks.select(*_BLOCK, (before + 1 - F.col("_first")).alias("_shift"), F.expr("_first + _size AS _end"))
+    columns = ["_read + _shift AS line_id", "file_name", "line", *[f"_read + 1 = _end AS {ENDS_BLOCK}"] * mark_ends]
+    return read.join(F.broadcast(shifts), list(_BLOCK)).selectExpr(*columns)

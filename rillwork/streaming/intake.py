@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.operators import offsets
 from rillwork.operators.parsing import OK, InvalidLine, accepted, check_lines, rejected
-from rillwork.sources.lines import is_numbered, number_lines
+from rillwork.sources.lines import ENDS_BLOCK, is_numbered, number_lines
 from rillwork.sources.topics import Subscription
 from rillwork.streaming.keyed import seeds_for
 from rillwork.streaming.reorder import OVERDUE, ReorderBuffer
@@ -20,8 +20,8 @@ _log = logging.getLogger(__name__)
 REJECTED = "rejected"
 
 
-def _numbered(batch: MicroBatch, lines: DataFrame) -> DataFrame:
-    return number_lines(lines, after=batch.marks.get("reached", 0))
+def _numbered(batch: MicroBatch, lines: DataFrame, mark_ends: bool = False) -> DataFrame:
+    return number_lines(lines, batch.marks.get("reached", 0), mark_ends)
 
 
 def take_lines(batch: MicroBatch, lines: DataFrame, ordered: bool = True) -> DataFrame:
@@ -33,18 +33,33 @@ def take_lines(batch: MicroBatch, lines: DataFrame, ordered: bool = True) -> Dat
 
 
 def take_readings(
-    batch: MicroBatch, lines: DataFrame, strict: bool, ordered: bool = True, buffer: ReorderBuffer | None = None
+    batch: MicroBatch,
+    lines: DataFrame,
+    strict: bool,
+    ordered: bool = True,
+    buffer: ReorderBuffer | None = None,
+    wanted: Column | None = None,
 ) -> tuple[DataFrame, int | None]:
     """The readings among the batch's lines, and their number.
 
     Invalid lines go to the job's ``rejected`` table. In ``strict`` mode the first one stops the
     job instead, before anything of its batch is written. With a ``buffer``, files may overlap, and
     the readings are those that it releases, uncounted.
+
+    A job that doesn't depend on order may ask for the ``wanted`` readings only, also uncounted.
+    All lines are still checked, but the other valid ones are dropped before the batch is cached.
     """
+    if wanted is not None and (ordered or buffer):
+        raise ValueError("the order of lines can't be followed once some are dropped")
     if buffer:
         lines, ordered = buffer.judged(batch, batch.keep(lines)), False
-    checked = check_lines(_numbered(batch, lines))
+    checked = check_lines(_numbered(batch, lines, mark_ends=wanted is not None))
     is_bad = F.col("status") != OK
+    if wanted is not None:
+        # The last lines stay, since the next batch is numbered on from them.
+        is_last = F.lit(False) if is_numbered(lines) else F.col(ENDS_BLOCK)
+        # Catalyst would copy the parsing into a filter, but not into a generator.
+        checked = checked.select(F.inline(F.when(is_bad | wanted | is_last, F.array(F.struct("*"))))).drop(ENDS_BLOCK)
     # Only rejected lines need their text and origin, so the others are cached without.
     checked = batch.keep(checked.withColumns({name: F.when(is_bad, F.col(name)) for name in ("file_name", "line")}))
     found = batch.measure(
@@ -57,10 +72,12 @@ def take_readings(
         line = checked.where(F.col("line_id") == found["first_bad"]).first()
         raise InvalidLine(f"line {line.line_id} of {line.file_name} is invalid ({line.status}): {line.line!r}")
     if found["bad"]:
-        _log.info("%s: %d of %d lines are rejected", batch.job.folder.path, found["bad"], found["rows"])
+        _log.info("%s: %d lines are rejected", batch.job.folder.path, found["bad"])
     batch.append(batch.job.table(REJECTED), rejected(checked).drop(OVERDUE))
     if buffer:
         return buffer.released(batch, accepted(checked, "line_id", OVERDUE)), None
+    if wanted is not None:
+        return accepted(checked, "line_id").where(wanted), None
     return accepted(checked, "line_id"), found["rows"] - found["bad"]
 
 
