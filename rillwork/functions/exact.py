@@ -89,9 +89,12 @@ class ExactSum:
                     terms.setdefault(number + other_number, []).append(f"{1 + (column != other)} * {column} * {other}")
         return {number: " + ".join(listed) for number, listed in terms.items()}
 
+    def listed(self, prefix: str = "") -> Column:
+        return F.expr(f"array({', '.join(f'coalesce({prefix}{column}, 0L)' for column in self.columns)})")
+
     def packed(self, prefix: str = "") -> Column:
         """The columns as one array, whose type stays the same when bins are added."""
-        return F.expr(f"array({', '.join(f'coalesce({prefix}{column}, 0L)' for column in self.columns)})")
+        return self.listed(prefix)
 
     def unpacked(self) -> dict[str, Column]:
         return {column: F.expr(f"coalesce(get({self.name}, {n}), 0L)") for n, column in enumerate(self.columns)}
@@ -117,9 +120,9 @@ class ExactSum:
         @F.arrow_udf("double")
         def nearest_quotient(sums: pa.Array, divisors: pa.Array) -> pa.Array:
             divisors = np.maximum(divisors.fill_null(1).to_numpy(), 1)
-            return pa.array(limbs.quotients(self._matrix(sums), min(self.bins), divisors))
+            return pa.array(limbs.quotients(self.matrix(sums), min(self.bins), divisors))
 
-        return nearest_quotient(self.packed(prefix), divisor)
+        return nearest_quotient(self.listed(prefix), divisor)
 
     def nearest_spread(self, count: Column, lost: int, root: bool, prefix: str = "") -> Column:
         """Likewise for the variance with ``lost`` degrees of freedom, or for its ``root``."""
@@ -127,13 +130,13 @@ class ExactSum:
 
         @F.arrow_udf("double")
         def nearest_spread(sums: pa.Array, squares: pa.Array, counts: pa.Array) -> pa.Array:
-            matrices = self._matrix(sums), of_squares._matrix(squares)
+            matrices = self.matrix(sums), of_squares.matrix(squares)
             return pa.array(limbs.spreads(*matrices, min(self.bins), counts.fill_null(0).to_numpy(), lost, root))
 
-        return nearest_spread(self.packed(prefix), of_squares.packed(prefix), count)
+        return nearest_spread(self.listed(prefix), of_squares.listed(prefix), count)
 
-    def _matrix(self, packed: pa.Array) -> np.ndarray:
+    def matrix(self, listed: pa.Array) -> np.ndarray:
         rows = np.array(self.bins) - min(self.bins)
-        matrix = np.zeros((rows.max() + 1, len(packed)), np.int64)
-        matrix[rows] = pc.list_flatten(packed).to_numpy().reshape(len(packed), len(rows)).T
+        matrix = np.zeros((rows.max() + 1, len(listed)), np.int64)
+        matrix[rows] = pc.list_flatten(listed).to_numpy().reshape(len(listed), len(rows)).T
         return matrix

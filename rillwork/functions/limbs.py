@@ -103,3 +103,43 @@ def spreads(sums: np.ndarray, squares: np.ndarray, low: int, counts: np.ndarray,
     exponent = BITS * (2 * low + row)
     with np.errstate(over="ignore"):
         return np.ldexp(np.sqrt(rounded), exponent // 2) if root else np.ldexp(rounded, exponent)
+
+
+def _products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    (one, signs), (other, other_signs) = _magnitudes(one), _magnitudes(other)
+    places, other = np.flatnonzero(one.any(axis=1)), other[: np.flatnonzero(other.any(axis=1)).max(initial=0) + 1]
+    products = np.zeros((places.max(initial=0) + len(other), len(signs)), np.int64)
+    for place in places:
+        products[place : place + len(other)] += one[place] * other
+    return products * (signs * other_signs)
+
+
+def determinants(a: np.ndarray, d: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """``a * d - b * c``, exactly. Both products must start at the same bin."""
+    plus, minus = _products(a, d), _products(b, c)
+    differences = np.zeros((max(len(plus), len(minus)), plus.shape[1]), np.int64)
+    differences[: len(plus)] = plus
+    differences[: len(minus)] -= minus
+    return differences
+
+
+def ratios(numerators: np.ndarray, denominators: np.ndarray, low: int) -> np.ndarray:
+    """Quotients by long positive numbers, found to 90 bits and then rounded; NaN where the divisor is zero.
+
+    ``low`` is the lowest bin of the numerators less that of the denominators.
+    """
+    (above, signs), (below, _) = _magnitudes(numerators), _magnitudes(denominators)
+    (above, above_row, _), (below, below_row, _) = _leading(above, 7), _leading(below, 7)
+    divisors = quotients(below, 0)
+    # A rough quotient with three limbs of fraction leaves an exact remainder, which corrects it.
+    rough = np.floor(quotients(above, 3) / np.where(divisors > 0, divisors, np.inf))
+    digits = (np.floor(np.ldexp(rough, -BITS * np.arange(5)[:, None])) % (1 << BITS)).astype(np.int64)
+    rests = determinants(above, np.full((1, len(rough)), 1 << 3 * BITS), digits, below)
+    corrected = rough + quotients(rests, 0) / np.where(divisors > 0, divisors, np.nan)
+    with np.errstate(over="ignore"):
+        return np.ldexp(signs * corrected, BITS * (low + above_row - below_row - 3))
+
+
+def cosines(joint: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``joint`` over the root of ``one`` times ``other``, whose bins must cancel; NaN where either is zero."""
+    return _magnitudes(joint)[1] * np.sqrt(ratios(_products(joint, joint), _products(one, other), 0))

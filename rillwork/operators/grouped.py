@@ -31,7 +31,8 @@ def net_changes(changes: DataFrame) -> DataFrame:
 class GroupedChanges:
     """The changelog of a grouped statement, over inserts or, if it ``retracts``, over another changelog.
 
-    Counts, sums, means, variances and standard deviations may be DISTINCT. Beside them may stand
+    Counts, sums, means, variances, standard deviations, covariances, ``corr``, ``regr_slope`` and
+    ``regr_intercept`` may be DISTINCT; a correlation with a constant is null. Beside them may stand
     ``min``, ``max``, ``min_by``, ``max_by``, ``bool_and`` and ``bool_or``, and over inserts also
     ``first``, ``last`` and the bitwise aggregates. All may have a FILTER and be part of any expression.
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillwork.functions.exact import ExactSum
+from rillwork.functions.pairs import SQUARES_NEEDED, ExactPair
 from rillwork.operators.scans import Totals
 from rillwork.plans.statements import Call
 
 # The degrees of freedom that each measure of spread loses, and whether it is a root.
 _SPREADS = {"VarianceSamp": (1, False), "VariancePop": (0, False), "StddevSamp": (1, True), "StddevPop": (0, True)}
-_COUNTS = ("Count", "CountIf", "RowNumber")
+_COUNTS = ("Count", "CountIf", "RegrCount", "RowNumber")
 _SUMS = ("Sum", "Average", *_SPREADS)
 _EXTREMES = {"Min": F.min, "Max": F.max, "BoolAnd": F.min, "BoolOr": F.max, "MinBy": F.min, "MaxBy": F.max}
 _BY_ORDER = {"First": F.min, "AnyValue": F.min, "Last": F.max}
@@ -32,7 +33,8 @@ Bins = Callable[[Mapping[str, str]], Mapping[str, Sequence[int]]]
 
 
 def is_additive(call: Call) -> bool:
-    return call.function in _COUNTS or (call.function in _SUMS and isinstance(call.result_type, T.NumericType))
+    is_summed = call.function in (*_SUMS, *SQUARES_NEEDED) and isinstance(call.result_type, T.NumericType)
+    return is_summed or call.function in _COUNTS
 
 
 def can_split(call: Call) -> bool:
@@ -51,7 +53,10 @@ def can_retract(call: Call) -> bool:
 
 @dataclass
 class Tally:
-    """The count and sums that all additive aggregates of the same values share."""
+    """The count and sums that all additive aggregates of the same values share.
+
+    The sums are those of the first argument. For a measure of two values, the ``partner`` has those of the second.
+    """
 
     name: str
     arguments: tuple[str, ...]
@@ -60,6 +65,7 @@ class Tally:
     functions: set[str] = field(default_factory=set)
     of_type: T.DataType | None = None
     exact: ExactSum | None = None
+    partner: Tally | None = field(default=None, repr=False, compare=False)
 
     @property
     def weight(self) -> str:
@@ -81,9 +87,18 @@ class Tally:
     def number_sql(self) -> str:
         return f"if({self.counts_if}, double({self.arguments[0]}), NULL)"
 
+    @property
+    def has_squares(self) -> bool:
+        return bool(self.functions & set(_SPREADS))
+
+    @property
+    def pair(self) -> ExactPair:
+        return ExactPair(self.exact, self.partner.exact)
+
     @property
     def exact_sums(self) -> list[ExactSum]:
-        return [self.exact, *[self.exact.squares] * bool(self.functions & set(_SPREADS))] if self.exact else []
+        own = [self.exact, *[self.exact.squares] * self.has_squares] if self.exact else []
+        return [*own, self.pair.products] if self.partner else own
 
     def parts(self) -> dict[str, str]:
         """What a row that counts once adds to each column. The limbs of its value are columns already."""
@@ -97,7 +112,8 @@ class Tally:
             parts[f"{self.name}_up"] = f"if({value} >= double('inf'), 1L, 0L)"
             parts[f"{self.name}_down"] = f"if(-{value} >= double('inf'), 1L, 0L)"
             parts |= {column: column for column in self.exact.columns}
-            parts |= self.exact.square_parts() if len(self.exact_sums) > 1 else {}
+            parts |= self.exact.square_parts() if self.has_squares else {}
+            parts |= self.pair.parts() if self.partner else {}
         return parts
 
     def result(self, function: str, prefix: str, to_the_bit: bool) -> Column:
@@ -105,6 +121,8 @@ class Tally:
         count, (lost, root) = f"{own}_count", _SPREADS.get(function, (0, False))
         if function in _COUNTS:
             return F.expr(f"coalesce({count}, 0L)")
+        if function in SQUARES_NEEDED:
+            return self._result_of_pair(function, prefix)
         if function == "Sum" and self.has_plain_sum:
             return F.expr(f"if({count} > 0, {own}_total, NULL)")
         if not self.exact:
@@ -123,6 +141,14 @@ class Tally:
         result = F.when(F.expr(f"{own}_up + {own}_down > 0"), beyond).otherwise(finite)
         return F.when(F.col(count) > lost, result)
 
+    def _result_of_pair(self, function: str, prefix: str) -> Column:
+        """NaN once a value isn't finite. A line over a constant ``x`` is null, whatever ``y`` holds."""
+        count, lost = F.col(f"{prefix}{self.name}_count"), int(function in ("CovSample", "Corr"))
+        bad_y, bad_x = (F.expr(f"{prefix}{of.name}_up + {prefix}{of.name}_down > 0") for of in (self, self.partner))
+        finite, nan = self.pair.nearest(function, count, prefix), F.expr("double('nan')")
+        spoilt = finite + nan if function.startswith("Regr") else nan
+        return F.when(count > lost, F.when(bad_x, nan).when(bad_y, spoilt).otherwise(finite))
+
 
 class Partials(Totals):
     """The parts of ``calls`` over input columns of the given ``types``, as a scan.
@@ -133,13 +159,22 @@ class Partials(Totals):
 
     def __init__(self, calls: Mapping[str, Call], types: T.StructType, order: Sequence[str], bins: Bins):
         self.calls, self._types, self._order, self._tally_of, shared = dict(calls), types, order, {}, {}
+
+        def tally_for(name: str, call: Call, arguments: tuple[str, ...], function: str) -> Tally:
+            tests = [value if function == "CountIf" else f"{value} IS NOT NULL" for value in arguments]
+            alike = (arguments, f"({' AND '.join([*tests, call.condition or 'true'])}) IS TRUE", call.distinct)
+            tally = shared.setdefault(alike, Tally(f"{name}_tally", *alike))
+            tally.functions.add(function)
+            tally.of_type = types[arguments[0]].dataType if arguments else None
+            return tally
+
         for name, call in calls.items():
-            if is_additive(call):
-                tests = [value if call.function == "CountIf" else f"{value} IS NOT NULL" for value in call.arguments]
-                alike = (call.arguments, f"({' AND '.join([*tests, call.condition or 'true'])}) IS TRUE", call.distinct)
-                self._tally_of[name] = tally = shared.setdefault(alike, Tally(f"{name}_tally", *alike))
-                tally.functions.add(call.function)
-                tally.of_type = types[call.arguments[0]].dataType if call.arguments else None
+            if call.function in SQUARES_NEEDED:
+                of_y, of_x = ("VariancePop" if needed else "Average" for needed in SQUARES_NEEDED[call.function])
+                self._tally_of[name] = tally_for(name, call, call.arguments, of_y)
+                self._tally_of[name].partner = tally_for(f"{name}_second", call, call.arguments[::-1], of_x)
+            elif is_additive(call):
+                self._tally_of[name] = tally_for(name, call, call.arguments, call.function)
         self.tallies = list(shared.values())
         summed = [tally for tally in self.tallies if tally.has_exact_sum]
         found = bins({tally.name: tally.number_sql for tally in summed}) if summed else {}

@@ -49,6 +49,11 @@ HOURLY_SPREADS = f"""
         count({_FINITE}) AS cnt, stddev({_FINITE}) AS stddev_temp
     FROM readings WHERE ts IS NOT NULL GROUP BY hour_start"""
 
+SENSOR_DRIFTS = """
+    SELECT id, count(*) AS cnt, 3600 * regr_slope(temperature, epoch_s) AS drift_per_hour,
+        corr(temperature, epoch_s) AS correlation
+    FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND abs(temperature) < double('inf') GROUP BY id"""
+
 _TUMBLING = "SELECT id, window.end AS ts, count(*) AS cnt FROM readings GROUP BY id, window(ts, '{}')"
 _MOVING = """
     SELECT id, ts, line_id, count(*) OVER w AS cnt, avg(temperature) OVER w AS value
@@ -177,6 +182,27 @@ HOURLY_SPREAD_CHANGES_SQL = f"""
     UNION ALL SELECT seq, 1 + (old IS NOT NULL)::INT, true, hour_start, new.* FROM changed"""
 
 
+def drift_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reading changes in its sensor's drift: the degrees per hour of a fitted line, and how well it fits."""
+    return run_on(jobs.track_sql_groups, spark, data_dir, "sensor_readings", statement=SENSOR_DRIFTS)
+
+
+DRIFT_CHANGES_SQL = f"""
+    WITH points AS (
+        SELECT seq, id, temperature AS t, epoch_s - first(epoch_s) OVER (PARTITION BY id ORDER BY seq) AS s
+        FROM sensor_readings WHERE id IS NOT NULL AND {IS_TIMED_SQL} AND isfinite(temperature)),
+    steps AS (
+        SELECT seq, id, {{
+            cnt: count(*) OVER w,
+            drift_per_hour: if(min(s) OVER w < max(s) OVER w, 3600 * regr_slope(t, s) OVER w, NULL),
+            correlation: if(min(s) OVER w < max(s) OVER w AND min(t) OVER w < max(t) OVER w, corr(t, s) OVER w, NULL)
+        }} AS new
+        FROM points WINDOW w AS (PARTITION BY id ORDER BY seq)),
+    changed AS (SELECT *, lag(new) OVER (PARTITION BY id ORDER BY seq) AS old FROM steps)
+    SELECT seq, 1 AS step, false AS is_add, id, old.* FROM changed WHERE old IS NOT NULL
+    UNION ALL SELECT seq, 1 + (old IS NOT NULL)::INT, true, id, new.* FROM changed"""
+
+
 def statement_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two tumbling counts, two moving means and a changelog of maxima, from one read of the raw sensor lines."""
     options = {"statements": WINDOWS_FRAMES_AND_MAXIMA, "input_format": "parquet", "end_of_input": True}

@@ -43,6 +43,16 @@ STATEMENTS = {
             sum(DISTINCT epoch_s) AS times
         FROM readings GROUP BY {upto} parity"""
     ],
+    "measures of two values": [
+        """SELECT {upto} id, regr_count(temperature, epoch_s) AS n, covar_samp(temperature, epoch_s) AS covariance,
+            regr_slope(temperature, epoch_s) AS slope, regr_intercept(temperature, epoch_s) AS intercept
+        FROM readings WHERE abs(temperature) IS DISTINCT FROM double('inf') AND temperature IS DISTINCT FROM -7e5
+        GROUP BY {upto} id"""
+    ],
+    "a covariance through deletes": [
+        "SELECT {upto} id, count(*) AS n, max(seq) AS newest FROM readings GROUP BY ALL",
+        "SELECT {upto} n % 2 AS parity, covar_pop(n, newest) AS covariance FROM step1 GROUP BY ALL",
+    ],
     "no groups": ["SELECT {upto} count(DISTINCT id) AS sensors, min(temperature) AS low FROM readings GROUP BY ALL"],
     "no aggregates": ["SELECT {upto} temperature FROM readings GROUP BY {upto} temperature"],
     "aliases that shadow columns": [
