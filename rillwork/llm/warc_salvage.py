@@ -200,6 +200,20 @@ class Archives:
         return Archives(stored(self.entries, "archive-entries"))
 
 
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``content`` of a file, or of all files that a folder or pattern holds."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
+
+
+def salvage_files(files: DataFrame, max_member_bytes: int = 1 << 30) -> Archives:
+    """Read archives that are rows of ``path`` and ``content``, such as those of a table of uploads.
+
+    A null content is an empty file, a repeated row is read each time, and other columns are ignored.
+    """
+    files = files.selectExpr("path", "coalesce(content, X'') AS content")
+    return Archives(files.mapInArrow(partial(_entries, max_member_bytes), from_arrow_schema(_ENTRIES)))
+
+
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> Archives:
     """Read a file, folder or pattern of archives, on any file system that Spark can reach.
 
@@ -207,5 +221,4 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 3
     A task holds whole files, each of under 2 GB. An empty file or folder gives no rows. If a damaged
     plain record quotes a complete record in its payload, that one is recovered, marked ``salvaged``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
-    return Archives(files.mapInArrow(partial(_entries, max_member_bytes), from_arrow_schema(_ENTRIES)))
+    return salvage_files(archive_files(spark, path), max_member_bytes)
