@@ -1,9 +1,10 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
-The construction is that of Bauer, Cox, Rosone and Sciortino (2012). Round j inserts every string's
-suffix of j symbols. Where it belongs follows from the transform so far, and what it shares with its
-neighbours from the common prefixes so far. A round reads each of the three arrays from start to end
-and writes its successor; no two suffixes are ever compared.
+The construction is that of Bauer, Cox, Rosone and Sciortino (2012). A round inserts one more
+symbol of every string. Where that suffix belongs follows from the transform so far, and what it shares
+with its neighbours from the common prefixes so far. A round reads one array of records from start to
+end and writes its successor; no two suffixes are ever compared. Shorter strings join later, so that
+all end in the last round and the array stays small for longer.
 """
 
 from __future__ import annotations
@@ -45,32 +46,31 @@ def sort_suffixes(data: np.ndarray, lengths: np.ndarray) -> SortedSuffixes:
     text[ranges(firsts, lengths)] = (np.cumsum(present) - 1)[data]
 
     # Round 0 holds the empty suffixes, and a last entry that keeps every range inside the arrays.
-    starts = np.append(firsts + lengths, 1).astype(np.int32)
-    transform = text[starts - 1] if count else text
-    shared = np.zeros(count + 1, np.min_scalar_type(lengths.max(initial=0)))
-    newest = np.flatnonzero(lengths)
-    while len(newest):
-        symbols = transform[newest]
+    fields = [("start", np.int32), ("symbol", text.dtype), ("shared", np.min_scalar_type(lengths.max(initial=0)))]
+    suffixes = np.zeros(count + 1, np.dtype(fields, align=True))
+    suffixes["start"], suffixes["symbol"] = np.append(firsts + lengths, 1), nothing
+    places, raw = np.zeros(0, np.int64), np.dtype((np.void, suffixes.itemsize))
+    for column in range(lengths.max(initial=0), 0, -1):
+        joining = np.flatnonzero(lengths == column)
+        suffixes["symbol"][joining] = text[firsts[joining] + column - 1]
+        newest = np.concatenate([joining, np.sort(places)])
+        transform, shared = suffixes["symbol"].copy(), suffixes["shared"].copy()
         by_symbol = np.argsort(transform, kind="stable")
         is_newest = np.zeros(len(transform), bool)
         is_newest[newest] = True
-        ranks = np.empty(len(newest), np.int64)
-        ranks[np.argsort(symbols, kind="stable")] = np.flatnonzero(is_newest[by_symbol])
-
-        below, above = by_symbol[ranks - 1], by_symbol[ranks + 1]
-        with_below = _extended(shared, below, newest, transform[below] == symbols)
-        with_above = _extended(shared, newest, above, transform[above] == symbols)
-        places, longer = count + ranks, starts[newest] - 1
+        symbols, ranks = transform[newest], np.empty(len(newest), np.int64)
+        ranks[np.argsort(symbols, kind="stable")] = np.flatnonzero(is_newest.take(by_symbol))
+        places = count + ranks
 
         is_old = np.ones(len(transform) + len(places), bool)
         is_old[places] = False
-        merged = []
-        for old, new in ((transform, text[longer - 1]), (starts, longer), (shared, with_below)):
-            merged.append(np.empty(len(is_old), old.dtype))
-            merged[-1][is_old], merged[-1][places] = old, new
-        transform, starts, shared = merged
-        shared[places + 1] = with_above
-        newest = np.sort(places[transform[places] != nothing])
+        longer, merged = suffixes["start"][newest] - 1, np.empty(len(is_old), suffixes.dtype)
+        merged.view(raw)[is_old] = suffixes.view(raw)
+        merged["start"][places], merged["symbol"][places] = longer, text[longer - 1]
+        below, above = by_symbol[ranks - 1], by_symbol[ranks + 1]
+        merged["shared"][places] = _extended(shared, below, newest, transform[below] == symbols)
+        merged["shared"][places + 1] = _extended(shared, newest, above, transform[above] == symbols)
+        suffixes = merged
 
-    starts = starts[count:-1]
-    return SortedSuffixes(starts - owners(lengths + 1)[starts] - 1, shared[count:-1])
+    starts = suffixes["start"][count:-1]
+    return SortedSuffixes(starts - owners(lengths + 1)[starts] - 1, suffixes["shared"][count:-1])

@@ -300,11 +300,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("window must be between 1 and 1,000 bytes")
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(partition_count(docs.sparkSession), size // _TEXT_BYTES_PER_SHARD)
+    partitions = partition_count(docs.sparkSession)
+    shards = partitions * (1 + size // (partitions * _TEXT_BYTES_PER_SHARD))
 
     def in_shards(sent: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """A task for each shard, rather than as many as hashing happens to put together."""
-        dealt = sent.repartitionById(shards, "shard").groupBy("shard")
+        """Every partition has equally many shards. Spark sorts them, so its task holds one at a time."""
+        dealt = sent.withColumn("partition", F.col("shard") % partitions).repartitionById(partitions, "partition")
+        dealt = dealt.groupBy("partition", "shard")
         return dealt.applyInArrow(lambda received: function(received), schema)
 
     def spans(sent: DataFrame, mark: Callable[[pa.Table], pa.Table], label: str) -> DataFrame:

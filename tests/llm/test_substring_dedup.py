@@ -57,6 +57,19 @@ def test_crowded_anchors_give_the_same_spans(session, monkeypatch, limit):
     assert_same_rows(remove_repeated_passages(table(session, rows)), _expected(rows, 50))
 
 
+def test_many_shards_share_few_tasks_and_give_the_same_spans(session, monkeypatch):
+    rows, tasks, store = odd_corpus(seed=2), [], substring_dedup.stored
+    monkeypatch.setattr(substring_dedup, "_TEXT_BYTES_PER_SHARD", sum(len(text) for _, text in identified(rows)) // 60)
+
+    def counting(spans, label):
+        tasks.append(spans.rdd.getNumPartitions())
+        return store(spans, label)
+
+    monkeypatch.setattr(substring_dedup, "stored", counting)
+    assert_same_rows(remove_repeated_passages(table(session, rows)), _expected(rows, 50))
+    assert tasks == [int(session.conf.get("spark.sql.shuffle.partitions"))] * 2
+
+
 def test_the_query_counts_the_spans_and_digests_what_is_kept(session, tmp_path):
     table(session, odd_corpus()).write.parquet(f"{tmp_path}/documents.parquet")
     cleaned = _expected(odd_corpus(), 50)
