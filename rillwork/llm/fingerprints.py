@@ -105,7 +105,9 @@ def match_fingerprints(queries: DataFrame, fingerprints: DataFrame, threshold: f
     the ``likeness``. Empty fingerprints match nothing.
 
     The index is partitioned by length class. It lists each set under only so many of its rarest
-    signatures that a match must share one, which leaves out those that many documents have.
+    signatures that a match must share one, which leaves out those that many documents have. Two sets
+    are candidates only where a run of shared signatures begins, and only if enough of both is left
+    from there on to reach the threshold (Xiao, Wang, Lin and Yu, 2008).
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
@@ -119,17 +121,19 @@ def match_fingerprints(queries: DataFrame, fingerprints: DataFrame, threshold: f
     ranked = spread_join(postings, frequencies, "spot", ["set"], weights=frequencies).groupBy("is_query", "set", "size")
     rarest = F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"]
     needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
-    index = ranked.agg(rarest.alias("spots")).select(
-        "is_query", "set", "size", F.explode(F.slice("spots", 1, needed)).alias("spot")
-    )
+    entry = "named_struct('spot', spot, 'rest', size - place, 'before', get(spots, place - 1))"
+    index = ranked.agg(F.slice(rarest, 1, needed).alias("spots"))
+    index = index.selectExpr("is_query", "set", "size", f"inline(transform(spots, (spot, place) -> {entry}))")
     index = stored(index, "spot-index")
 
     own = length_class(F.col("size"), threshold)
-    listed = index.where("NOT is_query").select(F.xxhash64("spot", own).alias("list"), "set", "size")
+    listed = index.where("NOT is_query").select(F.xxhash64("spot", own).alias("list"), "set", "size", "rest", "before")
     asked = index.where("is_query").withColumn("class", F.explode(F.sequence(own - 1, own + 1)))
-    asked = asked.select(F.xxhash64("spot", "class"), "set", "size").toDF("list", "query", "query_size")
-    near_in_length = F.least("size", "query_size") / F.greatest("size", "query_size") >= threshold
-    pairs = spread_join(listed, asked, "list", ["set"]).where(near_in_length)
+    asked = asked.select(F.xxhash64("spot", "class"), "set", "size", "rest", "before")
+    asked = asked.toDF("list", "query", "query_size", "query_rest", "query_before")
+    most_shared = F.least("rest", "query_rest")
+    can_reach = most_shared / (F.col("size") + F.col("query_size") - most_shared) >= threshold
+    pairs = spread_join(listed, asked, "list", ["set"]).where(can_reach).where("(before = query_before) IS NOT TRUE")
     pairs = stored(pairs.select("query", "set").distinct(), "spot-candidates")
 
     of_queries = sets.select("set", "doc_id", "copies", "signatures").toDF("query", "query_id", "n_queries", "asked")

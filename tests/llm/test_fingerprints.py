@@ -63,6 +63,15 @@ def test_the_pruned_index_misses_no_match(session, threshold):
     assert_same_rows(match_fingerprints(queries, fingerprints, threshold), expected)
 
 
+def test_pruning_by_place_keeps_matches_that_lie_on_the_threshold(session):
+    rng = random.Random(0)
+    sets = list({frozenset(rng.sample(range(11), rng.randint(1, 11))) for _ in range(300)})
+    known = table(session, list(enumerate(map(sorted, sets))), "doc_id BIGINT, signatures ARRAY<INT>")
+    pairs = [(a, b, 1, 1, len(one & two) / len(one | two)) for a, one in enumerate(sets) for b, two in enumerate(sets)]
+    assert sum(pair[-1] == 0.8 for pair in pairs) > 20
+    assert_same_rows(match_fingerprints(known, known, 0.8), [pair for pair in pairs if pair[-1] >= 0.8])
+
+
 def test_an_empty_table_gives_no_rows(session):
     nothing = fingerprint_documents(table(session, []))
     assert nothing.collect() == match_fingerprints(nothing, nothing).collect() == []
