@@ -8,7 +8,7 @@ subtract without rounding, in groups and windows alike, for over a trillion rows
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from rillwork.functions.numbers import is_finite_sql
 
 # Spark plans a longer chain of additions slowly. A loop over an array adds the same terms in the same order.
 _LONGEST_CHAIN = 12
+# Sums whose ends lie within this many bins of each other's are rounded together.
+_LIKE_BINS = 8
 
 
 def exponents(value: str) -> Column:
@@ -48,6 +50,14 @@ def _limb_sql(value: str, number: int) -> str:
         WHEN abs({units}) < {2.0**73!r}D THEN bigint({units} / 1024) % {1 << (BITS - 10)} * 1024 ELSE 0L END"""
 
 
+def _of_like_size(lowest: np.ndarray, highest: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Sets of rows that occupy about the same bins, each with its lowest. An outlier then slows down no other sum."""
+    kinds = (lowest + _LIKE_BINS // 2) // _LIKE_BINS * 1024 + (highest + _LIKE_BINS // 2) // _LIKE_BINS
+    for kind in np.unique(kinds):
+        rows = np.flatnonzero(kinds == kind)
+        yield rows, int(lowest[rows].min())
+
+
 @dataclass(frozen=True)
 class ExactSum:
     """The columns of one sum. Bins are only ever appended, so what was stored with fewer stays valid.
@@ -119,8 +129,11 @@ class ExactSum:
 
         @F.arrow_udf("double")
         def nearest_quotient(sums: pa.Array, divisors: pa.Array) -> pa.Array:
-            divisors = np.maximum(divisors.fill_null(1).to_numpy(), 1)
-            return pa.array(limbs.quotients(self.matrix(sums), min(self.bins), divisors))
+            sums, divisors = self._limbs(sums), np.maximum(divisors.fill_null(1).to_numpy(), 1)
+            found = np.zeros(len(divisors))
+            for rows, low in _of_like_size(*self._ends(sums)):
+                found[rows] = limbs.quotients(self._from_bin(low, sums[:, rows]), low, divisors[rows])
+            return pa.array(found)
 
         return nearest_quotient(self.listed(prefix), divisor)
 
@@ -130,13 +143,34 @@ class ExactSum:
 
         @F.arrow_udf("double")
         def nearest_spread(sums: pa.Array, squares: pa.Array, counts: pa.Array) -> pa.Array:
-            matrices = self.matrix(sums), of_squares.matrix(squares)
-            return pa.array(limbs.spreads(*matrices, min(self.bins), counts.fill_null(0).to_numpy(), lost, root))
+            sums, squares, counts = self._limbs(sums), of_squares._limbs(squares), counts.fill_null(0).to_numpy()
+            found, (lowest, highest) = np.zeros(len(counts)), of_squares._ends(squares)
+            for rows, low in _of_like_size(np.minimum(self._ends(sums)[0], lowest // 2), highest // 2):
+                matrices = self._from_bin(low, sums[:, rows]), of_squares._from_bin(2 * low, squares[:, rows])
+                found[rows] = limbs.spreads(*matrices, low, counts[rows], lost, root)
+            return pa.array(found)
 
         return nearest_spread(self.listed(prefix), of_squares.listed(prefix), count)
 
     def matrix(self, listed: pa.Array) -> np.ndarray:
         rows = np.array(self.bins) - min(self.bins)
         matrix = np.zeros((rows.max() + 1, len(listed)), np.int64)
-        matrix[rows] = pc.list_flatten(listed).to_numpy().reshape(len(listed), len(rows)).T
+        matrix[rows] = self._limbs(listed)
+        return matrix
+
+    def _limbs(self, listed: pa.Array) -> np.ndarray:
+        """A row for each of the ``bins``, in their order, and a column for each sum."""
+        return np.ascontiguousarray(pc.list_flatten(listed).to_numpy().reshape(len(listed), len(self.bins)).T)
+
+    def _ends(self, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest bin that each sum occupies."""
+        bins = np.array(self.bins)[:, None]
+        return np.where(held, bins, bins.max()).min(axis=0), np.where(held, bins, bins.min()).max(axis=0)
+
+    def _from_bin(self, low: int, held: np.ndarray) -> np.ndarray:
+        """The ``matrix`` of sums that have nothing below the bin ``low``, up to the highest that they occupy."""
+        is_used = held.any(axis=1)
+        rows = np.array(self.bins)[is_used] - low
+        matrix = np.zeros((rows.max(initial=0) + 1, held.shape[1]), np.int64)
+        matrix[rows] = held[is_used]
         return matrix
