@@ -34,7 +34,8 @@ def _best_covering(ranks: np.ndarray, reaches: np.ndarray) -> pa.Array:
     return pa.array(best % len(rows), mask=best == _NONE)
 
 
-def _whole_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches so that no slice is divided. ``_place`` counts a slice's rows from 1."""
     held = []
     for batch in filter(len, batches):
         last_start = np.flatnonzero(batch["_place"].to_numpy() == 1).max(initial=-1)
@@ -47,7 +48,7 @@ def _whole_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _with_best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_slices(batches):
+    for rows in whole_slices(batches):
         best = rows["_value"].take(_best_covering(rows["_rank"].to_numpy(), rows["_reach"].to_numpy()))
         yield from rows.drop_columns(["_value", "_place", "_rank", "_reach"]).append_column("best", best).to_batches()
 

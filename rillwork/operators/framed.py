@@ -2,8 +2,9 @@
 
 * A few ROWS: every slice gets copies of the rows before it, and Spark computes any aggregate.
 * From UNBOUNDED PRECEDING: partial aggregates run along each key, seeded from slice to slice.
-* A RANGE of time: partial aggregates are combined into panes (``operators.panes``). An aggregate
-  without such parts sees the rows themselves, in blocks of time.
+* A RANGE of time: partial aggregates are combined into panes (``operators.panes``).
+* Percentiles over either of the last two follow the rows that enter and leave (``operators.quantiles``).
+  Any other aggregate without parts sees a RANGE's rows themselves, in blocks of time.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rillwork.operators import frames, panes
+from rillwork.operators import frames, panes, quantiles
 from rillwork.operators.grouped import ORDER
 from rillwork.operators.partials import Partials, can_merge
+from rillwork.operators.quantiles import COPIES, QUANTILES, VALUE
 from rillwork.operators.scans import Scanner, Totals
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
@@ -90,6 +93,25 @@ def _since_start(rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMem
     return framed.withColumns(partials.results("rows_") | to_time).select(*rows.columns, *calls)
 
 
+def _over_values(
+    rows: DataFrame, slices: Slices, calls: Calls, memory: FrameMemory, value: str, preceding: int | None, by_rows: bool
+) -> DataFrame:
+    keys, (ranked,), live = slices.keys, quantiles.distributions(calls), None
+    changes = rows.selectExpr(*keys, *_IN_ORDER, f"{value} AS {VALUE}", f"1L AS {COPIES}")
+    counted = changes.where(F.isnotnull(VALUE))
+    if preceding is None:
+        live = memory.live_values(counted.drop(*_IN_ORDER), keys, VALUE, COPIES)
+    else:
+        counts = counted.groupBy(*keys, TIME, VALUE).agg(F.min(ORDER).alias(ORDER), F.sum(COPIES).alias(COPIES))
+        changes = stacked(changes, memory.recent(counts, preceding))
+    if by_rows:
+        found = quantiles.live_quantiles(changes, slices, ranked.fractions, live, memory)
+    else:
+        found = quantiles.quantiles_over_time(changes, slices, preceding, ranked.fractions, live, memory)
+    answered = rows.join(found.select(ORDER, QUANTILES), ORDER)
+    return answered.withColumns(ranked.results(F.col(QUANTILES))).select(*rows.columns, *calls)
+
+
 class FramedRows:
     """A statement whose windows are ordered by one of ``clocks``, and at most by ``arrival`` after that.
 
@@ -106,8 +128,13 @@ class FramedRows:
                 raise UnsupportedStatement(f"a window must be ordered by the event time, and at most by {arrival}")
             if call.function in ("Lag", "Lead") and call.skips_nulls:
                 raise UnsupportedStatement("use last(value) IGNORE NULLS in place of lag")
-            if frame.by_rows and frame.preceding is not None:
+            # Ordered by arrival too, a row has no peers, so a RANGE is the same as ROWS.
+            by_rows = frame.by_rows or len(frame.order) > 1
+            if by_rows and frame.preceding is not None:
                 how = (_over_rows, frame.preceding, frame.ending)
+            elif call.fractions and not frame.ending:
+                micros = frame.preceding and frame.preceding * clocks[frame.order[0]]
+                how = (_over_values, quantiles.ranked_sql(call), micros, by_rows)
             elif frame.ending or (frame.preceding is None and not can_merge(call)):
                 raise UnsupportedStatement(f"{call.function} needs a bounded frame here, of ROWS or up to CURRENT ROW")
             elif frame.preceding is None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rillwork.operators.extremes import live_extremes
 from rillwork.operators.partials import Partials, Tally, can_merge, can_retract, is_additive
+from rillwork.operators.quantiles import COPIES, QUANTILES, VALUE, Distribution, distributions, live_quantiles
 from rillwork.operators.scans import Scanner, sums
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
@@ -32,8 +33,8 @@ class GroupedChanges:
     """The changelog of a grouped statement, over inserts or, if it ``retracts``, over another changelog.
 
     Counts, sums, means, variances, standard deviations, covariances, ``corr``, ``regr_slope`` and
-    ``regr_intercept`` may be DISTINCT; a correlation with a constant is null. Beside them may stand
-    ``min``, ``max``, ``min_by``, ``max_by``, ``bool_and`` and ``bool_or``, and over inserts also
+    ``regr_intercept`` may be DISTINCT; a correlation with a constant is null. Beside them may stand exact medians
+    and percentiles, ``min``, ``max``, ``min_by``, ``max_by``, ``bool_and`` and ``bool_or``, and over inserts also
     ``first``, ``last`` and the bitwise aggregates. All may have a FILTER and be part of any expression.
 
     An arrival that leaves a group's row as it was emits nothing. A group is inserted when it first
@@ -43,7 +44,9 @@ class GroupedChanges:
     def __init__(self, statement: Statement, retracts: bool = False):
         if statement.kind is not Kind.GROUPS:
             raise UnsupportedStatement(f"expected {Kind.GROUPS.value}")
-        for call in statement.calls.values():
+        self._split = {name: call for name, call in statement.calls.items() if not call.fractions}
+        self._ranked = distributions(statement.calls)
+        for call in self._split.values():
             if not (can_retract(call) if retracts else is_additive(call) or can_merge(call)):
                 manner = "through deletes" if retracts else "row by row"
                 raise UnsupportedStatement(f"{call.function} can't be followed {manner}")
@@ -59,8 +62,8 @@ class GroupedChanges:
         inputs = self._statement.inputs(rows, *self._order, *[SIGN] * self._retracts)
         if several_per_arrival := self._retracts or self._statement.multiplies_rows:
             row_count = scanner.keep(inputs).count()
-        calls = {**self._statement.calls, _MEMBERS: COUNT_OF_ROWS}
-        partials = Partials(calls, inputs.schema, self._order, partial(scanner.bins, inputs))
+        calls, latest = {**self._split, _MEMBERS: COUNT_OF_ROWS}, {ranked.name: F.max for ranked in self._ranked}
+        partials = Partials(calls, inputs.schema, self._order, partial(scanner.bins, inputs), **latest)
         weighed = partials.weighed(inputs, SIGN if self._retracts else "1")
         for tally in (tally for tally in partials.tallies if tally.distinct):
             weighed = scanner.settle(self._once_per_value(weighed, tally, row_count, scanner.within(tally.name)))
@@ -68,7 +71,8 @@ class GroupedChanges:
         slices = Slices.plan(inputs, self._keys, [ORDER], row_count)
         if self._retracts:
             parts = self._with_live_extremes(parts, slices, partials, scanner)
-        if several_per_arrival:
+        parts = stacked(parts, *[self._stamped_quantiles(inputs, slices, ranked, scanner) for ranked in self._ranked])
+        if several_per_arrival or self._ranked:
             parts = scanner.settle(partials.summarise(parts, [*self._keys, ORDER], ()))
         changes = self._changes(scanner.running(parts, slices, partials), partials)
         return net_changes(changes) if several_per_arrival else changes
@@ -94,6 +98,14 @@ class GroupedChanges:
             partials.combiners[name] = F.max
         return stacked(parts.drop(*partials.unsummed), *stamped)
 
+    def _stamped_quantiles(self, rows: DataFrame, slices: Slices, ranked: Distribution, scanner: Scanner) -> DataFrame:
+        """The percentiles after each arrival that brings or takes a value, stamped likewise."""
+        own = [f"{ranked.value_sql} AS {VALUE}", f"bigint({SIGN if self._retracts else 1}) AS {COPIES}"]
+        changes = rows.selectExpr(*self._keys, ORDER, *own).where(F.isnotnull(VALUE))
+        live = scanner.within(ranked.name).live_values(changes.drop(ORDER), self._keys, VALUE, COPIES)
+        found = live_quantiles(changes, slices, ranked.fractions, live, scanner)
+        return found.select(*self._keys, ORDER, F.struct(ORDER, QUANTILES).alias(ranked.name))
+
     def _row(self, prefix: str) -> Column:
         """The group's result, or null if it has none."""
         exists = f"{prefix}{_MEMBERS} > 0" if self._statement.is_grouped else f"_{prefix}begun"
@@ -108,6 +120,8 @@ class GroupedChanges:
             stamped = [prefix + name for prefix in self._shown for name in partials.unsummed]
             scanned = scanned.withColumns({name: F.col(f"{name}.best") for name in stamped})
         results = [(prefix, partials.results(prefix, to_the_bit=True)) for prefix in self._shown]
+        for ranked in self._ranked:
+            results += [(prefix, ranked.results(F.col(prefix + ranked.name)[QUANTILES])) for prefix in self._shown]
         scanned = scanned.withColumns({prefix + name: found[name] for prefix, found in results for name in found})
         both = scanned.select(ORDER, self._shown["previous_"].alias("_old"), self._shown[""].alias("_new"))
         signed = f"""if(_old <=> _new, array(), array(

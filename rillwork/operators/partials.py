@@ -154,10 +154,12 @@ class Partials(Totals):
     """The parts of ``calls`` over input columns of the given ``types``, as a scan.
 
     ``order`` decides which row is first or last. ``bins`` is asked, with a name and SQL for each
-    floating-point value that is summed, which bins its exact sum needs.
+    floating-point value that is summed, which bins its exact sum needs. ``more`` columns may be combined too.
     """
 
-    def __init__(self, calls: Mapping[str, Call], types: T.StructType, order: Sequence[str], bins: Bins):
+    def __init__(
+        self, calls: Mapping[str, Call], types: T.StructType, order: Sequence[str], bins: Bins, **more: Callable
+    ):
         self.calls, self._types, self._order, self._tally_of, shared = dict(calls), types, order, {}, {}
 
         def tally_for(name: str, call: Call, arguments: tuple[str, ...], function: str) -> Tally:
@@ -183,7 +185,7 @@ class Partials(Totals):
         self.unsummed = {f"{name}_part": call for name, call in calls.items() if not is_additive(call)}
         combiners = {name: _COMBINED[call.function] for name, call in self.unsummed.items()}
         combiners |= {part: F.sum for tally in self.tallies for part in tally.parts()}
-        super().__init__(*[exact for tally in summed for exact in tally.exact_sums], **combiners)
+        super().__init__(*[exact for tally in summed for exact in tally.exact_sums], **combiners, **more)
 
     def weighed(self, inputs: DataFrame, sign: str = "1") -> DataFrame:
         """Add each tally's weight: ``sign`` for the rows that it counts."""

@@ -54,6 +54,20 @@ SENSOR_DRIFTS = """
         corr(temperature, epoch_s) AS correlation
     FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND abs(temperature) < double('inf') GROUP BY id"""
 
+SENSOR_MEDIANS = f"""
+    SELECT id, median({_FINITE}) AS median_temp
+    FROM readings WHERE id IS NOT NULL GROUP BY id HAVING median_temp IS NOT NULL"""
+
+MOVING_QUARTILES = f"""
+    SELECT seq, id, ts, percentile({_FINITE}, 0.25) OVER w AS lower_quartile,
+        percentile({_FINITE}, 0.5) OVER w AS median_temp, percentile({_FINITE}, 0.75) OVER w AS upper_quartile
+    FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts RANGE INTERVAL 10 MINUTES PRECEDING)"""
+
+HOURLY_PERCENTILES = f"""
+    SELECT id, window.end AS window_end, count(*) AS cnt,
+        median({_FINITE}) AS median_temp, percentile({_FINITE}, 0.95) AS p95_temp
+    FROM readings GROUP BY id, window(ts, '1 hour')"""
+
 _TUMBLING = "SELECT id, window.end AS ts, count(*) AS cnt FROM readings GROUP BY id, window(ts, '{}')"
 _MOVING = """
     SELECT id, ts, line_id, count(*) OVER w AS cnt, avg(temperature) OVER w AS value
@@ -203,6 +217,43 @@ DRIFT_CHANGES_SQL = f"""
     UNION ALL SELECT seq, 1 + (old IS NOT NULL)::INT, true, id, new.* FROM changed"""
 
 
+def median_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog of each sensor's exact median, which spikes and error marks can't drag as they do a mean."""
+    return run_on(jobs.track_sql_groups, spark, data_dir, "sensor_readings", statement=SENSOR_MEDIANS)
+
+
+MEDIAN_CHANGES_SQL = _changes_sql(
+    "{median_temp: quantile_disc(t, 0.5) OVER w / 2 - quantile_disc(-t, 0.5) OVER w / 2}",
+    "median_temp",
+    "count(t) OVER w > 0",
+)
+
+
+def moving_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each on-time reading, the quartiles of its sensor's last ten minutes: a baseline that outliers don't move."""
+    options = {"statement": MOVING_QUARTILES, "end_of_input": True}
+    return run_on(jobs.run_sql_frames, spark, data_dir, "sensor_readings", **options)
+
+
+MOVING_QUARTILES_SQL = f"""
+    SELECT seq, id, to_timestamp(epoch_s) AS ts, quantile_cont({FINITE_SQL}, 0.25) OVER w AS lower_quartile,
+        median({FINITE_SQL}) OVER w AS median_temp, quantile_cont({FINITE_SQL}, 0.75) OVER w AS upper_quartile
+    FROM {ON_TIME_SQL} WINDOW w AS (PARTITION BY id ORDER BY epoch_s RANGE 600 PRECEDING)"""
+
+
+def hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's exact median and 95th percentile per hour, when the watermark closes it."""
+    options = {"statement": HOURLY_PERCENTILES, "end_of_input": True}
+    return run_on(jobs.run_sql_windows, spark, data_dir, "sensor_readings", **options)
+
+
+HOURLY_PERCENTILES_SQL = f"""
+    SELECT id, to_timestamp({window_end_sql(3600)}) AS window_end, count(*) AS cnt,
+        median({FINITE_SQL}) AS median_temp, quantile_cont({FINITE_SQL}, 0.95) AS p95_temp
+    FROM {marked_sql(TIMED_SQL, "seq")}
+    WHERE watermark_s IS NULL OR {window_end_sql(3600)} > watermark_s GROUP BY ALL"""
+
+
 def statement_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two tumbling counts, two moving means and a changelog of maxima, from one read of the raw sensor lines."""
     options = {"statements": WINDOWS_FRAMES_AND_MAXIMA, "input_format": "parquet", "end_of_input": True}

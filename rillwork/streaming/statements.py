@@ -20,6 +20,7 @@ from rillwork.functions.times import window_end_sql
 from rillwork.operators.framed import TIME, FramedRows
 from rillwork.operators.grouped import ORDER, SIGN, STEP, GroupedChanges, net_changes
 from rillwork.operators.partials import Partials, can_merge
+from rillwork.operators.quantiles import distributions
 from rillwork.plans.joins import stacked
 from rillwork.plans.statements import COUNT_OF_ROWS, Kind, Statement, UnsupportedStatement, columns_of
 from rillwork.streaming.event_time import CarriedFrames, Progress
@@ -29,6 +30,9 @@ from rillwork.streaming.runner import MicroBatch
 MICROS_PER_SECOND = 1_000_000
 
 _END = "_window_end"
+_MEMBERS = "_members"
+# Aggregates without parts to which a second copy of a value makes no difference.
+_OF_SETS = ("CollectSet", "HyperLogLogPlusPlus")
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,8 @@ class NamedStream:
 class _ClosedWindows:
     """A statement that groups by a tumbling window. Its state is one row of partial aggregates per open group.
 
-    A DISTINCT aggregate divides that row by its values. Only one without parts, such as a percentile,
-    needs a row for each input.
+    A percentile, a set or a DISTINCT aggregate divides that row by its values. Only other aggregates
+    without parts, such as ``collect_list``, need a row for each input.
     """
 
     def __init__(self, statement: Statement, stream: NamedStream, rows: DataFrame):
@@ -76,10 +80,14 @@ class _ClosedWindows:
         if time is None or time != stream.time:
             raise UnsupportedStatement(f"a window must be made from the event time of {stream.name}, {stream.time}")
         self._statement, self._types = statement, statement.inputs(stream.stamped(rows)).schema
-        self._wholes = {name: call for name, call in statement.calls.items() if not can_merge(call)}
+        unsplit = {name: call for name, call in statement.calls.items() if not can_merge(call)}
+        self._wholes = {name: call for name, call in unsplit.items() if not call.fractions}
         self._split = {name: call for name, call in statement.calls.items() if can_merge(call)}
-        self._groups, singly = [*statement.keys, _END], not all(call.distinct for call in self._wholes.values())
-        self._held_by = list(dict.fromkeys([*self._groups, *columns_of(self._wholes.values()), *[ORDER] * singly]))
+        self._groups, self._ranked = [*statement.keys, _END], distributions(unsplit)
+        if self._ranked or not self._split:
+            self._split[_MEMBERS] = COUNT_OF_ROWS
+        singly = not all(call.distinct or call.function in _OF_SETS for call in self._wholes.values())
+        self._held_by = list(dict.fromkeys([*self._groups, *columns_of(unsplit.values()), *[ORDER] * singly]))
 
     def of(self, progress: Progress) -> DataFrame:
         state, is_open, inputs = progress.state("windows"), f"{_END} > {progress.watermark}", None
@@ -87,13 +95,18 @@ class _ClosedWindows:
             inputs = self._statement.inputs(progress.arrivals.in_open_windows(self._size), ORDER, TIME)
             inputs = inputs.withColumn(_END, F.expr(window_end_sql(TIME, self._size)))
         bins = partial(CarriedScanner(progress.batch, progress.name).bins, inputs)
-        partials = Partials(self._split or {"_members": COUNT_OF_ROWS}, self._types, [ORDER], bins)
+        partials = Partials(self._split, self._types, [ORDER], bins)
         own = None if inputs is None else partials.of(inputs, *self._held_by)
         held = partials.summarise(stacked(own, partials.unpacked(progress.batch.stored(state))), self._held_by, ())
         closed = progress.remember(state, held, is_open, partials.packed).where(f"NOT {is_open}")
-        if wholes := [call.whole.alias(name) for name, call in self._wholes.items()]:
+        results, wholes = partials.results(), [call.whole.alias(name) for name, call in self._wholes.items()]
+        for ranked in self._ranked:
+            weighted = F.percentile(F.expr(ranked.value_sql), ranked.fractions, frequency=results[_MEMBERS])
+            wholes.append(weighted.alias(ranked.name))
+            results |= ranked.results(F.col(ranked.name))
+        if wholes:
             closed = closed.groupBy(*self._groups).agg(*partials.aggregates(), *wholes)
-        return self._statement.result(closed.withColumns(partials.results()))
+        return self._statement.result(closed.withColumns(results))
 
 
 class StatementSet:

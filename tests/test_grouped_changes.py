@@ -53,6 +53,15 @@ STATEMENTS = {
         "SELECT {upto} id, count(*) AS n, max(seq) AS newest FROM readings GROUP BY ALL",
         "SELECT {upto} n % 2 AS parity, covar_pop(n, newest) AS covariance FROM step1 GROUP BY ALL",
     ],
+    "percentiles": [
+        """SELECT {upto} id, median(temperature) AS middle, percentile(temperature, 0.9) AS high, max(epoch_s) AS last,
+            percentile(seq, array(1, 0.25)) FILTER (WHERE epoch_s > 5) AS places
+        FROM readings GROUP BY {upto} id"""
+    ],
+    "percentiles through deletes": [
+        "SELECT {upto} id, epoch_s, count(*) AS n, max(temperature) AS high FROM readings GROUP BY ALL",
+        "SELECT {upto} n, percentile_cont(0.3) WITHIN GROUP (ORDER BY high) AS usual FROM step1 GROUP BY ALL",
+    ],
     "no groups": ["SELECT {upto} count(DISTINCT id) AS sensors, min(temperature) AS low FROM readings GROUP BY ALL"],
     "no aggregates": ["SELECT {upto} temperature FROM readings GROUP BY {upto} temperature"],
     "aliases that shadow columns": [

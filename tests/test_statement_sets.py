@@ -69,6 +69,7 @@ def test_state_holds_partial_aggregates_and_nothing_that_is_closed(spark, tmp_pa
     named = {
         "windows": tumbling.format("stddev(temperature)"),
         "distinct": tumbling.format("count(DISTINCT temperature)"),
+        "median": tumbling.format("median(temperature)"),
         "recent": over.format("RANGE INTERVAL 5 SECONDS PRECEDING"),
         "ever": over.format("ROWS UNBOUNDED PRECEDING"),
     }
@@ -76,7 +77,7 @@ def test_state_holds_partial_aggregates_and_nothing_that_is_closed(spark, tmp_pa
         dirty_tables.deliver(tmp_path / "in", "sensor_readings", part)
     stream = stream_parquet(spark, str(tmp_path / "in"), READINGS, 1).withColumn("ts", F.timestamp_seconds("epoch_s"))
     statements.run_statements(stream, NamedStream("readings", "seq", "ts"), str(tmp_path / "out"), named)
-    sizes = {"windows-windows": 3, "distinct-windows": 3 * 17}
+    sizes = {"windows-windows": 3, "distinct-windows": 3 * 17, "median-windows": 3 * 17}
     sizes |= {"recent-frame0": 3 * 5, "ever-frame0": 3, "ever-waiting": 2 * 300}
     assert {name: read_table(spark, f"{tmp_path}/out/_checkpoint/state/{name}").count() for name in sizes} == sizes
 

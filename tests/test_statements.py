@@ -62,6 +62,12 @@ FRAMED = {
             bit_xor(seq) OVER w AS bits, var_pop(seq % 7) OVER w AS spread
         FROM readings WINDOW w AS (PARTITION BY length(id) ORDER BY ts RANGE INTERVAL 20 SECONDS PRECEDING)""",
     "peers only": _OVER.format("count(*)", "ts RANGE CURRENT ROW"),
+    "a range without peers": _OVER.format("count(*)", "ts, seq RANGE CURRENT ROW"),
+    "percentiles by time": """
+        SELECT seq, percentile(temperature, 0.5) OVER w AS middle, percentile(temperature, 0.1) OVER w AS low
+        FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts RANGE INTERVAL 40 SECONDS PRECEDING)""",
+    "percentiles up to a time": _OVER.format("percentile(temperature, 0.75)", "epoch_s"),
+    "percentiles up to a row": _OVER.format("percentile(seq % 50, array(0, 0.5))", "ts, seq"),
     "unbounded": """
         SELECT seq, sum(temperature) OVER (PARTITION BY id ORDER BY ts) AS to_time,
             count_if(temperature > 20) OVER (PARTITION BY id ORDER BY ts, seq) AS to_row,
@@ -82,6 +88,13 @@ WINDOWED = {
             count(*) FILTER (WHERE temperature > 20) AS warm
         FROM readings WHERE seq % 7 != 0 GROUP BY id, window(ts, '5 minutes') HAVING count(*) > 1""",
     "distinct": "SELECT window, count(DISTINCT id) AS sensors FROM readings GROUP BY window(ts, '90 seconds')",
+    "percentiles and sets": """
+        SELECT id, window.end, percentile(temperature, 0.9) FILTER (WHERE seq % 2 = 0) AS high, avg(seq) AS mean,
+            median(seq % 5) AS middle, sort_array(collect_set(seq % 3)) AS rests
+        FROM readings GROUP BY id, window(ts, '5 minutes')""",
+    "percentiles and rows": """
+        SELECT median(seq % 5) AS middle, sort_array(collect_list(seq % 3)) AS rests
+        FROM readings GROUP BY window(ts, '1 minute')""",
     "whole": "SELECT window.end, median(seq) AS middle, count(*) AS n FROM readings GROUP BY window(ts, '1 minute')",
 }
 
@@ -130,7 +143,10 @@ def test_so_does_any_frame_or_window_on_a_stream_without_late_rows(request, side
         (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY window(ts, '1 minute') LIMIT 3"),
         (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY session_window(ts, '1 minute')"),
         (statements.run_sql_windows, "SELECT count(*) FROM readings GROUP BY window(ts + INTERVAL 1 DAY, '1 minute')"),
-        (statements.track_sql_groups, "SELECT id, count(*), median(temperature) FROM readings GROUP BY id"),
+        (statements.track_sql_groups, "SELECT id, count(*), mode(temperature) FROM readings GROUP BY id"),
+        (statements.track_sql_groups, "SELECT percentile(DISTINCT temperature, 0.5) FROM readings"),
+        (statements.track_sql_groups, "SELECT percentile(temperature, 0.5, seq) FROM readings"),
+        (statements.track_sql_groups, "SELECT percentile_cont(0.1) WITHIN GROUP (ORDER BY seq DESC) FROM readings"),
         (statements.track_sql_groups, "SELECT id, max(seq) AS seq FROM readings GROUP BY id"),
         (statements.track_sql_groups, "SELECT id, count(*) AS STEP FROM readings GROUP BY id"),
         (statements.track_sql_groups, "SELECT id, count(*) AS id FROM readings GROUP BY 1"),
