@@ -14,7 +14,9 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
 from rillwork.functions.times import event_time_or_null
 from rillwork.jobs.sensor_streams import VIEW, run_on_lines
 from rillwork.operators.framed import FramedRows
@@ -24,7 +26,7 @@ from rillwork.plans.statements import Kind, Statement, UnsupportedStatement
 from rillwork.sources.tables import READINGS, stream_parquet
 from rillwork.streaming.intake import REJECTED
 from rillwork.streaming.native import deliver_changes, deliver_group_changes
-from rillwork.streaming.reorder import OVERDUE
+from rillwork.streaming.reorder import OVERDUE, ReorderBuffer
 from rillwork.streaming.runner import MicroBatch, Pace, StreamJob
 from rillwork.streaming.statements import NamedStream, StatementSet
 
@@ -44,6 +46,24 @@ def _run(rows: DataFrame, checked: StatementSet, job: StreamJob, end_of_input: b
     return {name: job.table(name).read() for name in checked.statements}
 
 
+def _run_reordered(
+    rows: DataFrame, checked: StatementSet, buffer: ReorderBuffer, job: StreamJob, end_of_input: bool
+) -> Outputs:
+    """Rows wait as structs, so their names can't clash with the buffer's."""
+    name, order = checked.stream.name, checked.stream.order
+    position = F.coalesce(F.col(quoted(order)).cast("long"), F.raise_error(f"a row of {name} has no {order}"))
+    wrapped = [position.alias(buffer.order), F.input_file_name().alias(buffer.file), F.struct("*").alias("row")]
+
+    def step(batch: MicroBatch, arrived: DataFrame) -> None:
+        checked.deliver(batch, buffer.released(batch, buffer.judged(batch, batch.keep(arrived))).select("row.*"))
+
+    def close(batch: MicroBatch) -> None:
+        checked.close(batch, buffer.waiting(batch).select("row.*"))
+
+    job.run(rows.select(*wrapped), step, closing=close if end_of_input else None)
+    return {output: job.table(output).read() for output in (*checked.statements, OVERDUE)}
+
+
 def run_statements(
     rows: DataFrame,
     stream: NamedStream,
@@ -78,16 +98,26 @@ def run_sql_on_table(
     schema: str | None = None,
     end_of_input: bool = False,
     pace: Pace = Pace(),
+    lag: int | None = None,
 ) -> Outputs:
     """Run named statements on arriving Parquet files of any ``schema``, which SQL knows as ``name``.
 
     ``order`` is a column of unique integers that tell the arrival, and ``time`` the event time, if there
     is one. Filters, tumbling windows, frames and grouped statements can be mixed; see ``run_statements``.
+
+    With a ``lag``, the ``order`` of files may interleave by that much. Rows that come later still go
+    to ``overdue``, as ``(position, file_name, row)``.
     """
+    if lag is not None and OVERDUE in map(str.lower, statements):
+        raise ValueError(f"the job has an output of its own called {OVERDUE}")
     rows = stream_parquet(spark, source, schema, pace.files_per_batch)
     checked = StatementSet(rows, NamedStream(name, order, time, delay_s), statements)
     settings = {"source": source, "stream": asdict(checked.stream), "statements": dict(statements)}
-    return _run(rows, checked, StreamJob(spark, output, "run_sql_on_table", pace, **settings), end_of_input)
+    if lag is None:
+        return _run(rows, checked, StreamJob(spark, output, "run_sql_on_table", pace, **settings), end_of_input)
+    buffer = ReorderBuffer("position", lag)
+    job = StreamJob(spark, output, "run_sql_on_table", pace, lag=lag, **settings)
+    return _run_reordered(rows, checked, buffer, job, end_of_input)
 
 
 def run_sql_on_lines(
@@ -141,7 +171,7 @@ def track_sql_groups(
 ) -> DataFrame | None:
     """Run a grouped statement, and append the deletes and inserts that each single reading causes to ``changes``.
 
-    Counts, sums, means, variances and standard deviations, DISTINCT or not, mix with minima, maxima
+    Counts, sums, means, variances and standard deviations, DISTINCT or not, mix with medians, minima, maxima
     and the like (see ``operators.grouped``). All are exact, so batch cuts change no bit of the output.
     """
     return _run_one(spark, source, output, Kind.GROUPS, statement, 0, False, pace)

@@ -9,14 +9,15 @@ from functools import partial
 import pytest
 
 from rillwork.jobs.sensor_streams import merge_overlapping_files, track_top_two, window_readings
-from rillwork.jobs.statements import run_sql_on_lines
+from rillwork.jobs.statements import run_sql_on_lines, run_sql_on_table
 from rillwork.operators.parsing import InvalidLine
 from rillwork.plans.slices import MIN_ROWS_SETTING
 from rillwork.queries.statements import WINDOWS_FRAMES_AND_MAXIMA
 from rillwork.sinks.tables import read_table
+from rillwork.streaming.runner import Pace
 from tests.comparing import assert_same_rows
-from tests.dirty_tables import in_parts
-from tests.streams import run_with_a_crash
+from tests.dirty_tables import deliver, in_parts
+from tests.streams import forget_last_commit, run_with_a_crash
 
 
 def _files() -> list[list[tuple]]:
@@ -84,6 +85,25 @@ def test_files_within_the_lag_give_the_rows_of_a_single_batch(request, side_by_s
     side_by_side(request.node, check)
 
 
+def test_statements_on_files_of_any_schema_see_the_rows_within_the_lag_in_order(spark, tmp_path):
+    session, lag, on_time, overdue, low_mark = spark.newSession(), 25, [], [], 0
+    session.conf.set(MIN_ROWS_SETTING, 10**6)
+    for lines in _files():
+        deliver(tmp_path / "in", "sensor_lines", lines)
+        on_time += [line for line in lines if line[0] >= low_mark]
+        overdue += [line for line in lines if line[0] < low_mark]
+        low_mark = lines[-1][0] - lag
+    named = {"so_far": "SELECT count(*) AS n FROM lines"}
+    job = partial(run_sql_on_table, session, str(tmp_path / "in"), str(tmp_path / "out"), "lines", "line_id", named)
+    job(lag=lag, pace=Pace(files_per_batch=12))
+    forget_last_commit(tmp_path / "out")
+    outputs = job(lag=lag, end_of_input=True)
+    numbered = [(line[0], n) for n, line in enumerate(sorted(on_time), start=1)]
+    assert_same_rows(outputs["so_far"].where("is_add").select("line_id", "n"), numbered)
+    assert_same_rows(outputs["overdue"].select("row.*"), overdue)
+    assert overdue
+
+
 def test_strict_mode_stops_at_an_invalid_line_as_it_arrives(spark, tmp_path):
     job = partial(merge_overlapping_files, spark, lag=1000, strict=True)
     with pytest.raises(InvalidLine):
