@@ -15,14 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rillwork.llm.arrays import chunks, matrix_of, rows_as_binary
+from rillwork.llm.arrays import chunks, list_array, matrix_of, rows_as_binary
 from rillwork.llm.corpus import texts_of
 from rillwork.llm.layout import stored
-from rillwork.llm.views import LEVELS, Lexicon, content_view, distinct_stems, metadata_view
+from rillwork.llm.ngrams import Evidence, learn_evidence, memberships
+from rillwork.llm.views import LEVELS, content_view, metadata_view
 from rillwork.plans.search import is_among_sql
 
 VIEWS = ("content", "metadata")
@@ -32,10 +33,10 @@ CLEAN = {"quality": 1, "toxic": 0}
 
 _HELD_OUT_ONE_IN = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
-_LEAST_Z_SCORE = 5
 _ROWS_AT_ONCE = 512
-_DESCRIBED = "doc_id BIGINT, text_hash BIGINT, content BINARY, metadata BINARY"
-_NOMINEES = "label STRING, pupil STRING, value BIGINT, margin DOUBLE, doc_id BIGINT, features BINARY"
+_UNKNOWN = -1
+# An example has, for each view, a list of the classes that it teaches that view: one per label.
+_TAUGHT = {view: f"{view}_classes" for view in VIEWS}
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,14 @@ class Training:
 
     ``max_labelled`` bounds the labelled sample, which is chosen by a hash of the id. In each of
     ``rounds``, a view nominates for each class up to ``nominations`` documents that it gives a
-    probability of ``confidence`` or more. The content view knows the ``lexicon_size`` words that go
-    most clearly with each label. ``metadata`` names the catalogue columns of the other view.
+    probability of ``confidence`` or more. ``metadata`` names the catalogue columns of the second view.
     """
 
     max_labelled: int = 20_000
     rounds: int = 2
     nominations: int = 250
     confidence: float = 0.95
-    lexicon_size: int = 128
-    metadata: Sequence[str] = ("source", "lang", "url")
+    metadata: Sequence[str] = ("source", "lang", "url", "n_chars")
 
 
 def _probability(logits: np.ndarray) -> np.ndarray:
@@ -89,7 +88,7 @@ def _fit(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, prior:
             block *= np.sqrt(weights[rows] * fitted * (1 - fitted))[:, None]
             curvature += block.T @ block
         step, before = np.linalg.solve(curvature, slope), loss(model)
-        if slope @ step < 1e-4:
+        if slope @ step < 1e-8:
             break
         while loss(model - step) > before:
             step /= 2
@@ -97,86 +96,47 @@ def _fit(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, prior:
     return model
 
 
-class _Learner:
-    """Both views' models for one label. Class 1 is the value that a kept document has."""
+def _calibrated(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+    """One view's model for one label, rescaled to fit the held-out examples. Class 1 is what a kept document has."""
+    train, check = (classes != _UNKNOWN) & ~held_out, (classes != _UNKNOWN) & held_out
+    model = _fit(features[train], classes[train], weights[train])
+    scale, shift = _fit(_logits(model, features[check])[:, None], classes[check], weights[check], np.array([1.0, 0.0]))
+    return np.append(scale * model[:-1], scale * model[-1] + shift)
 
-    def __init__(self, features: dict[str, np.ndarray], classes: np.ndarray, held_out: np.ndarray) -> None:
-        known = ~np.isnan(classes)
-        train, check = known & ~held_out, known & held_out
-        self._examples = {view: [(features[view][train], classes[train], np.ones(train.sum()))] for view in VIEWS}
-        self._held_out, self._truth = {view: features[view][check] for view in VIEWS}, classes[check]
-        self.models = {view: self._calibrated(view) for view in VIEWS}
 
-    def learn(self, view: str, features: np.ndarray, classes: np.ndarray) -> None:
-        self._examples[view].append((features, classes, np.full(len(classes), _PSEUDO_LABEL_WEIGHT)))
-        self.models[view] = self._calibrated(view)
-
-    def combined(self) -> np.ndarray:
-        """Weights for the two calibrated logits. Without held-out labels, the content view decides."""
-        logits = np.column_stack([_logits(self.models[view], self._held_out[view]) for view in VIEWS])
-        return _fit(logits, self._truth, np.ones(len(logits)), np.array([1.0, 0.0, 0.0]))
-
-    def _calibrated(self, view: str) -> np.ndarray:
-        model = _fit(*map(np.concatenate, zip(*self._examples[view])))
-        logits = _logits(model, self._held_out[view])[:, None]
-        scale, shift = _fit(logits, self._truth, np.ones(len(logits)), np.array([1.0, 0.0]))
-        return np.append(scale * model[:-1], scale * model[-1] + shift)
+def _both_logits(models: dict[str, np.ndarray], features: dict[str, np.ndarray]) -> np.ndarray:
+    return np.column_stack([_logits(models[view], features[view]) for view in VIEWS])
 
 
 def _tags(docs: DataFrame, metadata: Sequence[str]) -> Column:
-    """The words of the catalogue columns that ``docs`` has, each marked with its column's name."""
+    """The words of the catalogue columns that ``docs`` has, marked with their names. A number gives its magnitude."""
 
     def words(name: str) -> Column:
-        found = F.regexp_extract_all(F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
+        value = F.floor(F.log2(name)) if isinstance(docs.schema[name].dataType, T.NumericType) else F.col(name)
+        found = F.regexp_extract_all(F.coalesce(value.cast("string"), F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}="), word))
 
     present = [words(name) for name in metadata if name in docs.columns]
     return F.concat(F.array().cast("array<string>"), *present).alias("tags")
 
 
-def _features(chunk: pa.RecordBatch, lexicon: Lexicon) -> dict[str, np.ndarray]:
-    return dict(zip(VIEWS, (content_view(chunk["text"], lexicon), metadata_view(chunk["text"], chunk["tags"]))))
+def _features(chunk: pa.RecordBatch, evidence: Evidence, own: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    return dict(zip(VIEWS, (content_view(chunk["text"], evidence, own), metadata_view(chunk["tags"]))))
 
 
-def _describe(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(evidence: Evidence, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        views = {view: rows_as_binary(matrix) for view, matrix in _features(chunk, lexicon).items()}
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], **views})
-
-
-def _nominate(
-    models: dict[str, dict[str, np.ndarray]], training: Training, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each batch's surest documents for every label, view and class, with the other view's features."""
-    for batch in filter(len, batches):
-        features, ids = {view: matrix_of(batch[view], np.uint8) for view in VIEWS}, batch["doc_id"].to_numpy()
-        for label, by_view in models.items():
-            for teacher, pupil in (VIEWS, VIEWS[::-1]):
-                logits = _logits(by_view[teacher], features[teacher]).round(6)
-                for value, margins in enumerate((-logits, logits)):
-                    sure = np.flatnonzero(_probability(margins) >= training.confidence)
-                    sure = sure[np.lexsort([ids[sure], -margins[sure]])[: training.nominations]]
-                    group = [pa.repeat(part, len(sure)) for part in (label, pupil, value)]
-                    yield pa.record_batch(
-                        [*group, margins[sure], ids[sure], batch[pupil].take(sure)],
-                        ["label", "pupil", "value", "margin", "doc_id", "features"],
-                    )
-
-
-def _surest(nominees: DataFrame, most: int) -> pa.Table:
-    """The best ``most`` of each group over all tasks, by way of lanes so that no task gets every task's best."""
-    group, lane = ["label", "pupil", "value"], F.pmod(F.xxhash64("doc_id"), 64)
-    for keys in ([*group, lane], group):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("margin"), "doc_id"))
-        nominees = nominees.withColumn("rank", rank).where(F.col("rank") <= most)
-    return nominees.toArrow().sort_by([(name, "ascending") for name in (*group, "rank")])
+        described = chunk.drop_columns(["text", "tags"])
+        for view, matrix in _features(chunk, evidence, memberships(chunk[_TAUGHT["content"]])).items():
+            described = described.append_column(view, rows_as_binary(matrix))
+        yield described
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """For each label, the calibrated model of each view and the weights that combine them."""
 
-    lexicon: Lexicon
+    evidence: Evidence
     metadata: Sequence[str]
     models: dict[str, dict[str, np.ndarray]]
     combinations: dict[str, np.ndarray]
@@ -200,10 +160,9 @@ class QualityModel:
     def _scored(self, rows: DataFrame, threshold: float) -> DataFrame:
         def with_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
-                features, scores = _features(chunk, self.lexicon), []
+                features, scores = _features(chunk, self.evidence), []
                 for label, by_view in self.models.items():
-                    logits = np.column_stack([_logits(by_view[view], features[view]) for view in VIEWS])
-                    scores.append(_probability(_logits(self.combinations[label], logits)))
+                    scores.append(_probability(_logits(self.combinations[label], _both_logits(by_view, features))))
                 kept = np.logical_and.reduce([np.ones(len(chunk), bool), *(score >= threshold for score in scores)])
                 yield pa.record_batch([*chunk.columns, kept, *scores], schema.names)
 
@@ -212,31 +171,69 @@ class QualityModel:
         return rows.mapInArrow(with_scores, schema)
 
 
-def _lexicon(labelled: DataFrame, labels: Sequence[str], size: int) -> Lexicon:
-    """For each label, the words whose presence shifts the share of its classes most significantly."""
-    schema = "".join(f"{label} DOUBLE, " for label in labels) + "stems ARRAY<STRING>"
-    stems = labelled.select(*labels, "text").mapInArrow(distinct_stems, schema)
-    counts = [count for label in labels for count in (F.count(label), F.coalesce(F.sum(label), F.lit(0.0)))]
-    names = [f"{part}_{number}" for number in range(len(labels)) for part in ("n", "ones")]
-    # The null stem stands for all documents.
-    per_stem = stems.withColumn("stem", F.explode(F.array_append("stems", F.lit(None).cast("string"))))
-    per_stem = stored(per_stem.groupBy("stem").agg(*counts).toDF("stem", *names), "stem-counts")
-    overall, lexicon = per_stem.where("stem IS NULL").first(), []
-    for number in range(len(labels) if overall else 0):
-        total, ones = overall[f"n_{number}"], overall[f"ones_{number}"]
-        if 0 < ones < total:
-            n, share = F.col(f"n_{number}"), ones / total
-            spread = F.sqrt(n * (1 - n / total) * share * (1 - share) + 1)
-            scored = per_stem.select("stem", ((F.col(f"ones_{number}") - n * share) / spread).alias("z"))
-            best = scored.where(F.abs("z") >= _LEAST_Z_SCORE).orderBy(-F.abs("z"), "stem").limit(size).collect()
-            lexicon += [[stem for stem, z in best if z * sign > 0] for sign in (-1, 1)]
-    return lexicon
-
-
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix_of(column.combine_chunks(), np.uint8) if len(column) else np.zeros((0, width), np.uint8)
 
 
+def _fitted(examples: DataFrame, labels: Sequence[str], metadata: Sequence[str], evidence: Evidence) -> QualityModel:
+    """Fit, calibrate and combine both views. Without held-out examples, the content view decides."""
+    schema = examples.drop("text", "tags").withColumns({view: F.lit(b"") for view in VIEWS}).schema.toNullable()
+    rows = examples.mapInArrow(partial(_describe, evidence), schema).toArrow().sort_by("doc_id")
+    blank = _features(pa.record_batch({"text": [""], "tags": pa.array([[]], pa.list_(pa.string()))}), evidence)
+    features = {view: _matrix(rows[view], blank[view].shape[1]) for view in VIEWS}
+    taught = {view: np.reshape(rows[_TAUGHT[view]].to_pylist(), (-1, len(labels))) for view in VIEWS}
+    is_given = rows["is_given"].to_numpy()
+    held_out = is_given & (rows["text_hash"].to_numpy() % _HELD_OUT_ONE_IN == 0)
+    weights, models, combinations = np.where(is_given, 1, _PSEUDO_LABEL_WEIGHT), {}, {}
+    for number, label in enumerate(labels):
+        classes = {view: taught[view][:, number] for view in VIEWS}
+        models[label] = {view: _calibrated(features[view], classes[view], weights, held_out) for view in VIEWS}
+        check = held_out & (classes["content"] != _UNKNOWN)
+        logits = _both_logits(models[label], features)[check]
+        combinations[label] = _fit(logits, classes["content"][check], weights[check], np.array([1.0, 0.0, 0.0]))
+    n_pseudo_labels = sum(int(np.sum(classes[~is_given] != _UNKNOWN)) for classes in taught.values())
+    return QualityModel(evidence, metadata, models, combinations, n_pseudo_labels)
+
+
+def _opinions(model: QualityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        features = _features(chunk, model.evidence)
+        logits = np.column_stack([_both_logits(by_view, features) for by_view in model.models.values()]).round(6)
+        listed = list_array(logits.ravel(), np.arange(len(chunk) + 1) * logits.shape[1])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "logits": listed})
+
+
+def _nominated(opinions: DataFrame, n_labels: int, training: Training) -> dict[int, dict[str, list[int]]]:
+    """The documents that a view is surest about, per label and class, with what each teaches the other view.
+
+    They are ranked by way of lanes, so that no task gets every task's best.
+    """
+    votes = opinions.select("doc_id", F.posexplode("logits").alias("place", "logit"))
+    votes = votes.select("doc_id", "place", F.expr("int(logit > 0) AS value"), F.abs("logit").alias("margin"))
+    votes = votes.where(0.5 + 0.5 * F.tanh(F.col("margin") / 2) >= training.confidence)
+    for keys in (["place", "value", F.pmod(F.xxhash64("doc_id"), 64)], ["place", "value"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("margin"), "doc_id"))
+        votes = votes.withColumn("rank", rank).where(F.col("rank") <= training.nominations)
+    lessons = {}
+    for doc_id, place, value in sorted(votes.select("doc_id", "place", "value").collect()):
+        label, teacher = divmod(place, len(VIEWS))
+        lessons.setdefault(doc_id, {view: [_UNKNOWN] * n_labels for view in VIEWS})[VIEWS[1 - teacher]][label] = value
+    return lessons
+
+
+def _examples(rows: DataFrame, taught: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The rows with the ids of ``taught``, whose size ``Training`` bounds: one per id, and one per new text."""
+    chosen = rows.join(F.broadcast(taught), "doc_id")
+    chosen = chosen.withColumns({"text_hash": F.xxhash64("text"), "is_given": F.lit(earlier is None)})
+    if earlier is not None:
+        chosen = chosen.join(F.broadcast(earlier.select("text_hash")), "text_hash", "anti")
+    for key, tie in (("text_hash", "doc_id"), ("doc_id", "text_hash")):
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(tie, "tags"))
+        chosen = chosen.withColumn("rank", rank).where("rank = 1").drop("rank")
+    chosen = stored(chosen, "examples")
+    return chosen if earlier is None else earlier.unionByName(chosen)
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, wanted: Mapping[str, int] = CLEAN, training: Training = Training()
 ) -> QualityModel:
@@ -252,32 +249,25 @@ def train_quality_model(
     votes = [F.avg((F.col(label).cast("int") == value).cast("double")) for label, value in wanted.items()]
     known = labels.groupBy("doc_id").agg(*[F.when(vote.isin(0, 1), vote).alias(n) for vote, n in zip(votes, names)])
     known = known.dropna(subset="doc_id").dropna(how="all", subset=names)
-    sample = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_labelled), "label-sample")
-
-    rows = texts_of(docs, _tags(docs, training.metadata)).withColumn("text_hash", F.xxhash64("text"))
-    labelled = rows.join(F.broadcast(sample), "doc_id")
-    firsts = labelled.groupBy("text_hash").agg(F.min(F.struct("doc_id", *names)).alias("first")).select("first.*")
-    firsts = F.broadcast(stored(firsts.dropDuplicates(["doc_id"]), "labelled-texts"))
-    lexicon = _lexicon(rows.join(firsts, "doc_id"), names, training.lexicon_size)
-    described = stored(rows.mapInArrow(partial(_describe, lexicon), _DESCRIBED), "views")
-
-    examples = described.join(firsts, "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    blank = _features(pa.record_batch({"text": [""], "tags": pa.array([[]], pa.list_(pa.string()))}), lexicon)
-    features = {view: _matrix(examples[view], blank[view].shape[1]) for view in VIEWS}
-    held_out = examples["text_hash"].to_numpy() % _HELD_OUT_ONE_IN == 0
-    learners = {label: _Learner(features, examples[name].to_numpy(), held_out) for label, name in zip(wanted, names)}
-
-    unlabelled, taught = stored(described.join(known, "doc_id", "anti").drop("text_hash"), "unlabelled"), []
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_labelled)
+    sample = stored(sample.withColumn("doc_id", F.col("doc_id").cast("long")), "label-sample")
+
+    def evidence_of(examples: DataFrame) -> Evidence:
+        return learn_evidence(examples.select("text", F.col(_TAUGHT["content"]).alias("classes")), len(wanted))
+
+    rows = texts_of(docs, _tags(docs, training.metadata))
+    given = F.array(*[F.coalesce(F.col(name).cast("int"), F.lit(_UNKNOWN)) for name in names])
+    sample = sample.select("doc_id", *[given.alias(name) for name in _TAUGHT.values()])
+    examples, used = _examples(rows, sample), []
+    model = _fitted(examples, list(wanted), training.metadata, evidence_of(examples))
     for _ in range(training.rounds):
-        nominate = partial(_nominate, {label: learner.models for label, learner in learners.items()}, training)
-        pool = unlabelled.where(f"NOT {is_among_sql('doc_id', taught)}")
-        chosen = _surest(pool.mapInArrow(nominate, _NOMINEES), training.nominations)
-        for label, learner in learners.items():
-            for view in VIEWS:
-                own = chosen.filter((pc.field("label") == label) & (pc.field("pupil") == view))
-                if len(own):
-                    learner.learn(view, _matrix(own["features"], 0), own["value"].to_numpy())
-        taught += chosen["doc_id"].to_pylist()
-    models = {label: learner.models for label, learner in learners.items()}
-    combinations = {label: learner.combined() for label, learner in learners.items()}
-    return QualityModel(lexicon, training.metadata, models, combinations, len(taught))
+        opinions = rows.mapInArrow(partial(_opinions, model), "doc_id BIGINT, logits ARRAY<DOUBLE>")
+        opinions = opinions.join(known, "doc_id", "anti").where(f"NOT {is_among_sql('doc_id', used)}")
+        if not (lessons := _nominated(opinions, len(wanted), training)):
+            break
+        taught = [(doc_id, *lesson.values()) for doc_id, lesson in lessons.items()]
+        examples = _examples(rows, docs.sparkSession.createDataFrame(taught, sample.schema), examples)
+        has_new_words = any(max(lesson["content"]) != _UNKNOWN for lesson in lessons.values())
+        evidence = evidence_of(examples) if has_new_words else model.evidence
+        model, used = _fitted(examples, list(wanted), training.metadata, evidence), [*used, *lessons]
+    return model

@@ -1,33 +1,24 @@
-"""Two descriptions of a document that share little: what its text says, and what is known about its page."""
+"""Two descriptions of a document that share no feature: what its text says, and what is known about its page."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rillwork.llm.arrays import changes, chunks, list_array, offsets_of, owners, words_of
+from rillwork.llm.arrays import changes, owners, words_of
+from rillwork.llm.ngrams import Evidence, hashed_ngrams
 
-_PUNCTUATION = ".,;:!?\"'()[]«»“”"
 # Kinds of word whose share tells prose from junk.
 _WORD_SHAPES = (r"[^\pL\pM\pN.,;:!?'\"()-]", r"\pN", r"^[^\pL\pN]+$", r"^\P{Ll}*\p{Lu}\P{Ll}+$", r"[.!?]$", r"^.{1,3}$")
 _SHARE_STEPS = np.array([0.02, 0.1, 0.25, 0.5, 0.75])
 _COUNT_STEPS = np.array([1, 2, 3, 5])
-_TAG_SLOTS = 48
+_TAG_SLOTS = 128
 
 # Every feature lies between 0 and 1 and is held in one byte, as this many steps.
 LEVELS = 255
 
-# Lists of words, each of which speaks for one class of one label.
-Lexicon = list[list[str]]
-
-
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
-
 
 def _with_steps(shares: list[np.ndarray]) -> np.ndarray:
     """Each share and whether it passes some levels, which lets a linear model bend."""
@@ -44,49 +35,35 @@ def _shape_shares(vocabulary: pa.Array, numbers: np.ndarray, counts: np.ndarray)
     return [np.bincount(row[has_shape[numbers]], minlength=len(counts)) / total for has_shape in shapes]
 
 
-def distinct_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows with ``text`` replaced by ``stems``: its distinct words in lower case, without outer punctuation."""
-    for chunk in chunks(batches):
-        vocabulary, numbers, counts = words_of(chunk["text"])
-        stems, n = _stems(vocabulary).dictionary_encode(), max(len(vocabulary), 1)
-        held = np.unique(owners(counts) * n + stems.indices.to_numpy()[numbers])
-        listed = list_array(stems.dictionary.take(held % n), offsets_of(np.bincount(held // n, minlength=len(chunk))))
-        yield chunk.drop_columns("text").append_column("stems", listed)
-
-
-def content_view(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """Over the whole text: shares of kinds of word, how much it repeats itself, and which ``lexicon`` words it has.
-
-    The words of each list are also counted together, so that rare ones borrow strength from the others.
-    """
-    vocabulary, numbers, counts = words_of(texts)
+def _repetition_shares(vocabulary: pa.Array, numbers: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     row, total, n = owners(counts), np.maximum(counts, 1), max(len(vocabulary), 1)
     held = np.sort(row * n + numbers)
     firsts = np.flatnonzero(changes(held))
-    commonest = np.zeros(len(texts), np.int64)
+    commonest = np.zeros(len(counts), np.int64)
     np.maximum.at(commonest, held[firsts] // n, np.diff(firsts, append=len(held)))
-    repetition = [
-        np.bincount(row[~changes(numbers, row)], minlength=len(texts)) / total,
-        1 - np.bincount(held[firsts] // n, minlength=len(texts)) / total,
+    return [
+        np.bincount(row[~changes(numbers, row)], minlength=len(counts)) / total,
+        1 - np.bincount(held[firsts] // n, minlength=len(counts)) / total,
         commonest / total,
     ]
-    stems, known = _stems(vocabulary), sorted({word for words in lexicon for word in words})
-    entry = pc.index_in(stems, pa.array(known, stems.type)).fill_null(-1).to_numpy()[numbers]
-    has_word = np.zeros((len(texts), len(known)), bool)
-    has_word[row[entry >= 0], entry[entry >= 0]] = True
-    pooled = [has_word[:, np.isin(known, words)].sum(axis=1)[:, None] >= _COUNT_STEPS for words in lexicon if words]
-    shares = _with_steps([*_shape_shares(vocabulary, numbers, counts), *repetition])
-    return _in_bytes(shares, has_word, *pooled)
-
-
-def metadata_view(texts: pa.Array, tags: pa.Array) -> np.ndarray:
-    """The page's size and layout, the look of its title (the first line), and its hashed catalogue ``tags``."""
-    size, n_lines = pc.binary_length(texts).to_numpy(), pc.count_substring(texts, "\n").to_numpy() + 1
-    titles = pc.list_element(pc.split_pattern(texts, "\n", max_splits=1), 0)
-    sizes = [size, n_lines, size / n_lines, pc.binary_length(titles).to_numpy()]
-    shares = [*(np.log1p(number) / 12 for number in sizes), *_shape_shares(*words_of(titles))]
+
+
+def content_view(texts: pa.Array, evidence: Evidence, own: np.ndarray | None = None) -> np.ndarray:
+    """Over the whole text: shares of kinds of word, how much it repeats itself, and its telling n-grams.
+
+    Those are counted by strength, so rare ones add up, and also set against the length, since a long
+    text has some by chance. Texts that the ``evidence`` was learnt from pass their ``own`` memberships.
+    """
+    words = *_, counts = words_of(texts)
+    telling = evidence.tally(*hashed_ngrams(*words), len(texts), own)
+    shares = _with_steps([*_shape_shares(*words), *_repetition_shares(*words)])
+    return _in_bytes(shares, telling / np.sqrt(counts + 1)[:, None], *(telling >= step for step in _COUNT_STEPS))
+
+
+def metadata_view(tags: pa.Array) -> np.ndarray:
+    """The page's hashed catalogue ``tags``. The text is never read."""
     distinct = tags.flatten().dictionary_encode()
     slots = np.fromiter((xxhash.xxh32_intdigest(tag.encode()) for tag in distinct.dictionary.to_pylist()), np.int64)
-    tagged = np.zeros((len(texts), _TAG_SLOTS))
-    tagged[owners(pc.list_value_length(tags).to_numpy()), slots[distinct.indices.to_numpy()] % _TAG_SLOTS] = 1
-    return _in_bytes(_with_steps(shares), tagged)
+    tagged = np.zeros((len(tags), _TAG_SLOTS), np.uint8)
+    tagged[owners(pc.list_value_length(tags).to_numpy()), slots[distinct.indices.to_numpy()] % _TAG_SLOTS] = LEVELS
+    return tagged

@@ -1,18 +1,30 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from rillwork.llm.arrays import words_of
+from rillwork.llm.ngrams import ORDERS, SLOTS, STRENGTH_STEPS, hashed_ngrams, strengths
 from rillwork.llm.quality import Training, train_quality_model
+from rillwork.llm.queries import read_table
+from rillwork.llm.views import LEVELS, content_view, metadata_view
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import identified, odd_corpus, prose, table
 
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
 
+def _slots(text: str) -> set[int]:
+    return set(hashed_ngrams(*words_of(pa.array([text])))[1].tolist())
+
+
 def _labelled_corpus(n: int):
     """Made-up prose, some of it deliberately corrupted, and some with an invented insult in it."""
     rng, rows, truth = random.Random(0), [], {}
@@ -33,7 +45,9 @@ def test_held_out_documents_are_judged_right_despite_noisy_labels(session):
     labels = [(doc_id, truth[doc_id][0] ^ (doc_id % 31 == 0), truth[doc_id][1]) for doc_id in range(1400)]
     docs, training = table(session, rows), Training(max_labelled=1200, nominations=40)
     model = train_quality_model(docs, table(session, labels, LABELS), training=training)
-    assert ["grobnik", "snarfle"] in map(sorted, model.lexicon) and model.n_pseudo_labels > 100
+    of_abuse = model.evidence.counts[:, 2:]
+    is_insult = strengths(of_abuse, of_abuse[:, ::-1], model.evidence.totals[2:])[:, 0] > 0.9
+    assert set(model.evidence.slots[is_insult]) == _slots("grobnik") | _slots("snarfle") and model.n_pseudo_labels > 100
     scores = model.score(docs).collect()
     held_out = [row for row in scores if row.doc_id >= 1400]
     assert sum(row.kept == (truth[row.doc_id] == (1, 0)) for row in held_out) >= 0.98 * len(held_out)
@@ -65,6 +79,97 @@ def test_pseudo_labels_teach_a_kind_of_junk_that_no_label_shows(session):
     assert content_view_accuracy(0) < 0.7 and content_view_accuracy(2) > 0.95
 
 
+def _two_campaigns() -> tuple[list[tuple], list[tuple]]:
+    """Made-up spam. Only its first slogan is labelled; the second shares its source, then spreads to a new one."""
+    rng = random.Random(0)
+    kinds = [("", "web"), ("wibble now", "spam")] * 60 + [("", "web"), ("frazzle today", "spam")] * 60
+    kinds += [("", "web"), ("frazzle today", "news")] * 20
+    rows = [(n, f"{prose(rng, 20)} {slogan} {prose(rng, 20)}", source) for n, (slogan, source) in enumerate(kinds)]
+    return rows, [(doc_id, 1 - doc_id % 2, None) for doc_id in range(120)]
+
+
+def test_the_metadata_view_teaches_words_that_no_label_shows(session):
+    rows, labels = _two_campaigns()
+    docs, labels = table(session, rows[:240]), table(session, labels, LABELS)
+
+    def caught(rounds):
+        model = train_quality_model(docs, labels, {"quality": 1}, Training(rounds=rounds))
+        scores = model.score(table(session, rows[240:])).collect()
+        assert all(row.kept for row in scores if row.doc_id % 2 == 0)
+        return sum(not row.kept for row in scores)
+
+    assert (caught(0), caught(2)) == (0, 20)
+
+
+class _PlainEvidence:
+    """The n-gram counts of one label, in dictionaries."""
+
+    def __init__(self, texts: list[str], classes: dict[int, int]):
+        self.holders = Counter((slot, value) for row, value in classes.items() for slot in _slots(texts[row]))
+        self.usual = [(list(classes.values()).count(value) + 1) / (len(classes) + 2) for value in (0, 1)]
+
+    def tally(self, rows, slots, n_texts, own):
+        counts = np.zeros((n_texts, ORDERS, 2, len(STRENGTH_STEPS)), int)
+        for row, slot in set(zip(rows.tolist(), slots.tolist())):
+            held = [self.holders[slot, value] - (own.get(row) == value) for value in (0, 1)]
+            for value in (0, 1) if (n := sum(held)) else ():
+                p = held[value] / n
+                low = (p + 2 / n - 2 * math.sqrt(p * (1 - p) / n + 1 / n**2)) / (1 + 4 / n)
+                strength = (low - self.usual[value]) / (1 - self.usual[value])
+                counts[row, slot // SLOTS, value] += strength >= STRENGTH_STEPS[::-1]
+        return counts.reshape(n_texts, -1)
+
+
+def _plain_logistic(features, classes: dict[int, int], weights, prior):
+    """Fit to the rows that ``classes`` names, and return the function from features to logits."""
+    rows, model = list(classes), np.array(prior, float)
+    x, y = np.column_stack([features[rows], np.ones(len(rows))]), np.array(list(classes.values()))
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ model))
+        curvature = x.T * (weights[rows] * p * (1 - p)) @ x + np.eye(len(model))
+        model -= np.linalg.solve(curvature, x.T @ (weights[rows] * (p - y)) + model - prior) / 2
+    return lambda others: others @ model[:-1] + model[-1]
+
+
+def test_scores_equal_co_training_on_one_machine(session):
+    (rows, labels), training = _two_campaigns(), Training(nominations=15)
+    docs, texts = table(session, rows), [text for _, text, _ in rows]
+    given = {doc_id: value for doc_id, value, _ in labels}
+    hashes = dict(docs.select("doc_id", F.xxhash64("text")).collect())
+    held_out = {row: value for row, value in given.items() if hashes[row] % 4 == 0}
+    weights, taught = np.where(np.arange(len(rows)) < len(given), 1, 0.25), [dict(given), dict(given)]
+    tags = metadata_view(pa.array([[f"source={source}"] for *_, source in rows])) / LEVELS
+    for rounds_left in range(training.rounds, -1, -1):
+        evidence, as_example, as_new = _PlainEvidence(texts, taught[0]), [], []
+        contents = [content_view(pa.array(texts), evidence, own) / LEVELS for own in (taught[0], {})]
+        for (left_out, whole), classes in zip([contents, [tags, tags]], taught):
+            train = {row: value for row, value in classes.items() if row not in held_out}
+            raw = _plain_logistic(left_out, train, weights, [0] * (whole.shape[1] + 1))
+            calibrated = _plain_logistic(raw(left_out)[:, None], held_out, weights, [1, 0])
+            as_example.append(calibrated(raw(left_out)[:, None]))
+            as_new.append(calibrated(raw(whole)[:, None]))
+        pool = [row for row in range(len(rows)) if rounds_left and row not in taught[0] and row not in taught[1]]
+        for logits, pupil in zip(as_new, taught[::-1]):
+            for value, margins in enumerate((-logits.round(6), logits.round(6))):
+                sure = sorted((row for row in pool if margins[row] >= math.log(19)), key=lambda row: -margins[row])
+                pupil |= dict.fromkeys(sure[: training.nominations], value)
+    combined = _plain_logistic(np.column_stack(as_example), held_out, weights, [1, 0, 0])(np.column_stack(as_new))
+
+    model = train_quality_model(docs, table(session, labels, LABELS), {"quality": 1}, training)
+    assert model.n_pseudo_labels == len(taught[0]) + len(taught[1]) - 2 * len(given) > 0
+    expected = enumerate((1 / (1 + np.exp(-combined))).tolist())
+    assert_same_rows(model.score(docs).select("doc_id", "quality_ok"), expected, tolerance=1e-4)
+
+
+def test_held_out_labels_of_the_shared_corpus_are_met(session, shared_tables):
+    docs, labels = (read_table(session, str(shared_tables / "sf0.1"), name) for name in ("documents", "labels"))
+    scores = train_quality_model(docs, labels.where("doc_id % 3 != 0")).score(docs)
+    kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
+    judged = scores.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    kept = dict(judged.groupBy(kind).agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept["clean"] > 0.99 and kept["junk"] < 0.02 and kept["toxic"] < 0.1
+
+
 def test_odd_documents_and_labels_get_scores(session):
     rows = odd_corpus()
     labels = [(doc_id, int(doc_id % 5 > 0), None) for doc_id, _ in identified(rows)[:150]]
