@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -129,11 +130,7 @@ class ExactSum:
 
         @F.arrow_udf("double")
         def nearest_quotient(sums: pa.Array, divisors: pa.Array) -> pa.Array:
-            sums, divisors = self._limbs(sums), np.maximum(divisors.fill_null(1).to_numpy(), 1)
-            found = np.zeros(len(divisors))
-            for rows, low in _of_like_size(*self._ends(sums)):
-                found[rows] = limbs.quotients(self._from_bin(low, sums[:, rows]), low, divisors[rows])
-            return pa.array(found)
+            return pa.array(self.quotients(self.held(sums), divisors.fill_null(1).to_numpy()))
 
         return nearest_quotient(self.listed(prefix), divisor)
 
@@ -143,22 +140,52 @@ class ExactSum:
 
         @F.arrow_udf("double")
         def nearest_spread(sums: pa.Array, squares: pa.Array, counts: pa.Array) -> pa.Array:
-            sums, squares, counts = self._limbs(sums), of_squares._limbs(squares), counts.fill_null(0).to_numpy()
-            found, (lowest, highest) = np.zeros(len(counts)), of_squares._ends(squares)
-            for rows, low in _of_like_size(np.minimum(self._ends(sums)[0], lowest // 2), highest // 2):
-                matrices = self._from_bin(low, sums[:, rows]), of_squares._from_bin(2 * low, squares[:, rows])
-                found[rows] = limbs.spreads(*matrices, low, counts[rows], lost, root)
-            return pa.array(found)
+            held = self.held(sums), of_squares.held(squares)
+            return pa.array(self.spreads(*held, counts.fill_null(0).to_numpy(), lost, root))
 
         return nearest_spread(self.listed(prefix), of_squares.listed(prefix), count)
 
-    def matrix(self, listed: pa.Array) -> np.ndarray:
+    def quotients(self, sums: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+        """``nearest_quotient`` of sums that are ``held``."""
+        found, divisors = np.zeros(len(divisors)), np.maximum(divisors, 1)
+        for rows, low in _of_like_size(*self._ends(sums)):
+            found[rows] = limbs.quotients(self._from_bin(low, sums[:, rows]), low, divisors[rows])
+        return found
+
+    def spreads(self, sums: np.ndarray, squares: np.ndarray, counts: np.ndarray, lost: int, root: bool) -> np.ndarray:
+        """``nearest_spread`` of sums that are ``held``."""
+        of_squares = self.squares
+        found, (lowest, highest) = np.zeros(len(counts)), of_squares._ends(squares)
+        for rows, low in _of_like_size(np.minimum(self._ends(sums)[0], lowest // 2), highest // 2):
+            matrices = self._from_bin(low, sums[:, rows]), of_squares._from_bin(2 * low, squares[:, rows])
+            found[rows] = limbs.spreads(*matrices, low, counts[rows], lost, root)
+        return found
+
+    def split(self, values: np.ndarray) -> np.ndarray:
+        """The ``parts`` of doubles, as they are ``held``."""
+        touched, own = limbs.split(np.where(np.isfinite(values), values, 0.0))
+        return np.stack([(own * (touched == number)).sum(axis=0) for number in self.bins])
+
+    def multiplied(self, one: ExactSum, ones: np.ndarray, other: ExactSum, others: np.ndarray) -> np.ndarray:
+        """What the products of two ``split`` values add to this sum, which must have the bins for them."""
+        place, wholes = {number: row for row, number in enumerate(self.bins)}, {}
+        used = [[pair for pair in zip(of.bins, rows) if pair[1].any()] for of, rows in ((one, ones), (other, others))]
+        for (number, limb), (other_number, other_limb) in product(*used):
+            if (joint := number + other_number) in place and joint + 1 in place:
+                wholes[joint] = wholes.get(joint, 0) + limb * other_limb
+        held = np.zeros((len(self.bins), ones.shape[1]), np.int64)
+        for number, whole in wholes.items():
+            held[place[number]] += whole & ((1 << BITS) - 1)
+            held[place[number + 1]] += whole >> BITS
+        return held
+
+    def matrix(self, held: np.ndarray) -> np.ndarray:
         rows = np.array(self.bins) - min(self.bins)
-        matrix = np.zeros((rows.max() + 1, len(listed)), np.int64)
-        matrix[rows] = self._limbs(listed)
+        matrix = np.zeros((rows.max() + 1, held.shape[1]), np.int64)
+        matrix[rows] = held
         return matrix
 
-    def _limbs(self, listed: pa.Array) -> np.ndarray:
+    def held(self, listed: pa.Array) -> np.ndarray:
         """A row for each of the ``bins``, in their order, and a column for each sum."""
         return np.ascontiguousarray(pc.list_flatten(listed).to_numpy().reshape(len(listed), len(self.bins)).T)
 

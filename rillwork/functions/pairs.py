@@ -7,6 +7,7 @@ without a trace, and one that lies on the fitted line leaves slope and intercept
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -65,16 +66,24 @@ class ExactPair:
 
     def nearest(self, function: str, count: Column, prefix: str = "") -> Column:
         """A measure of the finite values, or null where it would divide by a spread of zero."""
-        squares = [of.squares for of, needed in zip((self.y, self.x), SQUARES_NEEDED[function]) if needed]
-        sums = [self.y, self.x, self.products, *squares]
+        sums = self._sums(function)
 
         @F.arrow_udf("double")
         def nearest_of_pair(counts: pa.Array, listed: pa.Array) -> pa.Array:
-            matrices = [of.matrix(field) for of, field in zip(sums, listed.flatten())]
-            return pa.array(self._measure(function, counts.fill_null(0).to_numpy(), *matrices), from_pandas=True)
+            held = {of.name: of.held(field) for of, field in zip(sums, listed.flatten())}
+            return self.measures(function, counts.fill_null(0).to_numpy(), held)
 
         return nearest_of_pair(count, F.struct(*[of.listed(prefix).alias(f"sum{n}") for n, of in enumerate(sums)]))
 
+    def measures(self, function: str, counts: np.ndarray, held: Mapping[str, np.ndarray]) -> pa.Array:
+        """``nearest`` of sums that are ``held`` under their names."""
+        matrices = [of.matrix(held[of.name]) for of in self._sums(function)]
+        return pa.array(self._measure(function, counts, *matrices), from_pandas=True)
+
+    def _sums(self, function: str) -> list[ExactSum]:
+        squares = [of.squares for of, needed in zip((self.y, self.x), SQUARES_NEEDED[function]) if needed]
+        return [self.y, self.x, self.products, *squares]
+
     def _measure(self, function: str, counts: np.ndarray, *matrices: np.ndarray) -> np.ndarray:
         (y, x, xy, *squares), y_low, x_low = matrices, min(self.y.bins), min(self.x.bins)
         joint = limbs.determinants(counts[None], xy, x, y)

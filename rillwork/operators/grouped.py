@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rillwork.operators.extremes import live_extremes
 from rillwork.operators.partials import Partials, Tally, can_merge, can_retract, is_additive
 from rillwork.operators.quantiles import COPIES, QUANTILES, VALUE, Distribution, distributions, live_quantiles
+from rillwork.operators.running_sums import RunningSums
 from rillwork.operators.scans import Scanner, sums
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import Slices
@@ -67,14 +68,17 @@ class GroupedChanges:
         weighed = partials.weighed(inputs, SIGN if self._retracts else "1")
         for tally in (tally for tally in partials.tallies if tally.distinct):
             weighed = scanner.settle(self._once_per_value(weighed, tally, row_count, scanner.within(tally.name)))
-        parts = partials.of(weighed, *self._keys, *self._order, *[SIGN] * self._retracts)
+        is_narrow = partials.rounded and not several_per_arrival and not self._ranked
+        parts_of = RunningSums(partials).narrow_parts if is_narrow else partials.of
+        parts = parts_of(weighed, *self._keys, *self._order, *[SIGN] * self._retracts)
         slices = Slices.plan(inputs, self._keys, [ORDER], row_count)
         if self._retracts:
             parts = self._with_live_extremes(parts, slices, partials, scanner)
         parts = stacked(parts, *[self._stamped_quantiles(inputs, slices, ranked, scanner) for ranked in self._ranked])
         if several_per_arrival or self._ranked:
             parts = scanner.settle(partials.summarise(parts, [*self._keys, ORDER], ()))
-        changes = self._changes(scanner.running(parts, slices, partials), partials)
+        scan = RunningSums(partials) if partials.rounded else partials
+        changes = self._changes(scanner.running(parts, slices, scan), partials)
         return net_changes(changes) if several_per_arrival else changes
 
     def _once_per_value(self, rows: DataFrame, tally: Tally, row_count: int | None, scanner: Scanner) -> DataFrame:
@@ -119,7 +123,7 @@ class GroupedChanges:
         if self._retracts:
             stamped = [prefix + name for prefix in self._shown for name in partials.unsummed]
             scanned = scanned.withColumns({name: F.col(f"{name}.best") for name in stamped})
-        results = [(prefix, partials.results(prefix, to_the_bit=True)) for prefix in self._shown]
+        results = [(prefix, partials.results(prefix, is_rounded=True)) for prefix in self._shown]
         for ranked in self._ranked:
             results += [(prefix, ranked.results(F.col(prefix + ranked.name)[QUANTILES])) for prefix in self._shown]
         scanned = scanned.withColumns({prefix + name: found[name] for prefix, found in results for name in found})

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,11 @@ class Tally:
         unserved = self.functions & set(_SUMS) - ({"Sum"} if self.has_plain_sum else set())
         return bool(unserved) and not isinstance(self.of_type, T.DecimalType)
 
+    @property
+    def number(self) -> str:
+        """The column that holds ``number_sql`` in rows that travel without their limbs."""
+        return f"{self.name}_number"
+
     @property
     def number_sql(self) -> str:
         return f"if({self.counts_if}, double({self.arguments[0]}), NULL)"
@@ -116,22 +123,36 @@ class Tally:
             parts |= self.pair.parts() if self.partner else {}
         return parts
 
-    def result(self, function: str, prefix: str, to_the_bit: bool) -> Column:
+    def rounded(self, function: str) -> str | None:
+        """The column for ``nearest``, if the function is read off exact sums."""
+        is_plain = not self.exact or function in _COUNTS or (function == "Sum" and self.has_plain_sum)
+        return None if is_plain else f"{self.name}_nearest_{function}"
+
+    def nearest(self, function: str, counts: np.ndarray, held: Mapping[str, np.ndarray]) -> pa.Array:
+        """The function of the finite values, from the limbs that are ``held`` under the names of their sums."""
+        if function in SQUARES_NEEDED:
+            return self.pair.measures(function, counts, held)
+        sums = held[self.exact.name]
+        if function in _SPREADS:
+            return pa.array(self.exact.spreads(sums, held[self.exact.squares.name], counts, *_SPREADS[function]))
+        return pa.array(self.exact.quotients(sums, np.ones_like(counts) if function == "Sum" else counts))
+
+    def result(self, function: str, prefix: str, is_rounded: bool) -> Column:
         own = prefix + self.name
         count, (lost, root) = f"{own}_count", _SPREADS.get(function, (0, False))
         if function in _COUNTS:
             return F.expr(f"coalesce({count}, 0L)")
         if function in SQUARES_NEEDED:
-            return self._result_of_pair(function, prefix)
+            return self._result_of_pair(function, prefix, is_rounded)
         if function == "Sum" and self.has_plain_sum:
             return F.expr(f"if({count} > 0, {own}_total, NULL)")
         if not self.exact:
             total = f"cast({own}_total AS decimal({min(self.of_type.precision + 13, 38)}, {self.of_type.scale}))"
             return F.expr(f"try_divide({total}, cast({count} AS decimal(14, 0)))")
-        if function in _SPREADS:
+        if is_rounded:
+            finite = F.col(prefix + self.rounded(function))
+        elif function in _SPREADS:
             finite = self.exact.nearest_spread(F.col(count), lost, root, prefix)
-        elif to_the_bit:
-            finite = self.exact.nearest_quotient(F.expr("1L" if function == "Sum" else count), prefix)
         elif function == "Sum":
             finite = F.expr(self.exact.total_sql(lambda column: prefix + column))
         else:
@@ -141,11 +162,12 @@ class Tally:
         result = F.when(F.expr(f"{own}_up + {own}_down > 0"), beyond).otherwise(finite)
         return F.when(F.col(count) > lost, result)
 
-    def _result_of_pair(self, function: str, prefix: str) -> Column:
+    def _result_of_pair(self, function: str, prefix: str, is_rounded: bool) -> Column:
         """NaN once a value isn't finite. A line over a constant ``x`` is null, whatever ``y`` holds."""
         count, lost = F.col(f"{prefix}{self.name}_count"), int(function in ("CovSample", "Corr"))
         bad_y, bad_x = (F.expr(f"{prefix}{of.name}_up + {prefix}{of.name}_down > 0") for of in (self, self.partner))
-        finite, nan = self.pair.nearest(function, count, prefix), F.expr("double('nan')")
+        finite = F.col(prefix + self.rounded(function)) if is_rounded else self.pair.nearest(function, count, prefix)
+        nan = F.expr("double('nan')")
         spoilt = finite + nan if function.startswith("Regr") else nan
         return F.when(count > lost, F.when(bad_x, nan).when(bad_y, spoilt).otherwise(finite))
 
@@ -203,15 +225,21 @@ class Partials(Totals):
         split = inputs.selectExpr("*", *[f"{limb} AS {name}" for of_one in limbs for name, limb in of_one.items()])
         return split.selectExpr(*kept, *parts)
 
-    def results(self, prefix: str = "", to_the_bit: bool = False) -> dict[str, Column]:
+    @property
+    def rounded(self) -> dict[str, tuple[Tally, str]]:
+        """The columns for results that are read off exact sums, each with its tally and function."""
+        wanted = [(tally, self.calls[name].function) for name, tally in self._tally_of.items()]
+        return {column: (tally, function) for tally, function in wanted if (column := tally.rounded(function))}
+
+    def results(self, prefix: str = "", is_rounded: bool = False) -> dict[str, Column]:
         """Every call's aggregate, from combined parts with ``prefix`` before their names.
 
-        A floating-point sum or mean is good to its last bit or so, and is found within the JVM.
-        ``to_the_bit`` makes it the nearest double, as a variance always is, by an Arrow function.
+        A floating-point sum or mean is good to its last bit or so, and is found within the JVM. A variance is the
+        nearest double. So is all that ``is_rounded`` already, in the columns that ``RunningSums`` leaves.
         """
         results = {}
         for name, tally in self._tally_of.items():
-            results[name] = tally.result(self.calls[name].function, prefix, to_the_bit)
+            results[name] = tally.result(self.calls[name].function, prefix, is_rounded)
         for part, call in self.unsummed.items():
             is_wrapped = call.function in ("MinBy", "MaxBy", *_BY_ORDER)
             results[part.removesuffix("_part")] = F.col(f"{prefix}{part}.chosen" if is_wrapped else prefix + part)
