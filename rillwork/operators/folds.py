@@ -35,9 +35,9 @@ from rillwork.plans.lineage import in_background, saved
 from rillwork.plans.slices import SLICE, Slices
 
 # Slices that are folded in turn gain nothing from being many. They hold an eighth of the rows,
-# until that is more than a task should have to repeat after a failure.
+# until that is more than a task should take: each later step over a slice reads all of it, with its results.
 _SLICES_IN_TURN = 8
-_ROWS_PER_TURN = 20_000_000
+_ROWS_PER_TURN = 500_000
 
 
 @dataclass(frozen=True)

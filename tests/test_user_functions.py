@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rillwork.jobs.readings import keep_aggregate, reduce_temperatures, track_aggregate
 from rillwork.jobs.sensor_streams import hash_ids
 from rillwork.operators import aggregates
-from rillwork.operators.folds import Aggregate, TableAggregate, aggregate_by_key, row_by_row, running_reduce
+from rillwork.operators.folds import Aggregate, TableAggregate, aggregate_by_key, plan_for, row_by_row, running_reduce
 from rillwork.operators.runs import Ragged, Steps
 from rillwork.plans import handover
 from rillwork.plans.slices import Slices
@@ -210,3 +210,9 @@ def test_ragged_steps_may_be_empty_and_need_no_call_per_row(spark, tmp_path):
         for name, aggregate in (("a", one_by_one), ("b", replace(one_by_one, running=all_steps, result=refuse)))
     )
     assert_same_rows(found, expected)
+
+
+def test_slices_that_are_folded_in_turn_stop_growing_with_the_table(spark):
+    rows = spark.range(16_000_000).selectExpr("id AS seq", "'hot' AS id")
+    slices = plan_for(aggregates.longest_rise_length(), rows, ["id"], ["seq"])
+    assert np.diff([0, *[seq for _, seq in slices.cuts], 16_000_000]).max() < 1_000_000
