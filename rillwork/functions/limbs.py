@@ -7,6 +7,8 @@ trillions of times before any carry has to be made.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 BITS = 20
@@ -16,6 +18,8 @@ BINS_PER_DOUBLE = 4
 
 _MASK = (1 << BITS) - 1
 _ROOM_FOR_CARRIES = 3
+# More than the relative error of a product and quotient of four estimates.
+_ESTIMATE_ERROR = 12 * np.finfo(np.longdouble).eps
 
 
 def split(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,11 +127,34 @@ def determinants(a: np.ndarray, d: np.ndarray, b: np.ndarray, c: np.ndarray) ->
     return differences
 
 
+def _estimates(matrix: np.ndarray, low: int = 0) -> np.ndarray:
+    """The numbers in the platform's widest floating point, good to its last bit or so."""
+    (digits, signs), found = _magnitudes(matrix), np.zeros(matrix.shape[1], np.longdouble)
+    for place in np.flatnonzero(digits.any(axis=1)).tolist():
+        found += digits[place] * np.ldexp(np.longdouble(1), BITS * (low + place))
+    return found * signs
+
+
+def _rounded(estimates: np.ndarray, exactly: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The nearest doubles. Those that the error of an estimate leaves in doubt, about 2%, are found ``exactly``."""
+    found, above = ((estimates * (1 + side * _ESTIMATE_ERROR)).astype(np.float64) for side in (-1, 1))
+    doubtful = np.flatnonzero((found != above) | ~np.isfinite(found) | (np.abs(found) < np.finfo(np.float64).tiny))
+    if len(doubtful):
+        found[doubtful] = exactly(doubtful)
+    return found
+
+
 def ratios(numerators: np.ndarray, denominators: np.ndarray, low: int) -> np.ndarray:
-    """Quotients by long positive numbers, found to 90 bits and then rounded; NaN where the divisor is zero.
+    """Quotients by long positive numbers, as if found to 90 bits and then rounded; NaN where the divisor is zero.
 
     ``low`` is the lowest bin of the numerators less that of the denominators.
     """
+    with np.errstate(all="ignore"):
+        estimates = _estimates(numerators, low) / _estimates(denominators)
+        return _rounded(estimates, lambda rows: _long_ratios(numerators[:, rows], denominators[:, rows], low))
+
+
+def _long_ratios(numerators: np.ndarray, denominators: np.ndarray, low: int) -> np.ndarray:
     (above, signs), (below, _) = _magnitudes(numerators), _magnitudes(denominators)
     (above, above_row, _), (below, below_row, _) = _leading(above, 7), _leading(below, 7)
     divisors = quotients(below, 0)
@@ -142,4 +169,11 @@ def ratios(numerators: np.ndarray, denominators: np.ndarray, low: int) -> np.nda
 
 def cosines(joint: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """``joint`` over the root of ``one`` times ``other``, whose bins must cancel; NaN where either is zero."""
-    return _magnitudes(joint)[1] * np.sqrt(ratios(_products(joint, joint), _products(one, other), 0))
+
+    def squared(rows: np.ndarray) -> np.ndarray:
+        return _long_ratios(_products(joint[:, rows], joint[:, rows]), _products(one[:, rows], other[:, rows]), 0)
+
+    with np.errstate(all="ignore"):
+        above = _estimates(joint)
+        squares = _rounded(above / _estimates(one) * (above / _estimates(other)), squared)
+        return np.where(above < 0, -1, 1) * np.sqrt(squares)

@@ -7,8 +7,10 @@ import random
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pytest
 
+from rillwork.functions import limbs
 from rillwork.functions.pairs import SQUARES_NEEDED
 from rillwork.jobs.statements import run_sql_frames, run_sql_windows, track_sql_groups
 from rillwork.operators.partials import Partials
@@ -96,3 +98,17 @@ def test_windows_and_frames_equal_the_batch_answer(request, side_by_side, tmp_pa
         assert_same_rows(found, session.sql(TIMED[name]))
 
     side_by_side(request.node, check)
+
+
+def test_only_doubtful_ratios_take_the_long_division(monkeypatch):
+    rng, divided, long_ratios = np.random.default_rng(0), [], limbs._long_ratios
+    joint, one, other = rng.integers(-(2**40), 2**40, (6, 5000)), *rng.integers(1, 2**40, (2, 6, 5000))
+    monkeypatch.setattr(limbs, "_long_ratios", lambda *given: divided.append(given[0].shape[1]) or long_ratios(*given))
+    a, b, c = (
+        [sum(limb << limbs.BITS * place for place, limb in enumerate(number)) for number in matrix.T.tolist()]
+        for matrix in (joint, one, other)
+    )
+    assert limbs.ratios(joint, one, 1).tolist() == [(above << limbs.BITS) / below for above, below in zip(a, b)]
+    cosines = [math.copysign(math.sqrt(x * x / (y * z)), x) for x, y, z in zip(a, b, c)]
+    assert limbs.cosines(joint, one, other).tolist() == cosines
+    assert sum(divided) < 500 or np.finfo(np.longdouble).eps == np.finfo(np.float64).eps
