@@ -76,7 +76,9 @@ class GroupedChanges:
             parts = self._with_live_extremes(parts, slices, partials, scanner)
         parts = stacked(parts, *[self._stamped_quantiles(inputs, slices, ranked, scanner) for ranked in self._ranked])
         if several_per_arrival or self._ranked:
-            parts = scanner.settle(partials.summarise(parts, [*self._keys, ORDER], ()))
+            # An arrival has few parts, so combining them before the shuffle would only sort whole input splits.
+            arrivals = [*self._keys, ORDER]
+            parts = scanner.settle(partials.summarise(parts.repartition(*arrivals), arrivals, ()))
         scan = RunningSums(partials) if partials.rounded else partials
         changes = self._changes(scanner.running(parts, slices, scan), partials)
         return net_changes(changes) if several_per_arrival else changes
