@@ -70,34 +70,65 @@ def _codes_at(codes: np.ndarray, copies: np.ndarray, bounds: np.ndarray, ranks:
 
     All questions descend a wavelet matrix together (Claude, Navarro and Ordóñez, 2015), a bit of the codes at a time.
     """
-    found = np.zeros_like(ranks)
+    (start, end), found = bounds, np.zeros_like(ranks)
+    lows, low_copies = np.zeros((2, len(codes) + 1), np.int64)
     for bit in reversed(range(int(codes.max()).bit_length())):
         is_low = (codes >> bit) & 1 == 0
-        lows, low_copies = (np.append(0, np.cumsum(counted))[bounds] for counted in (is_low, copies * is_low))
-        below = low_copies[1] - low_copies[0]
+        np.cumsum(is_low, out=lows[1:])
+        np.cumsum(copies * is_low, out=low_copies[1:])
+        below = low_copies.take(end) - low_copies.take(start)
         is_high = ranks >= below
         found, ranks = 2 * found + is_high, ranks - below * is_high
-        bounds = np.where(is_high, is_low.sum() + bounds - lows, lows)
-        order = np.argsort(~is_low, kind="stable")
-        codes, copies = codes[order], copies[order]
+        # Where each bound lands among the low rows, followed by where it lands among the high ones.
+        moved, side = np.concatenate([lows, lows[-1] + np.arange(len(lows)) - lows]), is_high * len(lows)
+        start, end = moved.take(start + side), moved.take(end + side)
+        order = np.concatenate([np.flatnonzero(is_low), np.flatnonzero(~is_low)])
+        codes, copies = codes.take(order), copies.take(order)
     return found
 
 
-def _with_quantiles(fractions: Sequence[float], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _quantiles_within(
+    values: np.ndarray, copies: np.ndarray, bounds: np.ndarray, fractions: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of values within each of the ``bounds``, and a row of its quantiles. All share one descent."""
+    counts = np.diff(np.append(0, np.cumsum(copies))[bounds], axis=0)[0]
+    place = (counts[:, None] - 1) * np.array(fractions, np.float64)
+    if not len(values):
+        return counts, place
+    lower, upper = np.floor(place), np.ceil(place)
+    (distinct, codes), between = np.unique(values, return_inverse=True), np.nonzero(lower != upper)
+    asker = np.concatenate([np.repeat(np.arange(len(counts)), len(fractions)), between[0]])
+    ranks = np.concatenate([lower.ravel(), upper[between]]).astype(np.int64)
+    at = distinct.take(_codes_at(codes, copies, bounds.take(asker, axis=1), ranks), mode="clip")
+    low = at[: place.size].reshape(place.shape)
+    high = low.copy()
+    high[between] = at[place.size :]
+    with np.errstate(invalid="ignore", over="ignore"):
+        return counts, np.where(low == high, low, (upper - place) * low + (place - lower) * high)
+
+
+def _asking(rows: pa.Table, order: Sequence[str]) -> np.ndarray:
+    """The rows that ask, and are the last of their order in their slice."""
+    is_last = rows["_place"].to_numpy()[1:] == 1
+    for name in order:
+        is_last |= np.diff(rows[name].fill_null(0).to_numpy()) != 0
+    return np.flatnonzero(np.append(is_last, True) & rows["_asks"].fill_null(False).to_numpy())
+
+
+def _with_quantiles(
+    fractions: Sequence[float], order: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in whole_slices(batches):
-        values, codes = np.unique(rows[VALUE].to_numpy(), return_inverse=True)
-        copies, asking = rows[COPIES].to_numpy(), np.flatnonzero(rows["_asks"].to_numpy())
+        copies, asking = rows[COPIES].to_numpy(), _asking(rows, order)
+        # Rows without copies take no rank, and questions with no change between them have one answer.
+        counting = copies != 0
         bounds = np.stack([asking + 1 - rows["_place"].to_numpy()[asking], asking + 1])
-        counts, found = np.diff(np.append(0, np.cumsum(copies))[bounds], axis=0)[0], []
-        for fraction in fractions:
-            place = (counts - 1) * fraction
-            lower, upper = np.floor(place), np.ceil(place)
-            at = _codes_at(codes, copies, np.tile(bounds, 2), np.concatenate([lower, upper]).astype(np.int64))
-            low, high = values.take(at, mode="clip").reshape(2, -1)
-            with np.errstate(invalid="ignore", over="ignore"):
-                found.append(np.where(low == high, low, (upper - place) * low + (place - lower) * high))
+        bounds = np.append(0, np.cumsum(counting))[bounds]
+        is_new = np.diff(bounds, axis=1, prepend=-1).any(axis=0)
+        changes, answer = (rows[VALUE].to_numpy()[counting], copies[counting]), np.cumsum(is_new) - 1
+        counts, found = _quantiles_within(*changes, bounds[:, is_new], fractions)
         offsets = pa.array(np.arange(len(asking) + 1) * len(fractions), pa.int32())
-        listed = pa.ListArray.from_arrays(offsets, np.column_stack(found).ravel(), mask=pa.array(counts == 0))
+        listed = pa.ListArray.from_arrays(offsets, found[answer].ravel(), mask=pa.array(counts[answer] == 0))
         answered = rows.drop_columns([VALUE, COPIES, "_place", "_asks"]).take(asking)
         yield from answered.append_column(QUANTILES, listed).to_batches()
 
@@ -172,12 +203,10 @@ def live_quantiles(
     elif slices.cuts:
         sliced = stacked(sliced, carried_into_slices(sliced.where(slices.is_cut), slices, fractions, scanner))
 
-    order = F.struct(*slices.order)
-    is_answered = F.expr("_asks IS TRUE") & ~F.lead(order).over(slices.window).eqNullSafe(order)
-    laid_out = sliced.withColumns({"_place": F.row_number().over(slices.window), "_asks": is_answered})
-    needed = laid_out.sortWithinPartitions(*slices.groups, "_place").select(*placed, VALUE, COPIES, "_place", "_asks")
+    # The window leaves its rows in its own order, so they need no second sort.
+    needed = sliced.select(*placed, VALUE, COPIES, F.row_number().over(slices.window).alias("_place"), "_asks")
     schema = sliced.select(*placed, F.array(VALUE).alias(QUANTILES)).schema.toNullable()
-    return needed.mapInArrow(partial(_with_quantiles, list(fractions)), schema)
+    return needed.mapInArrow(partial(_with_quantiles, list(fractions), list(slices.order)), schema)
 
 
 def quantiles_over_time(

@@ -6,9 +6,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rillwork.operators import quantiles
 from rillwork.operators.quantiles import (
     COPIES,
     QUANTILES,
@@ -97,3 +99,13 @@ def test_percentiles_of_no_changes_and_of_impossible_fractions(session):
     assert live_quantiles(nothing, slices, [0.5]).collect() == []
     with pytest.raises(ValueError, match="from 0 to 1"):
         live_quantiles(nothing, slices, [50])
+
+
+def test_all_fractions_share_one_descent_over_the_rows_that_count(monkeypatch):
+    values, descents, codes_at = [float(place * place % 17) for place in range(30)], [], quantiles._codes_at
+    monkeypatch.setattr(quantiles, "_codes_at", lambda *given: descents.append(len(given[0])) or codes_at(*given))
+    own = {VALUE: np.repeat(values, 2), COPIES: [1, 0] * 30, "_asks": [False, True] * 30}
+    rows = pa.record_batch({"place": np.arange(60), "_place": np.arange(1, 61), **own})
+    found = pa.Table.from_batches(quantiles._with_quantiles(FRACTIONS, ["place"], [rows]))[QUANTILES].to_pylist()
+    assert found == [[_percentile(values[: n + 1], fraction) for fraction in FRACTIONS] for n in range(30)]
+    assert descents == [30]
