@@ -41,3 +41,13 @@ def test_medians_of_a_large_batch_are_spread_over_more_tasks(session, partitions
     expected = [statistics.median(row[3] for row in READINGS[: n + 1]) for n in range(len(READINGS))]
     assert [row.middle for row in changes.where("is_add").orderBy("seq").collect()] == expected
     assert partitions == ["12"] and session.conf.get(PARTITIONS) == "8"
+
+
+def test_frames_of_a_large_batch_are_spread_over_more_tasks(session, partitions, tmp_path):
+    deliver(tmp_path / "in", "sensor_readings", READINGS)
+    statement = """SELECT seq, max(temperature) OVER (PARTITION BY id ORDER BY ts RANGE INTERVAL 5 SECONDS PRECEDING)
+        AS high FROM readings"""
+    rows = jobs.run_sql_frames(session, str(tmp_path / "in"), str(tmp_path / "out"), statement, end_of_input=True)
+    expected = [max(row[3] for row in READINGS[max(n - 5, 0) : n + 1]) for n in range(len(READINGS))]
+    assert [row.high for row in rows.orderBy("seq").collect()] == expected
+    assert partitions == ["12", "8"]
