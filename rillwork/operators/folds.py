@@ -101,28 +101,41 @@ def aggregate_by_key(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: Aggregate, order: Sequence[str] = ()
 ) -> DataFrame:
     """The keys and the aggregate's result columns."""
-    states = final_states(rows, plan_for(aggregate, rows, keys, order), columns, aggregate)
-    return with_results(states, aggregate).select(*keys, F.inline(RESULTS))
+    finals = _finals(rows, plan_for(aggregate, rows, keys, order), columns, aggregate, None, as_results=True)
+    return finals.select(*keys, F.inline(RESULTS))
 
 
 def final_states(
     rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate, seeds: DataFrame | None = None
 ) -> DataFrame:
     """Each key's pickled ``STATE`` after all its rows. ``seeds`` holds states to start from."""
+    return _finals(rows, slices, columns, aggregate, seeds, as_results=False)
+
+
+def _finals(
+    rows: DataFrame,
+    slices: Slices,
+    columns: Sequence[str],
+    aggregate: Aggregate,
+    seeds: DataFrame | None,
+    as_results: bool,
+) -> DataFrame:
+    """Each key's last ``STATE``, or the ``RESULTS`` that its last fold makes of it."""
     inputs, keys = _inputs(rows, slices, columns), slices.keys
     if not slices.order:
         partials = _fold(aggregate, columns, inputs.sortWithinPartitions(*keys), keys)
-        return _fold(aggregate, (), _grouped(stacked(partials, seeds), keys, ()), keys)
+        return _fold(aggregate, (), _grouped(stacked(partials, seeds), keys, ()), keys, as_results)
 
     sliced = slices.assign(stacked(inputs, seeds))
     exits = partial(_fold_slices, aggregate, columns, slices)
     if not slices.cuts:
-        return exits(sliced).drop(SLICE)
+        return exits(sliced, as_results).drop(SLICE)
     if aggregate.merge is not None:
-        return _fold(aggregate, (), _grouped(exits(sliced), keys, [SLICE]), keys)
-    with in_background(rows.sparkSession, lambda: saved(exits(sliced.where(~slices.is_cut)), "states")) as whole:
+        return _fold(aggregate, (), _grouped(exits(sliced), keys, [SLICE]), keys, as_results)
+    uncut = exits(sliced.where(~slices.is_cut), as_results)
+    with in_background(rows.sparkSession, lambda: saved(uncut, "states")) as whole:
         entries = handover.in_turns(sliced, slices, exits)
-        cut = exits(stacked(sliced.where(slices.is_cut), entries).where(F.col(SLICE) == slices.last))
+        cut = exits(stacked(sliced.where(slices.is_cut), entries).where(F.col(SLICE) == slices.last), as_results)
         return stacked(whole.result(), cut).drop(SLICE)
 
 
@@ -206,15 +219,26 @@ def _grouped(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Da
     return rows.repartition(*groups).sortWithinPartitions(*groups, *order)
 
 
-def _fold(aggregate: Aggregate, columns: Sequence[str], laid_out: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One state for each stretch of rows that are equal in ``groups``."""
+def _fold(
+    aggregate: Aggregate, columns: Sequence[str], laid_out: DataFrame, groups: Sequence[str], as_results: bool = False
+) -> DataFrame:
+    """One state for each stretch of rows that are equal in ``groups``, or its results.
+
+    Results are made by the same function, since a second one would take a second Python process for every task.
+    """
     narrow = laid_out.select(*dict.fromkeys([*groups, *columns]), STATE)
     fold = partial(runs.final_states, aggregate, list(columns), list(groups))
-    return narrow.mapInArrow(fold, narrow.select(*groups, STATE).schema)
+    if not as_results:
+        return narrow.mapInArrow(fold, narrow.select(*groups, STATE).schema)
+    result_type = _result_type(aggregate)
+    finish = partial(runs.final_results, aggregate, fold, to_arrow_type(result_type))
+    return narrow.mapInArrow(finish, T.StructType([*narrow.select(*groups).schema]).add(RESULTS, result_type))
 
 
-def _fold_slices(aggregate: Aggregate, columns: Sequence[str], slices: Slices, sliced: DataFrame) -> DataFrame:
-    return _fold(aggregate, columns, _grouped(sliced, slices.groups, slices.order), slices.groups)
+def _fold_slices(
+    aggregate: Aggregate, columns: Sequence[str], slices: Slices, sliced: DataFrame, as_results: bool = False
+) -> DataFrame:
+    return _fold(aggregate, columns, _grouped(sliced, slices.groups, slices.order), slices.groups, as_results)
 
 
 def _reduce(function: Callable, value: str, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -140,6 +140,15 @@ def final_states(aggregate: Aggregate, columns: list[str], groups: list[str], ba
         yield closed(open_key, [pickled(held[0])])
 
 
+def final_results(
+    aggregate: Aggregate, fold: Callable[[Batches], Batches], of_type: pa.DataType, batches: Batches
+) -> Batches:
+    """What ``fold`` gives, with the ``RESULTS`` that each state stands for in its place."""
+    for folded in fold(batches):
+        results = [aggregate.rows(pickle.loads(state)) for state in folded.column(STATE).to_pylist()]
+        yield folded.drop_columns([STATE]).append_column(RESULTS, pa.array(results, of_type))
+
+
 def _listed_steps(steps: list[Steps], of_type: pa.ListType) -> pa.Array:
     """For every row of ``steps``, its result rows as a list; null for a silent row."""
     sizes, per_step = zip(*(step.ragged for step in steps))

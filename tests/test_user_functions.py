@@ -25,6 +25,7 @@ from rillwork.queries.aggregates import sensor_moments, smoothed_temperatures
 from rillwork.streaming.runner import Pace
 from tests import brute_force, dirty_tables
 from tests.comparing import assert_same_rows
+from tests.metrics import arrow_functions
 from tests.streams import deliver_text, forget_last_commit
 
 SERIES = brute_force.per_sensor(dirty_tables.rows_of_table("sensor_readings"))
@@ -216,3 +217,10 @@ def test_slices_that_are_folded_in_turn_stop_growing_with_the_table(spark):
     rows = spark.range(16_000_000).selectExpr("id AS seq", "'hot' AS id")
     slices = plan_for(aggregates.longest_rise_length(), rows, ["id"], ["seq"])
     assert np.diff([0, *[seq for _, seq in slices.cuts], 16_000_000]).max() < 1_000_000
+
+
+def test_results_are_made_by_the_process_that_merges_the_states(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "id STRING, value DOUBLE")
+    found = aggregate_by_key(rows, ["id"], ["value"], aggregates.moments())
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 2.0, 1.0), ("b", 1, 5.0, 0.0)]
+    assert arrow_functions(found) == 0
