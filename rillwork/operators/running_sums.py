@@ -103,7 +103,8 @@ class RunningSums(Scan):
 
         # A row's result depends on the rows before it, so no filter may be moved ahead of the function.
         stepped = scanned.withColumn("_rounded", rounded_steps.asNondeterministic()(*given))
-        return stepped.where(F.isnotnull(slices.order[0])).select("*", "_rounded.*").drop("_rounded", "_opens", _BROUGHT)
+        real = stepped.where(F.isnotnull(slices.order[0]))
+        return real.select("*", "_rounded.*").drop("_rounded", "_opens", _BROUGHT)
 
     @property
     def stored_columns(self):
