@@ -54,7 +54,7 @@ def _rounded_steps(
         has_numbers = tallies[0].number in rows.schema.names
         limbs = _own_limbs(tallies, rows) if has_numbers else np.zeros((ends[-1], len(rows)), np.int64)
         if _BROUGHT in rows.schema.names:
-            brings = rows[_BROUGHT].is_valid().to_numpy(zero_copy_only=False)
+            brings = pc.list_value_length(rows[_BROUGHT]).to_numpy() > 0
             limbs[:, brings] += pc.list_flatten(rows[_BROUGHT]).to_numpy().reshape(-1, ends[-1]).T
         limbs = _added_up(limbs, rows["_opens"].to_numpy(zero_copy_only=False), before)
         held, found = {total.name: part for total, part in zip(sums, np.split(limbs, ends[:-1]))}, {}
@@ -95,6 +95,9 @@ class RunningSums(Scan):
         counts = [f"{tally.name}_count" for tally in tallies]
         scanned = others.with_previous(self._listed(seeded), slices.window)
         scanned = scanned.withColumn("_opens", F.isnull(f"previous_{counts[0]}"))
+        if _BROUGHT in scanned.columns:
+            # Spark sizes an Arrow batch after every row, each time going over all null arrays since the last real one.
+            scanned = scanned.withColumn(_BROUGHT, F.coalesce(_BROUGHT, F.array()))
         given = [name for name in ("_opens", *counts, *self._numbers, _BROUGHT) if name in scanned.columns]
 
         @F.arrow_udf(f"struct<{', '.join(f'{name}: double, previous_{name}: double' for name in wanted)}>")
