@@ -5,6 +5,7 @@ from __future__ import annotations
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillwork.jobs import statements as jobs
 from rillwork.streaming.runner import ROWS_PER_TASK_SETTING, MicroBatch
@@ -51,3 +52,21 @@ def test_frames_of_a_large_batch_are_spread_over_more_tasks(session, partitions,
     expected = [max(row[3] for row in READINGS[max(n - 5, 0) : n + 1]) for n in range(len(READINGS))]
     assert [row.high for row in rows.orderBy("seq").collect()] == expected
     assert partitions == ["12", "8"]
+
+
+@pytest.mark.parametrize(
+    "setting, value", [("advisoryPartitionSizeInBytes", "64MB"), ("coalescePartitions.initialPartitionNum", "2")]
+)
+def test_a_session_tuned_for_large_tasks_still_frames_few_rows_in_each(session, tmp_path, setting, value):
+    by_size_alone = {"coalescePartitions.parallelismFirst": "false", "coalescePartitions.minPartitionSize": "1"}
+    for name, chosen in (by_size_alone | {setting: value}).items():
+        session.conf.set(f"spark.sql.adaptive.{name}", chosen)
+    readings = [(seq, f"sensor_{seq // 2}", *rest) for seq, _, *rest in READINGS]
+    deliver(tmp_path / "in", "sensor_readings", readings)
+    statement = """SELECT seq, max(temperature) OVER (PARTITION BY id ORDER BY ts RANGE INTERVAL 5 SECONDS PRECEDING)
+        AS high FROM readings"""
+    rows = jobs.run_sql_frames(session, str(tmp_path / "in"), str(tmp_path / "out"), statement, end_of_input=True)
+    expected = [max(row[3] for row in readings[n - n % 2 : n + 1]) for n in range(len(readings))]
+    assert [row.high for row in rows.orderBy("seq").collect()] == expected
+    assert max(row["count"] for row in rows.groupBy(F.input_file_name()).count().collect()) <= 40
+    assert session.conf.get(f"spark.sql.adaptive.{setting}") == value
