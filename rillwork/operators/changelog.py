user_aggregate_changelog: make an aggregate's changes in one pass

Symptom: Each user aggregate shuffled and cached all readings twice, and parts of both caches were computed more than once.
Evidence: On 5 million readings, four shuffles carried about 4.9 million rows each, two of them only to find the previous result; writes that raced for an unfilled cache read 3.6 million shuffled rows again.
Fix: The fold gives each result with the one it replaces and drops steps that change nothing; its one cache is filled by the state write before the other writes start. Results and stored state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1725 -> 1581 s, shuffle 2.76 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 59.73 -> 28.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 8456 -> 6627 s, shuffle 16.54 -> 9.46 GB, spill 6.93 -> 7.37 GB, read 296.19 -> 151.96 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2007 -> 1675 s, shuffle 2.93 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 59.83 -> 28.47 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import UNFILLED, is_finite, rankable
 from rillwork.functions.sql import quoted
+from rillwork.operators.runs import CLOSES, PREVIOUS
 from rillwork.operators.scans import FiniteSum, Latest, Scanner, TopTwo, Totals
 from rillwork.plans.joins import stacked
 from rillwork.plans.slices import SLICE, Slices
@@ -41,16 +42,22 @@ def to_changelog(
 
     Each row of ``updates`` gives its key's new result rows as ``results``, a non-null array of structs.
     They replace the key's previous ones. If nothing changed, nothing is emitted unless asked for.
+
+    Updates may bring the ``PREVIOUS`` results within their slice, and ``CLOSES`` set at least in its last row.
+    They are then neither shuffled nor kept, so the caller should have kept them.
     """
-    sliced = updates if SLICE in updates.columns else slices.assign(updates)
-    neighbours = {
-        "previous_results": F.lag("results").over(slices.window),
-        "_closes": F.lead(F.lit(False), 1, True).over(slices.window),
-    }
-    current = sliced.select(*slices.groups, *slices.order, results.alias("results"))
-    paired = scanner.keep(current.withColumns(neighbours))
+    if CLOSES in updates.columns:
+        paired = updates.select(*slices.keys, *slices.order, results.alias("results"), PREVIOUS, CLOSES)
+    else:
+        sliced = updates if SLICE in updates.columns else slices.assign(updates)
+        neighbours = {
+            PREVIOUS: F.lag("results").over(slices.window),
+            CLOSES: F.lead(F.lit(False), 1, True).over(slices.window),
+        }
+        current = sliced.select(*slices.groups, *slices.order, results.alias("results"))
+        paired = scanner.keep(current.withColumns(neighbours))
     # Only a slice's first row has its predecessor elsewhere: in the last row of a slice, or in the state.
-    edges = paired.withColumn("_opens", F.isnull("previous_results")).where("_opens OR _closes")
+    edges = paired.withColumn("_opens", F.isnull("previous_results")).where(f"_opens OR {CLOSES}")
     openers = scanner.running(edges.drop("previous_results", SLICE), slices.uncut, Latest("results")).where("_opens")
     steps = stacked(paired.where("previous_results IS NOT NULL"), openers)
     if not emit_unchanged:

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rillwork.operators import runs
-from rillwork.operators.runs import RESULTS, STATE, Steps
+from rillwork.operators.runs import CLOSES, PREVIOUS, RESULTS, STATE, Steps
 from rillwork.operators.scans import Latest, hand_on
 from rillwork.plans import handover
 from rillwork.plans.joins import stacked
@@ -152,11 +152,17 @@ def with_results(states: DataFrame, aggregate: Aggregate) -> DataFrame:
 
 
 def running_results(
-    rows: DataFrame, slices: Slices, columns: Sequence[str], aggregate: Aggregate, seeds: DataFrame | None = None
+    rows: DataFrame,
+    slices: Slices,
+    columns: Sequence[str],
+    aggregate: Aggregate,
+    seeds: DataFrame | None = None,
+    paired: bool = False,
 ) -> DataFrame:
     """For every row, its keys and order and the aggregate's ``results`` just after it, or null if it is silent.
 
-    A key's last row, and a few others, also have the pickled ``STATE`` after them.
+    A key's last row, and a few others, also have the pickled ``STATE`` after them. Rows that are ``paired`` come
+    as ``to_changelog`` needs them, with the previous results of their slice; a silent one comes only for its state.
     """
 
     def merge(earlier: bytes, later: bytes) -> bytes:
@@ -171,10 +177,14 @@ def running_results(
     else:
         entries = hand_on(_reduce(merge, STATE, exits(sliced.where(slices.is_cut)), slices.keys, [SLICE]), slices)
 
-    kept, result_type = [*slices.keys, *slices.order], _result_type(aggregate)
+    kept, result_type = [*(slices.groups if paired else slices.keys), *slices.order], _result_type(aggregate)
     steps = partial(runs.result_steps, aggregate, list(columns), slices.groups, kept, to_arrow_type(result_type))
     laid_out = _grouped(stacked(sliced, entries), slices.groups, slices.order)
-    return laid_out.mapInArrow(steps, laid_out.select(*kept).schema.add(RESULTS, result_type).add(STATE, "binary"))
+    schema = laid_out.select(*kept).schema.add(RESULTS, result_type).add(STATE, "binary")
+    if paired:
+        steps = partial(runs.paired_steps, steps, slices.groups)
+        schema = schema.add(PREVIOUS, result_type).add(CLOSES, "boolean")
+    return laid_out.mapInArrow(steps, schema).drop(SLICE)
 
 
 def running_reduce(

@@ -22,6 +22,8 @@ if TYPE_CHECKING:
 
 STATE = "_state"
 RESULTS = "results"
+PREVIOUS = "previous_results"
+CLOSES = "_closes"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -192,6 +194,29 @@ def result_steps(
             yield rows.append_column(STATE, pa.array(states, pa.binary()))
 
 
+def paired_steps(steps: Callable[[Batches], Batches], groups: list[str], batches: Batches) -> Batches:
+    """What ``steps`` gives, with the ``PREVIOUS`` results that the row's group showed, if any.
+
+    The last row with results in each run ``CLOSES`` it. Of the silent rows, only those with a ``STATE`` are left.
+    """
+    last = None
+    for batch, runs in _with_runs(steps(batches), groups):
+        results = batch.column(RESULTS)
+        places = np.flatnonzero(results.is_valid().to_numpy(zero_copy_only=False))
+        shown, run_of = batch.take(places), np.searchsorted([run.end for run in runs], places, "right")
+        # The results move down by one row within a run. The first run takes over the last batch's, the last hands on.
+        moved = pa.concat_arrays([pa.nulls(1, results.type) if runs[0].opens else last, shown.column(RESULTS)])
+        leaves_run = np.diff(run_of, prepend=0, append=len(runs) - 1) > 0
+        previous = moved.take(pa.array(np.arange(len(moved)), mask=leaves_run))
+        closes, last = pa.array(np.diff(run_of, append=len(runs)) > 0), previous[-1:]
+        yield shown.append_column(PREVIOUS, previous[:-1]).append_column(CLOSES, closes)
+
+        silent = batch.filter(pc.and_(results.is_null(), batch.column(STATE).is_valid()))
+        if silent.num_rows:
+            unpaired = silent.append_column(PREVIOUS, silent.column(RESULTS))
+            yield unpaired.append_column(CLOSES, pa.repeat(False, silent.num_rows))
+
+
 def reduce_steps(function: Callable, value: str, groups: list[str], batches: Batches) -> Batches:
     """Every row, with ``value`` replaced by the reduce of its group up to it."""
     carried = None

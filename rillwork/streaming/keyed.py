@@ -19,7 +19,7 @@ from rillwork.functions.exact import widened
 from rillwork.operators import folds
 from rillwork.operators.changelog import to_changelog
 from rillwork.operators.folds import Aggregate
-from rillwork.operators.runs import RESULTS, STATE
+from rillwork.operators.runs import CLOSES, PREVIOUS, RESULTS, STATE
 from rillwork.operators.scans import Latest, Scan, Scanner, running_and_final
 from rillwork.plans.joins import join_on, stacked
 from rillwork.plans.slices import Slices
@@ -115,11 +115,16 @@ def aggregate_changes(
 ) -> DataFrame:
     """The changelog of a user's aggregate, row by row, continuing from the batches before.
 
-    The pass that gives the steps also gives the state to store. Two aggregates of one job need different ``name``.
+    The pass that gives the steps also gives what they replace, and the state to store.
+    Two aggregates of one job need different ``name``.
     """
     state = batch.job.keyed_state(name, slices.keys)
-    steps = batch.keep(folds.running_results(rows, slices, columns, aggregate, seeds_for(batch, state, rows)))
-    batch.upsert(state, Latest(STATE).summarise(steps.where(F.isnotnull(STATE)), slices.keys, slices.order))
+    steps = folds.running_results(rows, slices, columns, aggregate, seeds_for(batch, state, rows), paired=True)
+    if not emit_unchanged:
+        steps = steps.where(f"{CLOSES} OR {STATE} IS NOT NULL OR {RESULTS} IS DISTINCT FROM {PREVIOUS}")
+    steps = batch.keep(steps)
+    # Written at once, which fills the cache. The later writes run side by side, and would each compute the steps.
+    state.upsert(Latest(STATE).summarise(steps.where(F.isnotnull(STATE)), slices.keys, slices.order), batch.number)
     shown = steps.where(F.isnotnull(RESULTS)).drop(STATE)
     return to_changelog(shown, slices, F.col(RESULTS), emit_unchanged, CarriedScanner(batch, name))
 
