sql_distinct_changelog_job: find new values by aggregation

Symptom: A distinct count shuffled and sorted every reading, wrote them all to scratch files and read those twice, only to flag each value's first copy.
Evidence: On 5 million readings, 10.0 of the 24.9 million rows read came from the scratch files and 86 of 159 MB were shuffled for them, though just 218,968 values were new.
Fix: One aggregation gives each value's first arrival and its stored count; only new values are set aside and added to their group's running count, with tasks sized for the case that all are new. Results and stored state are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1523 -> 1234 s, shuffle 1.51 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 13.50 -> 7.17 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7102 -> 4818 s, shuffle 9.31 -> 4.26 GB, spill 3.85 -> 3.48 GB, read 77.03 -> 41.14 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1499 -> 1062 s, shuffle 1.51 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 13.47 -> 7.16 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.operators.extremes import live_extremes
-from rillwork.operators.partials import Partials, Tally, can_merge, can_retract, is_additive
+from rillwork.operators.partials import ADDEND, Partials, Tally, can_merge, can_retract, is_additive
 from rillwork.operators.quantiles import COPIES, QUANTILES, VALUE, Distribution, distributions, live_quantiles
 from rillwork.operators.running_sums import RunningSums
 from rillwork.operators.scans import Scanner, sums
@@ -67,7 +67,9 @@ class GroupedChanges:
         partials = Partials(calls, inputs.schema, self._order, partial(scanner.bins, inputs), **latest)
         weighed = partials.weighed(inputs, SIGN if self._retracts else "1")
         for tally in (tally for tally in partials.tallies if tally.distinct):
-            weighed = scanner.settle(self._once_per_value(weighed, tally, row_count, scanner.within(tally.name)))
+            weighed = self._once_per_value(weighed, tally, row_count, scanner.within(tally.name))
+        if ADDEND in weighed.columns and row_count:
+            scanner.expect(row_count * (1 + sum(tally.distinct for tally in partials.tallies)))
         is_narrow = partials.rounded and not several_per_arrival and not self._ranked
         parts_of = RunningSums(partials).narrow_parts if is_narrow else partials.of
         parts = parts_of(weighed, *self._keys, *self._order, *[SIGN] * self._retracts)
@@ -84,14 +86,25 @@ class GroupedChanges:
         return net_changes(changes) if several_per_arrival else changes
 
     def _once_per_value(self, rows: DataFrame, tally: Tally, row_count: int | None, scanner: Scanner) -> DataFrame:
-        """Leave a weight only to the row that brings a value into its group, and to the one that takes it out."""
+        """Leave a weight only to the row that brings a value into its group, and to the one that takes it out.
+
+        Without deletes that is a value's first copy, which an aggregation finds. Its weight then comes as an ``ADDEND``
+        and the rows themselves stay where they are. Only an exact sum needs the weight in the row that has the number.
+        """
+        values = list(dict.fromkeys([*self._keys, *tally.arguments]))
         # Rows that don't count stay out of the shuffle and the state.
         counted = rows.where(f"{tally.weight} != 0").withColumn("copies", F.col(tally.weight).cast("long"))
-        slices = Slices.plan(counted, list(dict.fromkeys([*self._keys, *tally.arguments])), self._order, row_count)
-        scanned = scanner.running(counted, slices, sums("copies"))
+        if not self._retracts and not tally.exact:
+            firsts = counted.groupBy(*values).agg(F.min(ORDER).alias(ORDER), F.sum("copies").alias("copies"))
+            uncut = Slices(tuple(values), (ORDER,))
+            scanned = scanner.running(scanner.keep(firsts), uncut, sums("copies"), one_per_key=True)
+            new = scanner.settle(scanned.where("previous_copies IS NULL").select(*values, ORDER))
+            addends = new.withColumns({tally.weight: F.lit(1), ADDEND: F.lit(True)})
+            return stacked(rows.withColumn(tally.weight, F.lit(0)), addends)
+        scanned = scanner.running(counted, Slices.plan(counted, values, self._order, row_count), sums("copies"))
         weight = F.expr("int(copies > 0) - int(coalesce(previous_copies, 0) > 0)")
         weighed = scanned.withColumn(tally.weight, weight).select(*rows.columns)
-        return stacked(weighed, rows.where(f"{tally.weight} = 0"))
+        return scanner.settle(stacked(weighed, rows.where(f"coalesce({tally.weight}, 0) = 0")))
 
     def _with_live_extremes(self, parts: DataFrame, slices: Slices, partials: Partials, scanner: Scanner) -> DataFrame:
         """Replace each minimum's or maximum's own values by the best live one, stamped so that the latest wins."""

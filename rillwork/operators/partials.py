@@ -8,7 +8,8 @@ depends on how the rows were divided.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import copy
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +32,9 @@ _BY_ORDER = {"First": F.min, "AnyValue": F.min, "Last": F.max}
 _BITWISE = {"BitAndAgg": F.bit_and, "BitOrAgg": F.bit_or, "BitXorAgg": F.bit_xor}
 _COMBINED = _EXTREMES | _BY_ORDER | _BITWISE
 
+# True in a row that is no step of its own, but only adds its parts to those of the row with its order. Otherwise null.
+ADDEND = "_addend"
+
 Bins = Callable[[Mapping[str, str]], Mapping[str, Sequence[int]]]
 
 
@@ -218,12 +222,26 @@ class Partials(Totals):
         if self.tallies and self.tallies[0].weight not in inputs.columns:
             inputs = self.weighed(inputs)
         limbs = [tally.exact.parts(tally.number_sql) for tally in self.tallies if tally.exact]
-        parts = [f"{self._part_sql(call)} AS {name}" for name, call in self.unsummed.items()]
+        marks = [ADDEND] if ADDEND in inputs.columns else []
+        parts = [f"{self._part_sql(call, bool(marks))} AS {name}" for name, call in self.unsummed.items()]
         for tally in self.tallies:
             signed = f"CASE {tally.weight} WHEN 1 THEN {{0}} WHEN -1 THEN -({{0}}) ELSE 0Y END AS {{1}}"
             parts += [signed.format(part, name) for name, part in tally.parts().items()]
         split = inputs.selectExpr("*", *[f"{limb} AS {name}" for of_one in limbs for name, limb in of_one.items()])
-        return split.selectExpr(*kept, *parts)
+        return split.selectExpr(*kept, *marks, *parts)
+
+    def accumulate(self, rows, window):
+        if ADDEND not in rows.columns:
+            return super().accumulate(rows, window)
+        addends_first = window.orderBy(*self._order, F.desc(ADDEND))
+        return super().accumulate(rows, addends_first).where(F.isnull(ADDEND)).drop(ADDEND)
+
+    def without(self, columns: Collection[str]) -> Totals:
+        """The scan of the other columns."""
+        others = copy.copy(self)
+        others.combiners = {name: combine for name, combine in self.combiners.items() if name not in columns}
+        others.columns = tuple(others.combiners)
+        return others
 
     @property
     def rounded(self) -> dict[str, tuple[Tally, str]]:
@@ -245,8 +263,8 @@ class Partials(Totals):
             results[part.removesuffix("_part")] = F.col(f"{prefix}{part}.chosen" if is_wrapped else prefix + part)
         return {name: result.cast(self.calls[name].result_type) for name, result in results.items()}
 
-    def _part_sql(self, call: Call) -> str:
-        part, tests = call.arguments[0], [call.condition or "true"]
+    def _part_sql(self, call: Call, has_addends: bool) -> str:
+        part, tests = call.arguments[0], [call.condition or "true", *[f"{ADDEND} IS NULL"] * has_addends]
         if isinstance(self._types[part].dataType, (T.DoubleType, T.FloatType)):
             # The two zeros tie, and which of them is shown mustn't depend on the layout.
             part = f"{part} + 0F"

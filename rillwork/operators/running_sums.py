@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.operators.partials import Partials, Tally
-from rillwork.operators.scans import Scan, Totals
+from rillwork.operators.scans import Scan
 
 _BROUGHT = "_brought"
 
@@ -91,10 +91,14 @@ class RunningSums(Scan):
 
     def along(self, seeded, slices):
         tallies, wanted = self._tallies, self._partials.rounded
-        others = Totals(**{name: how for name, how in self._partials.combiners.items() if name not in self._limbs})
+        others = self._partials.without(self._limbs)
         counts = [f"{tally.name}_count" for tally in tallies]
         scanned = others.with_previous(self._listed(seeded), slices.window)
         scanned = scanned.withColumn("_opens", F.isnull(f"previous_{counts[0]}"))
+        if self._has_numbers(scanned):
+            # A weight is the step that its count takes, so it needn't be shuffled and sorted.
+            steps = [F.expr(f"{count} - coalesce(previous_{count}, 0)") for count in counts]
+            scanned = scanned.withColumns({tally.weight: step for tally, step in zip(tallies, steps)})
         if _BROUGHT in scanned.columns:
             # Spark sizes an Arrow batch after every row, each time going over all null arrays since the last real one.
             scanned = scanned.withColumn(_BROUGHT, F.coalesce(_BROUGHT, F.array()))

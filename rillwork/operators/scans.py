@@ -241,7 +241,8 @@ class Scanner:
     Operators that take a scanner therefore serve tables and streams with the same code.
     """
 
-    def running(self, rows: DataFrame, slices: Slices, scan: Scan) -> DataFrame:
+    def running(self, rows: DataFrame, slices: Slices, scan: Scan, one_per_key: bool = False) -> DataFrame:
+        """Rows that come ``one_per_key`` needn't be summed up to give a first state."""
         return running(rows, slices, scan)
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -252,6 +253,9 @@ class Scanner:
         """Compute ``rows`` now, so that the plan of the next scan starts afresh."""
         return saved(rows, "scanned")
 
+    def expect(self, row_count: int) -> None:
+        """Note that the next scan may get this many rows, which is more than the operator was given."""
+
     def within(self, name: str) -> Self:
         """A scanner for one of several like parts of an operator, whose states must be kept apart."""
         return self

@@ -46,13 +46,15 @@ class CarriedScanner(Scanner):
         self.batch = batch
         self.name = name
 
-    def running(self, rows: DataFrame, slices: Slices, scan: Scan) -> DataFrame:
+    def running(self, rows: DataFrame, slices: Slices, scan: Scan, one_per_key: bool = False) -> DataFrame:
         name = "-".join([self.name, *scan.stored_columns])
         if len(name) > _LONGEST_STATE_NAME:
             name = f"{self.name}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
         state = self.batch.job.keyed_state(name, slices.keys)
         seeds = scan.unpacked(seeds_for(self.batch, state, rows))
         scanned, finals = running_and_final(rows, slices, scan, seeds, self.keep)
+        if one_per_key and seeds is None:
+            finals = rows.select(*slices.keys, *scan.columns)
         self.batch.upsert(state, scan.packed(finals))
         return scanned
 
@@ -62,6 +64,9 @@ class CarriedScanner(Scanner):
     def settle(self, rows: DataFrame) -> DataFrame:
         return self.batch.settle(rows)
 
+    def expect(self, row_count: int) -> None:
+        self.batch.resize_tasks(row_count)
+
     def within(self, name: str) -> Self:
         inner = copy.copy(self)
         inner.name = f"{self.name}-{name}"

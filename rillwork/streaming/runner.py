@@ -144,6 +144,12 @@ class MicroBatch:
         self._size_tasks(found["rows"])
         return found
 
+    def resize_tasks(self, row_count: int) -> None:
+        """Size the tasks anew, for more rows than were measured."""
+        originals, self._replaced = self._replaced, {}
+        self._size_tasks(row_count)
+        self._replaced |= originals
+
     def _size_tasks(self, row_count: int) -> None:
         """Until a large batch is done, give it more tasks rather than larger ones.
 
