sql_group_changelog_job: size exact sums while counting the batch

Symptom: Every grouped statement with a floating-point sum ran a job of its own over the whole batch, only to learn how large its values are.
Evidence: On 5 million readings the source is read once, but its cached copy was scanned five times; the count and the sizes of the values were two global aggregations in a row.
Fix: The counting pass finds the sizes for all statements with plain filters; those with joins, subqueries or Python functions keep their own pass. Results and stored state are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1236 -> 1216 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 5.51 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 75 -> 84 MB; at 6 GB of input CPU 5242 -> 4665 s, shuffle 8.34 -> 4.57 GB, spill 7.70 -> 3.73 GB, read 63.80 -> 31.88 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1274 -> 1168 s, shuffle 1.45 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 5.55 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillwork.functions.sql import quoted
 from rillwork.operators.extremes import live_extremes
 from rillwork.operators.partials import ADDEND, Partials, Tally, can_merge, can_retract, is_additive
 from rillwork.operators.quantiles import COPIES, QUANTILES, VALUE, Distribution, distributions, live_quantiles
@@ -55,6 +56,18 @@ class GroupedChanges:
         self._order = [ORDER, STEP] if retracts else [ORDER]
         self._shown = {prefix: self._row(prefix) for prefix in ("previous_", "")}
 
+    def with_numbers(self, rows: DataFrame, prefix: str) -> DataFrame:
+        """Add the numbers of the exact sums, each named by ``prefix`` and its tally, if they can be told in place.
+
+        Any pass over all ``rows`` can then find the sums' bins too.
+        """
+        inputs = None if self._retracts else self._statement.inputs_in_place(rows)
+        if inputs is None:
+            return rows
+        tallies = Partials(self._split, inputs.schema, self._order, partial(Scanner().bins, None)).tallies
+        numbers = [f"{tally.number_sql} AS {quoted(prefix + tally.name)}" for tally in tallies if tally.exact]
+        return inputs.selectExpr(*map(quoted, rows.columns), *numbers)
+
     def of(self, rows: DataFrame, row_count: int | None = None, scanner: Scanner = Scanner()) -> DataFrame:
         """``ORDER``, ``STEP``, ``SIGN`` and the result's columns as the struct ``_row``.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillwork.functions.exact import exponents
 from rillwork.functions.sql import quoted
 from rillwork.functions.times import window_end_sql
 from rillwork.operators.framed import TIME, FramedRows
@@ -68,6 +69,19 @@ class NamedStream:
         return rows.selectExpr(*own, f"bigint({quoted(self.order)}) AS {ORDER}", *time)
 
 
+class _MeasuredScanner(CarriedScanner):
+    """Takes no pass for the bins of sums whose exponents were ``found`` when the batch was measured."""
+
+    def __init__(self, batch: MicroBatch, name: str, found: dict):
+        super().__init__(batch, name)
+        self._found = found
+
+    def bins(self, rows, values):
+        if any(f"{self.name}-{name}" not in self._found for name in values):
+            return super().bins(rows, values)
+        return {name: self._widen(name, self._found[f"{self.name}-{name}"]) for name in values}
+
+
 class _ClosedWindows:
     """A statement that groups by a tumbling window. Its state is one row of partial aggregates per open group.
 
@@ -181,11 +195,15 @@ class StatementSet:
         """Read the rows, once, and serve the statements that don't wait for the watermark."""
         stream, rows = self.stream, batch.keep(self.stream.stamped(rows))
         measures = {"unordered": F.count_if(F.isnull(ORDER)), **(Progress.measures(TIME) if self._timed else {})}
-        found = batch.measure(rows, first=F.min(ORDER), last=F.max(ORDER), **measures)
+        numbered = rows
+        for name, grouped in self._updating.items():
+            numbered = grouped.with_numbers(numbered, f"{name}-") if grouped else numbered
+        measures |= {number: exponents(quoted(number)) for number in numbered.columns if number not in rows.columns}
+        found = batch.measure(numbered, first=F.min(ORDER), last=F.max(ORDER), **measures)
         if found["unordered"]:
             raise ValueError(f"{found['unordered']} rows of {stream.name} have no {stream.order}")
         batch.follow(stream.order, found["first"], found["last"], mark="delivered")
-        self._deliver_untimed(batch, rows, found["rows"])
+        self._deliver_untimed(batch, rows, found)
         if not self._timed:
             return None
         delay = round(stream.delay_s * MICROS_PER_SECOND)
@@ -200,13 +218,13 @@ class StatementSet:
                 final = branch.of(progress)
             progress.batch.append(progress.batch.job.table(name), final)
 
-    def _deliver_untimed(self, batch: MicroBatch, rows: DataFrame, row_count: int) -> None:
+    def _deliver_untimed(self, batch: MicroBatch, rows: DataFrame, found: dict) -> None:
         tables, read = {self.stream.name: rows}, {statement.table for statement in self.statements.values()}
         for name, statement in self.statements.items():
             source = tables[statement.table]
             if name in self._updating:
                 if grouped := self._updating[name]:
-                    changes = grouped.of(source, row_count, CarriedScanner(batch, name))
+                    changes = grouped.of(source, found["rows"], _MeasuredScanner(batch, name, found))
                 else:
                     row = F.struct(*map(quoted, statement.schema.names)).alias("_row")
                     changes = net_changes(statement.inputs(source, ORDER, SIGN).select(ORDER, SIGN, row))
