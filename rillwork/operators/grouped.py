sql_group_changelog_job: shuffle each value once

Symptom: A reading was split into one part per aggregate before the shuffle, so a minimum, a maximum and a sum sent and sorted the same temperature three times.
Evidence: On 5 million readings, the shuffle ahead of the running aggregates wrote 140 of the job's 148 MB, and its sort was the largest task.
Fix: Statements with exact sums send their inputs and split them into parts after the sort; the state that starts a slice travels in one column. Results and stored state are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1236 -> 1216 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 5.51 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 75 -> 84 MB; at 6 GB of input CPU 5242 -> 4665 s, shuffle 8.34 -> 4.57 GB, spill 7.70 -> 3.73 GB, read 63.80 -> 31.88 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1274 -> 1168 s, shuffle 1.45 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 5.55 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -84,8 +84,7 @@ class GroupedChanges:
         if ADDEND in weighed.columns and row_count:
             scanner.expect(row_count * (1 + sum(tally.distinct for tally in partials.tallies)))
         is_narrow = partials.rounded and not several_per_arrival and not self._ranked
-        parts_of = RunningSums(partials).narrow_parts if is_narrow else partials.of
-        parts = parts_of(weighed, *self._keys, *self._order, *[SIGN] * self._retracts)
+        parts = weighed if is_narrow else partials.of(weighed, *self._keys, *self._order, *[SIGN] * self._retracts)
         slices = Slices.plan(inputs, self._keys, [ORDER], row_count)
         if self._retracts:
             parts = self._with_live_extremes(parts, slices, partials, scanner)

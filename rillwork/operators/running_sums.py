@@ -1,8 +1,8 @@
 """Exact sums along each key's rows, and the doubles that are read off them.
 
 A fitted line has some fifty limbs. As columns of every row, they would all be shuffled, sorted, added up
-and looked back at by a window. Here a row travels as its number and weight, and only a row that stands
-for several brings limbs. An Arrow function behind the window splits, adds and rounds, once for each row.
+and looked back at by a window. Here a row travels as its inputs and weights, and only a row that stands
+for several brings parts. An Arrow function behind the window splits, adds and rounds, once for each row.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.operators.partials import Partials, Tally
-from rillwork.operators.scans import Scan
+from rillwork.operators.partials import ADDEND, Partials, Tally
+from rillwork.operators.scans import Scan, so_far
+from rillwork.plans.slices import Slices
 
 _BROUGHT = "_brought"
+_SEED = "_seed"
 
 
 def _own_limbs(tallies: Sequence[Tally], rows: pa.RecordBatch) -> np.ndarray:
@@ -66,10 +68,19 @@ def _rounded_steps(
         yield pa.StructArray.from_arrays(list(found.values()), list(found))
 
 
+def _with_openers(rows: DataFrame, slices: Slices) -> DataFrame:
+    """Mark the seed or row that ``_opens`` each slice. Further windows along the slices need no shuffle or sort."""
+    if ADDEND not in rows.columns:
+        return rows.withColumn("_opens", F.row_number().over(slices.window) == 1)
+    addends_first = so_far(slices.window.orderBy(*slices.order, F.desc(ADDEND)))
+    return rows.withColumn("_opens", F.row_number().over(addends_first) - F.count(ADDEND).over(addends_first) == 1)
+
+
 class RunningSums(Scan):
     """``Partials`` with exact sums, as a scan that leaves their ``rounded`` results in place of their limbs.
 
-    It takes rows from ``Partials.of`` or, much narrower, from ``narrow_parts``. Its states are those of ``partials``.
+    It takes rows from ``Partials.of`` or, much narrower, from ``Partials.weighed``. Those are split into parts only
+    after the shuffle, so a value travels once however many aggregates read it. Its states are those of ``partials``.
     """
 
     def __init__(self, partials: Partials):
@@ -87,18 +98,24 @@ class RunningSums(Scan):
         return self._partials.accumulate(rows, window)
 
     def summarise(self, rows, groups, order):
-        return self._partials.summarise(self._with_limbs(rows) if self._has_numbers(rows) else rows, groups, order)
+        if self._is_unsplit(rows):
+            rows = self._with_limbs(self._split(self._seeds_apart(rows), *groups))
+        return self._partials.summarise(rows, groups, order)
 
     def along(self, seeded, slices):
+        if self._is_unsplit(seeded):
+            laid_out = _with_openers(self._seeds_apart(seeded), slices)
+            seeded = self._split(laid_out, *slices.groups, *slices.order, "_opens")
         tallies, wanted = self._tallies, self._partials.rounded
         others = self._partials.without(self._limbs)
         counts = [f"{tally.name}_count" for tally in tallies]
         scanned = others.with_previous(self._listed(seeded), slices.window)
-        scanned = scanned.withColumn("_opens", F.isnull(f"previous_{counts[0]}"))
         if self._has_numbers(scanned):
-            # A weight is the step that its count takes, so it needn't be shuffled and sorted.
+            # A weight is the step that its count takes, so the windows needn't carry it.
             steps = [F.expr(f"{count} - coalesce(previous_{count}, 0)") for count in counts]
             scanned = scanned.withColumns({tally.weight: step for tally, step in zip(tallies, steps)})
+        else:
+            scanned = scanned.withColumn("_opens", F.isnull(f"previous_{counts[0]}"))
         if _BROUGHT in scanned.columns:
             # Spark sizes an Arrow batch after every row, each time going over all null arrays since the last real one.
             scanned = scanned.withColumn(_BROUGHT, F.coalesce(_BROUGHT, F.array()))
@@ -123,6 +140,24 @@ class RunningSums(Scan):
     def unpacked(self, stored):
         return self._partials.unpacked(stored)
 
+    def _is_unsplit(self, rows: DataFrame) -> bool:
+        return self._tallies[0].weight in rows.columns
+
+    def _seeds_apart(self, rows: DataFrame) -> DataFrame:
+        """Any states as one column, which is null in the rows that are no seeds."""
+        count = f"{self._tallies[0].name}_count"
+        if count not in rows.columns:
+            return rows
+        return rows.withColumn(_SEED, F.when(F.isnotnull(count), F.struct(*self.columns))).drop(*self.columns)
+
+    def _split(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The ``narrow_parts`` of weighed rows, and in the same columns the states of any seeds among them."""
+        if _SEED not in rows.columns:
+            return self.narrow_parts(rows, *kept)
+        own = {name: "NULL" if name in self._limbs else name for name in self.columns}
+        either = {name: F.expr(f"if({_SEED} IS NULL, {part}, {_SEED}.{name})") for name, part in own.items()}
+        return self.narrow_parts(rows, *kept, _SEED).withColumns(either).drop(_SEED)
+
     def _has_numbers(self, rows: DataFrame) -> bool:
         return self._numbers[0] in rows.columns
 
