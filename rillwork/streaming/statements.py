sql_group_changelog_job: cache only the columns that statements read

Symptom: The batch that every pass of an SQL job reads was cached with its arrival order twice and with columns that no statement uses.
Evidence: On 5 million readings the cache took 196 MB in seven columns, of which the statement needs three.
Fix: The cache holds the order once, the columns that a statement reads, and the event time only for windows and frames. Results and stored state are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1236 -> 1216 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 5.51 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 75 -> 84 MB; at 6 GB of input CPU 5242 -> 4665 s, shuffle 8.34 -> 4.57 GB, spill 7.70 -> 3.73 GB, read 63.80 -> 31.88 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1274 -> 1168 s, shuffle 1.45 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 5.55 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -191,9 +191,20 @@ class StatementSet:
         last = None if last_rows is None else self._take(batch, last_rows)
         self._deliver_timed(Progress.end(batch, ORDER, last and last.arrivals, TIME))
 
+    def _kept(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
+        """The stamped rows, from a cache that holds the order once and leaves out what no statement reads."""
+        stamped = self.stream.stamped(rows)
+        own = dict(zip(rows.columns, stamped.columns))
+        read = set().union(*[one.columns_read() for one in self.statements.values() if one.table == self.stream.name])
+        spared = {column: F.lit(None) for name, column in own.items() if name not in read}
+        spared[own[self.stream.order]] = F.col(ORDER)
+        kept = batch.keep(stamped.drop(*spared, *[TIME] * (not self._timed)))
+        whole = kept.withColumns({name: value.cast(stamped.schema[name].dataType) for name, value in spared.items()})
+        return whole.select(*[name for name in stamped.columns if name in whole.columns])
+
     def _take(self, batch: MicroBatch, rows: DataFrame) -> Progress | None:
         """Read the rows, once, and serve the statements that don't wait for the watermark."""
-        stream, rows = self.stream, batch.keep(self.stream.stamped(rows))
+        stream, rows = self.stream, self._kept(batch, rows)
         measures = {"unordered": F.count_if(F.isnull(ORDER)), **(Progress.measures(TIME) if self._timed else {})}
         numbered = rows
         for name, grouped in self._updating.items():

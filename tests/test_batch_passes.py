@@ -1,4 +1,4 @@
-"""How often grouped statements go over a micro-batch."""
+"""How often grouped statements go over a micro-batch, and what they keep of it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 
 from rillwork.jobs.statements import run_sql_on_table
 from rillwork.operators.scans import Scanner
-from rillwork.streaming.runner import OutOfOrderInput, Pace
+from rillwork.streaming.runner import MicroBatch, OutOfOrderInput, Pace
 from tests.comparing import assert_same_rows
 from tests.dirty_tables import deliver
 
@@ -71,3 +71,11 @@ def test_a_rejected_row_must_still_arrive_in_order(spark, tmp_path):
     statement = "SELECT sum(temperature) AS total FROM readings WHERE id IS NOT NULL"
     with pytest.raises(OutOfOrderInput):
         _run(spark, tmp_path, [[(5, "a", 0, 1.0)], [(4, None, 0, 1.0), (6, "a", 0, 1.0)]], sums=statement)
+
+
+def test_a_batch_is_cached_with_its_order_and_the_columns_that_are_read(spark, monkeypatch, tmp_path):
+    kept, keep = [], MicroBatch.keep
+    monkeypatch.setattr(MicroBatch, "keep", lambda batch, rows: kept.append(rows.dtypes) or keep(batch, rows))
+    totals = _run(spark, tmp_path, BATCHES, sums="SELECT sum(seq) AS total FROM readings GROUP BY id")["sums"]
+    assert_same_rows(totals, [(1, 1), (2, 2), (3, 3), (4, 5), (5, 10), (6, 16), (7, 23), (8, 31)])
+    assert sorted(kind for _, kind in kept[0]) == ["bigint", "string"]
